@@ -1,0 +1,152 @@
+"""Repeated passes over training vectors, for the models that MLlib cannot fit on sparse text.
+
+The vectors are packed once into cached blocks of a few megabytes. In a pass, every task reduces
+its blocks to sums by key, and those sums are added up.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Up to this size the tasks' sums are collected as they are, which saves a shuffle in every pass.
+UNSHUFFLED_BYTES = 64 << 20
+CELLS_PER_BLOCK = 1_000_000
+_NUMBER_BYTES = 8
+
+# Distinct keys, and a matrix with one row per measure and one column per key.
+Sums = tuple[np.ndarray, np.ndarray]
+
+
+class Block(NamedTuple):
+    """Some training rows. The cells of columns[i] are those from starts[i] to starts[i + 1]."""
+
+    labels: np.ndarray
+    columns: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+    counts: np.ndarray
+
+
+_BLOCK_TYPES = Block(np.bool_, np.int64, np.int64, np.int32, np.int32)
+
+
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.diff(ordered, prepend=ordered[:1] - 1))
+
+
+def add_up(parts: Sequence[Sums]) -> Sums:
+    """Merge sums into one with ascending keys."""
+    keys, measures = (np.concatenate(side, axis=-1) for side in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(measures.take(order, axis=1), starts, axis=1)
+
+
+def _pack(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    vectors = pa.concat_batches(batches)
+    cells = vectors["cells"].flatten()
+    columns = cells.field("term_id").to_numpy()
+    order = np.argsort(columns, kind="stable")
+    starts = run_starts(columns[order])
+    block = Block(
+        labels=vectors["label"].to_numpy(zero_copy_only=False),
+        columns=columns[order[starts]],
+        starts=np.append(starts, len(order)),
+        rows=vectors["cells"].value_parent_indices().to_numpy()[order],
+        counts=cells.field("n").to_numpy()[order],
+    )
+    packed = [[array.astype(kind).tobytes()] for array, kind in zip(block, _BLOCK_TYPES)]
+    return pa.record_batch(packed, names=Block._fields)
+
+
+def _pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, n_cells = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_cells += len(batch["cells"].values) + len(batch)
+        if n_cells >= CELLS_PER_BLOCK:
+            yield _pack(waiting)
+            waiting, n_cells = [], 0
+    if waiting:
+        yield _pack(waiting)
+
+
+def _unpack_all(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for fields in zip(*batch.columns):
+            yield Block(*[np.frombuffer(f.as_buffer(), k) for f, k in zip(fields, _BLOCK_TYPES)])
+
+
+def _to_arrow(sums: Sums) -> pa.RecordBatch:
+    keys, measures = sums
+    return pa.record_batch({"key": keys} | {f"sum_{i}": row for i, row in enumerate(measures)})
+
+
+def _from_arrow(table: pa.Table | pa.RecordBatch) -> Sums:
+    keys, *measures = (column.to_numpy() for column in table.columns)
+    return keys, np.array(measures)
+
+
+def needs_shuffle(n_measures: int, most_keys: int) -> bool:
+    """Whether the sums of all tasks together may be too large to collect."""
+    return most_keys * (n_measures + 1) * _NUMBER_BYTES > UNSHUFFLED_BYTES
+
+
+class TrainingBlocks:
+    """Cached blocks. A lost one is packed again from the stored vectors.
+
+    `n_columns` adds up the blocks' numbers of distinct columns, and so bounds their sums.
+    """
+
+    def __init__(self, blocks: DataFrame):
+        self._blocks = blocks
+        self.n_blocks, column_bytes = blocks.agg(F.count("*"), F.sum(F.length("columns"))).first()
+        self.n_columns = column_bytes // _NUMBER_BYTES
+
+    def sum(
+        self,
+        summarize: Callable[[Block], Sums],
+        n_measures: int,
+        most_keys: int,
+        select: Callable[[Sums], Sums] | None = None,
+    ) -> Sums:
+        """One pass: add up `summarize` over all blocks, which yield `most_keys` keys at most.
+
+        `select` picks from finished sums the few that matter. Large sums are reduced by it part by
+        part before they are collected, which must not change its result.
+        """
+        names = [f"sum_{i}" for i in range(n_measures)]
+        schema = ", ".join(["key long", *[f"{name} double" for name in names]])
+
+        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpack_all(batches):
+                yield _to_arrow(summarize(block))
+
+        def select_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if picked := [select(add_up([_from_arrow(batch)])) for batch in batches]:
+                yield _to_arrow(select(add_up(picked)))
+
+        sums = self._blocks.mapInArrow(sum_task, schema)
+        if needs_shuffle(n_measures, most_keys):
+            sums = sums.groupBy("key").agg(*[F.sum(name).alias(name) for name in names])
+            if select:
+                sums = sums.mapInArrow(select_task, schema)
+        result = add_up([_from_arrow(sums.toArrow())])
+        return select(result) if select else result
+
+
+@contextmanager
+def training_blocks(vectors: DataFrame) -> Iterator[TrainingBlocks]:
+    """Keep (label, cells) vectors cached as blocks for the duration of a fit."""
+    schema = ", ".join(f"{name} binary" for name in Block._fields)
+    blocks = vectors.mapInArrow(_pack_all, schema).persist()
+    try:
+        yield TrainingBlocks(blocks)
+    finally:
+        blocks.unpersist()
