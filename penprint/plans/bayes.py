@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from penprint.functions.arrays import literal_array
 from penprint.functions.preparation import Preparation
 from penprint.jobs.attribution import score_texts
-from penprint.jobs.training import held_out
+from penprint.jobs.training import classify_exports, held_out
 from penprint.models import multiclass
 from penprint.models.bayes import NaiveBayes
 from penprint.models.cross_validation import cross_validate
@@ -63,6 +63,20 @@ def score_new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("text_id", "n_known", "predict_label", "p_true", "p_false")
 
 
+def classify_authors_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From CSV exports to a saved Naive Bayes model, its hold-out predictions and its accuracy."""
+    predictions = classify_exports(
+        spark,
+        inputs.export_folder(spark, data_dir),
+        new_folder(spark, "classify"),
+        inputs.TARGET_AUTHOR,
+        inputs.stop_words(spark, data_dir),
+    )
+    return predictions.select(
+        "tweet_num", F.col("label").alias("actual_label"), "predict_label", "p_true", "accuracy"
+    )
+
+
 def bayes_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out accuracy under five ways of preparing the texts, on one and the same split."""
     tweets, clean = inputs.split_tweets(spark, data_dir), inputs.clean_terms(spark, data_dir)

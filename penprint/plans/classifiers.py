@@ -18,18 +18,6 @@ def _actual_label() -> Column:
     return F.col("label").alias("actual_label")
 
 
-def classify_authors_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From CSV exports to a saved Naive Bayes model, its hold-out predictions and its accuracy."""
-    predictions = training.classify_exports(
-        spark,
-        inputs.export_folder(spark, data_dir),
-        new_folder(spark, "classify"),
-        inputs.TARGET_AUTHOR,
-        inputs.stop_words(spark, data_dir),
-    )
-    return predictions.select("tweet_num", _actual_label(), "predict_label", "p_true", "accuracy")
-
-
 @empty_if_nothing_to_learn("step int, word string, penalty double, coefficient double")
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word's coefficient at five falling penalties, from the five saved models."""
