@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penprint.functions.numeric import total
 from penprint.functions.preparation import Preparation
 from penprint.functions.tokens import full_tokens
 
@@ -76,11 +75,12 @@ def frequent_terms(documents: DataFrame, preparation: Preparation, one_in: int)
         F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
         F.count("*").alias("n"),
     )
-    merged = partial.agg(
+    # Spark cannot merge an empty set of sketches; with a grouping key it is never asked to.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-        total("n").alias("n_total"),
+        F.sum("n").alias("n_total"),
     )
-    leading = merged.where(F.col("n_total") > 0).select(
+    leading = merged.select(
         F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")), "n_total"
     )
     return leading.where(F.col("count") * one_in >= F.col("n_total")).select(

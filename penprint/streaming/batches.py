@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penprint.sources import files
+from penprint.sources.store import Table
 from penprint.sources.tables import SCHEMAS, read_table
 
 REPLAY_BATCHES = 3
@@ -53,6 +54,29 @@ def run_batches(
         query.stop()
 
 
+def run_stateful_batches(
+    stream: DataFrame,
+    output_dir: str,
+    table: Table,
+    write: Callable[[DataFrame, int], None],
+    interval: str | None = None,
+) -> DataFrame:
+    """`run_batches` for a stream with an aggregation that ends in `table`, which is returned.
+
+    Spark saves a batch's state only by computing the batch. One that comes again after it has
+    been written is therefore computed and thrown away.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > table.version:
+            write(batch, batch_id)
+        else:
+            batch.write.format("noop").mode("append").save()
+
+    run_batches(stream, output_dir, handle, interval)
+    return table.read()
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch where it first occurs, however late its copies come.
 

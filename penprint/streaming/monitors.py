@@ -15,7 +15,7 @@ from penprint.operators.frequencies import by_frequency, term_counts
 from penprint.operators.ranking import top_per_group
 from penprint.sources.store import Table
 from penprint.sources.workspace import materialize
-from penprint.streaming.batches import first_sightings, run_batches
+from penprint.streaming.batches import first_sightings, run_stateful_batches
 
 
 def report_keywords(
@@ -25,8 +25,7 @@ def report_keywords(
     hits = Table(feed.sparkSession, f"{output_dir}/keyword_contexts")
     found = find_keywords(feed.select("tweet_id", "text").dropna(), watchlist)
     new = first_sightings(found.select("pattern_id", "tweet_id", "pos", "pre", "hit", "post"))
-    run_batches(new, output_dir, hits.append, interval)
-    return hits.read()
+    return run_stateful_batches(new, output_dir, hits, hits.append, interval)
 
 
 def score_feed(
@@ -45,8 +44,7 @@ def score_feed(
         scores.append(verdicts, batch_id)
 
     deliveries = first_sightings(feed.select("delivery_id", "tweet_id", actual, "text"))
-    run_batches(deliveries, output_dir, score, interval)
-    return scores.read()
+    return run_stateful_batches(deliveries, output_dir, scores, score, interval)
 
 
 def track_daily_terms(
@@ -71,5 +69,5 @@ def track_daily_terms(
         ranking.replace(top.select("date", "rank", "term", "n"), version=batch_id)
 
     dated = tweets.select(posting_date("time").alias("date"), "text").dropna()
-    run_batches(term_counts(dated, preparation, ["date"]), output_dir, rerank, interval)
-    return ranking.read()
+    running_counts = term_counts(dated, preparation, ["date"])
+    return run_stateful_batches(running_counts, output_dir, ranking, rerank, interval)

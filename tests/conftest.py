@@ -1,10 +1,15 @@
 """The Spark session and the archives that the tests share."""
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
+from penprint.jobs.training import train_word_models
+from penprint.models.saved import load_model
+from penprint.plans import inputs
 from penprint.session import start_session
+from penprint.sources import files
 from tests import archives
 
 
@@ -12,7 +17,9 @@ from tests import archives
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -35,3 +42,68 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return archives.write_archive(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Make the first write to a matching table version stop just before, or after, it counts."""
+    publish = files.publish_text
+
+    def arm(table, version, after=False):
+        pending = [f"/{table}/{version:012d}-"]
+
+        def publish_or_stop(spark, path, text):
+            is_hit = pending and pending[0] in path
+            if after or not is_hit:
+                publish(spark, path, text)
+            if is_hit:
+                pending.clear()
+                raise InterruptedError("stopped for the test")
+
+        monkeypatch.setattr(files, "publish_text", publish_or_stop)
+
+    return arm
+
+
+@pytest.fixture(scope="session")
+def textbook(spark):
+    """The worked example of Manning, Raghavan and Schütze, Information Retrieval, chapter 13."""
+    training = [
+        ("Chinese Beijing Chinese", True),
+        ("Chinese Chinese Shanghai", True),
+        ("Chinese Macao", True),
+        ("Tokyo Japan Chinese", False),
+    ]
+    unseen = [(5, "Chinese Chinese Chinese Tokyo Japan")]
+    return SimpleNamespace(
+        training=spark.createDataFrame(training, "text string, label boolean"),
+        unseen=spark.createDataFrame(unseen, "id long, text string"),
+    )
+
+
+@pytest.fixture(scope="session")
+def sample_features(spark, sample_dir):
+    return inputs.word_features(spark, sample_dir)
+
+
+@pytest.fixture(scope="session")
+def sample_models(spark, sample_dir, sample_features, tmp_path_factory):
+    """All four kinds of model, fitted to the sample archive, saved and loaded again."""
+    folder = str(tmp_path_factory.mktemp("models"))
+    paths = train_word_models(sample_features, folder)
+    paths["bayes"] = inputs.saved_author_model(spark, sample_dir, folder)
+    return {name: load_model(spark, path) for name, path in paths.items()}

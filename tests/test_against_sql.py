@@ -1,5 +1,7 @@
 """Every analysis that SQL can state gives the same rows as its statement does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from penprint.plans import (
@@ -92,19 +94,26 @@ STATEMENTS = {
     live.stream_update_bayes: live_sql.UPDATED_MODEL,
 }
 
-each_analysis = pytest.mark.parametrize("analysis", STATEMENTS, ids=lambda f: f.__name__)
-
 
-@each_analysis
-def test_on_the_sample_archive(spark, sample_dir, analysis):
-    assert_matches_sql(analysis(spark, sample_dir), STATEMENTS[analysis], sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start all selected comparisons on a few threads; on small inputs they mostly wait."""
 
+    def compare(analysis, data_dir):
+        assert_matches_sql(analysis(spark, data_dir), STATEMENTS[analysis], data_dir)
 
-@each_analysis
-def test_on_awkward_rows(spark, awkward_dir, analysis):
-    assert_matches_sql(analysis(spark, awkward_dir), STATEMENTS[analysis], awkward_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["analysis"], case["archive"]): pool.submit(
+            compare, case["analysis"], request.getfixturevalue(case["archive"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_analysis
-def test_on_empty_tables(spark, empty_dir, analysis):
-    assert_matches_sql(analysis(spark, empty_dir), STATEMENTS[analysis], empty_dir)
+@pytest.mark.parametrize("archive", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("analysis", STATEMENTS, ids=lambda analysis: analysis.__name__)
+def test_same_rows_as_sql(comparisons, analysis, archive):
+    comparisons[analysis, archive].result()
