@@ -23,6 +23,7 @@ from penprint.sources.workspace import materialize
 N_FEATURES = 6
 
 _FEATURES_PER_TASK = 100_000
+_MANY_VALUES = (list, np.ndarray, pa.Array)
 _FRAGMENTS = pa.schema({"case_id": pa.int64(), "fragments": pa.list_(pa.list_(pa.string()))})
 _VARIANTS = pa.schema(
     {
@@ -75,7 +76,7 @@ def _map_cases(
         for batch in batches:
             for i in range(len(batch)):
                 for columns in work(batch.slice(i, 1).to_pylist()[0]):
-                    is_many = {k: isinstance(v, list | np.ndarray) for k, v in columns.items()}
+                    is_many = {k: isinstance(v, _MANY_VALUES) for k, v in columns.items()}
                     n = max(len(v) for k, v in columns.items() if is_many[k])
                     filled = {k: v if is_many[k] else [v] * n for k, v in columns.items()}
                     yield pa.RecordBatch.from_pydict(filled, schema)
@@ -83,7 +84,9 @@ def _map_cases(
     return cases.mapInArrow(run, from_arrow_schema(schema))
 
 
-def _cases_with_inputs(model: Classifier, texts: DataFrame, key: str, sampling: Sampling) -> DataFrame:
+def _cases_with_inputs(
+    model: Classifier, texts: DataFrame, key: str, sampling: Sampling
+) -> DataFrame:
     """One row per text that has features, with what each of its fragments gives the model."""
     stretches = F.array("text") if model.preparation.joins_tokens else tokens.spaced_runs("text")
     cases = texts.select(
@@ -94,7 +97,8 @@ def _cases_with_inputs(model: Classifier, texts: DataFrame, key: str, sampling:
     cases = materialize(cases).where(F.size("features") > 0)
     # A case is few bytes but much work, so tasks are sized by the work.
     n_features = cases.agg(F.sum(F.size("features"))).first()[0] or 0
-    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_features // _FEATURES_PER_TASK)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, n_features // _FEATURES_PER_TASK)
 
     def list_fragments(case: Mapping) -> Iterator[dict]:
         variants = Variants(case, sampling)

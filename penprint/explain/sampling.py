@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
 MOST_EXHAUSTIVE_FEATURES = 16
 
 _MOST_ENUMERATED_FEATURES = 10
-_PIECES_PER_BATCH = 1_000_000
+_BYTES_PER_BATCH = 4 << 20
 
 
 def _all_subsets(n: int) -> np.ndarray:
@@ -41,16 +42,23 @@ class Sampling:
         return random.permuted(np.arange(n_features) < n_kept[:, None], axis=1)
 
 
-def spell(pieces: Sequence[str], features: Sequence[str], masks: np.ndarray) -> Iterator[list[str]]:
+def spell(pieces: Sequence[str], features: Sequence[str], masks: np.ndarray) -> Iterator[pa.Array]:
     """The text of `pieces` under each mask, with a space for each dropped feature, in batches."""
     column = {feature: i for i, feature in enumerate(features)}
-    owners = [column.get(piece, len(features)) for piece in pieces]
-    spelled = np.array(pieces, dtype=object)
-    size = max(_PIECES_PER_BATCH // len(pieces), 1)
+    lengths = [len(piece.encode()) for piece in pieces]
+    text = np.frombuffer("".join(pieces).encode(), np.uint8)
+    owners = np.repeat([column.get(piece, len(features)) for piece in pieces], lengths)
+    ends_piece = np.zeros(len(text), bool)
+    ends_piece[np.cumsum(lengths) - 1] = True
+
+    size = max(_BYTES_PER_BATCH // len(text), 1)
     for first in range(0, len(masks), size):
         batch = masks[first : first + size]
-        kept = np.column_stack([batch, np.ones(len(batch), bool)])[:, owners]
-        yield ["".join(row) for row in np.where(kept, spelled, " ").tolist()]
+        is_kept = np.column_stack([batch, np.ones(len(batch), bool)]).take(owners, axis=1)
+        is_written = is_kept | ends_piece
+        offsets = np.append(0, is_written.sum(axis=1).cumsum()).astype(np.int32)
+        written = np.where(is_kept, text, ord(" "))[is_written]
+        yield pa.StringArray.from_buffers(len(batch), pa.py_buffer(offsets), pa.py_buffer(written))
 
 
 class Variants:
@@ -84,7 +92,7 @@ class Variants:
         is_enumerated = len(columns) <= _MOST_ENUMERATED_FEATURES
         masks = _all_subsets(len(columns)) if is_enumerated else self.masks[:, columns]
         batches = spell(self.stretches[stretch], [self.features[i] for i in columns], masks)
-        return [text for batch in batches for text in batch]
+        return [text for batch in batches for text in batch.to_pylist()]
 
     def choices(self, stretch: int) -> np.ndarray:
         """For each variant, which of the stretch's fragments it has."""

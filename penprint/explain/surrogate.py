@@ -37,7 +37,8 @@ def _select(masks: np.ndarray, centred: np.ndarray, weights: np.ndarray, n: int)
         shared = sum_where_kept(weights * (masks[:, best] - means[best]))
         spread = np.sqrt(variances[best])
         sweep = (shared - sum(earlier * earlier[best] for earlier in swept)) / spread
-        variances, covariances = variances - sweep**2, covariances - sweep * covariances[best] / spread
+        variances -= sweep**2
+        covariances -= sweep * covariances[best] / spread
         chosen.append(best)
         swept.append(sweep)
     return chosen

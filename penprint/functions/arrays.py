@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,32 +32,39 @@ def without(words: Column, unwanted: Collection[str]) -> Column:
     return F.call_function("filter", words, F.expr(f"word -> word NOT IN ({listed})"))
 
 
+def _tabulate(length: Column, element: Callable[[Column], Column]) -> Column:
+    """The array of element(0), element(1) and so on; empty if `length` is not positive."""
+    return F.transform(F.array_repeat(F.lit(0), length), lambda _, i: element(i))
+
+
 def ngrams(tokens: Column, sizes: Sequence[int] = (2,)) -> Column:
     """For each size, every run of that many adjacent tokens, joined by an underscore."""
+    joiner = F.lit(NGRAM_JOINER)
 
     def runs(items: Column, size: int) -> Column:
-        if size == 1:
-            return items
-        return F.transform(
-            F.slice(items, size, F.size(items)),
-            lambda _, start: F.concat_ws(NGRAM_JOINER, *[items[start + k] for k in range(size)]),
-        )
+        def joined(start: Column) -> Column:
+            rest = [part for k in range(1, size) for part in (joiner, items[start + k])]
+            return F.concat(items[start], *rest)
+
+        return items if size == 1 else _tabulate(F.size(items) - (size - 1), joined)
+
+    return let(tokens, lambda items: reduce(F.concat, [runs(items, size) for size in sizes]))
 
-    return let(tokens, lambda items: F.concat(*[runs(items, size) for size in sizes]))
+
+def run_lengths(ordered: Column) -> Column:
+    """How often each distinct element of a sorted array occurs. `ordered` is read many times."""
+    edges = F.filter(
+        F.sequence(F.lit(0), F.size(ordered)),
+        lambda i: ~F.get(ordered, i - 1).eqNullSafe(F.get(ordered, i)),
+    )
+    return let(edges, lambda at: _tabulate(F.size(at) - 1, lambda k: at[k + 1] - at[k]))
 
 
 def count_terms(terms: Column) -> Column:
     """The distinct terms with their counts, as an array of (term, n), in n log n time."""
 
     def cells(ordered: Column) -> Column:
-        ends = F.array_compact(
-            F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i))
-        )
-
-        def cell(end: Column, previous_end: Column) -> Column:
-            n = end - F.coalesce(previous_end, F.lit(-1))
-            return F.struct(ordered[end].alias("term"), n.cast("long").alias("n"))
-
-        return let(ends, lambda at: F.transform(at, lambda end, k: cell(end, F.get(at, k - 1))))
+        counts = run_lengths(ordered).cast("array<long>")
+        return F.arrays_zip(F.array_distinct(ordered).alias("term"), counts.alias("n"))
 
     return let(F.sort_array(terms), cells)

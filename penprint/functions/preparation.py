@@ -5,23 +5,19 @@ from dataclasses import asdict, dataclass, replace
 from typing import Any, Self
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from penprint.functions import tokens
 from penprint.functions.arrays import ngrams, without
 from penprint.functions.stemming import stems
 
-TOKENIZERS = {
-    "full": lambda text: F.transform(tokens.full_tokens(text), tokens.lower_case),
-    "words": tokens.plain_words,
-    "tweets": tokens.tweet_words,
-}
+TOKENIZERS = ("full", "words", "tweets")
 
 
 @dataclass(frozen=True)
 class Preparation:
     """Tokenize and lower-case, remove, stem, then form n-grams, in that order.
 
+    Only the full tokenizer yields links and punctuation that there could be a need to drop.
     A model is saved with its preparation, so new texts are always read like the training texts.
     """
 
@@ -34,7 +30,7 @@ class Preparation:
 
     def __post_init__(self) -> None:
         if self.tokenizer not in TOKENIZERS:
-            raise ValueError(f"tokenizer must be one of {sorted(TOKENIZERS)}: {self.tokenizer!r}")
+            raise ValueError(f"tokenizer must be one of {TOKENIZERS}: {self.tokenizer!r}")
         if min(self.ngram_sizes, default=0) < 1:
             raise ValueError(f"ngram_sizes must be positive numbers: {self.ngram_sizes!r}")
 
@@ -83,11 +79,12 @@ class Preparation:
 
     def terms(self, text: Column | str = "text") -> Column:
         """The terms of a text as an array, with their repeats."""
-        terms = without(TOKENIZERS[self.tokenizer](text), self.stop_words)
-        if self.drop_links:
-            terms = F.filter(terms, lambda token: ~tokens.is_link(token))
-        if self.drop_punctuation:
-            terms = F.filter(terms, lambda token: ~tokens.is_punctuation(token))
+        terms = without(self._tokens(text), self.stop_words)
         if self.stem:
             terms = stems(terms)
         return ngrams(terms, self.ngram_sizes) if self.joins_tokens else terms
+
+    def _tokens(self, text: Column | str) -> Column:
+        if self.tokenizer == "full":
+            return tokens.lower_tokens(text, self.drop_links, self.drop_punctuation)
+        return tokens.plain_words(text) if self.tokenizer == "words" else tokens.tweet_words(text)

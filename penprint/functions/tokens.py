@@ -12,7 +12,10 @@ SPACE = r"\p{Z}\t-\r"
 _WORD_PART = r"[\p{L}\p{M}\p{N}_]"
 _WORD = rf"[\p{{L}}\p{{N}}_]{_WORD_PART}*(?:['’.][\p{{L}}\p{{N}}]{_WORD_PART}*)*+"
 _LINK = rf"(?i:https?)://[^{SPACE}]+"
-_TOKEN = rf"{_LINK}|[#@]?{_WORD}(?:-{_WORD})*+|[^{SPACE}]"
+_COMPOUND = rf"[#@]?{_WORD}(?:-{_WORD})*+"
+_TOKEN = rf"{_LINK}|{_COMPOUND}|[^{SPACE}]"
+# The underscore is punctuation, so a compound of nothing but underscores is punctuation too.
+_UNDERSCORES = r"[#@]?_++(?:-_++)*+(?![\p{L}\p{M}\p{N}]|['’.-][\p{L}\p{N}])"
 
 # Matches what tweet words lose: links and punctuation. Group 1 holds a leading # or @, which
 # stays. The look-ahead in front only lets the scan pass over ordinary letters quickly.
@@ -45,6 +48,18 @@ def full_tokens(text: Column | str) -> Column:
     return _matches(text, f"({_TOKEN}) ?", 1)
 
 
+def lower_tokens(text: Column | str, drop_links: bool, drop_punctuation: bool) -> Column:
+    """`full_tokens` in lower case. Unwanted kinds of token are passed over by the same scan."""
+    # Only a capital sigma's lower case depends on what follows, so its tokens are set apart first.
+    set_apart = F.when(F.contains(text, F.lit("Σ")), F.array_join(full_tokens(text), " "))
+    lowered = lower_case(F.coalesce(set_apart, text))
+    skipped = [_LINK] * drop_links + [_UNDERSCORES] * drop_punctuation
+    sign = rf"[^{SPACE}\p{{P}}]" if drop_punctuation else f"[^{SPACE}]"
+    kept = "|".join([_LINK] * (not drop_links) + [_COMPOUND, sign])
+    found = _matches(lowered, "|".join([*skipped, f"({kept}) ?"]), 1)
+    return F.array_remove(found, "") if skipped else found
+
+
 def plain_words(text: Column | str) -> Column:
     """Lower-case words without punctuation; links and hyphenated words fall apart."""
     return _matches(lower_case(text), _WORD)
@@ -75,11 +90,6 @@ def has_tokens(text: Column) -> Column:
     return text.rlike(f"[^{SPACE}]")
 
 
-def is_link(token: Column) -> Column:
-    """Whether a lower-case token is a web link."""
-    return token.startswith("http://") | token.startswith("https://")
-
-
 def is_punctuation(token: Column) -> Column:
     """Whether a token consists of Unicode punctuation only. Symbols and emoji do not count."""
     return token.rlike(r"^\p{P}+\z")

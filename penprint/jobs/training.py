@@ -130,8 +130,10 @@ def compare_word_models(
     )
     sizes = {name: F.lit(features.sizes[name]).cast("long") for name in ("n_train", "n_features")}
     table = lasso.unionByName(trees).unionByName(svm).withColumns(sizes)
-    columns = ["model", "n_train", "n_test", "n_features", "majority_share", "n_correct", "accuracy"]
-    return write_table(table.select(columns), f"{output_dir}/accuracy")
+    report = table.select(
+        "model", "n_train", "n_test", "n_features", "majority_share", "n_correct", "accuracy"
+    )
+    return write_table(report, f"{output_dir}/accuracy")
 
 
 def _check_labels(features: WordFeatures, tweets: DataFrame, target: str) -> None:

@@ -59,7 +59,8 @@ class NaiveBayes(AdditiveModel):
             raise ValueError(f"prior must be 'uniform' or 'documents': {prior!r}")
         log_odds = 0.0
         if prior == "documents":
-            n_true, n_false = documents.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+            label = F.col("label")
+            n_true, n_false = documents.agg(F.count_if(label), F.count_if(~label)).first()
             if not (n_true and n_false):
                 raise ValueError("a prior by documents needs documents of both classes")
             log_odds = math.log(n_true / n_false)
@@ -98,8 +99,7 @@ class NaiveBayes(AdditiveModel):
 
     def weigh(self, terms: DataFrame) -> DataFrame:
         weight = F.log(self._given("n_true") / self._given("n_false"))
-        counted = self.counts.attach(terms, "n_true", "n_false")
-        return counted.select(*terms.columns, weight.alias("weight"))
+        return self.counts.attach(terms, weight.alias("weight"))
 
     def contents(self) -> tuple[DataFrame, dict[str, Any]]:
         parameters = {"smoothing": self.smoothing, "intercept": self.intercept}

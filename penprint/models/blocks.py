@@ -6,6 +6,7 @@ its blocks to sums by key, and those sums are added up.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,9 @@ _NUMBER_BYTES = 8
 
 # Distinct keys, and a matrix with one row per measure and one column per key.
 Sums = tuple[np.ndarray, np.ndarray]
+# The rows, columns and counts of cells, and a function from stored cells to those a model reads.
+Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
+Recode = Callable[[np.ndarray, np.ndarray, np.ndarray], Cells]
 
 
 class Block(NamedTuple):
@@ -48,33 +52,34 @@ def add_up(parts: Sequence[Sums]) -> Sums:
     return keys[order[starts]], np.add.reduceat(measures.take(order, axis=1), starts, axis=1)
 
 
-def _pack(batches: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+def _pack(batches: Sequence[pa.RecordBatch], recode: Recode) -> pa.RecordBatch:
     vectors = pa.concat_batches(batches)
-    cells = vectors["cells"].flatten()
-    columns = cells.field("term_id").to_numpy()
+    term_ids = vectors["term_ids"]
+    cells = (term_ids.value_parent_indices(), term_ids.flatten(), vectors["counts"].flatten())
+    rows, columns, counts = recode(*[array.to_numpy() for array in cells])
     order = np.argsort(columns, kind="stable")
     starts = run_starts(columns[order])
     block = Block(
         labels=vectors["label"].to_numpy(zero_copy_only=False),
         columns=columns[order[starts]],
         starts=np.append(starts, len(order)),
-        rows=vectors["cells"].value_parent_indices().to_numpy()[order],
-        counts=cells.field("n").to_numpy()[order],
+        rows=rows[order],
+        counts=counts[order],
     )
     packed = [[array.astype(kind).tobytes()] for array, kind in zip(block, _BLOCK_TYPES)]
     return pa.record_batch(packed, names=Block._fields)
 
 
-def _pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_all(recode: Recode, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, n_cells = [], 0
     for batch in batches:
         waiting.append(batch)
-        n_cells += len(batch["cells"].values) + len(batch)
+        n_cells += len(batch["counts"].values)
         if n_cells >= CELLS_PER_BLOCK:
-            yield _pack(waiting)
+            yield _pack(waiting, recode)
             waiting, n_cells = [], 0
     if waiting:
-        yield _pack(waiting)
+        yield _pack(waiting, recode)
 
 
 def _unpack_all(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -142,10 +147,10 @@ class TrainingBlocks:
 
 
 @contextmanager
-def training_blocks(vectors: DataFrame) -> Iterator[TrainingBlocks]:
-    """Keep (label, cells) vectors cached as blocks for the duration of a fit."""
+def training_blocks(vectors: DataFrame, recode: Recode) -> Iterator[TrainingBlocks]:
+    """Keep (label, term_ids, counts) cached as blocks for the duration of a fit."""
     schema = ", ".join(f"{name} binary" for name in Block._fields)
-    blocks = vectors.mapInArrow(_pack_all, schema).persist()
+    blocks = vectors.mapInArrow(partial(_pack_all, recode), schema).persist()
     try:
         yield TrainingBlocks(blocks)
     finally:

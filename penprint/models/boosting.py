@@ -10,16 +10,15 @@ early, but its leaf values always correct exactly the trees before it.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from penprint.functions.arrays import literal_array
 from penprint.models import blocks
-from penprint.models.blocks import Block, Sums, TrainingBlocks
+from penprint.models.blocks import Block, Cells, Sums, TrainingBlocks
 from penprint.models.features import WordFeatures
 from penprint.models.trees import COUNT_RANGE, BoostedTrees, Tree, add_outputs, questions_of
 
@@ -99,34 +98,40 @@ def _best_splits(settings: BoostingSettings, least: float, totals: np.ndarray, s
     return keys[best], yes[:, best]
 
 
+@dataclass
 class _Grower:
-    def __init__(self, data: TrainingBlocks, settings: BoostingSettings, start: float, least: float):
-        self.data, self.settings, self.start, self.least = data, settings, start, least
-        self.finished: list[Tree] = []
-        self.growing: list[Tree] = []
+    """The state of a fit. `start` is the margin before any tree, `least` the lightest leaf."""
+
+    data: TrainingBlocks
+    settings: BoostingSettings
+    start: float
+    least: float
+    finished: list[Tree] = field(default_factory=list)
+    growing: list[Tree] = field(default_factory=list)
 
     def grow(self) -> list[Tree]:
-        for n_passes in range(1, self.settings.n_trees + self.settings.max_depth):
-            if n_passes <= self.settings.n_trees:
+        settings = self.settings
+        for n_passes in range(1, settings.n_trees + settings.max_depth):
+            if n_passes <= settings.n_trees:
                 self.growing.append(Tree([]))
-            leaf_sums = self._add_level()
-            if n_passes >= self.settings.max_depth:
-                gradient, hessian = leaf_sums[0]
-                values = -self.settings.learning_rate * gradient / (hessian + self.settings.l2_penalty)
+            gradient, hessian = self._add_level()[0]
+            if n_passes >= settings.max_depth:
+                values = -settings.learning_rate * gradient / (hessian + settings.l2_penalty)
                 self.finished.append(Tree(self.growing.pop(0).splits, values.tolist()))
         return self.finished
 
     def _scan(self) -> tuple[np.ndarray, Sums]:
         """The sums of every open leaf, and those of the best splits."""
         summarize = partial(_gradient_sums, self.finished, self.growing, self.start)
+        by_leaf, by_word = partial(summarize, False), partial(summarize, True)
         choose = partial(_best_splits, self.settings, self.least)
         n_leaves = sum(len(tree.splits) + 1 for tree in self.growing)
         most_keys = n_leaves * (self.data.n_columns + self.data.n_blocks)
         if blocks.needs_shuffle(2, most_keys):
             # The executors choose the splits, and need the leaves' totals for it beforehand.
-            _, totals = self.data.sum(partial(summarize, False), 2, n_leaves * self.data.n_blocks)
-            return totals, self.data.sum(partial(summarize, True), 2, most_keys, partial(choose, totals))
-        keys, sums = self.data.sum(partial(summarize, True), 2, most_keys)
+            _, totals = self.data.sum(by_leaf, 2, n_leaves * self.data.n_blocks)
+            return totals, self.data.sum(by_word, 2, most_keys, partial(choose, totals))
+        keys, sums = self.data.sum(by_word, 2, most_keys)
         totals = sums[:, keys % _KEYS_PER_LEAF == 0]
         return totals, choose(totals, (keys, sums))
 
@@ -145,14 +150,12 @@ class _Grower:
         return leaf_sums
 
 
-def _questions_answered_yes(cell: Column) -> Column:
-    reached = F.filter(literal_array(COUNT_THRESHOLDS, "int"), lambda least: least <= cell["n"])
-    return F.transform(
-        reached,
-        lambda least: F.struct(
-            (cell["term_id"] * COUNT_RANGE + least).alias("term_id"), F.lit(1).alias("n")
-        ),
-    )
+def _yes_answers(n_terms: int, rows: np.ndarray, term_ids: np.ndarray, counts: np.ndarray) -> Cells:
+    """Turn each cell of the first `n_terms` terms into one for every threshold that it reaches."""
+    reached = (counts[:, None] >= COUNT_THRESHOLDS) & (term_ids < n_terms)[:, None]
+    cells, thresholds = np.nonzero(reached)
+    questions = term_ids[cells] * COUNT_RANGE + np.take(COUNT_THRESHOLDS, thresholds)
+    return rows[cells], questions, np.ones_like(questions)
 
 
 def fit_boosted_trees(
@@ -163,9 +166,8 @@ def fit_boosted_trees(
     least = max(settings.min_leaf_weight, settings.min_leaf_weight_per_row * features.sizes.n_train)
     # A word too rare to fill a leaf can win no split, so its cells need not be summed.
     n_terms = features.vocabulary.where(F.col("n") * _LARGEST_HESSIAN >= least).count()
-    vectors = features.training_vectors(n_terms)
-    answers = vectors.withColumn("cells", F.flatten(F.transform("cells", _questions_answered_yes)))
-    with blocks.training_blocks(answers) as data:
+    vectors = features.training_vectors()
+    with blocks.training_blocks(vectors, partial(_yes_answers, n_terms)) as data:
         trees = _Grower(data, settings, start, least).grow()
 
     asked = literal_array({question // COUNT_RANGE for question in questions_of(trees)}, "long")

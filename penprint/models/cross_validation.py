@@ -14,52 +14,50 @@ from penprint.models.base import other_columns
 from penprint.models.bayes import SCORE_TIE, SMOOTHING
 from penprint.models.evaluation import evaluate
 from penprint.models.linear import occurrences
+from penprint.operators.frequencies import term_counts
 from penprint.operators.term_table import TermTable
 from penprint.sources.workspace import materialize
 
 
 def _fit_all_folds(documents: DataFrame, preparation: Preparation, folds: range) -> TermTable:
     """Per term and fold k, its counts true_k and false_k outside the fold, and known_k if any."""
-    label = F.col("label")
     counts = {}
     for k in folds:
-        outside = F.col("fold") != k
-        counts[f"true_{k}"] = F.count_if(outside & label)
-        counts[f"false_{k}"] = F.count_if(outside & ~label)
-        counts[f"known_{k}"] = F.bool_or(outside).cast("int")
-    terms = documents.select("fold", label, F.explode(preparation.terms()).alias("term"))
-    named = [count.alias(name) for name, count in counts.items()]
-    table = terms.groupBy("term").agg(F.count("*").alias("n"), *named)
+        counts[f"true_{k}"] = f"sum(if(fold != {k} AND label, n, 0))"
+        counts[f"false_{k}"] = f"sum(if(fold != {k} AND NOT label, n, 0))"
+        counts[f"known_{k}"] = f"max(int(fold != {k}))"
+    table = (
+        term_counts(documents, preparation, ["fold", "label"])
+        .groupBy("term")
+        .agg(F.sum("n").alias("n"), *[F.expr(f"{sql} AS {name}") for name, sql in counts.items()])
+    )
     return TermTable(materialize(table), summed=list(counts))
 
 
+def _weight(models: TermTable, k: int) -> Column:
+    def likelihood(count: str) -> Column:
+        mass = models.totals[count] + SMOOTHING * models.totals[f"known_{k}"]
+        return F.try_divide(F.col(count) + SMOOTHING, F.lit(mass))
+
+    weight = F.log(likelihood(f"true_{k}") / likelihood(f"false_{k}"))
+    return F.when(F.col(f"known_{k}") == 1, weight).alias(f"weight_{k}")
+
+
 def cross_validate(documents: DataFrame, preparation: Preparation, n_folds: int) -> DataFrame:
     """`evaluate` each `fold` under the model of the other folds, with its n_train and n_terms."""
     documents = materialize(documents)
-    folds, place = range(1, n_folds + 1), F.col("fold") - 1
+    folds, keep = range(1, n_folds + 1), other_columns(documents)
     models = _fit_all_folds(documents, preparation, folds)
-
-    def columns(name: str) -> list[str]:
-        return [f"{name}_{k}" for k in folds]
-
-    def count(name: str) -> Column:
-        return F.array(*columns(name))[place]
-
-    def total(name: str) -> Column:
-        return literal_array([models.totals[column] for column in columns(name)], "long")[place]
-
-    def likelihood(name: str) -> Column:
-        return F.try_divide(count(name) + SMOOTHING, total(name) + SMOOTHING * total("known"))
-
-    is_known = count("true") + count("false") > 0
-    weight = F.when(is_known, F.log(likelihood("true") / likelihood("false")))
-    keep = other_columns(documents)
+    own_weight = F.coalesce(*[F.when(F.col("fold") == k, F.col(f"weight_{k}")) for k in folds])
     terms = occurrences(documents, preparation, keep)
     predictions = (
-        models.attach(terms, *columns("true"), *columns("false"))
-        .select(*keep, weight.alias("weight"))
+        models.attach(terms, *[_weight(models, k) for k in folds])
         .groupBy(*keep)
-        .agg((stable_sum(F.col("weight")) > SCORE_TIE).alias("predict_label"))
+        .agg((stable_sum(own_weight) > SCORE_TIE).alias("predict_label"))
     )
-    n_train = documents.agg(F.count("*")).scalar() - F.col("n_test")
-    return evaluate(predictions, ["fold"]).withColumns({"n_train": n_train, "n_terms": total("known")})
+    n_terms = literal_array([models.totals[f"known_{k}"] for k in folds], "long")
+    sizes = {
+        "n_train": documents.agg(F.count("*")).scalar() - F.col("n_test"),
+        "n_terms": n_terms[F.col("fold") - 1],
+    }
+    return evaluate(predictions, ["fold"]).withColumns(sizes)

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from penprint.functions.arrays import run_lengths
 from penprint.functions.numeric import total
 from penprint.functions.preparation import Preparation
 from penprint.operators import frequencies, matrix
 from penprint.sources.workspace import materialize
 
-_FEWEST_CELLS_PER_TASK = 20_000
+_FEWEST_CELLS_PER_TASK = 30_000
 _MOST_CELLS_PER_TASK = 20_000_000
 
 
@@ -28,7 +29,7 @@ class WordFeatures:
 
     `vocabulary` has term, its training count n, and term_id, which counts from the most frequent
     term. It holds the terms that both sides share or, without `shared_only`, all training terms.
-    `vectors` has the key, is_train, label and `cells`, an ascending array of (term_id, n).
+    `vectors` has the key, is_train, label, the ascending term_ids and their counts.
     Documents without any of the terms have no vector.
     """
 
@@ -44,21 +45,24 @@ class WordFeatures:
             terms = frequencies.term_counts(documents.where("is_train"), preparation)
         self.vocabulary = matrix.number_terms(terms)
         row = [key, "is_train", "label"]
-        aligned = matrix.align(matrix.document_terms(documents, preparation, row), self.vocabulary)
-        cells = F.sort_array(F.collect_list(F.struct("term_id", "n")))
-        self.vectors = materialize(aligned.cells.groupBy(*row).agg(cells.alias("cells")))
+        occurrences = documents.select(*row, F.explode(preparation.terms()).alias("term"))
+        numbered = matrix.align(occurrences, self.vocabulary).cells
+        bags = numbered.groupBy(*row).agg(F.sort_array(F.collect_list("term_id")).alias("bag"))
+        term_ids, counts = F.array_distinct("bag"), run_lengths(F.col("bag"))
+        vectors = bags.select(*row, term_ids.alias("term_ids"), counts.alias("counts"))
+        self.vectors = materialize(vectors)
 
     @cached_property
     def sizes(self) -> Row:
         """n_features, n_test, n_train, and the training side's n_true labels and n_cells."""
         is_train = F.col("is_train")
-        last_id = F.max(F.element_at("cells", -1)["term_id"])
+        last_id = F.max(F.element_at("term_ids", -1))
         return self.vectors.agg(
             F.coalesce(last_id + 1, F.lit(0)).alias("n_features"),
             F.count_if(~is_train).alias("n_test"),
             F.count_if(is_train).alias("n_train"),
             F.count_if(is_train & F.col("label")).alias("n_true"),
-            total(F.when(is_train, F.size("cells"))).alias("n_cells"),
+            total(F.when(is_train, F.size("term_ids"))).alias("n_cells"),
         ).first()
 
     @property
@@ -78,18 +82,12 @@ class WordFeatures:
         documents = self._documents.where(is_test).select(self.key, "label", "text")
         return documents.join(self.vectors.where(is_test), self.key, "left_semi")
 
-    def training_vectors(self, n_terms: int | None = None) -> DataFrame:
-        """(label, cells) of the training side, in partitions sized for many passes.
-
-        With `n_terms`, the cells of all but that many of the most frequent terms are left out.
-        """
-        cells = F.col("cells")
-        if n_terms is not None:
-            cells = F.filter(cells, lambda cell: cell["term_id"] < n_terms)
+    def training_vectors(self) -> DataFrame:
+        """(label, term_ids, counts) of the training side, in partitions sized for many passes."""
         cores = self.vectors.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, self.sizes.n_cells // _FEWEST_CELLS_PER_TASK + 1)
         tasks = max(busy_cores, self.sizes.n_cells // _MOST_CELLS_PER_TASK)
-        return self.vectors.where("is_train").select("label", cells.alias("cells")).coalesce(tasks)
+        return self.vectors.where("is_train").select("label", "term_ids", "counts").coalesce(tasks)
 
     def with_weights(self, weights: Mapping[str, np.ndarray], column: Column) -> DataFrame:
         """The stored vocabulary with each term's entry, at `column`, of every fitted vector."""
@@ -100,13 +98,20 @@ class WordFeatures:
         return materialize(joined.drop("_column").fillna(0.0, list(weights)))
 
 
-def to_ml_vector(cells: Column, size: int) -> Column:
-    """Cells as an MLlib sparse vector. JSON is the only way there that stays inside the JVM."""
+def to_ml_rows(vectors: DataFrame, n_terms: int) -> DataFrame:
+    """Vectors as MLlib's (label, features), cut to the `n_terms` most frequent terms.
+
+    JSON is the only way from arrays to a sparse vector that stays inside the JVM.
+    """
+    indices = F.filter("term_ids", lambda term_id: term_id < n_terms)
     sparse = F.struct(
         F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        cells["term_id"].alias("indices"),
-        cells["n"].alias("values"),
+        F.lit(n_terms).alias("size"),
+        "indices",
+        F.slice("counts", 1, F.size("indices")).alias("values"),
+    )
+    schema = StructType().add("features", VectorUDT())
+    features = F.from_json(F.to_json(F.struct(sparse.alias("features"))), schema)["features"]
+    return vectors.withColumn("indices", indices).select(
+        F.col("label").cast("double"), features.alias("features")
     )
-    wrapped = F.to_json(F.struct(sparse.alias("vector")))
-    return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from penprint.functions.numeric import logistic, stable_sum
 from penprint.functions.preparation import Preparation
 from penprint.models.base import other_columns
-from penprint.models.features import WordFeatures, to_ml_vector
+from penprint.models.features import WordFeatures, to_ml_rows
 from penprint.models.linear import LinearModel, occurrences
 from penprint.operators.ranking import stack
 from penprint.operators.term_table import TermTable
@@ -90,7 +90,8 @@ def _entry_penalties(features: WordFeatures) -> DataFrame:
     one of zero, so its larger class's count bounds that sum in every model.
     """
     n_rows, n = features.sizes.n_train, F.col("n").cast("double")
-    cells = features.vectors.where("is_train").select("label", F.inline("cells"))
+    cell = F.inline(F.arrays_zip("term_ids", "counts")).alias("term_id", "n")
+    cells = features.training_vectors().select("label", cell)
     sums = cells.groupBy("term_id").agg(
         F.sum(n).alias("all"),
         F.sum(F.when(F.col("label"), n).otherwise(0.0)).alias("in_true"),
@@ -135,11 +136,8 @@ def fit_lasso_path(
     candidates = entries.where(F.col("enters_at_most") >= min(penalties.values()))
     n_terms = (candidates.agg(F.max("term_id")).first()[0] or 0) + 1
 
-    rows = features.training_vectors(n_terms).select(
-        F.col("label").cast("double"), to_ml_vector(F.col("cells"), n_terms).alias("features")
-    )
-    rows = materialize(rows)
-    fits = {k: partial(_fit_step, rows, penalty) for k, penalty in penalties.items() if penalty < top}
+    rows = materialize(to_ml_rows(features.training_vectors(), n_terms))
+    fits = {k: partial(_fit_step, rows, penalties[k]) for k in penalties if penalties[k] < top}
     fitted = dict.fromkeys(penalties, (np.zeros(n_terms), no_words))
     fitted.update(zip(fits, run_together(rows.sparkSession, *fits.values())))
 

@@ -1,6 +1,5 @@
 """Multinomial Naive Bayes with equal priors over many classes."""
 
-import math
 from collections.abc import Sequence
 from typing import Self
 
@@ -36,49 +35,48 @@ def leading_values(documents: DataFrame, column: str, k: int) -> list:
 class MulticlassBayes:
     """A stored table with every term's count in each class: term, n, n_0, n_1 and so on."""
 
-    def __init__(self, preparation: Preparation, counts: DataFrame, classes: Column, n_classes: int):
+    def __init__(self, preparation: Preparation, counts: DataFrame, labels: Column):
         self.preparation = preparation
-        self.classes = classes
-        self.count_columns = [f"n_{k}" for k in range(n_classes)]
+        self.labels = labels
+        self.count_columns = [name for name in counts.columns if name.startswith("n_")]
         self.counts = TermTable(counts, summed=self.count_columns)
 
     @classmethod
-    def fit(cls, documents: DataFrame, preparation: Preparation, labels: Sequence) -> Self:
-        """Fit to (text, label). `labels` lists the classes; a tie goes to the earliest."""
-        classes = literal_array(labels, dict(documents.dtypes)["label"])
-        place = F.array_position(classes, F.col("label")) - 1
-        terms = documents.select(place.alias("place"), "text").select(
+    def fit(cls, documents: DataFrame, preparation: Preparation, classes: Sequence) -> Self:
+        """Fit to (text, label). `classes` lists the labels; a tie goes to the earliest."""
+        labels = literal_array(classes, dict(documents.dtypes)["label"])
+        place = F.array_position(labels, F.col("label")) - 1
+        terms = documents.withColumn("place", place).select(
             "place", F.explode(preparation.terms()).alias("term")
         )
-        by_class = [F.count_if(F.col("place") == k).alias(f"n_{k}") for k in range(len(labels))]
+        by_class = [F.expr(f"count_if(place = {k}) AS n_{k}") for k in range(len(classes))]
         counts = terms.groupBy("term").agg(F.count("*").alias("n"), *by_class)
-        return cls(preparation, materialize(counts), classes, len(labels))
+        return cls(preparation, materialize(counts), labels)
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Replace `text` by predict_label and its `probability`. No classes give no rows."""
-        totals, keep = self.counts.totals, other_columns(documents)
+        keep = other_columns(documents)
         terms = occurrences(documents, self.preparation, keep)
-        smoothed_mass = SMOOTHING * max(totals.n_terms, 1)
-        log_likelihoods = {
-            name: F.log(F.col(name) + SMOOTHING) - math.log(totals[name] + smoothed_mass)
-            for name in self.count_columns
-        }
-        sums = F.array(*[stable_sum(F.col(name)) for name in self.count_columns])
+        scores = F.array(*[stable_sum(F.col(name)) for name in self.count_columns])
         scored = (
-            self.counts.attach(terms, *self.count_columns)
-            .withColumns(log_likelihoods)
+            self.counts.attach(terms, *map(self._log_likelihood, self.count_columns))
             .groupBy(*keep)
-            .agg(sums.cast("array<double>").alias("_scores"))
-            .where(F.size(self.classes) > 0)
+            .agg(scores.cast("array<double>").alias("_scores"))
+            .where(F.size(self.labels) > 0)
         )
         outcome = let(F.array_max("_scores"), lambda best: self._winner(F.col("_scores"), best))
         return scored.select(*keep, outcome.alias("_outcome")).select(*keep, "_outcome.*")
 
+    def _log_likelihood(self, count: str) -> Column:
+        totals = self.counts.totals
+        mass = totals[count] + SMOOTHING * max(totals.n_terms, 1)
+        return F.log((F.col(count) + SMOOTHING) / mass).alias(count)
+
     def _winner(self, scores: Column, best: Column) -> Column:
         is_best = F.transform(scores, lambda score: best - score <= SCORE_TIE)
         place = F.array_position(is_best, True).cast("int") - 1
-        evidence = F.aggregate(scores, F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
+        evidence = F.aggregate(scores, F.lit(0.0), lambda seen, score: seen + F.exp(score - best))
         return F.struct(
-            self.classes[place].alias("predict_label"),
+            self.labels[place].alias("predict_label"),
             (F.exp(scores[place] - best) / evidence).alias("probability"),
         )

@@ -15,15 +15,19 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from penprint.models.blocks import Block, Sums, TrainingBlocks, training_blocks
+from penprint.models.blocks import Block, Cells, Sums, TrainingBlocks, training_blocks
 from penprint.models.features import WordFeatures
 from penprint.models.linear import LinearModel
 
-# The weight vector is sent to every task in every pass: 64 MB at most.
-MAX_WEIGHTS = 1 << 23
+# The weight vector is sent to every task in every pass: 32 MB at most.
+MAX_WEIGHTS = 1 << 22
 MAX_PASSES = 1_000
 
+# The intercept and the most frequent words occur together so often that their joint curvature
+# is measured. That saves most passes on a large corpus.
+_HEAD = 120
 _REMEMBERED_STEPS = 10
+_MIXING_STEPS = 200
 _FIRST_STEP = 0.3
 _SUFFICIENT_DECREASE = 1e-4
 
@@ -31,86 +35,148 @@ log = logging.getLogger(__name__)
 
 
 class _Point(NamedTuple):
-    """Weights, with the intercept last, and the smoothed objective there."""
+    """Weights, with the intercept first, and the smoothed objective there."""
 
     weights: np.ndarray
     value: float
     gradient: np.ndarray
     curvature: np.ndarray
+    head_curvature: np.ndarray
     smoothing_gap: float
 
+    def rescale(self, vector: np.ndarray) -> np.ndarray:
+        """Divide a vector by the curvature."""
+        head = np.linalg.solve(self.head_curvature + np.eye(_HEAD), vector[:_HEAD])
+        return np.append(head, vector[_HEAD:] / (self.curvature[_HEAD:] + 1))
+
+
+def _slot(term_id: np.ndarray | Column, is_beyond: np.ndarray | Column) -> np.ndarray | Column:
+    """A term's place in the weight vector. Terms beyond its end share its rarer half."""
+    half = MAX_WEIGHTS // 2
+    return 1 + term_id + is_beyond * (half + term_id % half - term_id)
+
+
+def _with_intercept(rows: np.ndarray, term_ids: np.ndarray, counts: np.ndarray) -> Cells:
+    every_row = np.unique(rows)
+    return (
+        np.append(every_row, rows),
+        np.append(np.zeros_like(every_row), _slot(term_ids, term_ids >= MAX_WEIGHTS)),
+        np.append(np.ones_like(every_row), counts),
+    )
+
 
 def _hinge_sums(weights: np.ndarray, width: float, block: Block) -> Sums:
-    """Per column, the pull of each class and the curvature; under one more key, the losses."""
-    starts, n_rows = block.starts[:-1], len(block.labels)
-    products = np.repeat(weights[block.columns], np.diff(block.starts)) * block.counts
-    margins = np.bincount(block.rows, products, n_rows) + weights[-1]
+    """Per column, the pull of each class and the curvature.
+
+    Negative keys carry three sums for the loss, followed by the joint curvature of the head.
+    """
+    columns, n_rows = np.repeat(block.columns, np.diff(block.starts)), len(block.labels)
+    margins = np.bincount(block.rows, weights[columns] * block.counts, n_rows)
     shortfall = 1 - np.where(block.labels, margins, -margins)
     pull = np.clip(shortfall / width + 0.5, 0, 1)
-    curvature = (np.abs(shortfall) < width) / (2 * width)
+    is_near = np.abs(shortfall) < width
 
-    per_row = np.array([pull * block.labels, pull * ~block.labels, curvature])
+    per_row = np.array([pull * block.labels, pull * ~block.labels, is_near / (2 * width)])
     per_cell = per_row.take(block.rows, axis=1) * block.counts
     per_cell[2] *= block.counts
-    losses = [np.maximum(shortfall, 0).sum(), pull @ shortfall, width / 2 * pull @ (1 - pull)]
-    sums = np.column_stack([np.add.reduceat(per_cell, starts, axis=1), per_row.sum(axis=1), losses])
-    return np.append(block.columns, [len(weights) - 1, len(weights)]), sums
-
+    per_column = np.add.reduceat(per_cell, block.starts[:-1], axis=1)
 
-def _dual_objective(pull_true: np.ndarray, pull_false: np.ndarray) -> float:
-    """A lower bound on the minimum, from pulls that are scaled until the classes balance."""
-    balanced = min(pull_true[-1], pull_false[-1])
-    if balanced <= 0:
-        return 0.0
-    weights = balanced * (pull_true / pull_true[-1] - pull_false / pull_false[-1])
-    norm = weights @ weights
-    scale = 1.0 if norm <= 2 * balanced else 2 * balanced / norm
-    return 2 * balanced * scale - norm * scale**2 / 2
+    cells = np.flatnonzero((columns < _HEAD) & is_near[block.rows])
+    head = np.zeros((is_near.sum(), _HEAD))
+    head[is_near.cumsum()[block.rows[cells]] - 1, columns[cells]] = block.counts[cells]
+    losses = [np.maximum(shortfall, 0).sum(), pull @ shortfall, width / 2 * pull @ (1 - pull)]
+    extras = np.append(losses, head.T @ head / (2 * width)).reshape(3, -1)
+    return np.append(np.arange(-extras.shape[1], 0), block.columns), np.hstack([extras, per_column])
+
+
+class _LowerBound:
+    """The dual objective at the best mixture of the dual points seen lately.
+
+    A dual point is a pull on every row, equal in sum for both classes. Only its total and the
+    weights it implies are needed. Mixing points cancels their errors, which tightens the bound.
+    """
+
+    def __init__(self, n_weights: int):
+        self.points = deque([(0.0, np.zeros(n_weights))], maxlen=_REMEMBERED_STEPS)
+        self.total, self.weights = self.points[0]
+
+    @property
+    def value(self) -> float:
+        return self.total - self.weights @ self.weights / 2
+
+    def add(self, pull_true: np.ndarray, pull_false: np.ndarray) -> None:
+        balanced = min(pull_true[0], pull_false[0])
+        if balanced > 0:
+            weights = balanced * (pull_true / pull_true[0] - pull_false / pull_false[0])
+            self.points.append((2 * balanced, weights))
+        totals, weights = map(np.array, zip((self.total, self.weights), *self.points))
+        products, shares = weights @ weights.T, np.eye(len(totals))[0]
+        for _ in range(_MIXING_STEPS):
+            slopes = totals - products @ shares
+            up, down = slopes.argmax(), np.where(shares > 0, slopes, np.inf).argmin()
+            bend = products[up, up] - 2 * products[up, down] + products[down, down]
+            moved = min(shares[down], (slopes[up] - slopes[down]) / max(bend, 1e-12))
+            shares[up] += moved
+            shares[down] -= moved
+        self.total, self.weights = shares @ totals, shares @ weights
 
 
 class _Solver:
-    """Limited-memory BFGS, scaled by each word's curvature. One evaluation is one pass."""
+    """Limited-memory BFGS, scaled by the measured curvature. One evaluation is one pass."""
 
-    def __init__(self, data: TrainingBlocks, cost: float, tolerance: float):
+    def __init__(self, data: TrainingBlocks, start: np.ndarray, cost: float, tolerance: float):
         self.data, self.cost, self.tolerance = data, cost, tolerance
         self.width = 1.0
         self.steps = deque(maxlen=_REMEMBERED_STEPS)
         self.n_passes = 0
-        self.best, self.upper_bound, self.lower_bound = None, np.inf, 0.0
-
-    def solve(self, start: np.ndarray) -> np.ndarray:
-        point = self._evaluate(start)
-        while not self._is_proven():
-            remaining = point.gradient @ (point.gradient / point.curvature) / 2
-            is_too_smooth = point.smoothing_gap > 0.6 * self.tolerance * self.upper_bound
-            if is_too_smooth and remaining < 0.1 * point.smoothing_gap:
+        self.best, self.upper_bound = start, np.inf
+        self.lower_bound = _LowerBound(len(start))
+
+    def solve(self) -> np.ndarray:
+        point = self._evaluate(self.best)
+        while not self._is_done():
+            # The width halves once the smoothing costs far more than further steps would gain.
+            within_reach = point.gradient @ point.rescale(point.gradient) / 2
+            if point.smoothing_gap > max(10 * within_reach, self.tolerance * self.upper_bound / 2):
                 self.width /= 2
                 point = self._evaluate(point.weights)
             else:
                 point = self._step(point)
-        log.info("fitted in %d passes, objective %.6g", self.n_passes, self.upper_bound)
+        log.log(
+            logging.INFO if self.n_passes < MAX_PASSES else logging.WARNING,
+            "stopped after %d passes at objective %.6g; the minimum is at least %.6g",
+            self.n_passes,
+            self.upper_bound,
+            self.lower_bound.value,
+        )
         return self.best
 
-    def _is_proven(self) -> bool:
-        return self.upper_bound <= (1 + self.tolerance) * self.lower_bound
+    def _is_done(self) -> bool:
+        is_proven = self.upper_bound <= (1 + self.tolerance) * self.lower_bound.value
+        return is_proven or self.n_passes >= MAX_PASSES
 
     def _evaluate(self, weights: np.ndarray) -> _Point:
-        if self.n_passes == MAX_PASSES:
-            raise RuntimeError(f"the support vector machine did not converge in {MAX_PASSES} passes")
         self.n_passes += 1
-        most_keys = self.data.n_columns + 2 * self.data.n_blocks
-        keys, measures = self.data.sum(partial(_hinge_sums, weights, self.width), 3, most_keys)
-        sums = np.zeros((3, len(weights) + 1))
-        sums[:, keys] = self.cost * measures
-        (pull_true, pull_false, curvature), (hinge, linear, bend) = sums[:, :-1], sums[:, -1]
-
-        penalised = np.append(weights[:-1], 0.0)
+        most_keys = self.data.n_columns + _HEAD**2 * self.data.n_blocks
+        keys, sums = self.data.sum(partial(_hinge_sums, weights, self.width), 3, most_keys)
+        per_weight = np.zeros((3, len(weights)))
+        per_weight[:, keys[keys >= 0]] = self.cost * sums[:, keys >= 0]
+        pull_true, pull_false, curvature = per_weight
+        (hinge, linear, bend), head = np.split(self.cost * sums[:, keys < 0].ravel(), [3])
+
+        penalised = np.append(0.0, weights[1:])
         penalty = penalised @ penalised / 2
         if penalty + hinge < self.upper_bound:
             self.best, self.upper_bound = weights, penalty + hinge
-        self.lower_bound = max(self.lower_bound, _dual_objective(pull_true, pull_false))
-        gradient = penalised - pull_true + pull_false
-        return _Point(weights, penalty + linear + bend, gradient, curvature + 1, hinge - linear)
+        self.lower_bound.add(pull_true, pull_false)
+        return _Point(
+            weights,
+            value=penalty + linear + bend,
+            gradient=penalised - pull_true + pull_false,
+            curvature=curvature,
+            head_curvature=head.reshape(_HEAD, _HEAD),
+            smoothing_gap=hinge - linear,
+        )
 
     def _direction(self, point: _Point) -> np.ndarray:
         direction, shares = -point.gradient, []
@@ -120,8 +186,8 @@ class _Solver:
         scale = _FIRST_STEP
         if self.steps:
             moved, turned = self.steps[-1]
-            scale = moved @ turned / (turned @ (turned / point.curvature))
-        direction *= scale / point.curvature
+            scale = moved @ turned / (turned @ point.rescale(turned))
+        direction = scale * point.rescale(direction)
         for (moved, turned), share in zip(self.steps, reversed(shares)):
             direction += moved * (share - turned @ direction / (moved @ turned))
         return direction
@@ -131,7 +197,7 @@ class _Solver:
         while True:
             reached = self._evaluate(point.weights + moved)
             expected, actual = point.gradient @ moved, reached.value - point.value
-            if actual <= _SUFFICIENT_DECREASE * expected or self._is_proven():
+            if actual <= _SUFFICIENT_DECREASE * expected or self._is_done():
                 break
             moved *= np.clip(expected / (expected - actual) / 2, 0.1, 0.5)
         turned = reached.gradient - point.gradient
@@ -140,22 +206,18 @@ class _Solver:
         return reached
 
 
-def _weight_slot(term_id: Column) -> Column:
-    """A term's place in the weight vector. Past its end, terms share the places of its rare half."""
-    half = MAX_WEIGHTS // 2
-    return F.when(term_id < MAX_WEIGHTS, term_id).otherwise(half + term_id % half)
-
-
 def fit_svm(features: WordFeatures, cost: float = 1.0, tolerance: float = 0.08) -> LinearModel:
-    """Fit to the training side of `features`, to an objective within `tolerance` of the minimum."""
-    n_weights = min(features.sizes.n_features, MAX_WEIGHTS)
-    start = np.append(np.zeros(n_weights), np.sign(features.prior_log_odds))
-    vectors = features.training_vectors()
-    if n_weights < features.sizes.n_features:
-        log.warning("%d words share %d weights", features.sizes.n_features, n_weights)
-        folded = F.transform("cells", lambda c: c.withField("term_id", _weight_slot(c["term_id"])))
-        vectors = vectors.withColumn("cells", folded)
-    with training_blocks(vectors) as data:
-        weights = _Solver(data, cost, tolerance).solve(start)
-    table = features.with_weights({"weight": weights[:-1]}, _weight_slot(F.col("term_id")))
-    return LinearModel(features.preparation, table.drop("term_id"), float(weights[-1]))
+    """Fit to the training side of `features`, to an objective within `tolerance` of the minimum.
+
+    Beyond `MAX_WEIGHTS` words, the rarest share their weights, as in feature hashing.
+    """
+    n_words, term_id = features.sizes.n_features, F.col("term_id")
+    if n_words > MAX_WEIGHTS:
+        log.warning("%d words share %d weights", n_words, MAX_WEIGHTS)
+    start = np.zeros(max(1 + min(n_words, MAX_WEIGHTS), _HEAD))
+    start[0] = np.sign(features.prior_log_odds)
+    with training_blocks(features.training_vectors(), _with_intercept) as data:
+        weights = _Solver(data, start, cost, tolerance).solve()
+    slot = _slot(term_id, (term_id >= MAX_WEIGHTS).cast("int"))
+    table = features.with_weights({"weight": weights}, slot)
+    return LinearModel(features.preparation, table.drop("term_id"), float(weights[0]))

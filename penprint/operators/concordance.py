@@ -67,7 +67,8 @@ def find_keywords(
     )
 
     form, literal, regex = F.col("form"), F.col("_literal"), F.col("_regex")
-    fits = F.when(regex.isNull(), form == literal).when(form.contains(literal), F.rlike(form, regex))
+    fits_wildcards = form.contains(literal) & F.rlike(form, regex)
+    fits = F.when(regex.isNull(), form == literal).otherwise(fits_wildcards)
     hits = candidates.drop("_tokens").join(compiled, "_initial").where(fits)
     return hits.select(*keywords.columns, *carried, "pos", "pre", "hit", "post", "form")
 

@@ -17,8 +17,8 @@ DOCUMENT_PREFIX = "text"
 
 def clean_tweets(tweets: DataFrame, keys: Sequence[str] = ("tweet_id",)) -> DataFrame:
     """Keep `keys` and the columns of the analysis, with the time split into date and hour."""
-    derived = {"author": F.col("handle"), "date": posting_date("time"), "hour": posting_hour("time")}
-    return tweets.withColumns(derived).select(*keys, *CLEAN_COLUMNS)
+    timed = tweets.withColumns({"date": posting_date("time"), "hour": posting_hour("time")})
+    return timed.withColumnRenamed("handle", "author").select(*keys, *CLEAN_COLUMNS)
 
 
 def drop_retweets(tweets: DataFrame) -> DataFrame:

@@ -77,10 +77,12 @@ def shared_terms(documents: DataFrame, preparation: Preparation) -> DataFrame:
     return terms_by_side(documents, preparation).where("is_shared").select("term", "n")
 
 
-def restrict(cells: DataFrame, terms: TermTable) -> DataFrame:
-    """Keep the cells whose term is in `terms`."""
-    matched = terms.attach(cells.withColumnRenamed("n", "_n"), "n").where(F.col("n").isNotNull())
-    return matched.withColumn("n", F.col("_n")).select(cells.columns)
+def documents_with_terms(
+    documents: DataFrame, key: str, preparation: Preparation, terms: TermTable
+) -> DataFrame:
+    """The documents that keep a matrix row when the matrix is cut down to `terms`."""
+    occurrences = documents.select(key, F.explode(preparation.terms()).alias("term"))
+    return documents.join(terms.restrict(occurrences).select(key).distinct(), key, "left_semi")
 
 
 def dense_block(
@@ -121,6 +123,6 @@ def shape(cells: DataFrame, key: str, n_rows: Column | None = None) -> DataFrame
         total(F.when(is_column, F.col("n_cells"))).alias("n_cells"),
         total(F.when(is_column, F.col("n"))).alias("total"),
     )
-    sizes = sizes.select((F.col("n_filled_rows") if n_rows is None else n_rows).alias("n_rows"), "*")
-    area = F.col("n_rows").cast("double") * F.col("n_terms")
-    return sizes.withColumn("density", F.try_divide("n_cells", area))
+    n_rows = F.col("n_filled_rows") if n_rows is None else n_rows
+    density = F.try_divide("n_cells", F.col("n_rows").cast("double") * F.col("n_terms"))
+    return sizes.select(n_rows.alias("n_rows"), "*").withColumn("density", density)

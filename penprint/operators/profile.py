@@ -1,68 +1,74 @@
 """A first look at a table: its columns, missing values, value counts and cross-tabulations."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from penprint.functions.arrays import literal_array
 from penprint.operators.numbering import number_rows
-from penprint.operators.ranking import stack
 from penprint.sources.workspace import materialize
 
 LEVELS_PER_PAGE = 1_000
+_CELL = ["report", "value_a", "value_b"]
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column, with its position, type and number of nulls, from a single scan."""
-    columns = [
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.lit(kind).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count_if(rows[position - 1].isNull()).alias("n_null"),
-        )
-        for position, (name, kind) in enumerate(rows.dtypes, start=1)
-    ]
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    names, kinds = (literal_array(values, "string") for values in zip(*rows.dtypes))
+    n_filled = F.array(*[F.count(column) for column in rows])
+    counts = rows.agg(F.count("*").alias("n_rows"), n_filled.alias("filled"))
+    place = F.col("place")
+    return counts.select("n_rows", F.posexplode("filled").alias("place", "n_filled")).select(
+        (place + 1).alias("position"),
+        names[place].alias("column_name"),
+        kinds[place].alias("data_type"),
+        "n_rows",
+        (F.col("n_rows") - F.col("n_filled")).alias("n_null"),
+    )
+
+
+def frequency_tables(rows: DataFrame, reports: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """Ranked counts (report, rank, value_a, value_b, n) for several reports from a single scan.
+
+    A report of one value counts the rows per level of it. A report of two is a cross-tabulation
+    with its empty cells. Rows where a value is null are not counted.
+    """
 
+    def cell(report: str, first: Column, second: Column | None = None) -> Column:
+        return F.struct(
+            F.lit(report).alias("report"),
+            first.cast("string").alias("value_a"),
+            F.lit(second).cast("string").alias("value_b"),
+        )
 
-def value_counts(rows: DataFrame, value: Column) -> DataFrame:
-    """The number of rows `n` for each `value_a` that is not null."""
-    counts = rows.groupBy(value.cast("string").alias("value_a")).agg(F.count("*").alias("n"))
-    return counts.dropna()
+    cells = rows.select(F.inline(F.array(*[cell(name, *by) for name, by in reports.items()])))
+    counts = materialize(cells.groupBy(*_CELL).agg(F.count("*").alias("n")))
+    is_one_way = F.col("report").isin([name for name, by in reports.items() if len(by) == 1])
+    is_complete = F.col("value_a").isNotNull() & (is_one_way | F.col("value_b").isNotNull())
+    table = counts.where(is_complete).unionByName(_empty_cells(counts))
+    return _rank_in_reports(table.groupBy(*_CELL).agg(F.sum("n").alias("n")))
 
 
-def crosstab(rows: DataFrame, first: Column, second: Column) -> DataFrame:
-    """The number of rows `n` for every `value_a` and `value_b` that occur, empty cells included.
+def _empty_cells(counts: DataFrame) -> DataFrame:
+    """Every cell of each cross-tabulation, with n = 0.
 
     The second value's levels are packed into pages of bounded size, and each level of the first
     fetches the pages by an equi-join. Neither list of levels has to fit in one place.
     """
-    cell = [first.cast("string").alias("value_a"), second.cast("string").alias("value_b")]
-    counts = materialize(rows.groupBy(*cell).agg(F.count("*").alias("n")))
-    levels_a, levels_b = (counts.select(name).dropna().distinct() for name in counts.columns[:2])
+    levels_a, levels_b = (counts.select("report", name).dropna().distinct() for name in _CELL[1:])
     n_pages = levels_b.count() // LEVELS_PER_PAGE + 1
-    pages = levels_b.groupBy(F.pmod(F.hash("value_b"), F.lit(n_pages)).alias("page")).agg(
-        F.collect_list("value_b").alias("levels")
-    )
-    cells = (
+    page = F.pmod(F.hash("value_b"), F.lit(n_pages)).alias("page")
+    pages = levels_b.groupBy("report", page).agg(F.collect_list("value_b").alias("levels"))
+    return (
         levels_a.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))))
-        .join(pages, "page")
-        .select("value_a", F.explode("levels").alias("value_b"))
+        .join(pages, ["report", "page"])
+        .select("report", "value_a", F.explode("levels").alias("value_b"), F.lit(0).alias("n"))
     )
-    return cells.join(counts, ["value_a", "value_b"], "left").fillna(0, "n")
-
-
-def ranked_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack value counts and cross-tabulations, each ranked from its most frequent cell."""
-    no_value = F.lit(None).cast("string")
-    padded = {
-        name: rows if "value_b" in rows.columns else rows.withColumn("value_b", no_value)
-        for name, rows in reports.items()
-    }
-    order = ["report", F.desc("n"), "value_a", "value_b"]
-    lines = number_rows(stack("report", padded), order, "line")
+
+
+def _rank_in_reports(table: DataFrame) -> DataFrame:
+    lines = number_rows(table, ["report", F.desc("n"), "value_a", "value_b"], "line")
     one_row_per_report = lines.groupBy("report").agg(F.min("line").alias("first_line"))
     rank = F.col("line") - F.col("first_line") + 1
     return lines.join(F.broadcast(one_row_per_report), "report").select(

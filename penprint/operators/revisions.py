@@ -28,8 +28,9 @@ def newer_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """
     previous = stored.select("tweet_id", F.struct(*stored.drop("previous")).alias("previous"))
     stored_version = F.struct(*[f"previous.{name}" for name in VERSION_COLUMNS])
-    is_newer = F.col("previous.received_at").isNull() | (F.struct(*VERSION_COLUMNS) > stored_version)
-    return incoming.join(previous, "tweet_id", "left").where(is_newer)
+    is_first = F.col("previous.received_at").isNull()
+    is_newer = F.struct(*VERSION_COLUMNS) > stored_version
+    return incoming.join(previous, "tweet_id", "left").where(is_first | is_newer)
 
 
 def signed_changes(revised: DataFrame, columns: Sequence[str]) -> DataFrame:

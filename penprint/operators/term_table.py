@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from penprint.functions.numeric import total
@@ -29,26 +29,31 @@ class TermTable:
             *[total(name).alias(name) for name in self._summed],
         ).first()
 
-    def attach(self, occurrences: DataFrame, *columns: str) -> DataFrame:
-        """Left-join `columns` to the rows of `occurrences` by `term`.
+    def attach(self, occurrences: DataFrame, *values: Column | str) -> DataFrame:
+        """Left-join `values`, which are computed once per term, to `occurrences` by `term`.
 
         A table whose measured size fits `BROADCAST_BYTES` is broadcast. Of a larger one only the
         common terms are, which make up most occurrences and every hot key. The rare rest is
         joined by a shuffle.
         """
-        row_bytes = _BYTES_PER_COLUMN * (len(columns) + 2)
+        row_bytes = _BYTES_PER_COLUMN * (len(values) + 2)
         if self.totals.term_bytes + self.totals.n_terms * row_bytes <= BROADCAST_BYTES:
-            return occurrences.join(F.broadcast(self.rows.select("term", *columns)), "term", "left")
+            return occurrences.join(F.broadcast(self.rows.select("term", *values)), "term", "left")
 
         # Fewer than `room` terms can each hold more than a `room`-th of all occurrences.
         room = max(BROADCAST_BYTES // (row_bytes + _LONGEST_COMMON_TERM), 1)
         is_short = F.octet_length("term") <= _LONGEST_COMMON_TERM
         is_common = is_short & (F.col("n") > self.totals.n // room)
-        common = F.broadcast(self.rows.where(is_common).select("term", *columns))
-        rare = self.rows.where(~is_common).select("term", *columns)
+        common = self.rows.where(is_common).select("term", *values, is_common.alias("_is_common"))
+        rare = self.rows.where(~is_common).select("term", *values)
 
-        marked = occurrences.join(common.withColumn("_is_common", F.lit(True)), "term", "left")
+        marked = occurrences.join(F.broadcast(common), "term", "left")
         is_settled = F.col("_is_common").isNotNull() | F.col("term").isNull()
         unsettled = marked.where(~is_settled).select(occurrences.columns)
         settled = marked.where(is_settled).drop("_is_common")
         return settled.unionByName(unsettled.join(rare, "term", "left"))
+
+    def restrict(self, occurrences: DataFrame) -> DataFrame:
+        """Keep the rows of `occurrences` whose `term` is in the table."""
+        matched = self.attach(occurrences, F.col("n").alias("_frequency"))
+        return matched.where(F.col("_frequency").isNotNull()).select(occurrences.columns)

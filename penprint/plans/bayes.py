@@ -12,7 +12,7 @@ from penprint.jobs.training import classify_exports, held_out
 from penprint.models import multiclass
 from penprint.models.bayes import NaiveBayes
 from penprint.models.cross_validation import cross_validate
-from penprint.models.evaluation import evaluate
+from penprint.models.evaluation import correct_predictions, evaluate
 from penprint.models.saved import load_model
 from penprint.operators.ranking import stack
 from penprint.operators.splits import assign_folds, random_split
@@ -44,6 +44,14 @@ def bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bayes_correct_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test tweets that the model labels rightly, with their texts: the pool to explain from."""
+    model, documents = inputs.author_model(spark, data_dir)
+    correct = correct_predictions(model.predict(held_out(documents)))
+    texts = held_out(documents).drop("label")
+    return correct.join(texts, "tweet_id").select("tweet_id", "label", "p_true", "text")
+
+
 def bayes_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out accuracy, both kinds of error, and the share that guessing would reach."""
     return evaluate(_predictions(spark, data_dir)).drop("n_correct")

@@ -87,6 +87,9 @@ SCORED_TEST_TWEETS = predict(MODEL, TEST_TWEETS, "tweet_id")
 PREDICTIONS = f"""
 SELECT tweet_id, label AS actual_label, predict_label, p_true, p_false FROM {SCORED_TEST_TWEETS}"""
 
+CORRECT_TWEETS = f"""
+SELECT tweet_id, label, p_true, text FROM {SCORED_TEST_TWEETS} WHERE label = predict_label"""
+
 ACCURACY = f"""
 SELECT count(*) AS n_test,
        count(*) FILTER (label AND predict_label) AS true_pos,

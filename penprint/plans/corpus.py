@@ -1,7 +1,6 @@
 """Exploring the archive: profiles, the corpus, its tokens, and who posts when and how much."""
 
 import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from penprint.functions.arrays import ngrams
 from penprint.operators import corpus, profile
 from penprint.operators.ranking import stack
 from penprint.plans import inputs
-from penprint.session import run_together
 from penprint.sources.store import write_table
 from penprint.sources.tables import read_table
 from penprint.sources.workspace import new_folder
@@ -37,19 +35,16 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_look_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six ranked frequency tables of authors, retweeted accounts and languages."""
-    tweets = read_table(spark, data_dir, "tweets")
     handle, lang, is_retweet = F.col("handle"), F.col("lang"), F.col("is_retweet")
-    pairs = {
-        "handle_by_retweet": (handle, is_retweet),
-        "handle_by_lang": (handle, lang),
-        "retweet_by_missing_author": (is_retweet, F.col("original_author").isNull()),
+    reports = {
+        "original_author": [F.col("original_author")],
+        "handle": [handle],
+        "lang": [lang],
+        "handle_by_retweet": [handle, is_retweet],
+        "handle_by_lang": [handle, lang],
+        "retweet_by_missing_author": [is_retweet, F.col("original_author").isNull()],
     }
-    two_way = run_together(spark, *[partial(profile.crosstab, tweets, *p) for p in pairs.values()])
-    one_way = {
-        name: profile.value_counts(tweets, F.col(name))
-        for name in ("original_author", "handle", "lang")
-    }
-    return profile.ranked_reports(one_way | dict(zip(pairs, two_way)))
+    return profile.frequency_tables(read_table(spark, data_dir, "tweets"), reports)
 
 
 def build_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

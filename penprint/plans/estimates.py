@@ -30,5 +30,6 @@ def approx_frequent_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of each author's tweet length, which a few very long texts do not distort."""
-    lengths = sketches.length_quantiles(inputs.tweets(spark, data_dir), ["author"], LENGTH_QUANTILES)
+    tweets = inputs.tweets(spark, data_dir)
+    lengths = sketches.length_quantiles(tweets, ["author"], LENGTH_QUANTILES)
     return lengths.withColumnRenamed("n_documents", "n_tweets")

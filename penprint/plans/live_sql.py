@@ -9,7 +9,8 @@ from penprint.plans.terms_sql import hits
 
 LOADED_EXPORTS = f"SELECT file_id, record_num, tweet_id, {CLEAN_COLUMNS} FROM ({EXPORTED_TWEETS})"
 
-LATEST_TWEETS = f"SELECT tweet_id, delivery_id, received_at, {CLEAN_COLUMNS} FROM {LATEST_DELIVERIES}"
+LATEST_TWEETS = f"""
+SELECT tweet_id, delivery_id, received_at, {CLEAN_COLUMNS} FROM {LATEST_DELIVERIES}"""
 
 FEED_ACTIVITY_BY_DATE = activity(LATEST_DELIVERIES, "date")
 

@@ -33,7 +33,9 @@ def _convert(text: str, kind: str) -> str:
     }[kind]
 
 
-_TYPED = ", ".join(f"{_convert(_field(name), kind)} AS {name}" for name, kind in EXPORT_SCHEMA.items())
+_TYPED = ", ".join(
+    f"{_convert(_field(name), kind)} AS {name}" for name, kind in EXPORT_SCHEMA.items()
+)
 EXPORTED_TWEETS = f"""
 SELECT * RENAME (id AS tweet_id)
 FROM (SELECT file_id, record_num, {_TYPED} FROM {_RECORDS} WHERE record_num > 0)"""
@@ -75,7 +77,8 @@ FROM ({EXPORTED_TWEETS})"""
 
 LATEST_DELIVERIES = """(
 SELECT * FROM tweet_feed WHERE tweet_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY received_at DESC, delivery_id DESC) = 1)"""
+QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY received_at DESC, delivery_id DESC) = 1
+)"""
 
 MERGED_TWEETS = f"""
 SELECT *, 'kept' AS outcome FROM tweets ANTI JOIN tweet_feed USING (tweet_id)

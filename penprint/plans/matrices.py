@@ -24,9 +24,14 @@ def _authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return handles.dropna().distinct()
 
 
-def _shared_cells(documents: DataFrame, words: Preparation) -> DataFrame:
-    shared = TermTable(materialize(matrix.shared_terms(documents, words)))
-    return matrix.restrict(matrix.document_terms(documents, words, ["tweet_id", "is_train"]), shared)
+def _shared_words(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Preparation, TermTable]:
+    documents, words = inputs.split_tweets(spark, data_dir), inputs.model_words(spark, data_dir)
+    return documents, words, TermTable(materialize(matrix.shared_terms(documents, words)))
+
+
+def _shared_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    documents, words, shared = _shared_words(spark, data_dir)
+    return shared.restrict(matrix.document_terms(documents, words, ["tweet_id", "is_train"]))
 
 
 def dtm_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +51,8 @@ def dtm_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dtm_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix without links, punctuation and stop words, written with its vocabulary."""
-    folder = new_folder(spark, "clean-matrix")
-    cells = write_table(_cells(spark, data_dir, inputs.clean_terms(spark, data_dir)), f"{folder}/cells")
+    folder, clean = new_folder(spark, "clean-matrix"), inputs.clean_terms(spark, data_dir)
+    cells = write_table(_cells(spark, data_dir, clean), f"{folder}/cells")
     write_table(cells.groupBy("term").agg(F.sum("n").alias("n")), f"{folder}/vocabulary")
     return cells
 
@@ -81,7 +86,7 @@ def dtm_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and density of each matrix."""
     n_tweets = read_table(spark, data_dir, "tweets").agg(F.count("*")).scalar()
     n_authors = _authors(spark, data_dir).agg(F.count("*")).scalar()
-    shared = _shared_cells(inputs.split_tweets(spark, data_dir), inputs.model_words(spark, data_dir))
+    shared = _shared_cells(spark, data_dir)
 
     def of_tweets(preparation: Preparation) -> DataFrame:
         return matrix.shape(_cells(spark, data_dir, preparation), "tweet_id", n_tweets)
@@ -166,15 +171,14 @@ def features_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dtm_shared_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and the test matrix over the words that both sides share."""
-    cells = _shared_cells(inputs.split_tweets(spark, data_dir), inputs.model_words(spark, data_dir))
+    cells = _shared_cells(spark, data_dir)
     return cells.select("tweet_id", F.col("term").alias("word"), "is_train", "n")
 
 
 def tweets_kept_in_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled tweets that still have a word once the matrix is cut to the shared words."""
-    documents = inputs.split_tweets(spark, data_dir)
-    rows = _shared_cells(documents, inputs.model_words(spark, data_dir)).select("tweet_id")
-    kept = documents.join(rows.distinct(), "tweet_id", "left_semi")
+    documents, words, shared = _shared_words(spark, data_dir)
+    kept = matrix.documents_with_terms(documents, "tweet_id", words, shared)
     return kept.select("tweet_id", "is_train", "label", F.col("handle").alias("author"), "text")
 
 
@@ -186,12 +190,12 @@ def sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: write_table(features.vectors, f"{folder}/vectors"),
         lambda: write_table(features.vocabulary, f"{folder}/vocabulary"),
     )
-    entries = F.transform("cells", lambda cell: F.concat_ws(":", cell["term_id"], cell["n"]))
+    entries = F.zip_with("term_ids", "counts", lambda term_id, n: F.concat(term_id, F.lit(":"), n))
     return vectors.select(
         "tweet_id",
         "is_train",
         "label",
         F.lit(features.sizes.n_features).cast("long").alias("n_features"),
-        F.size("cells").alias("n_nonzero"),
+        F.size("term_ids").alias("n_nonzero"),
         F.array_join(entries, " ").alias("entries"),
     )

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penprint.functions.preparation import Preparation
+from penprint.functions.tokens import plain_words
 from penprint.operators import concordance, frequencies
+from penprint.operators.corpus import token_table
 from penprint.operators.ranking import stack, top_per_group, top_rows
 from penprint.plans import inputs
 from penprint.sources.tables import read_table
@@ -23,10 +25,14 @@ def _hits(spark: SparkSession, data_dir: str, keywords: Sequence[str]) -> DataFr
     return concordance.keywords_in_context(texts, keywords)
 
 
+def _without_stop_words(spark: SparkSession, data_dir: str, terms: DataFrame) -> DataFrame:
+    english = read_table(spark, data_dir, "stop_words").where(F.col("lexicon") == "english")
+    return frequencies.remove_stop_words(terms, english)
+
+
 def _word_counts(spark: SparkSession, data_dir: str, groups: Sequence[str] = ()) -> DataFrame:
     counts = frequencies.term_counts(inputs.tweets(spark, data_dir), Preparation("words"), groups)
-    english = read_table(spark, data_dir, "stop_words").where(F.col("lexicon") == "english")
-    return frequencies.remove_stop_words(counts, english)
+    return _without_stop_words(spark, data_dir, counts)
 
 
 def kwic_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +72,13 @@ def top_features_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("matrix", {"raw": top(Preparation.raw(), 50), "clean": top(clean, 20)})
 
 
+def content_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per word that is no stop word, with its tweet's author, date and hour."""
+    keep, words = ["tweet_id", "author", "date", "hour"], plain_words("text")
+    rows = token_table(inputs.tweets(spark, data_dir), keep, words, "term")
+    return _without_stop_words(spark, data_dir, rows).withColumnRenamed("term", "word")
+
+
 def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """All words ranked by frequency, without stop words and the link host."""
     counts = _word_counts(spark, data_dir).where(F.col("term") != LINK_HOST)

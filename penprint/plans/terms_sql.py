@@ -2,9 +2,15 @@
 
 from collections.abc import Sequence
 
-from penprint.plans.corpus_sql import DATE, TOKEN_TABLE, WORD_TABLE, lower, tokens
+from penprint.plans.corpus_sql import DATE, HOUR, TOKEN_TABLE, WORD_TABLE, lower, tokens
 from penprint.plans.inputs import HIGHLIGHTED_AUTHOR
-from penprint.plans.matrices_sql import AUTHOR_MATRIX, CLEAN_MATRIX, RAW_MATRIX, STOP_WORDS, is_clean
+from penprint.plans.matrices_sql import (
+    AUTHOR_MATRIX,
+    CLEAN_MATRIX,
+    RAW_MATRIX,
+    STOP_WORDS,
+    is_clean,
+)
 from penprint.plans.terms import EXACT_KEYWORDS, LINK_HOST, WILDCARD_KEYWORDS
 
 
@@ -57,6 +63,10 @@ TOP_FEATURES = f"""
 _WORD_COUNTS = f"""
 SELECT word, count(*) AS n FROM ({WORD_TABLE}) WHERE word NOT IN {STOP_WORDS} GROUP BY word"""
 
+CONTENT_WORDS = f"""
+SELECT tweet_id, handle AS author, {DATE} AS date, {HOUR} AS hour, pos, word
+FROM ({WORD_TABLE}) JOIN tweets USING (tweet_id) WHERE word NOT IN {STOP_WORDS}"""
+
 FREQUENT_WORDS = f"""
 SELECT word, n, row_number() OVER (ORDER BY n DESC, word) AS rank
 FROM ({_WORD_COUNTS}) WHERE word <> '{LINK_HOST}'"""
@@ -93,7 +103,8 @@ FROM ({_WORD_COUNTS}) QUALIFY rank <= 100"""
 
 CLOUD_WORDS_BY_AUTHOR = f"""
 SELECT row_number() OVER (ORDER BY n DESC, author NULLS LAST, word)::INTEGER AS rank, *,
-       CASE author = '{HIGHLIGHTED_AUTHOR}' WHEN true THEN 'blue' WHEN false THEN 'red' END AS colour
+       CASE author = '{HIGHLIGHTED_AUTHOR}' WHEN true THEN 'blue' WHEN false THEN 'red'
+       END AS colour
 FROM ({WORD_COUNTS_BY_AUTHOR}) QUALIFY rank <= 100"""
 
 COMPARISON_TERMS = f"""

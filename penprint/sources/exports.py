@@ -14,6 +14,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from penprint.functions.arrays import literal_array
 from penprint.operators.numbering import running_total_in_groups
 from penprint.sources import files
 
@@ -77,18 +78,17 @@ def read_records(
     without a shuffle; a larger one is shared among tasks.
     """
 
-    def scan(**options: object) -> DataFrame:
-        reader = spark.read.options(pathGlobFilter=FILE_PATTERN, **options)
-        rows = reader.format("text").load(files.escape_glob(folder))
-        rows = rows.select(
-            "value", "_metadata.file_name", "_metadata.file_size", "_metadata.file_block_start"
-        )
-        return rows if file_names is None else rows.where(F.col("file_name").isin(file_names))
+    def scan(source: str, is_wanted: Column) -> DataFrame:
+        reader = spark.read.format(source).options(pathGlobFilter=FILE_PATTERN, lineSep="\n")
+        rows = reader.load(files.escape_glob(folder)).select("*", "_metadata.*").where(is_wanted)
+        if file_names is None:
+            return rows
+        return rows.where(F.array_contains(literal_array(file_names, "string"), rows.file_name))
 
     is_small = F.col("file_size") <= whole_file_bytes
-    records = _records_of_whole_files(scan(wholetext=True).where(is_small))
+    records = _records_of_whole_files(scan("binaryFile", is_small))
     if files.size_in_bytes(spark, folder) > whole_file_bytes:
-        records = records.unionByName(_records_of_lines(scan(lineSep="\n").where(~is_small)))
+        records = records.unionByName(_records_of_lines(scan("text", ~is_small)))
     number = F.regexp_extract("file_name", _FILE_NUMBER, 1).try_cast("long")
     return records.select(
         F.coalesce(number, F.xxhash64("file_name")).alias("file_id"),
@@ -100,9 +100,9 @@ def read_records(
 
 
 def _records_of_whole_files(contents: DataFrame) -> DataFrame:
-    content = F.regexp_replace("value", _BYTE_ORDER_MARK, "")
+    content = F.regexp_replace(F.col("content").cast("string"), _BYTE_ORDER_MARK, "")
     headed = contents.select(
-        "file_name", "value", _fields(F.regexp_extract(content, _RECORD, 0)).alias("header")
+        "file_name", "content", _fields(F.regexp_extract(content, _RECORD, 0)).alias("header")
     )
     records = F.regexp_extract_all(content, F.lit(_RECORD), 0)
     return headed.select("file_name", "header", F.posexplode(records).alias("record_num", "record"))

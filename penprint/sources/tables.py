@@ -2,6 +2,7 @@
 
 from urllib.parse import unquote
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +38,14 @@ MAX_STOP_WORDS = 100_000
 _ROW_GROUP_BYTES = 128 << 20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a Parquet file or folder with the declared schema of `table`."""
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read `<data_dir>/<table>.parquet`."""
+    return read_parquet(spark, f"{data_dir}/{table}.parquet", table)
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -57,9 +63,15 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if size < cores * _ROW_GROUP_BYTES else rows
 
 
+def default_stop_list() -> tuple[str, ...]:
+    """The Snowball list of English stop words, taken from MLlib's slightly longer one."""
+    words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    return tuple(sorted(words - {"can", "just", "now", "s", "t", "don"}))
+
+
 def stop_list(stop_words: DataFrame, lexicon: str = "english") -> tuple[str, ...]:
     """One lexicon of a (word, lexicon) table, as a setting that a `Preparation` can carry."""
-    listed = stop_words.where(F.col("lexicon") == lexicon).select("word").dropna().distinct()
+    listed = stop_words.where(F.col("lexicon") == lexicon).select("word").dropna()
     words = listed.take(MAX_STOP_WORDS + 1)
     if len(words) > MAX_STOP_WORDS:
         raise ValueError(

@@ -45,8 +45,8 @@ def run_batches(
     stop the unfinished batch comes again under its old number, so handlers write it as that
     version of their tables.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{output_dir}/progress").start()
     try:
         query.awaitTermination()
@@ -85,4 +85,5 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     """
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+    seen = stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")

@@ -73,7 +73,8 @@ def track_activity(feed: DataFrame, output_dir: str, interval: str | None = None
         )
         days = changes.select(_DAY).distinct()
         stored = activity.read(matching=days) if activity.exists() else changes.limit(0)
-        activity.upsert(revisions.add_counts(stored, changes, _DAY).withColumns(means), _DAY, batch_id)
+        totals = revisions.add_counts(stored, changes, _DAY)
+        activity.upsert(totals.withColumns(means), _DAY, batch_id)
 
     run_batches(feed, output_dir, update, interval)
     return activity.read().where(F.col("no_tweets") > 0).select(*_DAY, "no_tweets", *means)
@@ -103,7 +104,8 @@ def keep_learning(
         known = known_tweets.join(batch.select("tweet_id").distinct(), "tweet_id", "left_semi")
         tweets = revisions.latest_deliveries(batch).join(known, "tweet_id", "left_anti")
         incoming = tweets.select(*_IDENTITY, (F.col("handle") == target).alias("label"), "text")
-        changes = class_counts(_record(learned, incoming, batch_id), start.preparation, F.col("sign"))
+        signed = _record(learned, incoming, batch_id)
+        changes = class_counts(signed, start.preparation, F.col("sign"))
         is_change = (F.col("n_true") != 0) | (F.col("n_false") != 0)
         add_to_counts(counts, changes.where(is_change), ["term"], batch_id + 1)
 

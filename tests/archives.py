@@ -21,14 +21,14 @@ _ARROW_TYPES = {
 AWKWARD_TEXTS = [
     None,
     "",
-    " \t  ",
+    " \t\u00a0\u2028",
     "!!!",
     "The and of",
     "Thank you, Ohio! #Jobs https://t.example/Ab1",
     "We don't stop. WE DON'T STOP. We don’t stop.",
     '@Sam said "well-run" FAMILIES\r\nwin 3.5 times',
-    "Élan für niños 🙂🙂 é ́ $5 c++ ￮",
-    "Mr. Lee left.)”  Then?!\tno. yes\x0b.",
+    "Élan für niños 🙂🙂 e\u0301 \u0301 $5 c++ ￮",
+    "Mr. Lee left.)” \u00a0Then?!\tno.\u00a0yes\x0b.",
     "ΟΔΟΣ İstanbul ЩИ 東京、大阪。",
     "HTTP://T.example/X (https://t.example/y) http:// xhttp://a httpſ://b",
     "_ #_ _-_ _a a_ a_b_c b_c #! ## #a#b (@sam) @@sam a--b a..b a'_b",
@@ -59,7 +59,7 @@ AWKWARD_TIMES = [
 _HEADER = "id,handle,text,is_retweet,original_author,time,lang,retweet_count,favorite_count"
 # Deliberately damaged exports, made up for the tests.
 AWKWARD_FILES = {
-    -4: "﻿" + _HEADER + ',source_url\r\n1,ann,"a, ""b""\r\n\r\nc\\",TRUE,NA,,"NA",+5,-0,""\r\n',
+    -4: f'\ufeff{_HEADER},source_url\r\n1,ann,"a, ""b""\r\n\r\nc\\",TRUE,NA,,"NA",+5,-0,""\r\n',
     3: None,
     4: "",
     5: _HEADER,
@@ -67,8 +67,8 @@ AWKWARD_FILES = {
     10: f"{_HEADER}\n9223372036854775808,bo,t,no,,2016-07-02T08:15:00,en,1.2K,٣\n" * 2,
     11: "id,,retweet_count\n-9223372036854775808,false,007\n9223372036854775807,False,\"1\n\"\n",
 }
-AWKWARD_KEYWORDS = [None, "", " jobs", "thank", "thank", "FAMIL*", "*", "?", "*-*-*", "j_bs", "job%"]
-AWKWARD_KEYWORDS += ["a.m", "a?m", "(", "[a-z]*", "\\", "ΟΔΟΣ", "*Σ", "🙂", "w**l", "*a*l?", "$"]
+AWKWARD_KEYWORDS = [None, "", " jobs", "thank", "thank", "FAMIL*", "*", "?", "*-*-*", "j_bs"]
+AWKWARD_KEYWORDS += r"job% a.m a?m ( [a-z]* \ ΟΔΟΣ *Σ 🙂 w**l *a*l? $".split()
 
 
 def write_rows(path: Path, table: str, rows: Sequence[dict]) -> None:
@@ -131,11 +131,17 @@ def awkward_tables() -> dict[str, list[dict]]:
     return {
         "tweets": tweets,
         "tweet_feed": feed,
-        "tweet_files": [{"file_id": i, "file_name": "x.csv", "content": c} for i, c in files.items()],
+        "tweet_files": [
+            {"file_id": i, "file_name": "x.csv", "content": c} for i, c in files.items()
+        ],
         "new_texts": new_texts + new_texts[:8],
         "explain_requests": [{"request_id": i, "tweet_id": t} for i, t in enumerate(requested)],
         "stop_words": [{"word": word, "lexicon": "english"} for word in english]
         + [{"word": "today", "lexicon": "house"}],
-        "keyword_patterns": [{"pattern_id": i, "keyword": k} for i, k in enumerate(AWKWARD_KEYWORDS)],
-        "documents": [{"doc_id": t["tweet_id"], "text": t["text"], "lang": t["handle"]} for t in tweets],
+        "keyword_patterns": [
+            {"pattern_id": i, "keyword": k} for i, k in enumerate(AWKWARD_KEYWORDS)
+        ],
+        "documents": [
+            {"doc_id": t["tweet_id"], "text": t["text"], "lang": t["handle"]} for t in tweets
+        ],
     }

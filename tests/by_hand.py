@@ -73,10 +73,11 @@ def clean_terms(text: str | None, stop_words: Collection[str]) -> list[str]:
 
 def tweet_words(text: str | None) -> list[str]:
     runs = groupby((text or "").lower(), lambda character: _kind(character) == "Z")
-    kept = [run for run in ("".join(run) for is_space, run in runs if not is_space) if not _is_dropped(run)]
+    words = ["".join(run) for is_space, run in runs if not is_space]
     return [
         "".join(c for i, c in enumerate(run) if _kind(c) != "P" or (i == 0 and c in "#@"))
-        for run in kept
+        for run in words
+        if not _is_dropped(run)
     ]
 
 

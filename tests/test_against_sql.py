@@ -50,6 +50,7 @@ STATEMENTS = {
     terms.keyword_context_terms: terms_sql.KEYWORD_CONTEXT_TERMS,
     terms.watchlist_hits_by_author: terms_sql.WATCHLIST_HITS_BY_AUTHOR,
     terms.top_features_report: terms_sql.TOP_FEATURES,
+    terms.content_words: terms_sql.CONTENT_WORDS,
     terms.frequent_words: terms_sql.FREQUENT_WORDS,
     terms.word_counts_by_author: terms_sql.WORD_COUNTS_BY_AUTHOR,
     terms.top_terms_per_author: terms_sql.TOP_TERMS_PER_AUTHOR,
@@ -76,6 +77,7 @@ STATEMENTS = {
     matrices.sparse_vectors: matrices_sql.SPARSE_VECTORS,
     bayes.bayes_fit: bayes_sql.MODEL,
     bayes.bayes_predict: bayes_sql.PREDICTIONS,
+    bayes.bayes_correct_tweets: bayes_sql.CORRECT_TWEETS,
     bayes.bayes_accuracy: bayes_sql.ACCURACY,
     bayes.bayes_telling_terms: bayes_sql.TELLING_TERMS,
     bayes.score_new_texts: bayes_sql.NEW_TEXT_SCORES,
@@ -102,7 +104,8 @@ def comparisons(request, spark):
     def compare(analysis, data_dir):
         assert_matches_sql(analysis(spark, data_dir), STATEMENTS[analysis], data_dir)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {
         (case["analysis"], case["archive"]): pool.submit(

@@ -82,7 +82,8 @@ def assert_close_to_many_variants(archive, text, rows):
     assert rows[0].label == (sign > 0)
     assert rows[0].label_prob == pytest.approx(by_hand.logistic(sign * shares.sum()))
     assert rows[0].model_prediction == pytest.approx(rows[0].model_intercept + sum(weights))
-    assert [*weights, rows[0].model_intercept] == pytest.approx([*coefficients, intercept], abs=0.04)
+    assert weights == pytest.approx(coefficients, abs=0.04)
+    assert rows[0].model_intercept == pytest.approx(intercept, abs=0.04)
     assert loss <= fit(by_hand.choose_one_by_one(fit, len(features), 6))[2] + 0.003
 
 
@@ -139,7 +140,8 @@ def test_variants(archive):
         assert rows.n_kept.mean() == pytest.approx((d + 1) / 2, abs=0.03 * d)
         for row in rows[::250].itertuples():
             kept = by_hand.features(row.variant_text)
-            assert (row.n_features, row.n_kept, row.variant_text) == (d, len(kept), keeping(text, kept))
+            assert (row.n_features, row.n_kept) == (d, len(kept))
+            assert row.variant_text == keeping(text, kept)
             assert row.weight == pytest.approx((len(kept) / d) ** 0.5)
             assert row.p_true == pytest.approx(by_hand.logistic(archive.margin(row.variant_text)))
 
@@ -163,8 +165,9 @@ def test_spans(archive):
 def test_word_summary(archive):
     weights, seen = chosen_weights(archive), defaultdict(list)
     for tweet_id, text in archive.requested.items():
+        label = bool(archive.margin(text) > 1e-9)
         for feature in by_hand.features(text):
-            seen[bool(archive.margin(text) > 1e-9), feature].append(weights.get((tweet_id, feature)))
+            seen[label, feature].append(weights.get((tweet_id, feature)))
     expected = []
     for key, found in seen.items():
         chosen = [weight for weight in found if weight is not None]
@@ -176,8 +179,8 @@ def test_word_summary(archive):
 def assert_variants_score_like_texts(spark, model, texts):
     cases = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
     variants = explainer.score_variants(model, cases, "id", Sampling(n_variants=60))
-    rescored = model.predict(variants.selectExpr("id", "variant", "p_true AS p", "variant_text AS text"))
-    quick, plain = zip(*rows_of(rescored, "p", "p_true"))
+    spelled = variants.selectExpr("id", "variant", "p_true AS p", "variant_text AS text")
+    quick, plain = zip(*rows_of(model.predict(spelled), "p", "p_true"))
     assert len(set(plain)) > 5
     assert quick == pytest.approx(plain, rel=1e-9)
 
@@ -199,7 +202,8 @@ def test_a_model_of_word_pairs_is_explained_from_whole_texts(spark, textbook):
 
 def test_textbook_explanation(textbook):
     model = NaiveBayes.fit(textbook.training, Preparation.raw())
-    rows = explainer.explain(model, textbook.unseen, "id", sampling=Sampling(exhaustive=True)).collect()
+    every_subset = Sampling(exhaustive=True)
+    rows = explainer.explain(model, textbook.unseen, "id", sampling=every_subset).collect()
     expected = {"Chinese": -0.402367, "Tokyo": 0.211853, "Japan": 0.211853}
     assert {row.feature: row.feature_weight for row in rows} == pytest.approx(expected, abs=1e-6)
     assert (rows[0].label, rows[0].label_prob) == (False, pytest.approx(0.574350, abs=1e-6))

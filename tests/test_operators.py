@@ -39,7 +39,9 @@ def test_keys_that_are_equal_as_doubles_keep_their_order(spark):
     assert rows_of(numbered, "place", "value") == list(enumerate(keys, start=1))
 
 
-@pytest.mark.parametrize(("n", "share", "size"), [(10, 0.8, 8), (100, 0.29, 29), (1, 0.8, 0), (5, 1, 5)])
+@pytest.mark.parametrize(
+    ("n", "share", "size"), [(10, 0.8, 8), (100, 0.29, 29), (1, 0.8, 0), (5, 1, 5)]
+)
 def test_a_split_has_its_exact_size(spark, n, share, size):
     split = splits.random_split(spark.range(1, n + 1), "id", share)
     assert training_ids(split) == set(split_order(range(1, n + 1))[:size])
@@ -67,13 +69,15 @@ def test_a_hot_stratum_is_split_like_the_others(spark):
 
 def test_a_crosstab_with_many_levels_has_every_cell(spark, monkeypatch):
     monkeypatch.setattr(profile, "LEVELS_PER_PAGE", 3)
-    cells = profile.crosstab(spark.range(60), F.col("id") % 4, F.col("id") % 10)
+    table = profile.frequency_tables(spark.range(60), {"x": [F.col("id") % 4, F.col("id") % 10]})
+    cells = table.select("value_a", "value_b", "n")
     counts = Counter((i % 4, i % 10) for i in range(60))
     assert rows_of(cells) == [(str(a), str(b), counts[a, b]) for a in range(4) for b in range(10)]
 
 
 def test_many_stars_do_not_make_a_search_explode(spark):
-    texts = spark.createDataFrame([(1, "a" * 2_000), (2, "x " + "a" * 20 + "b y z")], "id long, text string")
+    rows = [(1, "a" * 2_000), (2, "x " + "a" * 20 + "b y z")]
+    texts = spark.createDataFrame(rows, "id long, text string")
     hits = concordance.keywords_in_context(texts, ["*a" * 12 + "*?b", "*a" * 12 + "*c"], window=1)
     assert rows_of(hits, "id", "pos", "pre", "post") == [(2, 2, "x", "y")]
 
@@ -123,12 +127,12 @@ def test_overlap_estimates(spark, request, archive):
     sides = Counter(row[1] for row in run_sql(matrices_sql.TRAIN_TEST_SPLIT, data_dir)[1])
     ((n_train, n_test, *found),) = rows_of(estimates.approx_vocabulary_overlap(spark, data_dir))
     assert (n_train, n_test) == (sides[True], sides[False])
-    assert found == pytest.approx(run_sql(matrices_sql.VOCABULARY_OVERLAP, data_dir)[1][0], rel=0.03)
+    (exact,) = run_sql(matrices_sql.VOCABULARY_OVERLAP, data_dir)[1]
+    assert found == pytest.approx(exact, rel=0.03)
 
 
 def test_estimates_beyond_the_size_of_a_sketch(spark):
-    number = F.col("id") % 500_000
-    texts = spark.range(700_000).select((F.col("id") < 400_000).alias("is_train"), number.cast("string").alias("text"))
+    texts = spark.range(700_000).selectExpr("id < 400000 is_train", "string(id % 500000) text")
     overlap = sketches.vocabulary_overlap(texts, Preparation.tweet_words()).first()
     assert overlap[2:] == pytest.approx((400_000, 300_000, 200_000), rel=0.03)
     sizes = sketches.vocabulary_sizes(texts, Preparation.tweet_words(), ["is_train"])

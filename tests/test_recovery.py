@@ -35,7 +35,8 @@ def feed(spark, awkward_dir, tmp_path):
 
 
 def test_classifying_exports(spark, awkward_dir, output, stop_once):
-    exports, stop_words = inputs.export_folder(spark, awkward_dir), inputs.stop_words(spark, awkward_dir)
+    exports = inputs.export_folder(spark, awkward_dir)
+    stop_words = inputs.stop_words(spark, awkward_dir)
     stop_once("predictions", 0)
     resumed(lambda: classify_exports(spark, exports, output, TARGET_AUTHOR, stop_words))
     expected = {
@@ -45,7 +46,8 @@ def test_classifying_exports(spark, awkward_dir, output, stop_once):
     for name, statement in expected.items():
         assert_matches_sql(Table(spark, f"{output}/{name}").read(), statement, awkward_dir)
     accuracy = Table(spark, f"{output}/accuracy").read().select("accuracy")
-    assert_matches_sql(accuracy, f"SELECT DISTINCT accuracy FROM ({bayes_sql.EXPORT_PREDICTIONS})", awkward_dir)
+    statement = f"SELECT DISTINCT accuracy FROM ({bayes_sql.EXPORT_PREDICTIONS})"
+    assert_matches_sql(accuracy, statement, awkward_dir)
 
 
 def test_merging_feeds_again_and_out_of_order(spark, awkward_dir, output, stop_once):

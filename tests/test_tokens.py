@@ -22,7 +22,8 @@ from tests import by_hand
 from tests.archives import AWKWARD_TEXTS
 from tests.compare import assert_same_rows, rows_of
 
-SCRAPS = [*"aZ9_-#@.'’!?\")”,$ \t\n\r\v\xa0\x85 ́Σİ東🙂", " ", "http://", "HTTPS://", "ab"]
+SCRAPS = [*"aZ9___--#@.'’!?\")”,$Σİ東🙂\u0301", *"  \t\n\r\v\xa0\x85\u2028"]
+SCRAPS += ["http://", "HTTPS://", "ab"]
 many_texts = st.lists(st.lists(st.sampled_from(SCRAPS), min_size=3).map("".join), min_size=150)
 
 
@@ -52,12 +53,15 @@ def test_known_splits(spark, tokenize, text, expected):
 def test_patterns_agree_with_a_scan_by_hand(spark, texts):
     splits = [tokens.full_tokens, tokens.tweet_words, tokens.sentences]
     splits += [tokens.text_pieces, tokens.spaced_runs]
+    splits += [Preparation.raw().terms, Preparation.clean(["ab"]).terms]
     results = applied(spark, F.array(*[split("text") for split in splits]), *texts)
-    for text, (full, words, sentences, pieces, runs) in zip(texts, results):
+    for text, (full, words, sentences, pieces, runs, raw, clean) in zip(texts, results):
         assert full == by_hand.full_tokens(text)
         assert words == by_hand.tweet_words(text)
         assert sentences == by_hand.sentences(text)
         assert "".join(pieces) == "".join(runs) == (text or "")
+        assert raw == [token.lower() for token in full]
+        assert clean == by_hand.clean_terms(text, ["ab"])
 
 
 def test_lower_case_ignores_the_machine_locale(spark):
@@ -65,7 +69,7 @@ def test_lower_case_ignores_the_machine_locale(spark):
     usual = locale.getDefault()
     locale.setDefault(locale("tr"))
     try:
-        assert applied(spark, tokens.lower_case("text"), "TITLE É İ ΟΣ") == ["TITLE É İ ΟΣ".lower()]
+        assert applied(spark, tokens.lower_case("text"), "IT É İ ΟΣ") == ["IT É İ ΟΣ".lower()]
     finally:
         locale.setDefault(usual)
 
@@ -127,14 +131,16 @@ def test_a_preparation_survives_json():
     assert Preparation.from_dict(json.loads(json.dumps(preparation.to_dict()))) == preparation
 
 
-@pytest.mark.parametrize("wrong", [{"tokenizer": "lines"}, {"ngram_sizes": ()}, {"ngram_sizes": (0,)}])
+@pytest.mark.parametrize(
+    "wrong", [{"tokenizer": "lines"}, {"ngram_sizes": ()}, {"ngram_sizes": (0,)}]
+)
 def test_a_preparation_rejects_wrong_settings(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         Preparation(**wrong)
 
 
 def test_date_and_hour_are_judged_separately(spark):
-    times = ["2016-07-02 08:15:00Z", "2016-02-30T23:59:59", "2016-02-29T24:00:00", " 2016-07-02", None]
+    times = ["2016-07-02 08:15:00Z", "2016-02-30T23:59:59", "2016-02-29T24:00:00", "", None]
     dates = [datetime.date(2016, 7, 2), None, datetime.date(2016, 2, 29), None, None]
     assert applied(spark, posting_date("text"), *times) == dates
     assert applied(spark, posting_hour("text"), *times) == [8, 23, None, None, None]

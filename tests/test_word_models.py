@@ -29,7 +29,8 @@ class Dense(NamedTuple):
 def dense_side(data_dir: str, is_train: bool) -> Dense:
     statement = f"""
         SELECT tweet_id, word, n, label FROM ({matrices_sql.SHARED_WORD_MATRIX})
-        JOIN ({matrices_sql.TRAIN_TEST_SPLIT}) USING (tweet_id, is_train) WHERE is_train = {is_train}"""
+        JOIN ({matrices_sql.TRAIN_TEST_SPLIT}) USING (tweet_id, is_train)
+        WHERE is_train = {is_train}"""
     tweet_ids, words, counts, labels = zip(*run_sql(statement, data_dir)[1])
     ids, first, row = np.unique(tweet_ids, return_index=True, return_inverse=True)
     words, column = np.unique(np.array(words, dtype=object), return_inverse=True)
@@ -148,7 +149,8 @@ def test_the_comparison_agrees_with_each_model(results, sample_dir):
     report = results[classifiers.compare_classifiers].set_index("model")
     expected = {name: (p.predict_label == p.actual_label).sum() for name, p in predictions.items()}
     assert report.n_correct.to_dict() == expected
-    assert set(zip(report.n_train, report.n_features)) == {dense_side(sample_dir, True).counts.shape}
+    train = dense_side(sample_dir, is_train=True)
+    assert set(zip(report.n_train, report.n_features)) == {train.counts.shape}
 
 
 def test_errors_fall_as_trees_are_added(results):
@@ -156,7 +158,8 @@ def test_errors_fall_as_trees_are_added(results):
     final = results[classifiers.boosted_trees_predict]
     assert errors.index.tolist() == list(range(1, 51))
     assert errors.train_error[50] < errors.train_error[1]
-    assert errors.test_error[50] == pytest.approx((final.predict_label != final.actual_label).mean())
+    is_wrong = final.predict_label != final.actual_label
+    assert errors.test_error[50] == pytest.approx(is_wrong.mean())
 
 
 def test_all_models_score_every_new_text(results, sample_dir):
@@ -178,7 +181,7 @@ def leaves_by_hand(tree, side: Dense, term_ids) -> np.ndarray:
     return leaves
 
 
-def test_every_tree_takes_a_newton_step_from_those_before(sample_dir, sample_features, sample_models):
+def test_every_tree_takes_an_exact_newton_step(sample_dir, sample_features, sample_models):
     model, train = sample_models["boosted_trees"], dense_side(sample_dir, is_train=True)
     margins = np.full(len(train.ids), model.intercept)
     for tree in model.trees:
