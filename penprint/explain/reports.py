@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from penprint.explain.explainer import features_of, is_feature
 from penprint.functions import tokens
+from penprint.functions.arrays import count_terms
 from penprint.functions.numeric import logistic, stable_sum
 from penprint.models.linear import AdditiveModel
 
@@ -51,14 +52,17 @@ def removal_effects(model: AdditiveModel, texts: DataFrame, key: str) -> DataFra
     """
     if model.preparation.tokenizer != "full" or model.preparation.joins_tokens:
         raise ValueError("removal effects need a model whose terms are single full tokens")
-    token = F.col("feature")
-    terms = texts.select(key, F.explode(tokens.full_tokens("text")).alias("feature")).withColumn(
-        "term", F.get(model.preparation.terms(token), 0)
-    )
-    shares = model.weigh(terms).groupBy(key, token).agg(stable_sum(F.col("weight")).alias("share"))
-    cases = shares.groupBy(key).agg(
-        (stable_sum(F.col("share")) + model.intercept).alias("margin"),
-        F.collect_list(F.when(is_feature(token), F.struct(token, "share"))).alias("features"),
+    token, share = F.col("feature"), F.col("n") * F.coalesce("weight", F.lit(0.0))
+    cell = F.inline(count_terms(tokens.full_tokens("text"))).alias("feature", "n")
+    # Tokens that the preparation removes are unknown to the model, and so have no weight.
+    term = tokens.lower_case(token)
+    if model.preparation.stem:
+        term = F.get(model.preparation.terms(token), 0)
+    weighed = model.weigh(texts.select(key, cell).withColumn("term", term))
+    effect = F.when(is_feature(token), F.struct(token, share.alias("share")))
+    cases = weighed.groupBy(key).agg(
+        (stable_sum(share) + model.intercept).alias("margin"),
+        F.collect_list(effect).alias("features"),
     )
     margin = F.col("margin")
     label, remaining = margin > model.threshold, margin - F.col("share")

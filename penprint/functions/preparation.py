@@ -77,14 +77,21 @@ class Preparation:
         """Whether a term can reach across white space."""
         return max(self.ngram_sizes) > 1
 
+    @property
+    def tokenizing(self) -> Self:
+        """The recipe's first step alone. Recipes that agree in it can share their tokens."""
+        return replace(self, stop_words=(), stem=False, ngram_sizes=(1,))
+
     def terms(self, text: Column | str = "text") -> Column:
         """The terms of a text as an array, with their repeats."""
-        terms = without(self._tokens(text), self.stop_words)
+        if self.tokenizer == "full":
+            return self.refine(tokens.lower_tokens(text, self.drop_links, self.drop_punctuation))
+        split = tokens.plain_words if self.tokenizer == "words" else tokens.tweet_words
+        return self.refine(split(text))
+
+    def refine(self, words: Column) -> Column:
+        """The terms for what `tokenizing` has found."""
+        terms = without(words, self.stop_words)
         if self.stem:
             terms = stems(terms)
         return ngrams(terms, self.ngram_sizes) if self.joins_tokens else terms
-
-    def _tokens(self, text: Column | str) -> Column:
-        if self.tokenizer == "full":
-            return tokens.lower_tokens(text, self.drop_links, self.drop_punctuation)
-        return tokens.plain_words(text) if self.tokenizer == "words" else tokens.tweet_words(text)

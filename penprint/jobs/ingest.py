@@ -15,13 +15,13 @@ def load_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     No record is dropped: what cannot be read becomes null and is listed among the problems.
     """
     records = exports.read_records(spark, input_dir)
+    parsed = write_table(exports.parse(records), new_folder(spark, "parsed-exports"))
 
     def write_clean_tweets() -> DataFrame:
-        parsed = write_table(exports.typed_tweets(records), new_folder(spark, "parsed-exports"))
-        clean = clean_tweets(number_records(parsed), ["tweet_num"])
+        clean = clean_tweets(number_records(exports.tweets_in(parsed)), ["tweet_num"])
         return write_table(clean, f"{output_dir}/clean_tweets")
 
     def write_problems() -> DataFrame:
-        return write_table(exports.find_problems(records), f"{output_dir}/problems")
+        return write_table(exports.problems_in(parsed), f"{output_dir}/problems")
 
     return run_together(spark, write_clean_tweets, write_problems)[0]

@@ -44,6 +44,11 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ordered, prepend=ordered[:1] - 1))
 
 
+def on_grid(values: np.ndarray) -> np.ndarray:
+    """Values cut to 28 binary places. They add up without error, so in any order alike."""
+    return np.rint(values * 2.0**28) / 2.0**28
+
+
 def add_up(parts: Sequence[Sums]) -> Sums:
     """Merge sums into one with ascending keys."""
     keys, measures = (np.concatenate(side, axis=-1) for side in zip(*parts))

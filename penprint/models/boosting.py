@@ -26,8 +26,6 @@ COUNT_THRESHOLDS = (1, 2, 3, 4, 5, 6, 8, 12, 16, 32, 64, 128, 256, 512)
 
 _LARGEST_HESSIAN = 0.25
 _SMALLEST_GAIN = 1e-6
-# Gradients on this grid add up without error, so the trees do not depend on the partitioning.
-_GRID = 2.0**-24
 # A sum's key is leaf * _KEYS_PER_LEAF + question. Question 0 stands for all rows of the leaf.
 _KEYS_PER_LEAF = 1 << 46
 
@@ -61,7 +59,7 @@ def _gradient_sums(
     answers = {int(block.columns[i]): block.rows[slice(*block.starts[i : i + 2])] for i in asked}
     n_rows = len(block.labels)
     p = 1 / (1 + np.exp(-add_outputs(finished, start, answers, n_rows)))
-    gradients = np.rint(np.array([p - block.labels, p * (1 - p)]) / _GRID) * _GRID
+    gradients = blocks.on_grid(np.array([p - block.labels, p * (1 - p)]))
 
     questions = np.repeat(block.columns, np.diff(block.starts))
     parts, first_leaf = [], 0

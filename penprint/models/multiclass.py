@@ -1,25 +1,33 @@
-"""Multinomial Naive Bayes with equal priors over many classes."""
+"""Multinomial Naive Bayes with equal priors over many classes.
 
+Most terms occur in few classes, so only non-zero counts are stored. A class's score is a floor,
+as if it had used none of a text's known terms, raised by a bonus for each that it has used.
+"""
+
+import math
 from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from penprint.functions.arrays import let, literal_array
-from penprint.functions.numeric import stable_sum
+from penprint.functions.arrays import literal_array
+from penprint.functions.numeric import stable_sum, total
 from penprint.functions.preparation import Preparation
 from penprint.models.base import other_columns
 from penprint.models.bayes import SCORE_TIE, SMOOTHING
 from penprint.models.linear import occurrences
+from penprint.operators.frequencies import term_counts
 from penprint.operators.term_table import TermTable
 from penprint.sources.workspace import materialize
 
-MAX_CLASSES = 1_000
+MAX_CLASSES = 100_000
+# Under this place every known term has a bonus of one, which counts a text's known terms.
+_KNOWN = -1
 
 
 def distinct_labels(documents: DataFrame) -> list:
-    """The values of `label` in ascending order. A model has a column for each, so they are few."""
+    """The values of `label` in ascending order. Every text is scored for each of them."""
     labels = documents.select("label").dropna().distinct().take(MAX_CLASSES + 1)
     if len(labels) > MAX_CLASSES:
         raise ValueError(f"over {MAX_CLASSES} classes; pool the small ones with leading_values")
@@ -33,50 +41,80 @@ def leading_values(documents: DataFrame, column: str, k: int) -> list:
 
 
 class MulticlassBayes:
-    """A stored table with every term's count in each class: term, n, n_0, n_1 and so on."""
+    """A stored table of (term, n, by_class), where by_class maps a class's place to its count."""
 
-    def __init__(self, preparation: Preparation, counts: DataFrame, labels: Column):
+    def __init__(self, preparation: Preparation, counts: DataFrame, labels: Column, n_classes: int):
         self.preparation = preparation
+        self.counts = TermTable(counts)
         self.labels = labels
-        self.count_columns = [name for name in counts.columns if name.startswith("n_")]
-        self.counts = TermTable(counts, summed=self.count_columns)
+        self.n_classes = n_classes
 
     @classmethod
     def fit(cls, documents: DataFrame, preparation: Preparation, classes: Sequence) -> Self:
         """Fit to (text, label). `classes` lists the labels; a tie goes to the earliest."""
         labels = literal_array(classes, dict(documents.dtypes)["label"])
-        place = F.array_position(labels, F.col("label")) - 1
-        terms = documents.withColumn("place", place).select(
-            "place", F.explode(preparation.terms()).alias("term")
+        place = F.array_position(labels, F.col("label")).cast("int") - 1
+        by_class = F.map_from_entries(F.collect_list(F.struct("place", "n")))
+        counts = (
+            term_counts(documents.withColumn("place", place), preparation, ["place"])
+            .groupBy("term")
+            .agg(F.sum("n").alias("n"), by_class.alias("by_class"))
         )
-        by_class = [F.expr(f"count_if(place = {k}) AS n_{k}") for k in range(len(classes))]
-        counts = terms.groupBy("term").agg(F.count("*").alias("n"), *by_class)
-        return cls(preparation, materialize(counts), labels)
+        return cls(preparation, materialize(counts), labels, len(classes))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Replace `text` by predict_label and its `probability`. No classes give no rows."""
-        keep = other_columns(documents)
+        keep, place = other_columns(documents), F.col("place")
+        bonuses = F.transform_values("by_class", lambda _, n: F.log1p(n / SMOOTHING))
+        per_term = F.map_concat(bonuses, F.create_map(F.lit(_KNOWN), F.lit(1.0))).alias("bonuses")
         terms = occurrences(documents, self.preparation, keep)
-        scores = F.array(*[stable_sum(F.col(name)) for name in self.count_columns])
-        scored = (
-            self.counts.attach(terms, *map(self._log_likelihood, self.count_columns))
+        sums = (
+            self.counts.attach(terms, per_term, width=self.n_classes + 1)
+            .select(*keep, F.explode_outer("bonuses").alias("place", "bonus"))
+            .groupBy(*keep, place)
+            .agg(stable_sum(F.col("bonus")).alias("bonus"))
             .groupBy(*keep)
-            .agg(scores.cast("array<double>").alias("_scores"))
-            .where(F.size(self.labels) > 0)
+            .agg(
+                total(F.when(place == _KNOWN, F.col("bonus"))).alias("n_known"),
+                F.collect_list(F.when(place != _KNOWN, F.struct(place, "bonus"))).alias("raised"),
+            )
+        )
+        floors = F.transform(self._floor_per_term(), lambda floor: floor * F.col("n_known"))
+        scored = sums.withColumns({"floors": floors, "raised": F.sort_array("raised")})
+        return self._decide(scored.where(F.lit(self.n_classes > 0)), keep)
+
+    def _floor_per_term(self) -> Column:
+        """For each class, the log-probability of a known term that the class has never used."""
+        cells = self.counts.rows.select(F.explode("by_class").alias("place", "n"))
+        sizes = dict(cells.groupBy("place").sum("n").collect())
+        smoothed = SMOOTHING * max(self.counts.totals.n_terms, 1)
+        masses = [sizes.get(place, 0) + smoothed for place in range(self.n_classes)]
+        return literal_array([math.log(SMOOTHING / mass) for mass in masses], "double")
+
+    def _decide(self, scored: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Each class competes with its floor, and a raised one also with its full score."""
+        floors, best = F.col("floors"), F.col("best")
+
+        def candidate(place: Column, bonus: Column, share: Column) -> Column:
+            score = floors[place] + bonus
+            return F.struct(place.alias("place"), score.alias("score"), share.alias("share"))
+
+        # `share` is the part of a candidate's likelihood that no other candidate accounts for.
+        candidates = F.concat(
+            F.transform(floors, lambda _, place: candidate(place, F.lit(0.0), F.lit(1.0))),
+            F.transform("raised", lambda r: candidate(r.place, r.bonus, -F.expm1(-r.bonus))),
+        )
+        winner = F.array_min(F.filter("candidates", lambda c: best - c.score <= SCORE_TIE))
+        evidence = F.aggregate(
+            "candidates", F.lit(0.0), lambda seen, c: seen + c.share * F.exp(c.score - best)
         )
-        outcome = let(F.array_max("_scores"), lambda best: self._winner(F.col("_scores"), best))
-        return scored.select(*keep, outcome.alias("_outcome")).select(*keep, "_outcome.*")
-
-    def _log_likelihood(self, count: str) -> Column:
-        totals = self.counts.totals
-        mass = totals[count] + SMOOTHING * max(totals.n_terms, 1)
-        return F.log((F.col(count) + SMOOTHING) / mass).alias(count)
-
-    def _winner(self, scores: Column, best: Column) -> Column:
-        is_best = F.transform(scores, lambda score: best - score <= SCORE_TIE)
-        place = F.array_position(is_best, True).cast("int") - 1
-        evidence = F.aggregate(scores, F.lit(0.0), lambda seen, score: seen + F.exp(score - best))
-        return F.struct(
-            self.labels[place].alias("predict_label"),
-            (F.exp(scores[place] - best) / evidence).alias("probability"),
+        return (
+            scored.withColumn("candidates", candidates)
+            .withColumn("best", F.array_max("candidates.score"))
+            .withColumn("winner", winner)
+            .select(
+                *keep,
+                self.labels[F.col("winner.place")].alias("predict_label"),
+                (F.exp(F.col("winner.score") - best) / evidence).alias("probability"),
+            )
         )

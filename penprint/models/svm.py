@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from penprint.models.blocks import Block, Cells, Sums, TrainingBlocks, training_blocks
+from penprint.models.blocks import Block, Cells, Sums, TrainingBlocks, on_grid, training_blocks
 from penprint.models.features import WordFeatures
 from penprint.models.linear import LinearModel
 
@@ -73,7 +73,7 @@ def _hinge_sums(weights: np.ndarray, width: float, block: Block) -> Sums:
     columns, n_rows = np.repeat(block.columns, np.diff(block.starts)), len(block.labels)
     margins = np.bincount(block.rows, weights[columns] * block.counts, n_rows)
     shortfall = 1 - np.where(block.labels, margins, -margins)
-    pull = np.clip(shortfall / width + 0.5, 0, 1)
+    pull = on_grid(np.clip(shortfall / width + 0.5, 0, 1))
     is_near = np.abs(shortfall) < width
 
     per_row = np.array([pull * block.labels, pull * ~block.labels, is_near / (2 * width)])
@@ -84,8 +84,8 @@ def _hinge_sums(weights: np.ndarray, width: float, block: Block) -> Sums:
     cells = np.flatnonzero((columns < _HEAD) & is_near[block.rows])
     head = np.zeros((is_near.sum(), _HEAD))
     head[is_near.cumsum()[block.rows[cells]] - 1, columns[cells]] = block.counts[cells]
-    losses = [np.maximum(shortfall, 0).sum(), pull @ shortfall, width / 2 * pull @ (1 - pull)]
-    extras = np.append(losses, head.T @ head / (2 * width)).reshape(3, -1)
+    losses = np.array([np.maximum(shortfall, 0), pull * shortfall, width / 2 * pull * (1 - pull)])
+    extras = np.append(on_grid(losses).sum(axis=1), head.T @ head / (2 * width)).reshape(3, -1)
     return np.append(np.arange(-extras.shape[1], 0), block.columns), np.hstack([extras, per_column])
 
 

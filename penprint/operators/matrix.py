@@ -1,16 +1,16 @@
 """Sparse document-term matrices, kept as tables with one row per non-zero cell."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penprint.functions.arrays import count_terms, literal_array
-from penprint.functions.numeric import total
 from penprint.functions.preparation import Preparation
 from penprint.operators import frequencies
 from penprint.operators.numbering import number_rows
+from penprint.operators.ranking import with_every_name
 from penprint.operators.term_table import TermTable
 
 
@@ -28,6 +28,23 @@ def document_terms(
     return documents.select(*keep, F.inline(count_terms(preparation.terms())))
 
 
+def prepare_each(
+    documents: DataFrame, preparations: Mapping[str, Preparation], name_column: str
+) -> DataFrame:
+    """One row per document and named preparation, with its array of `terms`, from one scan."""
+    first_steps = dict.fromkeys(preparation.tokenizing for preparation in preparations.values())
+    found = {step: f"_tokens_{i}" for i, step in enumerate(first_steps)}
+    tokenized = documents.withColumns({column: step.terms() for step, column in found.items()})
+    each = [
+        F.struct(
+            F.lit(name).alias(name_column),
+            preparation.refine(F.col(found[preparation.tokenizing])).alias("terms"),
+        )
+        for name, preparation in preparations.items()
+    ]
+    return tokenized.select(*documents.columns, F.inline(F.array(*each)))
+
+
 def number_terms(counts: DataFrame) -> DataFrame:
     """Add term_id, the term's column: 0 for the most frequent, without gaps."""
     return number_rows(counts, frequencies.by_frequency(), "term_id", start=0)
@@ -106,23 +123,29 @@ def dense_block(
     return cells.withColumn("row_num", F.col("row_num") + 1).fillna(0, "n")
 
 
-def shape(cells: DataFrame, key: str, n_rows: Column | None = None) -> DataFrame:
-    """One row with the size and density of a matrix whose rows are named by `key`.
+def shapes(
+    cells: DataFrame, key: str, names: Iterable[str], n_rows: Column | None = None
+) -> DataFrame:
+    """The size and density of each named `matrix` among `cells`, whose rows `key` tells apart.
 
     `n_rows` is the number of rows including the empty ones; by default there are no such rows.
     """
-    margins = cells.groupingSets([[key], ["term"]], key, "term").agg(
+    margins = cells.groupingSets([["matrix", key], ["matrix", "term"]], "matrix", key, "term").agg(
         (F.grouping(key) == 1).alias("is_column"),
         F.count("*").alias("n_cells"),
         F.sum("n").alias("n"),
     )
     is_column = F.col("is_column")
-    sizes = margins.agg(
+    sizes = margins.groupBy("matrix").agg(
         F.count_if(~is_column).alias("n_filled_rows"),
         F.count_if(is_column).alias("n_terms"),
-        total(F.when(is_column, F.col("n_cells"))).alias("n_cells"),
-        total(F.when(is_column, F.col("n"))).alias("total"),
+        F.sum(F.when(is_column, F.col("n_cells"))).alias("n_cells"),
+        F.sum(F.when(is_column, F.col("n"))).alias("total"),
     )
     n_rows = F.col("n_filled_rows") if n_rows is None else n_rows
-    density = F.try_divide("n_cells", F.col("n_rows").cast("double") * F.col("n_terms"))
-    return sizes.select(n_rows.alias("n_rows"), "*").withColumn("density", density)
+    return (
+        with_every_name(sizes, "matrix", names)
+        .fillna(0)
+        .select("matrix", n_rows.alias("n_rows"), *sizes.columns[1:])
+        .withColumn("density", F.expr("try_divide(n_cells, double(n_rows) * n_terms)"))
+    )

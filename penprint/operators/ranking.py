@@ -1,8 +1,9 @@
 """Top-k reports, and stacking several reports into one table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,12 @@ def first_per_group(rows: DataFrame, groups: Sequence[str], order: Order) -> Dat
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def with_every_name(report: DataFrame, name_column: str, names: Iterable[str]) -> DataFrame:
+    """Complete a report that has one row per name with a row of nulls for each absent name."""
+    listed = report.sparkSession.createDataFrame(pa.table({name_column: list(names)}))
+    return listed.join(F.broadcast(report), name_column, "left")
+
+
 def stack(name_column: str, tables: Mapping[object, DataFrame]) -> DataFrame:
     """Put tables with equal columns below each other, with their names in a first column."""
     named = [rows.select(F.lit(name).alias(name_column), "*") for name, rows in tables.items()]

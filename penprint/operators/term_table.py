@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from penprint.functions.numeric import total
 
 BROADCAST_BYTES = 64 << 20
-_BYTES_PER_COLUMN = 16
+_BYTES_PER_NUMBER = 16
 _LONGEST_COMMON_TERM = 64
 
 
@@ -29,14 +29,14 @@ class TermTable:
             *[total(name).alias(name) for name in self._summed],
         ).first()
 
-    def attach(self, occurrences: DataFrame, *values: Column | str) -> DataFrame:
+    def attach(self, occurrences: DataFrame, *values: Column | str, width: int = 1) -> DataFrame:
         """Left-join `values`, which are computed once per term, to `occurrences` by `term`.
 
         A table whose measured size fits `BROADCAST_BYTES` is broadcast. Of a larger one only the
         common terms are, which make up most occurrences and every hot key. The rare rest is
-        joined by a shuffle.
+        joined by a shuffle. `width` is the most numbers that any one value holds.
         """
-        row_bytes = _BYTES_PER_COLUMN * (len(values) + 2)
+        row_bytes = _BYTES_PER_NUMBER * (len(values) * width + 2)
         if self.totals.term_bytes + self.totals.n_terms * row_bytes <= BROADCAST_BYTES:
             return occurrences.join(F.broadcast(self.rows.select("term", *values)), "term", "left")
 

@@ -1,7 +1,5 @@
 """Naive Bayes attribution: the model, its predictions, and how far they can be trusted."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +12,10 @@ from penprint.models.bayes import NaiveBayes
 from penprint.models.cross_validation import cross_validate
 from penprint.models.evaluation import correct_predictions, evaluate
 from penprint.models.saved import load_model
-from penprint.operators.ranking import stack
+from penprint.models.trials import compare_preparations
 from penprint.operators.splits import assign_folds, random_split
 from penprint.plans import inputs
 from penprint.plans.corpus import CUT_OFF_DATE
-from penprint.session import run_together
 from penprint.sources.tables import read_table, spread
 from penprint.sources.workspace import new_folder
 
@@ -88,22 +85,16 @@ def classify_authors_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def bayes_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out accuracy under five ways of preparing the texts, on one and the same split."""
     tweets, clean = inputs.split_tweets(spark, data_dir), inputs.clean_terms(spark, data_dir)
-    trials = {
-        "raw": (tweets, Preparation.raw()),
-        "bigrams": (tweets, Preparation.bigrams()),
-        "clean": (tweets, clean),
-        "stemmed": (tweets, inputs.stemmed_terms(spark, data_dir)),
-        "clean_originals": (tweets.where(~F.col("is_retweet")), clean),
+    preparations = {
+        "raw": Preparation.raw(),
+        "bigrams": Preparation.bigrams(),
+        "clean": clean,
+        "stemmed": inputs.stemmed_terms(spark, data_dir),
+        "clean_originals": clean,
     }
-
-    def run_trial(documents: DataFrame, preparation: Preparation) -> DataFrame:
-        model = NaiveBayes.fit(documents.where("is_train"), preparation)
-        n_terms = F.lit(model.counts.totals.n_terms).cast("long").alias("n_terms")
-        report = evaluate(model.predict(held_out(documents)))
-        return report.select(n_terms, "n_test", "n_correct", "accuracy")
-
-    reports = run_together(spark, *[partial(run_trial, *trial) for trial in trials.values()])
-    return stack("features", dict(zip(trials, reports)))
+    subsets = {"clean_originals": ~F.col("is_retweet")}
+    report = compare_preparations(tweets, "tweet_id", preparations, subsets)
+    return report.withColumnRenamed("trial", "features")
 
 
 def bayes_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:

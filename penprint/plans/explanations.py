@@ -81,8 +81,8 @@ def explain_correct_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words behind Naive Bayes's six most confident mistakes of each kind."""
     model, documents = inputs.author_model(spark, data_dir)
-    errors = worst_errors(model.predict(held_out(documents)), "tweet_id", k=6)
-    texts = attribution.texts_of(errors, read_table(spark, data_dir, "tweets"))
+    twelve_errors = worst_errors(model.predict(held_out(documents)), "tweet_id", k=6)
+    texts = attribution.texts_of(F.broadcast(twelve_errors), read_table(spark, data_dir, "tweets"))
     return explainer.explain(model, texts, "tweet_id")
 
 

@@ -23,12 +23,12 @@ def _stored_archive(spark: SparkSession, data_dir: str) -> Archive:
 
 def read_tweets_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the CSV exports as a typed tweet, whatever its file's layout."""
-    return exports.typed_tweets(_records(spark, data_dir)).drop("file_name")
+    return exports.tweets_in(exports.parse(_records(spark, data_dir))).drop("file_name")
 
 
 def csv_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written list of the exports' missing columns, ragged records and unreadable values."""
-    problems = exports.find_problems(_records(spark, data_dir))
+    problems = exports.problems_in(exports.parse(_records(spark, data_dir)))
     return write_table(problems, new_folder(spark, "problems"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from penprint.functions.arrays import count_terms
 from penprint.functions.preparation import Preparation
 from penprint.operators import frequencies, matrix, splits
 from penprint.operators.corpus import document_name
@@ -85,21 +86,21 @@ def dtm_block(spark: SparkSession, data_dir: str) -> DataFrame:
 def dtm_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and density of each matrix."""
     n_tweets = read_table(spark, data_dir, "tweets").agg(F.count("*")).scalar()
+    clean = inputs.clean_terms(spark, data_dir)
+    preparations = {"raw": Preparation.raw(), "bigrams": Preparation.bigrams(), "clean": clean}
+    prepared = matrix.prepare_each(inputs.tweets(spark, data_dir), preparations, "matrix")
+    by_tweet = prepared.select("matrix", "tweet_id", F.inline(count_terms(F.col("terms"))))
+
     n_authors = _authors(spark, data_dir).agg(F.count("*")).scalar()
-    shared = _shared_cells(spark, data_dir)
-
-    def of_tweets(preparation: Preparation) -> DataFrame:
-        return matrix.shape(_cells(spark, data_dir, preparation), "tweet_id", n_tweets)
-
-    shapes = {
-        "raw": of_tweets(Preparation.raw()),
-        "bigrams": of_tweets(Preparation.bigrams()),
-        "clean": of_tweets(inputs.clean_terms(spark, data_dir)),
-        "by_author": matrix.shape(dtm_by_author(spark, data_dir), "author", n_authors),
-        "shared_train": matrix.shape(shared.where(F.col("is_train")), "tweet_id"),
-        "shared_test": matrix.shape(shared.where(~F.col("is_train")), "tweet_id"),
-    }
-    return stack("matrix", shapes)
+    by_author = dtm_by_author(spark, data_dir).withColumn("matrix", F.lit("by_author"))
+
+    side = F.when(F.col("is_train"), "shared_train").otherwise("shared_test")
+    shared = _shared_cells(spark, data_dir).withColumn("matrix", side)
+    return (
+        matrix.shapes(by_tweet, "tweet_id", preparations, n_tweets)
+        .unionByName(matrix.shapes(by_author, "author", ["by_author"], n_authors))
+        .unionByName(matrix.shapes(shared, "tweet_id", ["shared_train", "shared_test"]))
+    )
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

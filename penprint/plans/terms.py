@@ -62,14 +62,10 @@ def watchlist_hits_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_features_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most frequent terms as they come, and the twenty most frequent after cleaning."""
-    tweets = inputs.tweets(spark, data_dir)
-
-    def top(preparation: Preparation, k: int) -> DataFrame:
-        counts = frequencies.term_counts(tweets, preparation)
-        return frequencies.top_terms(counts, k).select("rank", "term", "n")
-
-    clean = inputs.clean_terms(spark, data_dir)
-    return stack("matrix", {"raw": top(Preparation.raw(), 50), "clean": top(clean, 20)})
+    raw = materialize(frequencies.term_counts(inputs.tweets(spark, data_dir), Preparation.raw()))
+    clean = raw.where(F.size(inputs.clean_terms(spark, data_dir).terms("term")) > 0)
+    rankings = {"raw": frequencies.top_terms(raw, 50), "clean": frequencies.top_terms(clean, 20)}
+    return stack("matrix", rankings).select("matrix", "rank", "term", "n")
 
 
 def content_words(spark: SparkSession, data_dir: str) -> DataFrame:

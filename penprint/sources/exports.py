@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +46,8 @@ _NUMBER = r"^[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 
 def unpack_exports(exports: DataFrame, folder: str) -> None:
     """Write each row of (file_id, content) to `folder` as a CSV file, from the executors."""
-    if re.match(r"file:|/", folder):
-        file_system, root = LocalFileSystem(), re.sub(r"^file:(//)?", "", folder)
-    else:
-        file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+    uri = files.to_uri(exports.sparkSession, folder)
+    file_system, root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
     file_system.create_dir(root)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,17 +108,16 @@ def _records_of_whole_files(contents: DataFrame) -> DataFrame:
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
     """Put lines together again: a line continues a record if an odd number of quotes precede it."""
+    line, block = F.col("value"), F.col("file_block_start")
 
     def running(rows: DataFrame, amount: Column, name: str) -> DataFrame:
-        block = F.col("file_block_start")
         return running_total_in_groups(rows, ["file_name"], block, ["line_id"], amount, name)
 
-    line = F.col("value")
     n_quotes = F.regexp_count(line, F.lit('"'))
     lines = running(lines.withColumn("line_id", F.monotonically_increasing_id()), n_quotes, "seen")
     continues = (F.col("seen") - n_quotes) % 2 == 1
     lines = running(lines.where(continues | ~line.isin("", "\r")), (~continues).cast("int"), "nth")
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "value")))["value"]
+    in_order = F.sort_array(F.collect_list(F.struct(block, "line_id", line)))["value"]
     records = lines.groupBy("file_name", (F.col("nth") - 1).alias("record_num")).agg(
         F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
     )
@@ -150,25 +147,32 @@ def _convert(text: Column, kind: str) -> Column:
     return F.when(text.rlike({"long": _INTEGER, "boolean": _BOOLEAN}[kind]), text.try_cast(kind))
 
 
-def _with_declared_fields(records: DataFrame) -> DataFrame:
-    """Add the declared columns as text, found by their names in each file's own header."""
+def parse(records: DataFrame) -> DataFrame:
+    """Apply the declared schema, finding the columns by their names in each file's own header.
+
+    Absent and unreadable values become null, and each row lists its `problems`.
+    """
     place = {name: F.array_position("header", name).cast("int") - 1 for name in EXPORT_SCHEMA}
-    return records.withColumns({name: _present(F.get("fields", place[name])) for name in place})
+    as_text = records.withColumns({name: _present(F.get("fields", place[name])) for name in place})
+    typed = [_convert(F.col(name), kind).alias(name) for name, kind in EXPORT_SCHEMA.items()]
+    problems = _problems().alias("problems")
+    parsed = as_text.select("file_id", "file_name", "record_num", *typed, problems)
+    return parsed.withColumnRenamed("id", "tweet_id")
 
 
-def typed_tweets(records: DataFrame) -> DataFrame:
-    """The records as tweets with their place. Absent and unreadable values become null."""
-    typed = [_convert(F.col(name), kind).alias(name) for name, kind in EXPORT_SCHEMA.items()]
-    return (
-        _with_declared_fields(records.where(F.col("record_num") > 0))
-        .select("file_id", "file_name", "record_num", *typed)
-        .withColumnRenamed("id", "tweet_id")
-    )
+def tweets_in(parsed: DataFrame) -> DataFrame:
+    """One typed tweet per record, with its place."""
+    return parsed.where(F.col("record_num") > 0).drop("problems")
 
 
-def find_problems(records: DataFrame) -> DataFrame:
+def problems_in(parsed: DataFrame) -> DataFrame:
     """One row per missing column, record of the wrong length and unreadable value."""
+    # The outer form keeps Spark from adding a size filter, which would parse a second time.
+    listed = parsed.select("file_id", "record_num", F.inline_outer("problems"))
+    return listed.where(F.col("problem").isNotNull())
+
 
+def _problems() -> Column:
     def problem(applies: Column, kind: str, column_name: str, found: Column) -> Column:
         return F.when(
             applies,
@@ -189,9 +193,7 @@ def find_problems(records: DataFrame) -> DataFrame:
             text = F.col(name)
             is_bad = text.isNotNull() & _convert(text, kind).isNull()
             checks.append(problem(~is_header & has_right_length & is_bad, "bad_value", name, text))
-    return _with_declared_fields(records).select(
-        "file_id", "record_num", F.inline(F.array_compact(F.array(*checks)))
-    )
+    return F.array_compact(F.array(*checks))
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:

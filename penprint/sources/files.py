@@ -1,9 +1,10 @@
 """File metadata through Hadoop, so that any path Spark can read also works here."""
 
 import re
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -16,6 +17,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def to_uri(spark: SparkSession, path: str) -> str:
+    """The full address of a path, on the session's default file system if it names none."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern."""
     file_system, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
@@ -28,6 +35,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def reads_little(rows: DataFrame, max_files: int, max_bytes: int) -> bool:
+    """Whether a DataFrame reads files at all, and fewer files and bytes than the given numbers."""
+    paths = rows.inputFiles()
+    sizes = (size_in_bytes(rows.sparkSession, unquote(path)) for path in paths)
+    return 0 < len(paths) < max_files and sum(sizes) < max_bytes
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from penprint.operators.key_set import KeySet
 from penprint.operators.ranking import first_per_group
 from penprint.sources import files
 
@@ -27,13 +28,6 @@ class _Write(NamedTuple):
     folder: str
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on all columns of `keys`, in which null is a key like any other."""
-    renamed = keys.toDF(*[f"_key_{name}" for name in keys.columns])
-    same = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]
-    return rows.join(renamed, same, how)
-
-
 class Table:
     """A table at `path`: its last full write, plus the rows appended or upserted since.
 
@@ -62,10 +56,11 @@ class Table:
         """The rows now or as of `version`; with `matching`, only those that have its keys."""
         writes = self._current(version)
         manifest = self._manifest(writes[-1])
+        wanted = None if matching is None else KeySet(matching)
 
         def load(some: Sequence[_Write]) -> DataFrame:
             rows = self._load(some, manifest).withColumn("_file", F.col("_metadata.file_path"))
-            return rows if matching is None else _filter_by_keys(rows, matching, "left_semi")
+            return wanted.keep(rows) if wanted else rows
 
         key = manifest["key"]
         if not key or len(writes) == 1:
@@ -75,8 +70,8 @@ class Table:
         if len(upserts) > 1:
             rows = first_per_group(rows, key, [F.desc("_file")])
         if writes[0].is_full:
-            changed = self._load(upserts, manifest).select(key)
-            rows = rows.unionByName(_filter_by_keys(load(writes[:1]), changed, "left_anti"))
+            changed = KeySet(self._load(upserts, manifest).select(key))
+            rows = rows.unionByName(changed.drop(load(writes[:1])))
         return rows.drop("_file")
 
     def changes(self, version: int) -> DataFrame:
@@ -104,12 +99,13 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str], version: int | None = None) -> None:
         """Add rows, one per key, that supersede the stored rows with the same key.
 
-        Now and then the table is written in full, so that readers have few parts to combine.
+        Now and then the table is written in full and in key order, so that readers have few parts
+        to combine and can skip most files.
         """
         if (version := self._unwritten(version)) is not None:
             self._write(rows, version, "part", key)
             if len(self._current()) > UPSERTS_BEFORE_REWRITE:
-                self._write(self.read(), version, "full", key, self.properties())
+                self._write(self.read().orderBy(*key), version, "full", key, self.properties())
 
     def _unwritten(self, version: int | None) -> int | None:
         latest = self.version

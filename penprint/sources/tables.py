@@ -1,7 +1,5 @@
 """The input tables and their declared schemas."""
 
-from urllib.parse import unquote
-
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,13 +52,9 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     Tokenizing costs far more than reading, and a few Parquet row groups would keep it on a few
     cores. An input with at least one row group per core is never shuffled.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    if not 0 < len(paths) < cores:
-        return rows
-    size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
-    return rows.repartition(cores, key) if size < cores * _ROW_GROUP_BYTES else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = files.reads_little(rows, cores, cores * _ROW_GROUP_BYTES)
+    return rows.repartition(cores, key) if is_small else rows
 
 
 def default_stop_list() -> tuple[str, ...]:

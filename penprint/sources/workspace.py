@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not master.startswith("local"):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="penprint-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

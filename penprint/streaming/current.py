@@ -13,6 +13,7 @@ from penprint.models.bayes import NaiveBayes, class_counts
 from penprint.models.saved import load_model
 from penprint.operators import revisions
 from penprint.operators.corpus import clean_tweets, with_lengths
+from penprint.operators.key_set import KeySet
 from penprint.session import run_together
 from penprint.sources.store import Table
 from penprint.streaming.batches import run_batches
@@ -101,7 +102,7 @@ def keep_learning(
         start.save(path)
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        known = known_tweets.join(batch.select("tweet_id").distinct(), "tweet_id", "left_semi")
+        known = KeySet(batch.select("tweet_id").distinct()).keep(known_tweets)
         tweets = revisions.latest_deliveries(batch).join(known, "tweet_id", "left_anti")
         incoming = tweets.select(*_IDENTITY, (F.col("handle") == target).alias("label"), "text")
         signed = _record(learned, incoming, batch_id)

@@ -6,14 +6,15 @@ from penprint.operators.corpus import clean_tweets
 from penprint.session import run_together
 from penprint.sources import exports
 from penprint.sources.store import Table
+from penprint.sources.workspace import materialize
 from penprint.streaming.batches import run_batches
 
 FILES_PER_BATCH = 10_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _clean(records: DataFrame) -> DataFrame:
-    return clean_tweets(exports.typed_tweets(records), ["file_id", "record_num", "tweet_id"])
+def _clean(parsed: DataFrame) -> DataFrame:
+    return clean_tweets(exports.tweets_in(parsed), ["file_id", "record_num", "tweet_id"])
 
 
 def load_arriving_exports(
@@ -25,19 +26,21 @@ def load_arriving_exports(
 ) -> DataFrame:
     """Append each new export in `inbox` to `clean_tweets` and `problems`; return the former.
 
-    The stream carries only the names of new files. They are read like any folder of exports, so
-    a very large one is shared among tasks.
+    The stream carries only the names of new files, at most `files_per_batch` at a time. They are
+    read like any folder of exports, so a very large one is shared among tasks.
     """
     tweets = Table(spark, f"{output_dir}/clean_tweets")
     problems = Table(spark, f"{output_dir}/problems")
 
+    def read(file_names: list[str]) -> DataFrame:
+        return exports.parse(exports.read_records(spark, inbox, file_names))
+
     def load(arrivals: DataFrame, batch_id: int) -> None:
-        names = [row.file_name for row in arrivals.collect()]
-        records = exports.read_records(spark, inbox, names)
+        parsed = materialize(read([row.file_name for row in arrivals.collect()]))
         run_together(
             spark,
-            lambda: tweets.append(_clean(records), batch_id),
-            lambda: problems.append(exports.find_problems(records), batch_id),
+            lambda: tweets.append(_clean(parsed), batch_id),
+            lambda: problems.append(exports.problems_in(parsed), batch_id),
         )
 
     arrivals = (
@@ -48,4 +51,4 @@ def load_arriving_exports(
         .select("_metadata.file_name")
     )
     run_batches(arrivals, output_dir, load, interval)
-    return tweets.read() if tweets.exists() else _clean(exports.read_records(spark, inbox, []))
+    return tweets.read() if tweets.exists() else _clean(read([]))

@@ -7,6 +7,7 @@ import pytest
 from penprint.functions.preparation import Preparation
 from penprint.functions.stemming import stem
 from penprint.models.bayes import NaiveBayes
+from penprint.models.multiclass import MulticlassBayes, distinct_labels
 from penprint.models.saved import load_model
 from penprint.plans import bayes, inputs
 from penprint.sources.store import write_table
@@ -34,6 +35,13 @@ def test_a_class_without_documents_still_exists(textbook):
     assert {p for (p,) in rows_of(model.likelihoods(), "p_given_false")} == {1 / 4}
 
 
+def test_thousands_of_classes(spark):
+    documents = spark.range(2_000).selectExpr("id", "id AS label", "concat('all w', id) AS text")
+    model = MulticlassBayes.fit(documents, Preparation.raw(), distinct_labels(documents))
+    expected = [(i, i, i, 2 / 2_001) for i in range(20)]
+    assert_same_rows(rows_of(model.predict(documents.where("id < 20"))), expected)
+
+
 def test_a_table_is_not_mistaken_for_a_model(spark, tmp_path):
     write_table(spark.range(1), str(tmp_path))
     with pytest.raises(ValueError, match="not a saved model"):

@@ -193,6 +193,38 @@ def test_shared_fragments_score_like_whole_variants(spark, sample_dir, sample_mo
     assert_variants_score_like_texts(spark, sample_models[name], texts)
 
 
+def assert_fits_its_variants(model, texts, found):
+    """The rows `found` are the best surrogates of the variants that `model` scores for `texts`."""
+    variants = explainer.score_variants(model, texts, "tweet_id").toPandas().sort_values("variant")
+    assert set(found.tweet_id) == set(variants.tweet_id)
+    for tweet_id, scored in variants.groupby("tweet_id"):
+        rows, p_true = found[found.tweet_id == tweet_id], scored.p_true.to_numpy()
+        features = by_hand.features(scored.variant_text.iloc[0])
+        response = p_true if p_true[0] > 0.5 else 1 - p_true
+        fit = by_hand.ridge_on(Sampling().masks(tweet_id, len(features)), response)
+        coefficients, _, loss = fit([features.index(feature) for feature in rows.feature])
+        assert rows.label_prob.tolist() == pytest.approx([response[0]] * min(6, len(features)))
+        assert rows.feature_weight.tolist() == pytest.approx(coefficients, abs=1e-8)
+        assert loss <= fit(by_hand.choose_one_by_one(fit, len(features), 6))[2] + 1e-9
+
+
+def test_word_models_are_fitted_and_explained_alike_in_every_run(
+    spark, sample_dir, sample_features, sample_models
+):
+    across, correct = run_together(
+        spark,
+        lambda: explanations.explain_across_models(spark, sample_dir).toPandas(),
+        lambda: explanations.explain_correct_boosted(spark, sample_dir).toPandas(),
+    )
+    texts = spark.createDataFrame(run_sql(REQUESTED, sample_dir)[1], "tweet_id long, text string")
+    for name in ("lasso", "boosted_trees", "svm"):
+        assert_fits_its_variants(sample_models[name], texts, across[across.model == name])
+
+    trees, test = sample_models["boosted_trees"], sample_features.test_documents()
+    first = [i for (i,) in rows_of(trees.predict(test).where("label = predict_label"), "tweet_id")]
+    assert_fits_its_variants(trees, test.where(test.tweet_id.isin(first[:4])), correct)
+
+
 def test_a_model_of_word_pairs_is_explained_from_whole_texts(spark, textbook):
     model = NaiveBayes.fit(textbook.training, Preparation.stemmed([]))
     assert_variants_score_like_texts(spark, model, ["Tokyo x Japan y Chinese Macao"])

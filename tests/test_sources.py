@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from penprint.operators import key_set
 from penprint.sources import exports, store, tables, workspace
 from penprint.sources.store import Table
 from tests.archives import AWKWARD_FILES, AWKWARD_TEXTS
@@ -20,6 +21,10 @@ def write_exports(folder: Path, contents: dict) -> str:
     return str(folder)
 
 
+def parsed_exports(spark, folder: str):
+    return exports.parse(exports.read_records(spark, folder))
+
+
 def as_csv(texts, line_end) -> str:
     content = io.StringIO()
     csv.writer(content, lineterminator=line_end).writerows([("id", "text"), *enumerate(texts)])
@@ -29,7 +34,7 @@ def as_csv(texts, line_end) -> str:
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_texts_come_back_from_csv_unchanged(spark, tmp_path, line_end):
     folder = write_exports(tmp_path, {1: as_csv(AWKWARD_TEXTS, line_end)})
-    tweets = exports.typed_tweets(exports.read_records(spark, folder))
+    tweets = exports.tweets_in(parsed_exports(spark, folder))
     expected = [(i + 1, i, text or None) for i, text in enumerate(AWKWARD_TEXTS)]
     assert rows_of(tweets, "record_num", "tweet_id", "text") == expected
 
@@ -45,15 +50,15 @@ def test_a_file_shared_among_tasks_reads_like_a_whole_one(spark, tmp_path, confi
 def test_broken_quoting_does_not_stop_the_reader(spark, tmp_path):
     # Deliberately corrupted exports, made up for the test.
     broken = {1: 'id,text\n1,"open\n2,x', 2: 'id,id\r1,a"b"c\n"1"x,\r', 3: "id\n7"}
-    records = exports.read_records(spark, write_exports(tmp_path, broken))
-    assert (3, 7) in rows_of(exports.typed_tweets(records), "file_id", "tweet_id")
-    assert rows_of(exports.find_problems(records))
+    parsed = parsed_exports(spark, write_exports(tmp_path, broken))
+    assert (3, 7) in rows_of(exports.tweets_in(parsed), "file_id", "tweet_id")
+    assert rows_of(exports.problems_in(parsed))
 
 
 def test_files_without_a_number_get_distinct_ids(spark, tmp_path):
     for name in ("a.csv", "b c.csv", "notes.txt"):
         (tmp_path / name).write_text("id\n1\n")
-    ids = rows_of(exports.typed_tweets(exports.read_records(spark, str(tmp_path))), "file_id")
+    ids = rows_of(exports.tweets_in(parsed_exports(spark, str(tmp_path))), "file_id")
     assert len(ids) == len(set(ids)) == 2
 
 
@@ -61,14 +66,23 @@ def pairs(spark, *rows):
     return spark.createDataFrame(rows, "key string, n long")
 
 
-def test_upserts_supersede_rows_and_keep_history(spark, tmp_path):
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"SMALL_TABLE_BYTES": 0}, {"SMALL_TABLE_BYTES": 0, "BROADCAST_BYTES": 0}],
+    ids=["small table", "large table", "large table and batch"],
+)
+def test_upserts_supersede_rows_and_keep_history(spark, tmp_path, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(key_set, name, limit)
     table = Table(spark, f"{tmp_path}/odd [name]")
     table.replace(pairs(spark, ("a", 1), ("b", 1), (None, 1)), {"unit": "words"})
     table.upsert(pairs(spark, ("b", 2), (None, 2)), ["key"])
     table.upsert(pairs(spark, ("b", 3), ("c", 3)), ["key"])
     assert rows_of(table.read()) == [("a", 1), ("b", 3), ("c", 3), (None, 2)]
     assert rows_of(table.read(version=1)) == [("a", 1), ("b", 2), (None, 2)]
-    assert rows_of(table.read(matching=pairs(spark, (None, 0)).select("key"))) == [(None, 2)]
+    wanted = pairs(spark, (None, 0), ("a", 0), ("c", 0)).select("key")
+    assert rows_of(table.read(matching=wanted)) == [("a", 1), ("c", 3), (None, 2)]
+    assert rows_of(table.read(matching=wanted.limit(0))) == []
     assert table.properties() == {"unit": "words"}
 
 
@@ -111,7 +125,7 @@ def test_work_goes_to_the_configured_folder(spark):
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host.example:7077"])
 def test_a_cluster_gets_no_temporary_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace._temporary_folder(master)

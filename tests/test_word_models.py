@@ -9,6 +9,7 @@ import pytest
 from penprint.functions.preparation import Preparation
 from penprint.models import blocks, svm
 from penprint.models.boosting import BoostingSettings, fit_boosted_trees
+from penprint.models.evaluation import evaluate
 from penprint.models.features import WordFeatures
 from penprint.models.trees import COUNT_RANGE
 from penprint.plans import bayes_sql, classifiers, explanations, inputs, matrices_sql
@@ -219,7 +220,16 @@ def test_shuffled_passes_give_the_same_trees(sample_features, monkeypatch, confi
 def test_shuffled_passes_give_the_same_svm(sample_features, monkeypatch):
     expected = svm.fit_svm(sample_features, tolerance=3).intercept
     monkeypatch.setattr(blocks, "UNSHUFFLED_BYTES", 0)
-    assert svm.fit_svm(sample_features, tolerance=3).intercept == pytest.approx(expected)
+    assert svm.fit_svm(sample_features, tolerance=3).intercept == expected
+
+
+def test_rare_words_share_weights_beyond_the_limit(sample_features, monkeypatch):
+    monkeypatch.setattr(svm, "MAX_WEIGHTS", 1_000)
+    model = svm.fit_svm(sample_features, tolerance=0.5)
+    weights = rows_of(model.weights.rows, "weight")
+    assert len(set(weights)) <= 1_000 < len(weights) == sample_features.sizes.n_features
+    report = evaluate(model.predict(sample_features.test_documents())).first()
+    assert report.accuracy > report.majority_share
 
 
 def test_trees_can_ask_how_often_a_word_occurs(spark):
