@@ -17,13 +17,12 @@ SMOOTHING = 1.0
 SCORE_TIE = 1e-9
 
 
-def class_counts(documents: DataFrame, preparation: Preparation, times: Column) -> DataFrame:
-    """Per term, its occurrences n_true and n_false by `label`, each document counted `times`."""
-    label, term = F.col("label"), F.explode(preparation.terms())
-    terms = documents.select(label, times.alias("times"), term.alias("term"))
+def class_counts(documents: DataFrame, preparation: Preparation) -> DataFrame:
+    """Per term, its occurrences n_true and n_false by `label`. A document counts `sign` times."""
+    terms = documents.select("label", "sign", F.explode(preparation.terms()).alias("term"))
     return terms.groupBy("term").agg(
-        F.sum(F.when(label, F.col("times")).otherwise(0)).alias("n_true"),
-        F.sum(F.when(~label, F.col("times")).otherwise(0)).alias("n_false"),
+        F.expr("sum(if(label, sign, 0)) AS n_true"),
+        F.expr("sum(if(NOT label, sign, 0)) AS n_false"),
     )
 
 
@@ -41,7 +40,7 @@ class NaiveBayes(AdditiveModel):
         intercept: float = 0.0,
     ):
         self.preparation = preparation
-        seen = counts.withColumn("n", F.col("n_true") + F.col("n_false")).where(F.col("n") > 0)
+        seen = counts.selectExpr("*", "n_true + n_false AS n").where("n > 0")
         self.counts = TermTable(seen, summed=["n_true", "n_false"])
         self.smoothing = smoothing
         self.intercept = intercept
@@ -64,7 +63,7 @@ class NaiveBayes(AdditiveModel):
             if not (n_true and n_false):
                 raise ValueError("a prior by documents needs documents of both classes")
             log_odds = math.log(n_true / n_false)
-        counts = materialize(class_counts(documents, preparation, F.lit(1)))
+        counts = materialize(class_counts(documents.withColumn("sign", F.lit(1)), preparation))
         return cls(preparation, counts, smoothing, log_odds)
 
     def _mass(self, count: str) -> Column:

@@ -7,24 +7,23 @@ from pyspark.sql import functions as F
 
 from penprint.operators.ranking import top_per_group
 
+_MEASURES = {
+    "n_test": "count(*)",
+    "true_pos": "count_if(label AND predict_label)",
+    "true_neg": "count_if(NOT label AND NOT predict_label)",
+    "false_pos": "count_if(NOT label AND predict_label)",
+    "false_neg": "count_if(label AND NOT predict_label)",
+    "n_correct": "count_if(label = predict_label)",
+    "accuracy": "try_divide(count_if(label = predict_label), count(*))",
+    "majority_share": "try_divide(greatest(count_if(label), count_if(NOT label)), count(*))",
+}
 _CONFIDENCE_DECIMALS = 6
 
 
 def evaluate(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The confusion counts, n_correct, accuracy and majority_share, overall or per group."""
-    actual, predicted = F.col("label"), F.col("predict_label")
-    n_test, n_correct = F.count("*"), F.count_if(actual == predicted)
-    n_majority = F.greatest(F.count_if(actual), F.count_if(~actual))
-    return predictions.groupBy(*groups).agg(
-        n_test.alias("n_test"),
-        F.count_if(actual & predicted).alias("true_pos"),
-        F.count_if(~actual & ~predicted).alias("true_neg"),
-        F.count_if(~actual & predicted).alias("false_pos"),
-        F.count_if(actual & ~predicted).alias("false_neg"),
-        n_correct.alias("n_correct"),
-        F.try_divide(n_correct, n_test).alias("accuracy"),
-        F.try_divide(n_majority, n_test).alias("majority_share"),
-    )
+    measures = [F.expr(f"{measure} AS {name}") for name, measure in _MEASURES.items()]
+    return predictions.groupBy(*groups).agg(*measures)
 
 
 def correct_predictions(predictions: DataFrame) -> DataFrame:

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from penprint.functions.arrays import run_lengths
-from penprint.functions.numeric import total
 from penprint.functions.preparation import Preparation
 from penprint.operators import frequencies, matrix
 from penprint.sources.workspace import materialize
 
-_FEWEST_CELLS_PER_TASK = 30_000
+_FEWEST_CELLS_PER_TASK = 100_000
 _MOST_CELLS_PER_TASK = 20_000_000
 
 
@@ -55,14 +54,12 @@ class WordFeatures:
     @cached_property
     def sizes(self) -> Row:
         """n_features, n_test, n_train, and the training side's n_true labels and n_cells."""
-        is_train = F.col("is_train")
-        last_id = F.max(F.element_at("term_ids", -1))
-        return self.vectors.agg(
-            F.coalesce(last_id + 1, F.lit(0)).alias("n_features"),
-            F.count_if(~is_train).alias("n_test"),
-            F.count_if(is_train).alias("n_train"),
-            F.count_if(is_train & F.col("label")).alias("n_true"),
-            total(F.when(is_train, F.size("term_ids"))).alias("n_cells"),
+        return self.vectors.selectExpr(
+            "coalesce(max(array_max(term_ids)) + 1, 0) AS n_features",
+            "count_if(NOT is_train) AS n_test",
+            "count_if(is_train) AS n_train",
+            "count_if(is_train AND label) AS n_true",
+            "coalesce(sum(if(is_train, size(term_ids), 0)), 0) AS n_cells",
         ).first()
 
     @property

@@ -24,6 +24,8 @@ LAST_PENALTY_SHARE = 0.01
 
 _TOLERANCE = 1e-4
 _MAX_ITERATIONS = 500
+# MLlib gets through fewer cells than this in less time than it takes to start a task.
+_FEWEST_CELLS_PER_TASK = 1_000_000
 
 
 class Step(NamedTuple):
@@ -137,6 +139,7 @@ def fit_lasso_path(
     n_terms = (candidates.agg(F.max("term_id")).first()[0] or 0) + 1
 
     rows = materialize(to_ml_rows(features.training_vectors(), n_terms))
+    rows = rows.coalesce(features.sizes.n_cells // _FEWEST_CELLS_PER_TASK + 1)
     fits = {k: partial(_fit_step, rows, penalties[k]) for k in penalties if penalties[k] < top}
     fitted = dict.fromkeys(penalties, (np.zeros(n_terms), no_words))
     fitted.update(zip(fits, run_together(rows.sparkSession, *fits.values())))

@@ -6,8 +6,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from penprint.functions.numeric import total
-
 BROADCAST_BYTES = 64 << 20
 _BYTES_PER_NUMBER = 16
 _LONGEST_COMMON_TERM = 64
@@ -23,11 +21,10 @@ class TermTable:
     @cached_property
     def totals(self) -> Row:
         """n_terms, term_bytes, and the sums of `n` and of the columns named in `summed`."""
-        return self.rows.agg(
-            F.count("*").alias("n_terms"),
-            total(F.octet_length("term")).alias("term_bytes"),
-            *[total(name).alias(name) for name in self._summed],
-        ).first()
+        addends = {"n_terms": "1", "term_bytes": "octet_length(term)"}
+        addends |= {name: name for name in self._summed}
+        sums = [f"coalesce(sum({addend}), 0) AS {name}" for name, addend in addends.items()]
+        return self.rows.selectExpr(*sums).first()
 
     def attach(self, occurrences: DataFrame, *values: Column | str, width: int = 1) -> DataFrame:
         """Left-join `values`, which are computed once per term, to `occurrences` by `term`.

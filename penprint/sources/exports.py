@@ -39,9 +39,11 @@ _BYTE_ORDER_MARK = r"^\x{FEFF}"
 _FILE_NUMBER = r"(?:^|_)(-?\d+)\.csv\z"
 _RECORD = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n))++'
 _FIELD = r',"?+((?<=")(?:[^"]+|"")*+|[^,]*)[^,]*'
-_BOOLEAN = r"^(?i:true|false)\z"
-_INTEGER = r"^[+-]?\d+\z"
-_NUMBER = r"^[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
+_SPELLINGS = {
+    "boolean": r"^(?i:true|false)\z",
+    "long": r"^[+-]?\d+\z",
+    "double": r"^[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z",
+}
 
 
 def unpack_exports(exports: DataFrame, folder: str) -> None:
@@ -132,19 +134,34 @@ def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
 
 
-def _undouble_quotes(field: Column) -> Column:
-    return F.replace(field, F.lit('""'), F.lit('"'))
+def _unquoted(field: str) -> str:
+    return f"""replace({field}, '""', '"')"""
 
 
-def _present(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_VALUES), _undouble_quotes(field))
+def _present(field: str) -> str:
+    return f"if({field} IN {MISSING_VALUES}, NULL, {_unquoted(field)})"
 
 
-def _convert(text: Column, kind: str) -> Column:
-    """The text as a value of the declared type, or null if it is not strictly of that type."""
+def _typed(text: str, kind: str) -> str:
+    """SQL for a text as a value of the declared type, or null unless it is spelled as one."""
     if kind == "string":
         return text
-    return F.when(text.rlike({"long": _INTEGER, "boolean": _BOOLEAN}[kind]), text.try_cast(kind))
+    return f"if({text} RLIKE r'{_SPELLINGS[kind]}', try_cast({text} AS {kind}), NULL)"
+
+
+def _problem(condition: str, kind: str, column_name: str, found: str) -> str:
+    fields = f"'{kind}' AS problem, '{column_name}' AS column_name, string({found}) AS found"
+    return f"if({condition}, struct({fields}), NULL)"
+
+
+def _checks() -> Iterator[str]:
+    yield _problem("size(fields) != size(header)", "field_count", "*", "size(fields)")
+    for name, kind in EXPORT_SCHEMA.items():
+        is_absent = f"record_num = 0 AND NOT array_contains(header, '{name}')"
+        yield _problem(is_absent, "missing_column", name, "NULL")
+        if kind != "string":
+            is_given = f"record_num > 0 AND size(fields) = size(header) AND {name} IS NOT NULL"
+            yield _problem(f"{is_given} AND {_typed(name, kind)} IS NULL", "bad_value", name, name)
 
 
 def parse(records: DataFrame) -> DataFrame:
@@ -152,67 +169,49 @@ def parse(records: DataFrame) -> DataFrame:
 
     Absent and unreadable values become null, and each row lists its `problems`.
     """
-    place = {name: F.array_position("header", name).cast("int") - 1 for name in EXPORT_SCHEMA}
-    as_text = records.withColumns({name: _present(F.get("fields", place[name])) for name in place})
-    typed = [_convert(F.col(name), kind).alias(name) for name, kind in EXPORT_SCHEMA.items()]
-    problems = _problems().alias("problems")
-    parsed = as_text.select("file_id", "file_name", "record_num", *typed, problems)
-    return parsed.withColumnRenamed("id", "tweet_id")
+    field = "get(fields, int(array_position(header, '{}')) - 1)"
+    return (
+        records.withColumns({name: F.expr(field.format(name)) for name in EXPORT_SCHEMA})
+        .withColumns({name: F.expr(_present(name)) for name in EXPORT_SCHEMA})
+        .selectExpr(
+            "file_id",
+            "file_name",
+            "record_num",
+            *[f"{_typed(name, kind)} AS {name}" for name, kind in EXPORT_SCHEMA.items()],
+            f"array_compact(array({', '.join(_checks())})) AS problems",
+        )
+        .withColumnRenamed("id", "tweet_id")
+    )
 
 
 def tweets_in(parsed: DataFrame) -> DataFrame:
     """One typed tweet per record, with its place."""
-    return parsed.where(F.col("record_num") > 0).drop("problems")
+    return parsed.where("record_num > 0").drop("problems")
 
 
 def problems_in(parsed: DataFrame) -> DataFrame:
     """One row per missing column, record of the wrong length and unreadable value."""
     # The outer form keeps Spark from adding a size filter, which would parse a second time.
     listed = parsed.select("file_id", "record_num", F.inline_outer("problems"))
-    return listed.where(F.col("problem").isNotNull())
-
-
-def _problems() -> Column:
-    def problem(applies: Column, kind: str, column_name: str, found: Column) -> Column:
-        return F.when(
-            applies,
-            F.struct(
-                F.lit(kind).alias("problem"),
-                F.lit(column_name).alias("column_name"),
-                found.cast("string").alias("found"),
-            ),
-        )
-
-    is_header = F.col("record_num") == 0
-    has_right_length = F.size("fields") == F.size("header")
-    checks = [problem(~has_right_length, "field_count", "*", F.size("fields"))]
-    for name, kind in EXPORT_SCHEMA.items():
-        is_absent = is_header & ~F.array_contains("header", name)
-        checks.append(problem(is_absent, "missing_column", name, F.lit(None)))
-        if kind != "string":
-            text = F.col(name)
-            is_bad = text.isNotNull() & _convert(text, kind).isNull()
-            checks.append(problem(~is_header & has_right_length & is_bad, "bad_value", name, text))
-    return F.array_compact(F.array(*checks))
+    return listed.where("problem IS NOT NULL")
 
 
 def infer_column_types(records: DataFrame) -> DataFrame:
     """Per header name, how many of all its values fit each type, and the narrowest that all fit."""
     cells = records.select("record_num", "fields", F.posexplode("header").alias("place", "name"))
-    cells = cells.select(
-        _undouble_quotes(F.col("name")).alias("column_name"),
-        (F.col("record_num") == 0).alias("is_header"),
-        F.when(F.col("record_num") > 0, _present(F.get("fields", "place"))).alias("value"),
+    values = cells.selectExpr(
+        "record_num",
+        f"{_unquoted('name')} AS column_name",
+        f"if(record_num > 0, {_present('get(fields, place)')}, NULL) AS value",
     )
-    value = F.col("value")
-    counts = cells.groupBy("column_name").agg(
-        F.count_if("is_header").alias("n_files"),
-        F.count(value).alias("n_values"),
-        F.count(_convert(value, "boolean")).alias("n_boolean"),
-        F.count(_convert(value, "long")).alias("n_integer"),
-        F.count_if(value.rlike(_NUMBER)).alias("n_number"),
+    counts = values.groupBy("column_name").agg(
+        F.expr("count_if(record_num = 0) AS n_files"),
+        F.expr("count(value) AS n_values"),
+        F.expr(f"count({_typed('value', 'boolean')}) AS n_boolean"),
+        F.expr(f"count({_typed('value', 'long')}) AS n_integer"),
+        F.expr(f"count_if(value RLIKE r'{_SPELLINGS['double']}') AS n_number"),
     )
-    inferred = F.when(F.col("n_values") == 0, "unknown")
-    for kind in ("boolean", "integer", "number"):
-        inferred = inferred.when(F.col(f"n_{kind}") == F.col("n_values"), kind)
-    return counts.withColumn("inferred_type", inferred.otherwise("string"))
+    narrowest = """
+        CASE n_values WHEN 0 THEN 'unknown' WHEN n_boolean THEN 'boolean'
+            WHEN n_integer THEN 'integer' WHEN n_number THEN 'number' ELSE 'string' END"""
+    return counts.withColumn("inferred_type", F.expr(narrowest))

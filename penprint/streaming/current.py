@@ -67,10 +67,11 @@ def track_activity(feed: DataFrame, output_dir: str, interval: str | None = None
     def update(batch: DataFrame, batch_id: int) -> None:
         tweets = with_lengths(clean_tweets(revisions.latest_deliveries(batch), _IDENTITY))
         incoming = tweets.select(*_IDENTITY, *_DAY, "n_tokens", "n_sentences")
-        changes = _record(lengths, incoming, batch_id).select(
+        changes = _record(lengths, incoming, batch_id).selectExpr(
             *_DAY,
-            F.col("sign").alias("no_tweets"),
-            *[(F.col("sign") * F.col(name)).alias(name) for name in ("n_tokens", "n_sentences")],
+            "sign AS no_tweets",
+            "sign * n_tokens AS n_tokens",
+            "sign * n_sentences AS n_sentences",
         )
         days = changes.select(_DAY).distinct()
         stored = activity.read(matching=days) if activity.exists() else changes.limit(0)
@@ -106,9 +107,8 @@ def keep_learning(
         tweets = revisions.latest_deliveries(batch).join(known, "tweet_id", "left_anti")
         incoming = tweets.select(*_IDENTITY, (F.col("handle") == target).alias("label"), "text")
         signed = _record(learned, incoming, batch_id)
-        changes = class_counts(signed, start.preparation, F.col("sign"))
-        is_change = (F.col("n_true") != 0) | (F.col("n_false") != 0)
-        add_to_counts(counts, changes.where(is_change), ["term"], batch_id + 1)
+        changes = class_counts(signed, start.preparation)
+        add_to_counts(counts, changes.where("n_true != 0 OR n_false != 0"), ["term"], batch_id + 1)
 
     run_batches(feed, output_dir, learn, interval)
     return load_model(spark, path)
