@@ -100,7 +100,7 @@ def _entry_penalties(features: WordFeatures) -> DataFrame:
         F.sum(n * n).alias("squares"),
     )
     in_all, in_true = F.col("all"), F.col("in_true")
-    variance = (F.col("squares") - in_all * in_all / n_rows) / (n_rows - 1)
+    variance = (F.col("squares") - in_all * (in_all / n_rows)) / (n_rows - 1)
     scale = n_rows * F.sqrt(variance)
     return sums.where(variance > 0).select(
         "term_id",

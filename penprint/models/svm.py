@@ -50,17 +50,16 @@ class _Point(NamedTuple):
         return np.append(head, vector[_HEAD:] / (self.curvature[_HEAD:] + 1))
 
 
-def _slot(term_id: np.ndarray | Column, is_beyond: np.ndarray | Column) -> np.ndarray | Column:
-    """A term's place in the weight vector. Terms beyond its end share its rarer half."""
-    half = MAX_WEIGHTS // 2
-    return 1 + term_id + is_beyond * (half + term_id % half - term_id)
+def _slot(term_id: np.ndarray | Column) -> np.ndarray | Column:
+    """A term's place in the weight vector, behind the intercept."""
+    return 1 + term_id % MAX_WEIGHTS
 
 
 def _with_intercept(rows: np.ndarray, term_ids: np.ndarray, counts: np.ndarray) -> Cells:
     every_row = np.unique(rows)
     return (
         np.append(every_row, rows),
-        np.append(np.zeros_like(every_row), _slot(term_ids, term_ids >= MAX_WEIGHTS)),
+        np.append(np.zeros_like(every_row), _slot(term_ids)),
         np.append(np.ones_like(every_row), counts),
     )
 
@@ -68,6 +67,7 @@ def _with_intercept(rows: np.ndarray, term_ids: np.ndarray, counts: np.ndarray)
 def _hinge_sums(weights: np.ndarray, width: float, block: Block) -> Sums:
     """Per column, the pull of each class and the curvature.
 
+    A row's pull is the slope of its smoothed loss: 0 well beyond the margin, 1 well short of it.
     Negative keys carry three sums for the loss, followed by the joint curvature of the head.
     """
     columns, n_rows = np.repeat(block.columns, np.diff(block.starts)), len(block.labels)
@@ -209,15 +209,14 @@ class _Solver:
 def fit_svm(features: WordFeatures, cost: float = 1.0, tolerance: float = 0.08) -> LinearModel:
     """Fit to the training side of `features`, to an objective within `tolerance` of the minimum.
 
-    Beyond `MAX_WEIGHTS` words, the rarest share their weights, as in feature hashing.
+    Beyond `MAX_WEIGHTS` words, the rarer ones share weights with others, as in feature hashing.
     """
-    n_words, term_id = features.sizes.n_features, F.col("term_id")
+    n_words = features.sizes.n_features
     if n_words > MAX_WEIGHTS:
         log.warning("%d words share %d weights", n_words, MAX_WEIGHTS)
     start = np.zeros(max(1 + min(n_words, MAX_WEIGHTS), _HEAD))
     start[0] = np.sign(features.prior_log_odds)
     with training_blocks(features.training_vectors(), _with_intercept) as data:
         weights = _Solver(data, start, cost, tolerance).solve()
-    slot = _slot(term_id, (term_id >= MAX_WEIGHTS).cast("int"))
-    table = features.with_weights({"weight": weights}, slot)
+    table = features.with_weights({"weight": weights}, _slot(F.col("term_id")))
     return LinearModel(features.preparation, table.drop("term_id"), float(weights[0]))

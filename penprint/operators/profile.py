@@ -16,7 +16,7 @@ _CELL = ["report", "value_a", "value_b"]
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column, with its position, type and number of nulls, from a single scan."""
     names, kinds = (literal_array(values, "string") for values in zip(*rows.dtypes))
-    n_filled = F.array(*[F.count(column) for column in rows])
+    n_filled = F.array(*[F.count(rows[i]) for i in range(len(rows.columns))])
     counts = rows.agg(F.count("*").alias("n_rows"), n_filled.alias("filled"))
     place = F.col("place")
     return counts.select("n_rows", F.posexplode("filled").alias("place", "n_filled")).select(

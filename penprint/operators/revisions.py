@@ -26,7 +26,8 @@ def newer_versions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
     A stored row with null version columns is older than any delivery.
     """
-    previous = stored.select("tweet_id", F.struct(*stored.drop("previous")).alias("previous"))
+    stored_row = F.struct(*stored.drop("previous").columns)
+    previous = stored.select("tweet_id", stored_row.alias("previous"))
     stored_version = F.struct(*[f"previous.{name}" for name in VERSION_COLUMNS])
     is_first = F.col("previous.received_at").isNull()
     is_newer = F.struct(*VERSION_COLUMNS) > stored_version

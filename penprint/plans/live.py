@@ -1,14 +1,12 @@
 """The streaming jobs, backfilled from the stored tables. Each returns its final written table."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from penprint.plans import inputs
 from penprint.sources.tables import read_table
 from penprint.sources.workspace import new_folder
 from penprint.streaming import current, ingest, monitors
-from penprint.streaming.batches import REPLAY_BATCHES, replay
+from penprint.streaming.batches import batch_size, replay
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str = "tweet_feed") -> DataFrame:
@@ -17,8 +15,7 @@ def _stream(spark: SparkSession, data_dir: str, table: str = "tweet_feed") -> Da
 
 def stream_load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after the CSV exports have been picked up from a folder, batch by batch."""
-    n_files = max(read_table(spark, data_dir, "tweet_files").count(), 1)
-    per_batch = min(math.ceil(n_files / REPLAY_BATCHES), ingest.FILES_PER_BATCH)
+    per_batch = batch_size(read_table(spark, data_dir, "tweet_files").count())
     inbox = inputs.export_folder(spark, data_dir)
     return ingest.load_arriving_exports(spark, inbox, new_folder(spark, "live-load"), per_batch)
 

@@ -10,11 +10,19 @@ from penprint.sources import files
 from penprint.sources.store import Table
 from penprint.sources.tables import SCHEMAS, read_table
 
+FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 _ROWS_PER_REPLAYED_FILE = (5_000, 1_000_000)
 
 
-def watch(spark: SparkSession, inbox: str, table: str, files_per_batch: int) -> DataFrame:
+def batch_size(n_files: int, n_batches: int = REPLAY_BATCHES) -> int:
+    """How many files to take at a time, to get through a backlog in `n_batches` if it is small."""
+    return min(max(math.ceil(n_files / n_batches), 1), FILES_PER_BATCH)
+
+
+def watch(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that arrive in `inbox`, as a stream with the declared schema of `table`."""
     reader = spark.readStream.schema(SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
@@ -30,7 +38,7 @@ def replay(
     per_file = min(per_batch, max(per_batch // spark.sparkContext.defaultParallelism, fewest), most)
     rows.write.option("maxRecordsPerFile", per_file).parquet(inbox)
     n_files = len(files.find(spark, inbox, "*.parquet"))
-    return watch(spark, inbox, table, max(math.ceil(n_files / n_batches), 1))
+    return watch(spark, inbox, table, batch_size(n_files, n_batches))
 
 
 def run_batches(

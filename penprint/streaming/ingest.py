@@ -7,9 +7,8 @@ from penprint.session import run_together
 from penprint.sources import exports
 from penprint.sources.store import Table
 from penprint.sources.workspace import materialize
-from penprint.streaming.batches import run_batches
+from penprint.streaming.batches import FILES_PER_BATCH, run_batches
 
-FILES_PER_BATCH = 10_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
