@@ -114,5 +114,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if job := arguments.pop("job"):
         job(SparkSession.getActiveSession() or start_session(), **arguments).show()
     else:
-        for name, analysis in ANALYSES.items():
-            print(f"{name:30}{analysis.__doc__}")
+        print("\n".join(f"{name:30}{analysis.__doc__}" for name, analysis in ANALYSES.items()))

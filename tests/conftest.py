@@ -9,9 +9,10 @@ from penprint.jobs.training import train_word_models
 from penprint.models.saved import load_model
 from penprint.plans import inputs
 from penprint.session import start_session
-from penprint.sources import files
 from tests import archives
 
+pytest_plugins = ["tests.side_by_side"]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -40,8 +41,9 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return archives.write_archive(tmp_path_factory.mktemp("empty"))
+def data_dirs(sample_dir, awkward_dir, tmp_path_factory):
+    empty_dir = archives.write_archive(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture
@@ -58,27 +60,6 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
-@pytest.fixture
-def stop_once(monkeypatch):
-    """Make the first write to a matching table version stop just before, or after, it counts."""
-    publish = files.publish_text
-
-    def arm(table, version, after=False):
-        pending = [f"/{table}/{version:012d}-"]
-
-        def publish_or_stop(spark, path, text):
-            is_hit = pending and pending[0] in path
-            if after or not is_hit:
-                publish(spark, path, text)
-            if is_hit:
-                pending.clear()
-                raise InterruptedError("stopped for the test")
-
-        monkeypatch.setattr(files, "publish_text", publish_or_stop)
-
-    return arm
-
-
 @pytest.fixture(scope="session")
 def textbook(spark):
     """The worked example of Manning, Raghavan and Schütze, Information Retrieval, chapter 13."""

@@ -1,7 +1,5 @@
 """Every analysis that SQL can state gives the same rows as its statement does in DuckDB."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from penprint.plans import (
@@ -97,26 +95,9 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """Start all selected comparisons on a few threads; on small inputs they mostly wait."""
-
-    def compare(analysis, data_dir):
-        assert_matches_sql(analysis(spark, data_dir), STATEMENTS[analysis], data_dir)
-
-    items = request.session.items
-    selected = [item.callspec.params for item in items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["analysis"], case["archive"]): pool.submit(
-            compare, case["analysis"], request.getfixturevalue(case["archive"])
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("archive", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("archive", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("analysis", STATEMENTS, ids=lambda analysis: analysis.__name__)
-def test_same_rows_as_sql(comparisons, analysis, archive):
-    comparisons[analysis, archive].result()
+def test_same_rows_as_sql(spark, data_dirs, analysis, archive):
+    data_dir = data_dirs[archive]
+    assert_matches_sql(analysis(spark, data_dir), STATEMENTS[analysis], data_dir)

@@ -23,6 +23,7 @@ def test_textbook_posterior_from_the_saved_model(spark, tmp_path, textbook, prio
     assert (verdict.n_known, verdict.predict_label) == (5, p_true > 0.5)
 
 
+@pytest.mark.side_by_side
 def test_textbook_likelihoods(textbook):
     model = NaiveBayes.fit(textbook.training, Preparation.raw())
     likelihoods = {term: rest for term, *rest in rows_of(model.likelihoods())}
@@ -35,6 +36,7 @@ def test_a_class_without_documents_still_exists(textbook):
     assert {p for (p,) in rows_of(model.likelihoods(), "p_given_false")} == {1 / 4}
 
 
+@pytest.mark.side_by_side
 def test_thousands_of_classes(spark):
     documents = spark.range(2_000).selectExpr("id", "id AS label", "concat('all w', id) AS text")
     model = MulticlassBayes.fit(documents, Preparation.raw(), distinct_labels(documents))
@@ -48,9 +50,10 @@ def test_a_table_is_not_mistaken_for_a_model(spark, tmp_path):
         load_model(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("archive", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_comparison_of_preparations(spark, request, archive):
-    data_dir = request.getfixturevalue(archive)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("archive", ["sample", "awkward", "empty"])
+def test_comparison_of_preparations(spark, data_dirs, archive):
+    data_dir = data_dirs[archive]
     stop_words = set(inputs.stop_words(spark, data_dir))
     tweets = inputs.split_tweets(spark, data_dir).collect()
 

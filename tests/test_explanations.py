@@ -55,9 +55,9 @@ class Archive:
         return by_case
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
-def archive(spark, request):
-    return Archive(spark, request.getfixturevalue(request.param))
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def archive(spark, data_dirs, request):
+    return Archive(spark, data_dirs[request.param])
 
 
 def keeping(text, kept):
@@ -185,6 +185,7 @@ def assert_variants_score_like_texts(spark, model, texts):
     assert quick == pytest.approx(plain, rel=1e-9)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", ["bayes", "lasso", "boosted_trees", "svm"])
 def test_shared_fragments_score_like_whole_variants(spark, sample_dir, sample_models, name):
     words = list(sample_models["boosted_trees"].term_ids)[:30]
@@ -208,6 +209,7 @@ def assert_fits_its_variants(model, texts, found):
         assert loss <= fit(by_hand.choose_one_by_one(fit, len(features), 6))[2] + 1e-9
 
 
+@pytest.mark.side_by_side
 def test_word_models_are_fitted_and_explained_alike_in_every_run(
     spark, sample_dir, sample_features, sample_models
 ):
@@ -225,6 +227,7 @@ def test_word_models_are_fitted_and_explained_alike_in_every_run(
     assert_fits_its_variants(trees, test.where(test.tweet_id.isin(first[:4])), correct)
 
 
+@pytest.mark.side_by_side
 def test_a_model_of_word_pairs_is_explained_from_whole_texts(spark, textbook):
     model = NaiveBayes.fit(textbook.training, Preparation.stemmed([]))
     assert_variants_score_like_texts(spark, model, ["Tokyo x Japan y Chinese Macao"])
@@ -232,6 +235,7 @@ def test_a_model_of_word_pairs_is_explained_from_whole_texts(spark, textbook):
         reports.removal_effects(model, textbook.unseen, "id")
 
 
+@pytest.mark.side_by_side
 def test_textbook_explanation(textbook):
     model = NaiveBayes.fit(textbook.training, Preparation.raw())
     every_subset = Sampling(exhaustive=True)
@@ -242,6 +246,7 @@ def test_textbook_explanation(textbook):
     assert rows[0][-3:] == pytest.approx((0.518061, 0.539400, 0.988456), abs=1e-6)
 
 
+@pytest.mark.side_by_side
 def test_an_explanation_does_not_depend_on_the_other_texts(spark, sample_dir, sample_models):
     texts = spark.createDataFrame(run_sql(REQUESTED, sample_dir)[1], "id long, text string")
     together = explainer.explain(sample_models["svm"], texts, "id").where("id % 2 = 0")

@@ -14,7 +14,7 @@ from penprint.operators.term_table import TermTable
 from penprint.plans import bayes, bayes_sql, corpus_sql, estimates, matrices, matrices_sql
 from tests.compare import assert_matches_sql, rows_of, run_sql
 
-ARCHIVES = pytest.mark.parametrize("archive", ["sample_dir", "awkward_dir", "empty_dir"])
+ARCHIVES = pytest.mark.parametrize("archive", ["sample", "awkward", "empty"])
 
 
 def split_order(ids):
@@ -108,9 +108,10 @@ def test_results_hold_when_nothing_fits_a_broadcast(
     assert_matches_sql(analysis(spark, sample_dir), statement, sample_dir)
 
 
+@pytest.mark.side_by_side
 @ARCHIVES
-def test_vocabulary_estimates_by_author(spark, request, archive):
-    data_dir = request.getfixturevalue(archive)
+def test_vocabulary_estimates_by_author(spark, data_dirs, archive):
+    data_dir = data_dirs[archive]
     statement = f"""
         SELECT handle, count(DISTINCT tweet_id), count(word), count(DISTINCT word)
         FROM tweets LEFT JOIN ({corpus_sql.TWEET_WORD_TABLE}) USING (tweet_id) GROUP BY handle"""
@@ -121,9 +122,10 @@ def test_vocabulary_estimates_by_author(spark, request, archive):
         assert [n_tweets, n_words, pytest.approx(estimate, rel=0.04)] == exact[author]
 
 
+@pytest.mark.side_by_side
 @ARCHIVES
-def test_overlap_estimates(spark, request, archive):
-    data_dir = request.getfixturevalue(archive)
+def test_overlap_estimates(spark, data_dirs, archive):
+    data_dir = data_dirs[archive]
     sides = Counter(row[1] for row in run_sql(matrices_sql.TRAIN_TEST_SPLIT, data_dir)[1])
     ((n_train, n_test, *found),) = rows_of(estimates.approx_vocabulary_overlap(spark, data_dir))
     assert (n_train, n_test) == (sides[True], sides[False])
@@ -131,6 +133,7 @@ def test_overlap_estimates(spark, request, archive):
     assert found == pytest.approx(exact, rel=0.03)
 
 
+@pytest.mark.side_by_side
 def test_estimates_beyond_the_size_of_a_sketch(spark):
     texts = spark.range(700_000).selectExpr("id < 400000 is_train", "string(id % 500000) text")
     overlap = sketches.vocabulary_overlap(texts, Preparation.tweet_words()).first()
@@ -147,14 +150,16 @@ def assert_frequent_terms_within_bounds(found, counts):
         assert counts[term] >= n_total / 10_000 >= abs(estimate - counts[term])
 
 
+@pytest.mark.side_by_side
 @ARCHIVES
-def test_frequent_bigrams(spark, request, archive):
-    data_dir = request.getfixturevalue(archive)
+def test_frequent_bigrams(spark, data_dirs, archive):
+    data_dir = data_dirs[archive]
     statement = f"SELECT term, sum(n) FROM ({matrices_sql.BIGRAM_MATRIX}) GROUP BY term"
     found = rows_of(estimates.approx_frequent_bigrams(spark, data_dir))
     assert_frequent_terms_within_bounds(found, dict(run_sql(statement, data_dir)[1]))
 
 
+@pytest.mark.side_by_side
 def test_frequent_terms_survive_a_flood_of_rare_ones(spark):
     number = F.when(F.col("id") < 90_000, F.floor(F.sqrt("id"))).otherwise(F.col("id"))
     texts = spark.range(900_000, numPartitions=3).select(number.cast("string").alias("text"))
@@ -163,9 +168,10 @@ def test_frequent_terms_survive_a_flood_of_rare_ones(spark):
     assert_frequent_terms_within_bounds(found, counts)
 
 
+@pytest.mark.side_by_side
 @ARCHIVES
-def test_length_quantiles(spark, request, archive):
-    data_dir = request.getfixturevalue(archive)
+def test_length_quantiles(spark, data_dirs, archive):
+    data_dir = data_dirs[archive]
     statement = f"SELECT author, list(n_tokens) FROM ({corpus_sql.CORPUS_SUMMARY}) GROUP BY author"
     by_author = dict(run_sql(statement, data_dir)[1])
     found = rows_of(estimates.approx_length_quantiles(spark, data_dir))

@@ -1,5 +1,8 @@
 """Jobs that are stopped and run again end up with the same tables as jobs that ran through."""
 
+from functools import partial
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,92 +11,113 @@ from penprint.jobs.training import classify_exports
 from penprint.models.saved import load_model
 from penprint.plans import bayes_sql, inputs, live_sql, loading_sql
 from penprint.plans.inputs import TARGET_AUTHOR
+from penprint.sources import files
 from penprint.sources.store import Table
 from penprint.sources.tables import read_table
+from penprint.sources.workspace import new_folder
 from penprint.streaming import current, ingest, monitors
 from penprint.streaming.batches import replay, watch
 from tests.archives import delivery, write_rows
 from tests.compare import assert_matches_sql, rows_of
 
+pytestmark = pytest.mark.side_by_side
+
 UNIDENTIFIED = "SELECT DISTINCT * FROM tweet_feed WHERE tweet_id IS NULL"
 
 
-def resumed(job):
-    with pytest.raises((InterruptedError, StreamingQueryException), match="stopped for the test"):
-        job()
-    return job()
+class Run:
+    """An output folder, in which jobs are stopped once and started again."""
+
+    def __init__(self, spark, stops):
+        self.output = new_folder(spark, "resumed")
+        self.stops = stops
+
+    def resumed(self, job, table, version, after=False):
+        """Stop `job` just before, or after, a version of a table counts; then run it through."""
+        self.stops[f"{self.output}/{table}/{version:012d}"] = after
+        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped on purpose"):
+            job(self.output)
+        return job(self.output)
 
 
-@pytest.fixture
-def output(tmp_path):
-    return f"{tmp_path}/output"
+@pytest.fixture(scope="module")
+def new_run(spark):
+    publish, stops = files.publish_text, {}
 
+    def publish_or_stop(session, path, text):
+        stop_after = stops.pop(path.rsplit("-", 2)[0], None)
+        if stop_after is not False:
+            publish(session, path, text)
+        if stop_after is not None:
+            raise InterruptedError("stopped on purpose")
 
-@pytest.fixture
-def feed(spark, awkward_dir, tmp_path):
-    return replay(spark, awkward_dir, "tweet_feed", f"{tmp_path}/inbox")
+    with patch.object(files, "publish_text", publish_or_stop):
+        yield partial(Run, spark, stops)
 
 
-def test_classifying_exports(spark, awkward_dir, output, stop_once):
-    exports = inputs.export_folder(spark, awkward_dir)
+@pytest.fixture(scope="module")
+def stream_of(spark, awkward_dir):
+    return lambda table: replay(spark, awkward_dir, table, new_folder(spark, "inbox"))
+
+
+def test_classifying_exports(spark, awkward_dir, new_run):
+    run, exports = new_run(), inputs.export_folder(spark, awkward_dir)
     stop_words = inputs.stop_words(spark, awkward_dir)
-    stop_once("predictions", 0)
-    resumed(lambda: classify_exports(spark, exports, output, TARGET_AUTHOR, stop_words))
+    job = partial(classify_exports, spark, exports, target=TARGET_AUTHOR, stop_words=stop_words)
+    run.resumed(job, "predictions", 0)
     expected = {
         "clean_tweets": loading_sql.CLEAN_EXPORTED_TWEETS,
         "problems": loading_sql.EXPORT_PROBLEMS,
     }
     for name, statement in expected.items():
-        assert_matches_sql(Table(spark, f"{output}/{name}").read(), statement, awkward_dir)
-    accuracy = Table(spark, f"{output}/accuracy").read().select("accuracy")
+        assert_matches_sql(Table(spark, f"{run.output}/{name}").read(), statement, awkward_dir)
+    accuracy = Table(spark, f"{run.output}/accuracy").read().select("accuracy")
     statement = f"SELECT DISTINCT accuracy FROM ({bayes_sql.EXPORT_PREDICTIONS})"
     assert_matches_sql(accuracy, statement, awkward_dir)
 
 
-def test_merging_feeds_again_and_out_of_order(spark, awkward_dir, output, stop_once):
-    archive, deliveries = Archive(spark, output), read_table(spark, awkward_dir, "tweet_feed")
-
-    def update(part):
+def test_merging_feeds_again_and_out_of_order(spark, awkward_dir, new_run):
+    def update(condition, output):
+        archive = Archive(spark, output)
         archive.create(read_table(spark, awkward_dir, "tweets"))
         archive.count_terms(inputs.clean_terms(spark, awkward_dir))
-        archive.merge(part)
+        archive.merge(read_table(spark, awkward_dir, "tweet_feed").where(condition))
         archive.refresh_matrix()
+        return archive
 
-    stop_once("tweets", 1)
-    resumed(lambda: update(deliveries.where("minute(received_at) >= 2")))
-    stop_once("author_terms", 2)
-    resumed(lambda: update(deliveries.where("minute(received_at) <= 2")))
+    run = new_run()
+    run.resumed(partial(update, "minute(received_at) >= 2"), "tweets", 1)
+    archive = run.resumed(partial(update, "minute(received_at) <= 2"), "author_terms", 2)
     cells = f"SELECT author, term, n FROM ({loading_sql.REFRESHED_AUTHOR_MATRIX})"
     assert_matches_sql(archive.tweets(), loading_sql.MERGED_TWEETS, awkward_dir)
     assert_matches_sql(archive.matrix(), cells, awkward_dir)
     assert_matches_sql(archive.unidentified(), UNIDENTIFIED, awkward_dir)
 
 
-def test_loading_arriving_exports(spark, awkward_dir, output, stop_once):
-    inbox = inputs.export_folder(spark, awkward_dir)
-    stop_once("problems", 1)
-    loaded = resumed(lambda: ingest.load_arriving_exports(spark, inbox, output, files_per_batch=4))
-    assert_matches_sql(loaded, live_sql.LOADED_EXPORTS, awkward_dir)
-    problems = Table(spark, f"{output}/problems").read()
+def test_loading_arriving_exports(spark, awkward_dir, new_run):
+    run, inbox = new_run(), inputs.export_folder(spark, awkward_dir)
+    job = partial(ingest.load_arriving_exports, spark, inbox, files_per_batch=4)
+    assert_matches_sql(run.resumed(job, "problems", 1), live_sql.LOADED_EXPORTS, awkward_dir)
+    problems = Table(spark, f"{run.output}/problems").read()
     assert_matches_sql(problems, loading_sql.EXPORT_PROBLEMS, awkward_dir)
 
 
-def test_tracking_latest_tweets(spark, awkward_dir, feed, output, stop_once):
-    stop_once("tweets", 1, after=True)
-    latest = resumed(lambda: current.track_latest_tweets(feed, output))
+def test_tracking_latest_tweets(spark, awkward_dir, new_run, stream_of):
+    run, job = new_run(), partial(current.track_latest_tweets, stream_of("tweet_feed"))
+    latest = run.resumed(job, "tweets", 1, after=True)
     assert_matches_sql(latest, live_sql.LATEST_TWEETS, awkward_dir)
-    assert_matches_sql(Table(spark, f"{output}/unidentified").read(), UNIDENTIFIED, awkward_dir)
+    assert_matches_sql(Table(spark, f"{run.output}/unidentified").read(), UNIDENTIFIED, awkward_dir)
 
 
 @pytest.mark.parametrize("after", [False, True])
-def test_tracking_activity(awkward_dir, feed, output, stop_once, after):
-    stop_once("activity", 1, after)
-    activity = resumed(lambda: current.track_activity(feed, output))
+def test_tracking_activity(awkward_dir, new_run, stream_of, after):
+    job = partial(current.track_activity, stream_of("tweet_feed"))
+    activity = new_run().resumed(job, "activity", 1, after)
     assert_matches_sql(activity, live_sql.FEED_ACTIVITY_BY_DATE, awkward_dir)
 
 
-def test_a_later_version_moves_a_tweet_and_an_older_one_does_not(spark, tmp_path, output):
-    (inbox := tmp_path / "inbox").mkdir()
+def test_a_later_version_moves_a_tweet_and_an_older_one_does_not(spark, tmp_path_factory):
+    inbox, output = tmp_path_factory.mktemp("inbox"), new_folder(spark, "activity")
     versions = [
         (delivery(1, 10, 7, handle="ann", text="one"), [("ann", 1.0)]),
         (delivery(2, 20, 7, handle=None, text="now two"), [(None, 2.0)]),
@@ -101,38 +125,37 @@ def test_a_later_version_moves_a_tweet_and_an_older_one_does_not(spark, tmp_path
     ]
     for number, (version, expected) in enumerate(versions):
         write_rows(inbox / f"{number}.parquet", "tweet_feed", [version])
-        activity = current.track_activity(watch(spark, str(inbox), "tweet_feed", 1), output)
+        activity = current.track_activity(watch(spark, str(inbox), "tweet_feed"), output)
         assert rows_of(activity, "author", "avg_words") == expected
 
 
 @pytest.mark.parametrize("after", [False, True])
-def test_reporting_keywords(spark, awkward_dir, feed, output, stop_once, after):
+def test_reporting_keywords(spark, awkward_dir, new_run, stream_of, after):
     watchlist = read_table(spark, awkward_dir, "keyword_patterns")
-    stop_once("keyword_contexts", 1, after)
-    hits = resumed(lambda: monitors.report_keywords(feed, watchlist, output))
+    job = partial(monitors.report_keywords, stream_of("tweet_feed"), watchlist)
+    hits = new_run().resumed(job, "keyword_contexts", 1, after)
     assert_matches_sql(hits, live_sql.FEED_KEYWORD_CONTEXTS, awkward_dir)
 
 
 @pytest.mark.parametrize("after", [False, True])
-def test_tracking_daily_terms(spark, awkward_dir, tmp_path, output, stop_once, after):
-    tweets = replay(spark, awkward_dir, "tweets", f"{tmp_path}/inbox")
+def test_tracking_daily_terms(spark, awkward_dir, new_run, stream_of, after):
     clean = inputs.clean_terms(spark, awkward_dir)
-    stop_once("daily_terms", 1, after)
-    ranking = resumed(lambda: monitors.track_daily_terms(tweets, clean, output))
+    job = partial(monitors.track_daily_terms, stream_of("tweets"), clean)
+    ranking = new_run().resumed(job, "daily_terms", 1, after)
     assert_matches_sql(ranking, live_sql.DAILY_TOP_TERMS, awkward_dir)
 
 
-def test_scoring_the_feed(spark, awkward_dir, feed, output, stop_once):
-    model_path = inputs.saved_author_model(spark, awkward_dir, output)
-    stop_once("scores", 1, after=True)
-    scores = resumed(lambda: monitors.score_feed(feed, model_path, TARGET_AUTHOR, output))
+def test_scoring_the_feed(spark, awkward_dir, new_run, stream_of):
+    model_path = inputs.saved_author_model(spark, awkward_dir, new_folder(spark, "model"))
+    job = partial(monitors.score_feed, stream_of("tweet_feed"), model_path, TARGET_AUTHOR)
+    scores = new_run().resumed(job, "scores", 1, after=True)
     assert_matches_sql(scores, live_sql.FEED_SCORES, awkward_dir)
 
 
-def test_learning_from_the_feed(spark, awkward_dir, feed, output, stop_once):
-    model_path = inputs.saved_author_model(spark, awkward_dir, output)
+def test_learning_from_the_feed(spark, awkward_dir, new_run, stream_of):
+    model_path = inputs.saved_author_model(spark, awkward_dir, new_folder(spark, "model"))
     known = read_table(spark, awkward_dir, "tweets").select("tweet_id")
-    stop_once("model", 2, after=True)
-    model = resumed(lambda: current.keep_learning(feed, model_path, known, TARGET_AUTHOR, output))
+    job = partial(current.keep_learning, stream_of("tweet_feed"), model_path, known, TARGET_AUTHOR)
+    model = new_run().resumed(job, "model", 2, after=True)
     assert_matches_sql(model.likelihoods(), live_sql.UPDATED_MODEL, awkward_dir)
     assert_matches_sql(load_model(spark, model_path).likelihoods(), bayes_sql.MODEL, awkward_dir)

@@ -114,9 +114,10 @@ def test_stems(pairs):
     assert [stem(word) for word in words[::2]] == words[1::2]
 
 
-@pytest.mark.parametrize("archive", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_stemmed_matrix(spark, request, archive):
-    data_dir = request.getfixturevalue(archive)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("archive", ["sample", "awkward", "empty"])
+def test_stemmed_matrix(spark, data_dirs, archive):
+    data_dir = data_dirs[archive]
     dropped, expected = {"will", *inputs.stop_words(spark, data_dir)}, []
     for tweet_id, text in rows_of(inputs.tweets(spark, data_dir), "tweet_id", "text"):
         lowered = [token.lower() for token in by_hand.full_tokens(text)]

@@ -80,9 +80,10 @@ def results(spark, sample_dir):
     return {analysis: frame.toPandas() for analysis, frame in zip(analyses, frames)}
 
 
-@pytest.mark.parametrize("archive", ["sample_dir", "awkward_dir"])
-def test_lasso_reaches_the_minimum_at_every_step(spark, request, archive):
-    data_dir = request.getfixturevalue(archive)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("archive", ["sample", "awkward"])
+def test_lasso_reaches_the_minimum_at_every_step(spark, data_dirs, archive):
+    data_dir = data_dirs[archive]
     _, words, counts, labels = dense_side(data_dir, is_train=True)
     design, n = np.column_stack([counts, np.ones(len(counts))]), len(counts)
     spreads = design.std(axis=0, ddof=1)
@@ -106,9 +107,10 @@ def test_lasso_reaches_the_minimum_at_every_step(spark, request, archive):
         assert step > 1 or not found[:-1].any()
 
 
-@pytest.mark.parametrize("archive", ["sample_dir", "awkward_dir"])
-def test_svm_is_within_its_tolerance_of_the_minimum(spark, request, archive):
-    data_dir = request.getfixturevalue(archive)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("archive", ["sample", "awkward"])
+def test_svm_is_within_its_tolerance_of_the_minimum(spark, data_dirs, archive):
+    data_dir = data_dirs[archive]
     _, words, counts, labels = dense_side(data_dir, is_train=True)
     design, signs = np.column_stack([counts, np.ones(len(counts))]), np.where(labels, 1, -1)
     is_penalised = np.arange(len(words) + 1) < len(words)
@@ -232,6 +234,7 @@ def test_rare_words_share_weights_beyond_the_limit(sample_features, monkeypatch)
     assert report.accuracy > report.majority_share
 
 
+@pytest.mark.side_by_side
 def test_trees_can_ask_how_often_a_word_occurs(spark):
     rows = [(i, True, i % 4 >= 2, "very " * (i % 4 + 1)) for i in range(200)]
     documents = spark.createDataFrame(rows, "id long, is_train boolean, label boolean, text string")
