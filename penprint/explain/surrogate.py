@@ -61,6 +61,6 @@ def fit_surrogate(
     present = masks[:, chosen] - means
     gram = (present.T * weights) @ present + RIDGE_PENALTY * np.eye(len(chosen))
     coefficients = np.linalg.solve(gram, present.T @ (weights * centred))
-    coefficients[np.abs(coefficients) < NEGLIGIBLE] = 0.0
     r2 = 1 - weights @ (centred - present @ coefficients) ** 2 / (weights @ centred**2)
-    return Surrogate(chosen, coefficients, mean - means @ coefficients, r2)
+    shown = np.where(np.abs(coefficients) < NEGLIGIBLE, 0.0, coefficients)
+    return Surrogate(chosen, shown, mean - means @ coefficients, r2)

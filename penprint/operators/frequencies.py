@@ -9,6 +9,7 @@ from penprint.functions.arrays import count_terms
 from penprint.functions.preparation import Preparation
 from penprint.operators.numbering import number_rows
 from penprint.operators.ranking import top_per_group, top_rows
+from penprint.operators.term_table import TermTable
 from penprint.sources.workspace import materialize
 
 _SMALLEST_WEIGHT = 1e-12
@@ -37,6 +38,11 @@ def term_and_document_counts(
     )
 
 
+def term_totals(cells: DataFrame) -> DataFrame:
+    """Each term's count `n` over all rows of a matrix."""
+    return cells.groupBy("term").agg(F.sum("n").alias("n"))
+
+
 def remove_stop_words(terms: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Drop the rows whose `term` is a `word` of a stop list of any size."""
     return terms.join(stop_words, terms["term"] == stop_words["word"], "left_anti")
@@ -71,8 +77,8 @@ def overused_terms(counts: DataFrame, group: str, min_count: int) -> DataFrame:
     how far the highest rate exceeds the mean over all groups.
     """
     counts = materialize(counts)
-    totals = counts.groupBy("term").agg(F.sum("n").alias("n_total"))
-    frequent = counts.join(totals.where(F.col("n_total") >= min_count), "term", "left_semi")
+    totals = materialize(term_totals(counts).where(F.col("n") >= min_count))
+    frequent = TermTable(totals).restrict(counts)
     sizes = materialize(frequent.groupBy(group).agg(F.sum("n").alias("_size")))
     rates = frequent.join(sizes, group).withColumn("rate", F.col("n") / F.col("_size"))
     leaders = rates.groupBy("term").agg(

@@ -103,24 +103,23 @@ def documents_with_terms(
 
 
 def dense_block(
-    documents: DataFrame, preparation: Preparation, row_keys: DataFrame, n_rows: int, n_columns: int
+    cells: DataFrame, row_keys: DataFrame, totals: DataFrame, n_rows: int, n_columns: int
 ) -> DataFrame:
-    """The top left corner of a matrix with its zeros: row_num, the key, col_num, term and n.
+    """The top left corner of a matrix with its zeros: the key, term, row_num, col_num and n.
 
-    `row_keys` has one column, with the distinct keys that group the documents into matrix rows.
-    Rows are ordered by key, and columns by their count in the whole matrix.
+    Rows follow the order of `row_keys`, which has one column of distinct keys. Columns follow
+    `totals`, each term's count `n` in the whole matrix. Only the shown rows' cells are computed.
     """
     ((key, key_type),) = row_keys.dtypes
     first_keys = [row[0] for row in row_keys.orderBy(key).take(n_rows)]
-    columns = frequencies.top_terms(frequencies.term_counts(documents, preparation), n_columns)
-    corner = columns.select(
+    corner = frequencies.top_terms(totals, n_columns).select(
         F.posexplode(literal_array(first_keys, key_type)).alias("row_num", key),
         F.col("rank").alias("col_num"),
         "term",
     )
-    shown = documents.where(F.col(key).isin(first_keys))
-    cells = corner.join(frequencies.term_counts(shown, preparation, [key]), [key, "term"], "left")
-    return cells.withColumn("row_num", F.col("row_num") + 1).fillna(0, "n")
+    shown = cells.where(F.col(key).isin(first_keys)).select(key, "term", "n")
+    block = corner.join(shown, [key, "term"], "left")
+    return block.withColumn("row_num", F.col("row_num") + 1).fillna(0, "n")
 
 
 def shapes(

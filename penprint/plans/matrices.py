@@ -54,7 +54,7 @@ def dtm_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matrix without links, punctuation and stop words, written with its vocabulary."""
     folder, clean = new_folder(spark, "clean-matrix"), inputs.clean_terms(spark, data_dir)
     cells = write_table(_cells(spark, data_dir, clean), f"{folder}/cells")
-    write_table(cells.groupBy("term").agg(F.sum("n").alias("n")), f"{folder}/vocabulary")
+    write_table(frequencies.term_totals(cells), f"{folder}/vocabulary")
     return cells
 
 
@@ -70,11 +70,19 @@ def dtm_block(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = read_table(spark, data_dir, "tweets").select("tweet_id")
 
     def of_tweets(preparation: Preparation, n_columns: int) -> DataFrame:
-        block = matrix.dense_block(tweets, preparation, ids, 10, n_columns)
+        cells = matrix.document_terms(tweets, preparation, ["tweet_id"])
+        totals = frequencies.term_counts(tweets, preparation)
+        block = matrix.dense_block(cells, ids, totals, 10, n_columns)
         return block.withColumn("row_name", document_name(F.col("row_num"))).drop("tweet_id")
 
     clean = inputs.clean_terms(spark, data_dir)
-    of_authors = matrix.dense_block(authored, clean, _authors(spark, data_dir), 2, 10)
+    of_authors = matrix.dense_block(
+        frequencies.term_counts(authored, clean, ["author"]),
+        _authors(spark, data_dir),
+        frequencies.term_counts(authored, clean),
+        n_rows=2,
+        n_columns=10,
+    )
     blocks = {
         "raw": of_tweets(Preparation.raw(), 10),
         "bigrams": of_tweets(Preparation.bigrams(), 20),
@@ -176,6 +184,14 @@ def dtm_shared_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("tweet_id", F.col("term").alias("word"), "is_train", "n")
 
 
+def dtm_shared_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense corner of the word models' training matrix: six tweets by six words."""
+    cells = materialize(_shared_cells(spark, data_dir).where("is_train"))
+    totals = frequencies.term_totals(cells)
+    block = matrix.dense_block(cells, cells.select("tweet_id").distinct(), totals, 6, 6)
+    return block.select("row_num", "col_num", "tweet_id", F.col("term").alias("word"), "n")
+
+
 def tweets_kept_in_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled tweets that still have a word once the matrix is cut to the shared words."""
     documents, words, shared = _shared_words(spark, data_dir)

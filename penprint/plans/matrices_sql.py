@@ -144,3 +144,9 @@ UNION ALL {_shape("clean", CLEAN_MATRIX, "tweet_id", "tweets")}
 UNION ALL {_shape("by_author", AUTHOR_MATRIX, "author", _AUTHORS)}
 UNION ALL {_shape("shared_train", f"{_SHARED_CELLS} WHERE is_train", "tweet_id")}
 UNION ALL {_shape("shared_test", f"{_SHARED_CELLS} WHERE NOT is_train", "tweet_id")}"""
+
+_TRAINING_CELLS = f"{_SHARED_CELLS} WHERE is_train"
+_TRAINING_ROWS = f"(SELECT DISTINCT tweet_id FROM ({_TRAINING_CELLS}))"
+SHARED_WORD_BLOCK = f"""
+SELECT row_num, col_num, row_name AS tweet_id, term AS word, n
+FROM ({_block("shared", _TRAINING_CELLS, "tweet_id", _TRAINING_ROWS, "tweet_id", (6, 6))})"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from penprint.functions.arrays import literal_array
 from penprint.operators.numbering import running_total_in_groups
 from penprint.sources import files
+from penprint.sources.workspace import materialize
 
 # The declared schema: the header names of an export and their types.
 EXPORT_SCHEMA = {
@@ -37,6 +38,7 @@ WHOLE_FILE_BYTES = 64 << 20
 
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 _FILE_NUMBER = r"(?:^|_)(-?\d+)\.csv\z"
+# A record runs to a line end outside quotes. A field follows a comma; group 1 is its content.
 _RECORD = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n))++'
 _FIELD = r',"?+((?<=")(?:[^"]+|"")*+|[^,]*)[^,]*'
 _SPELLINGS = {
@@ -116,13 +118,14 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
         return running_total_in_groups(rows, ["file_name"], block, ["line_id"], amount, name)
 
     n_quotes = F.regexp_count(line, F.lit('"'))
-    lines = running(lines.withColumn("line_id", F.monotonically_increasing_id()), n_quotes, "seen")
+    lines = lines.select("file_name", block, F.monotonically_increasing_id().alias("line_id"), line)
+    lines = materialize(running(lines, n_quotes, "seen"))
     continues = (F.col("seen") - n_quotes) % 2 == 1
     lines = running(lines.where(continues | ~line.isin("", "\r")), (~continues).cast("int"), "nth")
     in_order = F.sort_array(F.collect_list(F.struct(block, "line_id", line)))["value"]
-    records = lines.groupBy("file_name", (F.col("nth") - 1).alias("record_num")).agg(
-        F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
-    )
+    record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
+    record_num = (F.col("nth") - 1).alias("record_num")
+    records = materialize(lines.groupBy("file_name", record_num).agg(record))
     headers = records.where(F.col("record_num") == 0).select(
         "file_name", _fields(F.col("record")).alias("header")
     )

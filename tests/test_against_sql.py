@@ -71,6 +71,7 @@ STATEMENTS = {
     matrices.dtm_aligned_test: matrices_sql.ALIGNED_TEST_MATRIX,
     matrices.features_match: matrices_sql.FEATURES_MATCH,
     matrices.dtm_shared_words: matrices_sql.SHARED_WORD_MATRIX,
+    matrices.dtm_shared_block: matrices_sql.SHARED_WORD_BLOCK,
     matrices.tweets_kept_in_matrix: matrices_sql.TWEETS_KEPT_IN_MATRIX,
     matrices.sparse_vectors: matrices_sql.SPARSE_VECTORS,
     bayes.bayes_fit: bayes_sql.MODEL,

@@ -263,6 +263,13 @@ def test_selection_equals_refitting_for_every_candidate():
     assert found.coefficients == pytest.approx(fit(found.chosen)[0])
 
 
+def test_negligible_weights_are_shown_as_zero_but_still_explain():
+    masks = Sampling(exhaustive=True).masks(1, 4)
+    found = fit_surrogate(masks, masks.sum(axis=1) * 6e-10, np.sqrt(masks.mean(axis=1)), 6)
+    assert not found.coefficients.any()
+    assert found.r2 == pytest.approx(1, abs=1e-3)
+
+
 def test_all_sizes_and_then_all_subsets_are_equally_likely():
     subsets = Sampling(n_variants=90_000).masks(-7, 3) @ [1, 2, 4]
     shares = np.bincount(subsets) / len(subsets)
