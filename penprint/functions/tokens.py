@@ -25,6 +25,7 @@ _TWEET_NOISE = (
     r"|\p{P})"
 )
 
+# A sentence runs on over words, inner spaces, and end signs that no space or tab follows.
 _SENTENCE_END = r"""[.!?]++["')”’]*+"""
 _INNER_SPACE = rf"[\p{{Z}}\t\x0B\f]++(?=[^{SPACE}])"
 _SENTENCE = (
@@ -45,6 +46,7 @@ def lower_case(text: Column | str) -> Column:
 
 def full_tokens(text: Column | str) -> Column:
     """Links, words, #tags, @mentions and single signs, with their case kept."""
+    # Taking the next space along spares the scan a failed attempt per token.
     return _matches(text, f"({_TOKEN}) ?", 1)
 
 
@@ -53,10 +55,14 @@ def lower_tokens(text: Column | str, drop_links: bool, drop_punctuation: bool) -
     # Only a capital sigma's lower case depends on what follows, so its tokens are set apart first.
     set_apart = F.when(F.contains(text, F.lit("Σ")), F.array_join(full_tokens(text), " "))
     lowered = lower_case(F.coalesce(set_apart, text))
-    skipped = [_LINK] * drop_links + [_UNDERSCORES] * drop_punctuation
-    sign = rf"[^{SPACE}\p{{P}}]" if drop_punctuation else f"[^{SPACE}]"
-    kept = "|".join([_LINK] * (not drop_links) + [_COMPOUND, sign])
-    found = _matches(lowered, "|".join([*skipped, f"({kept}) ?"]), 1)
+    skipped, kept = ([_LINK], []) if drop_links else ([], [_LINK])
+    if drop_punctuation:
+        skipped += [_UNDERSCORES]
+        kept += [_COMPOUND, rf"[^{SPACE}\p{{P}}]"]
+    else:
+        kept += [_COMPOUND, f"[^{SPACE}]"]
+    # Skipped tokens match outside of group 1, and so come out as empty strings.
+    found = _matches(lowered, "|".join([*skipped, f"({'|'.join(kept)}) ?"]), 1)
     return F.array_remove(found, "") if skipped else found
 
 

@@ -23,7 +23,7 @@ from tests.archives import AWKWARD_TEXTS
 from tests.compare import assert_same_rows, rows_of
 
 SCRAPS = [*"aZ9___--#@.'’!?\")”,$Σİ東🙂\u0301", *"  \t\n\r\v\xa0\x85\u2028"]
-SCRAPS += ["http://", "HTTPS://", "ab"]
+SCRAPS += ["http://", "HTTPS://", "ab", "\U00010100", "\U00010400"]
 many_texts = st.lists(st.lists(st.sampled_from(SCRAPS), min_size=3).map("".join), min_size=150)
 
 
