@@ -17,8 +17,16 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from penprint.functions.arrays import literal_array
-from penprint.models import blocks
-from penprint.models.blocks import Block, Cells, Sums, TrainingBlocks
+from penprint.models.blocks import (
+    Block,
+    Cells,
+    Sums,
+    TrainingBlocks,
+    needs_shuffle,
+    on_grid,
+    run_starts,
+    training_blocks,
+)
 from penprint.models.features import WordFeatures
 from penprint.models.trees import COUNT_RANGE, BoostedTrees, Tree, add_outputs, questions_of
 
@@ -59,7 +67,7 @@ def _gradient_sums(
     answers = {int(block.columns[i]): block.rows[slice(*block.starts[i : i + 2])] for i in asked}
     n_rows = len(block.labels)
     p = 1 / (1 + np.exp(-add_outputs(finished, start, answers, n_rows)))
-    gradients = blocks.on_grid(np.array([p - block.labels, p * (1 - p)]))
+    gradients = on_grid(np.array([p - block.labels, p * (1 - p)]))
 
     questions = np.repeat(block.columns, np.diff(block.starts))
     parts, first_leaf = [], 0
@@ -71,7 +79,7 @@ def _gradient_sums(
             cell_leaves = leaves[block.rows]
             order = np.argsort(cell_leaves, kind="stable")
             keys = leaf_keys[cell_leaves[order]] + questions[order]
-            starts = blocks.run_starts(keys)
+            starts = run_starts(keys)
             cells = gradients.take(block.rows[order], axis=1)
             parts.append((keys[starts], np.add.reduceat(cells, starts, axis=1)))
         first_leaf += len(leaf_keys)
@@ -92,7 +100,7 @@ def _best_splits(settings: BoostingSettings, least: float, totals: np.ndarray, s
     allowed = np.flatnonzero((whole[1] - yes[1] >= least) & (gains > _SMALLEST_GAIN))
     lots = questions * (np.random.default_rng(settings.seed).integers(1 << 62) | 1)
     ranked = allowed[np.lexsort((lots[allowed], -gains[allowed], leaves[allowed]))]
-    best = ranked[blocks.run_starts(leaves[ranked])]
+    best = ranked[run_starts(leaves[ranked])]
     return keys[best], yes[:, best]
 
 
@@ -125,7 +133,7 @@ class _Grower:
         choose = partial(_best_splits, self.settings, self.least)
         n_leaves = sum(len(tree.splits) + 1 for tree in self.growing)
         most_keys = n_leaves * (self.data.n_columns + self.data.n_blocks)
-        if blocks.needs_shuffle(2, most_keys):
+        if needs_shuffle(2, most_keys):
             # The executors choose the splits, and need the leaves' totals for it beforehand.
             _, totals = self.data.sum(by_leaf, 2, n_leaves * self.data.n_blocks)
             return totals, self.data.sum(by_word, 2, most_keys, partial(choose, totals))
@@ -165,7 +173,7 @@ def fit_boosted_trees(
     # A word too rare to fill a leaf can win no split, so its cells need not be summed.
     n_terms = features.vocabulary.where(F.col("n") * _LARGEST_HESSIAN >= least).count()
     vectors = features.training_vectors()
-    with blocks.training_blocks(vectors, partial(_yes_answers, n_terms)) as data:
+    with training_blocks(vectors, partial(_yes_answers, n_terms)) as data:
         trees = _Grower(data, settings, start, least).grow()
 
     asked = literal_array({question // COUNT_RANGE for question in questions_of(trees)}, "long")

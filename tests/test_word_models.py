@@ -219,6 +219,21 @@ def test_shuffled_passes_give_the_same_trees(sample_features, monkeypatch, confi
     assert fit_boosted_trees(sample_features, settings).trees == expected
 
 
+def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, sample_features, monkeypatch):
+    settings = BoostingSettings(n_trees=2, max_depth=2)
+    one_pass, lost = blocks.TrainingBlocks.sum, []
+    expected = fit_boosted_trees(sample_features, settings).trees
+
+    def lose_cache_first(*arguments):
+        cached = spark.sparkContext._jsc.getPersistentRDDs().values()
+        lost.extend(rdd.unpersist(True) for rdd in cached)
+        return one_pass(*arguments)
+
+    monkeypatch.setattr(blocks.TrainingBlocks, "sum", lose_cache_first)
+    assert fit_boosted_trees(sample_features, settings).trees == expected
+    assert lost
+
+
 def test_shuffled_passes_give_the_same_svm(sample_features, monkeypatch):
     expected = svm.fit_svm(sample_features, tolerance=3).intercept
     monkeypatch.setattr(blocks, "UNSHUFFLED_BYTES", 0)
