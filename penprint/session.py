@@ -1,7 +1,10 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +21,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_overrides_lock = threading.Lock()
+_open_overrides: Counter[tuple[SparkSession, str]] = Counter()
+_own_values: dict[tuple[SparkSession, str], str] = {}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -27,6 +34,25 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a block. The last of several threads to leave puts the old ones back."""
+    with _overrides_lock:
+        for name, value in settings.items():
+            _own_values.setdefault((spark, name), spark.conf.get(name))
+            _open_overrides[spark, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            for name in settings:
+                _open_overrides[spark, name] -= 1
+                if not _open_overrides[spark, name]:
+                    del _open_overrides[spark, name]
+                    spark.conf.set(name, _own_values.pop((spark, name)))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once, so that each fills the cores that the others leave idle."""
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:

@@ -1,6 +1,9 @@
 """File metadata through Hadoop, so that any path Spark can read also works here."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -42,16 +45,21 @@ def reads_little(rows: DataFrame, max_files: int, max_bytes: int) -> bool:
     return 0 < len(paths) < max_files and sum(sizes) < max_bytes
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    return read_bytes(spark, path).decode()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears complete or not at all."""
     file_system, location = _locate(spark, path)
@@ -63,3 +71,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not file_system.rename(unfinished, location):
         raise OSError(f"could not publish {path}")
+
+
+@contextmanager
+def temporary_subfolder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder of a new name below `parent`, and remove that folder when the block ends."""
+    folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)

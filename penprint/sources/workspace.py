@@ -5,10 +5,18 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from penprint.session import overriding
+from penprint.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
 
 _choosing_folder = threading.Lock()
 
@@ -44,3 +52,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Provide a function that writes rows to the shared folder and reads them back.
+
+    A stored table survives the loss of executors, so the shuffles that led to it are released
+    at once. The tables last until the block ends: `materialize` whatever must outlive it.
+    """
+    with files.temporary_subfolder(spark, shared_folder(spark), purpose) as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
+                rows.write.parquet(path)
+            return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+        yield store
