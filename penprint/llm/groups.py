@@ -23,6 +23,9 @@ BLOCK_ROWS = 1024
 BLOCK_BYTES = 4 << 20
 ANCHORS = 8
 _PAIRS_AT_ONCE = 1 << 16
+# A node's draw between 0 and 1. The lowest become anchors and roots. It is the same in all groups,
+# so groups that overlap return mostly the same links.
+_SENIORITY = "(xxhash64(0, node) / pow(2, 64) + 0.5)"
 
 # Given the payload rows of some tiles, the test of whether rows `left[i]` and `right[i]` link.
 # `left` comes in ascending order.
@@ -57,10 +60,10 @@ def link_groups(
     `members` is a stored result of `form_groups`. `payloads` has node, n_bytes, and the
     columns that `matcher` reads.
     """
-    is_anchor = f"pmod(xxhash64(group, node), size) < {ANCHORS}"
+    is_anchor = f"{_SENIORITY} * size < {ANCHORS}"
     blocks = f"if({is_anchor}, sequence(0, n_blocks - 1), array(pmod(hash(node), n_blocks)))"
-    dealt = members.selectExpr("*", f"{is_anchor} AS leads", f"explode({blocks}) AS block")
-    placed = dealt.selectExpr("group", "node", "leads", "block AS a", "block AS b")
+    dealt = members.selectExpr("group", "node", f"explode({blocks}) AS block")
+    placed = dealt.selectExpr("group", "node", "false AS leads", "block AS a", "block AS b")
     within = store(_link_tiles(placed, payloads, matcher))
 
     split = members.where("n_blocks > 1")
@@ -110,7 +113,7 @@ def _link_tiles(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> Dat
         "group", "node", "leads", "a != b AS is_two_sided", "xxhash64(group, a, b) AS tile"
     )
     loaded = tiled.join(payloads, "node").repartition("tile")
-    ordered = loaded.sortWithinPartitions("tile", F.desc("leads"), "node")
+    ordered = loaded.sortWithinPartitions("tile", F.desc("leads"), F.expr(_SENIORITY), "node")
     return ordered.mapInArrow(link, "group long, node long, root long")
 
 
