@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penprint.llm.batches import text_function
-from penprint.llm.rows import annotate
+from penprint.llm.rows import annotate, unwrap, wrap
 from penprint.llm.wu_manber import WindowSearch
 from penprint.sources.workspace import materialize
 
@@ -38,26 +38,21 @@ def find_contamination(
         raise ValueError("a window has at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     first, *others = _parts(items.distinct(), part_bytes)
-    wrapped = documents.select(F.struct("*").alias("document"), "text")
-    searched = annotate(wrapped, _search(first, window), _FOUND)
+    searched = annotate(wrap(documents, "text"), _search(first, window), _FOUND)
     if others:
         more = _hits_by_text(documents.select("text"), others, window)
         joined = searched.join(more, F.sha2("text", 256) == more["digest"], "left")
         searched = joined.withColumns(
             {name: F.expr(f"concat({name}, coalesce(more_{name}, array()))") for name in _FOUND[1:]}
         )
-
-    document = F.col("document").withField("n_words", F.col("n_words"))
-    for name in _FOUND[1:]:
-        document = document.withField(name, F.sort_array(F.array_distinct(F.array_compact(name))))
-    return searched.select(document.alias("document")).select("document.*")
+    tidied = {name: F.sort_array(F.array_distinct(F.array_compact(name))) for name in _FOUND[1:]}
+    return unwrap(searched.withColumns(tidied), *_FOUND)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """The rows of `documents`, unchanged, in which `find_contamination` hits no word."""
-    wrapped = documents.select(F.struct("*").alias("row"), "text")
-    clean = find_contamination(wrapped, benchmark, **settings).where("size(hit_words) = 0")
-    return clean.select("row.*")
+    found = find_contamination(wrap(documents, "text"), benchmark, **settings)
+    return unwrap(found.where("size(hit_words) = 0"))
 
 
 def _parts(items: DataFrame, part_bytes: int) -> list[DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from penprint.llm.batches import fold, folding, ngram_buckets, slices, text_function, to_struct
-from penprint.llm.rows import annotate
+from penprint.llm.rows import annotate, unwrap, wrap
 
 UNDETERMINED = "und"
 BUCKET_BITS = 13
@@ -57,8 +57,7 @@ class LanguageModel:
 
     def drop_rejected(self, documents: DataFrame, **settings) -> DataFrame:
         """The rows of `documents`, unchanged, that `identify` does not reject."""
-        wrapped = documents.select(F.struct("*").alias("row"), "text")
-        return self.identify(wrapped, **settings).where("NOT rejected").select("row.*")
+        return unwrap(self.identify(wrap(documents, "text"), **settings).where("NOT rejected"))
 
     def _judge(self, texts: pa.Array, margin: float) -> pa.Array:
         counts = _count(texts)
@@ -67,7 +66,7 @@ class LanguageModel:
         nearest = np.where(texts.is_valid(), cosines.argmax(axis=1), len(self.languages))
         scores = cosines.max(axis=1).astype(float).clip(0, 1)
         sizes = counts.sum(axis=1)
-        typical = np.sqrt(sizes / np.maximum(sizes + np.append(self.noise, 0)[nearest], 1))
+        typical = np.sqrt(sizes / (sizes + np.append(self.noise, np.inf)[nearest]))
         return to_struct(
             lang=pa.array([*self.languages, UNDETERMINED]).take(nearest),
             score=scores,

@@ -18,7 +18,7 @@ from penprint.llm.batches import GOLDEN, offsets_of
 from penprint.llm.copies import DIGEST, elect_survivors, fold_copies, keyed_texts, same_document
 from penprint.llm.edit_distance import within_edits
 from penprint.llm.groups import form_groups, link_groups
-from penprint.llm.rows import bind
+from penprint.llm.rows import annotate, bind, unwrap, wrap
 from penprint.sources.workspace import Store, materialize, scratch_tables
 
 # Lines whose lengths lie in the same run of this many share one layout of segments.
@@ -54,13 +54,9 @@ def remove_repeated_lines(
         by_document = later.groupBy("place.doc_id", "place.text_hash")
         repeats = materialize(by_document.agg(F.collect_set("place.line_no").alias("line_nos")))
 
-    marked = documents.join(repeats.hint("shuffle_hash"), same_document(documents, repeats), "left")
-    packed = marked.select(F.struct(documents["*"]).alias("document"), "text", "line_nos")
-    rewritten = packed.selectExpr("document", f"inline(array({_without_lines()}))")
-    document = F.col("document")
-    for name in ("text", "n_lines", "n_removed"):
-        document = document.withField(name, F.col(name))
-    return rewritten.select(document.alias("document")).select("document.*")
+    wrapped, results = wrap(documents, "doc_id", "text"), ["text", "n_lines", "n_removed"]
+    marked = wrapped.join(repeats.hint("shuffle_hash"), same_document(wrapped, repeats), "left")
+    return unwrap(annotate(marked, F.expr(_without_lines()), results), *results)
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:

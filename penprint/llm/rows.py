@@ -18,6 +18,19 @@ def annotate(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFrame
     return rows.select(*kept, F.inline(F.array(result)).alias(*names))
 
 
+def wrap(rows: DataFrame, *inputs: Column | str) -> DataFrame:
+    """Put each whole row away as `row`, where its names clash with nothing, beside `inputs`."""
+    return rows.select(F.struct("*").alias("row"), *inputs)
+
+
+def unwrap(wrapped: DataFrame, *results: str) -> DataFrame:
+    """The rows that `wrap` put away, with the columns `results` added or put in place."""
+    row = F.col("row")
+    for name in results:
+        row = row.withField(name, F.col(name))
+    return wrapped.select(row.alias("row")).select("row.*")
+
+
 def bind(name: str, value: str, body: str) -> str:
     """SQL that evaluates `value` once and then `body`, in which `name` stands for the value."""
     return f"transform(array({value}), {name} -> {body})[0]"

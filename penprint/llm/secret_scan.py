@@ -109,7 +109,7 @@ def _random(characters: CharacterClass, allowed: Sequence[str]) -> str:
     candidates = _matches(f"(?<![{members}])[{members}]{{{characters.window},}}")
     tests = [f"NOT rlike(span.value, {quoted(pattern)})" for pattern in allowed]
     entropy = peak_entropy("span.value", characters.alphabet, characters.window)
-    tests.append(f"{entropy} > {characters.min_bits}")
+    tests.append(f"round({entropy}, 6) > {characters.min_bits}")
     return f"filter({candidates}, span -> {' AND '.join(tests)})"
 
 

@@ -101,11 +101,13 @@ def fit_toxicity_model(
             fitting, n_bytes = batch.filter(before[:-1] <= max_bytes), before[-1]
             bags += _bags(fitting["text"])
             targets += fitting["toxic"].to_pylist()
-        weights = _train(bags, np.array(targets, bool), epochs)
+        weights = _train(bags, targets, epochs)
         yield pa.record_batch({"weights": [each.tobytes() for each in weights]})
 
     trained = examples.coalesce(1).mapInArrow(train, "weights binary").collect()
-    embeddings, output, bias = (np.frombuffer(row.weights, np.float32) for row in trained)
+    weights = [np.frombuffer(row.weights, np.float32) for row in trained]
+    # Spark starts no task for a sample that it knows to be empty.
+    embeddings, output, bias = weights or _train([], [], epochs)
     return ToxicityModel(embeddings.reshape(-1, DIMENSIONS), output.reshape(DIMENSIONS, -1), bias)
 
 
@@ -128,7 +130,7 @@ def _bags(texts: pa.Array) -> list[Bag]:
     return bags
 
 
-def _relevance(bags: list[Bag], is_toxic: np.ndarray, base_rate: float) -> np.ndarray:
+def _relevance(bags: list[Bag], is_toxic: list[bool], base_rate: float) -> np.ndarray:
     """How strongly each n-gram's presence goes with the label, from 0 to 1, by chi-squared."""
     n_texts, n_toxic = np.zeros((2, 1 << BUCKET_BITS), np.float32)
     for (buckets, _), label in zip(bags, is_toxic):
@@ -139,14 +141,14 @@ def _relevance(bags: list[Bag], is_toxic: np.ndarray, base_rate: float) -> np.nd
     return (evidence / (evidence.max() or 1)) ** 2
 
 
-def _train(bags: list[Bag], is_toxic: np.ndarray, epochs: int) -> tuple[np.ndarray, ...]:
+def _train(bags: list[Bag], is_toxic: list[bool], epochs: int) -> tuple[np.ndarray, ...]:
     """Minimize the cross-entropy over embeddings, layer and bias together, with AdaGrad.
 
     A few insults among thousands of words hardly move a mean, and the many harmless n-grams
     would learn the mistakes in the labels first. So each vector's steps follow its relevance.
     """
     random = np.random.default_rng(0)
-    base_rate = float((is_toxic.sum() + _PRIOR_RATE) / (len(bags) + 1))
+    base_rate = (sum(is_toxic) + _PRIOR_RATE) / (len(bags) + 1)
     steps = _EMBEDDING_STEP * _relevance(bags, is_toxic, base_rate)
     embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
     output = random.standard_normal((DIMENSIONS, 2), np.float32)

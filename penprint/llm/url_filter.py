@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from penprint.functions.arrays import literal_array
 from penprint.functions.numeric import logistic, stable_sum, total
-from penprint.llm.rows import lower_ascii
+from penprint.llm.rows import lower_ascii, unwrap, wrap
 from penprint.llm.segmentation import letter_runs, segment_names
 from penprint.sources.workspace import Store, materialize, scratch_tables
 
@@ -36,7 +36,6 @@ _BLOCK_WORD_SHARE = 1e-5
 _SMOOTHING = 10.0
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _KEY = ["host", "path"]
-_JUDGED = [*_KEY, "rule", "verdict", "words", "score"]
 
 
 def filter_urls(
@@ -62,11 +61,7 @@ def filter_urls(
     table gives no rows. Other columns pass through, except those named like the new ones; leave
     large ones out, since the rows are shuffled once.
     """
-    located = pages.select(
-        F.struct("*").alias("page"),
-        lower_ascii(_part_of_url(1)).alias("host"),
-        _part_of_url(2).alias("path"),
-    )
+    located = wrap(pages, lower_ascii(_part_of_url(1)).alias("host"), _part_of_url(2).alias("path"))
     with scratch_tables(pages.sparkSession, "url-filter") as store:
         addresses = store(_number(located.select(*_KEY).distinct()))
         worded = store(_with_words(addresses, _seeded(store(lexicon), block_words)))
@@ -76,11 +71,7 @@ def filter_urls(
         ruled = judged.join(_best_rules(addresses, rules), "address", "left")
         guess = F.when(F.col("score") > 0.5, "block").otherwise("allow")
         decided = materialize(ruled.withColumn("verdict", F.coalesce("verdict", guess)))
-
-    page = F.col("page")
-    for name in _JUDGED:
-        page = page.withField(name, F.col(name))
-    return located.join(decided, _KEY).select(page.alias("page")).select("page.*")
+    return unwrap(located.join(decided, _KEY), *_KEY, "rule", "verdict", "words", "score")
 
 
 def naive_bayes_scores(examples: DataFrame, store: Store) -> DataFrame:
