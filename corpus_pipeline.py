@@ -17,6 +17,7 @@ from penprint.llm.language_id import fit_language_model
 from penprint.llm.line_dedup import remove_repeated_lines
 from penprint.llm.near_dedup import drop_near_duplicates
 from penprint.llm.pieces import encode_documents, load_piece_model
+from penprint.llm.rows import unwrap, wrap
 from penprint.llm.tables import read_table
 from penprint.session import start_session
 from penprint.sources.workspace import new_folder
@@ -33,11 +34,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated lines, count n_chars anew, and drop documents that lose all their lines."""
-    cleaned = remove_repeated_lines(docs.select(F.struct("*").alias("row"), "doc_id", "text"))
-    updated = F.col("row").withField("text", F.col("text"))
-    updated = updated.withField("n_chars", F.length("text").cast("long"))
+    cleaned = remove_repeated_lines(wrap(docs, "doc_id", "text"))
     remaining = cleaned.where("n_removed = 0 OR n_removed < n_lines")
-    return remaining.select(updated.alias("row")).select("row.*")
+    return unwrap(remaining.withColumn("n_chars", F.length("text").cast("long")), "text", "n_chars")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
