@@ -1,6 +1,7 @@
 """Array expressions that let a document be filtered, paired and counted inside its own row."""
 
 import json
+import zlib
 from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import reduce
 
@@ -8,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NGRAM_JOINER = "_"
+# Each word of an IN list is a node of the plan, so longer lists become one constant instead.
+LONGEST_IN_LIST = 2_000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -27,6 +30,17 @@ def without(words: Column, unwanted: Collection[str]) -> Column:
     """The words that are not in `unwanted`, with their order and repeats."""
     if not unwanted:
         return words
+    if len(unwanted) > LONGEST_IN_LIST:
+        buckets = [[] for _ in unwanted]
+        for word in unwanted:
+            buckets[zlib.crc32(word.encode()) % len(buckets)].append(word)
+        table = literal_array(buckets, "array<string>")
+
+        def is_wanted(word: Column) -> Column:
+            bucket = (F.crc32(word.cast("binary")) % len(buckets)).cast("int")
+            return ~F.array_contains(table[bucket], word)
+
+        return F.filter(words, is_wanted)
     # Hexadecimal literals need no escaping, whatever a word holds.
     listed = ", ".join(f"string(X'{word.encode().hex()}')" for word in unwanted)
     return F.call_function("filter", words, F.expr(f"word -> word NOT IN ({listed})"))
@@ -37,9 +51,9 @@ def _tabulate(length: Column, element: Callable[[Column], Column]) -> Column:
     return F.transform(F.array_repeat(F.lit(0), length), lambda _, i: element(i))
 
 
-def ngrams(tokens: Column, sizes: Sequence[int] = (2,)) -> Column:
-    """For each size, every run of that many adjacent tokens, joined by an underscore."""
-    joiner = F.lit(NGRAM_JOINER)
+def ngrams(tokens: Column, sizes: Sequence[int] = (2,), between: str = NGRAM_JOINER) -> Column:
+    """For each size, every run of that many adjacent tokens, joined by `between`."""
+    joiner = F.lit(between)
 
     def runs(items: Column, size: int) -> Column:
         def joined(start: Column) -> Column:

@@ -1,27 +1,32 @@
 """Recipes that turn a text into the terms a matrix or a model counts."""
 
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from penprint.functions import tokens
 from penprint.functions.arrays import ngrams, without
 from penprint.functions.stemming import stems
 
 TOKENIZERS = ("full", "words", "tweets")
+_OWN_TOKENIZER = "own"
+
+# A function from a text column to a column of string arrays.
+Tokenizer = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
 class Preparation:
-    """Tokenize and lower-case, remove, stem, then form n-grams, in that order.
+    """Tokenize, remove, stem, then form n-grams, in that order.
 
-    Only the full tokenizer yields links and punctuation that there could be a need to drop.
+    The tokenizer is one of `TOKENIZERS`, which all lower-case, or any function of the caller's.
     A model is saved with its preparation, so new texts are always read like the training texts.
     """
 
-    tokenizer: str = "full"
+    tokenizer: str | Tokenizer = "full"
     stop_words: tuple[str, ...] = ()
     drop_links: bool = False
     drop_punctuation: bool = False
@@ -29,8 +34,8 @@ class Preparation:
     ngram_sizes: tuple[int, ...] = (1,)
 
     def __post_init__(self) -> None:
-        if self.tokenizer not in TOKENIZERS:
-            raise ValueError(f"tokenizer must be one of {TOKENIZERS}: {self.tokenizer!r}")
+        if self.tokenizer not in TOKENIZERS and not callable(self.tokenizer):
+            raise ValueError(f"tokenizer must be a function or in {TOKENIZERS}: {self.tokenizer!r}")
         if min(self.ngram_sizes, default=0) < 1:
             raise ValueError(f"ngram_sizes must be positive numbers: {self.ngram_sizes!r}")
 
@@ -60,13 +65,16 @@ class Preparation:
         return cls(tokenizer="tweets", stop_words=tuple(stop_words))
 
     @classmethod
-    def from_dict(cls, saved: Mapping[str, Any]) -> Self:
+    def from_dict(cls, saved: Mapping[str, Any], tokenizer: Tokenizer | None = None) -> Self:
         """The inverse of `to_dict`, also after a trip through JSON."""
-        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in saved.items()})
+        settings = {k: tuple(v) if isinstance(v, list) else v for k, v in saved.items()}
+        if (settings["tokenizer"] == _OWN_TOKENIZER) != (tokenizer is not None):
+            raise ValueError("pass a tokenizer if and only if the recipe was saved with your own")
+        return cls(**settings | {"tokenizer": tokenizer or settings["tokenizer"]})
 
     def to_dict(self) -> dict[str, Any]:
-        """The recipe as plain values."""
-        return asdict(self)
+        """The recipe as plain values. Of a caller's own tokenizer only the fact is recorded."""
+        return vars(self) | ({"tokenizer": _OWN_TOKENIZER} if callable(self.tokenizer) else {})
 
     def with_ngrams(self, *sizes: int) -> Self:
         """The same recipe with runs of these sizes as its terms."""
@@ -74,23 +82,38 @@ class Preparation:
 
     @property
     def joins_tokens(self) -> bool:
-        """Whether a term can reach across white space."""
+        """Whether a term can hold several tokens."""
         return max(self.ngram_sizes) > 1
 
     @property
-    def tokenizing(self) -> Self:
-        """The recipe's first step alone. Recipes that agree in it can share their tokens."""
-        return replace(self, stop_words=(), stem=False, ngram_sizes=(1,))
+    def stops_at_white_space(self) -> bool:
+        """Whether it is certain that no term reaches across white space."""
+        return not (self.joins_tokens or callable(self.tokenizer))
 
     def terms(self, text: Column | str = "text") -> Column:
         """The terms of a text as an array, with their repeats."""
         if self.tokenizer == "full":
-            return self.refine(tokens.lower_tokens(text, self.drop_links, self.drop_punctuation))
-        split = tokens.plain_words if self.tokenizer == "words" else tokens.tweet_words
-        return self.refine(split(text))
-
-    def refine(self, words: Column) -> Column:
-        """The terms for what `tokenizing` has found."""
+            return self._refine(tokens.lower_tokens(text, self.drop_links, self.drop_punctuation))
+        return self.terms_among(self.all_tokens(text))
+
+    def all_tokens(self, text: Column | str = "text") -> Column:
+        """The recipe's first step alone. Recipes with the same tokenizer can share its result."""
+        if callable(self.tokenizer):
+            found = self.tokenizer(F.col(text) if isinstance(text, str) else text)
+            return F.array_compact(F.coalesce(found, F.array()))
+        if self.tokenizer == "full":
+            return tokens.lower_tokens(text, drop_links=False, drop_punctuation=False)
+        return tokens.plain_words(text) if self.tokenizer == "words" else tokens.tweet_words(text)
+
+    def terms_among(self, found: Column) -> Column:
+        """The terms for what `all_tokens` has found."""
+        if self.drop_links:
+            found = F.filter(found, lambda token: ~tokens.is_link(token))
+        if self.drop_punctuation:
+            found = F.filter(found, lambda token: ~tokens.is_punctuation(token))
+        return self._refine(found)
+
+    def _refine(self, words: Column) -> Column:
         terms = without(words, self.stop_words)
         if self.stem:
             terms = stems(terms)

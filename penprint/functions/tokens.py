@@ -96,6 +96,16 @@ def has_tokens(text: Column) -> Column:
     return text.rlike(f"[^{SPACE}]")
 
 
+def characters(text: Column | str) -> Column:
+    """The code points of a text, one by one."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), ""), "")
+
+
+def is_link(token: Column) -> Column:
+    """Whether a full token in lower case is a link."""
+    return token.startswith("http://") | token.startswith("https://")
+
+
 def is_punctuation(token: Column) -> Column:
     """Whether a token consists of Unicode punctuation only. Symbols and emoji do not count."""
     return token.rlike(r"^\p{P}+\z")

@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 
 from penprint.functions.preparation import Preparation
 from penprint.jobs.ingest import load_exports
-from penprint.models.base import Classifier
+from penprint.models.base import TextModel
 from penprint.models.bayes import NaiveBayes
 from penprint.models.boosting import fit_boosted_trees
 from penprint.models.evaluation import evaluate
 from penprint.models.features import WordFeatures
 from penprint.models.lasso import LassoPath, fit_lasso_path
+from penprint.models.linear import LinearModel
 from penprint.models.saved import load_model
 from penprint.models.svm import fit_svm
-from penprint.operators import matrix
+from penprint.models.trees import BoostedTrees
+from penprint.operators.frequencies import term_counts
 from penprint.operators.ranking import stack
 from penprint.operators.splits import random_split
 from penprint.session import run_together
 from penprint.sources.store import write_table
 from penprint.sources.tables import spread
-from penprint.sources.workspace import materialize
 
 # The step of the lasso path that is used where one lasso model is needed.
 LASSO_STEP = 4
@@ -41,7 +42,7 @@ def held_out(documents: DataFrame, key: str = "tweet_id") -> DataFrame:
     return documents.where(~F.col("is_train")).select(key, "label", "text")
 
 
-def save_models(models: Mapping[str, Classifier], spark: SparkSession, output_dir: str) -> dict:
+def save_models(models: Mapping[str, TextModel], spark: SparkSession, output_dir: str) -> dict:
     """Save models under `models/<name>`, and return their paths by name."""
     paths = {name: f"{output_dir}/models/{name}" for name in models}
     run_together(spark, *[partial(model.save, paths[name]) for name, model in models.items()])
@@ -51,7 +52,7 @@ def save_models(models: Mapping[str, Classifier], spark: SparkSession, output_di
 def save_lasso_path(path: LassoPath, output_dir: str) -> None:
     """Save each step of a lasso path as the model `lasso_<step>`."""
     models = {f"lasso_{step}": path.model(step) for step in path.steps}
-    save_models(models, path.weights.rows.sparkSession, output_dir)
+    save_models(models, path.weights.sparkSession, output_dir)
 
 
 def train_bayes(documents: DataFrame, stop_words: Sequence[str], output_dir: str) -> str:
@@ -82,21 +83,22 @@ def classify_exports(
     documents = label_and_split(tweets, target, "tweet_num", "author")
     fitted = NaiveBayes.fit(documents.where("is_train"), Preparation.clean(stop_words))
     model = load_model(spark, save_models({"bayes": fitted}, spark, output_dir)["bayes"])
-    _check_same_features(fitted, model)
+    test = held_out(documents, "tweet_num")
+    _check_test_features(test, fitted, model)
 
-    scored = model.predict(held_out(documents, "tweet_num"))
-    predictions = write_table(scored, f"{output_dir}/predictions")
+    predictions = write_table(model.predict(test), f"{output_dir}/predictions")
     accuracy = write_table(evaluate(predictions), f"{output_dir}/accuracy").first().accuracy
     return predictions.withColumn("accuracy", F.lit(accuracy).cast("double"))
 
 
-def _check_same_features(fitted: NaiveBayes, scoring: NaiveBayes) -> None:
-    """Test texts get their columns from the saved model; they must be those of the training."""
-    spark = fitted.counts.rows.sparkSession
-    columns = [partial(matrix.number_terms, model.counts.rows) for model in (fitted, scoring)]
-    comparison = matrix.compare_features(*run_together(spark, *columns)).first()
-    if fitted.preparation != scoring.preparation or not comparison.is_match:
-        raise RuntimeError(f"training and test features differ: {comparison}")
+def _check_test_features(test: DataFrame, fitted: NaiveBayes, scoring: NaiveBayes) -> None:
+    """Each term of the test texts must meet the same column in the saved model as in training."""
+    if fitted.preparation != scoring.preparation:
+        raise RuntimeError("training and test features differ: the texts are prepared differently")
+    aligned = scoring.weigh(term_counts(test, scoring.preparation))
+    both = fitted.weigh(aligned.withColumnRenamed("weight", "used"))
+    if n_different := both.where("NOT weight <=> used").count():
+        raise RuntimeError(f"training and test features differ in {n_different} terms")
 
 
 def compare_word_models(
@@ -110,17 +112,17 @@ def compare_word_models(
     preparation = Preparation.tweet_words(stop_words)
     features = WordFeatures(label_and_split(tweets, target), "tweet_id", preparation)
     _check_labels(features, tweets, target)
-    test = materialize(features.test_documents())
+    test = features.test_vectors
 
     def lasso_accuracy() -> DataFrame:
         path = fit_lasso_path(features)
         save_lasso_path(path, output_dir)
-        named = path.predict(test).withColumn("model", F.format_string("lasso_%d", "step"))
+        named = path.predict_vectors(test).withColumn("model", F.format_string("lasso_%d", "step"))
         return evaluate(named, ["model"])
 
-    def accuracy(name: str, model: Classifier) -> DataFrame:
+    def accuracy(name: str, model: BoostedTrees | LinearModel) -> DataFrame:
         save_models({name: model}, spark, output_dir)
-        return stack("model", {name: evaluate(model.predict(test))})
+        return stack("model", {name: evaluate(model.predict_vectors(test))})
 
     lasso, trees, svm = run_together(
         spark,

@@ -1,4 +1,4 @@
-"""What every two-class text model offers, so that any of them can be scored and explained."""
+"""What every text model offers, so that any of them can be saved, scored and explained."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
@@ -8,52 +8,72 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penprint.functions.numeric import logistic
+from penprint.functions.numeric import SMALLEST_PROBABILITY, logistic
 from penprint.functions.preparation import Preparation
 from penprint.sources.store import write_table
 
-# Takes the summed inputs of some texts, by slot, and their number; returns their margins.
-Combiner = Callable[[Mapping[int, np.ndarray], int], np.ndarray]
+# Class scores closer than this count as equal, and the smaller class wins.
+SCORE_TIE = 1e-9
 
+# The summed inputs of some texts, by slot. A slot that none of the texts fills may be absent.
+Inputs = Mapping[int, np.ndarray]
+# Takes inputs and the number of texts; returns their margins.
+Combiner = Callable[[Inputs, int], np.ndarray]
+# Takes the same; returns the number of the first text's class, and its probability in every text.
+Responder = Callable[[Inputs, int], tuple[int, np.ndarray]]
 
-class Classifier(ABC):
-    """A model that gives each text a margin, and predicts true above `threshold`."""
 
-    kind: ClassVar[str]
-    threshold: ClassVar[float] = 0.0
-    preparation: Preparation
+class Explainable(ABC):
+    """Scoring in two parts: a table operation that turns texts into inputs, and a small function.
+
+    If the inputs `add_up` over the runs between white space, thousands of variants of one text
+    can share the work on its runs. Otherwise every variant is scored as a whole text.
+    """
 
+    @property
     @abstractmethod
-    def margins(self, documents: DataFrame) -> DataFrame:
-        """Replace `text` by its `margin`. The other columns stay and must tell the rows apart."""
+    def inputs_add_up(self) -> bool:
+        """Whether a text's inputs are the sums of those of its runs between white space."""
 
-    def predict(self, documents: DataFrame) -> DataFrame:
-        """`margins` with predict_label, p_true and p_false."""
-        margin = F.col("margin")
-        return self.margins(documents).withColumns(
-            {
-                "predict_label": margin > self.threshold,
-                "p_true": logistic(margin),
-                "p_false": logistic(-margin),
-            }
-        )
+    @abstractmethod
+    def text_inputs(self, texts: DataFrame) -> DataFrame:
+        """Replace each `text` by rows with the `value` that it adds to an input `slot`."""
 
     @abstractmethod
-    def term_inputs(self, terms: DataFrame) -> DataFrame:
-        """Keep the rows whose `term` matters, with the `value` it adds to the input `slot`.
+    def responder(self) -> Responder:
+        """The function from summed inputs to a verdict. It is small enough to be sent to tasks."""
+
+    @abstractmethod
+    def name_classes(self, rows: DataFrame) -> DataFrame:
+        """Replace the number of a class in `label` by the class itself."""
+
+
+class TextModel(Explainable):
+    """A model over the terms of a `preparation`, which keeps what it has learned in a table."""
+
+    kind: ClassVar[str]
+    preparation: Preparation
 
-        With `combiner` this splits scoring into a part that adds up over the pieces of a text and
-        a part that does not, which lets thousands of variants of one text share their pieces.
-        """
+    @abstractmethod
+    def predict(self, documents: DataFrame) -> DataFrame:
+        """Replace `text` by predict_label and scores. The other columns must tell rows apart."""
 
     @abstractmethod
-    def combiner(self) -> Combiner:
-        """The function from summed inputs to margins. It is small enough to be sent to tasks."""
+    def term_inputs(self, terms: DataFrame) -> DataFrame:
+        """For each row whose `term` matters, the `value` that it adds to each input `slot`."""
 
     @abstractmethod
     def contents(self) -> tuple[DataFrame, dict[str, Any]]:
         """The table of terms and the keyword arguments from which the model can be built again."""
 
+    @property
+    def inputs_add_up(self) -> bool:
+        return self.preparation.stops_at_white_space
+
+    def text_inputs(self, texts: DataFrame) -> DataFrame:
+        term = F.explode(self.preparation.terms()).alias("term")
+        return self.term_inputs(texts.select(*other_columns(texts), term))
+
     def save(self, path: str) -> None:
         """Write the model with its vocabulary and text preparation, for `load_model`."""
         terms, parameters = self.contents()
@@ -65,6 +85,53 @@ class Classifier(ABC):
         write_table(terms, path, properties)
 
 
+class Classifier(TextModel):
+    """A two-class model that gives each text a margin, and predicts true above `threshold`."""
+
+    threshold: ClassVar[float] = 0.0
+
+    @abstractmethod
+    def margins(self, documents: DataFrame) -> DataFrame:
+        """Replace `text` by its `margin`. The other columns stay and must tell the rows apart."""
+
+    @abstractmethod
+    def combiner(self) -> Combiner:
+        """The function from summed inputs to margins."""
+
+    def decide(self, margins: DataFrame) -> DataFrame:
+        """Add predict_label, p_true and p_false to rows with a `margin`."""
+        margin = F.col("margin")
+        return margins.withColumns(
+            {
+                "predict_label": margin > self.threshold,
+                "p_true": logistic(margin),
+                "p_false": logistic(-margin),
+            }
+        )
+
+    def predict(self, documents: DataFrame) -> DataFrame:
+        return self.decide(self.margins(documents))
+
+    def responder(self) -> Responder:
+        combine, threshold = self.combiner(), self.threshold
+
+        def respond(inputs: Inputs, n_texts: int) -> tuple[int, np.ndarray]:
+            margins = combine(inputs, n_texts)
+            is_true = margins[0] > threshold
+            return int(is_true), to_probabilities(margins if is_true else -margins)
+
+        return respond
+
+    def name_classes(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("label", F.col("label") == 1)
+
+
+def to_probabilities(log_odds: np.ndarray) -> np.ndarray:
+    """`logistic` for an array inside a task."""
+    probabilities = np.exp(-np.logaddexp(0, -log_odds))
+    return np.where(probabilities < SMALLEST_PROBABILITY, 0.0, probabilities)
+
+
 def other_columns(documents: DataFrame) -> list[str]:
     """The columns that scoring carries along."""
     return [name for name in documents.columns if name != "text"]

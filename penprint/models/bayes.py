@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penprint.functions.preparation import Preparation
+from penprint.models.base import SCORE_TIE
 from penprint.models.linear import AdditiveModel
 from penprint.operators.ranking import stack, top_rows
 from penprint.operators.term_table import TermTable
 from penprint.sources.workspace import materialize
 
 SMOOTHING = 1.0
-# Class scores closer than this count as equal, and the smaller class wins.
-SCORE_TIE = 1e-9
 
 
 def class_counts(documents: DataFrame, preparation: Preparation) -> DataFrame:

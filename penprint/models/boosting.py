@@ -2,48 +2,53 @@
 
 MLlib's trees expand every row to one bin per word, which a text vocabulary does not allow. Here
 each pass sums gradients over the non-zero cells only, and splits and leaf values follow Chen and
-Guestrin (2016).
-
-Growing one tree after another would take a pass per tree and level. Instead, every pass starts a
-tree and adds a level to each unfinished one. A tree's upper splits are thus chosen a few trees
-early, but its leaf values always correct exactly the trees before it.
+Guestrin (2016). Every word competes for every split, at every count that it has in some row.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penprint.functions.arrays import literal_array
-from penprint.models.blocks import (
-    Block,
-    Cells,
-    Sums,
-    TrainingBlocks,
-    needs_shuffle,
-    on_grid,
-    run_starts,
-    training_blocks,
-)
+from penprint.models import passes
 from penprint.models.features import WordFeatures
-from penprint.models.trees import COUNT_RANGE, BoostedTrees, Tree, add_outputs, questions_of
+from penprint.models.passes import cells_of, on_grid, run_starts
+from penprint.models.trees import (
+    COUNT_RANGE,
+    BoostedTrees,
+    Tree,
+    add_outputs,
+    questions_of,
+    vector_outputs,
+)
+from penprint.sources.workspace import cached, materialize
 
-COUNT_THRESHOLDS = (1, 2, 3, 4, 5, 6, 8, 12, 16, 32, 64, 128, 256, 512)
+# The rows' margins are stored after this many trees, so no pass evaluates more finished ones.
+TREES_PER_REFRESH = 16
 
-_LARGEST_HESSIAN = 0.25
 _SMALLEST_GAIN = 1e-6
-# A sum's key is leaf * _KEYS_PER_LEAF + question. Question 0 stands for all rows of the leaf.
-_KEYS_PER_LEAF = 1 << 46
+# Every row has the first word at least no times, so this question stands for a whole leaf.
+_EVERY_ROW = 0
+_KEY = ["leaf", "question"]
+_SUMS = "leaf long, question long, gradient double, hessian double"
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """How trees are grown.
 
-    A leaf's weight is the sum of its rows' p(1 - p). It must reach `min_leaf_weight`, and
-    `min_leaf_weight_per_row` times the number of training rows. `seed` settles ties between splits.
+    A leaf's weight is the sum of its rows' p(1 - p), and must reach `min_leaf_weight`. `seed`
+    settles ties between splits.
+
+    A pass over the data adds one level to each of up to `trees_at_once` trees. With 1, trees grow
+    strictly in sequence, at a pass per tree and level. With more, a tree's upper splits are chosen
+    a few trees early, but its leaf values still correct exactly the trees before it.
     """
 
     n_trees: int = 50
@@ -52,99 +57,133 @@ class BoostingSettings:
     seed: int = 1234
     l2_penalty: float = 1.0
     min_leaf_weight: float = 1.0
-    min_leaf_weight_per_row: float = 5e-5
+    trees_at_once: int = 7
 
     def __post_init__(self) -> None:
-        if self.n_trees < 1 or not 1 <= self.max_depth <= 15:
-            raise ValueError("n_trees must be positive, and max_depth between 1 and 15")
+        if min(self.n_trees, self.trees_at_once) < 1 or not 1 <= self.max_depth <= 15:
+            raise ValueError("numbers of trees must be positive, and max_depth between 1 and 15")
+
+
+def _yes_answers(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and the questions they say yes to, by question. A count of n answers n questions."""
+    rows, term_ids, counts = cells_of(block["term_ids"], block["counts"])
+    before = np.cumsum(counts) - counts
+    questions = np.repeat(term_ids * COUNT_RANGE + 1 - before, counts) + np.arange(counts.sum())
+    order = np.argsort(questions)
+    return np.repeat(rows, counts)[order], questions[order]
 
 
 def _gradient_sums(
-    finished: Sequence[Tree], growing: Sequence[Tree], start: float, by_word: bool, block: Block
-) -> Sums:
-    """Gradient and Hessian sums per leaf of the growing trees and, if `by_word`, per question."""
-    asked = np.flatnonzero(np.isin(block.columns, questions_of([*finished, *growing])))
-    answers = {int(block.columns[i]): block.rows[slice(*block.starts[i : i + 2])] for i in asked}
-    n_rows = len(block.labels)
-    p = 1 / (1 + np.exp(-add_outputs(finished, start, answers, n_rows)))
-    gradients = on_grid(np.array([p - block.labels, p * (1 - p)]))
-
-    questions = np.repeat(block.columns, np.diff(block.starts))
+    recent: Sequence[Tree], growing: Sequence[Tree], block: pa.RecordBatch
+) -> pa.RecordBatch:
+    """The sums per leaf of the `growing` trees and question. Margins still lack `recent` trees."""
+    rows, questions = _yes_answers(block)
+    asked = questions_of([*recent, *growing])
+    bounds = zip(questions.searchsorted(asked), questions.searchsorted(asked, "right"))
+    answers = {question: rows[start:end] for question, (start, end) in zip(asked, bounds)}
+    margins = block["margin"].to_numpy() + add_outputs(recent, 0.0, answers, len(block))
+    p = 1 / (1 + np.exp(-margins))
+    gradients = on_grid(np.array([p - np.asarray(block["label"]), p * (1 - p)]))
+
     parts, first_leaf = [], 0
     for tree in growing:
-        leaves = tree.leaves(answers, n_rows)
-        leaf_keys = (first_leaf + np.arange(len(tree.splits) + 1)) * _KEYS_PER_LEAF
-        parts.append((leaf_keys, [np.bincount(leaves, g, len(leaf_keys)) for g in gradients]))
-        if by_word:
-            cell_leaves = leaves[block.rows]
-            order = np.argsort(cell_leaves, kind="stable")
-            keys = leaf_keys[cell_leaves[order]] + questions[order]
-            starts = run_starts(keys)
-            cells = gradients.take(block.rows[order], axis=1)
-            parts.append((keys[starts], np.add.reduceat(cells, starts, axis=1)))
-        first_leaf += len(leaf_keys)
-    return tuple(np.concatenate(side, axis=-1) for side in zip(*parts))
-
-
-def _best_splits(settings: BoostingSettings, least: float, totals: np.ndarray, sums: Sums) -> Sums:
+        leaves, every_leaf = tree.leaves(answers, len(block)), np.arange(len(tree.splits) + 1)
+        totals = [np.bincount(leaves, side, len(every_leaf)) for side in gradients]
+        parts.append((first_leaf + every_leaf, np.full_like(every_leaf, _EVERY_ROW), *totals))
+
+        order = np.argsort(leaves[rows], kind="stable")
+        cell_rows, cell_questions = rows[order], questions[order]
+        cell_leaves = leaves[cell_rows].astype(np.int64)
+        changes = np.diff(cell_leaves, prepend=-1) | np.diff(cell_questions, prepend=0)
+        starts = np.flatnonzero(changes)
+        sums = np.add.reduceat(gradients.take(cell_rows, axis=1), starts, axis=1)
+        parts.append((first_leaf + cell_leaves[starts], cell_questions[starts], *sums))
+        first_leaf += len(every_leaf)
+    columns = [np.concatenate(column) for column in zip(*parts)]
+    return pa.record_batch(columns, names=[*_KEY, "gradient", "hessian"])
+
+
+def _measures(sums: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.array([sums["gradient"].to_numpy(), sums["hessian"].to_numpy()])
+
+
+def _best_splits[Sums: (pa.Table, pa.RecordBatch)](
+    settings: BoostingSettings, totals: np.ndarray, sums: Sums
+) -> Sums:
     """For each leaf, the question that lowers the loss most, if any may be asked."""
 
     def quality(side: np.ndarray) -> np.ndarray:
         return side[0] ** 2 / (side[1] + settings.l2_penalty)
 
-    heavy = sums[1][1] >= least
-    keys, yes = sums[0][heavy], sums[1][:, heavy]
-    leaves, questions = np.divmod(keys, _KEYS_PER_LEAF)
+    sums = sums.filter(pc.greater_equal(sums["hessian"], settings.min_leaf_weight))
+    leaves, questions, yes = sums["leaf"].to_numpy(), sums["question"].to_numpy(), _measures(sums)
     whole = totals[:, leaves]
     gains = quality(yes) + quality(whole - yes) - quality(whole)
-    allowed = np.flatnonzero((whole[1] - yes[1] >= least) & (gains > _SMALLEST_GAIN))
+    is_allowed = (whole[1] - yes[1] >= settings.min_leaf_weight) & (gains > _SMALLEST_GAIN)
+    allowed = np.flatnonzero(is_allowed)
     lots = questions * (np.random.default_rng(settings.seed).integers(1 << 62) | 1)
     ranked = allowed[np.lexsort((lots[allowed], -gains[allowed], leaves[allowed]))]
-    best = ranked[run_starts(leaves[ranked])]
-    return keys[best], yes[:, best]
+    return sums.take(ranked[run_starts(leaves[ranked])])
 
 
 @dataclass
 class _Grower:
-    """The state of a fit. `start` is the margin before any tree, `least` the lightest leaf."""
+    """The state of a fit."""
 
-    data: TrainingBlocks
+    features: WordFeatures
     settings: BoostingSettings
-    start: float
-    least: float
+    n_passes: int = 0
     finished: list[Tree] = field(default_factory=list)
     growing: list[Tree] = field(default_factory=list)
 
     def grow(self) -> list[Tree]:
+        start = F.lit(self.features.prior_log_odds).alias("margin")
+        rows = self.features.training_vectors.select("label", "term_ids", "counts", start)
+        while True:
+            n_stored = len(self.finished)
+            with cached(rows):
+                while len(self.finished) < n_stored + TREES_PER_REFRESH:
+                    self._make_pass(rows, self.finished[n_stored:])
+                    if len(self.finished) == self.settings.n_trees:
+                        return self.finished
+                margin = F.col("margin") + vector_outputs(self.finished[n_stored:])
+                rows = materialize(rows.withColumn("margin", margin))
+
+    def _make_pass(self, rows: DataFrame, recent: Sequence[Tree]) -> None:
         settings = self.settings
-        for n_passes in range(1, settings.n_trees + settings.max_depth):
-            if n_passes <= settings.n_trees:
-                self.growing.append(Tree([]))
-            gradient, hessian = self._add_level()[0]
-            if n_passes >= settings.max_depth:
-                values = -settings.learning_rate * gradient / (hessian + settings.l2_penalty)
-                self.finished.append(Tree(self.growing.pop(0).splits, values.tolist()))
-        return self.finished
-
-    def _scan(self) -> tuple[np.ndarray, Sums]:
-        """The sums of every open leaf, and those of the best splits."""
-        summarize = partial(_gradient_sums, self.finished, self.growing, self.start)
-        by_leaf, by_word = partial(summarize, False), partial(summarize, True)
-        choose = partial(_best_splits, self.settings, self.least)
-        n_leaves = sum(len(tree.splits) + 1 for tree in self.growing)
-        most_keys = n_leaves * (self.data.n_columns + self.data.n_blocks)
-        if needs_shuffle(2, most_keys):
-            # The executors choose the splits, and need the leaves' totals for it beforehand.
-            _, totals = self.data.sum(by_leaf, 2, n_leaves * self.data.n_blocks)
-            return totals, self.data.sum(by_word, 2, most_keys, partial(choose, totals))
-        keys, sums = self.data.sum(by_word, 2, most_keys)
-        totals = sums[:, keys % _KEYS_PER_LEAF == 0]
-        return totals, choose(totals, (keys, sums))
-
-    def _add_level(self) -> list[np.ndarray]:
+        stride = math.ceil(settings.max_depth / settings.trees_at_once)
+        if self.n_passes in range(0, stride * settings.n_trees, stride):
+            self.growing.append(Tree([]))
+        gradient, hessian = self._add_level(*self._scan(rows, recent))[0]
+        self.n_passes += 1
+        if self.n_passes == stride * len(self.finished) + settings.max_depth:
+            values = -settings.learning_rate * gradient / (hessian + settings.l2_penalty)
+            self.finished.append(Tree(self.growing.pop(0).splits, on_grid(values).tolist()))
+
+    def _scan(self, rows: DataFrame, recent: Sequence[Tree]) -> tuple[np.ndarray, pa.Table]:
+        """The sums of every open leaf, and those of the best splits, from one look at the rows."""
+        sums = passes.partial_sums(rows, partial(_gradient_sums, recent, self.growing), _SUMS)
+        sizes, settings = self.features.sizes, self.settings
+        n_totals = passes.most_blocks(self.features.n_tasks, sizes.n_cells) << settings.max_depth
+        if not passes.needs_shuffle(len(self.growing) * (sizes.n_occurrences + n_totals)):
+            found = passes.collect_totals(sums, _KEY)
+            totals = _measures(found.filter(pc.field("question") == _EVERY_ROW).sort_by("leaf"))
+            return totals, _best_splits(settings, totals, found)
+
+        with cached(passes.add_up(sums, _KEY)) as added:
+            totals = _measures(added.where(added.question == _EVERY_ROW).toArrow().sort_by("leaf"))
+
+            def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                if picked := [_best_splits(settings, totals, batch) for batch in batches]:
+                    yield _best_splits(settings, totals, pa.concat_batches(picked))
+
+            found = added.mapInArrow(shortlist, _SUMS).toArrow()
+        return totals, _best_splits(settings, totals, found)
+
+    def _add_level(self, totals: np.ndarray, splits: pa.Table) -> list[np.ndarray]:
         """Split the leaves of all growing trees, and return each tree's new sums per leaf."""
-        totals, (keys, yes) = self._scan()
-        leaves, questions = np.divmod(keys, _KEYS_PER_LEAF)
+        leaves, questions = (splits[name].to_numpy() for name in _KEY)
+        yes = _measures(splits)
         totals[:, leaves] -= yes
         leaf_sums, first = [], 0
         for tree in self.growing:
@@ -156,28 +195,13 @@ class _Grower:
         return leaf_sums
 
 
-def _yes_answers(n_terms: int, rows: np.ndarray, term_ids: np.ndarray, counts: np.ndarray) -> Cells:
-    """Turn each cell of the first `n_terms` terms into one for every threshold that it reaches."""
-    reached = (counts[:, None] >= COUNT_THRESHOLDS) & (term_ids < n_terms)[:, None]
-    cells, thresholds = np.nonzero(reached)
-    questions = term_ids[cells] * COUNT_RANGE + np.take(COUNT_THRESHOLDS, thresholds)
-    return rows[cells], questions, np.ones_like(questions)
-
-
 def fit_boosted_trees(
     features: WordFeatures, settings: BoostingSettings = BoostingSettings()
 ) -> BoostedTrees:
-    """Fit to the training side of `features`, where every word competes for every split."""
-    start = features.prior_log_odds
-    least = max(settings.min_leaf_weight, settings.min_leaf_weight_per_row * features.sizes.n_train)
-    # A word too rare to fill a leaf can win no split, so its cells need not be summed.
-    n_terms = features.vocabulary.where(F.col("n") * _LARGEST_HESSIAN >= least).count()
-    vectors = features.training_vectors()
-    with training_blocks(vectors, partial(_yes_answers, n_terms)) as data:
-        trees = _Grower(data, settings, start, least).grow()
-
-    asked = literal_array({question // COUNT_RANGE for question in questions_of(trees)}, "long")
-    term_id = F.col("term_id")
-    terms = features.vocabulary.where((term_id < n_terms) & F.array_contains(asked, term_id))
-    term_ids = dict(terms.select("term", term_id).collect())
-    return BoostedTrees(features.preparation, features.vocabulary, start, trees, term_ids)
+    """Fit to the training side of `features`."""
+    trees, vocabulary = _Grower(features, settings).grow(), features.vocabulary
+    asked = np.unique(np.array(questions_of(trees), np.int64) // COUNT_RANGE)
+    one_row_per_split = vocabulary.sparkSession.createDataFrame(pa.table({"term_id": asked}))
+    terms = vocabulary.join(F.broadcast(one_row_per_split), "term_id").select("term", "term_id")
+    intercept = features.prior_log_odds
+    return BoostedTrees(features.preparation, vocabulary, intercept, trees, dict(terms.collect()))

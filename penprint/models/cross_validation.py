@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from penprint.functions.arrays import literal_array
 from penprint.functions.numeric import stable_sum
 from penprint.functions.preparation import Preparation
-from penprint.models.base import other_columns
-from penprint.models.bayes import SCORE_TIE, SMOOTHING
+from penprint.models.base import SCORE_TIE, other_columns
+from penprint.models.bayes import SMOOTHING
 from penprint.models.evaluation import evaluate
 from penprint.models.linear import occurrences
 from penprint.operators.frequencies import term_counts

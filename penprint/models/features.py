@@ -6,7 +6,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,9 @@ from penprint.functions.preparation import Preparation
 from penprint.operators import frequencies, matrix
 from penprint.sources.workspace import materialize
 
+VECTOR = ["term_ids", "counts"]
+
+_FEWEST_TASKS = 4
 _FEWEST_CELLS_PER_TASK = 100_000
 _MOST_CELLS_PER_TASK = 20_000_000
 
@@ -37,7 +40,6 @@ class WordFeatures:
     ):
         self.key = key
         self.preparation = preparation
-        self._documents = documents
         if shared_only:
             terms = matrix.shared_terms(documents, preparation)
         else:
@@ -53,13 +55,14 @@ class WordFeatures:
 
     @cached_property
     def sizes(self) -> Row:
-        """n_features, n_test, n_train, and the training side's n_true labels and n_cells."""
+        """n_features, n_test, n_train, and in training n_true, n_cells and n_occurrences."""
         return self.vectors.selectExpr(
             "coalesce(max(array_max(term_ids)) + 1, 0) AS n_features",
             "count_if(NOT is_train) AS n_test",
             "count_if(is_train) AS n_train",
             "count_if(is_train AND label) AS n_true",
             "coalesce(sum(if(is_train, size(term_ids), 0)), 0) AS n_cells",
+            "sum(if(is_train, aggregate(counts, 0L, (a, b) -> a + b), 0)) AS n_occurrences",
         ).first()
 
     @property
@@ -69,30 +72,42 @@ class WordFeatures:
             raise NothingToLearn("training needs documents of both classes")
         return float(np.log(self.sizes.n_true / (self.sizes.n_train - self.sizes.n_true)))
 
-    def documents(self) -> DataFrame:
-        """The documents that have a vector."""
-        return self._documents.join(self.vectors, self.key, "left_semi")
-
-    def test_documents(self) -> DataFrame:
-        """The key, label and text of the test documents that have a vector."""
-        is_test = ~F.col("is_train")
-        documents = self._documents.where(is_test).select(self.key, "label", "text")
-        return documents.join(self.vectors.where(is_test), self.key, "left_semi")
+    @property
+    def n_tasks(self) -> int:
+        """How many tasks share a pass over the training side."""
+        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, self.sizes.n_cells // _FEWEST_CELLS_PER_TASK)
+        return max(_FEWEST_TASKS, busy_cores, self.sizes.n_cells // _MOST_CELLS_PER_TASK)
 
+    @cached_property
     def training_vectors(self) -> DataFrame:
-        """(label, term_ids, counts) of the training side, in partitions sized for many passes."""
-        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, self.sizes.n_cells // _FEWEST_CELLS_PER_TASK + 1)
-        tasks = max(busy_cores, self.sizes.n_cells // _MOST_CELLS_PER_TASK)
-        return self.vectors.where("is_train").select("label", "term_ids", "counts").coalesce(tasks)
-
-    def with_weights(self, weights: Mapping[str, np.ndarray], column: Column) -> DataFrame:
-        """The stored vocabulary with each term's entry, at `column`, of every fitted vector."""
-        used = np.flatnonzero(np.any(list(weights.values()), axis=0))
-        entries = pa.table({"_column": used} | {name: w[used] for name, w in weights.items()})
+        """The key, label and vector of the training side, stored in `n_tasks` even partitions."""
+        training = self.vectors.where("is_train").drop("is_train")
+        return materialize(training.repartition(self.n_tasks, self.key))
+
+    @property
+    def test_vectors(self) -> DataFrame:
+        """The key, label and vector of the test side."""
+        return self.vectors.where("NOT is_train").drop("is_train")
+
+    def with_weights(
+        self, leading: Mapping[str, np.ndarray], others: DataFrame | None = None
+    ) -> DataFrame:
+        """The stored vocabulary with fitted weights, which are 0 where none is given.
+
+        `leading` holds those of the most frequent terms, and `others` the rest by term_id.
+        """
+        used = np.flatnonzero(np.any(list(leading.values()), axis=0))
+        entries = pa.table({"term_id": used} | {name: w[used] for name, w in leading.items()})
         fitted = self.vocabulary.sparkSession.createDataFrame(entries)
-        joined = self.vocabulary.withColumn("_column", column).join(fitted, "_column", "left")
-        return materialize(joined.drop("_column").fillna(0.0, list(weights)))
+        fitted = fitted if others is None else fitted.union(others)
+        return materialize(self.vocabulary.join(fitted, "term_id", "left").fillna(0.0, [*leading]))
+
+
+def vector_cells(vectors: DataFrame) -> DataFrame:
+    """Replace each vector by one row per term_id, with its count `n`."""
+    cell = F.inline(F.arrays_zip(*VECTOR)).alias("term_id", "n")
+    return vectors.select("*", cell).drop(*VECTOR)
 
 
 def to_ml_rows(vectors: DataFrame, n_terms: int) -> DataFrame:

@@ -9,13 +9,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penprint.functions.numeric import logistic, stable_sum
+from penprint.functions.numeric import logistic
 from penprint.functions.preparation import Preparation
-from penprint.models.base import other_columns
-from penprint.models.features import WordFeatures, to_ml_rows
-from penprint.models.linear import LinearModel, occurrences
+from penprint.models.features import WordFeatures, to_ml_rows, vector_cells
+from penprint.models.linear import LinearModel, vector_margins
+from penprint.models.passes import NotConverged
 from penprint.operators.ranking import stack
-from penprint.operators.term_table import TermTable
 from penprint.session import run_together
 from penprint.sources.workspace import materialize
 
@@ -23,9 +22,6 @@ N_STEPS = 5
 LAST_PENALTY_SHARE = 0.01
 
 _TOLERANCE = 1e-4
-_MAX_ITERATIONS = 500
-# MLlib gets through fewer cells than this in less time than it takes to start a task.
-_FEWEST_CELLS_PER_TASK = 1_000_000
 
 
 class Step(NamedTuple):
@@ -46,13 +42,13 @@ class LassoPath:
 
     def __init__(self, preparation: Preparation, weights: DataFrame, steps: Sequence[Step]):
         self.preparation = preparation
-        self.weights = TermTable(weights)
+        self.weights = weights
         self.steps = {step.number: step for step in steps}
 
     def model(self, number: int) -> LinearModel:
         """The model at one step, to be saved, scored or explained on its own."""
         step = self.steps[number]
-        weights = self.weights.rows.select("term", "n", F.col(step.column).alias("weight"))
+        weights = self.weights.select("term", "term_id", "n", F.col(step.column).alias("weight"))
         return LinearModel(self.preparation, weights, step.intercept)
 
     def coefficients(self) -> DataFrame:
@@ -63,23 +59,21 @@ class LassoPath:
         }
         return stack("step", tables)
 
-    def predict(self, documents: DataFrame) -> DataFrame:
-        """Replace `text` by one row per `step`, with its penalty, p_true and predict_label."""
-        keep, steps = other_columns(documents), self.steps.values()
+    def predict_vectors(self, vectors: DataFrame) -> DataFrame:
+        """Replace each vector by one row per `step`, with its penalty, p_true and predict_label."""
+        intercepts = {step.column: step.intercept for step in self.steps.values()}
         outcomes = [
             F.struct(
                 F.lit(step.number).alias("step"),
                 F.lit(step.penalty).alias("penalty"),
-                (stable_sum(F.col(step.column)) + step.intercept).alias("margin"),
+                F.col(step.column).alias("margin"),
             )
-            for step in steps
+            for step in self.steps.values()
         ]
-        terms = occurrences(documents, self.preparation, keep)
         return (
-            self.weights.attach(terms, *[step.column for step in steps])
-            .groupBy(*keep)
-            .agg(F.array(*outcomes).alias("outcomes"))
-            .select(*keep, F.inline_outer("outcomes"))
+            vector_margins(vectors, self.weights, intercepts)
+            .select("*", F.inline(F.array(*outcomes)))
+            .drop(*intercepts)
             .withColumn("p_true", logistic(F.col("margin")))
             .withColumn("predict_label", F.col("p_true") > 0.5)
         )
@@ -92,9 +86,7 @@ def _entry_penalties(features: WordFeatures) -> DataFrame:
     one of zero, so its larger class's count bounds that sum in every model.
     """
     n_rows, n = features.sizes.n_train, F.col("n").cast("double")
-    cell = F.inline(F.arrays_zip("term_ids", "counts")).alias("term_id", "n")
-    cells = features.training_vectors().select("label", cell)
-    sums = cells.groupBy("term_id").agg(
+    sums = vector_cells(features.training_vectors).groupBy("term_id").agg(
         F.sum(n).alias("all"),
         F.sum(F.when(F.col("label"), n).otherwise(0.0)).alias("in_true"),
         F.sum(n * n).alias("squares"),
@@ -109,22 +101,29 @@ def _entry_penalties(features: WordFeatures) -> DataFrame:
     )
 
 
-def _fit_step(rows: DataFrame, penalty: float) -> tuple[np.ndarray, float]:
+def _fit_step(rows: DataFrame, penalty: float, max_iterations: int) -> tuple[np.ndarray, float]:
     estimator = LogisticRegression(
-        regParam=penalty, elasticNetParam=1.0, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS
+        regParam=penalty, elasticNetParam=1.0, tol=_TOLERANCE, maxIter=max_iterations
     )
     model = estimator.fit(rows)
+    if model.summary.totalIterations >= max_iterations:
+        raise NotConverged(f"at penalty {penalty:.3g}, {max_iterations} iterations were too few")
     return model.coefficients.toArray(), model.intercept
 
 
 def fit_lasso_path(
-    features: WordFeatures, n_steps: int = N_STEPS, only: Sequence[int] | None = None
+    features: WordFeatures,
+    n_steps: int = N_STEPS,
+    only: Sequence[int] | None = None,
+    max_iterations: int = 10_000,
 ) -> LassoPath:
     """Fit to the training side of `features`, at all steps of the path or `only` at some.
 
     Penalties apply to standardised counts. They fall geometrically from the smallest at which no
     word enters, at step 1, to a hundredth of that. The long tail of words that provably cannot
     enter is left out of the fit, so MLlib's vectors do not grow with the vocabulary.
+
+    Raises `NotConverged` if a step's objective is still falling after `max_iterations`.
     """
     if n_steps < 2:
         raise ValueError(f"a path has at least two steps: {n_steps}")
@@ -138,12 +137,15 @@ def fit_lasso_path(
     candidates = entries.where(F.col("enters_at_most") >= min(penalties.values()))
     n_terms = (candidates.agg(F.max("term_id")).first()[0] or 0) + 1
 
-    rows = materialize(to_ml_rows(features.training_vectors(), n_terms))
-    rows = rows.coalesce(features.sizes.n_cells // _FEWEST_CELLS_PER_TASK + 1)
-    fits = {k: partial(_fit_step, rows, penalties[k]) for k in penalties if penalties[k] < top}
+    rows = materialize(to_ml_rows(features.training_vectors, n_terms))
+    fits = {
+        number: partial(_fit_step, rows, penalty, max_iterations)
+        for number, penalty in penalties.items()
+        if penalty < top
+    }
     fitted = dict.fromkeys(penalties, (np.zeros(n_terms), no_words))
     fitted.update(zip(fits, run_together(rows.sparkSession, *fits.values())))
 
     steps = [Step(k, penalties[k], intercept) for k, (_, intercept) in fitted.items()]
     weights = {step.column: fitted[step.number][0] for step in steps}
-    return LassoPath(features.preparation, features.with_weights(weights, F.col("term_id")), steps)
+    return LassoPath(features.preparation, features.with_weights(weights), steps)

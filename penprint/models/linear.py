@@ -1,7 +1,7 @@
 """Models whose margin is an intercept plus a weight for every occurrence of a term."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from penprint.functions.numeric import stable_sum
 from penprint.functions.preparation import Preparation
 from penprint.models.base import Classifier, Combiner, other_columns
+from penprint.models.features import VECTOR, vector_cells
 from penprint.operators.term_table import TermTable
 
 INTERCEPT_NAME = "(intercept)"
@@ -21,6 +22,19 @@ def occurrences(documents: DataFrame, preparation: Preparation, keep: Sequence[s
     return documents.select(*keep, F.explode_outer(preparation.terms()).alias("term"))
 
 
+def vector_margins(
+    vectors: DataFrame, weights: DataFrame, intercepts: Mapping[str, float]
+) -> DataFrame:
+    """Replace each vector by one margin per named column of `weights`, which has term_id and n."""
+    by_id = TermTable(weights.withColumn("term", F.col("term_id")))
+    cells = by_id.attach(vector_cells(vectors).withColumnRenamed("term_id", "term"), *intercepts)
+    margins = [
+        (stable_sum(F.col("n") * F.col(name)) + intercept).alias(name)
+        for name, intercept in intercepts.items()
+    ]
+    return cells.groupBy(*vectors.drop(*VECTOR).columns).agg(*margins)
+
+
 class AdditiveModel(Classifier):
     """Scores by joining terms to a table of weights, so the vocabulary can have any size."""
 
@@ -49,7 +63,7 @@ class AdditiveModel(Classifier):
 
 
 class LinearModel(AdditiveModel):
-    """A fitted lasso or support vector machine: a stored table of (term, n, weight)."""
+    """A fitted lasso or support vector machine: a stored table of (term, term_id, n, weight)."""
 
     kind = "linear"
 
@@ -61,6 +75,11 @@ class LinearModel(AdditiveModel):
     def weigh(self, terms: DataFrame) -> DataFrame:
         return self.weights.attach(terms, "weight")
 
+    def predict_vectors(self, vectors: DataFrame) -> DataFrame:
+        """`predict` for rows of the features that the model was fitted to."""
+        margins = vector_margins(vectors, self.weights.rows, {"weight": self.intercept})
+        return self.decide(margins.withColumnRenamed("weight", "margin"))
+
     def coefficients(self) -> DataFrame:
         """The `weight` of every `term`, and one more row for the intercept."""
         rows = self.weights.rows.select("term", "weight")

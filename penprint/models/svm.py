@@ -1,27 +1,32 @@
-"""A linear support vector machine on unscaled word counts.
+"""A linear support vector machine on unscaled word counts, with one weight for every word.
 
 It minimises half the squared weights plus `cost` times the summed hinge loss. MLlib's LinearSVC
 stalls on that kink, several percent above the minimum and with no way to tell. Here the kink is
 smoothed over a width that shrinks as needed, and every pass also yields a point of the dual
-problem. Fitting stops when the gap between the two proves the weights good enough.
+problem. Weights are returned only when the gap between the two proves them good enough.
 """
 
-import logging
 from collections import deque
-from functools import partial
+from functools import partial, reduce
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penprint.models.blocks import Block, Cells, Sums, TrainingBlocks, on_grid, training_blocks
-from penprint.models.features import WordFeatures
+from penprint.functions.numeric import stable_sum
+from penprint.models import passes
+from penprint.models.features import WordFeatures, vector_cells
 from penprint.models.linear import LinearModel
+from penprint.models.passes import NotConverged, cells_of, on_grid
+from penprint.models.word_vector import WordVector
+from penprint.sources.workspace import cached, materialize
 
-# The weight vector is sent to every task in every pass: 32 MB at most.
-MAX_WEIGHTS = 1 << 22
-MAX_PASSES = 1_000
+# The weights of this many words, 8 MB, are broadcast in every pass. Rarer words' are joined.
+COMMON_WORDS = 1 << 20
 
 # The intercept and the most frequent words occur together so often that their joint curvature
 # is measured. That saves most passes on a large corpus.
@@ -30,63 +35,93 @@ _REMEMBERED_STEPS = 10
 _MIXING_STEPS = 200
 _FIRST_STEP = 0.3
 _SUFFICIENT_DECREASE = 1e-4
-
-log = logging.getLogger(__name__)
+_MEASURES = ["pull_true", "pull_false", "curvature"]
+_SUMS = "slot long, pull_true double, pull_false double, curvature double"
 
 
 class _Point(NamedTuple):
-    """Weights, with the intercept first, and the smoothed objective there."""
+    """Weights, with the intercept in slot 0 and each word in term_id + 1, and the loss there."""
 
-    weights: np.ndarray
+    weights: WordVector
     value: float
-    gradient: np.ndarray
-    curvature: np.ndarray
+    gradient: WordVector
+    curvature: WordVector
     head_curvature: np.ndarray
     smoothing_gap: float
 
-    def rescale(self, vector: np.ndarray) -> np.ndarray:
+    def rescale(self, vector: WordVector) -> WordVector:
         """Divide a vector by the curvature."""
-        head = np.linalg.solve(self.head_curvature + np.eye(_HEAD), vector[:_HEAD])
-        return np.append(head, vector[_HEAD:] / (self.curvature[_HEAD:] + 1))
-
-
-def _slot(term_id: np.ndarray | Column) -> np.ndarray | Column:
-    """A term's place in the weight vector, behind the intercept."""
-    return 1 + term_id % MAX_WEIGHTS
+        scaled = vector.combine(self.curvature, lambda entry, bend: entry / (bend + 1))
+        joint = self.head_curvature + np.eye(_HEAD)
+        scaled.common[:_HEAD] = np.linalg.solve(joint, vector.common[:_HEAD])
+        return scaled
 
 
-def _with_intercept(rows: np.ndarray, term_ids: np.ndarray, counts: np.ndarray) -> Cells:
-    every_row = np.unique(rows)
-    return (
-        np.append(every_row, rows),
-        np.append(np.zeros_like(every_row), _slot(term_ids)),
-        np.append(np.ones_like(every_row), counts),
-    )
-
-
-def _hinge_sums(weights: np.ndarray, width: float, block: Block) -> Sums:
-    """Per column, the pull of each class and the curvature.
+def _hinge_sums(common: Broadcast, width: float, block: pa.RecordBatch) -> pa.RecordBatch:
+    """Per slot, the pull of each class and the curvature.
 
     A row's pull is the slope of its smoothed loss: 0 well beyond the margin, 1 well short of it.
-    Negative keys carry three sums for the loss, followed by the joint curvature of the head.
+    Negative slots carry three sums for the loss, followed by the joint curvature of the head.
     """
-    columns, n_rows = np.repeat(block.columns, np.diff(block.starts)), len(block.labels)
-    margins = np.bincount(block.rows, weights[columns] * block.counts, n_rows)
-    shortfall = 1 - np.where(block.labels, margins, -margins)
+    labels, every_row = np.asarray(block["label"]), np.arange(len(block))
+    rows, term_ids, counts = cells_of(block["term_ids"], block["counts"])
+    rows, counts = np.append(every_row, rows), np.append(np.ones_like(every_row), counts)
+    slots = np.append(np.zeros_like(every_row), term_ids + 1)
+
+    weights = np.append(common.value, 0.0).take(slots, mode="clip")
+    margins = np.bincount(rows, weights * counts) + block["rare_margin"].to_numpy()
+    shortfall = 1 - np.where(labels, margins, -margins)
     pull = on_grid(np.clip(shortfall / width + 0.5, 0, 1))
     is_near = np.abs(shortfall) < width
 
-    per_row = np.array([pull * block.labels, pull * ~block.labels, is_near / (2 * width)])
-    per_cell = per_row.take(block.rows, axis=1) * block.counts
-    per_cell[2] *= block.counts
-    per_column = np.add.reduceat(per_cell, block.starts[:-1], axis=1)
+    per_row = np.array([pull * labels, pull * ~labels, is_near / (2 * width)])
+    per_cell = per_row.take(rows, axis=1) * counts
+    per_cell[2] *= counts
+    coded = pa.array(slots).dictionary_encode()
+    per_slot = [np.bincount(coded.indices, measure) for measure in per_cell]
 
-    cells = np.flatnonzero((columns < _HEAD) & is_near[block.rows])
+    cells = np.flatnonzero((slots < _HEAD) & is_near[rows])
     head = np.zeros((is_near.sum(), _HEAD))
-    head[is_near.cumsum()[block.rows[cells]] - 1, columns[cells]] = block.counts[cells]
+    head[is_near.cumsum()[rows[cells]] - 1, slots[cells]] = counts[cells]
     losses = np.array([np.maximum(shortfall, 0), pull * shortfall, width / 2 * pull * (1 - pull)])
     extras = np.append(on_grid(losses).sum(axis=1), head.T @ head / (2 * width)).reshape(3, -1)
-    return np.append(np.arange(-extras.shape[1], 0), block.columns), np.hstack([extras, per_column])
+    keys = np.append(np.arange(-extras.shape[1], 0), coded.dictionary)
+    return pa.record_batch([keys, *np.hstack([extras, per_slot])], names=["slot", *_MEASURES])
+
+
+def _with_rare_margins(features: WordFeatures, weights: DataFrame | None) -> DataFrame:
+    """The training vectors with their rare words' part of the margin. Only such rows are moved."""
+    rows, key = features.training_vectors, features.key
+    if weights is None:
+        return rows.withColumn("rare_margin", F.lit(0.0))
+    has_rare = F.array_max("term_ids") >= COMMON_WORDS
+    cells = vector_cells(rows).where(F.col("term_id") >= COMMON_WORDS).join(weights, "term_id")
+    margins = cells.groupBy(key).agg(stable_sum(F.col("n") * F.col("value")).alias("rare_margin"))
+    unmoved = rows.where(~has_rare).withColumn("rare_margin", F.lit(0.0))
+    return unmoved.unionByName(rows.where(has_rare).join(margins, key))
+
+
+def _make_pass(
+    features: WordFeatures, weights: WordVector, width: float
+) -> tuple[list[WordVector], np.ndarray]:
+    """The totals of `_hinge_sums`: one vector per measure, and what the negative slots carry."""
+    rows, n_cells = _with_rare_margins(features, weights.rare), features.sizes.n_cells
+    common = rows.sparkSession.sparkContext.broadcast(weights.common)
+    sums = passes.partial_sums(rows, partial(_hinge_sums, common, width), _SUMS)
+    rare = [None] * len(_MEASURES)
+    if weights.rare is not None:
+        sums = materialize(passes.add_up(sums, ["slot"]))
+        beyond, sums = sums.where(sums.slot > COMMON_WORDS), sums.where(sums.slot <= COMMON_WORDS)
+        rare = [beyond.selectExpr("slot - 1 AS term_id", f"{name} AS value") for name in _MEASURES]
+    elif passes.needs_shuffle(n_cells + _HEAD**2 * passes.most_blocks(features.n_tasks, n_cells)):
+        sums = passes.add_up(sums, ["slot"])
+    totals = passes.collect_totals(sums, ["slot"]).sort_by("slot")
+    common.destroy()
+
+    slots, measures = totals["slot"].to_numpy(), np.array([totals[name] for name in _MEASURES])
+    dense = np.zeros((len(_MEASURES), len(weights.common)))
+    dense[:, slots[slots >= 0]] = measures[:, slots >= 0]
+    return list(map(WordVector, dense, rare)), measures[:, slots < 0].ravel()
 
 
 class _LowerBound:
@@ -94,23 +129,28 @@ class _LowerBound:
 
     A dual point is a pull on every row, equal in sum for both classes. Only its total and the
     weights it implies are needed. Mixing points cancels their errors, which tightens the bound.
+    The first of the points is always the best mixture so far.
     """
 
-    def __init__(self, n_weights: int):
-        self.points = deque([(0.0, np.zeros(n_weights))], maxlen=_REMEMBERED_STEPS)
-        self.total, self.weights = self.points[0]
+    def __init__(self, zero: WordVector):
+        self._points, self._totals, self._products = [zero], np.zeros(1), np.zeros((1, 1))
 
     @property
     def value(self) -> float:
-        return self.total - self.weights @ self.weights / 2
-
-    def add(self, pull_true: np.ndarray, pull_false: np.ndarray) -> None:
-        balanced = min(pull_true[0], pull_false[0])
-        if balanced > 0:
-            weights = balanced * (pull_true / pull_true[0] - pull_false / pull_false[0])
-            self.points.append((2 * balanced, weights))
-        totals, weights = map(np.array, zip((self.total, self.weights), *self.points))
-        products, shares = weights @ weights.T, np.eye(len(totals))[0]
+        return self._totals[0] - self._products[0, 0] / 2
+
+    def add(self, pull_true: WordVector, pull_false: WordVector) -> None:
+        on_true, on_false = pull_true.common[0], pull_false.common[0]
+        if not (balanced := min(on_true, on_false)):
+            return
+        newest = balanced / on_true * pull_true - balanced / on_false * pull_false
+        kept = [0, *range(1, len(self._points))[1 - _REMEMBERED_STEPS :]]
+        points = [*(self._points[i] for i in kept), newest]
+        totals = np.append(self._totals[kept], 2 * balanced)
+        products = np.pad(self._products[np.ix_(kept, kept)], (0, 1))
+        products[-1] = products[:, -1] = [newest @ point for point in points]
+
+        shares = np.eye(len(totals))[0]
         for _ in range(_MIXING_STEPS):
             slopes = totals - products @ shares
             up, down = slopes.argmax(), np.where(shares > 0, slopes, np.inf).argmin()
@@ -118,23 +158,25 @@ class _LowerBound:
             moved = min(shares[down], (slopes[up] - slopes[down]) / max(bend, 1e-12))
             shares[up] += moved
             shares[down] -= moved
-        self.total, self.weights = shares @ totals, shares @ weights
+        points[0] = reduce(add, [share * point for share, point in zip(shares, points) if share])
+        mixing = np.vstack([shares, np.eye(len(totals))[1:]])
+        self._points, self._totals = points, mixing @ totals
+        self._products = mixing @ products @ mixing.T
 
 
 class _Solver:
     """Limited-memory BFGS, scaled by the measured curvature. One evaluation is one pass."""
 
-    def __init__(self, data: TrainingBlocks, start: np.ndarray, cost: float, tolerance: float):
-        self.data, self.cost, self.tolerance = data, cost, tolerance
-        self.width = 1.0
+    def __init__(self, features: WordFeatures, cost: float, tolerance: float, max_passes: int):
+        self.features, self.cost, self.tolerance = features, cost, tolerance
+        self.passes_left, self.width = max_passes, 1.0
         self.steps = deque(maxlen=_REMEMBERED_STEPS)
-        self.n_passes = 0
-        self.best, self.upper_bound = start, np.inf
-        self.lower_bound = _LowerBound(len(start))
+        self.best, self.upper_bound = _prior_weights(features), np.inf
+        self.lower_bound = _LowerBound(0 * self.best)
 
-    def solve(self) -> np.ndarray:
+    def solve(self) -> WordVector:
         point = self._evaluate(self.best)
-        while not self._is_done():
+        while not self._is_proven():
             # The width halves once the smoothing costs far more than further steps would gain.
             within_reach = point.gradient @ point.rescale(point.gradient) / 2
             if point.smoothing_gap > max(10 * within_reach, self.tolerance * self.upper_bound / 2):
@@ -142,29 +184,23 @@ class _Solver:
                 point = self._evaluate(point.weights)
             else:
                 point = self._step(point)
-        log.log(
-            logging.INFO if self.n_passes < MAX_PASSES else logging.WARNING,
-            "stopped after %d passes at objective %.6g; the minimum is at least %.6g",
-            self.n_passes,
-            self.upper_bound,
-            self.lower_bound.value,
-        )
         return self.best
 
-    def _is_done(self) -> bool:
-        is_proven = self.upper_bound <= (1 + self.tolerance) * self.lower_bound.value
-        return is_proven or self.n_passes >= MAX_PASSES
-
-    def _evaluate(self, weights: np.ndarray) -> _Point:
-        self.n_passes += 1
-        most_keys = self.data.n_columns + _HEAD**2 * self.data.n_blocks
-        keys, sums = self.data.sum(partial(_hinge_sums, weights, self.width), 3, most_keys)
-        per_weight = np.zeros((3, len(weights)))
-        per_weight[:, keys[keys >= 0]] = self.cost * sums[:, keys >= 0]
-        pull_true, pull_false, curvature = per_weight
-        (hinge, linear, bend), head = np.split(self.cost * sums[:, keys < 0].ravel(), [3])
-
-        penalised = np.append(0.0, weights[1:])
+    def _is_proven(self) -> bool:
+        return self.upper_bound <= (1 + self.tolerance) * self.lower_bound.value
+
+    def _evaluate(self, weights: WordVector) -> _Point:
+        if not self.passes_left:
+            raise NotConverged(
+                f"the objective is {self.upper_bound:.6g}, but its minimum may be as low as "
+                f"{self.lower_bound.value:.6g}; allow more passes or a larger tolerance"
+            )
+        self.passes_left -= 1
+        measures, extras = _make_pass(self.features, weights, self.width)
+        pull_true, pull_false, curvature = (self.cost * measure for measure in measures)
+        (hinge, linear, bend), head = np.split(self.cost * extras, [3])
+
+        penalised = WordVector(np.append(0.0, weights.common[1:]), weights.rare)
         penalty = penalised @ penalised / 2
         if penalty + hinge < self.upper_bound:
             self.best, self.upper_bound = weights, penalty + hinge
@@ -178,18 +214,18 @@ class _Solver:
             smoothing_gap=hinge - linear,
         )
 
-    def _direction(self, point: _Point) -> np.ndarray:
-        direction, shares = -point.gradient, []
-        for moved, turned in reversed(self.steps):
-            shares.append(moved @ direction / (moved @ turned))
+    def _direction(self, point: _Point) -> WordVector:
+        direction, shares = -1 * point.gradient, []
+        for moved, turned, bend in reversed(self.steps):
+            shares.append(moved @ direction / bend)
             direction -= shares[-1] * turned
         scale = _FIRST_STEP
         if self.steps:
-            moved, turned = self.steps[-1]
-            scale = moved @ turned / (turned @ point.rescale(turned))
+            _, turned, bend = self.steps[-1]
+            scale = bend / (turned @ point.rescale(turned))
         direction = scale * point.rescale(direction)
-        for (moved, turned), share in zip(self.steps, reversed(shares)):
-            direction += moved * (share - turned @ direction / (moved @ turned))
+        for (moved, turned, bend), share in zip(self.steps, reversed(shares)):
+            direction += (share - turned @ direction / bend) * moved
         return direction
 
     def _step(self, point: _Point) -> _Point:
@@ -197,26 +233,34 @@ class _Solver:
         while True:
             reached = self._evaluate(point.weights + moved)
             expected, actual = point.gradient @ moved, reached.value - point.value
-            if actual <= _SUFFICIENT_DECREASE * expected or self._is_done():
+            if actual <= _SUFFICIENT_DECREASE * expected or self._is_proven():
                 break
-            moved *= np.clip(expected / (expected - actual) / 2, 0.1, 0.5)
+            moved = np.clip(expected / (expected - actual) / 2, 0.1, 0.5) * moved
         turned = reached.gradient - point.gradient
-        if moved @ turned > 0:
-            self.steps.append((moved, turned))
+        if (bend := moved @ turned) > 0:
+            self.steps.append((moved, turned, bend))
         return reached
 
 
-def fit_svm(features: WordFeatures, cost: float = 1.0, tolerance: float = 0.08) -> LinearModel:
+def _prior_weights(features: WordFeatures) -> WordVector:
+    """No weight on any word, and an intercept on the side of the larger class."""
+    n_words = features.sizes.n_features
+    common = np.zeros(max(1 + min(n_words, COMMON_WORDS), _HEAD))
+    common[0] = np.sign(features.prior_log_odds)
+    if n_words <= COMMON_WORDS:
+        return WordVector(common)
+    rare = features.vectors.sparkSession.range(COMMON_WORDS, n_words)
+    return WordVector(common, rare.selectExpr("id AS term_id", "0D AS value"))
+
+
+def fit_svm(
+    features: WordFeatures, cost: float = 1.0, tolerance: float = 0.08, max_passes: int = 10_000
+) -> LinearModel:
     """Fit to the training side of `features`, to an objective within `tolerance` of the minimum.
 
-    Beyond `MAX_WEIGHTS` words, the rarer ones share weights with others, as in feature hashing.
+    Raises `NotConverged` if that is not proven after `max_passes`.
     """
-    n_words = features.sizes.n_features
-    if n_words > MAX_WEIGHTS:
-        log.warning("%d words share %d weights", n_words, MAX_WEIGHTS)
-    start = np.zeros(max(1 + min(n_words, MAX_WEIGHTS), _HEAD))
-    start[0] = np.sign(features.prior_log_odds)
-    with training_blocks(features.training_vectors(), _with_intercept) as data:
-        weights = _Solver(data, start, cost, tolerance).solve()
-    table = features.with_weights({"weight": weights}, _slot(F.col("term_id")))
-    return LinearModel(features.preparation, table.drop("term_id"), float(weights[0]))
+    with cached(features.training_vectors):
+        weights = _Solver(features, cost, tolerance, max_passes).solve()
+    table = features.with_weights({"weight": weights.common[1:]}, weights.rare)
+    return LinearModel(features.preparation, table, float(weights.common[0]))

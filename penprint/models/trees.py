@@ -11,14 +11,26 @@ from pyspark.sql import functions as F
 
 from penprint.functions.preparation import Preparation
 from penprint.models.base import Classifier, Combiner, other_columns
+from penprint.models.features import VECTOR
+from penprint.models.passes import add_up, cells_of, partial_sums
 
 # A question asks whether a text has a term at least so many times. It is stored as one number:
 # term_id * COUNT_RANGE + that count.
-COUNT_RANGE = 1024
+COUNT_RANGE = 1 << 31
 
 # For each question, the rows that answer yes.
 Answers = Mapping[int, np.ndarray]
 
+_NODES = pa.schema(
+    {
+        "tree": pa.int32(),
+        "node": pa.int32(),
+        "term": pa.string(),
+        "threshold": pa.float64(),
+        "leaf_value": pa.float64(),
+    }
+)
+
 
 class Tree(NamedTuple):
     """All rows start in leaf 0. Split i, a (leaf, question), moves its yes rows to leaf i + 1.
@@ -41,6 +53,15 @@ class Tree(NamedTuple):
         """What the tree adds to the margin of every row."""
         return np.take(self.values, self.leaves(answers, n_rows))
 
+    def nodes(self) -> tuple[list[int], list[int]]:
+        """The node of each split and each leaf. The root is 1; at k, no is 2k and yes 2k + 1."""
+        of_splits, of_leaves = [], [1]
+        for leaf, _ in self.splits:
+            of_splits.append(of_leaves[leaf])
+            of_leaves[leaf] *= 2
+            of_leaves.append(of_leaves[leaf] + 1)
+        return of_splits, of_leaves
+
 
 def questions_of(trees: Iterable[Tree]) -> list[int]:
     """The distinct questions that the trees ask."""
@@ -49,23 +70,39 @@ def questions_of(trees: Iterable[Tree]) -> list[int]:
 
 def add_outputs(trees: Iterable[Tree], start: float, answers: Answers, n_rows: int) -> np.ndarray:
     """The margin of every row: `start` plus the outputs of all trees."""
-    return sum((tree.outputs(answers, n_rows) for tree in trees), np.full(n_rows, start))
+    return start + sum((tree.outputs(answers, n_rows) for tree in trees), np.zeros(n_rows))
 
 
-def _answer(texts: pa.ListArray, term_ids: Mapping[str, int], questions: Sequence[int]) -> Answers:
-    found = pc.index_in(texts.flatten(), pa.array(list(term_ids), pa.string()))
-    rows = texts.value_parent_indices().filter(found.is_valid()).to_numpy()
-    ids = np.fromiter(term_ids.values(), np.int64)[found.drop_null().to_numpy()]
-    cells, counts = np.unique(ids * len(texts) + rows, return_counts=True)
-    ids, rows = np.divmod(cells, len(texts))
+def _answer(
+    questions: Sequence[int], rows: np.ndarray, term_ids: np.ndarray, counts: np.ndarray
+) -> Answers:
+    order = np.argsort(term_ids)
+    rows, term_ids, counts = rows[order], term_ids[order], counts[order]
     answers = {}
     for question in questions:
         term_id, least = divmod(question, COUNT_RANGE)
-        column = slice(*ids.searchsorted([term_id, term_id + 1]))
+        column = slice(*term_ids.searchsorted([term_id, term_id + 1]))
         answers[question] = rows[column][counts[column] >= least]
     return answers
 
 
+def _from_vectors(
+    trees: Sequence[Tree], result: Callable[[Answers, int], pa.Array], data_type: str
+) -> Column:
+    questions = questions_of(trees)
+
+    @F.arrow_udf(data_type)
+    def apply_trees(term_ids: pa.Array, counts: pa.Array) -> pa.Array:
+        return result(_answer(questions, *cells_of(term_ids, counts)), len(counts))
+
+    return apply_trees(*VECTOR)
+
+
+def vector_outputs(trees: Sequence[Tree]) -> Column:
+    """What the trees together add to the margin of a row with term_ids and counts."""
+    return _from_vectors(trees, lambda *asked: pa.array(add_outputs(trees, 0.0, *asked)), "double")
+
+
 class BoostedTrees(Classifier):
     """Trees whose outputs add up to the log-odds of true.
 
@@ -89,34 +126,75 @@ class BoostedTrees(Classifier):
         self.trees = [Tree(*tree) for tree in trees]
         self.term_ids = term_ids
 
-    def _from_answers(self, result: Callable[[Answers, int], pa.Array], data_type: str) -> Column:
-        term_ids, questions = self.term_ids, questions_of(self.trees)
-
-        @F.arrow_udf(data_type)
-        def apply_trees(texts: pa.Array) -> pa.Array:
-            return result(_answer(texts, term_ids, questions), len(texts))
-
-        return apply_trees(self.preparation.terms())
-
     def margins(self, documents: DataFrame) -> DataFrame:
-        trees, intercept = self.trees, self.intercept
-        margin = self._from_answers(
-            lambda answers, n: pa.array(add_outputs(trees, intercept, answers, n)), "double"
-        )
-        return documents.select(*other_columns(documents), margin.alias("margin"))
+        trees, intercept, term_ids = self.trees, self.intercept, self.term_ids
 
-    def staged_predictions(self, documents: DataFrame) -> DataFrame:
-        """Replace `text` by one row per n_trees, with the predict_label of that many trees."""
+        @F.arrow_udf("double")
+        def apply_trees(texts: pa.Array) -> pa.Array:
+            found = pc.index_in(texts.flatten(), pa.array(list(term_ids), pa.string()))
+            rows = texts.value_parent_indices().filter(found.is_valid()).to_numpy()
+            ids = np.fromiter(term_ids.values(), np.int64)[found.drop_null().to_numpy()]
+            cells, counts = np.unique(ids * len(texts) + rows, return_counts=True)
+            ids, rows = np.divmod(cells, len(texts))
+            answers = _answer(questions_of(trees), rows, ids, counts)
+            return pa.array(add_outputs(trees, intercept, answers, len(texts)))
+
+        margin = apply_trees(self.preparation.terms()).alias("margin")
+        return documents.select(*other_columns(documents), margin)
+
+    def predict_vectors(self, vectors: DataFrame) -> DataFrame:
+        """`predict` for rows of the features that the trees were fitted to."""
+        margin = self.intercept + vector_outputs(self.trees)
+        return self.decide(vectors.withColumn("margin", margin).drop(*VECTOR))
+
+    def staged_predictions(self, vectors: DataFrame) -> DataFrame:
+        """Replace each vector by one row per n_trees, with the predict_label of that many trees."""
         trees, intercept = self.trees, self.intercept
 
         def labels(answers: Answers, n: int) -> pa.Array:
-            outputs = [np.full(n, intercept), *(tree.outputs(answers, n) for tree in trees)]
-            is_true = np.cumsum(outputs, axis=0)[1:].T > 0
+            outputs = np.cumsum([tree.outputs(answers, n) for tree in trees], axis=0)
+            is_true = intercept + outputs.T > 0
             return pa.ListArray.from_arrays(np.arange(n + 1) * len(trees), is_true.ravel())
 
-        stages = F.posexplode_outer(self._from_answers(labels, "array<boolean>"))
-        staged = documents.select(*other_columns(documents), stages.alias("pos", "predict_label"))
-        return staged.withColumn("n_trees", F.col("pos") + 1).drop("pos")
+        stages = F.posexplode_outer(_from_vectors(trees, labels, "array<boolean>"))
+        staged = vectors.select("*", stages.alias("pos", "predict_label"))
+        return staged.withColumn("n_trees", F.col("pos") + 1).drop("pos", *VECTOR)
+
+    def describe(self, vectors: DataFrame) -> DataFrame:
+        """One row per `tree` and `node`, with the n_rows and n_true of `vectors` that reach it.
+
+        A split has a `term` and the largest count, its `threshold`, that leads to the even child.
+        A leaf has its leaf_value.
+        """
+        trees, questions = self.trees, questions_of(self.trees)
+
+        def count_leaves(block: pa.RecordBatch) -> pa.RecordBatch:
+            answers = _answer(questions, *cells_of(block["term_ids"], block["counts"]))
+            parts = []
+            for number, tree in enumerate(trees, start=1):
+                leaves, nodes = tree.leaves(answers, len(block)), tree.nodes()[1]
+                sides = leaves, leaves[np.asarray(block["label"])]
+                sizes = [np.bincount(side, minlength=len(nodes)) for side in sides]
+                parts.append((np.full(len(nodes), number), nodes, *sizes))
+            columns = [np.concatenate(column) for column in zip(*parts)]
+            return pa.record_batch(columns, names=["tree", "leaf", "n_rows", "n_true"])
+
+        sums = partial_sums(vectors, count_leaves, "tree long, leaf long, n_rows long, n_true long")
+        path = F.expr("transform(sequence(0, length(bin(leaf)) - 1), up -> shiftright(leaf, up))")
+        reached = add_up(sums.withColumn("node", F.explode(path)).drop("leaf"), ["tree", "node"])
+        nodes = pa.Table.from_pylist(list(self._nodes()), _NODES)
+        described = vectors.sparkSession.createDataFrame(nodes)
+        return described.join(reached, ["tree", "node"], "left").fillna(0, ["n_rows", "n_true"])
+
+    def _nodes(self) -> Iterator[dict]:
+        terms = {term_id: term for term, term_id in self.term_ids.items()}
+        for number, tree in enumerate(self.trees, start=1):
+            of_splits, of_leaves = tree.nodes()
+            for node, (_, question) in zip(of_splits, tree.splits):
+                term_id, least = divmod(question, COUNT_RANGE)
+                yield {"tree": number, "node": node, "term": terms[term_id], "threshold": least - 1}
+            for node, value in zip(of_leaves, tree.values):
+                yield {"tree": number, "node": node, "leaf_value": value}
 
     def term_inputs(self, terms: DataFrame) -> DataFrame:
         asked = pa.table(

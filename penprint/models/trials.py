@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from penprint.functions.numeric import stable_sum
 from penprint.functions.preparation import Preparation
-from penprint.models.bayes import SCORE_TIE, SMOOTHING
+from penprint.models.base import SCORE_TIE
+from penprint.models.bayes import SMOOTHING
 from penprint.models.evaluation import evaluate
 from penprint.operators.matrix import prepare_each
 from penprint.operators.ranking import with_every_name

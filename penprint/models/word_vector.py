@@ -1,0 +1,56 @@
+"""Vectors with one number per word, for a vocabulary of any size."""
+
+import operator
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from penprint.sources.workspace import materialize
+
+
+@dataclass(frozen=True)
+class WordVector:
+    """The entries of the `common` words as an array of bounded length, and all others as a table.
+
+    `rare` has a row (term_id, value) for each of those others, and is None if there are none.
+    """
+
+    common: np.ndarray
+    rare: DataFrame | None = None
+
+    # A NumPy number times a vector is then left to `__rmul__`.
+    __array_ufunc__ = None
+
+    def _beside(self, other: Self) -> DataFrame:
+        theirs = other.rare.toDF("term_id", "theirs")
+        return self.rare.toDF("term_id", "ours").join(theirs, "term_id")
+
+    def combine(self, other: Self, operation: Callable) -> Self:
+        """Apply arithmetic that suits both arrays and columns to each word's two entries."""
+        common = operation(self.common, other.common)
+        if self.rare is None:
+            return WordVector(common)
+        value = operation(F.col("ours"), F.col("theirs")).alias("value")
+        return WordVector(common, materialize(self._beside(other).select("term_id", value)))
+
+    def __add__(self, other: Self) -> Self:
+        return self.combine(other, operator.add)
+
+    def __sub__(self, other: Self) -> Self:
+        return self.combine(other, operator.sub)
+
+    def __rmul__(self, factor: float) -> Self:
+        if self.rare is None:
+            return WordVector(factor * self.common)
+        value = float(factor) * F.col("value")
+        return WordVector(factor * self.common, self.rare.withColumn("value", value))
+
+    def __matmul__(self, other: Self) -> float:
+        product = np.einsum("i,i", self.common, other.common)
+        if self.rare is None:
+            return product
+        return product + self._beside(other).selectExpr("sum(ours * theirs)").first()[0]

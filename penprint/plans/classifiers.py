@@ -34,7 +34,7 @@ def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def lasso_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction for every test tweet at each penalty of the lasso path."""
     features = inputs.word_features(spark, data_dir)
-    predictions = fit_lasso_path(features).predict(features.test_documents())
+    predictions = fit_lasso_path(features).predict_vectors(features.test_vectors)
     return predictions.select(
         "tweet_id", "step", "penalty", _actual_label(), "p_true", "predict_label"
     )
@@ -48,22 +48,34 @@ def boosted_trees_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     features = inputs.word_features(spark, data_dir)
     model = fit_boosted_trees(features)
     model.save(new_folder(spark, "boosted-trees"))
-    predictions = model.predict(features.test_documents())
+    predictions = model.predict_vectors(features.test_vectors)
     return predictions.select("tweet_id", _actual_label(), "p_true", "predict_label")
 
 
+@empty_if_nothing_to_learn(
+    "tree int, node int, word string, threshold double, leaf_value double, n_tweets long, "
+    "n_true long, base_margin double"
+)
+def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every split and leaf of the fifty boosted trees, with the training tweets that reach it."""
+    features = inputs.word_features(spark, data_dir)
+    model = fit_boosted_trees(features)
+    nodes = model.describe(features.training_vectors)
+    named = nodes.withColumnsRenamed({"term": "word", "n_rows": "n_tweets"})
+    return named.withColumn("base_margin", F.lit(model.intercept))
+
+
 @empty_if_nothing_to_learn(
     "n_trees int, n_train long, n_test long, train_error double, test_error double"
 )
 def boosted_error_by_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and test error after each tree, to see whether more trees help."""
     features = inputs.word_features(spark, data_dir)
-    tweets = features.documents().select("is_train", "label", "text")
     is_train, is_wrong = F.col("is_train"), F.col("label") != F.col("predict_label")
     n_train, n_test = F.count_if(is_train), F.count_if(~is_train)
     return (
         fit_boosted_trees(features)
-        .staged_predictions(tweets)
+        .staged_predictions(features.vectors)
         .groupBy("n_trees")
         .agg(
             n_train.alias("n_train"),
@@ -88,7 +100,7 @@ def svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The support vector machine's margin and prediction for every test tweet."""
     features = inputs.word_features(spark, data_dir)
-    predictions = fit_svm(features).predict(features.test_documents())
+    predictions = fit_svm(features).predict_vectors(features.test_vectors)
     return predictions.select("tweet_id", _actual_label(), "margin", "predict_label")
 
 

@@ -17,13 +17,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Remove a checkpoint's files once no DataFrame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _overrides_lock = threading.Lock()
 _open_overrides: Counter[tuple[SparkSession, str]] = Counter()
-_own_values: dict[tuple[SparkSession, str], str] = {}
+_own_values: dict[tuple[SparkSession, str], str | None] = {}
 
 
 def start_session(
@@ -39,7 +41,7 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     """Change settings for a block. The last of several threads to leave puts the old ones back."""
     with _overrides_lock:
         for name, value in settings.items():
-            _own_values.setdefault((spark, name), spark.conf.get(name))
+            _own_values.setdefault((spark, name), spark.conf.get(name, None))
             _open_overrides[spark, name] += 1
             spark.conf.set(name, value)
     try:
@@ -50,7 +52,10 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 _open_overrides[spark, name] -= 1
                 if not _open_overrides[spark, name]:
                     del _open_overrides[spark, name]
-                    spark.conf.set(name, _own_values.pop((spark, name)))
+                    if (value := _own_values.pop((spark, name))) is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, value)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

@@ -43,8 +43,9 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """The same column names and rows as the statement gives."""
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> list[tuple]:
+    """The same column names and rows as the statement gives. Returns those rows."""
     columns, rows = run_sql(statement, data_dir)
     assert frame.columns == columns
     assert_same_rows(rows_of(frame), rows)
+    return rows

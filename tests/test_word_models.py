@@ -4,18 +4,20 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from penprint.functions.preparation import Preparation
-from penprint.models import blocks, svm
+from penprint.models import boosting, passes, svm
 from penprint.models.boosting import BoostingSettings, fit_boosted_trees
-from penprint.models.evaluation import evaluate
 from penprint.models.features import WordFeatures
+from penprint.models.lasso import fit_lasso_path
 from penprint.models.trees import COUNT_RANGE
 from penprint.plans import bayes_sql, classifiers, explanations, inputs, matrices_sql
 from penprint.session import run_together
 from tests import archives, by_hand
 from tests.compare import rows_of, run_sql
+from tests.shapes import assert_shape, checked_rows
 
 
 class Dense(NamedTuple):
@@ -75,9 +77,16 @@ def results(spark, sample_dir):
         classifiers.svm_predict,
         classifiers.compare_classifiers,
         classifiers.score_new_texts_all_models,
+        classifiers.boosted_trees_fit,
     ]
-    frames = run_together(spark, *[partial(analysis, spark, sample_dir) for analysis in analyses])
-    return {analysis: frame.toPandas() for analysis, frame in zip(analyses, frames)}
+
+    def run(analysis):
+        frame = analysis(spark, sample_dir)
+        rows = frame.toPandas()
+        assert_shape(analysis, frame, list(rows.itertuples(index=False)))
+        return rows
+
+    return dict(zip(analyses, run_together(spark, *[partial(run, each) for each in analyses])))
 
 
 @pytest.mark.side_by_side
@@ -88,7 +97,7 @@ def test_lasso_reaches_the_minimum_at_every_step(spark, data_dirs, archive):
     design, n = np.column_stack([counts, np.ones(len(counts))]), len(counts)
     spreads = design.std(axis=0, ddof=1)
     top = np.max(np.abs((labels - labels.mean()) @ counts) / (n * spreads[:-1]))
-    path = rows_of(classifiers.lasso_path(spark, data_dir))
+    path = checked_rows(classifiers.lasso_path, spark, data_dir)
     for step in range(1, 6):
         penalties = top * 0.01 ** ((step - 1) / 4) * spreads
         rows = [row for row in path if row[0] == step]
@@ -107,25 +116,64 @@ def test_lasso_reaches_the_minimum_at_every_step(spark, data_dirs, archive):
         assert step > 1 or not found[:-1].any()
 
 
-@pytest.mark.side_by_side
-@pytest.mark.parametrize("archive", ["sample", "awkward"])
-def test_svm_is_within_its_tolerance_of_the_minimum(spark, data_dirs, archive):
-    data_dir = data_dirs[archive]
-    _, words, counts, labels = dense_side(data_dir, is_train=True)
+def svm_objectives(rows, words, counts, labels, copies=1) -> tuple[float, float]:
+    """The objective of the (word, weight) rows, and a slow solver's, if each row has `copies`."""
     design, signs = np.column_stack([counts, np.ones(len(counts))]), np.where(labels, 1, -1)
     is_penalised = np.arange(len(words) + 1) < len(words)
 
     def objective(weights):
-        return weights[:-1] @ weights[:-1] / 2 + np.maximum(1 - signs * (design @ weights), 0).sum()
+        hinges = np.maximum(1 - signs * (design @ weights), 0)
+        return weights[:-1] @ weights[:-1] / 2 + copies * hinges.sum()
 
     best = accelerated_descent(
         design,
-        lambda margins: -signs * np.clip((1 - signs * margins) / 0.05 + 0.5, 0, 1),
-        1 / 0.05,
+        lambda margins: -copies * signs * np.clip((1 - signs * margins) / 0.05 + 0.5, 0, 1),
+        copies / 0.05,
         lambda weights, size: weights / (1 + size * is_penalised),
     )
-    found = as_weights(rows_of(classifiers.svm_fit(spark, data_dir)), words)
-    assert objective(found) <= 1.08 * objective(best)
+    return objective(as_weights(rows, words)), objective(best)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("archive", ["sample", "awkward"])
+def test_svm_is_within_its_tolerance_of_the_minimum(spark, data_dirs, archive):
+    rows = checked_rows(classifiers.svm_fit, spark, data_dirs[archive])
+    reached, best = svm_objectives(rows, *dense_side(data_dirs[archive], is_train=True)[1:])
+    assert reached <= 1.08 * best
+
+
+def features_of(spark, labels, texts) -> WordFeatures:
+    table = pa.table({"id": range(len(texts)), "label": labels, "text": texts})
+    documents = spark.createDataFrame(table).selectExpr("*", "true AS is_train")
+    return WordFeatures(documents, "id", Preparation.tweet_words(), shared_only=False)
+
+
+def noisy_problem(spark, copies: int) -> tuple[WordFeatures, tuple]:
+    random, words = np.random.default_rng(0), [f"w{i}" for i in range(12)]
+    counts = random.poisson(0.7, (80, len(words))) + np.eye(len(words), dtype=int)[0]
+    labels = counts @ random.normal(size=len(words)) + random.normal(size=80) > 0
+    texts = [" ".join(np.repeat(words, row)) for row in counts]
+    return features_of(spark, np.tile(labels, copies), texts * copies), (words, counts, labels)
+
+
+@pytest.mark.side_by_side
+def test_svm_keeps_its_tolerance_when_every_text_is_repeated(spark):
+    features, problem = noisy_problem(spark, copies=200)
+    reached, best = svm_objectives(rows_of(svm.fit_svm(features).coefficients()), *problem, 200)
+    assert reached <= 1.08 * best
+
+
+@pytest.mark.side_by_side
+def test_unfinished_fits_raise(sample_features):
+    with pytest.raises(passes.NotConverged, match="minimum may be as low as"):
+        svm.fit_svm(sample_features, max_passes=3)
+    with pytest.raises(passes.NotConverged, match="3 iterations were too few"):
+        fit_lasso_path(sample_features, only=[4], max_iterations=3)
+
+
+def test_no_fit_runs_in_one_task(sample_features):
+    tasks = sample_features.training_vectors.selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() >= 4
 
 
 def test_held_out_quality(results, sample_dir):
@@ -184,7 +232,7 @@ def leaves_by_hand(tree, side: Dense, term_ids) -> np.ndarray:
     return leaves
 
 
-def test_every_tree_takes_an_exact_newton_step(sample_dir, sample_features, sample_models):
+def test_every_tree_takes_an_exact_newton_step(spark, sample_dir, sample_features, sample_models):
     model, train = sample_models["boosted_trees"], dense_side(sample_dir, is_train=True)
     margins = np.full(len(train.ids), model.intercept)
     for tree in model.trees:
@@ -197,8 +245,11 @@ def test_every_tree_takes_an_exact_newton_step(sample_dir, sample_features, samp
         step = np.bincount(leaves, train.labels - p) / (np.bincount(leaves, p * (1 - p)) + 1)
         assert tree.values == pytest.approx(0.1 * step, abs=1e-6)
         margins += np.take(tree.values, leaves)
-    texts = sample_features.documents().where("is_train").select("tweet_id", "text")
-    assert [margin for _, margin in rows_of(model.margins(texts))] == pytest.approx(margins)
+    vectors = sample_features.training_vectors
+    texts = inputs.tweets(spark, sample_dir).join(vectors, "tweet_id").select("tweet_id", "text")
+    found = rows_of(model.margins(texts))
+    assert found == rows_of(model.predict_vectors(vectors), "tweet_id", "margin")
+    assert [margin for _, margin in found] == pytest.approx(margins)
 
 
 def test_the_first_split_is_the_best_of_all_words(sample_dir, sample_models):
@@ -210,18 +261,82 @@ def test_the_first_split_is_the_best_of_all_words(sample_dir, sample_models):
     assert tuple(model.trees[0].splits[0]) == (0, model.term_ids[best] * COUNT_RANGE + 1)
 
 
-def test_shuffled_passes_give_the_same_trees(sample_features, monkeypatch, configure):
-    settings = BoostingSettings(n_trees=3, max_depth=3)
+def test_the_table_of_nodes_is_the_model(results, sample_dir):
+    train, test = (dense_side(sample_dir, is_train) for is_train in (True, False))
+    table = results[classifiers.boosted_trees_fit]
+    nodes = {(row.tree, row.node): row for row in table.itertuples()}
+    counts, n_train = np.vstack([train.counts, test.counts]), len(train.ids)
+    margins = np.full(len(counts), nodes[1, 1].base_margin)
+    waiting = [(tree, 1, np.ones(len(counts), bool)) for tree in range(1, 51)]
+    while waiting:
+        tree, number, is_here = waiting.pop()
+        node = nodes.pop((tree, number))
+        labels = train.labels[is_here[:n_train]]
+        assert (node.n_tweets, node.n_true, number < 256) == (len(labels), labels.sum(), True)
+        if np.isnan(node.leaf_value):
+            is_above = counts[:, train.words.index(node.word)] > node.threshold
+            waiting += [(tree, 2 * number + side, is_here & (is_above == side)) for side in (0, 1)]
+        else:
+            margins[is_here] += node.leaf_value
+    assert not nodes
+    predictions = results[classifiers.boosted_trees_predict].sort_values("tweet_id")
+    assert predictions.p_true.tolist() == pytest.approx(by_hand.logistic(margins[n_train:]))
+
+
+@pytest.mark.side_by_side
+def test_in_strict_sequence_every_split_is_the_best_for_the_trees_before(spark):
+    features, (words, counts, labels) = noisy_problem(spark, copies=3)
+    settings = BoostingSettings(n_trees=4, max_depth=3, learning_rate=1, trees_at_once=1)
+    model = fit_boosted_trees(features, settings)
+    column = {term_id: words.index(term) for term, term_id in model.term_ids.items()}
+    questions = np.hstack([counts >= least for least in range(1, counts.max() + 1)])
+    margins = np.full(len(labels), model.intercept)
+    for tree in model.trees:
+        p, leaves = by_hand.logistic(margins), np.zeros(len(labels), int)
+        for new_leaf, (leaf, question) in enumerate(tree.splits, start=1):
+            term_id, least = divmod(question, COUNT_RANGE)
+            says_yes = np.column_stack([counts[:, column[term_id]] >= least, questions])
+            sums = 3 * np.array([p - labels, p * (1 - p)]) * (leaves == leaf)
+            sides = np.array([sums @ says_yes, sums @ ~says_yes])
+            qualities = (sides[:, 0] ** 2 / (sides[:, 1] + 1)).sum(axis=0)
+            assert qualities[0] == pytest.approx(qualities[sides[:, 1].min(axis=0) >= 1].max())
+            leaves[(leaves == leaf) & says_yes[:, 0]] = new_leaf
+        margins += np.take(tree.values, leaves)
+
+
+@pytest.mark.side_by_side
+def test_rare_words_win_splits_in_a_large_table(spark):
+    labels = np.arange(200_000) % 10 == 0
+    texts = [f"all rare{i // 500}" if label else "all" for i, label in enumerate(labels)]
+    settings = BoostingSettings(n_trees=2, max_depth=3)
+    model = fit_boosted_trees(features_of(spark, labels, texts), settings)
+    assert [len(tree.splits) for tree in model.trees] == [3, 3]
+    assert all(word.startswith("rare") for word in model.term_ids)
+
+
+def test_shuffled_passes_and_stored_margins_give_the_same_trees(
+    sample_features, monkeypatch, configure
+):
+    settings = BoostingSettings(n_trees=4, max_depth=3)
     expected = fit_boosted_trees(sample_features, settings).trees
-    monkeypatch.setattr(blocks, "UNSHUFFLED_BYTES", 0)
-    monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", 4_000)
+    one_pass, n_evaluated = passes.partial_sums, []
+
+    def count_finished_trees(rows, summarize, schema):
+        n_evaluated.append(len(summarize.args[0]))
+        return one_pass(rows, summarize, schema)
+
+    monkeypatch.setattr(passes, "partial_sums", count_finished_trees)
+    monkeypatch.setattr(passes, "UNSHUFFLED_ROWS", 0)
+    monkeypatch.setattr(passes, "CELLS_PER_BLOCK", 4_000)
+    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
     assert fit_boosted_trees(sample_features, settings).trees == expected
+    assert n_evaluated == [0, 0, 0, 1, 0, 1]
 
 
-def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, sample_features, monkeypatch):
+def test_a_fit_survives_the_loss_of_its_cached_rows(spark, sample_features, monkeypatch):
     settings = BoostingSettings(n_trees=2, max_depth=2)
-    one_pass, lost = blocks.TrainingBlocks.sum, []
+    one_pass, lost = passes.partial_sums, []
     expected = fit_boosted_trees(sample_features, settings).trees
 
     def lose_cache_first(*arguments):
@@ -229,29 +344,31 @@ def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, sample_features, mo
         lost.extend(rdd.unpersist(True) for rdd in cached)
         return one_pass(*arguments)
 
-    monkeypatch.setattr(blocks.TrainingBlocks, "sum", lose_cache_first)
+    monkeypatch.setattr(passes, "partial_sums", lose_cache_first)
     assert fit_boosted_trees(sample_features, settings).trees == expected
     assert lost
 
 
 def test_shuffled_passes_give_the_same_svm(sample_features, monkeypatch):
     expected = svm.fit_svm(sample_features, tolerance=3).intercept
-    monkeypatch.setattr(blocks, "UNSHUFFLED_BYTES", 0)
+    monkeypatch.setattr(passes, "UNSHUFFLED_ROWS", 0)
     assert svm.fit_svm(sample_features, tolerance=3).intercept == expected
 
 
-def test_rare_words_share_weights_beyond_the_limit(sample_features, monkeypatch):
-    monkeypatch.setattr(svm, "MAX_WEIGHTS", 1_000)
-    model = svm.fit_svm(sample_features, tolerance=0.5)
-    weights = rows_of(model.weights.rows, "weight")
-    assert len(set(weights)) <= 1_000 < len(weights) == sample_features.sizes.n_features
-    report = evaluate(model.predict(sample_features.test_documents())).first()
-    assert report.accuracy > report.majority_share
+def test_words_beyond_the_broadcast_get_the_same_weights(spark, monkeypatch):
+    texts = [f"w{i} w{i % 50} w{i % 7}" for i in range(300)]
+    features = features_of(spark, [i % 3 == 0 for i in range(300)], texts)
+    expected = dict(rows_of(svm.fit_svm(features, tolerance=0.5).coefficients()))
+    monkeypatch.setattr(svm, "COMMON_WORDS", 150)
+    found = dict(rows_of(svm.fit_svm(features, tolerance=0.5).coefficients()))
+    assert found == pytest.approx(expected, abs=1e-5)
+    assert all((found[f"w{i}"] > 0) == (i % 3 == 0) for i in range(50, 300))
 
 
 @pytest.mark.side_by_side
-def test_trees_can_ask_how_often_a_word_occurs(spark):
-    rows = [(i, True, i % 4 >= 2, "very " * (i % 4 + 1)) for i in range(200)]
+@pytest.mark.parametrize("counts", [(1, 2, 3, 4), (1_500, 1_501, 1_502, 1_503)], ids=str)
+def test_trees_can_ask_how_often_a_word_occurs(spark, counts):
+    rows = [(i, True, i % 4 >= 2, "very " * counts[i % 4]) for i in range(200)]
     documents = spark.createDataFrame(rows, "id long, is_train boolean, label boolean, text string")
     features = WordFeatures(documents, "id", Preparation.tweet_words(), shared_only=False)
     model = fit_boosted_trees(features, BoostingSettings(n_trees=2, max_depth=1))
@@ -278,4 +395,5 @@ def test_without_both_classes_there_are_no_rows(spark, tmp_path, results, handle
     analyses += [explanations.explain_correct_boosted, explanations.explain_across_models]
     frames = run_together(spark, *[partial(analysis, spark, data_dir) for analysis in analyses])
     assert all(frame.isEmpty() for frame in frames)
-    assert [list(full.columns) for full in results.values()] == [f.columns for f in frames[:6]]
+    for analysis, frame in zip(analyses, frames):
+        assert_shape(analysis, frame, [])
