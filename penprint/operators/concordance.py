@@ -1,9 +1,13 @@
 """Keywords in context.
 
 A keyword matches whole tokens, ignoring case. In it, * stands for any run of characters and ?
-for exactly one. Keywords are a table that is joined to the tokens, so it can have any size.
+for exactly one.
+
+A table of keywords whose measured size allows it is broadcast, and no token is shuffled. A larger
+one is first matched against the corpus's distinct forms, and the tokens are joined by their form.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -12,11 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from penprint.functions.numeric import total
 from penprint.functions.preparation import Preparation
 from penprint.functions.tokens import full_tokens, lower_case
 from penprint.operators.ranking import top_per_group
+from penprint.operators.term_table import TermTable
+from penprint.sources.workspace import materialize
 
 CONTEXT_TOKENS = 5
+BROADCAST_BYTES = 32 << 20
+_BYTES_PER_KEYWORD = 64
 _ANY_INITIAL = ""
 
 
@@ -34,56 +43,88 @@ def _regex(pattern: Column) -> Column:
     return F.concat(F.lit("(?s)^"), F.replace(inner, F.lit("*"), F.lit(".*")), F.lit(r"\z"))
 
 
-def find_keywords(
-    documents: DataFrame, keywords: DataFrame, window: int = CONTEXT_TOKENS
-) -> DataFrame:
-    """One row per token and row of `keywords` whose `keyword` it fits.
-
-    The result has the columns of both tables except the text, and pos (from 1), hit (the token
-    as written), form (its lower case), and pre and post (up to `window` tokens on each side).
-    """
-    pattern = lower_case("keyword")
-    compiled = keywords.where(F.length("keyword") > 0).withColumns(
-        {
-            "_initial": F.regexp_replace(F.substring(pattern, 1, 1), "[*?]", _ANY_INITIAL),
-            "_literal": _longest_literal(pattern),
-            "_regex": F.when(pattern.rlike("[*?]"), _regex(pattern)),
-        }
-    )
-
-    carried = [name for name in documents.columns if name != "text"]
-    tokenized = documents.select(*carried, full_tokens("text").alias("_tokens"))
-    # The outer form keeps Spark from adding a size filter, which would tokenize a second time.
-    tokens = tokenized.select("*", F.posexplode_outer("_tokens").alias("_before", "hit"))
-    tokens = tokens.withColumn("form", lower_case("hit"))
-    initials = F.array(F.substring("form", 1, 1), F.lit(_ANY_INITIAL))
-    pos, n_pre = F.col("_before") + 1, F.least("_before", F.lit(window))
-    candidates = tokens.withColumn("_initial", F.explode(initials)).withColumns(
-        {
+class Watchlist:
+    """A table with a `keyword` column, measured once so that many batches can be searched."""
+
+    def __init__(self, keywords: DataFrame):
+        pattern = lower_case("keyword")
+        self._columns = keywords.columns
+        self._compiled = keywords.where(F.length("keyword") > 0).withColumns(
+            {
+                "_initial": F.regexp_replace(F.substring(pattern, 1, 1), "[*?]", _ANY_INITIAL),
+                "_literal": _longest_literal(pattern),
+                "_regex": F.when(pattern.rlike("[*?]"), _regex(pattern)),
+            }
+        )
+        size = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_KEYWORD
+        self._measures = self._compiled.agg(
+            total(size).alias("size"),
+            F.bool_or(F.col("_initial") == _ANY_INITIAL).alias("has_open_start"),
+        ).first()
+
+    def find(self, documents: DataFrame, window: int = CONTEXT_TOKENS) -> DataFrame:
+        """One row per token and keyword that it fits.
+
+        The result has the columns of both tables except the text, and pos (from 1), hit (the token
+        as written), form (its lower case), and pre and post (up to `window` tokens on each side).
+        """
+        carried = [name for name in documents.columns if name != "text"]
+        tokenized = documents.select(*carried, full_tokens("text").alias("_tokens"))
+        # The outer form keeps Spark from adding a size filter, which would tokenize a second time.
+        tokens = tokenized.select("*", F.posexplode_outer("_tokens").alias("_before", "hit"))
+        pos, n_pre = F.col("_before") + 1, F.least("_before", F.lit(window))
+        context = {
+            "form": lower_case("hit"),
             "pos": pos,
             "pre": F.array_join(F.slice("_tokens", pos - n_pre, n_pre), " "),
             "post": F.array_join(F.slice("_tokens", pos + 1, window), " "),
         }
-    )
-
-    form, literal, regex = F.col("form"), F.col("_literal"), F.col("_regex")
-    fits_wildcards = form.contains(literal) & F.rlike(form, regex)
-    fits = F.when(regex.isNull(), form == literal).otherwise(fits_wildcards)
-    hits = candidates.drop("_tokens").join(compiled, "_initial").where(fits)
-    return hits.select(*keywords.columns, *carried, "pos", "pre", "hit", "post", "form")
+        tokens = tokens.withColumns(context).drop("_tokens")
+        if self._measures.size <= BROADCAST_BYTES:
+            hits = self._match_in_place(tokens, self._compiled)
+        else:
+            hits = self._match_by_form(tokens)
+        return hits.select(*self._columns, *carried, "pos", "pre", "hit", "post", "form")
+
+    def _match_in_place(self, forms: DataFrame, compiled: DataFrame) -> DataFrame:
+        """Try each `form` on the broadcast keywords that begin like it, or with a wildcard."""
+        form, literal, regex = F.col("form"), F.col("_literal"), F.col("_regex")
+        initial = F.substring(form, 1, 1)
+        if self._measures.has_open_start:
+            initial = F.explode(F.array(initial, F.lit(_ANY_INITIAL)))
+        fits_wildcards = form.contains(literal) & F.rlike(form, regex)
+        fits = F.when(regex.isNull(), form == literal).otherwise(fits_wildcards)
+        candidates = forms.withColumn("_initial", initial).join(F.broadcast(compiled), "_initial")
+        return candidates.where(fits)
+
+    def _match_by_form(self, tokens: DataFrame) -> DataFrame:
+        """Exact keywords are joined to the distinct forms; the others meet them part by part."""
+        forms = materialize(tokens.where("form IS NOT NULL").groupBy("form").count())
+        exact = self._compiled.where("_regex IS NULL").withColumnRenamed("_literal", "form")
+        matches = forms.join(exact, "form").select("form", *self._columns)
+        # Parts are dealt by hash, and are meant to fill only half of a broadcast.
+        n_parts = math.ceil(2 * self._measures.size / BROADCAST_BYTES)
+        part = F.pmod(F.xxhash64(*self._columns), F.lit(n_parts))
+        for number in range(n_parts):
+            patterns = self._compiled.where(F.col("_regex").isNotNull() & (part == number))
+            fitting = self._match_in_place(forms, patterns).select(matches.columns)
+            matches = matches.union(materialize(fitting))
+        matched = forms.join(matches, "form", "semi").toDF("term", "n")
+        wanted = TermTable(materialize(matched)).restrict(tokens.withColumnRenamed("form", "term"))
+        return wanted.withColumnRenamed("term", "form").join(matches, "form")
 
 
 def keywords_in_context(
     documents: DataFrame, keywords: Sequence[str], window: int = CONTEXT_TOKENS
 ) -> DataFrame:
-    """`find_keywords` for a short list. Texts without a keyword's letters are not tokenized."""
+    """`Watchlist.find` for a short list. Texts without a keyword's letters are not tokenized."""
     # The lower case of a sigma depends on where its token ends, so the test leaves sigmas out.
     literals = [_longest_literal(lower_case(F.lit(keyword)), "[*?σς]") for keyword in keywords]
     table = documents.sparkSession.createDataFrame(pa.table({"keyword": list(keywords)}))
     needles = table.select(*literals).first()
     text = lower_case("text")
     may_match = reduce(or_, [text.contains(needle) for needle in needles])
-    return find_keywords(documents.where(may_match), table, window).drop("form")
+    return Watchlist(table).find(documents.where(may_match), window).drop("form")
 
 
 def count_hits(hits: DataFrame, groups: Sequence[str], key: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """From raw tweets to a corpus of named documents, and the statistics of their lengths."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penprint.functions import tokens
+from penprint.functions.arrays import literal_array
 from penprint.functions.times import posting_date, posting_hour
-from penprint.operators.numbering import number_by_key, running_total_by_key
+from penprint.operators.numbering import number_by_key, running_totals
 
+CORPUS_KEYS = ["tweet_id", "tweet_num", "doc_name"]
 CLEAN_COLUMNS = ["author", "text", "retweet_count", "favorite_count", "source_url", "date", "hour"]
 DOCUMENT_PREFIX = "text"
+# The records of a file are joined in blocks of this many, so that a large file is no hot key.
+RECORDS_PER_BLOCK = 100_000
 
 
 def clean_tweets(tweets: DataFrame, keys: Sequence[str] = ("tweet_id",)) -> DataFrame:
@@ -31,25 +33,44 @@ def document_name(number: Column) -> Column:
     return F.concat(F.lit(DOCUMENT_PREFIX), number.cast("string"))
 
 
-def to_corpus(tweets: DataFrame) -> DataFrame:
-    """Clean tweets with a gapless tweet_num in the order of their ids, and a doc_name."""
+def name_documents(tweets: DataFrame) -> DataFrame:
+    """Add a gapless tweet_num in the order of the ids, and a doc_name. The rows are shuffled."""
     numbered = number_by_key(tweets, "tweet_id", "tweet_num")
-    named = numbered.withColumn("doc_name", document_name(F.col("tweet_num")))
-    return clean_tweets(named, ["tweet_id", "tweet_num", "doc_name"])
+    return numbered.withColumn("doc_name", document_name(F.col("tweet_num")))
 
 
-def number_records(records: DataFrame) -> DataFrame:
-    """Give the records of CSV exports a gapless tweet_num, by file and then by place in it."""
-    file = ["file_id", "file_name"]
-    sizes = records.groupBy(*file).agg(F.count("*").alias("n_records"))
-    ends = running_total_by_key(sizes, file, F.col("n_records"), "last_num")
-    tweet_num = F.col("last_num") - F.col("n_records") + F.col("record_num")
-    return records.join(ends, file).withColumn("tweet_num", tweet_num).drop("n_records", "last_num")
+def to_corpus(tweets: DataFrame) -> DataFrame:
+    """Clean tweets with their tweet_num and doc_name."""
+    return clean_tweets(name_documents(tweets), CORPUS_KEYS)
+
 
+def fetch_documents(tweets: DataFrame, numbers: Collection[int]) -> DataFrame:
+    """The rows of `to_corpus` with the given tweet_num.
 
-def in_ranges(number: Column, *ranges: tuple[int, int]) -> Column:
-    """Whether a number lies in one of the ranges, ends included."""
-    return reduce(or_, [number.between(first, last) for first, last in ranges])
+    Only the ids are numbered. The few that are wanted then become a filter on the scan.
+    """
+    numbered = number_by_key(tweets.select("tweet_id"), "tweet_id", "tweet_num")
+    found = dict(numbered.where(F.col("tweet_num").isin(*numbers)).collect())
+    ids, places = literal_array(found, "long"), literal_array(found.values(), "long")
+    number = F.map_from_arrays(ids, places)[F.col("tweet_id")]
+    wanted = tweets.where(F.col("tweet_id").isin(*found))
+    named = wanted.withColumns({"tweet_num": number, "doc_name": document_name(number)})
+    return clean_tweets(named, CORPUS_KEYS)
+
+
+def number_records(records: DataFrame) -> DataFrame:
+    """Give the records of CSV exports a gapless tweet_num, by file and then by place in it.
+
+    Files are ordered by file_id and then by name. Those without an id come last.
+    """
+    place = F.col("record_num") - 1
+    blocked = records.withColumn("block", F.floor(place / RECORDS_PER_BLOCK))
+    sizes = blocked.groupBy("file_id", "file_name", "block").agg(F.count("*").alias("n"))
+    order = [F.asc_nulls_last("file_id"), "file_name", "block"]
+    ends = running_totals(sizes, order, {"end": F.col("n")})
+    starts = ends.selectExpr("file_name", "block", "end - n + 1 AS tweet_num")
+    joined = blocked.join(starts, ["file_name", "block"]).drop("block")
+    return joined.withColumn("tweet_num", F.col("tweet_num") + place % RECORDS_PER_BLOCK)
 
 
 def look_up(corpus: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:

@@ -12,6 +12,7 @@ from penprint.operators import frequencies
 from penprint.operators.numbering import number_rows
 from penprint.operators.ranking import with_every_name
 from penprint.operators.term_table import TermTable
+from penprint.sources.workspace import materialize
 
 
 class AlignedMatrix(NamedTuple):
@@ -20,6 +21,11 @@ class AlignedMatrix(NamedTuple):
     cells: DataFrame
     vocabulary: DataFrame
 
+    def columns(self) -> DataFrame:
+        """(term, term_id) as the cells really have them, and then the columns without a cell."""
+        filled = materialize(self.cells.select("term", "term_id").distinct())
+        return filled.union(self.vocabulary.join(filled, "term_id", "anti").select(filled.columns))
+
 
 def document_terms(
     documents: DataFrame, preparation: Preparation, keep: Sequence[str]
@@ -32,13 +38,15 @@ def prepare_each(
     documents: DataFrame, preparations: Mapping[str, Preparation], name_column: str
 ) -> DataFrame:
     """One row per document and named preparation, with its array of `terms`, from one scan."""
-    first_steps = dict.fromkeys(preparation.tokenizing for preparation in preparations.values())
-    found = {step: f"_tokens_{i}" for i, step in enumerate(first_steps)}
-    tokenized = documents.withColumns({column: step.terms() for step, column in found.items()})
+    by_tokenizer = {preparation.tokenizer: preparation for preparation in preparations.values()}
+    found = {tokenizer: f"_tokens_{i}" for i, tokenizer in enumerate(by_tokenizer)}
+    tokenized = documents.withColumns(
+        {column: by_tokenizer[tokenizer].all_tokens() for tokenizer, column in found.items()}
+    )
     each = [
         F.struct(
             F.lit(name).alias(name_column),
-            preparation.refine(F.col(found[preparation.tokenizing])).alias("terms"),
+            preparation.terms_among(F.col(found[preparation.tokenizer])).alias("terms"),
         )
         for name, preparation in preparations.items()
     ]
@@ -102,44 +110,39 @@ def documents_with_terms(
     return documents.join(terms.restrict(occurrences).select(key).distinct(), key, "left_semi")
 
 
-def dense_block(
-    cells: DataFrame, row_keys: DataFrame, totals: DataFrame, n_rows: int, n_columns: int
-) -> DataFrame:
-    """The top left corner of a matrix with its zeros: the key, term, row_num, col_num and n.
+def first_keys(rows: DataFrame, key: str, n: int) -> list:
+    """The `n` smallest values of a column."""
+    return [row[0] for row in rows.select(key).dropna().orderBy(key).take(n)]
+
 
-    Rows follow the order of `row_keys`, which has one column of distinct keys. Columns follow
-    `totals`, each term's count `n` in the whole matrix. Only the shown rows' cells are computed.
+def dense_block(cells: DataFrame, key: str, row_keys: Sequence, n_columns: int) -> DataFrame:
+    """A corner of a matrix with its zeros: the `key`, term, row_num, col_num and n.
+
+    The rows are `row_keys`, and the columns the most frequent terms of the whole matrix. `cells`
+    is a stored table, in which all other rows may be pooled under a null key.
     """
-    ((key, key_type),) = row_keys.dtypes
-    first_keys = [row[0] for row in row_keys.orderBy(key).take(n_rows)]
-    corner = frequencies.top_terms(totals, n_columns).select(
-        F.posexplode(literal_array(first_keys, key_type)).alias("row_num", key),
+    corner = frequencies.top_terms(frequencies.term_totals(cells), n_columns).select(
+        F.posexplode(literal_array(row_keys, dict(cells.dtypes)[key])).alias("row_num", key),
         F.col("rank").alias("col_num"),
         "term",
     )
-    shown = cells.where(F.col(key).isin(first_keys)).select(key, "term", "n")
+    shown = cells.where(F.col(key).isin(*row_keys)).groupBy(key, "term").agg(F.sum("n").alias("n"))
     block = corner.join(shown, [key, "term"], "left")
     return block.withColumn("row_num", F.col("row_num") + 1).fillna(0, "n")
 
 
-def shapes(
-    cells: DataFrame, key: str, names: Iterable[str], n_rows: Column | None = None
-) -> DataFrame:
-    """The size and density of each named `matrix` among `cells`, whose rows `key` tells apart.
+def shapes(sums: DataFrame, names: Iterable[str], n_rows: Column | None = None) -> DataFrame:
+    """The size and density of each named `matrix`.
 
-    `n_rows` is the number of rows including the empty ones; by default there are no such rows.
+    Each row of `sums` stands for n_cells cells of a `term`, with `n` occurrences together, and
+    n_openers of them are the first cells of their matrix rows. `n_rows` is the number of rows
+    including the empty ones; by default there are no such rows.
     """
-    margins = cells.groupingSets([["matrix", key], ["matrix", "term"]], "matrix", key, "term").agg(
-        (F.grouping(key) == 1).alias("is_column"),
-        F.count("*").alias("n_cells"),
-        F.sum("n").alias("n"),
-    )
-    is_column = F.col("is_column")
-    sizes = margins.groupBy("matrix").agg(
-        F.count_if(~is_column).alias("n_filled_rows"),
-        F.count_if(is_column).alias("n_terms"),
-        F.sum(F.when(is_column, F.col("n_cells"))).alias("n_cells"),
-        F.sum(F.when(is_column, F.col("n"))).alias("total"),
+    sizes = sums.groupBy("matrix").agg(
+        F.sum("n_openers").alias("n_filled_rows"),
+        F.count_distinct("term").alias("n_terms"),
+        F.sum("n_cells").alias("n_cells"),
+        F.sum("n").alias("total"),
     )
     n_rows = F.col("n_filled_rows") if n_rows is None else n_rows
     return (
@@ -148,3 +151,24 @@ def shapes(
         .select("matrix", n_rows.alias("n_rows"), *sizes.columns[1:])
         .withColumn("density", F.expr("try_divide(n_cells, double(n_rows) * n_terms)"))
     )
+
+
+def sums_of_rows(prepared: DataFrame) -> DataFrame:
+    """The input of `shapes`, for matrix rows that are arrays of `terms`, by the other columns."""
+    groups = prepared.drop("terms").columns
+    cells = prepared.select(*groups, F.posexplode(count_terms(F.col("terms"))).alias("at", "cell"))
+    return cells.groupBy(*groups, "cell.term").agg(
+        F.expr("sum(cell.n) AS n"),
+        F.expr("count(*) AS n_cells"),
+        F.expr("count_if(at = 0) AS n_openers"),
+    )
+
+
+def sums_of_cells(cells: DataFrame, key: str) -> DataFrame:
+    """The input of `shapes`, for cells whose matrix rows `key` tells apart."""
+    is_row = f"grouping({key}) = 0"
+    return cells.groupingSets([["matrix", key], ["matrix", "term"]], "matrix", key, "term").agg(
+        F.expr(f"if({is_row}, 0, sum(n)) AS n"),
+        F.expr(f"if({is_row}, 0, count(*)) AS n_cells"),
+        F.expr(f"int({is_row}) AS n_openers"),
+    )

@@ -4,7 +4,7 @@ All of them cut the order into ranges, count inside each range in parallel, and
 earlier ranges hold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -69,17 +69,30 @@ def number_by_key(rows: DataFrame, key: str, name: str) -> DataFrame:
     return running_total_by_key(rows, [key], F.lit(1), name)
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Number the rows along any order without ties. The result is materialized.
+def _sorted_with_ids(rows: DataFrame, order: Order) -> DataFrame:
+    """A sort draws its ranges from a sample, so its output is stored before it is counted."""
+    return materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
 
-    A sort draws its ranges from a sample, so its output is stored before it is counted.
-    """
-    ordered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+    """Number the rows along any order without ties. The result is materialized."""
+    ordered = _sorted_with_ids(rows, order)
     before = _total_before(ordered, F.shiftright("_id", _ROW_BITS), F.lit(1))
     place = F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
     return ordered.withColumn(name, before + place + start).drop("_id")
 
 
+def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
+    """One `running_total` for each of the named amounts, along any order without ties."""
+    ordered = _sorted_with_ids(rows, order).withColumn("_range", F.shiftright("_id", _ROW_BITS))
+    part = F.col("_range")
+    totals = {
+        name: _total_before(ordered, part, amount) + _total_so_far(amount, [part], ["_id"])
+        for name, amount in amounts.items()
+    }
+    return ordered.withColumns(totals).drop("_id", "_range")
+
+
 def running_total_in_groups(
     rows: DataFrame,
     groups: Sequence[str],

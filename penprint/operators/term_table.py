@@ -12,7 +12,10 @@ _LONGEST_COMMON_TERM = 64
 
 
 class TermTable:
-    """A stored table with one row per `term`, its frequency `n`, and numbers about it."""
+    """A stored table of each `term`, its frequency `n`, and numbers about it.
+
+    A term with several rows shares its frequency evenly among them.
+    """
 
     def __init__(self, rows: DataFrame, summed: Sequence[str] = ()):
         self.rows = rows
@@ -26,29 +29,32 @@ class TermTable:
         sums = [f"coalesce(sum({addend}), 0) AS {name}" for name, addend in addends.items()]
         return self.rows.selectExpr(*sums).first()
 
-    def attach(self, occurrences: DataFrame, *values: Column | str, width: int = 1) -> DataFrame:
-        """Left-join `values`, which are computed once per term, to `occurrences` by `term`.
+    def attach(self, occurrences: DataFrame, *values: Column | str) -> DataFrame:
+        """Left-join `values`, numbers computed once per term, to `occurrences`, which is read once.
 
         A table whose measured size fits `BROADCAST_BYTES` is broadcast. Of a larger one only the
         common terms are, which make up most occurrences and every hot key. The rare rest is
-        joined by a shuffle. `width` is the most numbers that any one value holds.
+        joined by a shuffle, through which the settled rows pass under scattered keys.
         """
-        row_bytes = _BYTES_PER_NUMBER * (len(values) * width + 2)
+        row_bytes = _BYTES_PER_NUMBER * (len(values) + 2)
         if self.totals.term_bytes + self.totals.n_terms * row_bytes <= BROADCAST_BYTES:
             return occurrences.join(F.broadcast(self.rows.select("term", *values)), "term", "left")
 
-        # Fewer than `room` terms can each hold more than a `room`-th of all occurrences.
+        # Fewer than `room` rows can each hold more than a `room`-th of all occurrences.
         room = max(BROADCAST_BYTES // (row_bytes + _LONGEST_COMMON_TERM), 1)
         is_short = F.octet_length("term") <= _LONGEST_COMMON_TERM
         is_common = is_short & (F.col("n") > self.totals.n // room)
-        common = self.rows.where(is_common).select("term", *values, is_common.alias("_is_common"))
-        rare = self.rows.where(~is_common).select("term", *values)
+        term, packed = F.col("term"), F.struct(*values)
+        common = self.rows.where(is_common).select(term, packed.alias("_common"))
+        rare = self.rows.where(~is_common).select(term.alias("_key"), packed.alias("_rare"))
 
         marked = occurrences.join(F.broadcast(common), "term", "left")
-        is_settled = F.col("_is_common").isNotNull() | F.col("term").isNull()
-        unsettled = marked.where(~is_settled).select(occurrences.columns)
-        settled = marked.where(is_settled).drop("_is_common")
-        return settled.unionByName(unsettled.join(rare, "term", "left"))
+        is_settled = F.col("_common").isNotNull() | term.isNull()
+        scattered = F.xxhash64(*occurrences.columns).cast(occurrences.schema["term"].dataType)
+        keyed = marked.withColumn("_key", F.when(is_settled, scattered).otherwise(term))
+        found = F.when(is_settled, F.col("_common")).otherwise(F.col("_rare"))
+        joined = keyed.join(rare, "_key", "left").withColumn("_found", found)
+        return joined.select(*marked.drop("_common").columns, "_found.*")
 
     def restrict(self, occurrences: DataFrame) -> DataFrame:
         """Keep the rows of `occurrences` whose `term` is in the table."""

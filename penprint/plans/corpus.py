@@ -28,7 +28,11 @@ def _token_table(spark: SparkSession, data_dir: str, items: Column, name: str) -
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns, types, sizes and missing values of the raw and of the clean tweets."""
-    tables = {"raw": read_table(spark, data_dir, "tweets"), "clean": _corpus(spark, data_dir)}
+    tweets = read_table(spark, data_dir, "tweets")
+    # A document's number and name are never null, so constants can stand in for them here.
+    number = F.lit(0).cast("long")
+    named = tweets.withColumns({"tweet_num": number, "doc_name": corpus.document_name(number)})
+    tables = {"raw": tweets, "clean": corpus.clean_tweets(named, corpus.CORPUS_KEYS)}
     profiles = {name: profile.profile_columns(table) for name, table in tables.items()}
     return stack("table_name", profiles)
 
@@ -66,20 +70,26 @@ def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_subset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lengths of the documents after the cut-off date, under their names in the corpus."""
-    later = _corpus(spark, data_dir).where(F.col("date") > CUT_OFF_DATE)
-    return corpus.with_lengths(later).select("tweet_id", "doc_name", "author", "date", *_LENGTHS)
+    is_later = F.col("date") > CUT_OFF_DATE
+    # Earlier tweets are needed for the numbering, but their texts are not.
+    tweets = inputs.tweets(spark, data_dir).withColumn("text", F.when(is_later, F.col("text")))
+    measured = corpus.with_lengths(tweets).select("tweet_id", "author", "date", *_LENGTHS)
+    later = corpus.name_documents(measured).where(is_later)
+    return later.select("tweet_id", "doc_name", "author", "date", *_LENGTHS)
 
 
 def document_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents fetched by name, by name among one author's, and by ranges of position."""
-    is_named, number = F.col("doc_name") == "text340", F.col("tweet_num")
+    named, head, ranges = 340, range(1, 7), [*range(9, 13), *range(21, 25)]
+    is_named, number = F.col("doc_name") == corpus.document_name(F.lit(named)), F.col("tweet_num")
     lookups = {
         "name": is_named,
         "name_in_author": is_named & (F.col("author") == inputs.TARGET_AUTHOR),
-        "head": corpus.in_ranges(number, (1, 6)),
-        "ranges": corpus.in_ranges(number, (9, 12), (21, 24)),
+        "head": number.isin(*head),
+        "ranges": number.isin(*ranges),
     }
-    found = corpus.look_up(_corpus(spark, data_dir), lookups)
+    fetched = corpus.fetch_documents(read_table(spark, data_dir, "tweets"), [named, *head, *ranges])
+    found = corpus.look_up(fetched, lookups)
     return found.select("lookup", "tweet_num", "doc_name", "tweet_id", "author", "text")
 
 

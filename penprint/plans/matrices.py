@@ -1,9 +1,8 @@
 """Document-term matrices, train/test splits, and the vocabularies and vectors built on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penprint.functions.arrays import count_terms
 from penprint.functions.preparation import Preparation
 from penprint.operators import frequencies, matrix, splits
 from penprint.operators.corpus import document_name
@@ -15,6 +14,8 @@ from penprint.sources.store import write_table
 from penprint.sources.tables import read_table
 from penprint.sources.workspace import materialize, new_folder
 
+_SHARED_MATRICES = ["shared_train", "shared_test"]
+
 
 def _cells(spark: SparkSession, data_dir: str, preparation: Preparation) -> DataFrame:
     return matrix.document_terms(inputs.tweets(spark, data_dir), preparation, ["tweet_id"])
@@ -66,48 +67,63 @@ def dtm_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dtm_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense corners, zeros included, of the raw, the bigram and the author matrix."""
-    tweets, authored = inputs.tweets(spark, data_dir), inputs.authored_tweets(spark, data_dir)
-    ids = read_table(spark, data_dir, "tweets").select("tweet_id")
+    ids = matrix.first_keys(read_table(spark, data_dir, "tweets"), "tweet_id", 10)
+    authors = matrix.first_keys(_authors(spark, data_dir), "author", 2)
+
+    def if_shown(key: str, row_keys: list) -> Column:
+        return F.when(F.col(key).isin(*row_keys), F.col(key)).alias(key)
+
+    preparations = {"raw": Preparation.raw(), "bigrams": Preparation.bigrams()}
+    terms = matrix.prepare_each(inputs.tweets(spark, data_dir), preparations, "matrix").select(
+        "matrix",
+        if_shown("tweet_id", ids),
+        if_shown("author", authors),
+        F.col("author").isNotNull().alias("has_author"),
+        F.explode("terms").alias("term"),
+    )
+    cells = materialize(terms.groupBy(terms.columns).agg(F.count("*").alias("n")))
+    raw, bigrams = (cells.where(F.col("matrix") == name) for name in preparations)
+    is_clean = F.size(inputs.clean_terms(spark, data_dir).terms_among(F.array("term"))) > 0
+    authored, row_name = raw.where(F.col("has_author") & is_clean), document_name(F.col("row_num"))
 
-    def of_tweets(preparation: Preparation, n_columns: int) -> DataFrame:
-        cells = matrix.document_terms(tweets, preparation, ["tweet_id"])
-        totals = frequencies.term_counts(tweets, preparation)
-        block = matrix.dense_block(cells, ids, totals, 10, n_columns)
-        return block.withColumn("row_name", document_name(F.col("row_num"))).drop("tweet_id")
+    def of_tweets(own: DataFrame, n_columns: int) -> DataFrame:
+        return matrix.dense_block(own, "tweet_id", ids, n_columns).withColumn("row_name", row_name)
 
-    clean = inputs.clean_terms(spark, data_dir)
-    of_authors = matrix.dense_block(
-        frequencies.term_counts(authored, clean, ["author"]),
-        _authors(spark, data_dir),
-        frequencies.term_counts(authored, clean),
-        n_rows=2,
-        n_columns=10,
-    )
+    of_authors = matrix.dense_block(authored, "author", authors, 10)
     blocks = {
-        "raw": of_tweets(Preparation.raw(), 10),
-        "bigrams": of_tweets(Preparation.bigrams(), 20),
+        "raw": of_tweets(raw, 10),
+        "bigrams": of_tweets(bigrams, 20),
         "by_author": of_authors.withColumnRenamed("author", "row_name"),
     }
-    return stack("matrix", blocks).select("matrix", "row_num", "col_num", "row_name", "term", "n")
+    shown = ["row_num", "col_num", "row_name", "term", "n"]
+    return stack("matrix", {name: block.select(shown) for name, block in blocks.items()})
 
 
 def dtm_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and density of each matrix."""
-    n_tweets = read_table(spark, data_dir, "tweets").agg(F.count("*")).scalar()
     clean = inputs.clean_terms(spark, data_dir)
     preparations = {"raw": Preparation.raw(), "bigrams": Preparation.bigrams(), "clean": clean}
     prepared = matrix.prepare_each(inputs.tweets(spark, data_dir), preparations, "matrix")
-    by_tweet = prepared.select("matrix", "tweet_id", F.inline(count_terms(F.col("terms"))))
-
-    n_authors = _authors(spark, data_dir).agg(F.count("*")).scalar()
-    by_author = dtm_by_author(spark, data_dir).withColumn("matrix", F.lit("by_author"))
+    rows = prepared.selectExpr("matrix", "if(matrix = 'clean', author, NULL) AS author", "terms")
+    documents, words = inputs.split_tweets(spark, data_dir), inputs.model_words(spark, data_dir)
+    by_tweet, cells = run_together(
+        spark,
+        lambda: materialize(matrix.sums_of_rows(rows)),
+        lambda: materialize(matrix.document_terms(documents, words, ["tweet_id", "is_train"])),
+    )
 
+    by_author = by_tweet.where("author IS NOT NULL").withColumn("matrix", F.lit("by_author"))
+    on_both_sides = F.expr("min(is_train) != max(is_train) AS is_shared")
+    terms = cells.groupBy("term").agg(F.sum("n").alias("n"), on_both_sides).where("is_shared")
     side = F.when(F.col("is_train"), "shared_train").otherwise("shared_test")
-    shared = _shared_cells(spark, data_dir).withColumn("matrix", side)
+    shared = TermTable(materialize(terms)).restrict(cells).withColumn("matrix", side)
+
+    n_tweets = read_table(spark, data_dir, "tweets").agg(F.count("*")).scalar()
+    n_authors = _authors(spark, data_dir).agg(F.count("*")).scalar()
     return (
-        matrix.shapes(by_tweet, "tweet_id", preparations, n_tweets)
-        .unionByName(matrix.shapes(by_author, "author", ["by_author"], n_authors))
-        .unionByName(matrix.shapes(shared, "tweet_id", ["shared_train", "shared_test"]))
+        matrix.shapes(by_tweet, preparations, n_tweets)
+        .union(matrix.shapes(matrix.sums_of_cells(by_author, "author"), ["by_author"], n_authors))
+        .union(matrix.shapes(matrix.sums_of_cells(shared, "tweet_id"), _SHARED_MATRICES))
     )
 
 
@@ -173,7 +189,7 @@ def features_match(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = matrix.align(matrix.document_terms(test, clean, ["tweet_id"]), train_columns)
     stages = {
         "before": matrix.compare_features(train_columns, test_columns),
-        "after": matrix.compare_features(train_columns, aligned.vocabulary),
+        "after": matrix.compare_features(train_columns, aligned.columns()),
     }
     return stack("stage", stages)
 
@@ -187,8 +203,8 @@ def dtm_shared_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def dtm_shared_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense corner of the word models' training matrix: six tweets by six words."""
     cells = materialize(_shared_cells(spark, data_dir).where("is_train"))
-    totals = frequencies.term_totals(cells)
-    block = matrix.dense_block(cells, cells.select("tweet_id").distinct(), totals, 6, 6)
+    ids = matrix.first_keys(cells.select("tweet_id").distinct(), "tweet_id", 6)
+    block = matrix.dense_block(cells, "tweet_id", ids, 6)
     return block.select("row_num", "col_num", "tweet_id", F.col("term").alias("word"), "n")
 
 

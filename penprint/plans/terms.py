@@ -55,7 +55,7 @@ def keyword_context_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_hits_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, in how many tweets and in how many forms each author uses each watched keyword."""
     texts = inputs.tweets(spark, data_dir).select("tweet_id", "author", "text")
-    hits = concordance.find_keywords(texts, read_table(spark, data_dir, "keyword_patterns"))
+    hits = concordance.Watchlist(read_table(spark, data_dir, "keyword_patterns")).find(texts)
     counts = concordance.count_hits(hits, ["pattern_id", "author"], "tweet_id")
     return counts.withColumnRenamed("n_documents", "n_tweets")
 

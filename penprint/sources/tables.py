@@ -32,7 +32,6 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
 }
 
-MAX_STOP_WORDS = 100_000
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -64,12 +63,6 @@ def default_stop_list() -> tuple[str, ...]:
 
 
 def stop_list(stop_words: DataFrame, lexicon: str = "english") -> tuple[str, ...]:
-    """One lexicon of a (word, lexicon) table, as a setting that a `Preparation` can carry."""
-    listed = stop_words.where(F.col("lexicon") == lexicon).select("word").dropna()
-    words = listed.take(MAX_STOP_WORDS + 1)
-    if len(words) > MAX_STOP_WORDS:
-        raise ValueError(
-            f"lexicon {lexicon!r} has over {MAX_STOP_WORDS} words; "
-            "remove them from a token table with remove_stop_words instead"
-        )
-    return tuple(sorted(row.word for row in words))
+    """The distinct words of one lexicon of a (word, lexicon) table, for a `Preparation`."""
+    listed = stop_words.where(F.col("lexicon") == lexicon)
+    return tuple(sorted(listed.agg(F.collect_set("word")).first()[0]))

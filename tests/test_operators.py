@@ -11,8 +11,20 @@ from pyspark.sql import functions as F
 from penprint.functions.preparation import Preparation
 from penprint.operators import concordance, numbering, profile, sketches, splits, term_table
 from penprint.operators.term_table import TermTable
-from penprint.plans import bayes, bayes_sql, corpus_sql, estimates, matrices, matrices_sql
+from penprint.plans import (
+    bayes,
+    bayes_sql,
+    corpus_sql,
+    estimates,
+    live,
+    live_sql,
+    matrices,
+    matrices_sql,
+    terms,
+    terms_sql,
+)
 from tests.compare import assert_matches_sql, rows_of, run_sql
+from tests.shapes import checked_rows
 
 ARCHIVES = pytest.mark.parametrize("archive", ["sample", "awkward", "empty"])
 
@@ -85,10 +97,10 @@ def test_many_stars_do_not_make_a_search_explode(spark):
 def test_a_large_term_table_broadcasts_only_its_common_terms(spark, monkeypatch):
     monkeypatch.setattr(term_table, "BROADCAST_BYTES", 1_000)
     known = [("hot", 900), ("x" * 100, 900), *[(f"rare{i}", 1) for i in range(50)]]
-    terms = TermTable(spark.createDataFrame(known, "term string, n long"))
+    table = TermTable(spark.createDataFrame(known, "term string, n long"))
     looked_up = ["hot", "hot", "rare7", "unknown", "x" * 100, None]
     occurrences = spark.createDataFrame([(term,) for term in looked_up], "term string")
-    assert rows_of(terms.attach(occurrences, "n")) == [(t, dict(known).get(t)) for t in looked_up]
+    assert rows_of(table.attach(occurrences, "n")) == [(t, dict(known).get(t)) for t in looked_up]
 
 
 @pytest.mark.parametrize(
@@ -97,13 +109,16 @@ def test_a_large_term_table_broadcasts_only_its_common_terms(spark, monkeypatch)
         (bayes.bayes_predict, bayes_sql.PREDICTIONS),
         (bayes.bayes_leading_authors, bayes_sql.LEADING_AUTHOR_PREDICTIONS),
         (matrices.sparse_vectors, matrices_sql.SPARSE_VECTORS),
+        (terms.watchlist_hits_by_author, terms_sql.WATCHLIST_HITS_BY_AUTHOR),
+        (live.stream_keyword_contexts, live_sql.FEED_KEYWORD_CONTEXTS),
     ],
-    ids=["two classes", "many classes", "vectors"],
+    ids=["two classes", "many classes", "vectors", "keywords", "streamed keywords"],
 )
 def test_results_hold_when_nothing_fits_a_broadcast(
     spark, sample_dir, configure, monkeypatch, analysis, statement
 ):
     monkeypatch.setattr(term_table, "BROADCAST_BYTES", 50_000)
+    monkeypatch.setattr(concordance, "BROADCAST_BYTES", 6_000)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(analysis(spark, sample_dir), statement, sample_dir)
 
@@ -116,7 +131,7 @@ def test_vocabulary_estimates_by_author(spark, data_dirs, archive):
         SELECT handle, count(DISTINCT tweet_id), count(word), count(DISTINCT word)
         FROM tweets LEFT JOIN ({corpus_sql.TWEET_WORD_TABLE}) USING (tweet_id) GROUP BY handle"""
     exact = {author: sizes for author, *sizes in run_sql(statement, data_dir)[1]}
-    found = rows_of(estimates.approx_vocabulary_by_author(spark, data_dir))
+    found = checked_rows(estimates.approx_vocabulary_by_author, spark, data_dir)
     assert len(found) == len(exact)
     for author, n_tweets, n_words, estimate in found:
         assert [n_tweets, n_words, pytest.approx(estimate, rel=0.04)] == exact[author]
@@ -127,7 +142,7 @@ def test_vocabulary_estimates_by_author(spark, data_dirs, archive):
 def test_overlap_estimates(spark, data_dirs, archive):
     data_dir = data_dirs[archive]
     sides = Counter(row[1] for row in run_sql(matrices_sql.TRAIN_TEST_SPLIT, data_dir)[1])
-    ((n_train, n_test, *found),) = rows_of(estimates.approx_vocabulary_overlap(spark, data_dir))
+    n_train, n_test, *found = checked_rows(estimates.approx_vocabulary_overlap, spark, data_dir)[0]
     assert (n_train, n_test) == (sides[True], sides[False])
     (exact,) = run_sql(matrices_sql.VOCABULARY_OVERLAP, data_dir)[1]
     assert found == pytest.approx(exact, rel=0.03)
@@ -155,7 +170,7 @@ def assert_frequent_terms_within_bounds(found, counts):
 def test_frequent_bigrams(spark, data_dirs, archive):
     data_dir = data_dirs[archive]
     statement = f"SELECT term, sum(n) FROM ({matrices_sql.BIGRAM_MATRIX}) GROUP BY term"
-    found = rows_of(estimates.approx_frequent_bigrams(spark, data_dir))
+    found = checked_rows(estimates.approx_frequent_bigrams, spark, data_dir)
     assert_frequent_terms_within_bounds(found, dict(run_sql(statement, data_dir)[1]))
 
 
@@ -174,7 +189,7 @@ def test_length_quantiles(spark, data_dirs, archive):
     data_dir = data_dirs[archive]
     statement = f"SELECT author, list(n_tokens) FROM ({corpus_sql.CORPUS_SUMMARY}) GROUP BY author"
     by_author = dict(run_sql(statement, data_dir)[1])
-    found = rows_of(estimates.approx_length_quantiles(spark, data_dir))
+    found = checked_rows(estimates.approx_length_quantiles, spark, data_dir)
     assert len(found) == len(by_author)
     for author, n_tweets, *quantiles, longest in found:
         lengths = np.array(by_author[author])

@@ -4,9 +4,29 @@ import re
 
 import pytest
 
+from penprint.operators import concordance, term_table
 from penprint.plans import bayes, corpus, explanations, loading, matrices, terms
 from penprint.sources import tables
 
+# The lower-casing tokenizer looks for a capital sigma, which marks each use of it in a plan.
+LOWER_TOKENS = "Σ"
+
+
+@pytest.fixture
+def all_plans_of(spark, sample_dir, monkeypatch, configure):
+    """The plans of a large input's result, and of every table that is stored on the way to it."""
+    monkeypatch.setattr(tables, "_ROW_GROUP_BYTES", 0)
+    configure("spark.sql.adaptive.enabled", "false")
+    frame_type, frames = type(spark.range(0)), []
+    store = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: frames.append(rows) or store(rows))
+
+    def plans(analysis):
+        frames.append(analysis(spark, sample_dir))
+        return [frame._jdf.queryExecution().executedPlan() for frame in frames]
+
+    return plans
+
 
 @pytest.fixture
 def plan_of(spark, sample_dir, monkeypatch, configure):
@@ -71,3 +91,56 @@ def test_small_exports_are_parsed_where_they_are_read(plan_of):
 def test_the_retweet_filter_reaches_the_scan(plan_of):
     plan = plan_of(corpus.original_tweets_corpus)
     assert re.search(r"PushedFilters: \[[^]]*EqualTo\(is_retweet", plan)
+
+
+def test_scoring_reads_the_texts_once_even_if_the_model_is_too_large_to_broadcast(
+    plan_of, monkeypatch
+):
+    monkeypatch.setattr(term_table, "BROADCAST_BYTES", 50_000)
+    plan = plan_of(bayes.bayes_predict)
+    assert "hashpartitioning(_key" in plan
+    assert plan.count("FileScan") == plan.count(LOWER_TOKENS) == 1
+
+
+@pytest.mark.parametrize("limit", [1 << 20, 6_000], ids=["few keywords", "too many keywords"])
+def test_tokens_are_never_shuffled_by_their_first_letter(plan_of, configure, monkeypatch, limit):
+    monkeypatch.setattr(concordance, "BROADCAST_BYTES", limit)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = re.findall(r"hashpartitioning\((\w+)", plan_of(terms.watchlist_hits_by_author))
+    assert set(keys) == ({"pattern_id", "form"} if limit == 6_000 else {"pattern_id"})
+
+
+def shuffled_columns(node) -> set[str]:
+    children, output = node.children(), node.output()
+    below = set().union(*(shuffled_columns(children.apply(i)) for i in range(children.size())))
+    if node.nodeName() != "Exchange":
+        return below
+    return below | {output.apply(i).name() for i in range(output.size())}
+
+
+@pytest.mark.parametrize(
+    ("analysis", "moves_texts"),
+    [
+        (corpus.document_lookup, False),
+        (corpus.table_profile, False),
+        (corpus.corpus_subset_summary, False),
+        (corpus.original_tweets_corpus, True),
+    ],
+)
+def test_only_a_whole_corpus_needs_its_texts_shuffled(all_plans_of, analysis, moves_texts):
+    shuffled = set().union(*(shuffled_columns(plan) for plan in all_plans_of(analysis)))
+    assert ("text" in shuffled) == moves_texts
+
+
+@pytest.mark.parametrize(
+    ("analysis", "n_tokenizers"),
+    [(matrices.dtm_block, 1), (matrices.dtm_shapes, 2), (terms.top_terms_per_author, 1)],
+)
+def test_the_corpus_is_read_and_tokenized_once_per_tokenizer(all_plans_of, analysis, n_tokenizers):
+    plans = "".join(plan.toString() for plan in all_plans_of(analysis))
+    assert len(re.findall("ReadSchema: [^>]*text:", plans)) == n_tokenizers
+    assert plans.count(LOWER_TOKENS) == 1
+
+
+def test_a_lookup_reaches_the_scan(plan_of):
+    assert "PushedFilters: [In(tweet_id" in plan_of(corpus.document_lookup)
