@@ -1,8 +1,9 @@
 """Explaining any number of texts under any model.
 
-Scoring each variant as a text would tokenize and join every word thousands of times. Instead,
-only the distinct fragments of a text go through the model's preparation and its table of terms.
-The variants exist only inside the task that fits the text's surrogate, and are never shuffled.
+Scoring each variant as a text would tokenize and join every word thousands of times. Where a
+model's inputs add up over the runs between white space, only the distinct fragments of those runs
+are scored. Any other model or scorer gets each variant as a row of its own. Either way the texts
+are scored where they are spelled out, and only their sums are shuffled.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -14,17 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from penprint.explain.sampling import Sampling, Variants, spell
+from penprint.explain.scorers import PlainScorer, Scorer
 from penprint.explain.surrogate import fit_surrogate
 from penprint.functions import tokens
-from penprint.functions.numeric import SMALLEST_PROBABILITY, stable_sum
-from penprint.models.base import Classifier
+from penprint.functions.numeric import stable_sum
+from penprint.models.base import Classifier, Explainable, to_probabilities
 from penprint.sources.workspace import materialize
 
 N_FEATURES = 6
 
 _FEATURES_PER_TASK = 100_000
+_SPELLED_PIECES_PER_TASK = 2_000_000
 _MANY_VALUES = (list, np.ndarray, pa.Array)
-_FRAGMENTS = pa.schema({"case_id": pa.int64(), "fragments": pa.list_(pa.list_(pa.string()))})
+_FRAGMENTS = pa.schema(
+    {"case_id": pa.int64(), "stretch": pa.int32(), "fragment": pa.int32(), "text": pa.string()}
+)
 _VARIANTS = pa.schema(
     {
         "case_id": pa.int64(),
@@ -40,7 +45,7 @@ _EXPLANATION = pa.schema(
     {
         "case_id": pa.int64(),
         "rank": pa.int32(),
-        "label": pa.bool_(),
+        "label": pa.int64(),
         "label_prob": pa.float64(),
         "feature": pa.string(),
         "feature_weight": pa.float64(),
@@ -62,11 +67,6 @@ def features_of(text: Column | str) -> Column:
     return F.filter(F.array_distinct(tokens.full_tokens(text)), is_feature)
 
 
-def _probability(log_odds: np.ndarray) -> np.ndarray:
-    probability = np.exp(-np.logaddexp(0, -log_odds))
-    return np.where(probability < SMALLEST_PROBABILITY, 0.0, probability)
-
-
 def _map_cases(
     cases: DataFrame, work: Callable[[Mapping], Iterator[dict]], schema: pa.Schema
 ) -> DataFrame:
@@ -85,39 +85,39 @@ def _map_cases(
 
 
 def _cases_with_inputs(
-    model: Classifier, texts: DataFrame, key: str, sampling: Sampling
+    model: Explainable, texts: DataFrame, key: str, sampling: Sampling
 ) -> DataFrame:
     """One row per text that has features, with what each of its fragments gives the model."""
-    stretches = F.array("text") if model.preparation.joins_tokens else tokens.spaced_runs("text")
+    stretches = tokens.spaced_runs("text") if model.inputs_add_up else F.array("text")
     cases = texts.select(
         F.col(key).cast("long").alias("case_id"),
         features_of("text").alias("features"),
         F.transform(stretches, tokens.text_pieces).alias("stretches"),
     )
     cases = materialize(cases).where(F.size("features") > 0)
-    # A case is few bytes but much work, so tasks are sized by the work.
-    n_features = cases.agg(F.sum(F.size("features"))).first()[0] or 0
+    # A case is few bytes but much work, so tasks are sized by the work, and a long case is shared.
+    spelled = f"size(pieces) * least(pow(2, size(pieces)), {sampling.n_variants})"
+    work = F.expr(f"aggregate(stretches, 0D, (sum, pieces) -> sum + {spelled})")
+    work /= _SPELLED_PIECES_PER_TASK
+    n_features, all_work = cases.agg(F.sum(F.size("features")), F.sum(work)).first()
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, n_features // _FEATURES_PER_TASK)
+    tasks = max(cores, (n_features or 0) // _FEATURES_PER_TASK)
 
     def list_fragments(case: Mapping) -> Iterator[dict]:
-        variants = Variants(case, sampling)
-        fragments = [variants.fragments(i) for i in range(len(variants.stretches))]
-        yield {"case_id": case["case_id"], "fragments": [fragments]}
-
-    place = ["case_id", "stretch"]
-    terms = (
-        _map_cases(cases.repartition(tasks, "case_id"), list_fragments, _FRAGMENTS)
-        .select("case_id", F.posexplode("fragments").alias("stretch", "fragments"))
-        .select(*place, F.posexplode("fragments").alias("fragment", "text"))
-        .select(*place, "fragment", F.explode(model.preparation.terms()).alias("term"))
+        for columns in Variants(case, sampling).fragments(case["share"], case["n_shares"]):
+            yield columns | {"case_id": case["case_id"]}
+
+    shares = (
+        cases.withColumn("n_shares", F.least(F.ceil(work), F.lit(sampling.n_variants)))
+        .withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
+        .repartition(max(tasks, int(all_work or 0)), "case_id", "share")
     )
-    by_fragment = F.collect_list(F.struct("fragment", "value"))
+    place, by_fragment = ["case_id", "stretch"], F.collect_list(F.struct("fragment", "value"))
     inputs = (
-        model.term_inputs(terms)
-        .repartition(tasks, "case_id")
+        model.text_inputs(_map_cases(shares, list_fragments, _FRAGMENTS))
         .groupBy(*place, "slot", "fragment")
         .agg(stable_sum(F.col("value")).alias("value"))
+        .repartition(tasks, "case_id")
         .groupBy(*place, "slot")
         .agg(by_fragment["fragment"].alias("fragments"), by_fragment["value"].alias("values"))
         .groupBy("case_id")
@@ -140,7 +140,7 @@ def score_variants(
             "variant": np.arange(len(masks)),
             "n_kept": masks.sum(axis=1),
             "weight": variants.weights,
-            "p_true": _probability(combine(variants.sum_inputs(case["inputs"]), len(masks))),
+            "p_true": to_probabilities(combine(variants.sum_inputs(case["inputs"]), len(masks))),
         }
         constants = {"case_id": case["case_id"], "n_features": len(variants.features)}
         pieces, first = [piece for stretch in variants.stretches for piece in stretch], 0
@@ -154,7 +154,7 @@ def score_variants(
 
 
 def explain(
-    model: Classifier,
+    model: Explainable | Scorer,
     texts: DataFrame,
     key: str,
     n_features: int = N_FEATURES,
@@ -162,17 +162,19 @@ def explain(
 ) -> DataFrame:
     """Explain the label predicted for each (key, text) by its `n_features` most telling words.
 
+    `model` is any model of this library, or a plain `Scorer` function, which is asked for nothing
+    but its predictions.
+
     `key` is a unique whole number. There is one row per text and chosen feature, ranked by the
     size of its feature_weight, which `supports` the label if it is positive. The model_ columns
     describe the surrogate. A text without features has no rows.
     """
-    combine, threshold = model.combiner(), model.threshold
+    model = model if isinstance(model, Explainable) else PlainScorer(model)
+    respond = model.responder()
 
     def explain_case(case: Mapping) -> Iterator[dict]:
         variants = Variants(case, sampling)
-        margins = combine(variants.sum_inputs(case["inputs"]), len(variants.masks))
-        label = bool(margins[0] > threshold)
-        response = _probability(margins if label else -margins)
+        label, response = respond(variants.sum_inputs(case["inputs"]), len(variants.masks))
         fit = fit_surrogate(variants.masks, response, variants.weights, n_features)
         weights = {variants.features[i]: w for i, w in zip(fit.chosen, fit.coefficients.tolist())}
         ranked = sorted(weights, key=lambda feature: (-abs(weights[feature]), feature))
@@ -190,4 +192,5 @@ def explain(
         }
 
     cases = _cases_with_inputs(model, texts, key, sampling)
-    return _map_cases(cases, explain_case, _EXPLANATION).withColumnRenamed("case_id", key)
+    explained = _map_cases(cases, explain_case, _EXPLANATION)
+    return model.name_classes(explained).withColumnRenamed("case_id", key)

@@ -3,13 +3,15 @@
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
 MOST_EXHAUSTIVE_FEATURES = 16
 
-_MOST_ENUMERATED_FEATURES = 10
+# All stretches that have one fragment per variant are summed under this number.
+_PER_VARIANT = -1
 _BYTES_PER_BATCH = 4 << 20
 
 
@@ -86,19 +88,32 @@ class Variants:
     def _columns_in(self, stretch: int) -> list[int]:
         return sorted({self._columns[p] for p in self.stretches[stretch] if p in self._columns})
 
-    def fragments(self, stretch: int) -> list[str]:
-        """A stretch under every subset of its features or, if it has many, under every variant."""
-        columns = self._columns_in(stretch)
-        is_enumerated = len(columns) <= _MOST_ENUMERATED_FEATURES
-        masks = _all_subsets(len(columns)) if is_enumerated else self.masks[:, columns]
-        batches = spell(self.stretches[stretch], [self.features[i] for i in columns], masks)
-        return [text for batch in batches for text in batch.to_pylist()]
+    def fragments(self, share: int, n_shares: int) -> Iterator[dict]:
+        """The columns stretch, fragment and text of every `n_shares`-th fragment, in batches.
+
+        A stretch is spelled under every subset of its features or, if there are more subsets than
+        variants, under every variant.
+        """
+        batch, n_bytes = {"stretch": [], "fragment": [], "text": []}, 0
+        for stretch, pieces in enumerate(self.stretches):
+            columns = self._columns_in(stretch)
+            is_enumerated = 2 ** len(columns) <= self.sampling.n_variants
+            masks = _all_subsets(len(columns)) if is_enumerated else self.masks[:, columns]
+            numbers = iter(range(share, len(masks), n_shares))
+            for texts in spell(pieces, [self.features[i] for i in columns], masks[share::n_shares]):
+                batch["stretch"] += [stretch if is_enumerated else _PER_VARIANT] * len(texts)
+                batch["fragment"] += islice(numbers, len(texts))
+                batch["text"] += texts.to_pylist()
+                if (n_bytes := n_bytes + texts.nbytes) >= _BYTES_PER_BATCH:
+                    yield batch
+                    batch, n_bytes = {name: [] for name in batch}, 0
+        yield batch
 
     def choices(self, stretch: int) -> np.ndarray:
         """For each variant, which of the stretch's fragments it has."""
-        columns = self._columns_in(stretch)
-        if len(columns) > _MOST_ENUMERATED_FEATURES:
+        if stretch == _PER_VARIANT:
             return np.arange(len(self.masks))
+        columns = self._columns_in(stretch)
         return self.masks[:, columns] @ (1 << np.arange(len(columns)))
 
     def sum_inputs(self, inputs: Sequence[Mapping]) -> dict[int, np.ndarray]:

@@ -3,14 +3,17 @@
 import math
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penprint.explain.explainer import explain
+from penprint.explain.scorers import Scorer
 from penprint.functions.preparation import Preparation
-from penprint.jobs.training import held_out, label_and_split, save_models, train_bayes
+from penprint.jobs.training import held_out, label_and_split, save_models
 from penprint.models import evaluation
+from penprint.models.bayes import NaiveBayes
 from penprint.models.boosting import fit_boosted_trees
 from penprint.models.features import WordFeatures
 from penprint.models.saved import load_model
@@ -38,10 +41,13 @@ def score_with_all(
     return reduce(lambda left, right: left.join(right, key), tables).withColumn("votes", votes)
 
 
-def explain_texts(model_path: str, texts: DataFrame, key: str, output_path: str) -> DataFrame:
-    """Explain what any saved model predicts for each (key, text), and write the explanations."""
-    model = load_model(texts.sparkSession, model_path)
-    return write_table(explain(model, texts, key), output_path)
+def explain_texts(model: str | Scorer, texts: DataFrame, key: str, output_path: str) -> DataFrame:
+    """Explain what a model predicts for each (key, text), and write the explanations.
+
+    `model` is the path of any saved model, or a function that gives texts their probabilities.
+    """
+    loaded = load_model(texts.sparkSession, model) if isinstance(model, str) else model
+    return write_table(explain(loaded, texts, key), output_path)
 
 
 def texts_of(chosen: DataFrame, tweets: DataFrame) -> DataFrame:
@@ -50,23 +56,38 @@ def texts_of(chosen: DataFrame, tweets: DataFrame) -> DataFrame:
     return materialize(tweets.select("tweet_id", "text").join(ids, "tweet_id", "left_semi"))
 
 
+class TrialRun(NamedTuple):
+    """A model's held-out predictions, their accuracy, and the explanations of some of them."""
+
+    predictions: DataFrame
+    accuracy: float | None
+    explanations: DataFrame
+
+
 def explain_bayes_successes(
-    tweets: DataFrame, output_dir: str, target: str, stop_words: Sequence[str], n_cases: int = 6
-) -> DataFrame:
-    """Train and test Naive Bayes, and write `explanations` of its first correct predictions."""
+    tweets: DataFrame, output_dir: str, target: str, preparation: Preparation, n_cases: int = 6
+) -> TrialRun:
+    """Train and test Naive Bayes, and write `explanations` of its first correct predictions.
+
+    The one `preparation`, which may hold a tokenizer of the caller's own, serves all three steps.
+    """
     documents = label_and_split(tweets, target)
-    model = load_model(tweets.sparkSession, train_bayes(documents, stop_words, output_dir))
+    model = NaiveBayes.fit(documents.where("is_train"), preparation)
+    save_models({"bayes": model}, tweets.sparkSession, output_dir)
     predictions = materialize(model.predict(held_out(documents)))
-    _check_accuracy(predictions)
+    accuracy = _checked_accuracy(predictions)
     cases = texts_of(evaluation.first_correct(predictions, "tweet_id", n_cases), tweets)
-    return write_table(explain(model, cases, "tweet_id"), f"{output_dir}/explanations")
+    explanations = write_table(explain(model, cases, "tweet_id"), f"{output_dir}/explanations")
+    return TrialRun(predictions, accuracy, explanations)
 
 
-def _check_accuracy(predictions: DataFrame) -> None:
+def _checked_accuracy(predictions: DataFrame) -> float | None:
+    """The accuracy, which must be the share of the rows that the cases are chosen from."""
     report = evaluation.evaluate(predictions).first()
     n_correct = evaluation.correct_predictions(predictions).count()
     if report.n_test and not math.isclose(n_correct / report.n_test, report.accuracy):
         raise RuntimeError(f"{n_correct} correct predictions do not agree with {report}")
+    return report.accuracy
 
 
 def explain_boosted_successes(
@@ -77,6 +98,6 @@ def explain_boosted_successes(
     features = WordFeatures(label_and_split(tweets, target), "tweet_id", preparation)
     model = fit_boosted_trees(features)
     path = save_models({"boosted_trees": model}, spark, output_dir)["boosted_trees"]
-    predictions = model.predict(features.test_documents())
+    predictions = model.predict_vectors(features.test_vectors)
     cases = texts_of(evaluation.first_correct(predictions, "tweet_id", n_cases), tweets)
     return explain_texts(path, cases, "tweet_id", f"{output_dir}/explanations")

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from penprint.functions.numeric import total
+from penprint.operators.numbering import running_totals
 from penprint.operators.ranking import top_per_group
+from penprint.sources.workspace import materialize
 
 _MEASURES = {
     "n_test": "count(*)",
@@ -26,6 +29,26 @@ def evaluate(predictions: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return predictions.groupBy(*groups).agg(*measures)
 
 
+def threshold_curve(margins: DataFrame, decimals: int = 3) -> DataFrame:
+    """Precision, recall and accuracy if each rounded `margin`, and all above it, meant true."""
+    # Adding zero takes the sign off a negative zero.
+    threshold = (F.round("margin", decimals) + 0.0).alias("threshold")
+    tallies = [F.expr("count_if(label) AS n_true"), F.expr("count_if(NOT label) AS n_false")]
+    steps = materialize(margins.groupBy(threshold).agg(*tallies))
+    n_true, n_false = steps.agg(total("n_true"), total("n_false")).first()
+    amounts = {"rank": F.lit(1), "true_pos": F.col("n_true"), "false_pos": F.col("n_false")}
+    return running_totals(steps, [F.desc("threshold")], amounts).selectExpr(
+        "rank",
+        "threshold",
+        "true_pos",
+        "false_pos",
+        "true_pos / (true_pos + false_pos) AS precision",
+        f"try_divide(true_pos, {n_true}) AS recall",
+        f"try_divide(false_pos, {n_false}) AS false_pos_rate",
+        f"try_divide(true_pos + {n_false} - false_pos, {n_true + n_false}) AS accuracy",
+    )
+
+
 def correct_predictions(predictions: DataFrame) -> DataFrame:
     """The rows that the model labelled rightly."""
     return predictions.where(F.col("label") == F.col("predict_label"))

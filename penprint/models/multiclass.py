@@ -1,120 +1,173 @@
-"""Multinomial Naive Bayes with equal priors over many classes.
+"""Multinomial Naive Bayes with equal priors over any number of classes.
 
 Most terms occur in few classes, so only non-zero counts are stored. A class's score is a floor,
-as if it had used none of a text's known terms, raised by a bonus for each that it has used.
+as if it had used none of a text's known terms, raised by a bonus for each that it has used. The
+floor depends only on the class's size, so the classes that a text does not raise are dealt with
+size by size, and never listed.
 """
 
-import math
-from collections.abc import Sequence
-from typing import Self
+from functools import cached_property
+from typing import Any, NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from penprint.functions.arrays import literal_array
+from penprint.functions.arrays import count_terms, literal_array
 from penprint.functions.numeric import stable_sum, total
 from penprint.functions.preparation import Preparation
-from penprint.models.base import other_columns
-from penprint.models.bayes import SCORE_TIE, SMOOTHING
+from penprint.models.base import SCORE_TIE, Inputs, Responder, TextModel, other_columns
+from penprint.models.bayes import SMOOTHING
 from penprint.models.linear import occurrences
-from penprint.operators.frequencies import term_counts
+from penprint.operators.numbering import number_rows
 from penprint.operators.term_table import TermTable
 from penprint.sources.workspace import materialize
 
-MAX_CLASSES = 100_000
 # Under this place every known term has a bonus of one, which counts a text's known terms.
 _KNOWN = -1
 
 
-def distinct_labels(documents: DataFrame) -> list:
-    """The values of `label` in ascending order. Every text is scored for each of them."""
-    labels = documents.select("label").dropna().distinct().take(MAX_CLASSES + 1)
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"over {MAX_CLASSES} classes; pool the small ones with leading_values")
-    return sorted(row.label for row in labels)
-
-
 def leading_values(documents: DataFrame, column: str, k: int) -> list:
     """The `k` values of a column with the most documents, in that order."""
     counts = documents.select(column).dropna().groupBy(column).count()
     return [row[column] for row in counts.orderBy(F.desc("count"), column).take(k)]
 
 
-class MulticlassBayes:
-    """A stored table of (term, n, by_class), where by_class maps a class's place to its count."""
+class _Levels(NamedTuple):
+    """The distinct sizes of the classes, ascending. n terms allow fewer than sqrt(2n) + 1."""
+
+    sizes: np.ndarray
+    n_classes: np.ndarray
+    first_places: np.ndarray
+    floors: np.ndarray
+
+
+class MulticlassBayes(TextModel):
+    """One stored table with a row per class, a row per term, and a row per term and class.
+
+    A class has its label, its `place` among the sorted labels, and its `size` in terms. Within a
+    class, a term has its `count`. `n` is a term's frequency, shared out evenly among its rows.
+    """
 
-    def __init__(self, preparation: Preparation, counts: DataFrame, labels: Column, n_classes: int):
+    kind = "multiclass_bayes"
+
+    def __init__(self, preparation: Preparation, rows: DataFrame):
         self.preparation = preparation
-        self.counts = TermTable(counts)
-        self.labels = labels
-        self.n_classes = n_classes
+        self.classes = rows.where("term IS NULL").select("label", "place", "size")
+        self._rows = rows
+        bonus = F.expr(f"if(place = {_KNOWN}, 1D, log1p(count / {SMOOTHING}D))")
+        self._terms = TermTable(rows.where("term IS NOT NULL").withColumn("bonus", bonus))
 
     @classmethod
-    def fit(cls, documents: DataFrame, preparation: Preparation, classes: Sequence) -> Self:
-        """Fit to (text, label). `classes` lists the labels; a tie goes to the earliest."""
-        labels = literal_array(classes, dict(documents.dtypes)["label"])
-        place = F.array_position(labels, F.col("label")).cast("int") - 1
-        by_class = F.map_from_entries(F.collect_list(F.struct("place", "n")))
-        counts = (
-            term_counts(documents.withColumn("place", place), preparation, ["place"])
-            .groupBy("term")
-            .agg(F.sum("n").alias("n"), by_class.alias("by_class"))
-        )
-        return cls(preparation, materialize(counts), labels, len(classes))
+    def fit(cls, documents: DataFrame, preparation: Preparation) -> Self:
+        """Fit to (text, label). Every label is a class, even one whose texts are all null."""
+        terms = occurrences(documents.where("label IS NOT NULL"), preparation, ["label"])
+        counts = materialize(terms.groupBy("label", "term").agg(F.count("term").alias("count")))
+        sizes = counts.groupBy("label").agg(total("count").alias("size"))
+        classes = number_rows(sizes, ["label"], "place", start=0)
+
+        counts = counts.where("term IS NOT NULL")
+        vocabulary = counts.groupBy("term").agg(F.expr("sum(count) div (count(*) + 1) AS n"))
+        cells = counts.join(classes, "label").drop("label").join(vocabulary, "term")
+        known = vocabulary.withColumn("place", F.lit(_KNOWN))
+        rows = cells.unionByName(known, True).unionByName(classes, True)
+        return cls(preparation, materialize(rows))
+
+    @cached_property
+    def _n_terms(self) -> int:
+        return max(self._rows.where(F.col("place") == _KNOWN).count(), 1)
+
+    @cached_property
+    def _levels(self) -> _Levels:
+        by_size = self.classes.groupBy("size").agg(F.count("*"), F.min("place"))
+        sizes, *rest = (column.to_numpy() for column in by_size.toArrow().sort_by("size").columns)
+        return _Levels(sizes, *rest, floors=-np.log(sizes / SMOOTHING + self._n_terms))
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Replace `text` by predict_label and its `probability`. No classes give no rows."""
-        keep, place = other_columns(documents), F.col("place")
-        bonuses = F.transform_values("by_class", lambda _, n: F.log1p(n / SMOOTHING))
-        per_term = F.map_concat(bonuses, F.create_map(F.lit(_KNOWN), F.lit(1.0))).alias("bonuses")
-        terms = occurrences(documents, self.preparation, keep)
+        keep = other_columns(documents)
+        cells = documents.select(*keep, F.inline_outer(count_terms(self.preparation.terms())))
         sums = (
-            self.counts.attach(terms, per_term, width=self.n_classes + 1)
-            .select(*keep, F.explode_outer("bonuses").alias("place", "bonus"))
-            .groupBy(*keep, place)
-            .agg(stable_sum(F.col("bonus")).alias("bonus"))
+            self._terms.attach(cells, "place", "size", "bonus")
+            .groupBy(*keep, F.coalesce("place", F.lit(_KNOWN)).alias("place"), "size")
+            .agg(stable_sum(F.col("n") * F.col("bonus")).alias("bonus"))
+        )
+        of_text = Window.partitionBy(*keep)
+        n_known = F.max(F.when(F.col("place") == _KNOWN, F.col("bonus"))).over(of_text)
+        candidates = self._candidates(sums.withColumn("n_known", n_known))
+        lead = F.col("score") - F.max("score").over(of_text)
+        verdicts = (
+            candidates.withColumn("lead", lead)
             .groupBy(*keep)
             .agg(
-                total(F.when(place == _KNOWN, F.col("bonus"))).alias("n_known"),
-                F.collect_list(F.when(place != _KNOWN, F.struct(place, "bonus"))).alias("raised"),
+                F.expr(f"min(if(lead >= -{SCORE_TIE}, struct(place, lead), NULL)) AS winner"),
+                stable_sum(F.col("share") * F.exp("lead")).alias("evidence"),
             )
+            .select(*keep, "winner.place", F.expr("exp(winner.lead) / evidence AS probability"))
         )
-        floors = F.transform(self._floor_per_term(), lambda floor: floor * F.col("n_known"))
-        scored = sums.withColumns({"floors": floors, "raised": F.sort_array("raised")})
-        return self._decide(scored.where(F.lit(self.n_classes > 0)), keep)
-
-    def _floor_per_term(self) -> Column:
-        """For each class, the log-probability of a known term that the class has never used."""
-        cells = self.counts.rows.select(F.explode("by_class").alias("place", "n"))
-        sizes = dict(cells.groupBy("place").sum("n").collect())
-        smoothed = SMOOTHING * max(self.counts.totals.n_terms, 1)
-        masses = [sizes.get(place, 0) + smoothed for place in range(self.n_classes)]
-        return literal_array([math.log(SMOOTHING / mass) for mass in masses], "double")
-
-    def _decide(self, scored: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Each class competes with its floor, and a raised one also with its full score."""
-        floors, best = F.col("floors"), F.col("best")
-
-        def candidate(place: Column, bonus: Column, share: Column) -> Column:
-            score = floors[place] + bonus
-            return F.struct(place.alias("place"), score.alias("score"), share.alias("share"))
-
-        # `share` is the part of a candidate's likelihood that no other candidate accounts for.
-        candidates = F.concat(
-            F.transform(floors, lambda _, place: candidate(place, F.lit(0.0), F.lit(1.0))),
-            F.transform("raised", lambda r: candidate(r.place, r.bonus, -F.expm1(-r.bonus))),
-        )
-        winner = F.array_min(F.filter("candidates", lambda c: best - c.score <= SCORE_TIE))
-        evidence = F.aggregate(
-            "candidates", F.lit(0.0), lambda seen, c: seen + c.share * F.exp(c.score - best)
-        )
-        return (
-            scored.withColumn("candidates", candidates)
-            .withColumn("best", F.array_max("candidates.score"))
-            .withColumn("winner", winner)
-            .select(
-                *keep,
-                self.labels[F.col("winner.place")].alias("predict_label"),
-                (F.exp(F.col("winner.score") - best) / evidence).alias("probability"),
-            )
+        names = self.classes.select("place", F.col("label").alias("predict_label"))
+        return verdicts.join(names, "place").select(*keep, "predict_label", "probability")
+
+    def _candidates(self, sums: DataFrame) -> DataFrame:
+        """Give each raised class its score, and let the row of known terms stand for all floors.
+
+        `share` times a candidate's likelihood is what it adds to that of all classes.
+        """
+        _, n_classes, places, floors = (array.tolist() for array in self._levels)
+        highest, n_known = max(floors, default=0.0), F.col("n_known")
+        described = zip(n_classes, places, floors)
+        levels = literal_array(
+            ({"n": n, "place": place, "gap": highest - floor} for n, place, floor in described),
+            "struct<n: long, place: long, gap: double>",
         )
+        tied = F.filter(levels, lambda level: n_known * level.gap <= SCORE_TIE)
+        of_floors = {
+            "place": F.array_min(tied["place"]),
+            "score": n_known * highest,
+            "share": F.aggregate(
+                levels, F.lit(0.0), lambda seen, level: seen + level.n * F.exp(-n_known * level.gap)
+            ),
+        }
+        of_class = {
+            "place": F.col("place"),
+            "score": F.col("bonus") - n_known * F.log(F.col("size") / SMOOTHING + self._n_terms),
+            "share": -F.expm1(-F.col("bonus")),
+        }
+        is_floors = F.col("place") == _KNOWN
+        chosen = {k: F.when(is_floors, of_floors[k]).otherwise(of_class[k]) for k in of_class}
+        return sums.withColumns(chosen)
+
+    def term_inputs(self, terms: DataFrame) -> DataFrame:
+        """A class's slot tells both its place and its level."""
+        sizes = self._levels.sizes.tolist()
+        level = F.array_position(literal_array(sizes, "long"), F.col("size")) - 1
+        slot = F.coalesce(F.col("place") * len(sizes) + level, F.lit(_KNOWN))
+        found = self._terms.attach(terms, slot.alias("slot"), F.col("bonus").alias("value"))
+        return found.where("value IS NOT NULL")
+
+    def responder(self) -> Responder:
+        _, n_classes, first_places, floors = self._levels
+        if not len(floors):
+            raise ValueError("a model without classes predicts nothing that could be explained")
+
+        def respond(inputs: Inputs, n_texts: int) -> tuple[int, np.ndarray]:
+            raised = np.array([slot for slot in inputs if slot != _KNOWN], np.int64)
+            places = np.append(raised // len(floors), first_places)
+            levels = np.append(raised % len(floors), np.arange(len(floors)))
+            bonuses = np.array([inputs[slot] for slot in raised]).reshape(-1, n_texts)
+            scores = np.outer(floors[levels], inputs.get(_KNOWN, np.zeros(n_texts)))
+            scores[: len(raised)] += bonuses
+            likelihoods = np.exp(scores - scores.max(axis=0))
+            evidence = n_classes @ likelihoods[len(raised) :]
+            evidence -= (np.expm1(-bonuses) * likelihoods[: len(raised)]).sum(axis=0)
+            winner = places[scores[:, 0] >= scores[:, 0].max() - SCORE_TIE].min()
+            return int(winner), likelihoods[np.argmax(places == winner)] / evidence
+
+        return respond
+
+    def name_classes(self, rows: DataFrame) -> DataFrame:
+        names = self.classes.select("place", "label")
+        return rows.withColumnRenamed("label", "place").join(names, "place").select(rows.columns)
+
+    def contents(self) -> tuple[DataFrame, dict[str, Any]]:
+        return self._rows, {}

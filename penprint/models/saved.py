@@ -2,21 +2,25 @@
 
 from pyspark.sql import SparkSession
 
-from penprint.functions.preparation import Preparation
-from penprint.models.base import Classifier
+from penprint.functions.preparation import Preparation, Tokenizer
+from penprint.models.base import TextModel
 from penprint.models.bayes import NaiveBayes
 from penprint.models.linear import LinearModel
+from penprint.models.multiclass import MulticlassBayes
 from penprint.models.trees import BoostedTrees
 from penprint.sources.store import Table
 
-KINDS = {model.kind: model for model in (NaiveBayes, LinearModel, BoostedTrees)}
+KINDS = {model.kind: model for model in (NaiveBayes, MulticlassBayes, LinearModel, BoostedTrees)}
 
 
-def load_model(spark: SparkSession, path: str) -> Classifier:
-    """The model that `Classifier.save` wrote to `path`, with its own text preparation."""
+def load_model(spark: SparkSession, path: str, tokenizer: Tokenizer | None = None) -> TextModel:
+    """The model that `TextModel.save` wrote to `path`, with its own text preparation.
+
+    Code is not saved, so a model with a tokenizer of the caller's own needs it again here.
+    """
     table = Table(spark, path)
     saved = table.properties()
     if saved.get("kind") not in KINDS:
         raise ValueError(f"the table at {path} is not a saved model")
-    preparation = Preparation.from_dict(saved["preparation"])
+    preparation = Preparation.from_dict(saved["preparation"], tokenizer)
     return KINDS[saved["kind"]](preparation, table.read(), **saved["parameters"])

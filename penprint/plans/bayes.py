@@ -1,16 +1,17 @@
 """Naive Bayes attribution: the model, its predictions, and how far they can be trusted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penprint.functions.arrays import literal_array
+from penprint.functions.arrays import ngrams
 from penprint.functions.preparation import Preparation
-from penprint.jobs.attribution import score_texts
+from penprint.functions.tokens import characters
+from penprint.jobs.attribution import explain_bayes_successes, score_texts
 from penprint.jobs.training import classify_exports, held_out
-from penprint.models import multiclass
 from penprint.models.bayes import NaiveBayes
 from penprint.models.cross_validation import cross_validate
-from penprint.models.evaluation import correct_predictions, evaluate
+from penprint.models.evaluation import correct_predictions, evaluate, threshold_curve
+from penprint.models.multiclass import MulticlassBayes
 from penprint.models.saved import load_model
 from penprint.models.trials import compare_preparations
 from penprint.operators.splits import assign_folds, random_split
@@ -20,7 +21,6 @@ from penprint.sources.tables import read_table, spread
 from penprint.sources.workspace import new_folder
 
 N_FOLDS = 5
-N_LEADING_AUTHORS = 10
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +28,10 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(held_out(documents))
 
 
+def _character_triples(text: Column) -> Column:
+    return ngrams(characters(text), sizes=[3], between="")
+
+
 def bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model of the target author: every term's counts and probabilities by class."""
     model_path = inputs.saved_author_model(spark, data_dir, new_folder(spark, "bayes"))
@@ -54,6 +58,11 @@ def bayes_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(_predictions(spark, data_dir)).drop("n_correct")
 
 
+def bayes_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and accuracy at every log-odds, to choose a cut for a rare author."""
+    return threshold_curve(_predictions(spark, data_dir))
+
+
 def bayes_telling_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty terms that point most strongly to the author, and the fifty that point away."""
     model, _ = inputs.author_model(spark, data_dir)
@@ -82,6 +91,21 @@ def classify_authors_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def classify_with_own_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, test and explain the model with a custom tokenizer: all runs of three characters."""
+    run = explain_bayes_successes(
+        read_table(spark, data_dir, "tweets"),
+        new_folder(spark, "own-preparation"),
+        inputs.TARGET_AUTHOR,
+        Preparation(tokenizer=_character_triples),
+    )
+    accuracy = F.lit(run.accuracy).cast("double").alias("accuracy")
+    predictions = run.predictions.withColumnRenamed("label", "actual_label")
+    return predictions.select(
+        "tweet_id", "actual_label", "n_known", "predict_label", "p_true", accuracy
+    )
+
+
 def bayes_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out accuracy under five ways of preparing the texts, on one and the same split."""
     tweets, clean = inputs.split_tweets(spark, data_dir), inputs.clean_terms(spark, data_dir)
@@ -124,17 +148,13 @@ def bayes_accuracy_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bayes_leading_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test tweet attributed to one of the ten most active authors, or as 0 to the rest."""
-    tweets, clean = inputs.split_tweets(spark, data_dir), inputs.clean_terms(spark, data_dir)
-    leaders = multiclass.leading_values(tweets.where("is_train"), "handle", N_LEADING_AUTHORS)
-    authors = literal_array(leaders, "string")
-    documents = tweets.withColumn("label", F.array_position(authors, F.col("handle")).cast("int"))
-    classes = range(len(leaders) + 1)
-    model = multiclass.MulticlassBayes.fit(documents.where("is_train"), clean, classes)
-    return model.predict(held_out(documents)).select(
+    model, documents = inputs.leading_authors_model(spark, data_dir)
+    test = held_out(documents).select("tweet_id", F.expr("label.number AS actual_class"), "text")
+    return model.predict(test).selectExpr(
         "tweet_id",
-        F.col("label").alias("actual_class"),
-        F.col("predict_label").alias("predict_class"),
-        F.get(authors, F.col("predict_label") - 1).alias("predict_author"),
+        "actual_class",
+        "predict_label.number AS predict_class",
+        "predict_label.author AS predict_author",
         "probability",
     )
 
@@ -143,8 +163,7 @@ def bayes_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same job on another corpus: the predicted language of every held-out long document."""
     corpus = read_table(spark, data_dir, "documents").withColumnRenamed("lang", "label")
     documents = random_split(corpus.dropna(subset="label"), "doc_id")
-    languages = multiclass.distinct_labels(documents.where("is_train"))
     documents, clean = spread(documents, "doc_id"), inputs.clean_terms(spark, data_dir)
-    model = multiclass.MulticlassBayes.fit(documents.where("is_train"), clean, languages)
+    model = MulticlassBayes.fit(documents.where("is_train"), clean)
     predictions = model.predict(held_out(documents, "doc_id"))
     return predictions.withColumnsRenamed({"label": "actual_lang", "predict_label": "predict_lang"})

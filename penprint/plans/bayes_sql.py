@@ -100,6 +100,18 @@ SELECT count(*) AS n_test,
        greatest(avg(label::INTEGER), 1 - avg(label::INTEGER)) AS majority_share
 FROM {SCORED_TEST_TWEETS}"""
 
+THRESHOLD_CURVE = f"""
+SELECT row_number() OVER (ORDER BY threshold DESC) AS rank, threshold, true_pos, false_pos,
+       true_pos / (true_pos + false_pos) AS "precision", true_pos / nullif(n_true, 0) AS recall,
+       false_pos / nullif(n_false, 0) AS false_pos_rate,
+       (true_pos + n_false - false_pos) / (n_true + n_false) AS accuracy
+FROM (SELECT DISTINCT threshold,
+             count(*) FILTER (label) OVER (ORDER BY threshold DESC) AS true_pos,
+             count(*) FILTER (NOT label) OVER (ORDER BY threshold DESC) AS false_pos,
+             count(*) FILTER (label) OVER () AS n_true,
+             count(*) FILTER (NOT label) OVER () AS n_false
+      FROM (SELECT label, round(margin, 3) AS threshold FROM {SCORED_TEST_TWEETS}))"""
+
 TELLING_TERMS = f"""
 {_telling("true", "true", "false")} UNION ALL {_telling("false", "false", "true")}"""
 

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from penprint.explain import explainer, reports
 from penprint.explain.sampling import Sampling
+from penprint.functions.preparation import Preparation
 from penprint.jobs import attribution
 from penprint.jobs.training import held_out, train_word_models
+from penprint.models.base import other_columns
+from penprint.models.bayes import NaiveBayes
 from penprint.models.evaluation import worst_errors
 from penprint.operators.ranking import stack
 from penprint.plans import inputs
@@ -63,8 +66,8 @@ def explain_correct_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "tweets"),
         new_folder(spark, "bayes"),
         inputs.TARGET_AUTHOR,
-        inputs.stop_words(spark, data_dir),
-    )
+        inputs.clean_terms(spark, data_dir),
+    ).explanations
 
 
 @empty_if_nothing_to_learn(_EXPLANATION)
@@ -98,6 +101,31 @@ def explain_across_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("model", dict(zip(models, run_together(spark, *jobs))))
 
 
+def explain_leading_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the saved model of the ten most active authors gives each requested tweet to one."""
+    folder, texts = new_folder(spark, "leading-authors"), _requested_texts(spark, data_dir)
+    model, _ = inputs.leading_authors_model(spark, data_dir)
+    model.save(f"{folder}/model")
+    rows = attribution.explain_texts(f"{folder}/model", texts, "tweet_id", f"{folder}/explanations")
+    classes = ["label.number AS predict_class", "label.author AS predict_author"]
+    return rows.selectExpr("tweet_id", "rank", *classes, "* EXCEPT (tweet_id, rank, label)")
+
+
+def explain_any_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested tweet explained under a plain function: the mean of two models' verdicts."""
+    training = inputs.split_tweets(spark, data_dir).where("is_train")
+    preparations = inputs.clean_terms(spark, data_dir), Preparation.bigrams()
+    models = run_together(spark, *[partial(NaiveBayes.fit, training, p) for p in preparations])
+
+    def mean_probability(texts: DataFrame) -> DataFrame:
+        of_words, of_pairs = (model.predict(texts) for model in models)
+        both = of_words.unionByName(of_pairs)
+        return both.groupBy(*other_columns(texts)).agg(F.avg("p_true").alias("p_true"))
+
+    texts, output = _requested_texts(spark, data_dir), new_folder(spark, "explanations")
+    return attribution.explain_texts(mean_probability, texts, "tweet_id", output)
+
+
 def explain_short_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact explanations, from every possible variant, of the new texts with up to six features."""
     model, _ = inputs.author_model(spark, data_dir)

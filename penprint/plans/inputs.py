@@ -3,13 +3,15 @@
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from penprint.functions.arrays import literal_array
 from penprint.functions.preparation import Preparation
 from penprint.jobs.training import label_and_split, train_bayes
 from penprint.models.bayes import NaiveBayes
 from penprint.models.features import NothingToLearn, WordFeatures
+from penprint.models.multiclass import MulticlassBayes, leading_values
 from penprint.operators.corpus import clean_tweets
 from penprint.sources.exports import unpack_exports
 from penprint.sources.tables import read_table, spread, stop_list
@@ -19,6 +21,7 @@ from penprint.sources.workspace import new_folder
 TARGET_AUTHOR = "BrixVantorel"
 HIGHLIGHTED_AUTHOR = "OssaKelmiro"
 EXTRA_STOP_WORDS_FOR_STEMS = ("will",)
+N_LEADING_AUTHORS = 10
 
 Analysis = Callable[[SparkSession, str], DataFrame]
 
@@ -74,6 +77,26 @@ def saved_author_model(spark: SparkSession, data_dir: str, output_dir: str) -> s
     return train_bayes(split_tweets(spark, data_dir), stop_words(spark, data_dir), output_dir)
 
 
+def leading_authors_model(spark: SparkSession, data_dir: str) -> tuple[MulticlassBayes, DataFrame]:
+    """The model of the most active authors, and the split tweets it was fitted to.
+
+    A label is a (number, author): from 1 by activity, or 0 and null for all other authors.
+    """
+    tweets = split_tweets(spark, data_dir)
+    leaders = leading_values(tweets.where("is_train"), "handle", N_LEADING_AUTHORS)
+
+    def label(handle: Column) -> Column:
+        number = F.nvl(F.array_position(literal_array(leaders, "string"), handle), F.lit(0))
+        author = F.when(number > 0, handle).alias("author")
+        return F.struct(number.cast("int").alias("number"), author)
+
+    documents, null = tweets.withColumn("label", label(F.col("handle"))), F.expr("string(NULL)")
+    # A row without text makes the other authors a class even if there are none.
+    others = spark.range(1, numPartitions=1).select(label(null), null)
+    training = documents.where("is_train").select("label", "text").union(others)
+    return MulticlassBayes.fit(training, clean_terms(spark, data_dir)), documents
+
+
 def word_features(spark: SparkSession, data_dir: str) -> WordFeatures:
     """The split tweets as vectors over the words that both sides share."""
     return WordFeatures(split_tweets(spark, data_dir), "tweet_id", model_words(spark, data_dir))

@@ -3,16 +3,21 @@
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from penprint.functions.preparation import Preparation
 from penprint.functions.stemming import stem
+from penprint.jobs.attribution import explain_bayes_successes
 from penprint.models.bayes import NaiveBayes
-from penprint.models.multiclass import MulticlassBayes, distinct_labels
+from penprint.models.multiclass import MulticlassBayes
 from penprint.models.saved import load_model
 from penprint.plans import bayes, inputs
-from penprint.sources.store import write_table
+from penprint.sources.store import Table, write_table
+from penprint.sources.tables import read_table
+from penprint.sources.workspace import new_folder
 from tests import by_hand
 from tests.compare import assert_same_rows, rows_of
+from tests.shapes import checked_rows
 
 
 @pytest.mark.parametrize(("prior", "p_true"), [("uniform", 0.425650), ("documents", 0.689759)])
@@ -37,11 +42,49 @@ def test_a_class_without_documents_still_exists(textbook):
 
 
 @pytest.mark.side_by_side
-def test_thousands_of_classes(spark):
-    documents = spark.range(2_000).selectExpr("id", "id AS label", "concat('all w', id) AS text")
-    model = MulticlassBayes.fit(documents, Preparation.raw(), distinct_labels(documents))
-    expected = [(i, i, i, 2 / 2_001) for i in range(20)]
-    assert_same_rows(rows_of(model.predict(documents.where("id < 20"))), expected)
+def test_more_than_a_hundred_thousand_classes(spark):
+    documents = spark.range(120_000).selectExpr("id", "id AS label", "concat('all w', id) AS text")
+    path = new_folder(spark, "classes")
+    MulticlassBayes.fit(documents, Preparation.raw()).save(path)
+    expected = [(i, i, i, 2 / 120_001) for i in range(3)]
+    assert_same_rows(rows_of(load_model(spark, path).predict(documents.where("id < 3"))), expected)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("archive", ["sample", "awkward", "empty"])
+def test_a_model_of_character_triples(spark, data_dirs, archive):
+    def triples(text):
+        return [text[i : i + 3] for i in range(len(text or "") - 2)]
+
+    tweets, expected = inputs.split_tweets(spark, data_dirs[archive]).collect(), []
+    weights = by_hand.bayes_weights((triples(r.text), r.label) for r in tweets if r.is_train)
+    for row in (row for row in tweets if not row.is_train):
+        known = [weights[term] for term in triples(row.text) if term in weights]
+        p_true = float(by_hand.logistic(sum(known)))
+        verdict = sum(known) > 1e-9, p_true if p_true >= 1e-300 else 0.0
+        expected.append((row.tweet_id, row.label, len(known), *verdict))
+    n_correct = sum(row[1] == row[3] for row in expected)
+    found = checked_rows(bayes.classify_with_own_preparation, spark, data_dirs[archive])
+    assert_same_rows(found, [(*row, n_correct / len(expected)) for row in expected])
+
+
+@pytest.mark.side_by_side
+def test_a_callers_tokenizer_serves_training_testing_and_explaining(spark, awkward_dir):
+    def first_two_letters(text):
+        return F.array(F.substring(text, 1, 2))
+
+    tweets, output = read_table(spark, awkward_dir, "tweets"), new_folder(spark, "own")
+    own = Preparation(first_two_letters)
+    run = explain_bayes_successes(tweets, output, inputs.TARGET_AUTHOR, own)
+    explained = Table(spark, f"{output}/explanations").read()
+    chances = run.predictions.selectExpr("tweet_id", "greatest(p_true, p_false)")
+    expected = rows_of(chances.join(explained, "tweet_id", "semi"))
+    assert_same_rows(set(rows_of(explained, "tweet_id", "label_prob")), expected)
+    assert len(expected) > 2
+
+    assert load_model(spark, f"{output}/models/bayes", first_two_letters).preparation == own
+    with pytest.raises(ValueError, match="pass a tokenizer"):
+        load_model(spark, f"{output}/models/bayes")
 
 
 def test_a_table_is_not_mistaken_for_a_model(spark, tmp_path):
@@ -81,4 +124,4 @@ def test_comparison_of_preparations(spark, data_dirs, archive):
         trial("stemmed", stemmed),
         trial("clean_originals", clean, [row for row in tweets if row.is_retweet is False]),
     ]
-    assert_same_rows(rows_of(bayes.bayes_feature_comparison(spark, data_dir)), expected)
+    assert_same_rows(checked_rows(bayes.bayes_feature_comparison, spark, data_dir), expected)

@@ -1,14 +1,17 @@
 """Explanations, against variants that are spelled out and scored one by one."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import partial
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, classification
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.sql import functions as F
 
 from penprint.explain import explainer, reports
-from penprint.explain.sampling import Sampling
+from penprint.explain.sampling import Sampling, Variants
 from penprint.explain.surrogate import fit_surrogate
 from penprint.functions.preparation import Preparation
 from penprint.models.bayes import NaiveBayes
@@ -17,6 +20,7 @@ from penprint.session import run_together
 from tests import by_hand
 from tests.archives import AWKWARD_TEXTS
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.shapes import assert_shape
 
 REQUESTED = "SELECT tweet_id, text FROM tweets SEMI JOIN explain_requests USING (tweet_id)"
 
@@ -38,6 +42,8 @@ class Archive:
             explanations.explanation_variants,
             explanations.explanation_spans,
             explanations.explanation_word_summary,
+            explanations.explain_leading_authors,
+            explanations.explain_any_scorer,
         ]
         frames = run_together(spark, *[partial(analysis, spark, data_dir) for analysis in analyses])
         self.results = dict(zip(analyses, frames))
@@ -49,8 +55,9 @@ class Archive:
         return sum(self.weights.get(term, 0) for term in by_hand.clean_terms(text, self.stop_words))
 
     def cases(self, analysis):
-        by_case = defaultdict(list)
-        for row in sorted(self.results[analysis].collect()):
+        by_case, rows = defaultdict(list), self.results[analysis].collect()
+        assert_shape(analysis, self.results[analysis], rows)
+        for row in sorted(rows):
             by_case[row[0]].append(row)
         return by_case
 
@@ -113,6 +120,76 @@ def test_worst_errors(archive):
     assert_explains(archive, explanations.explain_worst_errors, [i for (i,) in chosen])
 
 
+def assert_fits_plain_scores(text, rows, probabilities):
+    """`rows` are the surrogate for the likeliest class of `text`, whose index is returned."""
+    features, pieces = by_hand.features(text), by_hand.pieces(text)
+    masks = Sampling().masks(rows[0][0], len(features))
+    distinct, repeats = np.unique(masks, axis=0, return_inverse=True)
+    is_kept = [dict(zip(features, mask.tolist())) for mask in distinct]
+    scored = [probabilities([p if kept.get(p, True) else " " for p in pieces]) for kept in is_kept]
+    scored = np.array(scored)[repeats]
+    winner = np.argmax(scored[0] >= scored[0].max() - 1e-10)
+    fit = by_hand.ridge_on(masks, scored[:, winner])
+    coefficients, intercept, loss = fit([features.index(row.feature) for row in rows])
+    assert [row.rank for row in rows] == list(range(1, min(6, len(features)) + 1))
+    assert [row.feature_weight for row in rows] == pytest.approx(coefficients, abs=1e-8)
+    assert rows[0].label_prob == pytest.approx(scored[0, winner])
+    assert rows[0].model_intercept == pytest.approx(intercept)
+    assert loss <= fit(by_hand.choose_one_by_one(fit, len(features), 6))[2] + 1e-9
+    return winner
+
+
+def some_cases(archive, analysis):
+    """Every requested text must be explained. A few are returned, to score all their variants."""
+    cases = archive.cases(analysis)
+    assert cases.keys() == archive.requested.keys()
+    by_length = sorted(cases, key=lambda tweet_id: len(archive.requested[tweet_id]))
+    return [(archive.requested[tweet_id], cases[tweet_id]) for tweet_id in by_length[:12:3]]
+
+
+def test_a_saved_model_of_many_authors(spark, archive):
+    training = inputs.split_tweets(spark, archive.data_dir).where("is_train").collect()
+    activity = Counter(row.handle for row in training)
+    authors = [None, *sorted(activity, key=lambda handle: (-activity[handle], handle))[:10]]
+    counts = defaultdict(lambda: np.ones(len(authors)))
+    for row in training:
+        for term in by_hand.clean_terms(row.text, archive.stop_words):
+            counts[term][authors.index(row.handle) if row.handle in authors else 0] += 1
+    masses = sum(counts.values())
+    scores = {term: np.log(by_class / masses) for term, by_class in counts.items()}
+
+    def posteriors(pieces):
+        terms = by_hand.clean_terms("".join(pieces), archive.stop_words)
+        score = sum((scores.get(term, 0) for term in terms), np.zeros(len(authors)))
+        return np.exp(score - np.logaddexp.reduce(score))
+
+    for text, rows in some_cases(archive, explanations.explain_leading_authors):
+        winner = assert_fits_plain_scores(text, rows, posteriors)
+        assert (rows[0].predict_class, rows[0].predict_author) == (winner, authors[winner])
+
+
+def test_the_mean_of_two_models(spark, archive):
+    def clean(text):
+        return by_hand.clean_terms(text, archive.stop_words)
+
+    def bigrams(text):
+        return ["_".join(pair) for pair in pairwise(t.lower() for t in by_hand.full_tokens(text))]
+
+    training = inputs.split_tweets(spark, archive.data_dir).where("is_train").collect()
+    models = {
+        prepare: by_hand.bayes_weights((prepare(row.text), row.label) for row in training)
+        for prepare in (clean, bigrams)
+    }
+
+    def probabilities(pieces):
+        margins = [sum(w.get(t, 0) for t in read("".join(pieces))) for read, w in models.items()]
+        p_true = by_hand.logistic(margins).mean()
+        return 1 - p_true, p_true
+
+    for text, rows in some_cases(archive, explanations.explain_any_scorer):
+        assert rows[0].label == assert_fits_plain_scores(text, rows, probabilities)
+
+
 def test_short_texts_are_explained_exactly(archive):
     texts = dict(archive.sql("SELECT DISTINCT text_id, text FROM new_texts"))
     cases = archive.cases(explanations.explain_short_texts)
@@ -222,7 +299,8 @@ def test_word_models_are_fitted_and_explained_alike_in_every_run(
     for name in ("lasso", "boosted_trees", "svm"):
         assert_fits_its_variants(sample_models[name], texts, across[across.model == name])
 
-    trees, test = sample_models["boosted_trees"], sample_features.test_documents()
+    trees, tweets = sample_models["boosted_trees"], inputs.split_tweets(spark, sample_dir)
+    test = tweets.join(sample_features.test_vectors, "tweet_id", "semi")
     first = [i for (i,) in rows_of(trees.predict(test).where("label = predict_label"), "tweet_id")]
     assert_fits_its_variants(trees, test.where(test.tweet_id.isin(first[:4])), correct)
 
@@ -235,6 +313,44 @@ def test_a_model_of_word_pairs_is_explained_from_whole_texts(spark, textbook):
         reports.removal_effects(model, textbook.unseen, "id")
 
 
+@pytest.mark.side_by_side
+def test_a_planted_scorer_is_recovered_from_a_long_text_without_spaces(spark):
+    def planted(texts):
+        has = {word: F.col("text").contains(word).cast("int") for word in ("w7x", "w500x")}
+        return texts.withColumn("p_true", 0.3 + 0.6 * has["w7x"] - 0.2 * has["w500x"])
+
+    text = ",".join(f"w{i}x" for i in range(1_000))
+    texts = spark.createDataFrame([(1, text)], "id long, text string")
+    first, second = sorted(explainer.explain(planted, texts, "id", n_features=2).collect())
+    assert (first.feature, second.feature, first.label) == ("w7x", "w500x", True)
+    found = first.feature_weight, second.feature_weight, first.model_intercept, first.label_prob
+    assert found == pytest.approx((0.6, -0.2, 0.3, 0.7), abs=0.005)
+
+
+def test_the_variants_of_a_long_stretch_come_as_bounded_batches_of_rows():
+    words = [f"w{i}" for i in range(2_000)]
+    case = {"case_id": 1, "features": words, "stretches": [by_hand.pieces(",".join(words))]}
+    variants = Variants(case, Sampling())
+    batches = [batch for share in range(2) for batch in variants.fragments(share, 2)]
+    assert sorted(n for batch in batches for n in batch["fragment"]) == list(range(5_000))
+    assert max(sum(map(len, batch["text"])) for batch in batches) < 8 << 20
+
+
+@pytest.mark.side_by_side
+def test_an_mllib_pipeline_is_explained_by_class_index(textbook):
+    stages = [
+        RegexTokenizer(inputCol="text", outputCol="words"),
+        CountVectorizer(inputCol="words", outputCol="features"),
+        classification.NaiveBayes(),
+    ]
+    pipeline = Pipeline(stages=stages).fit(textbook.training.selectExpr("text", "int(label) label"))
+    rows = explainer.explain(pipeline.transform, textbook.unseen, "id").collect()
+    assert (rows[0].label, rows[0].label_prob) == (1, pytest.approx(0.597131, abs=1e-6))
+    assert [row.feature for row in rows if row.supports] == ["Chinese"]
+    with pytest.raises(ValueError, match="p_true or probability"):
+        explainer.explain(lambda texts: texts, textbook.unseen, "id")
+
+
 @pytest.mark.side_by_side
 def test_textbook_explanation(textbook):
     model = NaiveBayes.fit(textbook.training, Preparation.raw())
