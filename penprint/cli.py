@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from penprint.jobs import attribution, training
 from penprint.jobs.archive import Archive
-from penprint.jobs.ingest import load_exports
+from penprint.jobs.ingest import load_all_columns, load_exports
 from penprint.plans.catalog import ANALYSES
 from penprint.session import start_session
 from penprint.sources.store import write_table
 from penprint.sources.tables import default_stop_list, read_parquet, spread, stop_list
+from penprint.sources.workspace import SHARED_FOLDER_SETTING
 from penprint.streaming.ingest import load_arriving_exports
 
 _ARGUMENTS = {
@@ -51,6 +52,11 @@ def load(spark: SparkSession, exports: str, output: str) -> DataFrame:
     return load_exports(spark, exports, output)
 
 
+def convert(spark: SparkSession, exports: str, output: str) -> DataFrame:
+    """Turn CSV files of any layout into one table with all their columns, in inferred types."""
+    return load_all_columns(spark, exports, output)[0]
+
+
 def watch(spark: SparkSession, exports: str, output: str, interval: str | None = None) -> DataFrame:
     """Load the CSV exports that have arrived since the last time."""
     return load_arriving_exports(spark, exports, output, interval=interval)
@@ -93,9 +99,10 @@ def explain(spark: SparkSession, model: str, texts: str, key: str, output: str)
 def _parser() -> argparse.ArgumentParser:
     """A command's arguments are its function's parameters; those with a default are options."""
     parser = argparse.ArgumentParser(prog="penprint", description=__doc__)
+    parser.add_argument("--work-dir", help="a folder for intermediate results, shared by executors")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="Show the named analyses.").set_defaults(job=None)
-    for job in (run, load, watch, merge, classify, compare, score, explain):
+    for job in (run, load, convert, watch, merge, classify, compare, score, explain):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
@@ -111,7 +118,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(parser.parse_args(argv))
     if "analysis" in arguments and arguments["analysis"] not in ANALYSES:
         parser.error(f"unknown analysis {arguments['analysis']!r}; see the list command")
+    work_dir = arguments.pop("work_dir")
     if job := arguments.pop("job"):
-        job(SparkSession.getActiveSession() or start_session(), **arguments).show()
+        settings = {SHARED_FOLDER_SETTING: work_dir} if work_dir else {}
+        job(SparkSession.getActiveSession() or start_session(None, settings), **arguments).show()
     else:
         print("\n".join(f"{name:30}{analysis.__doc__}" for name, analysis in ANALYSES.items()))

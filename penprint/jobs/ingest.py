@@ -6,7 +6,7 @@ from penprint.operators.corpus import clean_tweets, number_records
 from penprint.session import run_together
 from penprint.sources import exports
 from penprint.sources.store import write_table
-from penprint.sources.workspace import new_folder
+from penprint.sources.workspace import scratch_tables
 
 
 def load_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
@@ -14,14 +14,30 @@ def load_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
 
     No record is dropped: what cannot be read becomes null and is listed among the problems.
     """
-    records = exports.read_records(spark, input_dir)
-    parsed = write_table(exports.parse(records), new_folder(spark, "parsed-exports"))
 
-    def write_clean_tweets() -> DataFrame:
+    def write_clean_tweets(parsed: DataFrame) -> DataFrame:
         clean = clean_tweets(number_records(exports.tweets_in(parsed)), ["tweet_num"])
         return write_table(clean, f"{output_dir}/clean_tweets")
 
-    def write_problems() -> DataFrame:
-        return write_table(exports.problems_in(parsed), f"{output_dir}/problems")
+    with scratch_tables(spark, "parsed-exports") as store:
+        parsed = store(exports.parse(exports.read_records(spark, input_dir)))
+        tweets, _ = run_together(
+            spark,
+            lambda: write_clean_tweets(parsed),
+            lambda: write_table(exports.problems_in(parsed), f"{output_dir}/problems"),
+        )
+    return tweets
+
+
+def load_all_columns(
+    spark: SparkSession, input_dir: str, output_dir: str
+) -> tuple[DataFrame, list[exports.ExportColumn]]:
+    """Write `records`, with every column of any export in the type that all its values fit.
 
-    return run_together(spark, write_clean_tweets, write_problems)[0]
+    Returns the table and its columns, which are also stored among the table's properties.
+    """
+    records = exports.read_records(spark, input_dir)
+    columns = exports.infer_columns(records)
+    properties = {"columns": [column._asdict() for column in columns]}
+    typed = exports.with_all_columns(records, columns)
+    return write_table(typed, f"{output_dir}/records", properties), columns

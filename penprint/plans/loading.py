@@ -1,15 +1,18 @@
 """Getting tweets in: CSV exports, and updates from the live feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from penprint.jobs.archive import Archive
-from penprint.jobs.ingest import load_exports
+from penprint.jobs.ingest import load_all_columns, load_exports
 from penprint.plans import inputs
 from penprint.sources import exports
 from penprint.sources.store import write_table
 from penprint.sources.tables import read_table
 from penprint.sources.workspace import new_folder
 
+_CELL_TYPES = ("boolean", "bigint", "double", "string")
+
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_records(spark, inputs.export_folder(spark, data_dir))
@@ -29,7 +32,7 @@ def read_tweets_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written list of the exports' missing columns, ragged records and unreadable values."""
     problems = exports.problems_in(exports.parse(_records(spark, data_dir)))
-    return write_table(problems, new_folder(spark, "problems"))
+    return write_table(problems, new_folder(spark, "problems")).drop("file_name")
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,26 @@ def load_clean_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_exports(spark, inputs.export_folder(spark, data_dir), new_folder(spark, "load"))
 
 
+def load_csv_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the written table that keeps every column of the exports, each in its type."""
+    folder = inputs.export_folder(spark, data_dir)
+    table, columns = load_all_columns(spark, folder, new_folder(spark, "all-columns"))
+
+    def cell(header: str, data_type: str, value: Column | None) -> Column:
+        typed = [
+            F.lit(value if kind == data_type else None).cast(kind).alias(f"as_{kind}")
+            for kind in _CELL_TYPES
+        ]
+        described = F.lit(header).alias("column_name"), F.lit(data_type).alias("data_type")
+        return F.struct(*described, *typed)
+
+    plain = table.toDF(*exports.PLACE, *(f"value_{i}" for i in range(len(columns))))
+    values = zip(columns, plain.drop(*exports.PLACE).dtypes)
+    cells = [cell(column.header, kind, F.col(name)) for column, (name, kind) in values]
+    listed = F.array(*cells) if cells else F.array_repeat(cell("", "", None), 0)
+    return plain.select("file_id", "record_num", F.inline(listed))
+
+
 def merge_feed_into_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored archive after it has taken over the feed's new and corrected tweets."""
     archive = _stored_archive(spark, data_dir)

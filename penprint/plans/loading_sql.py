@@ -91,3 +91,14 @@ REFRESHED_AUTHOR_MATRIX = f"""
 SELECT author, term, fresh.n, coalesce(stale.n, 0) AS n_before
 FROM ({clean_cells(f"({MERGED_TWEETS}) WHERE handle IS NOT NULL", "handle AS author")}) fresh
 LEFT JOIN ({AUTHOR_MATRIX}) stale USING (author, term)"""
+
+EXPORTED_CELLS = f"""
+SELECT file_id, record_num, column_name, data_type,
+       try_cast(if(data_type = 'boolean', value, NULL) AS BOOLEAN) AS as_boolean,
+       try_cast(if(data_type = 'bigint', value, NULL) AS BIGINT) AS as_bigint,
+       try_cast(if(data_type = 'double', value, NULL) AS DOUBLE) AS as_double,
+       if(data_type = 'string', value, NULL) AS as_string
+FROM (SELECT *, {_present("fields[list_position(header, column_name)]")} AS value,
+             CASE inferred_type WHEN 'boolean' THEN 'boolean' WHEN 'integer' THEN 'bigint'
+                 WHEN 'number' THEN 'double' ELSE 'string' END AS data_type
+      FROM {_RECORDS}, ({EXPORT_COLUMN_TYPES}) WHERE record_num > 0)"""

@@ -7,14 +7,16 @@ and fields are cut out by regular expressions in the JVM.
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penprint.functions.arrays import literal_array
+from penprint.operators.corpus import RECORDS_PER_BLOCK
 from penprint.operators.numbering import running_total_in_groups
 from penprint.sources import files
 from penprint.sources.workspace import materialize
@@ -32,6 +34,8 @@ EXPORT_SCHEMA = {
     "favorite_count": "long",
     "source_url": "string",
 }
+# Where a record is. Its key is the file's name and its number; not every name holds a file_id.
+PLACE = ["file_id", "file_name", "record_num"]
 MISSING_VALUES = ("", "NA")
 FILE_PATTERN = "*.csv"
 WHOLE_FILE_BYTES = 64 << 20
@@ -46,6 +50,15 @@ _SPELLINGS = {
     "long": r"^[+-]?\d+\z",
     "double": r"^[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z",
 }
+_INFERRED_TYPES = {"boolean": "boolean", "integer": "long", "number": "double"}
+
+
+class ExportColumn(NamedTuple):
+    """A `header` name, with the `name` and type (`kind`) of its column in a table."""
+
+    header: str
+    name: str
+    kind: str
 
 
 def unpack_exports(exports: DataFrame, folder: str) -> None:
@@ -68,32 +81,41 @@ def unpack_exports(exports: DataFrame, folder: str) -> None:
 
 
 def read_records(
-    spark: SparkSession,
-    folder: str,
-    file_names: Sequence[str] | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """One row per record of the folder's exports: file_id, file_name, record_num, header, fields.
 
     The header is record 0. file_id is the number that ends a file's name, as in export_17.csv,
-    or else a hash of the name. A file of up to `whole_file_bytes` is cut up where it is read,
-    without a shuffle; a larger one is shared among tasks.
+    or else null. A file of up to `whole_file_bytes` is cut up where it is read, without a
+    shuffle; a larger one is shared among tasks.
     """
+    may_hold_large = files.size_in_bytes(spark, folder) > whole_file_bytes
+    return _read(spark, [folder], [folder] if may_hold_large else [], whole_file_bytes)
+
+
+def read_files(
+    spark: SparkSession, sizes: Mapping[str, int], whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """`read_records` for some files, given by path and size. Their folder is not listed."""
+    large = [path for path, size in sizes.items() if size > whole_file_bytes]
+    return _read(spark, list(sizes), large, whole_file_bytes)
 
-    def scan(source: str, is_wanted: Column) -> DataFrame:
+
+def _read(
+    spark: SparkSession, paths: Sequence[str], large_paths: Sequence[str], whole_file_bytes: int
+) -> DataFrame:
+    def scan(source: str, some: Sequence[str]) -> DataFrame:
         reader = spark.read.format(source).options(pathGlobFilter=FILE_PATTERN, lineSep="\n")
-        rows = reader.load(files.escape_glob(folder)).select("*", "_metadata.*").where(is_wanted)
-        if file_names is None:
-            return rows
-        return rows.where(F.array_contains(literal_array(file_names, "string"), rows.file_name))
+        rows = reader.load([files.escape_glob(path) for path in some]).select("*", "_metadata.*")
+        # Spark reports the name as it is spelled in a URI, where a plus sign is no space.
+        return rows.withColumn("file_name", F.expr("url_decode(replace(file_name, '+', '%2B'))"))
 
     is_small = F.col("file_size") <= whole_file_bytes
-    records = _records_of_whole_files(scan("binaryFile", is_small))
-    if files.size_in_bytes(spark, folder) > whole_file_bytes:
-        records = records.unionByName(_records_of_lines(scan("text", ~is_small)))
-    number = F.regexp_extract("file_name", _FILE_NUMBER, 1).try_cast("long")
+    records = _records_of_whole_files(scan("binaryFile", paths).where(is_small))
+    if large_paths:
+        records = records.unionByName(_records_of_lines(scan("text", large_paths).where(~is_small)))
     return records.select(
-        F.coalesce(number, F.xxhash64("file_name")).alias("file_id"),
+        F.regexp_extract("file_name", _FILE_NUMBER, 1).try_cast("long").alias("file_id"),
         "file_name",
         F.col("record_num").cast("long"),
         "header",
@@ -126,10 +148,13 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
     record_num = (F.col("nth") - 1).alias("record_num")
     records = materialize(lines.groupBy("file_name", record_num).agg(record))
-    headers = records.where(F.col("record_num") == 0).select(
-        "file_name", _fields(F.col("record")).alias("header")
+    # Each block of a file's records gets its own copy of the header.
+    records = records.withColumn("block", F.floor(F.col("record_num") / RECORDS_PER_BLOCK))
+    headers = records.groupBy("file_name").agg(
+        _fields(F.expr("max(if(record_num = 0, record, NULL))")).alias("header"),
+        F.expr("explode(sequence(0, max(block))) AS block"),
     )
-    return records.join(headers, "file_name")
+    return records.join(headers, ["file_name", "block"]).drop("block")
 
 
 def _fields(record: Column) -> Column:
@@ -177,9 +202,7 @@ def parse(records: DataFrame) -> DataFrame:
         records.withColumns({name: F.expr(field.format(name)) for name in EXPORT_SCHEMA})
         .withColumns({name: F.expr(_present(name)) for name in EXPORT_SCHEMA})
         .selectExpr(
-            "file_id",
-            "file_name",
-            "record_num",
+            *PLACE,
             *[f"{_typed(name, kind)} AS {name}" for name, kind in EXPORT_SCHEMA.items()],
             f"array_compact(array({', '.join(_checks())})) AS problems",
         )
@@ -195,7 +218,7 @@ def tweets_in(parsed: DataFrame) -> DataFrame:
 def problems_in(parsed: DataFrame) -> DataFrame:
     """One row per missing column, record of the wrong length and unreadable value."""
     # The outer form keeps Spark from adding a size filter, which would parse a second time.
-    listed = parsed.select("file_id", "record_num", F.inline_outer("problems"))
+    listed = parsed.select(*PLACE, F.inline_outer("problems"))
     return listed.where("problem IS NOT NULL")
 
 
@@ -218,3 +241,31 @@ def infer_column_types(records: DataFrame) -> DataFrame:
         CASE n_values WHEN 0 THEN 'unknown' WHEN n_boolean THEN 'boolean'
             WHEN n_integer THEN 'integer' WHEN n_number THEN 'number' ELSE 'string' END"""
     return counts.withColumn("inferred_type", F.expr(narrowest))
+
+
+def infer_columns(records: DataFrame) -> list[ExportColumn]:
+    """One column per header name, in the narrowest type that all its values fit.
+
+    Spark tells columns apart regardless of case. A header name that is empty or taken in that
+    sense gets a number, as in `Text`, `text_2`.
+    """
+    inferred = infer_column_types(records).select("column_name", "inferred_type").collect()
+    columns, taken = [], {"", *PLACE}
+    for header, kind in sorted(inferred):
+        spellings = (f"{header}_{n}" if n > 1 else header for n in count(1))
+        name = next(name for name in spellings if name.casefold() not in taken)
+        taken.add(name.casefold())
+        columns.append(ExportColumn(header, name, _INFERRED_TYPES.get(kind, "string")))
+    return columns
+
+
+def with_all_columns(records: DataFrame, columns: Sequence[ExportColumn]) -> DataFrame:
+    """One row per record, with its place and a value for each of `columns`, or null."""
+
+    def value(column: ExportColumn) -> Column:
+        place = f"int(array_position(names, string(X'{column.header.encode().hex()}'))) - 1"
+        return F.expr(_present(f"get(fields, {place})")).try_cast(column.kind).alias(column.name)
+
+    names = F.expr(f"transform(header, name -> {_unquoted('name')})")
+    named = records.where("record_num > 0").withColumn("names", names)
+    return named.select(*PLACE, *map(value, columns))
