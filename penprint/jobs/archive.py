@@ -14,7 +14,7 @@ from penprint.operators.frequencies import term_counts
 from penprint.session import run_together
 from penprint.sources.store import Table
 from penprint.sources.tables import TWEET_COLUMNS, spread
-from penprint.sources.workspace import materialize
+from penprint.sources.workspace import cached
 
 _CELL = ["author", "term"]
 
@@ -22,9 +22,9 @@ _CELL = ["author", "term"]
 def add_to_counts(table: Table, changes: DataFrame, key: Sequence[str], version: int) -> None:
     """Add signed changes, one row per key, to a table of counts, exactly once per version."""
     if version > table.version:
-        changes = materialize(changes)
-        stored = table.read(matching=changes.select(*key))
-        table.upsert(revisions.add_counts(stored, changes, key), key, version)
+        with cached(changes):
+            stored = table.read(matching=changes.select(*key))
+            table.upsert(revisions.add_counts(stored, changes, key), key, version)
 
 
 def _by_author(tweets: DataFrame) -> DataFrame:

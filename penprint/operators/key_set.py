@@ -1,9 +1,11 @@
 """Picking a batch's keys out of a stored table without shuffling the table."""
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from penprint.functions.numeric import total
 from penprint.sources import files
@@ -13,6 +15,7 @@ BROADCAST_BYTES = 64 << 20
 SMALL_TABLE_BYTES = 64 << 20
 _SMALL_TABLE_FILES = 100
 _BYTES_PER_KEY = 32
+_KEY_RANGES = 32
 
 
 class KeySet:
@@ -23,12 +26,20 @@ class KeySet:
         self._keys = keys.toDF(*[f"_key_{name}" for name in keys.columns])
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows that have one of the keys. Files outside the keys' range are skipped."""
+        """The rows that have one of the keys. Files outside the keys' ranges are skipped."""
         if _is_small(rows):
             return self._join(rows, self._keys, "left_semi")
-        leading, extent = F.col(self._names[0]), self._extent
-        in_range = leading.between(extent.lowest, extent.highest) | leading.isNull()
-        return self._join(rows.where(in_range), self._sized_keys(), "left_semi")
+        return self._join(rows.where(self._is_in_range()), self._sized_keys(), "left_semi")
+
+    def _is_in_range(self) -> Column:
+        """Whole numbers get several ranges, so one old key does not drag in all later files."""
+        leading, key, ranges = F.col(self._names[0]), self._keys[0], [self._extent[:2]]
+        lowest, highest = ranges[0]
+        if isinstance(self._keys.schema[0].dataType, IntegralType) and lowest != highest:
+            share = (key - float(lowest)) / float(highest - lowest)
+            parts = self._keys.groupBy(F.floor(share * _KEY_RANGES))
+            ranges = [row[1:] for row in parts.agg(F.min(key), F.max(key)).collect()]
+        return reduce(or_, [leading.between(*ends) for ends in ranges], leading.isNull())
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""

@@ -17,7 +17,8 @@ def stream_load_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after the CSV exports have been picked up from a folder, batch by batch."""
     per_batch = batch_size(read_table(spark, data_dir, "tweet_files").count())
     inbox = inputs.export_folder(spark, data_dir)
-    return ingest.load_arriving_exports(spark, inbox, new_folder(spark, "live-load"), per_batch)
+    tweets = ingest.load_arriving_exports(spark, inbox, new_folder(spark, "live-load"), per_batch)
+    return tweets.drop("file_name")
 
 
 def stream_latest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:

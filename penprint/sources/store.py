@@ -3,12 +3,18 @@
 Every write goes to a new numbered subfolder and counts only once its manifest is there. Nothing
 is overwritten or deleted, so a job that stops midway leaves the table as it was. A table has one
 writer at a time.
+
+Every few appends or upserts are merged into one, and so are every few of those. A reader thus has
+only a logarithmic number of parts to combine, and rows that nobody changed are never rewritten.
 """
 
 import json
+import math
+import re
 import uuid
 from collections.abc import Mapping, Sequence
-from typing import Any, NamedTuple
+from itertools import takewhile
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +25,25 @@ from penprint.operators.ranking import first_per_group
 from penprint.sources import files
 
 MANIFEST = "_manifest.json"
-UPSERTS_BEFORE_REWRITE = 32
+PARTS_PER_MERGE = 8
+
+_FOLDER_NAME = re.compile(r"(?P<version>\d+)-(?P<extent>full|part|merge(\d+)from(\d+))-\w+$")
 
 
 class _Write(NamedTuple):
+    """A subfolder. At `level` 0 it holds one write; above, all those from version `first` on."""
+
     version: int
     is_full: bool
+    level: int
+    first: int
     folder: str
 
+    @classmethod
+    def at(cls, folder: str) -> Self:
+        version, extent, level, first = _FOLDER_NAME.search(folder).groups()
+        return cls(int(version), extent == "full", int(level or 0), int(first or version), folder)
+
 
 class Table:
     """A table at `path`: its last full write, plus the rows appended or upserted since.
@@ -38,6 +55,8 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # As the only writer, an object that has written need not list the folder again.
+        self._known_writes: list[_Write] | None = None
 
     @property
     def version(self) -> int:
@@ -54,9 +73,10 @@ class Table:
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows now or as of `version`; with `matching`, only those that have its keys."""
-        writes = self._current(version)
+        return self._combine(self._current(version), None if matching is None else KeySet(matching))
+
+    def _combine(self, writes: Sequence[_Write], wanted: KeySet | None = None) -> DataFrame:
         manifest = self._manifest(writes[-1])
-        wanted = None if matching is None else KeySet(matching)
 
         def load(some: Sequence[_Write]) -> DataFrame:
             rows = self._load(some, manifest).withColumn("_file", F.col("_metadata.file_path"))
@@ -77,7 +97,7 @@ class Table:
     def changes(self, version: int) -> DataFrame:
         """The rows that one append or upsert wrote."""
         for write in self._writes():
-            if write.version == version and not write.is_full:
+            if write.version == version and not (write.is_full or write.level):
                 return self._load([write], self._manifest(write))
         raise ValueError(f"version {version} of {self.path} is not an append or an upsert")
 
@@ -93,19 +113,20 @@ class Table:
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add rows."""
-        if (version := self._unwritten(version)) is not None:
-            self._write(rows, version, "part", ())
+        self.upsert(rows, (), version)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], version: int | None = None) -> None:
-        """Add rows, one per key, that supersede the stored rows with the same key.
-
-        Now and then the table is written in full and in key order, so that readers have few parts
-        to combine and can skip most files.
-        """
+        """Add rows, one per key, that supersede the stored rows with the same key."""
         if (version := self._unwritten(version)) is not None:
             self._write(rows, version, "part", key)
-            if len(self._current()) > UPSERTS_BEFORE_REWRITE:
-                self._write(self.read().orderBy(*key), version, "full", key, self.properties())
+            while len(parts := self._newest_of_one_level()) >= PARTS_PER_MERGE:
+                # In key order, readers can skip most files.
+                merged = self._combine(parts).orderBy(*key) if key else self._combine(parts)
+                self._write(merged, version, f"merge{parts[0].level + 1}from{parts[0].first}", key)
+
+    def _newest_of_one_level(self) -> list[_Write]:
+        parts = [write for write in self._current() if not write.is_full]
+        return sorted(takewhile(lambda write: write.level == parts[-1].level, reversed(parts)))
 
     def _unwritten(self, version: int | None) -> int | None:
         latest = self.version
@@ -124,21 +145,26 @@ class Table:
         folder = f"{self.path}/{version:012d}-{extent}-{uuid.uuid4().hex}"
         rows.write.parquet(folder)
         manifest = {"schema": rows.schema.jsonValue(), "key": key, "properties": properties or {}}
+        earlier, self._known_writes = self._writes(), None
         files.publish_text(self.spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
+        self._known_writes = sorted([*earlier, _Write.at(folder)])
 
     def _writes(self) -> list[_Write]:
-        writes = []
-        for manifest in files.find(self.spark, self.path, f"[0-9]*-*-*/{MANIFEST}"):
-            folder = manifest.rpartition("/")[0]
-            version, extent, _ = folder.rpartition("/")[2].split("-")
-            writes.append(_Write(int(version), extent == "full", folder))
-        return sorted(writes)
+        if self._known_writes is not None:
+            return self._known_writes
+        manifests = files.find(self.spark, self.path, f"[0-9]*-*-*/{MANIFEST}")
+        return sorted(_Write.at(manifest.rpartition("/")[0]) for manifest in manifests)
 
     def _current(self, version: int | None = None) -> list[_Write]:
-        writes = [write for write in self._writes() if version is None or write.version <= version]
-        if not writes:
+        """The fewest writes that make up a version, oldest first."""
+        needed, last = [], math.inf if version is None else version
+        for write in reversed(self._writes()):
+            if write.version <= last:
+                needed.append(write)
+                last = -1 if write.is_full else write.first - 1
+        if not needed:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return writes[max((i for i, write in enumerate(writes) if write.is_full), default=0) :]
+        return needed[::-1]
 
     def _manifest(self, write: _Write) -> dict[str, Any]:
         return json.loads(files.read_text(self.spark, f"{write.folder}/{MANIFEST}"))

@@ -1,18 +1,29 @@
 """What the streaming jobs share: their sources, their way of running, and duplicate removal."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from penprint.session import overriding
 from penprint.sources import files
 from penprint.sources.store import Table
 from penprint.sources.tables import SCHEMAS, read_table
+from penprint.sources.workspace import cached
 
 FILES_PER_BATCH = 10_000
 REPLAY_BATCHES = 3
 _ROWS_PER_REPLAYED_FILE = (5_000, 1_000_000)
+# Rows count however late they come, so state only grows. It is kept on disk, not in the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def batch_size(n_files: int, n_batches: int = REPLAY_BATCHES) -> int:
@@ -55,7 +66,8 @@ def run_batches(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{output_dir}/progress").start()
+    with overriding(stream.sparkSession, STATE_SETTINGS):
+        query = writer.option("checkpointLocation", f"{output_dir}/progress").start()
     try:
         query.awaitTermination()
     finally:
@@ -69,29 +81,34 @@ def run_stateful_batches(
     write: Callable[[DataFrame, int], None],
     interval: str | None = None,
 ) -> DataFrame:
-    """`run_batches` for a stream with an aggregation that ends in `table`, which is returned.
+    """`run_batches` for a stream with state that ends in `table`, which is returned.
 
-    Spark saves a batch's state only by computing the batch. One that comes again after it has
-    been written is therefore computed and thrown away.
+    Spark saves a batch's state only by computing all of the batch. That is therefore done first,
+    once, and also for a batch that comes again after it has been written.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.version:
-            write(batch, batch_id)
-        else:
-            batch.write.format("noop").mode("append").save()
+        with cached(batch):
+            batch.count()
+            if batch_id > table.version:
+                write(batch, batch_id)
 
     run_batches(stream, output_dir, handle, interval)
     return table.read()
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch where it first occurs, however late its copies come.
+def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per `key`, in the batch where it first occurs, however late its copies come.
 
-    Unlike dropDuplicates on a stream, an aggregation merges copies before the shuffle, so a flood
-    of one row cannot swamp a task. Within a batch, and in its repeats, the current time is fixed.
+    The state holds a 16-byte digest per key and nothing else. Tasks thin out their own copies
+    before the shuffle, so a flood of one row cannot swamp the task that keeps its state.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    seen = stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch["_digest"].dictionary_encode().indices
+            yield batch.take(np.unique(numbers, return_index=True)[1])
+
+    digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*key)), 256)), 1, 16)
+    keyed = stream.withColumn("_digest", digest)
+    return keyed.mapInArrow(thin_out, keyed.schema).dropDuplicates(["_digest"]).drop("_digest")

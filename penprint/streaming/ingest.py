@@ -6,14 +6,14 @@ from penprint.operators.corpus import clean_tweets
 from penprint.session import run_together
 from penprint.sources import exports
 from penprint.sources.store import Table
-from penprint.sources.workspace import materialize
+from penprint.sources.workspace import cached
 from penprint.streaming.batches import FILES_PER_BATCH, run_batches
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _clean(parsed: DataFrame) -> DataFrame:
-    return clean_tweets(exports.tweets_in(parsed), ["file_id", "record_num", "tweet_id"])
+    return clean_tweets(exports.tweets_in(parsed), [*exports.PLACE, "tweet_id"])
 
 
 def load_arriving_exports(
@@ -25,29 +25,28 @@ def load_arriving_exports(
 ) -> DataFrame:
     """Append each new export in `inbox` to `clean_tweets` and `problems`; return the former.
 
-    The stream carries only the names of new files, at most `files_per_batch` at a time. They are
-    read like any folder of exports, so a very large one is shared among tasks.
+    The stream carries only the paths and sizes of new files, at most `files_per_batch` at a time.
+    Just those files are read, and a very large one is shared among tasks.
     """
     tweets = Table(spark, f"{output_dir}/clean_tweets")
     problems = Table(spark, f"{output_dir}/problems")
 
-    def read(file_names: list[str]) -> DataFrame:
-        return exports.parse(exports.read_records(spark, inbox, file_names))
-
     def load(arrivals: DataFrame, batch_id: int) -> None:
-        parsed = materialize(read([row.file_name for row in arrivals.collect()]))
-        run_together(
-            spark,
-            lambda: tweets.append(_clean(parsed), batch_id),
-            lambda: problems.append(exports.problems_in(parsed), batch_id),
-        )
+        with cached(exports.parse(exports.read_files(spark, dict(arrivals.collect())))) as parsed:
+            run_together(
+                spark,
+                lambda: tweets.append(_clean(parsed), batch_id),
+                lambda: problems.append(exports.problems_in(parsed), batch_id),
+            )
 
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(pathGlobFilter=exports.FILE_PATTERN, maxFilesPerTrigger=files_per_batch)
         .load(inbox)
-        .select("_metadata.file_name")
+        .select("path", "length")
     )
     run_batches(arrivals, output_dir, load, interval)
-    return tweets.read() if tweets.exists() else _clean(read([]))
+    if not tweets.exists():
+        return _clean(exports.parse(exports.read_files(spark, {})))
+    return tweets.read()

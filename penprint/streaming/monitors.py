@@ -1,7 +1,7 @@
 """Watching a stream of tweets: keyword alerts, author scores and each day's leading terms.
 
 Rows count however late they come, so the state of these jobs has no watermark and only grows.
-On a long stream, keep it in Spark's RocksDB state store.
+It holds digests and counts, never texts, and lives in RocksDB.
 """
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from penprint.functions.preparation import Preparation
 from penprint.functions.times import posting_date
 from penprint.models.saved import load_model
-from penprint.operators.concordance import find_keywords
+from penprint.operators.concordance import Watchlist
 from penprint.operators.frequencies import by_frequency, term_counts
 from penprint.operators.ranking import top_per_group
 from penprint.sources.store import Table
-from penprint.sources.workspace import materialize
 from penprint.streaming.batches import first_sightings, run_stateful_batches
 
 
@@ -23,9 +22,17 @@ def report_keywords(
 ) -> DataFrame:
     """Append each use of a (pattern_id, keyword) to `keyword_contexts`, once."""
     hits = Table(feed.sparkSession, f"{output_dir}/keyword_contexts")
-    found = find_keywords(feed.select("tweet_id", "text").dropna(), watchlist)
-    new = first_sightings(found.select("pattern_id", "tweet_id", "pos", "pre", "hit", "post"))
-    return run_stateful_batches(new, output_dir, hits, hits.append, interval)
+    keywords = Watchlist(watchlist)
+
+    def report(texts: DataFrame, batch_id: int) -> None:
+        found = keywords.find(texts).select("pattern_id", "tweet_id", "pos", "pre", "hit", "post")
+        if hits.exists():
+            # A corrected text repeats those hits of its earlier versions that it did not change.
+            found = found.subtract(hits.read(matching=texts.select("tweet_id").distinct()))
+        hits.append(found.distinct(), batch_id)
+
+    texts = first_sightings(feed.select("tweet_id", "text").dropna(), ["tweet_id", "text"])
+    return run_stateful_batches(texts, output_dir, hits, report, interval)
 
 
 def score_feed(
@@ -38,12 +45,13 @@ def score_feed(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         is_correct = (F.col("predict_label") == F.col("actual_label")).alias("is_correct")
-        verdicts = model.predict(materialize(batch)).select(
+        verdicts = model.predict(batch).select(
             "delivery_id", "tweet_id", "predict_label", "p_true", "actual_label", is_correct
         )
         scores.append(verdicts, batch_id)
 
-    deliveries = first_sightings(feed.select("delivery_id", "tweet_id", actual, "text"))
+    deliveries = feed.select("delivery_id", "tweet_id", actual, "text")
+    deliveries = first_sightings(deliveries, ["delivery_id"])
     return run_stateful_batches(deliveries, output_dir, scores, score, interval)
 
 
@@ -57,16 +65,17 @@ def track_daily_terms(
     """Keep `daily_terms`, the `k` most frequent terms of each posting date, current.
 
     Counts only rise, so a term can enter a day's ranking only in a batch that changes its count.
-    The new ranking is therefore found among the old one and the changed counts.
+    The new ranking is therefore found among the old one and the changed counts, and only the dates
+    that a batch touches are read and written.
     """
     ranking = Table(tweets.sparkSession, f"{output_dir}/daily_terms")
 
     def rerank(counts: DataFrame, batch_id: int) -> None:
         if ranking.exists():
-            both = counts.unionByName(ranking.read().drop("rank"))
-            counts = both.groupBy("date", "term").agg(F.max("n").alias("n"))
+            leaders = ranking.read(matching=counts.select("date").distinct()).drop("rank")
+            counts = counts.unionByName(leaders).groupBy("date", "term").agg(F.max("n").alias("n"))
         top = top_per_group(counts, ["date"], by_frequency(), k)
-        ranking.replace(top.select("date", "rank", "term", "n"), version=batch_id)
+        ranking.upsert(top.select("date", "rank", "term", "n"), ["date", "rank"], batch_id)
 
     dated = tweets.select(posting_date("time").alias("date"), "text").dropna()
     running_counts = term_counts(dated, preparation, ["date"])

@@ -70,7 +70,8 @@ def test_classifying_exports(spark, awkward_dir, new_run):
         "problems": loading_sql.EXPORT_PROBLEMS,
     }
     for name, statement in expected.items():
-        assert_matches_sql(Table(spark, f"{run.output}/{name}").read(), statement, awkward_dir)
+        table = Table(spark, f"{run.output}/{name}").read()
+        assert_matches_sql(table.drop("file_name"), statement, awkward_dir)
     accuracy = Table(spark, f"{run.output}/accuracy").read().select("accuracy")
     statement = f"SELECT DISTINCT accuracy FROM ({bayes_sql.EXPORT_PREDICTIONS})"
     assert_matches_sql(accuracy, statement, awkward_dir)
@@ -98,7 +99,7 @@ def test_loading_arriving_exports(spark, awkward_dir, new_run):
     run, inbox = new_run(), inputs.export_folder(spark, awkward_dir)
     job = partial(ingest.load_arriving_exports, spark, inbox, files_per_batch=4)
     assert_matches_sql(run.resumed(job, "problems", 1), live_sql.LOADED_EXPORTS, awkward_dir)
-    problems = Table(spark, f"{run.output}/problems").read()
+    problems = Table(spark, f"{run.output}/problems").read().drop("file_name")
     assert_matches_sql(problems, loading_sql.EXPORT_PROBLEMS, awkward_dir)
 
 

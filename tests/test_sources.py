@@ -8,9 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from penprint.operators import key_set
+from penprint.functions.preparation import Preparation
+from penprint.jobs.ingest import load_all_columns, load_exports
+from penprint.operators import corpus, key_set
 from penprint.sources import exports, store, tables, workspace
 from penprint.sources.store import Table
+from penprint.streaming.ingest import load_arriving_exports
 from tests.archives import AWKWARD_FILES, AWKWARD_TEXTS
 from tests.compare import rows_of
 
@@ -39,7 +42,8 @@ def test_texts_come_back_from_csv_unchanged(spark, tmp_path, line_end):
     assert rows_of(tweets, "record_num", "tweet_id", "text") == expected
 
 
-def test_a_file_shared_among_tasks_reads_like_a_whole_one(spark, tmp_path, configure):
+def test_a_file_shared_among_tasks_reads_like_a_whole_one(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(exports, "RECORDS_PER_BLOCK", 64)
     texts = [f'line {i}\n\n"quoted"\r\n{"," * (i % 7)}\n' for i in range(400)]
     folder = write_exports(tmp_path, AWKWARD_FILES | {30: as_csv(texts, "\r\n")})
     whole = rows_of(exports.read_records(spark, folder))
@@ -55,11 +59,55 @@ def test_broken_quoting_does_not_stop_the_reader(spark, tmp_path):
     assert rows_of(exports.problems_in(parsed))
 
 
-def test_files_without_a_number_get_distinct_ids(spark, tmp_path):
-    for name in ("a.csv", "b c.csv", "notes.txt"):
-        (tmp_path / name).write_text("id\n1\n")
-    ids = rows_of(exports.tweets_in(parsed_exports(spark, str(tmp_path))), "file_id")
-    assert len(ids) == len(set(ids)) == 2
+def test_files_of_any_name_keep_their_records_apart_and_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus, "RECORDS_PER_BLOCK", 2)
+    names = ["ann_1.csv", "bo_1.csv", "al_2.csv", "al_10.csv", "b [c]+%20.csv"]
+    names += ["tweets-2016-01.csv", "tweets-2016-02.csv", "tweets-2016-10.csv"]
+    (inbox := tmp_path / "inbox").mkdir()
+    for name in [*names, "notes.txt"]:
+        (inbox / name).write_text("handle,text\n" + "".join(f"{name},{i}\n" for i in range(1, 6)))
+    places = [(name, i) for name in names for i in range(1, 6)]
+
+    loaded = load_exports(spark, str(inbox), f"{tmp_path}/loaded")
+    numbered = [(n, name, str(i)) for n, (name, i) in enumerate(places, start=1)]
+    assert rows_of(loaded, "tweet_num", "author", "text") == numbered
+    streamed = load_arriving_exports(spark, str(inbox), f"{tmp_path}/streamed", files_per_batch=5)
+    assert rows_of(streamed, "file_name", "record_num") == sorted(places)
+    for output in ("loaded", "streamed"):
+        problems = Table(spark, f"{tmp_path}/{output}/problems").read().where("column_name = 'id'")
+        assert rows_of(problems, "file_name") == [(name,) for name in sorted(names)]
+
+
+def test_only_the_named_files_are_read(spark, tmp_path):
+    write_exports(tmp_path, {1: "id\n1", 2: "id\n2\n3", 3: "id\n4"})
+    sizes = {f"{tmp_path}/export_1.csv": 4, f"{tmp_path}/export_2.csv": 6}
+    records = exports.read_files(spark, sizes, whole_file_bytes=5)
+    assert not any("export_3" in path for path in records.inputFiles())
+    assert rows_of(exports.tweets_in(exports.parse(records)), "tweet_id") == [(1,), (2,), (3,)]
+
+
+def test_every_column_is_loaded_in_its_inferred_type(spark, tmp_path):
+    contents = {
+        1: 'n,x,Flag,a.b,record_num\n+5,1e999,TRUE,7,NA\n-0,2,false,"1.2K",,surplus\n',
+        2: 'flag,x,\n" a ""b""",0.5,1\nshort',
+    }
+    table, columns = load_all_columns(spark, write_exports(tmp_path, contents), f"{tmp_path}/out")
+    assert ",".join(column.header for column in columns) == ",Flag,a.b,flag,n,record_num,x"
+    assert dict(table.dtypes[3:]) == {
+        "_2": "bigint",
+        "Flag": "boolean",
+        "a.b": "string",
+        "flag_2": "string",
+        "n": "bigint",
+        "record_num_2": "string",
+        "x": "double",
+    }
+    assert rows_of(table.drop("file_name")) == [
+        (1, 1, None, True, "7", None, 5, None, float("inf")),
+        (1, 2, None, False, "1.2K", None, 0, None, 2.0),
+        (2, 1, 1, None, None, ' a "b"', None, None, 0.5),
+        (2, 2, None, None, None, "short", None, None, None),
+    ]
 
 
 def pairs(spark, *rows):
@@ -93,16 +141,26 @@ def test_a_version_is_written_only_once(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 0), ("b", 1)]
 
 
-def test_a_rewrite_keeps_rows_changes_and_properties(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "UPSERTS_BEFORE_REWRITE", 2)
-    table = Table(spark, str(tmp_path))
-    table.replace(pairs(spark, ("a", 0), ("b", 0)), {"unit": "words"})
-    for n in (1, 2):
-        table.upsert(pairs(spark, ("a", n)), ["key"])
-    assert len({Path(path).parent for path in table.read().inputFiles()}) == 1
-    assert rows_of(table.read()) == [("a", 2), ("b", 0)]
-    assert rows_of(table.changes(2)) == [("a", 2)]
-    assert table.properties() == {"unit": "words"}
+def test_merging_parts_keeps_rows_history_and_the_untouched_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "PARTS_PER_MERGE", 2)
+    writer, reader = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    writer.replace(pairs(spark, ("a", 0), ("b", 0)), {"unit": "words"})
+    base = set(reader.read().inputFiles())
+    for n in range(1, 5):
+        writer.upsert(pairs(spark, ("a", n)), ["key"])
+    assert len({Path(path).parent for path in set(reader.read().inputFiles()) ^ base}) == 1
+    for n in range(5):
+        assert rows_of(reader.read(version=n)) == [("a", n), ("b", 0)]
+    assert rows_of(reader.changes(2)) == [("a", 2)]
+    assert reader.properties() == {"unit": "words"}
+
+
+def test_one_old_key_does_not_widen_the_range_that_is_read(spark, monkeypatch):
+    monkeypatch.setattr(key_set, "SMALL_TABLE_BYTES", 0)
+    keys = key_set.KeySet(spark.range(10_000).where("id = 5 OR id > 9990"))
+    assert spark.range(10_000).where(keys._is_in_range()).count() == 10
+    extremes = spark.createDataFrame([(-(2**63),), (0,), (2**63 - 1,), (None,)], "id long")
+    assert rows_of(key_set.KeySet(extremes).keep(extremes)) == rows_of(extremes)
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -131,7 +189,17 @@ def test_a_cluster_gets_no_temporary_folder(master):
         workspace._temporary_folder(master)
 
 
-def test_an_oversized_stop_list_is_refused(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_STOP_WORDS", 3)
-    with pytest.raises(ValueError, match="remove_stop_words"):
-        tables.stop_list(tables.read_table(spark, sample_dir, "stop_words"))
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with workspace.scratch_tables(spark, "trial") as store_rows:
+        stored = store_rows(spark.range(3))
+        folder = Path(stored.inputFiles()[0].removeprefix("file://")).parents[1]
+        assert (stored.count(), folder.exists()) == (3, True)
+    assert (folder.exists(), folder.parent.exists()) == (False, True)
+
+
+def test_a_stop_list_may_be_long_and_repeat_itself(spark):
+    listed = spark.range(300_000).selectExpr("concat('é', id div 2) AS word", "'english' lexicon")
+    words = tables.stop_list(listed)
+    text = spark.range(1).selectExpr("'É0 stays é149999 é150000 stays' AS text")
+    assert len(words) == 150_000
+    assert text.select(Preparation.clean(words).terms()).first()[0] == ["stays", "é150000", "stays"]
