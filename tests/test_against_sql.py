@@ -19,12 +19,14 @@ from penprint.plans import (
     terms_sql,
 )
 from tests.compare import assert_matches_sql
+from tests.shapes import assert_shape
 
 STATEMENTS = {
     loading.read_tweets_csv: loading_sql.EXPORTED_TWEETS,
     loading.csv_problems: loading_sql.EXPORT_PROBLEMS,
     loading.csv_column_types: loading_sql.EXPORT_COLUMN_TYPES,
     loading.load_clean_tweets: loading_sql.CLEAN_EXPORTED_TWEETS,
+    loading.load_csv_all_columns: loading_sql.EXPORTED_CELLS,
     loading.merge_feed_into_tweets: loading_sql.MERGED_TWEETS,
     loading.refresh_author_matrix: loading_sql.REFRESHED_AUTHOR_MATRIX,
     corpus.table_profile: corpus_sql.TABLE_PROFILE,
@@ -78,6 +80,7 @@ STATEMENTS = {
     bayes.bayes_predict: bayes_sql.PREDICTIONS,
     bayes.bayes_correct_tweets: bayes_sql.CORRECT_TWEETS,
     bayes.bayes_accuracy: bayes_sql.ACCURACY,
+    bayes.bayes_threshold_curve: bayes_sql.THRESHOLD_CURVE,
     bayes.bayes_telling_terms: bayes_sql.TELLING_TERMS,
     bayes.score_new_texts: bayes_sql.NEW_TEXT_SCORES,
     bayes.classify_authors_from_csv: bayes_sql.EXPORT_PREDICTIONS,
@@ -101,4 +104,5 @@ STATEMENTS = {
 @pytest.mark.parametrize("analysis", STATEMENTS, ids=lambda analysis: analysis.__name__)
 def test_same_rows_as_sql(spark, data_dirs, analysis, archive):
     data_dir = data_dirs[archive]
-    assert_matches_sql(analysis(spark, data_dir), STATEMENTS[analysis], data_dir)
+    result = analysis(spark, data_dir)
+    assert_shape(analysis, result, assert_matches_sql(result, STATEMENTS[analysis], data_dir))
