@@ -58,7 +58,7 @@ def compare_versions(old: Column | str, new: Column | str, width: int = WIDTH) -
     peeled = _peel(_subtract(_table("ours", "width"), _table("theirs", "width")))
     # A table cannot give up more digests than it has cells.
     is_hopeless = f"abs(size(ours) - size(theirs)) > {ROWS} * width"
-    attempt = bind("peeled", peeled, _outcome("peeled.is_complete", "peeled.removed", "peeled.added"))
+    attempt = bind("found", peeled, _outcome("found.is_complete", "found.removed", "found.added"))
     retry = f"if(last.is_complete OR {is_hopeless}, last, {attempt})"
     widths = ", ".join(str(width << k) for k in range(_DOUBLINGS) if ROWS * width << k < 1 << 31)
     untried = bind("width", "0", _outcome("false", _NO_DIGESTS, _NO_DIGESTS))

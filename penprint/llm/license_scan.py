@@ -18,7 +18,7 @@ from penprint.llm.rows import lower_ascii
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Templates travel to every task. All well-known licenses together have a third of this size.
+# Templates are broadcast, so their size is bounded.
 MAX_TEMPLATE_BYTES = 16 << 20
 
 
@@ -54,7 +54,7 @@ NOTICES = (
     Template("cc-by-nd", "CC BY-ND"),
     Template("cc-by-sa", "CC BY-SA"),
     Template("cc0", "CC0 1.0 Universal"),
-    Template("creative-commons", "This work is licensed under a Creative Commons Attribution", 0.75),
+    Template("creative-commons", "licensed under a Creative Commons Attribution", 0.8),
     Template("gpl-2.0", "GNU General Public License, version 2"),
     Template("gpl-3.0", "GNU General Public License, version 3"),
     Template(

@@ -45,7 +45,8 @@ class SortedKeys:
         pieces = np.full(len(flat), NO_PIECE, np.int32)
         likely = np.flatnonzero(self._filter[(flat >> 64 - _FILTER_BITS).view(np.int64)])
         places = np.searchsorted(self._keys[:-1], flat[likely])
-        pieces[likely] = np.where(self._keys[places] == flat[likely], self._pieces[places], NO_PIECE)
+        is_there = self._keys[places] == flat[likely]
+        pieces[likely] = np.where(is_there, self._pieces[places], NO_PIECE)
         return pieces.reshape(keys.shape)
 
 
@@ -139,7 +140,7 @@ class PieceModel:
         ids = {text: piece for piece, text in enumerate(texts) if kinds[piece] == _NORMAL}
         self.merges = Merges(ids, self.scores) if model_kind == _BPE else None
         if self.merges:
-            ids = {text: piece for text, piece in ids.items() if piece not in self.merges.unreachable}
+            ids = {texts[piece]: piece for piece in set(ids.values()) - self.merges.unreachable}
         self._index(ids)
 
     def _index(self, ids: dict[str, int]) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penprint.functions.numeric import total
+from penprint.llm.rows import bind
 
 LONGEST_WORD = 24
 # Each letter of a word that the lexicon lacks makes it ten times less likely.
@@ -35,17 +36,18 @@ def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
     word wins. Letters that no word accounts for stay together.
     """
     unseen = -math.log(lexicon.agg(total("n")).first()[0] + 1)
-    sizes = f"sequence(1, least({LONGEST_WORD}, size(letters) - start))"
-    substring = "struct(start AS start, array_join(slice(letters, start + 1, k), '') AS word)"
-    # A long name's substrings carry its hash, and only the first of them the name itself.
-    lettered = names.select("name").distinct().selectExpr(
-        "name", "sha2(name, 256) AS name_key", "split(name, '') AS letters"
+    stretch = f"array_join(slice(letters, i + 1, {LONGEST_WORD}), '')"
+    stretches = bind("letters", "split(name, '')", f"transform(letters, (_, i) -> {stretch})")
+    # A name may be long, so its substrings carry its hash, and only the first ones the name too.
+    substrings = (
+        names.select("name")
+        .distinct()
+        .withColumn("name_key", F.sha2("name", 256))
+        .selectExpr("*", f"posexplode({stretches}) AS (start, stretch)")
+        .withColumn("name", F.expr("if(start = 0, name, NULL)"))
+        .selectExpr("*", "explode(sequence(1, length(stretch))) AS n_letters")
+        .selectExpr("name_key", "name", "start", "left(stretch, n_letters) AS word")
     )
-    substrings = lettered.selectExpr(
-        "name",
-        "name_key",
-        f"posexplode(flatten(transform(letters, (_, start) -> transform({sizes}, k -> {substring}))))",
-    ).selectExpr("name_key", "if(pos = 0, name, NULL) AS name", "col.start", "col.word")
 
     looked_up = substrings.join(lexicon.where("n > 0").select("word", "n"), "word", "left")
     edge = f"struct(start + length(word) AS end, start, ln(n) + {unseen}D AS score)"
@@ -66,14 +68,14 @@ def _best_split(name: str, edges: list[dict], unseen: float) -> list[str]:
     """`edges` are the name's known words, by their ends; `unseen` is the cost of a new word."""
     ending_at = [[] for _ in range(len(name) + 1)]
     for edge in edges:
-        ending_at[edge["end"]].append(edge)
+        ending_at[edge["end"]].append((edge["start"], edge["score"]))
 
     # Each state is a score and minus the start of the last word, so that maxima settle ties.
     best, unknown = [(0.0, 0)], (-math.inf, 0)
     for end in range(1, len(name) + 1):
         score, start = max(unknown, (best[-1][0] + unseen, 1 - end))
         unknown = (score + _UNKNOWN_LETTER, start)
-        known = [(best[edge["start"]][0] + edge["score"], -edge["start"]) for edge in ending_at[end]]
+        known = [(best[start][0] + score, -start) for start, score in ending_at[end]]
         best.append(max([unknown, *known]))
 
     words, end = [], len(name)

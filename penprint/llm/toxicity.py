@@ -91,7 +91,7 @@ def fit_toxicity_model(
     marked = marked.agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
     drawn = marked.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_examples)
     fetched = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    distinct = fetched.groupBy("text").agg(F.max("toxic").alias("toxic"), F.min("draw").alias("draw"))
+    distinct = fetched.groupBy("text").agg(F.expr("max(toxic) toxic"), F.expr("min(draw) draw"))
     examples = distinct.orderBy("draw", "text").limit(max_examples)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +124,8 @@ def _bags(texts: pa.Array) -> list[Bag]:
         cells = [owners(np.diff(offsets)) << BUCKET_BITS | buckets for buckets, offsets in grams]
         cells, counts = np.unique(np.concatenate(cells), return_counts=True)
         buckets = (cells & (1 << BUCKET_BITS) - 1).astype(np.int32)
-        for start, stop in pairwise(np.searchsorted(cells, np.arange(len(part) + 1) << BUCKET_BITS)):
+        offsets = np.searchsorted(cells, np.arange(len(part) + 1) << BUCKET_BITS)
+        for start, stop in pairwise(offsets):
             own = counts[start:stop].astype(np.float32)
             bags.append((buckets[start:stop], own / max(own.sum(), 1)))
     return bags

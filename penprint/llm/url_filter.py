@@ -120,14 +120,14 @@ def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         lower_ascii("host").alias("domain"), F.coalesce("path", F.lit("")).alias("start"), "verdict"
     )
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    domains = f"array_distinct(transform(sequence(1, {depth}), k -> substring_index(host, '.', -k)))"
+    domains = f"transform(sequence(1, {depth}), k -> substring_index(host, '.', -k))"
     lengths = rules.groupBy("domain").agg(F.collect_set(F.length("start")).alias("lengths"))
-    covered = addresses.selectExpr("address", "path", f"explode({domains}) AS domain").join(
-        lengths.hint("rebalance"), "domain"
-    )
+    listed = addresses.selectExpr("address", "path", f"explode(array_distinct({domains})) domain")
+    covered = listed.join(lengths.hint("rebalance"), "domain")
     starts = covered.selectExpr(
         "address", "domain", "explode(transform(lengths, k -> left(path, k))) AS start"
     )
-    fitting = starts.join(rules, ["domain", "start"]).withColumn("rule", F.concat("domain", "start"))
-    best = fitting.groupBy("address").agg(F.expr("max(struct(length(rule), verdict, rule)) AS best"))
-    return best.select("address", "best.rule", "best.verdict")
+    rule = F.concat("domain", "start")
+    best = F.max(F.struct(F.length(rule), "verdict", rule.alias("rule"))).alias("best")
+    fitting = starts.join(rules, ["domain", "start"]).groupBy("address")
+    return fitting.agg(best).select("address", "best.rule", "best.verdict")
