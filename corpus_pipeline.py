@@ -20,7 +20,7 @@ from penprint.llm.pieces import encode_documents, load_piece_model
 from penprint.llm.rows import unwrap, wrap
 from penprint.llm.tables import read_table
 from penprint.session import start_session
-from penprint.sources.workspace import new_folder
+from penprint.sources.workspace import new_folder, scratch_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,13 +64,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and reread."""
-    folder = new_folder(spark, "corpus-pipeline")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    """Apply the stages to `documents`. Each result is written to the shared folder and reread.
+
+    Only the last result is left there.
+    """
+    *cleaning, (_, finish) = STAGES
+    docs, output = read_table(spark, sf_dir, "documents"), new_folder(spark, "training-corpus")
+    with scratch_tables(spark, "corpus-stages") as store:
+        for _, stage in cleaning:
+            docs = store(stage(spark, docs, sf_dir))
+        finish(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(output)
 
 
 def main() -> None:
