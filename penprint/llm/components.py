@@ -1,7 +1,9 @@
-"""Connected components of a table of links, by alternating large-star and small-star steps.
+"""Connected components of a table of links, by randomised contraction.
 
-See Kiveris et al., Connected components in MapReduce and beyond, 2014. No step adds links, and
-each is a partial aggregate and a join, so a node with very many neighbours fills no task.
+Every node moves to the neighbour that drew the lowest number, which leaves a smaller graph that
+is contracted in turn. See Bögeholz, Brand and Todor, In-database connected component analysis,
+2020. The expected number of steps is logarithmic, and stars take just one. Each step is a partial
+aggregate and two joins, so a node with very many neighbours fills no task.
 """
 
 from pyspark.sql import DataFrame
@@ -10,38 +12,25 @@ from pyspark.sql import functions as F
 from penprint.sources.workspace import Store
 
 
-def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """(node, root) for every node that can reach a smaller one; root is the smallest.
-
-    `links` has two columns of nodes. Repeats, loops and links to null are ignored.
-    """
-    proper = links.toDF("a", "b").where("a != b")
-    edges = store(proper.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())
-    while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)))
-    return edges
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether each node that points to a smaller one is in no other edge."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    degrees = ends.groupBy("node").agg(F.expr("bool_or(points) AND count(*) > 1 AS is_inner"))
-    return degrees.where("is_inner").count() == 0
+def draw(node: str, step: int = 0) -> str:
+    """SQL for a node's random 64-bit number in one step. No two nodes draw the same."""
+    return f"xxhash64({step}, {node})"
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+def connected_components(links: DataFrame, store: Store, step: int = 0) -> DataFrame:
+    """(node, root) for every linked node. The root is one node that stands for the component.
 
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours over to its smallest neighbour."""
-    onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    # Dealing the aggregate out anew leaves adaptive execution free to split a hot root.
-    handed = edges.join(onward.hint("rebalance"), "root", "left")
-    return handed.selectExpr("node", "coalesce(smallest, root) AS root")
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_smallest_neighbours(edges).hint("rebalance"), "node")
-    return joined.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    `links` is a stored table with two columns of nodes. Repeats, loops and nulls are ignored.
+    """
+    edges = links.toDF("a", "b").where("a != b")
+    lower = f"if({draw('a', step)} < {draw('b', step)}, a, b)"
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS root")
+    moves = store(ends.groupBy("node").agg(F.expr(f"min_by(root, {draw('root', step)}) AS root")))
+
+    moved = edges.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b")
+    remaining = moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+    contracted = store(remaining.where("a != b").distinct())
+    if contracted.isEmpty():
+        return moves
+    onward = connected_components(contracted, store, step + 1).toDF("root", "final")
+    return moves.join(onward, "root", "left").selectExpr("node", "coalesce(final, root) AS root")

@@ -35,9 +35,7 @@ def fold_copies(items: DataFrame, *alike: str) -> DataFrame:
 
 def elect_survivors(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
     """For each digest that has copies or links, the first place it is connected to, as `stays`."""
-    roots = connected_components(links, store)
-    linked = roots.selectExpr("explode(array(node, root)) AS node", "root").distinct()
-    placed = nodes.join(linked.hint("shuffle_hash"), "node", "left")
+    placed = nodes.join(connected_components(links, store).hint("shuffle_hash"), "node", "left")
     repeated = placed.where("n > 1 OR root IS NOT NULL").selectExpr(
         *DIGEST, "first", "coalesce(root, node) AS root"
     )

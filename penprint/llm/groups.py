@@ -17,15 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penprint.llm.batches import cuts, offsets_of, ranges
+from penprint.llm.components import draw
 from penprint.sources.workspace import Store
 
 BLOCK_ROWS = 1024
 BLOCK_BYTES = 4 << 20
 ANCHORS = 8
 _PAIRS_AT_ONCE = 1 << 16
-# A node's draw between 0 and 1. The lowest become anchors and roots. It is the same in all groups,
-# so groups that overlap return mostly the same links.
-_SENIORITY = "(xxhash64(0, node) / pow(2, 64) + 0.5)"
 
 # Given the payload rows of some tiles, the test of whether rows `left[i]` and `right[i]` link.
 # `left` comes in ascending order.
@@ -55,66 +53,76 @@ def form_groups(keys: DataFrame) -> DataFrame:
 def link_groups(
     members: DataFrame, payloads: DataFrame, matcher: Matcher, store: Store
 ) -> DataFrame:
-    """Links (node, root) that connect two members of a group if a chain of matches does.
+    """Stored links (node, root) that connect two members of a group if a chain of matches does.
 
-    `members` is a stored result of `form_groups`. `payloads` has node, n_bytes, and the
+    `members` comes from `form_groups`. `payloads` is a stored table of node, n_bytes, and the
     columns that `matcher` reads.
     """
-    is_anchor = f"{_SENIORITY} * size < {ANCHORS}"
-    blocks = f"if({is_anchor}, sequence(0, n_blocks - 1), array(pmod(hash(node), n_blocks)))"
-    dealt = members.selectExpr("group", "node", f"explode({blocks}) AS block")
-    placed = dealt.selectExpr("group", "node", "false AS leads", "block AS a", "block AS b")
-    within = store(_link_tiles(placed, payloads, matcher))
-
-    split = members.where("n_blocks > 1")
-    if split.isEmpty():
-        return within.select("node", "root")
-    across = _link_tiles(_remaining_tiles(split, within, store), payloads, matcher)
-    return within.unionByName(across).select("node", "root")
-
-
-def _remaining_tiles(split: DataFrame, links: DataFrame, store: Store) -> DataFrame:
-    """Place the loose members of split groups against each other and against the settled ones."""
-    links = links.join(split.select("group").distinct().hint("rebalance"), "group")
-    clusters = links.groupBy("group", "root").count()
-    largest = clusters.groupBy("group").agg(F.expr("max(struct(count, root)).root AS root"))
-    settled = links.join(largest.hint("rebalance"), ["group", "root"]).selectExpr(
-        "group", "explode(array(node, root)) AS node", "false AS is_loose"
+    is_anchor = f"({draw('node')} / pow(2, 64) + 0.5) * size < {ANCHORS}"
+    blocks = f"if({is_anchor}, sequence(0, n_blocks - 1), array({_block_among('n_blocks')}))"
+    dealt = members.selectExpr("*", f"explode({blocks}) AS a").selectExpr(
+        "group",
+        "node",
+        f"if(a = {_block_among('n_blocks')}, n_blocks, 0) AS n_blocks",
+        "false AS leads",
+        "a",
+        "a AS b",
     )
-    marked = split.join(settled.distinct(), ["group", "node"], "left")
-    marked = store(marked.fillna({"is_loose": True}))
+    links = store(_link_tiles(dealt, payloads, matcher))
 
-    loose = marked.where("is_loose").groupBy("group")
-    counts = loose.agg(F.expr("int(ceil(sum(n_blocks) / max(size))) AS n_loose_blocks"))
-    # Loose blocks are numbered from 0 upwards and settled ones from -1 downwards.
-    block = "if(is_loose, pmod(hash(node), n_loose_blocks), -1 - pmod(hash(node), n_blocks))"
-    others = "sequence(if(is_loose, -n_blocks, 0), n_loose_blocks - 1)"
-    met = marked.join(counts.hint("rebalance"), "group").selectExpr(
-        "group", "node", f"{block} AS own", f"explode({others}) AS other"
+    split = links.where("n_blocks > 1")
+    clusters = split.groupBy("group", "n_blocks", "root").agg(F.count("*").alias("size"))
+    unsettled = clusters.groupBy("group", "n_blocks").agg(
+        F.expr("max(struct(size, root)).root AS largest"),
+        F.expr("int(ceil(n_blocks * (1 - max(size) / sum(size)))) AS n_loose_blocks"),
     )
+    unsettled = store(unsettled.where("n_loose_blocks > 0"))
+    if not unsettled.isEmpty():
+        remaining = _remaining_tiles(split.join(unsettled, ["group", "n_blocks"]))
+        links = links.union(store(_link_tiles(remaining, payloads, matcher)))
+    return links.select("node", "root").where("node != root")
+
+
+def _block_among(n_blocks: str) -> str:
+    return f"pmod(hash(node), {n_blocks})"
+
+
+def _remaining_tiles(members: DataFrame) -> DataFrame:
+    """Place the members outside the `largest` cluster against each other and against the rest."""
+    # Loose blocks are numbered from 0 upwards and settled ones from -1 downwards.
+    is_loose = "root != largest"
+    own = f"if({is_loose}, {_block_among('n_loose_blocks')}, -1 - {_block_among('n_blocks')})"
+    others = f"sequence(if({is_loose}, -n_blocks, 0), n_loose_blocks - 1)"
+    met = members.selectExpr("group", "node", f"{own} AS own", f"explode({others}) AS other")
     return met.selectExpr(
-        "group", "node", "own < other AS leads", "least(own, other) a", "greatest(own, other) b"
+        "group",
+        "node",
+        "0 AS n_blocks",
+        "own < other AS leads",
+        "least(own, other) AS a",
+        "greatest(own, other) AS b",
     )
 
 
 def _link_tiles(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
     """Compare within each tile (group, a, b): all rows if a = b, else leading rows with the rest.
 
-    A member's root is the first row of its cluster, and leading rows come first.
+    A member's root is the first row of its cluster. Rows follow the same draw in every group, so
+    groups that overlap return mostly the same links. A root's own row is returned only if its
+    n_blocks exceeds 1, which marks each member of a split group once.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
             roots = _roots(rows, matcher(rows))
-            links = rows.select(["group", "node"]).append_column("root", rows["node"].take(roots))
-            yield links.filter(roots != np.arange(len(rows)))
-
-    tiled = placed.selectExpr(
-        "group", "node", "leads", "a != b AS is_two_sided", "xxhash64(group, a, b) AS tile"
-    )
-    loaded = tiled.join(payloads, "node").repartition("tile")
-    ordered = loaded.sortWithinPartitions("tile", F.desc("leads"), F.expr(_SENIORITY), "node")
-    return ordered.mapInArrow(link, "group long, node long, root long")
+            links = rows.select(["group", "n_blocks", "node"])
+            links = links.append_column("root", rows["node"].take(roots))
+            yield links.filter((roots != np.arange(len(rows))) | (rows["n_blocks"].to_numpy() > 1))
+
+    tiled = placed.selectExpr("*", "a != b AS is_two_sided", "xxhash64(group, a, b) AS tile")
+    loaded = tiled.drop("a", "b").join(payloads, "node").repartition("tile")
+    ordered = loaded.sortWithinPartitions("tile", F.desc("leads"), F.expr(draw("node")))
+    return ordered.mapInArrow(link, "group long, n_blocks int, node long, root long")
 
 
 def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:

@@ -3,7 +3,7 @@
 1. One scan reduces each document to a digest and a signature of its shingle set. Documents with
    equal sets are represented by one of them from there on.
 2. A multi-index join connects all signatures that are close, into neighbourhoods.
-3. The full sets of each neighbourhood are fetched, and close pairs are confirmed on them.
+3. The texts of each neighbourhood are fetched, and close pairs are confirmed on their full sets.
 """
 
 from collections.abc import Callable
@@ -45,12 +45,15 @@ def find_near_duplicates(
         sketches = store(_sketch(texts, shingle_words, signatures))
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         placed = linkable.withColumn("place", F.struct("doc_id", "text_hash"))
-        nodes = store(fold_copies(placed, "n_shingles", "signature"))
+        nodes = store(fold_copies(placed, "n_bytes", "signature"))
 
-        members = store(_neighbourhoods(nodes, signatures, store))
-        sets = store(_full_sets(texts, nodes.join(members, "node", "left_semi"), shingle_words))
-        confirm = partial(_match_sets, signatures=signatures, min_percent=min_percent)
-        survivors = elect_survivors(nodes, link_groups(members, sets, confirm, store), store)
+        wanted = nodes.join(_neighbourhoods(nodes, signatures, store).hint("shuffle_hash"), "node")
+        wanted = wanted.selectExpr("first.*", "node", "root AS key", "n_bytes", "signature")
+        fetched = texts.join(wanted.hint("shuffle_hash"), ["doc_id", "text_hash"])
+        candidates = store(fetched.drop("doc_id", "text_hash").distinct())
+        confirm = partial(_match_sets, signatures, shingle_words, min_percent)
+        links = link_groups(form_groups(candidates), candidates, confirm, store)
+        survivors = elect_survivors(nodes, links, store)
 
         smaller = "coalesce(stays.doc_id < doc_id, false)"
         return materialize(
@@ -84,41 +87,29 @@ def _sketch(texts: DataFrame, shingle_words: int, signatures: Signatures) -> Dat
         return to_struct(high=high, low=low, size=sizes, chunks=signed)
 
     sketched = text_function(sketch, "high long, low long, size long, chunks array<long>")
-    return annotate(texts, sketched("text"), [*DIGEST, "n_shingles", "signature"]).drop("text")
+    measured = texts.withColumn("n_bytes", F.octet_length("text"))
+    return annotate(measured, sketched("text"), [*DIGEST, "n_shingles", "signature"]).drop("text")
 
 
 def _neighbourhoods(nodes: DataFrame, signatures: Signatures, store: Store) -> DataFrame:
-    """Group the nodes that chains of close signatures connect."""
+    """(node, root) for the nodes that chains of close signatures connect."""
     signed = nodes.select("node", "signature", F.lit(8 * signatures.chunks).alias("n_bytes"))
-    buckets = store(form_groups(signatures.index_keys(signed)))
-    close = link_groups(buckets, signed, partial(_match_signatures, signatures=signatures), store)
-    placed = nodes.join(connected_components(close, store), "node", "left")
-    return form_groups(
-        placed.selectExpr("node", "coalesce(root, node) AS key", "8 * n_shingles AS n_bytes")
-    )
+    buckets = form_groups(signatures.index_keys(signed))
+    close = link_groups(buckets, signed, partial(_match_signatures, signatures), store)
+    return connected_components(close, store)
 
 
-def _full_sets(texts: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    def expand(batch: pa.Array) -> pa.Array:
-        shingles, offsets = shingle_sets(batch, shingle_words)
-        return to_lists(offsets, shingles.view(np.int64))
-
-    wanted = nodes.selectExpr("first.*", "node", "8 * n_shingles AS n_bytes", "signature")
-    fetched = texts.join(wanted.hint("shuffle_hash"), ["doc_id", "text_hash"])
-    shingles = text_function(expand, "array<long>")("text").alias("shingles")
-    return fetched.dropDuplicates(["node"]).select("node", "n_bytes", "signature", shingles)
-
-
-def _match_signatures(rows: pa.RecordBatch, signatures: Signatures) -> Callable:
+def _match_signatures(signatures: Signatures, rows: pa.RecordBatch) -> Callable:
     matrix = rows["signature"].flatten().to_numpy().reshape(len(rows), -1)
     return lambda left, right: signatures.are_close(matrix[left], matrix[right])
 
 
-def _match_sets(rows: pa.RecordBatch, signatures: Signatures, min_percent: int) -> Callable:
-    are_close = _match_signatures(rows, signatures)
-    sizes = rows["shingles"].value_lengths().to_numpy().astype(np.int64)
-    starts = offsets_of(sizes)
-    coded = rows["shingles"].flatten().dictionary_encode()
+def _match_sets(
+    signatures: Signatures, shingle_words: int, min_percent: int, rows: pa.RecordBatch
+) -> Callable:
+    are_close = _match_signatures(signatures, rows)
+    hashes, starts = shingle_sets(rows["text"], shingle_words)
+    sizes, coded = np.diff(starts), pa.array(hashes).dictionary_encode()
     shingles, is_ours = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), bool)
 
     def count_shared(row: int, others: np.ndarray) -> np.ndarray:
