@@ -98,7 +98,8 @@ def test_merging_feeds_again_and_out_of_order(spark, awkward_dir, new_run):
 def test_loading_arriving_exports(spark, awkward_dir, new_run):
     run, inbox = new_run(), inputs.export_folder(spark, awkward_dir)
     job = partial(ingest.load_arriving_exports, spark, inbox, files_per_batch=4)
-    assert_matches_sql(run.resumed(job, "problems", 1), live_sql.LOADED_EXPORTS, awkward_dir)
+    loaded = run.resumed(job, "problems", 1).drop("file_name")
+    assert_matches_sql(loaded, live_sql.LOADED_EXPORTS, awkward_dir)
     problems = Table(spark, f"{run.output}/problems").read().drop("file_name")
     assert_matches_sql(problems, loading_sql.EXPORT_PROBLEMS, awkward_dir)
 
