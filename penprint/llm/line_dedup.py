@@ -56,7 +56,7 @@ def remove_repeated_lines(
 
     wrapped, results = wrap(documents, "doc_id", "text"), ["text", "n_lines", "n_removed"]
     marked = wrapped.join(repeats.hint("shuffle_hash"), same_document(wrapped, repeats), "left")
-    return unwrap(annotate(marked, F.expr(_without_lines()), results), *results)
+    return unwrap(annotate(marked.drop("doc_id"), F.expr(_without_lines()), results), *results)
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:
