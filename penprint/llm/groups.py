@@ -23,6 +23,7 @@ from penprint.sources.workspace import Store
 BLOCK_ROWS = 1024
 BLOCK_BYTES = 4 << 20
 ANCHORS = 8
+_BYTES_AT_ONCE = 1 << 20
 _PAIRS_AT_ONCE = 1 << 16
 
 # Given the payload rows of some tiles, the test of whether rows `left[i]` and `right[i]` link.
@@ -131,13 +132,14 @@ def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted rows anew, into runs of whole tiles of about one block's bytes."""
+    """Cut sorted rows anew, into runs of whole tiles. A large tile is a run of its own."""
     unfinished = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])
         starts = _tile_offsets(rows)[:-1]
         sizes = np.diff(offsets_of(rows["n_bytes"].to_numpy())[starts])
-        yield from (rows[starts[run.start] : starts[run.stop]] for run in cuts(sizes, BLOCK_BYTES))
+        for run in cuts(sizes, _BYTES_AT_ONCE):
+            yield rows[starts[run.start] : starts[run.stop]]
         unfinished = [rows[starts[-1] :]]
     yield from unfinished
 

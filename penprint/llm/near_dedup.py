@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penprint.llm.batches import mix, offsets_of, ranges, text_function, to_lists, to_struct
+from penprint.llm.batches import mix, offsets_of, ranges, slices, text_function, to_lists, to_struct
 from penprint.llm.components import connected_components
 from penprint.llm.copies import DIGEST, elect_survivors, fold_copies, keyed_texts, same_document
 from penprint.llm.groups import form_groups, link_groups
@@ -108,8 +108,9 @@ def _match_sets(
     signatures: Signatures, shingle_words: int, min_percent: int, rows: pa.RecordBatch
 ) -> Callable:
     are_close = _match_signatures(signatures, rows)
-    hashes, starts = shingle_sets(rows["text"], shingle_words)
-    sizes, coded = np.diff(starts), pa.array(hashes).dictionary_encode()
+    hashes, offsets = zip(*(shingle_sets(part, shingle_words) for part in slices(rows["text"])))
+    sizes = np.concatenate([np.diff(each) for each in offsets])
+    starts, coded = offsets_of(sizes), pa.array(np.concatenate(hashes)).dictionary_encode()
     shingles, is_ours = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), bool)
 
     def count_shared(row: int, others: np.ndarray) -> np.ndarray:
