@@ -35,7 +35,7 @@ def form_groups(keys: DataFrame) -> DataFrame:
     """(group, node, size, n_blocks) for the nodes that share a key with another node.
 
     `keys` has node, key, and the size of the node's payload as n_bytes. Keys that are shared
-    by the very same nodes give one group.
+    by the very same nodes give the same group, whose rows then repeat.
     """
     totals = keys.groupBy("key").agg(
         F.bit_xor(F.xxhash64("node")).alias("members"),
@@ -48,7 +48,7 @@ def form_groups(keys: DataFrame) -> DataFrame:
     )
     # Dealing the aggregate out anew leaves adaptive execution free to split a hot key.
     joined = keys.select("key", "node").join(shared.hint("rebalance").hint("shuffle_hash"), "key")
-    return joined.drop("key").distinct()
+    return joined.drop("key")
 
 
 def link_groups(
@@ -61,15 +61,10 @@ def link_groups(
     """
     is_anchor = f"({draw('node')} / pow(2, 64) + 0.5) * size < {ANCHORS}"
     blocks = f"if({is_anchor}, sequence(0, n_blocks - 1), array({_block_among('n_blocks')}))"
-    dealt = members.selectExpr("*", f"explode({blocks}) AS a").selectExpr(
-        "group",
-        "node",
-        f"if(a = {_block_among('n_blocks')}, n_blocks, 0) AS n_blocks",
-        "false AS leads",
-        "a",
-        "a AS b",
-    )
-    links = store(_link_tiles(dealt, payloads, matcher))
+    dealt = _with_payloads(members, payloads).withColumn("a", F.explode(F.expr(blocks)))
+    at_home = F.expr(f"if(a = {_block_among('n_blocks')}, n_blocks, 0)")
+    placed = dealt.withColumns({"b": F.col("a"), "leads": F.lit(False), "n_blocks": at_home})
+    links = store(_link_tiles(placed, matcher))
 
     split = links.where("n_blocks > 1")
     clusters = split.groupBy("group", "n_blocks", "root").agg(F.count("*").alias("size"))
@@ -79,9 +74,16 @@ def link_groups(
     )
     unsettled = store(unsettled.where("n_loose_blocks > 0"))
     if not unsettled.isEmpty():
-        remaining = _remaining_tiles(split.join(unsettled, ["group", "n_blocks"]))
-        links = links.union(store(_link_tiles(remaining, payloads, matcher)))
-    return links.select("node", "root").where("node != root")
+        open_members = _with_payloads(split.join(unsettled, ["group", "n_blocks"]), payloads)
+        links = links.union(_link_tiles(_remaining_tiles(open_members), matcher))
+    return store(links.select("node", "root").where("node != root").distinct())
+
+
+def _with_payloads(members: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Drop repeats and add the payloads in one shuffle. A node has no more groups than keys."""
+    membership = F.struct(*members.drop("node").columns)
+    listed = members.groupBy("node").agg(F.collect_set(membership).alias("memberships"))
+    return listed.join(payloads, "node").select("*", F.inline("memberships")).drop("memberships")
 
 
 def _block_among(n_blocks: str) -> str:
@@ -94,18 +96,12 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
     is_loose = "root != largest"
     own = f"if({is_loose}, {_block_among('n_loose_blocks')}, -1 - {_block_among('n_blocks')})"
     others = f"sequence(if({is_loose}, -n_blocks, 0), n_loose_blocks - 1)"
-    met = members.selectExpr("group", "node", f"{own} AS own", f"explode({others}) AS other")
-    return met.selectExpr(
-        "group",
-        "node",
-        "0 AS n_blocks",
-        "own < other AS leads",
-        "least(own, other) AS a",
-        "greatest(own, other) AS b",
-    )
+    met = members.selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
+    tile = {"a": F.least("own", "other"), "b": F.greatest("own", "other")}
+    return met.withColumns(tile | {"leads": F.expr("own < other"), "n_blocks": F.lit(0)})
 
 
-def _link_tiles(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
+def _link_tiles(placed: DataFrame, matcher: Matcher) -> DataFrame:
     """Compare within each tile (group, a, b): all rows if a = b, else leading rows with the rest.
 
     A member's root is the first row of its cluster. Rows follow the same draw in every group, so
@@ -121,8 +117,8 @@ def _link_tiles(placed: DataFrame, payloads: DataFrame, matcher: Matcher) -> Dat
             yield links.filter((roots != np.arange(len(rows))) | (rows["n_blocks"].to_numpy() > 1))
 
     tiled = placed.selectExpr("*", "a != b AS is_two_sided", "xxhash64(group, a, b) AS tile")
-    loaded = tiled.drop("a", "b").join(payloads, "node").repartition("tile")
-    ordered = loaded.sortWithinPartitions("tile", F.desc("leads"), F.expr(draw("node")))
+    order = "tile", F.desc("leads"), F.expr(draw("node"))
+    ordered = tiled.repartition("tile").sortWithinPartitions(*order)
     return ordered.mapInArrow(link, "group long, n_blocks int, node long, root long")
 
 
