@@ -54,7 +54,8 @@ def remove_repeated_lines(
         by_document = later.groupBy("place.doc_id", "place.text_hash")
         repeats = materialize(by_document.agg(F.collect_set("place.line_no").alias("line_nos")))
 
-    wrapped, results = wrap(documents, "doc_id", "text"), ["text", "n_lines", "n_removed"]
+    wrapped = wrap(documents, "doc_id", rewritten=["text"])
+    results = ["text", "n_lines", "n_removed"]
     marked = wrapped.join(repeats.hint("shuffle_hash"), same_document(wrapped, repeats), "left")
     return unwrap(annotate(marked.drop("doc_id"), F.expr(_without_lines()), results), *results)
 

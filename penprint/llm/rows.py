@@ -18,9 +18,15 @@ def annotate(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFrame
     return rows.select(*kept, F.inline(F.array(result)).alias(*names))
 
 
-def wrap(rows: DataFrame, *inputs: Column | str) -> DataFrame:
-    """Put each whole row away as `row`, where its names clash with nothing, beside `inputs`."""
-    return rows.select(F.struct("*").alias("row"), *inputs)
+def wrap(rows: DataFrame, *inputs: Column | str, rewritten: Sequence[str] = ()) -> DataFrame:
+    """Put each whole row away as `row`, where its names clash with nothing, beside `inputs`.
+
+    The `rewritten` columns are inputs too, of which `row` keeps no copy: `unwrap` must fill them.
+    """
+    row = F.struct("*")
+    for name in rewritten:
+        row = row.withField(name, F.lit(None))
+    return rows.select(row.alias("row"), *inputs, *rewritten)
 
 
 def unwrap(wrapped: DataFrame, *results: str) -> DataFrame:
