@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated lines, count n_chars anew, and drop documents that lose all their lines."""
-    cleaned = remove_repeated_lines(wrap(docs, "doc_id", "text"))
+    cleaned = remove_repeated_lines(wrap(docs, "doc_id", rewritten=["text"]))
     remaining = cleaned.where("n_removed = 0 OR n_removed < n_lines")
     return unwrap(remaining.withColumn("n_chars", F.length("text").cast("long")), "text", "n_chars")
 
