@@ -41,7 +41,10 @@ def text_function(
 
     @F.arrow_udf(return_type)
     def per_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts, **slicing)])
+        results = pa.concat_arrays([compute(part) for part in slices(texts, **slicing)])
+        # Workers outlive their tasks, and would hold on to their peak memory in later stages.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return per_slice
 

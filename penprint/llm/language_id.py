@@ -89,17 +89,18 @@ def fit_language_model(
     usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     idf = _inverse_document_frequencies(usable.select("text"))
 
-    def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in _count(texts)])
-
-    def cluster(rows: pa.Table) -> pa.Table:
-        return _cluster(rows.sort_by("draw"), idf, centroids_per_language)
+    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, draws = [], []
+        for batch in batches:
+            language = batch["lang"][0].as_py()
+            counts += map(_count, slices(batch["text"], **_SLICING))
+            draws += batch["draw"].to_pylist()
+        in_order = np.concatenate(counts)[np.argsort(draws)]
+        yield _cluster(language, in_order, idf, centroids_per_language)
 
-    counted = _sample(usable, sample_per_language, max_languages).select(
-        "lang", "draw", text_function(pack, "binary", **_SLICING)("text").alias("counts")
-    )
+    sample = _sample(usable, sample_per_language, max_languages)
     schema = "lang string, centroid array<float>, size long, noise double"
-    found = counted.groupBy("lang").applyInArrow(cluster, schema).toArrow().sort_by("lang")
+    found = sample.groupBy("lang").applyInArrow(cluster, schema).toArrow().sort_by("lang")
     centroids = found["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, BUCKETS)
     languages = np.array(found["lang"].to_pylist(), object)
     kept = _are_at_home(centroids, languages, found["size"].to_numpy())
@@ -148,20 +149,19 @@ def _sample(examples: DataFrame, per_language: int, max_languages: int) -> DataF
     return thinned.withColumn("rank", rank).where(F.col("rank") <= per_language)
 
 
-def _cluster(rows: pa.Table, idf: np.ndarray, max_centroids: int) -> pa.Table:
+def _cluster(language: str, counts: np.ndarray, idf: np.ndarray, at_most: int) -> pa.RecordBatch:
     """Spherical k-means on the sample of one language."""
-    counts = np.stack([np.frombuffer(row.as_buffer(), np.float32) for row in rows["counts"]])
     vectors = _unit(counts * idf)
-    centroids = vectors[: np.clip(len(vectors) // _EXAMPLES_PER_CENTROID, 1, max_centroids)]
+    centroids = vectors[: np.clip(len(vectors) // _EXAMPLES_PER_CENTROID, 1, at_most)]
     for _ in range(_CLUSTERING_STEPS):
         nearest = (vectors @ centroids.T).argmax(axis=1)
         membership = (np.unique(nearest)[:, None] == nearest).astype(np.float32)
         centroids = _unit(membership @ vectors)
     cosines = (vectors @ centroids.T).max(axis=1).clip(1e-3, 1)
     noise = float(np.median(counts.sum(axis=1) * (cosines**-2 - 1)))
-    return pa.table(
+    return pa.record_batch(
         {
-            "lang": rows["lang"][: len(centroids)],
+            "lang": [language] * len(centroids),
             "centroid": list(centroids),
             "size": membership.sum(axis=1).astype(np.int64),
             "noise": [noise] * len(centroids),
