@@ -71,12 +71,18 @@ def explain_bayes_successes(
 
     The one `preparation`, which may hold a tokenizer of the caller's own, serves all three steps.
     """
-    documents = label_and_split(tweets, target)
+    spark, documents = tweets.sparkSession, label_and_split(tweets, target)
     model = NaiveBayes.fit(documents.where("is_train"), preparation)
-    save_models({"bayes": model}, tweets.sparkSession, output_dir)
-    predictions = materialize(model.predict(held_out(documents)))
-    accuracy = _checked_accuracy(predictions)
-    cases = texts_of(evaluation.first_correct(predictions, "tweet_id", n_cases), tweets)
+    _, predictions = run_together(
+        spark,
+        lambda: save_models({"bayes": model}, spark, output_dir),
+        lambda: materialize(model.predict(held_out(documents))),
+    )
+    accuracy, cases = run_together(
+        spark,
+        lambda: _checked_accuracy(predictions),
+        lambda: texts_of(evaluation.first_correct(predictions, "tweet_id", n_cases), tweets),
+    )
     explanations = write_table(explain(model, cases, "tweet_id"), f"{output_dir}/explanations")
     return TrialRun(predictions, accuracy, explanations)
 
@@ -97,7 +103,10 @@ def explain_boosted_successes(
     spark, preparation = tweets.sparkSession, Preparation.tweet_words(stop_words)
     features = WordFeatures(label_and_split(tweets, target), "tweet_id", preparation)
     model = fit_boosted_trees(features)
-    path = save_models({"boosted_trees": model}, spark, output_dir)["boosted_trees"]
     predictions = model.predict_vectors(features.test_vectors)
-    cases = texts_of(evaluation.first_correct(predictions, "tweet_id", n_cases), tweets)
-    return explain_texts(path, cases, "tweet_id", f"{output_dir}/explanations")
+    paths, cases = run_together(
+        spark,
+        lambda: save_models({"boosted_trees": model}, spark, output_dir),
+        lambda: texts_of(evaluation.first_correct(predictions, "tweet_id", n_cases), tweets),
+    )
+    return explain_texts(paths["boosted_trees"], cases, "tweet_id", f"{output_dir}/explanations")

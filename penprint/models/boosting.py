@@ -30,7 +30,7 @@ from penprint.models.trees import (
 from penprint.sources.workspace import cached, materialize
 
 # The rows' margins are stored after this many trees, so no pass evaluates more finished ones.
-TREES_PER_REFRESH = 16
+TREES_PER_REFRESH = 25
 
 _SMALLEST_GAIN = 1e-6
 # Every row has the first word at least no times, so this question stands for a whole leaf.

@@ -1,5 +1,6 @@
 """Word-count vectors: the common input of the lasso, tree and support vector models."""
 
+import threading
 from collections.abc import Mapping
 from functools import cached_property
 
@@ -52,6 +53,7 @@ class WordFeatures:
         term_ids, counts = F.array_distinct("bag"), run_lengths(F.col("bag"))
         vectors = bags.select(*row, term_ids.alias("term_ids"), counts.alias("counts"))
         self.vectors = materialize(vectors)
+        self._training, self._storing = None, threading.Lock()
 
     @cached_property
     def sizes(self) -> Row:
@@ -79,11 +81,17 @@ class WordFeatures:
         busy_cores = min(cores, self.sizes.n_cells // _FEWEST_CELLS_PER_TASK)
         return max(_FEWEST_TASKS, busy_cores, self.sizes.n_cells // _MOST_CELLS_PER_TASK)
 
-    @cached_property
+    @property
     def training_vectors(self) -> DataFrame:
-        """The key, label and vector of the training side, stored in `n_tasks` even partitions."""
-        training = self.vectors.where("is_train").drop("is_train")
-        return materialize(training.repartition(self.n_tasks, self.key))
+        """The key, label and vector of the training side, stored in `n_tasks` even partitions.
+
+        Fits that run side by side share one copy.
+        """
+        with self._storing:
+            if self._training is None:
+                training = self.vectors.where("is_train").drop("is_train")
+                self._training = materialize(training.repartition(self.n_tasks, self.key))
+            return self._training
 
     @property
     def test_vectors(self) -> DataFrame:

@@ -37,11 +37,11 @@ EXPORT_SCHEMA = {
 # Where a record is. Its key is the file's name and its number; not every name holds a file_id.
 PLACE = ["file_id", "file_name", "record_num"]
 MISSING_VALUES = ("", "NA")
-FILE_PATTERN = "*.csv"
+FILE_PATTERN = "*.[cC][sS][vV]"
 WHOLE_FILE_BYTES = 64 << 20
 
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
-_FILE_NUMBER = r"(?:^|_)(-?\d+)\.csv\z"
+_FILE_NUMBER = r"(?:^|_)(-?\d+)\.(?i:csv)\z"
 # A record runs to a line end outside quotes. A field follows a comma; group 1 is its content.
 _RECORD = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n))++'
 _FIELD = r',"?+((?<=")(?:[^"]+|"")*+|[^,]*)[^,]*'
