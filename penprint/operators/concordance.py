@@ -7,7 +7,6 @@ A table of keywords whose measured size allows it is broadcast, and no token is
 one is first matched against the corpus's distinct forms, and the tokens are joined by their form.
 """
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from penprint.functions.numeric import total
 from penprint.functions.preparation import Preparation
 from penprint.functions.tokens import full_tokens, lower_case
+from penprint.operators.numbering import running_totals
 from penprint.operators.ranking import top_per_group
 from penprint.operators.term_table import TermTable
 from penprint.sources.workspace import materialize
@@ -43,6 +43,10 @@ def _regex(pattern: Column) -> Column:
     return F.concat(F.lit("(?s)^"), F.replace(inner, F.lit("*"), F.lit(".*")), F.lit(r"\z"))
 
 
+def _row_bytes() -> Column:
+    return F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_KEYWORD
+
+
 class Watchlist:
     """A table with a `keyword` column, measured once so that many batches can be searched."""
 
@@ -56,14 +60,12 @@ class Watchlist:
                 "_regex": F.when(pattern.rlike("[*?]"), _regex(pattern)),
             }
         )
-        size = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_KEYWORD
-        self._measures = self._compiled.agg(
-            total(size).alias("size"),
-            F.bool_or(F.col("_initial") == _ANY_INITIAL).alias("has_open_start"),
-        ).first()
+        is_open = F.bool_or(F.col("_initial") == _ANY_INITIAL)
+        size, self._has_open_start = self._compiled.agg(total(_row_bytes()), is_open).first()
+        self.is_broadcast = size <= BROADCAST_BYTES
 
     def find(self, documents: DataFrame, window: int = CONTEXT_TOKENS) -> DataFrame:
-        """One row per token and keyword that it fits.
+        """One row per token and keyword that it fits. A stream needs a list that `is_broadcast`.
 
         The result has the columns of both tables except the text, and pos (from 1), hit (the token
         as written), form (its lower case), and pre and post (up to `window` tokens on each side).
@@ -80,7 +82,7 @@ class Watchlist:
             "post": F.array_join(F.slice("_tokens", pos + 1, window), " "),
         }
         tokens = tokens.withColumns(context).drop("_tokens")
-        if self._measures.size <= BROADCAST_BYTES:
+        if self.is_broadcast:
             hits = self._match_in_place(tokens, self._compiled)
         else:
             hits = self._match_by_form(tokens)
@@ -90,7 +92,7 @@ class Watchlist:
         """Try each `form` on the broadcast keywords that begin like it, or with a wildcard."""
         form, literal, regex = F.col("form"), F.col("_literal"), F.col("_regex")
         initial = F.substring(form, 1, 1)
-        if self._measures.has_open_start:
+        if self._has_open_start:
             initial = F.explode(F.array(initial, F.lit(_ANY_INITIAL)))
         fits_wildcards = form.contains(literal) & F.rlike(form, regex)
         fits = F.when(regex.isNull(), form == literal).otherwise(fits_wildcards)
@@ -102,13 +104,12 @@ class Watchlist:
         forms = materialize(tokens.where("form IS NOT NULL").groupBy("form").count())
         exact = self._compiled.where("_regex IS NULL").withColumnRenamed("_literal", "form")
         matches = forms.join(exact, "form").select("form", *self._columns)
-        # Parts are dealt by hash, and are meant to fill only half of a broadcast.
-        n_parts = math.ceil(2 * self._measures.size / BROADCAST_BYTES)
-        part = F.pmod(F.xxhash64(*self._columns), F.lit(n_parts))
-        for number in range(n_parts):
-            patterns = self._compiled.where(F.col("_regex").isNotNull() & (part == number))
-            fitting = self._match_in_place(forms, patterns).select(matches.columns)
-            matches = matches.union(materialize(fitting))
+        patterns = self._compiled.where("_regex IS NOT NULL").withColumn("_size", _row_bytes())
+        patterns = running_totals(patterns, ["keyword"], {"_end": F.col("_size")})
+        part = F.floor(F.col("_end") / BROADCAST_BYTES)
+        for (number,) in patterns.select(part).distinct().collect():
+            fitting = self._match_in_place(forms, patterns.where(part == number))
+            matches = matches.union(materialize(fitting.select(matches.columns)))
         matched = forms.join(matches, "form", "semi").toDF("term", "n")
         wanted = TermTable(materialize(matched)).restrict(tokens.withColumnRenamed("form", "term"))
         return wanted.withColumnRenamed("term", "form").join(matches, "form")

@@ -14,25 +14,32 @@ from penprint.operators.concordance import Watchlist
 from penprint.operators.frequencies import by_frequency, term_counts
 from penprint.operators.ranking import top_per_group
 from penprint.sources.store import Table
-from penprint.streaming.batches import first_sightings, run_stateful_batches
+from penprint.streaming.batches import first_sightings, run_batches, run_stateful_batches
 
 
 def report_keywords(
     feed: DataFrame, watchlist: DataFrame, output_dir: str, interval: str | None = None
 ) -> DataFrame:
-    """Append each use of a (pattern_id, keyword) to `keyword_contexts`, once."""
-    hits = Table(feed.sparkSession, f"{output_dir}/keyword_contexts")
-    keywords = Watchlist(watchlist)
+    """Append each use of a (pattern_id, keyword) to `keyword_contexts`, once.
 
-    def report(texts: DataFrame, batch_id: int) -> None:
-        found = keywords.find(texts).select("pattern_id", "tweet_id", "pos", "pre", "hit", "post")
+    A watchlist too large to broadcast can be searched only batch by batch. Its repeats are then
+    found in the written table instead of the stream's state.
+    """
+    hits = Table(feed.sparkSession, f"{output_dir}/keyword_contexts")
+    keywords, texts = Watchlist(watchlist), feed.select("tweet_id", "text").dropna()
+    reported = ["pattern_id", "tweet_id", "pos", "pre", "hit", "post"]
+    if keywords.is_broadcast:
+        new = first_sightings(keywords.find(texts).select(reported), reported)
+        return run_stateful_batches(new, output_dir, hits, hits.append, interval)
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        found = keywords.find(batch).select(reported).distinct()
         if hits.exists():
-            # A corrected text repeats those hits of its earlier versions that it did not change.
-            found = found.subtract(hits.read(matching=texts.select("tweet_id").distinct()))
-        hits.append(found.distinct(), batch_id)
+            found = found.subtract(hits.read(matching=batch.select("tweet_id").distinct()))
+        hits.append(found, batch_id)
 
-    texts = first_sightings(feed.select("tweet_id", "text").dropna(), ["tweet_id", "text"])
-    return run_stateful_batches(texts, output_dir, hits, report, interval)
+    run_batches(texts, output_dir, report, interval)
+    return hits.read()
 
 
 def score_feed(

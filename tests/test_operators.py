@@ -118,7 +118,7 @@ def test_results_hold_when_nothing_fits_a_broadcast(
     spark, sample_dir, configure, monkeypatch, analysis, statement
 ):
     monkeypatch.setattr(term_table, "BROADCAST_BYTES", 50_000)
-    monkeypatch.setattr(concordance, "BROADCAST_BYTES", 6_000)
+    monkeypatch.setattr(concordance, "BROADCAST_BYTES", 3_000)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(analysis(spark, sample_dir), statement, sample_dir)
 
