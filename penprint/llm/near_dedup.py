@@ -22,6 +22,8 @@ from penprint.llm.minhash import Signatures, shingle_sets
 from penprint.llm.rows import annotate
 from penprint.sources.workspace import Store, materialize, scratch_tables
 
+_FEWEST_SIGNATURES_PER_TASK = 5_000
+
 
 def find_near_duplicates(
     documents: DataFrame,
@@ -94,7 +96,10 @@ def _sketch(texts: DataFrame, shingle_words: int, signatures: Signatures) -> Dat
 def _neighbourhoods(nodes: DataFrame, signatures: Signatures, store: Store) -> DataFrame:
     """(node, root) for the nodes that chains of close signatures connect."""
     signed = nodes.select("node", "signature", F.lit(8 * signatures.chunks).alias("n_bytes"))
-    buckets = form_groups(signatures.index_keys(signed))
+    # A signature turns into dozens of keys, so a file split of them is too much for one task.
+    most_tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = signed.repartition(min(most_tasks, nodes.count() // _FEWEST_SIGNATURES_PER_TASK + 1))
+    buckets = form_groups(signatures.index_keys(dealt))
     close = link_groups(buckets, signed, partial(_match_signatures, signatures), store)
     return connected_components(close, store)
 

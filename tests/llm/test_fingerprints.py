@@ -38,7 +38,7 @@ def test_peeling_recovers_every_difference(spark):
     draw = random.Random(3)
     drawn = ["\n".join(f"p{draw.randrange(90)}" for _ in range(n)) for n in range(0, 100, 7)]
     pairs = [*product(drawn, drawn), *product(ODD_TEXTS, [None, "one two three", drawn[3]])]
-    # The columns are named the wrong way round, which must not confuse the expression.
+    # The columns have each other's names, which must not confuse the expression.
     compared = versions(spark, pairs).select("doc_id", compare_versions("new", "old"))
     assert not re.search("Python|Arrow|Exchange", plan_of(compared))
     for (old, new), (_, found) in zip(pairs, rows_of(compared), strict=True):
