@@ -11,25 +11,37 @@ from pyspark.sql import functions as F
 
 from penprint.sources.workspace import Store
 
+_ROWS_PER_FILE = 200_000
+
 
 def draw(node: str, step: int = 0) -> str:
     """SQL for a node's random 64-bit number in one step. No two nodes draw the same."""
     return f"xxhash64({step}, {node})"
 
 
+def files_for(stored: DataFrame) -> int:
+    """How many files suit a table of numbers that is about as long as `stored`, or shorter.
+
+    Links shrink with every step, and one file per shuffle partition would soon be mostly overhead.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return max(cores, stored.count() // _ROWS_PER_FILE)
+
+
 def connected_components(links: DataFrame, store: Store, step: int = 0) -> DataFrame:
     """(node, root) for every linked node. The root is one node that stands for the component.
 
     `links` is a stored table with two columns of nodes. Repeats, loops and nulls are ignored.
     """
-    edges = links.toDF("a", "b").where("a != b")
+    edges, n_files = links.toDF("a", "b").where("a != b"), files_for(links)
     lower = f"if({draw('a', step)} < {draw('b', step)}, a, b)"
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS root")
-    moves = store(ends.groupBy("node").agg(F.expr(f"min_by(root, {draw('root', step)}) AS root")))
+    lowest = F.expr(f"min_by(root, {draw('root', step)}) AS root")
+    moves = store(ends.groupBy("node").agg(lowest).coalesce(n_files))
 
     moved = edges.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b")
     remaining = moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-    contracted = store(remaining.where("a != b").distinct())
+    contracted = store(remaining.where("a != b").distinct().coalesce(n_files))
     if contracted.isEmpty():
         return moves
     onward = connected_components(contracted, store, step + 1).toDF("root", "final")

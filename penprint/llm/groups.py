@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penprint.llm.batches import cuts, offsets_of, ranges
-from penprint.llm.components import draw
+from penprint.llm.components import draw, files_for
 from penprint.sources.workspace import Store
 
 BLOCK_ROWS = 1024
@@ -66,17 +66,17 @@ def link_groups(
     placed = dealt.withColumns({"b": F.col("a"), "leads": F.lit(False), "n_blocks": at_home})
     links = store(_link_tiles(placed, matcher))
 
-    split = links.where("n_blocks > 1")
+    split, n_files = links.where("n_blocks > 1"), files_for(links)
     clusters = split.groupBy("group", "n_blocks", "root").agg(F.count("*").alias("size"))
     unsettled = clusters.groupBy("group", "n_blocks").agg(
         F.expr("max(struct(size, root)).root AS largest"),
         F.expr("int(ceil(n_blocks * (1 - max(size) / sum(size)))) AS n_loose_blocks"),
     )
-    unsettled = store(unsettled.where("n_loose_blocks > 0"))
+    unsettled = store(unsettled.where("n_loose_blocks > 0").coalesce(n_files))
     if not unsettled.isEmpty():
         open_members = _with_payloads(split.join(unsettled, ["group", "n_blocks"]), payloads)
         links = links.union(_link_tiles(_remaining_tiles(open_members), matcher))
-    return store(links.select("node", "root").where("node != root").distinct())
+    return store(links.select("node", "root").where("node != root").distinct().coalesce(n_files))
 
 
 def _with_payloads(members: DataFrame, payloads: DataFrame) -> DataFrame:
