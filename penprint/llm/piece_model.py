@@ -2,6 +2,7 @@
 
 import struct
 from collections.abc import Iterator
+from functools import cached_property
 from io import BytesIO
 from itertools import count, pairwise
 
@@ -97,6 +98,22 @@ class Merges:
             right = np.where(is_left_later, right, self._left[right])
         return apart[places]
 
+    def pair_stays_apart(self, left: int, right: int) -> bool:
+        """`stay_apart` for a single pair, without the fixed cost of array operations."""
+        formed, deadline = self._formed, len(self._formed)
+        while self._formed_from.get((left, right), deadline) >= deadline:
+            if max(formed[left], formed[right]) < 0:
+                return True
+            if formed[left] > formed[right]:
+                deadline, left = formed[left], self._right[left]
+            else:
+                deadline, right = formed[right] + 1, self._left[right]
+        return False
+
+    @cached_property
+    def _formed_from(self) -> dict[tuple[int, int], int]:
+        return dict(zip(zip(self._left.tolist(), self._right.tolist()), self._formed.tolist()))
+
 
 def _last_merge(text: str, rank_of: dict[str, int]) -> list[str]:
     """Merge the characters of `text` until two parts are left, or until no merge applies."""

@@ -6,6 +6,10 @@ take the best-scoring path; byte-pair models take the one path whose neighbours
 """
 
 import os
+from array import array
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +23,14 @@ from penprint.llm.rows import annotate
 from penprint.sources import files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-LONGEST_WORD = 4096
 # Large slices hold many repeats of each word.
 _SLICE_BYTES = 6 << 20
 _LETTERS_AT_ONCE = 1 << 17
 # Longer words are rare, so they are padded to a power of two to have company.
 _LONGEST_UNPADDED = 16
+# A still longer word, such as a gene sequence, would have no company and is searched alone.
+_LONGEST_BATCHED = 256
+_PAIRS_REMEMBERED = 1 << 16
 
 
 def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel:
@@ -36,10 +42,8 @@ def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel
 def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add token_ids, n_tokens and is_lossless to each row with a `text`, without a shuffle.
 
-    The ids are those of the SentencePiece library, except that a run of over `LONGEST_WORD`
-    characters without any certain boundary is given one at that interval. is_lossless tells
-    whether the ids decode to the very text, which a normalizing model or a word mark in the
-    text prevents.
+    The ids are those of the SentencePiece library. is_lossless tells whether they decode to the
+    very text, which a normalizing model or a word mark in the text prevents.
 
     Null and empty texts have no tokens and are lossless. Texts of any length are encoded
     whole, and each row alone. Of equally good paths the one with the longer last piece wins.
@@ -108,9 +112,6 @@ def _cut_words(texts: pa.Array, model: PieceModel) -> tuple[pa.DictionaryArray,
     is_bound[1:-1] = ~model.may_join(code_points)
     is_bound[text_offsets] = True
     bounds = np.flatnonzero(is_bound)
-    for word in np.flatnonzero(np.diff(bounds) > LONGEST_WORD):
-        is_bound[bounds[word] : bounds[word + 1] : LONGEST_WORD] = True
-    bounds = np.flatnonzero(is_bound)
 
     buffers = [None, pa.py_buffer(bounds * code_points.itemsize), pa.py_buffer(code_points)]
     words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
@@ -126,7 +127,10 @@ def _spell_words(words: pa.Array, model: PieceModel) -> pa.ListArray:
 
     # The piece that ends at each character, if one does.
     endings = np.full(len(code_points), NO_PIECE, np.int32)
-    for length in np.unique(padded).astype(int):
+    for word in np.flatnonzero(padded > _LONGEST_BATCHED):
+        span = slice(offsets[word], offsets[word + 1])
+        endings[span] = _viterbi_alone(code_points[span], model)
+    for length in np.unique(padded[padded <= _LONGEST_BATCHED]).astype(int):
         alike = np.flatnonzero(padded == length)
         for run in cuts(lengths[alike], _LETTERS_AT_ONCE):
             places = offsets[alike[run]] + np.arange(length)[:, None]
@@ -176,3 +180,35 @@ def _viterbi(letters: np.ndarray, lengths: np.ndarray, model: PieceModel) -> np.
         ends = backpointers[ends, columns]
         ends, columns = ends[ends > 0], columns[ends > 0]
     return endings
+
+
+def _viterbi_alone(letters: np.ndarray, model: PieceModel) -> np.ndarray:
+    """What `_viterbi` finds for one word, in linear time and with 20 bytes for each letter."""
+    n_places = len(letters) + 1
+    best = array("d", [0.0]) + array("d", [-np.inf]) * len(letters)
+    last_piece, backpointers = array("i", [model.unknown]) * n_places, array("i", [0]) * n_places
+    stays_apart = model.merges and lru_cache(_PAIRS_REMEMBERED)(model.merges.pair_stays_apart)
+    for start, end, piece, score in _pieces_within(letters, model):
+        total = best[start] + score
+        if total > best[end] and (not stays_apart or stays_apart(last_piece[start], piece)):
+            best[end], last_piece[end], backpointers[end] = total, piece, start
+
+    endings, end = np.full(len(letters), NO_PIECE, np.int32), len(letters)
+    while end:
+        endings[end - 1], end = last_piece[end], backpointers[end]
+    return endings
+
+
+def _pieces_within(letters: np.ndarray, model: PieceModel) -> Iterator[tuple[int, int, int, float]]:
+    """The start, end, id and score of every piece in a word, by start. Many are probed at once."""
+    stride = _LETTERS_AT_ONCE // model.longest
+    for first in range(0, len(letters), stride):
+        starts = np.arange(first, min(first + stride, len(letters)))
+        places = starts[:, None] + np.arange(model.longest)
+        ahead = letters.take(places.T, mode="clip")
+        _, *hashes = accumulate(ahead, extend_hashes, initial=EMPTY_HASH)
+        pieces = np.where(places < len(letters), model.pieces[np.column_stack(hashes)], NO_PIECE)
+        pieces[pieces[:, 0] == NO_PIECE, 0] = model.unknown
+        found = np.nonzero(pieces != NO_PIECE)
+        fields = starts[found[0]], places[found] + 1, pieces[found], model.scores[pieces[found]]
+        yield from zip(*(field.tolist() for field in fields))

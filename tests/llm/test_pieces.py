@@ -1,6 +1,7 @@
 """SentencePiece encoding against the SentencePiece library, and the way back."""
 
 import os
+import random
 from functools import cache
 from pathlib import Path
 
@@ -49,6 +50,22 @@ def test_every_piece_and_pair_of_pieces_is_encoded_like_the_library_does(model,
     assert pieces.encode(pa.array(texts), model).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("alphabet", ["a", " ", "-", "ACGT", "-=_*", "etaoinshr", "оеаинт"])
+def test_a_long_unbroken_run_is_encoded_like_the_library_does(model, library, alphabet):
+    run = "".join(random.Random(0).choices(alphabet, k=20_001))
+    texts = [run, f"the {run[:257]}🙂{run[:4_097]} end", run[:255], run[:256]]
+    assert pieces.encode(pa.array(texts), model).to_pylist() == library.encode(texts)
+
+
+@pytest.mark.parametrize("kind", [b"", AS_UNIGRAM], ids=["byte_pair", "unigram"])
+def test_a_word_gets_the_same_ids_alone_as_in_a_batch(model_file, monkeypatch, kind):
+    model, draw = PieceModel(model_file + kind), random.Random(1)
+    texts = pa.array(["".join(draw.choices("aab  -=.the\n🙂\U000e0041", k=n)) for n in range(120)])
+    batched = pieces.encode(texts, model)
+    monkeypatch.setattr(pieces, "_LONGEST_BATCHED", 0)
+    assert pieces.encode(texts, model) == batched
+
+
 def test_a_unigram_model_takes_a_best_path(model_file, sample_dir):
     unigram = SentencePieceProcessor(model_proto=model_file + AS_UNIGRAM)
     words = {w for (text,) in stored(sample_dir, "documents", "text")[:20] for w in text.split()}
