@@ -25,6 +25,7 @@ _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_SURFACE = " ⁇ "
 _FILTER_BITS = 20
+_SLOTS_PER_KEY = 8
 
 
 def extend_hashes(hashes: np.ndarray, code_points: np.ndarray) -> np.ndarray:
@@ -33,21 +34,30 @@ def extend_hashes(hashes: np.ndarray, code_points: np.ndarray) -> np.ndarray:
 
 
 class SortedKeys:
-    """A map from well-scattered 64-bit keys to piece ids, by binary search behind a bit filter."""
+    """A map from well-scattered 64-bit keys to piece ids.
+
+    A key's leading bits tell where among the sorted keys its probe starts. Most probes end at
+    that very place, where a binary search would take fifteen steps.
+    """
 
     def __init__(self, keys: np.ndarray, pieces: np.ndarray):
         order = np.argsort(keys)
-        self._keys, self._pieces = keys[order], pieces[order].astype(np.int32)
-        self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        self._filter[keys >> 64 - _FILTER_BITS] = True
+        # The largest possible key at the end stops every probe.
+        self._keys = np.append(keys[order], ~np.uint64(0))
+        self._pieces = np.append(pieces[order], NO_PIECE).astype(np.int32)
+        bits = (_SLOTS_PER_KEY * len(self._keys)).bit_length()
+        self._shift = 64 - bits
+        lowest_keys = np.arange(1 << bits, dtype=np.uint64) << self._shift
+        self._starts = np.searchsorted(self._keys, lowest_keys).astype(np.int32)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         flat = keys.ravel()
-        pieces = np.full(len(flat), NO_PIECE, np.int32)
-        likely = np.flatnonzero(self._filter[(flat >> 64 - _FILTER_BITS).view(np.int64)])
-        places = np.searchsorted(self._keys[:-1], flat[likely])
-        is_there = self._keys[places] == flat[likely]
-        pieces[likely] = np.where(is_there, self._pieces[places], NO_PIECE)
+        places = self._starts.take((flat >> self._shift).view(np.int64)).astype(np.intp)
+        behind = np.flatnonzero(self._keys.take(places) < flat)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._keys.take(places[behind]) < flat[behind]]
+        pieces = np.where(self._keys.take(places) == flat, self._pieces.take(places), NO_PIECE)
         return pieces.reshape(keys.shape)
 
 
