@@ -11,7 +11,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from penprint.llm.batches import (
     text_function,
 )
 from penprint.llm.rows import annotate
+from penprint.sources.workspace import Store, scratch_tables
 
 GRAM_SIZES = (3, 4, 5)
 BUCKET_BITS = 18
@@ -36,6 +36,7 @@ _LAYER_STEP = 0.4
 _FIRST_SQUARE = 1e-5
 # An n-gram's evidence is damped as if it were also in this many texts that tell nothing.
 _UNSEEN_TEXTS = 5
+_DRAWING_ORDER = ["draw", "text_hash"]
 
 Bag = tuple[np.ndarray, np.ndarray]
 
@@ -87,30 +88,48 @@ def fit_toxicity_model(
     ignored, a text counts once however often it is repeated, and any label 1 makes it toxic.
     Without examples, every text scores 0.1.
     """
-    marked = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
-    marked = marked.agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
-    drawn = marked.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_examples)
-    fetched = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    distinct = fetched.groupBy("text").agg(F.expr("max(toxic) toxic"), F.expr("min(draw) draw"))
-    examples = distinct.orderBy("draw", "text").limit(max_examples)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bags, targets, n_bytes = [], [], 0
+        bags, targets = [], []
         for batch in batches:
-            before = n_bytes + offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
-            fitting, n_bytes = batch.filter(before[:-1] <= max_bytes), before[-1]
-            bags += _bags(fitting["text"])
-            targets += fitting["toxic"].to_pylist()
+            bags += _bags(batch["text"])
+            targets += batch["toxic"].to_pylist()
         weights = _train(bags, targets, epochs)
         yield pa.record_batch({"weights": [each.tobytes() for each in weights]})
 
-    trained = examples.coalesce(1).mapInArrow(train, "weights binary").collect()
+    with scratch_tables(documents.sparkSession, "toxicity-sample") as store:
+        examples = draw_examples(documents, labels, max_examples, max_bytes, store)
+        in_order = examples.repartition(1).sortWithinPartitions(*_DRAWING_ORDER)
+        trained = in_order.mapInArrow(train, "weights binary").collect()
     weights = [np.frombuffer(row.weights, np.float32) for row in trained]
     # Spark starts no task for a sample that it knows to be empty.
     embeddings, output, bias = weights or _train([], [], epochs)
     return ToxicityModel(embeddings.reshape(-1, DIMENSIONS), output.reshape(DIMENSIONS, -1), bias)
 
 
+def draw_examples(
+    documents: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, store: Store
+) -> DataFrame:
+    """The sample of `fit_toxicity_model`, as (text, toxic, draw, text_hash).
+
+    Where it ends is worked out from the sizes alone, so no text beyond it reaches the fit's task.
+    """
+    marked = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    marked = marked.agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
+    drawn = marked.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_examples)
+    fetched = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    distinct = fetched.groupBy("text").agg(F.expr("max(toxic) toxic"), F.expr("min(draw) draw"))
+    examples = store(distinct.withColumn("text_hash", F.xxhash64("text")))
+
+    measured = examples.selectExpr(*_DRAWING_ORDER, "coalesce(octet_length(text), 0) AS n_bytes")
+    sizes = measured.orderBy(_DRAWING_ORDER).take(max_examples)
+    n_fitting = np.count_nonzero(offsets_of([row.n_bytes for row in sizes])[:-1] <= max_bytes)
+    if not n_fitting:
+        return examples.limit(0)
+    last = sizes[n_fitting - 1]
+    return examples.where(f"(draw, text_hash) <= ({last.draw}L, {last.text_hash}L)")
+
+
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 

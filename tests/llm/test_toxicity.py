@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from penprint.llm import queries
-from penprint.llm.toxicity import fit_toxicity_model
+from penprint.llm.toxicity import draw_examples, fit_toxicity_model
+from penprint.sources.workspace import materialize
 from tests import by_hand
 from tests.compare import rows_of
 from tests.llm.corpora import LONG_TEXT, documents, frame, plan_of, prose, stored
@@ -69,5 +70,19 @@ def test_the_sample_is_bounded(spark, bound):
     assert round(prior, 6) in (0.1 / 2, 1.1 / 2)
 
 
+def test_the_sample_ends_with_the_first_text_that_exceeds_its_bytes(spark):
+    # Three texts under each id tie in the draw.
+    texts = frame(spark, "documents", [(i // 3, f"{i:0100}") for i in range(60)])
+    labels = frame(spark, "labels", LABELS)
+
+    def drawn(max_bytes):
+        examples = draw_examples(texts, labels, 1_000, max_bytes, materialize)
+        return rows_of(examples, "draw", "text_hash", "text")
+
+    everything = sorted(drawn(6_000))
+    assert len(everything) == 60
+    assert sorted(drawn(1_050)) == everything[:11]
+
+
 def test_without_labels_every_text_gets_the_prior(spark):
     assert scores(spark, fit(spark, []), [None, TEXTS[0]]) == pytest.approx([0.1, 0.1])
