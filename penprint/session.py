@@ -1,5 +1,7 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
+import os
+import tempfile
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
@@ -22,6 +24,8 @@ SETTINGS = {
     # Recording the Python call site of every column expression takes longer than planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A socket's whole path must fit into about 100 bytes.
+_LONGEST_SOCKET_FOLDER = 60
 
 _overrides_lock = threading.Lock()
 _open_overrides: Counter[tuple[SparkSession, str]] = Counter()
@@ -32,10 +36,26 @@ def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with the recommended settings; `master` defaults to the submitted one."""
-    builder = SparkSession.builder.appName("penprint").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | (_socket_settings() if master and master.startswith("local") else {})
+    builder = SparkSession.builder.appName("penprint").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _socket_settings() -> dict[str, str]:
+    """Talk to Python workers through Unix sockets, where the temporary folder allows it.
+
+    That spares a Python job about 40 ms, which adds up in a fit of many passes. It is left to
+    local sessions, since the folders of a cluster's containers are not known here.
+    """
+    folder = tempfile.gettempdir()
+    if os.name != "posix" or len(os.fsencode(folder)) > _LONGEST_SOCKET_FOLDER:
+        return {}
+    return {
+        "spark.python.unix.domain.socket.enabled": "true",
+        "spark.python.unix.domain.socket.dir": folder,
+    }
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for a block. The last of several threads to leave puts the old ones back."""
