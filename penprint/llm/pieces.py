@@ -5,7 +5,6 @@ distinct word once. Words of equal length advance through the search together. U
 take the best-scoring path; byte-pair models take the one path whose neighbours stay apart.
 """
 
-import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from penprint.llm.batches import cuts, offsets_of, ranges, text_function, to_lists, to_struct
 from penprint.llm.piece_model import EMPTY_HASH, NO_PIECE, PieceModel, extend_hashes
 from penprint.llm.rows import annotate
-from penprint.sources import files
+from penprint.llm.tables import read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Large slices hold many repeats of each word.
@@ -33,10 +32,9 @@ _LONGEST_BATCHED = 256
 _PAIRS_REMEMBERED = 1 << 16
 
 
-def load_piece_model(spark: SparkSession, path: str | None = None) -> PieceModel:
-    """Read a `.model` file, by default `DEFAULT_MODEL` in the folder named by TOKENIZER_DIR."""
-    path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
-    return PieceModel(files.read_bytes(spark, path))
+def load_piece_model(spark: SparkSession, path: str = DEFAULT_MODEL) -> PieceModel:
+    """Read a `.model` file. A bare file name is looked for in TOKENIZER_DIR."""
+    return PieceModel(read_vocabulary(spark, path))
 
 
 def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:

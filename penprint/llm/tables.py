@@ -1,8 +1,23 @@
-"""The tables of a training corpus."""
+"""The tables of a training corpus, and the vocabulary files that it is tokenized with."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from penprint.sources import files
+
+TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read `<data_dir>/<table>.parquet`: `documents`, `labels`, `benchmark` or `pages`."""
+    """Read `<data_dir>/<table>.parquet`, such as `documents`, `pages` or `embeddings`."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
+
+
+def read_vocabulary(spark: SparkSession, path: str) -> bytes:
+    """The content of a tokenizer's file. A bare file name is looked for in TOKENIZER_DIR."""
+    if "/" not in path:
+        if not (folder := os.environ.get(TOKENIZER_FOLDER_VARIABLE)):
+            raise ValueError(f"give the full path of {path}, or set {TOKENIZER_FOLDER_VARIABLE}")
+        path = f"file://{os.path.abspath(folder)}/{path}"
+    return files.read_bytes(spark, path)
