@@ -13,9 +13,13 @@ def annotate(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFrame
     The fields come out of a generator, so `result` is computed once per row, however many
     filters and projections use them afterwards.
     """
-    replaced = {name.lower() for name in names}
-    kept = [f"`{name.replace('`', '``')}`" for name in rows.columns if name.lower() not in replaced]
-    return rows.select(*kept, F.inline(F.array(result)).alias(*names))
+    return rows.select(*columns_except(rows, names), F.inline(F.array(result)).alias(*names))
+
+
+def columns_except(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    """The other columns of `rows`, quoted so that any name can be selected."""
+    unwanted = {name.lower() for name in names}
+    return [f"`{name.replace('`', '``')}`" for name in rows.columns if name.lower() not in unwanted]
 
 
 def wrap(rows: DataFrame, *inputs: Column | str, rewritten: Sequence[str] = ()) -> DataFrame:
