@@ -4,17 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penprint.functions.arrays import literal_array
+from penprint.llm.alignment import OVERLAPS, align_tokens
+from penprint.llm.byte_tokenizers import load_tokenizer
 from penprint.llm.decontamination import find_contamination
+from penprint.llm.embedding_dedup import find_similar_vectors
 from penprint.llm.language_id import fit_language_model
 from penprint.llm.license_scan import KEY_PHRASES, NOTICES, find_licenses
 from penprint.llm.line_dedup import remove_repeated_lines
+from penprint.llm.manifest import Manifest
 from penprint.llm.near_dedup import find_near_duplicates
 from penprint.llm.pieces import encode_documents, load_piece_model
 from penprint.llm.secret_scan import KNOWN_SHAPES, find_secrets
 from penprint.llm.segmentation import count_words
 from penprint.llm.tables import read_table
+from penprint.llm.token_links import count_links, groups_digest, score_links
 from penprint.llm.toxicity import fit_toxicity_model
 from penprint.llm.url_filter import filter_urls
+from penprint.sources.workspace import materialize, scratch_tables
 
 SITE_RULES = (
     {"verdict": "allow", "host": "org", "path": "/"},
@@ -24,6 +30,7 @@ SITE_RULES = (
     {"verdict": "block", "host": "com", "path": "/de/"},
 )
 TOXIC_FROM = 0.3
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +128,35 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that is kept."""
     return find_near_duplicates(_texts(spark, data_dir)).drop("text_hash")
+
+
+def token_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's two tokenizations line up, and how usual its links are in the corpus."""
+    tokenizers = [load_tokenizer(spark, name) for name in ALIGNED_TOKENIZERS]
+    sizes = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "sizes_a"}
+    measures = {name: F.size(array).cast("long") for name, array in sizes.items()}
+    with scratch_tables(spark, "alignments") as store:
+        aligned = store(align_tokens(_texts(spark, data_dir), *tokenizers).drop(*OVERLAPS))
+        measured = aligned.withColumns(measures | {"groups_sha256": groups_digest()})
+        scored = score_links(measured, materialize(count_links(aligned)))
+    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def audit_report(documents: DataFrame, copy: DataFrame) -> DataFrame:
+    """Commit to the documents, and tell for each whether its row in a `copy` is unchanged."""
+    manifest = Manifest.build(documents)
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return manifest.audit(copy).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def similar_embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's near duplicates among those with its label, and whether it is the one kept."""
+    return find_similar_vectors(read_table(spark, data_dir, "embeddings"), within="label")

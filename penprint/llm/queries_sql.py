@@ -54,3 +54,21 @@ SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
 USING (doc_id)
 """
+
+SIMILAR_EMBEDDING_GROUPS = """
+WITH RECURSIVE directed AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
+        AND list_bool_or(list_transform(embedding, lambda x: x <> 0))
+), links AS MATERIALIZED (
+    SELECT a.vec_id AS source, b.vec_id AS target FROM directed a JOIN directed b USING (label)
+    WHERE a.vec_id <> b.vec_id AND CASE WHEN len(a.vector) = len(b.vector)
+        THEN list_cosine_similarity(a.vector, b.vector) >= 0.93 END
+), reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION SELECT vec_id, target FROM reached JOIN links ON other = source
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE source = vec_id) AS n_links,
+    min(other) AS component_id, vec_id = component_id AS kept
+FROM reached GROUP BY vec_id
+"""

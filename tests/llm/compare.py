@@ -1,8 +1,11 @@
 """Plain versions of what several operators are compared with."""
 
+import os
 from collections.abc import Hashable, Iterable
+from types import ModuleType
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from tests.compare import assert_same_rows, rows_of
@@ -22,8 +25,21 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """The same column names, types and rows as a DuckDB statement gives."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            if os.path.exists(path := f"{data_dir}/{name}.parquet"):
+                connection.read_parquet(path).create_view(name)
         result = connection.sql(statement)
         types = [str(kind).lower().replace("varchar", "string") for kind in result.types]
         assert frame.dtypes == list(zip(result.columns, types))
         assert_same_rows(rows_of(frame), result.fetchall())
+
+
+def count_tile_rows(monkeypatch: pytest.MonkeyPatch, module: ModuleType) -> list[int]:
+    """A list that gains the number of rows whenever `module` sends some to tiles."""
+    map_tiles, counts = module.map_tiles, []
+
+    def counting(placed, *arguments):
+        counts.append(placed.count())
+        return map_tiles(placed, *arguments)
+
+    monkeypatch.setattr(module, "map_tiles", counting)
+    return counts

@@ -20,13 +20,15 @@ SCHEMAS = {
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
+    "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
 }
 # Names that the operators use for their results or along the way.
 CLASHING_NAMES = """
-    address arguments component_id digest document draw first given group hit_words host is_lossless
-    item_ids kept key lang_pred line line_nos lines n n_lines n_removed n_shingles n_tokens n_words
-    node notices page path place rank rejected root row rule score secrets signature text_hash
-    token_ids toxic verdict width word words
+    address arguments block buckets clique component_id digest document draw first given group
+    hit_words host ids_a is_lossless item_ids kept key lang_pred leaf line line_nos lines n n_lines
+    n_links n_removed n_shingles n_tokens n_words node notices page parts path place position proof
+    rank rejected root row rule scope score secrets signature table text_hash token_ids toxic tree
+    verdict width word words
 """.split()
 NORTHERN = "ka ri to ne su la mi po te ku".split()
 SOUTHERN = "zho bry wag qua fex gud dji chy".split()
