@@ -11,45 +11,76 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penprint.llm.batches import cuts, offsets_of, slices, to_lists
+from penprint.llm.batches import cut_bytes, offsets_of, slices, to_lists
 from penprint.llm.byte_tokenizers import ByteTokenizer, tokenize
 
-GROUPS = ["ids_a", "ids_b", "sizes_a", "sizes_b"]
-OVERLAPS = ["overlaps_a", "overlaps_b"]
-TOKENS_AT_ONCE = 1 << 17
+COUNTS = ["n_a", "n_b", "n_groups"]
+ARRAYS = ["ids_a", "sizes_a", "ids_b", "sizes_b", "overlaps_a", "overlaps_b"]
+PACKED = ["groups_a", "groups_b"]
+ID_BITS = 21
+
+_PACKED_BYTES = 3
 # Large slices hold many repeats of each word.
-_SLICE_BYTES = 12 << 20
+_SLICE_BYTES = 16 << 20
 
 
-def align_tokens(documents: DataFrame, a: ByteTokenizer, b: ByteTokenizer) -> DataFrame:
-    """One row of `GROUPS` and `OVERLAPS` for each row (doc_id, text), without a shuffle.
+def align_tokens(
+    documents: DataFrame, a: ByteTokenizer, b: ByteTokenizer, packed: bool = False
+) -> DataFrame:
+    """One row with the `COUNTS` and `ARRAYS` for each row (doc_id, text), without a shuffle.
 
     ids_a and ids_b are the tokens of the text behind a space. The byte offsets at which tokens of
     both sides end cut them into groups, and group i has sizes_a[i] and sizes_b[i] of them. The
     tokens at places overlaps_a[j] and overlaps_b[j], counted from 0, share a byte.
 
-    All six arrays are empty for a text that is null, empty or not UTF-8, or that one tokenizer
-    does not give back byte for byte. Texts of any length are aligned whole, and each row alone,
-    whatever its doc_id. An empty table gives no rows, and other columns are ignored.
+    If `packed`, two binary columns of `pack` take the arrays' place. They are far cheaper to store.
+
+    A text has no tokens if it is null, empty or not UTF-8, or if one tokenizer does not give it
+    back byte for byte. Texts of any length are aligned whole, and each row alone, whatever its
+    doc_id. An empty table gives no rows, and other columns are ignored.
     """
+    results = dict.fromkeys(COUNTS, "long")
+    results |= dict.fromkeys(PACKED, "binary") if packed else dict.fromkeys(ARRAYS, "array<int>")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc_ids = batch["doc_id"]
             for texts in slices(batch["text"], _SLICE_BYTES):
-                ids_a, ids_b = tokenize(texts, [a, b])
-                for run in cuts(ids_a.value_lengths().to_numpy() + 1, TOKENS_AT_ONCE):
-                    aligned = _align(_Side(ids_a[run], a), _Side(ids_b[run], b))
-                    yield pa.record_batch([doc_ids[run], *aligned], ["doc_id", *GROUPS, *OVERLAPS])
-                doc_ids = doc_ids[len(texts) :]
+                for ids_a, ids_b in tokenize(texts, [a, b]):
+                    found = _align(_Side(ids_a, a), _Side(ids_b, b))
+                    counts = [n.value_lengths().cast(pa.int64()) for n in (ids_a, ids_b, found[1])]
+                    columns = [pack(*found[:2]), pack(*found[2:4])] if packed else found
+                    own, doc_ids = doc_ids[: len(ids_a)], doc_ids[len(ids_a) :]
+                    yield pa.record_batch([own, *counts, *columns], ["doc_id", *results])
                 pa.default_memory_pool().release_unused()
 
     texts = documents.select("doc_id", F.try_validate_utf8("text").alias("text"))
-    results = dict.fromkeys([*GROUPS, *OVERLAPS], F.lit(None).cast("array<int>"))
-    return texts.mapInArrow(align, texts.drop("text").withColumns(results).schema)
+    typed = {name: F.lit(None).cast(kind) for name, kind in results.items()}
+    return texts.mapInArrow(align, texts.drop("text").withColumns(typed).schema)
+
+
+def pack(ids: pa.ListArray, sizes: pa.ListArray) -> pa.Array:
+    """Each token as three little-endian bytes: twice its id, plus one if it ends a group."""
+    codes = ids.flatten().to_numpy().astype("<u4") << 1
+    if codes.max(initial=0) >> ID_BITS + 1:
+        raise ValueError(f"token ids must fit into {ID_BITS} bits")
+    codes[sizes.flatten().to_numpy().cumsum() - 1] |= 1
+    data = np.ndarray(len(codes), f"V{_PACKED_BYTES}", codes, strides=codes.strides).tobytes()
+    return cut_bytes(pa.binary(), data, _PACKED_BYTES * offsets_of(ids.value_lengths().to_numpy()))
+
+
+def unpack(packed: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+    """The ids and the sizes of the groups that `pack` was given."""
+    offsets = offsets_of(pc.binary_length(packed).to_numpy() // _PACKED_BYTES)
+    data = b"".join([*packed.to_pylist(), bytes(4)])
+    codes = np.ndarray(offsets[-1], "<i4", data, strides=[_PACKED_BYTES]) & (2 << ID_BITS) - 1
+    lasts = np.flatnonzero((codes & 1).astype(bool))
+    sizes = to_lists(lasts.searchsorted(offsets), np.diff(lasts, prepend=-1))
+    return to_lists(offsets, codes >> 1), sizes
 
 
 class _Side:
@@ -90,4 +121,4 @@ def _align(a: _Side, b: _Side) -> list[pa.Array]:
     lasts = [(side, tokens[closing]) for side, tokens in sides]
     sizes = [side.by_document(last, np.diff(last, prepend=-1)) for side, last in lasts]
     overlaps = [side.by_document(tokens, side.places(tokens)) for side, tokens in sides]
-    return [a.ids, b.ids, *sizes, *overlaps]
+    return [a.ids, sizes[0], b.ids, sizes[1], *overlaps]

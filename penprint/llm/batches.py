@@ -72,6 +72,12 @@ def to_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def cut_bytes(kind: pa.DataType, data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The strings or byte strings between consecutive offsets of `data`."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+
+
 def to_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Columns of equal length as one column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -3,7 +3,7 @@
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -11,10 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from penprint.llm.batches import SPACE, offsets_of, slices, to_lists
+from penprint.llm.batches import SPACE, cut_bytes, offsets_of, slices, to_lists
 from penprint.llm.tables import read_vocabulary
 
 _WORD_MARK = "▁"
+# The libraries return an object for every word, so they get few at a time.
+_WORD_BYTES_AT_ONCE = 1 << 16
+_TEXT_BYTES_AT_ONCE = 1 << 18
 # Every white space character beyond ASCII begins with one of these bytes in UTF-8.
 _WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _OPENS_WORD = np.array([byte > SPACE and byte not in _WHITE_SPACE_LEADS for byte in range(256)])
@@ -53,8 +56,8 @@ class ByteTokenizer(ABC):
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The ids of byte strings that each begin with a space. Special tokens are plain text."""
-        encoded = (self._encode(part.cast(pa.string()).to_pylist()) for part in slices(words))
-        parts = [pa.array(ids, pa.list_(pa.int32())) for ids in encoded]
+        texts = (part.cast(pa.string()).to_pylist() for part in slices(words, _WORD_BYTES_AT_ONCE))
+        parts = [pa.array(self._encode(some), pa.list_(pa.int32())) for some in texts]
         return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -117,22 +120,26 @@ def load_tokenizer(spark: SparkSession, path: str) -> ByteTokenizer:
     return kind(read_vocabulary(spark, path))
 
 
-def tokenize(texts: pa.Array, tokenizers: Sequence[ByteTokenizer]) -> list[pa.ListArray]:
-    """Per tokenizer, the ids of each text behind a space. Each distinct word is encoded once.
+def tokenize(texts: pa.Array, tokenizers: Sequence[ByteTokenizer]) -> Iterator[list[pa.ListArray]]:
+    """For one short run of texts after another, each tokenizer's ids of each text behind a space.
 
-    A text has no ids if it is null or empty, or if any tokenizer fails to give its bytes back.
+    Each distinct word of all the texts is encoded once. A text has no ids if it is null or empty,
+    or if any tokenizer fails to give its bytes back.
     """
-    words, offsets = _cut(texts, all(tokenizer.stays_within_words for tokenizer in tokenizers))
-    coded = words.dictionary_encode()
-    encoded = [tokenizer.encode(coded.dictionary) for tokenizer in tokenizers]
-    restored = [tokenizer.decode(ids) for tokenizer, ids in zip(tokenizers, encoded)]
-    is_changed = np.any([np.asarray(pc.not_equal(each, coded.dictionary)) for each in restored], 0)
-
-    numbers, n_words = coded.indices.to_numpy(), np.diff(offsets)
-    is_intact = np.diff(np.flatnonzero(is_changed[numbers]).searchsorted(offsets)) == 0
-    numbers, offsets = numbers[np.repeat(is_intact, n_words)], offsets_of(n_words * is_intact)
-    by_word = (ids.take(numbers) for ids in encoded)
-    return [to_lists(ids.offsets.take(offsets), ids.values) for ids in by_word]
+    into_words = all(tokenizer.stays_within_words for tokenizer in tokenizers)
+    words, bounds = zip(*(_cut(run, into_words) for run in slices(texts, _TEXT_BYTES_AT_ONCE)))
+    words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    encoded = [tokenizer.encode(words.dictionary) for tokenizer in tokenizers]
+    restored = (tokenizer.decode(ids) for tokenizer, ids in zip(tokenizers, encoded))
+    is_changed = np.any([np.asarray(pc.not_equal(each, words.dictionary)) for each in restored], 0)
+
+    runs = np.split(words.indices.to_numpy(), np.cumsum([offsets[-1] for offsets in bounds]))
+    for numbers, offsets in zip(runs, bounds):
+        n_words = np.diff(offsets)
+        is_intact = np.diff(np.flatnonzero(is_changed[numbers]).searchsorted(offsets)) == 0
+        kept, starts = numbers[np.repeat(is_intact, n_words)], offsets_of(n_words * is_intact)
+        by_word = (ids.take(kept) for ids in encoded)
+        yield [to_lists(ids.offsets.take(starts), ids.values) for ids in by_word]
 
 
 def _cut(texts: pa.Array, into_words: bool) -> tuple[pa.Array, np.ndarray]:
@@ -147,6 +154,5 @@ def _cut(texts: pa.Array, into_words: bool) -> tuple[pa.Array, np.ndarray]:
         spaces = np.flatnonzero(data[1:-1] == SPACE) + 1
         is_edge[spaces] = (data[spaces - 1] > SPACE) & _OPENS_WORD[data[spaces + 1]]
     is_edge[offsets] = True
-    edges = np.flatnonzero(is_edge).astype(np.int32)
-    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers), edges.searchsorted(offsets)
+    edges = np.flatnonzero(is_edge)
+    return cut_bytes(pa.binary(), data, edges), edges.searchsorted(offsets)

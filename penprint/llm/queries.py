@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penprint.functions.arrays import literal_array
-from penprint.llm.alignment import OVERLAPS, align_tokens
+from penprint.llm.alignment import COUNTS, align_tokens
 from penprint.llm.byte_tokenizers import load_tokenizer
 from penprint.llm.decontamination import find_contamination
 from penprint.llm.embedding_dedup import find_similar_vectors
@@ -20,6 +20,7 @@ from penprint.llm.tables import read_table
 from penprint.llm.token_links import count_links, groups_digest, score_links
 from penprint.llm.toxicity import fit_toxicity_model
 from penprint.llm.url_filter import filter_urls
+from penprint.session import overriding
 from penprint.sources.workspace import materialize, scratch_tables
 
 SITE_RULES = (
@@ -31,6 +32,7 @@ SITE_RULES = (
 )
 TOXIC_FROM = 0.3
 ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "12m"}
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,13 +135,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's two tokenizations line up, and how usual its links are in the corpus."""
     tokenizers = [load_tokenizer(spark, name) for name in ALIGNED_TOKENIZERS]
-    sizes = {"n_a": "ids_a", "n_b": "ids_b", "n_groups": "sizes_a"}
-    measures = {name: F.size(array).cast("long") for name, array in sizes.items()}
-    with scratch_tables(spark, "alignments") as store:
-        aligned = store(align_tokens(_texts(spark, data_dir), *tokenizers).drop(*OVERLAPS))
-        measured = aligned.withColumns(measures | {"groups_sha256": groups_digest()})
-        scored = score_links(measured, materialize(count_links(aligned)))
-    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+    with scratch_tables(spark, "alignments") as store, overriding(spark, _SMALL_BATCHES):
+        aligned = store(align_tokens(_texts(spark, data_dir), *tokenizers, packed=True))
+        digested = aligned.withColumn("groups_sha256", groups_digest())
+        scored = score_links(digested, materialize(count_links(aligned)))
+    return scored.select("doc_id", *COUNTS, "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def audit_report(documents: DataFrame, copy: DataFrame) -> DataFrame:

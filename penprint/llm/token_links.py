@@ -1,7 +1,7 @@
 """Which ids of two vocabularies stand for each other, according to a corpus of alignments.
 
 A link is an occurrence of an A token and one of a B token in the same group. The input of all
-functions here has the `GROUPS` columns of `align_tokens`. Each row counts as a document, also if
+functions here has the `PACKED` columns of `align_tokens`. Each row counts as a document, also if
 it is repeated. A row without tokens has no links, and an empty table gives no rows.
 """
 
@@ -16,16 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from penprint.llm.alignment import GROUPS, TOKENS_AT_ONCE
+from penprint.llm.alignment import ID_BITS, PACKED, unpack
 from penprint.llm.batches import cuts, offsets_of, owners, ranges, to_lists, to_struct
 from penprint.llm.rows import columns_except, unwrap
 from penprint.sources.workspace import materialize
 
 # At most this many of the most frequent pairs, 9 MB, are broadcast. The others are joined.
 COMMON_PAIRS = 1 << 19
+_BYTES_AT_ONCE = 1 << 18
 # Two ids and a row number fit into one 64-bit number.
-_ID_BITS = 21
-_ID_MASK = (1 << _ID_BITS) - 1
+_ID_MASK = (1 << ID_BITS) - 1
 _SCORES = "n_links long, n_best long, count_sum long, rare array<struct<pair: long, times: long>>"
 
 
@@ -37,15 +37,15 @@ def count_links(alignments: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for groups in _in_slices(batch.columns, 8 * TOKENS_AT_ONCE):
+            for groups in _in_slices(batch.columns):
                 rows, pairs, _ = _links(*groups)
-                held, _ = np.unique_counts(pairs << _ID_BITS | rows)
-                yield pa.record_batch([*np.unique_counts(held >> _ID_BITS)], ["pair", "n"])
+                held, _ = np.unique_counts(pairs << ID_BITS | rows)
+                yield pa.record_batch([*np.unique_counts(held >> ID_BITS)], ["pair", "n"])
 
-    partial = alignments.select(*GROUPS).mapInArrow(count, "pair long, n long")
+    partial = alignments.select(*PACKED).mapInArrow(count, "pair long, n long")
     totals = partial.groupBy("pair").agg(F.sum("n").alias("n_documents"))
     counts = totals.selectExpr(
-        f"int(pair >> {_ID_BITS}) AS id_a", f"int(pair & {_ID_MASK}) AS id_b", "n_documents"
+        f"int(pair >> {ID_BITS}) AS id_a", f"int(pair & {_ID_MASK}) AS id_b", "n_documents"
     )
     # An id has no more partners than the other vocabulary has ids.
     highest = F.max("n_documents").over(Window.partitionBy("id_a"))
@@ -53,17 +53,17 @@ def count_links(alignments: DataFrame) -> DataFrame:
 
 
 def score_links(alignments: DataFrame, counts: DataFrame) -> DataFrame:
-    """Replace each row's `GROUPS` by n_links, n_best and count_sum. Other columns pass through.
+    """Replace each row's `PACKED` by n_links, n_best and count_sum. Other columns pass through.
 
     `counts` is a stored result of `count_links`, of this corpus or another. n_best counts the
     links whose pair is_best, and count_sum adds up their pairs' n_documents, 0 for an unknown one.
     The frequent pairs are looked up where the row is, so only rare links are shuffled.
     """
     keyed = counts.selectExpr(
-        f"shiftleft(bigint(id_a), {_ID_BITS}) | id_b AS pair", "n_documents", "is_best"
+        f"shiftleft(bigint(id_a), {ID_BITS}) | id_b AS pair", "n_documents", "is_best"
     )
     is_common = F.col("n_documents") >= _least_common_count(counts)
-    others = F.struct(*columns_except(alignments, GROUPS))
+    others = F.struct(*columns_except(alignments, PACKED))
     scores = _score_in_place(keyed.where(is_common))
     scored = alignments.select(others.alias("row"), scores.alias("scores"))
     scored = materialize(scored.selectExpr("row", "scores.*", "monotonically_increasing_id() key"))
@@ -89,10 +89,10 @@ def groups_digest() -> Column:
         spelled = (text for groups in _in_slices(columns) for text in _spell(*groups).to_pylist())
         return pa.array([hashlib.sha256(text).hexdigest() if text else "" for text in spelled])
 
-    return digest(*GROUPS)
+    return digest(*PACKED)
 
 
-def _spell(ids_a: pa.Array, ids_b: pa.Array, sizes_a: pa.Array, sizes_b: pa.Array) -> pa.Array:
+def _spell(ids_a: pa.Array, sizes_a: pa.Array, ids_b: pa.Array, sizes_b: pa.Array) -> pa.Array:
     def side(ids: pa.Array, sizes: pa.Array) -> pa.Array:
         digits = ids.flatten().cast(pa.string())
         return pc.binary_join(to_lists(offsets_of(sizes.flatten().to_numpy()), digits), ",")
@@ -102,15 +102,13 @@ def _spell(ids_a: pa.Array, ids_b: pa.Array, sizes_a: pa.Array, sizes_b: pa.Arra
     return pc.binary_join(by_row, ";").cast(pa.binary())
 
 
-def _in_slices(
-    columns: Sequence[pa.Array], n_tokens: int = TOKENS_AT_ONCE
-) -> Iterator[list[pa.Array]]:
-    for run in cuts(columns[0].value_lengths().to_numpy() + 1, n_tokens):
-        yield [column[run] for column in columns]
+def _in_slices(packed: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
+    for run in cuts(pc.binary_length(packed[0]).to_numpy() + 1, _BYTES_AT_ONCE):
+        yield [array for side in packed for array in unpack(side[run])]
 
 
 def _links(
-    ids_a: pa.Array, ids_b: pa.Array, sizes_a: pa.Array, sizes_b: pa.Array
+    ids_a: pa.Array, sizes_a: pa.Array, ids_b: pa.Array, sizes_b: pa.Array
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per group and distinct pair of ids: the row, the pair as one number, and its links.
 
@@ -118,11 +116,9 @@ def _links(
     """
 
     def distinct(ids: pa.Array, sizes: pa.Array) -> tuple[np.ndarray, ...]:
-        ids = ids.flatten().to_numpy()
-        if ids.max(initial=0) > _ID_MASK:
-            raise ValueError(f"token ids must not exceed {_ID_MASK}")
-        keys, times = np.unique_counts(owners(sizes.flatten().to_numpy()) << _ID_BITS | ids)
-        return keys >> _ID_BITS, keys & _ID_MASK, times
+        groups = owners(sizes.flatten().to_numpy())
+        keys, times = np.unique_counts(groups << ID_BITS | ids.flatten().to_numpy())
+        return keys >> ID_BITS, keys & _ID_MASK, times
 
     groups_a, distinct_a, times_a = distinct(ids_a, sizes_a)
     groups_b, distinct_b, times_b = distinct(ids_b, sizes_b)
@@ -130,7 +126,7 @@ def _links(
     n_partners = per_group[groups_a]
     a, b = owners(n_partners), ranges(offsets_of(per_group)[groups_a], n_partners)
     rows = sizes_a.value_parent_indices().to_numpy()[groups_a]
-    return rows[a], distinct_a[a] << _ID_BITS | distinct_b[b], times_a[a] * times_b[b]
+    return rows[a], distinct_a[a] << ID_BITS | distinct_b[b], times_a[a] * times_b[b]
 
 
 def _least_common_count(counts: DataFrame) -> int:
@@ -151,7 +147,7 @@ def _score_in_place(common: DataFrame) -> Column:
     def score(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([_score(groups, shared.value) for groups in _in_slices(columns)])
 
-    return score(*GROUPS)
+    return score(*PACKED)
 
 
 def _score(groups: Sequence[pa.Array], common: pd.DataFrame) -> pa.Array:

@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from penprint.llm.batches import offsets_of, owners, ranges, to_lists, to_struct
+from penprint.llm.batches import cut_bytes, offsets_of, owners, ranges, to_lists, to_struct
 
 DIGEST_BYTES = 32
 _DIGEST = np.dtype((np.void, DIGEST_BYTES))
@@ -83,7 +83,7 @@ class BlockLayout:
             digests = b"".join(sha256(digits[start:stop]).digest() for start, stop in runs)
             counts = -(-counts // self.arity)
             nodes[places(level + 1, counts)] = np.frombuffer(digests, _DIGEST)
-        return _cut_bytes(pa.binary(), nodes.tobytes(), DIGEST_BYTES * starts)
+        return cut_bytes(pa.binary(), nodes.tobytes(), DIGEST_BYTES * starts)
 
     def siblings(
         self, arrays: pa.Array, heights: np.ndarray, n_leaves: np.ndarray, wanted: pa.ListArray
@@ -106,12 +106,7 @@ class BlockLayout:
 
         def joined(chosen: np.ndarray) -> pa.Array:
             digits = hexlify(nodes[places[chosen]].tobytes())
-            return _cut_bytes(pa.string(), digits, _DIGITS * offsets_of(chosen.sum(axis=1)))
+            return cut_bytes(pa.string(), digits, _DIGITS * offsets_of(chosen.sum(axis=1)))
 
         steps = to_struct(before=joined(run < own), after=joined((run > own) & exists))
         return to_lists(offsets_of(n_steps), steps)
-
-
-def _cut_bytes(kind: pa.DataType, data: bytes, offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)

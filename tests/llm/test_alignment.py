@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from penprint.llm import queries, token_links
-from penprint.llm.alignment import OVERLAPS, align_tokens
+from penprint.llm.alignment import align_tokens, pack
 from penprint.llm.byte_tokenizers import load_tokenizer, tokenize
 from penprint.sources.workspace import materialize
 from tests.compare import rows_of
@@ -126,14 +126,10 @@ def test_broadcast_and_joined_pairs_score_alike(
 
 @pytest.mark.side_by_side
 def test_a_huge_group_is_counted_without_listing_its_links(spark):
-    aligned = spark.range(1).selectExpr(
-        "'kept' AS `sco.res`",
-        "'replaced' AS n_links",
-        "array_repeat(1, 100000) AS ids_a",
-        "array_append(array_repeat(2, 99999), 3) AS ids_b",
-        "array(100000) AS sizes_a",
-        "array(100000) AS sizes_b",
-    )
+    sides = [[1] * 100_000], [[2] * 99_999 + [3]]
+    packed = [pack(pa.array(ids), pa.array([[100_000]])) for ids in sides]
+    columns = ["sco.res", "n_links", "groups_a", "groups_b"]
+    aligned = spark.createDataFrame(pa.table([["kept"], ["replaced"], *packed], columns))
     counts = materialize(token_links.count_links(aligned))
     assert rows_of(counts) == [(1, 2, 1, True), (1, 3, 1, True)]
     assert rows_of(token_links.score_links(aligned, counts)) == [("kept", *[10**10] * 3)]
@@ -141,9 +137,10 @@ def test_a_huge_group_is_counted_without_listing_its_links(spark):
 
 @pytest.mark.side_by_side
 def test_pairs_that_the_counted_corpus_lacks_score_nothing(spark, tokenizers):
-    known, new = (align_tokens(documents(spark, [t]), *tokenizers) for t in ("the", "the cat"))
-    scored = token_links.score_links(new.drop(*OVERLAPS), token_links.count_links(known))
-    assert rows_of(scored) == [(0, 2, 1, 1)]
+    corpora = (documents(spark, [text]) for text in ("the", "the cat"))
+    known, new = (align_tokens(texts, *tokenizers, packed=True) for texts in corpora)
+    scored = token_links.score_links(new, token_links.count_links(known))
+    assert rows_of(scored, "n_links", "n_best", "count_sum") == [(2, 1, 1)]
 
 
 @pytest.mark.side_by_side
@@ -157,7 +154,7 @@ def test_a_vocabulary_whose_tokens_span_words_gets_whole_texts(spark, tokenizers
     spanning = load_tokenizer(spark, queries.ALIGNED_TOKENIZERS[1])
     spanning.spellings = pa.concat_arrays([spanning.spellings, pa.array([b"of the"])])
     assert all(each.stays_within_words for each in tokenizers) and not spanning.stays_within_words
-    assert tokenize(texts, [tokenizers[0], spanning]) == tokenize(texts, tokenizers)
+    assert list(tokenize(texts, [tokenizers[0], spanning])) == list(tokenize(texts, tokenizers))
 
 
 def test_a_bare_file_name_needs_the_folder(spark, monkeypatch):
