@@ -34,11 +34,11 @@ def fold_copies(items: DataFrame, *alike: str) -> DataFrame:
 
 
 def elect_survivors(nodes: DataFrame, links: DataFrame, store: Store) -> DataFrame:
-    """For each digest that has copies or links, the first place it is connected to, as `stays`."""
+    """For each digest with copies or links, its count `n` and the first place that `stays`."""
     placed = nodes.join(connected_components(links, store).hint("shuffle_hash"), "node", "left")
     repeated = placed.where("n > 1 OR root IS NOT NULL").selectExpr(
-        *DIGEST, "first", "coalesce(root, node) AS root"
+        *DIGEST, "n", "first", "coalesce(root, node) AS root"
     )
     repeated = store(repeated)
     survivors = repeated.groupBy("root").agg(F.min("first").alias("stays"))
-    return repeated.join(survivors.hint("rebalance"), "root").select(*DIGEST, "stays")
+    return repeated.join(survivors.hint("rebalance"), "root").select(*DIGEST, "n", "stays")

@@ -6,49 +6,55 @@ keep every connection.
 
 A group that exceeds one tile is dealt into blocks that have a few anchors in common. Members
 that reach the same anchor are connected and need no more comparing, so a huge group of near
-copies takes linear work. Only the members outside the group's largest cluster meet all others.
+copies takes linear work. The members outside the group's largest cluster are loose, and have to
+meet all others. That is linear too if they are few. A group with many is crowded: its key says
+little about its members, and the join has to partition it again.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penprint.llm.batches import cuts, offsets_of, ranges
 from penprint.llm.components import draw, files_for
+from penprint.llm.tiles import block_among, in_tiles, loose_against_all, map_tiles, meetings, unite
 from penprint.sources.workspace import Store
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 128
 BLOCK_BYTES = 4 << 20
+# A group is crowded if its loose members fill more blocks than this.
+LOOSE_BLOCKS = 2
 ANCHORS = 8
-_BYTES_AT_ONCE = 1 << 20
-_PAIRS_AT_ONCE = 1 << 16
 
 # Given the payload rows of some tiles, the test of whether rows `left[i]` and `right[i]` link.
 # `left` comes in ascending order.
 Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def form_groups(keys: DataFrame) -> DataFrame:
-    """(group, node, size, n_blocks) for the nodes that share a key with another node.
+def form_groups(keys: DataFrame, anchor_smallest: bool = False) -> DataFrame:
+    """(key, group, node, n_blocks, is_anchor) for the nodes that share a key with another node.
 
-    `keys` has node, key, and the size of the node's payload as n_bytes. Keys that are shared
-    by the very same nodes give the same group, whose rows then repeat.
+    `keys` has node, key, and the size of the node's payload as n_bytes. Keys that are shared by
+    the very same nodes give the same group. Anchors are drawn at random, and with
+    `anchor_smallest` the member with the smallest payload is one too.
     """
+    smallest = "min_by(node, shiftleft(bigint(n_bytes), 32) + hash(node))"
     totals = keys.groupBy("key").agg(
-        F.bit_xor(F.xxhash64("node")).alias("members"),
+        F.bit_xor(F.xxhash64("node")).alias("group"),
         F.count("*").alias("size"),
         F.sum("n_bytes").alias("n_bytes"),
+        F.expr(smallest if anchor_smallest else "bigint(NULL)").alias("smallest"),
     )
     load = f"greatest(size / {BLOCK_ROWS}, n_bytes / {BLOCK_BYTES})"
-    shared = totals.where("size > 1").selectExpr(
-        "key", "members AS group", "size", f"int(least(ceil({load}), size)) AS n_blocks"
-    )
+    shared = totals.where("size > 1").selectExpr("*", f"int(least(ceil({load}), size)) n_blocks")
     # Dealing the aggregate out anew leaves adaptive execution free to split a hot key.
     joined = keys.select("key", "node").join(shared.hint("rebalance").hint("shuffle_hash"), "key")
-    return joined.drop("key")
+    is_anchor = f"({draw('node')} / pow(2, 64) + 0.5) * size < {ANCHORS} OR node <=> smallest"
+    return joined.selectExpr("key", "group", "node", "n_blocks", f"{is_anchor} AS is_anchor")
 
 
 def link_groups(
@@ -57,117 +63,72 @@ def link_groups(
     """Stored links (node, root) that connect two members of a group if a chain of matches does.
 
     `members` comes from `form_groups`. `payloads` is a stored table of node, n_bytes, and the
-    columns that `matcher` reads.
+    columns that `matcher` reads. Crowded groups take quadratic work here.
+    """
+    return link_uncrowded(members, payloads, matcher, store, math.inf)[0]
+
+
+def link_uncrowded(
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Matcher,
+    store: Store,
+    loose_blocks: float = LOOSE_BLOCKS,
+) -> tuple[DataFrame, DataFrame | None]:
+    """`link_groups` in linear work. The links of crowded groups are incomplete.
+
+    Also returns the members (group, node) of those groups, or None if there are none.
     """
-    is_anchor = f"({draw('node')} / pow(2, 64) + 0.5) * size < {ANCHORS}"
-    blocks = f"if({is_anchor}, sequence(0, n_blocks - 1), array({_block_among('n_blocks')}))"
-    dealt = _with_payloads(members, payloads).withColumn("a", F.explode(F.expr(blocks)))
-    at_home = F.expr(f"if(a = {_block_among('n_blocks')}, n_blocks, 0)")
-    placed = dealt.withColumns({"b": F.col("a"), "leads": F.lit(False), "n_blocks": at_home})
+    blocks = f"if(is_anchor, sequence(0, n_blocks - 1), array({block_among('n_blocks')}))"
+    at_home = F.expr(f"if(a = {block_among('n_blocks')}, n_blocks, 0)")
+    placed = in_tiles(with_payloads(members, payloads), blocks).withColumn("n_blocks", at_home)
     links = store(_link_tiles(placed, matcher))
 
-    split, n_files = links.where("n_blocks > 1"), files_for(links)
+    split, n_files, crowded = links.where("n_blocks > 1"), files_for(links), None
     clusters = split.groupBy("group", "n_blocks", "root").agg(F.count("*").alias("size"))
     unsettled = clusters.groupBy("group", "n_blocks").agg(
         F.expr("max(struct(size, root)).root AS largest"),
         F.expr("int(ceil(n_blocks * (1 - max(size) / sum(size)))) AS n_loose_blocks"),
     )
     unsettled = store(unsettled.where("n_loose_blocks > 0").coalesce(n_files))
-    if not unsettled.isEmpty():
-        open_members = _with_payloads(split.join(unsettled, ["group", "n_blocks"]), payloads)
-        links = links.union(_link_tiles(_remaining_tiles(open_members), matcher))
-    return store(links.select("node", "root").where("node != root").distinct().coalesce(n_files))
-
-
-def _with_payloads(members: DataFrame, payloads: DataFrame) -> DataFrame:
+    fewest, most = unsettled.agg(F.min("n_loose_blocks"), F.max("n_loose_blocks")).first()
+    marked = split.join(unsettled, ["group", "n_blocks"])
+    marked = marked.withColumn("is_loose", F.col("root") != F.col("largest"))
+    if fewest and fewest <= loose_blocks:
+        few = with_payloads(marked.where(F.col("n_loose_blocks") <= loose_blocks), payloads)
+        placed = loose_against_all(few).withColumn("n_blocks", F.lit(0))
+        links = links.union(_link_tiles(placed, matcher))
+    if most and most > loose_blocks:
+        crowded = marked.where(F.col("n_loose_blocks") > loose_blocks).select("group", "node")
+    links = links.select("node", "root").where("node != root").distinct()
+    return store(links.coalesce(n_files)), crowded
+
+
+def with_payloads(members: DataFrame, payloads: DataFrame) -> DataFrame:
     """Drop repeats and add the payloads in one shuffle. A node has no more groups than keys."""
-    membership = F.struct(*members.drop("node").columns)
+    membership = F.struct(*members.drop("node", "key").columns)
     listed = members.groupBy("node").agg(F.collect_set(membership).alias("memberships"))
     return listed.join(payloads, "node").select("*", F.inline("memberships")).drop("memberships")
 
 
-def _block_among(n_blocks: str) -> str:
-    return f"pmod(hash(node), {n_blocks})"
-
-
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Place the members outside the `largest` cluster against each other and against the rest."""
-    # Loose blocks are numbered from 0 upwards and settled ones from -1 downwards.
-    is_loose = "root != largest"
-    own = f"if({is_loose}, {_block_among('n_loose_blocks')}, -1 - {_block_among('n_blocks')})"
-    others = f"sequence(if({is_loose}, -n_blocks, 0), n_loose_blocks - 1)"
-    met = members.selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
-    tile = {"a": F.least("own", "other"), "b": F.greatest("own", "other")}
-    return met.withColumns(tile | {"leads": F.expr("own < other"), "n_blocks": F.lit(0)})
-
-
 def _link_tiles(placed: DataFrame, matcher: Matcher) -> DataFrame:
-    """Compare within each tile (group, a, b): all rows if a = b, else leading rows with the rest.
+    """Each member with its root, the first row of its cluster in the tile.
 
-    A member's root is the first row of its cluster. Rows follow the same draw in every group, so
-    groups that overlap return mostly the same links. A root's own row is returned only if its
-    n_blocks exceeds 1, which marks each member of a split group once.
+    Rows follow the same draw in every group, so groups that overlap return mostly the same links.
+    A root's own row is returned only if its n_blocks exceeds 1, which marks each member of a split
+    group once.
     """
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            roots = _roots(rows, matcher(rows))
-            links = rows.select(["group", "n_blocks", "node"])
-            links = links.append_column("root", rows["node"].take(roots))
-            yield links.filter((roots != np.arange(len(rows))) | (rows["n_blocks"].to_numpy() > 1))
-
-    tiled = placed.selectExpr("*", "a != b AS is_two_sided", "xxhash64(group, a, b) AS tile")
-    order = "tile", F.desc("leads"), F.expr(draw("node"))
-    ordered = tiled.repartition("tile").sortWithinPartitions(*order)
-    return ordered.mapInArrow(link, "group long, n_blocks int, node long, root long")
-
-
-def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:
-    tiles = rows["tile"].to_numpy()
-    return np.concatenate([[0], np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, [len(tiles)]])
-
-
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted rows anew, into runs of whole tiles. A large tile is a run of its own."""
-    unfinished = []
-    for batch in filter(len, batches):
-        rows = pa.concat_batches([*unfinished, batch])
-        starts = _tile_offsets(rows)[:-1]
-        sizes = np.diff(offsets_of(rows["n_bytes"].to_numpy())[starts])
-        for run in cuts(sizes, _BYTES_AT_ONCE):
-            yield rows[starts[run.start] : starts[run.stop]]
-        unfinished = [rows[starts[-1] :]]
-    yield from unfinished
-
-
-def _roots(rows: pa.RecordBatch, match: Callable) -> np.ndarray:
-    """For each row, the first row that it is connected to within its tile."""
-    offsets = _tile_offsets(rows)
-    starts, sizes = offsets[:-1], np.diff(offsets)
-    leads, is_two_sided = (np.asarray(rows[name]) for name in ("leads", "is_two_sided"))
-    roots = np.arange(len(rows))
-    followers = np.repeat(starts + np.add.reduceat(leads, starts), sizes)
-    first_partner = np.where(is_two_sided, followers, roots + 1)
-    n_partners = np.where(is_two_sided & ~leads, 0, np.repeat(offsets[1:], sizes) - first_partner)
-
-    # All tiles advance together, by 1, 2, 4, ... rows, so early links spare later comparisons.
-    waves = np.log2(roots - np.repeat(starts, sizes) + 1).astype(int)
-    for wave in range(waves.max() + 1):
-        due = np.flatnonzero((waves == wave) & (n_partners > 0))
-        for run in cuts(n_partners[due], _PAIRS_AT_ONCE):
-            left = np.repeat(due[run], n_partners[due[run]])
-            right = ranges(first_partner[due[run]], n_partners[due[run]])
-            apart = roots[left] != roots[right]
-            left, right = left[apart], right[apart]
-            linked = match(left, right)
-            roots = _unite(roots, left[linked], right[linked])
-    return roots
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the clusters of each pair under the smaller root."""
-    while not np.array_equal(ours := roots[left], theirs := roots[right]):
-        np.minimum.at(roots, np.maximum(ours, theirs), np.minimum(ours, theirs))
-        while not np.array_equal(above := roots[roots], roots):
-            roots = above
-    return roots
+    schema = "group long, n_blocks int, node long, root long"
+    return map_tiles(placed, partial(_link_rows, matcher), schema, F.expr(draw("node")))
+
+
+def _link_rows(matcher: Matcher, rows: pa.RecordBatch) -> pa.RecordBatch:
+    match, roots = matcher(rows), np.arange(len(rows))
+    for left, right in meetings(rows):
+        apart = roots[left] != roots[right]
+        left, right = left[apart], right[apart]
+        linked = match(left, right)
+        roots = unite(roots, left[linked], right[linked])
+    links = rows.select(["group", "n_blocks", "node"])
+    links = links.append_column("root", rows["node"].take(roots))
+    return links.filter((roots != np.arange(len(rows))) | (rows["n_blocks"].to_numpy() > 1))

@@ -4,10 +4,12 @@
    equal sets are represented by one of them from there on.
 2. A multi-index join connects all signatures that are close, into neighbourhoods.
 3. The texts of each neighbourhood are fetched, and close pairs are confirmed on their full sets.
+4. Pages of one template have close signatures without being alike, and crowd a neighbourhood. An
+   exact prefix filter partitions those again, and steps 2 and 3 are repeated on the parts.
 """
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,17 @@ from pyspark.sql import functions as F
 from penprint.llm.batches import mix, offsets_of, ranges, slices, text_function, to_lists, to_struct
 from penprint.llm.components import connected_components
 from penprint.llm.copies import DIGEST, elect_survivors, fold_copies, keyed_texts, same_document
-from penprint.llm.groups import form_groups, link_groups
+from penprint.llm.groups import form_groups, link_groups, link_uncrowded
+from penprint.llm.hot_keys import join_counted
 from penprint.llm.minhash import Signatures, shingle_sets
+from penprint.llm.prefix_filter import rare_shingle_keys
 from penprint.llm.rows import annotate
 from penprint.sources.workspace import Store, materialize, scratch_tables
 
+_IS_LINKABLE = "n_shingles > 0 AND doc_id IS NOT NULL"
 _FEWEST_SIGNATURES_PER_TASK = 5_000
+# Signatures are small, so more of them may be copied before a bucket counts as crowded.
+_LOOSE_SIGNATURE_BLOCKS = 4
 
 
 def find_near_duplicates(
@@ -45,21 +52,23 @@ def find_near_duplicates(
     texts = keyed_texts(documents)
     with scratch_tables(documents.sparkSession, "near-duplicates") as store:
         sketches = store(_sketch(texts, shingle_words, signatures))
-        linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        linkable = sketches.where(_IS_LINKABLE)
         placed = linkable.withColumn("place", F.struct("doc_id", "text_hash"))
         nodes = store(fold_copies(placed, "n_bytes", "signature"))
 
-        wanted = nodes.join(_neighbourhoods(nodes, signatures, store).hint("shuffle_hash"), "node")
-        wanted = wanted.selectExpr("first.*", "node", "root AS key", "n_bytes", "signature")
+        near = _neighbourhoods(_index_keys(nodes, signatures), nodes, signatures, store)
+        wanted = nodes.join(near.hint("shuffle_hash"), "node")
+        wanted = wanted.select("first.*", "node", "key", "n_bytes", "signature")
         fetched = texts.join(wanted.hint("shuffle_hash"), ["doc_id", "text_hash"])
         candidates = store(fetched.drop("doc_id", "text_hash").distinct())
-        confirm = partial(_match_sets, signatures, shingle_words, min_percent)
-        links = link_groups(form_groups(candidates), candidates, confirm, store)
-        survivors = elect_survivors(nodes, links, store)
+        links = _confirm(candidates, signatures, shingle_words, min_percent, store)
+        survivors = store(elect_survivors(nodes, links, store))
 
         smaller = "coalesce(stays.doc_id < doc_id, false)"
         return materialize(
-            sketches.join(survivors, DIGEST, "left").selectExpr(
+            join_counted(linkable, survivors, DIGEST, "left")
+            .unionByName(sketches.where(f"NOT ({_IS_LINKABLE})"), allowMissingColumns=True)
+            .selectExpr(
                 "doc_id",
                 "n_shingles",
                 f"if({smaller}, stays.doc_id, doc_id) AS component_id",
@@ -69,10 +78,23 @@ def find_near_duplicates(
         )
 
 
-def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
-    """The rows of `documents`, with all their columns, that `find_near_duplicates` keeps."""
-    judged = find_near_duplicates(documents, **settings)
-    dropped = judged.where("NOT kept").select("doc_id", "text_hash").distinct()
+def drop_near_duplicates(
+    documents: DataFrame, earlier_versions: DataFrame | None = None, **settings
+) -> DataFrame:
+    """The rows of `documents`, with all their columns, that `find_near_duplicates` keeps.
+
+    `earlier_versions` is a stored table of an earlier `text` of some documents, with the doc_id and
+    the text_hash that they have now. A document also goes if that version is a near copy.
+    """
+    versions = keyed_texts(documents)
+    if earlier_versions is not None:
+        versions = versions.unionByName(earlier_versions)
+    judged = find_near_duplicates(versions, **settings)
+    dropped = judged.where("NOT kept").select("doc_id", "text_hash")
+    if earlier_versions is not None:
+        was_dropped = same_document(earlier_versions, dropped)
+        dropped = dropped.union(earlier_versions.join(dropped, was_dropped, "semi").drop("text"))
+    dropped = materialize(dropped.distinct())
     return documents.join(dropped.hint("shuffle_hash"), same_document(documents, dropped), "anti")
 
 
@@ -93,15 +115,62 @@ def _sketch(texts: DataFrame, shingle_words: int, signatures: Signatures) -> Dat
     return annotate(measured, sketched("text"), [*DIGEST, "n_shingles", "signature"]).drop("text")
 
 
-def _neighbourhoods(nodes: DataFrame, signatures: Signatures, store: Store) -> DataFrame:
-    """(node, root) for the nodes that chains of close signatures connect."""
-    signed = nodes.select("node", "signature", F.lit(8 * signatures.chunks).alias("n_bytes"))
+def _index_keys(nodes: DataFrame, signatures: Signatures) -> DataFrame:
     # A signature turns into dozens of keys, so a file split of them is too much for one task.
     most_tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = signed.repartition(min(most_tasks, nodes.count() // _FEWEST_SIGNATURES_PER_TASK + 1))
-    buckets = form_groups(signatures.index_keys(dealt))
-    close = link_groups(buckets, signed, partial(_match_signatures, signatures), store)
-    return connected_components(close, store)
+    n_tasks = min(most_tasks, nodes.count() // _FEWEST_SIGNATURES_PER_TASK + 1)
+    return signatures.index_keys(nodes.select("node", "signature").repartition(n_tasks))
+
+
+def _neighbourhoods(
+    keys: DataFrame, nodes: DataFrame, signatures: Signatures, store: Store
+) -> DataFrame:
+    """(node, key), with one new key for all nodes that close signatures under `keys` connect.
+
+    A crowded bucket is taken whole, which loses no pair and spares comparing its signatures.
+    """
+    n_bytes = F.lit(8 * signatures.chunks).alias("n_bytes")
+    signed = nodes.select("node", "signature", n_bytes)
+    buckets = form_groups(keys.select("node", "key", n_bytes))
+    are_close = partial(_match_signatures, signatures)
+    close, crowded = link_uncrowded(buckets, signed, are_close, store, _LOOSE_SIGNATURE_BLOCKS)
+    if crowded is not None:
+        close = store(close.union(crowded.select("node", "group")))
+    return connected_components(close, store).toDF("node", "key")
+
+
+def _confirm(
+    candidates: DataFrame,
+    signatures: Signatures,
+    shingle_words: int,
+    min_percent: int,
+    store: Store,
+) -> DataFrame:
+    """Stored links among the `candidates` (node, key, n_bytes, signature, text) of each key."""
+    payloads = candidates.drop("key")
+    are_alike = partial(_match_sets, signatures, shingle_words, min_percent)
+
+    def groups_of(keys: DataFrame) -> DataFrame:
+        sized = store(keys.join(payloads.select("node", "n_bytes"), "node"))
+        return form_groups(sized, anchor_smallest=True)
+
+    members = form_groups(candidates, anchor_smallest=True)
+    links, crowded = link_uncrowded(members, payloads, are_alike, store)
+    if crowded is None:
+        return links
+    crowd = payloads.join(crowded, "node", "semi")
+    keys = rare_shingle_keys(crowd, shingle_words, min_percent, store)
+    if keys.isEmpty():
+        return links
+
+    parts = groups_of(_neighbourhoods(keys, payloads, signatures, store))
+    more, crowded = link_uncrowded(parts, payloads, are_alike, store)
+    found = [links, more]
+    if crowded is not None:
+        # Rare shingles can chain unlike texts too. Those are compared shingle by shingle.
+        chained = groups_of(keys.join(crowded, "node", "semi"))
+        found.append(link_groups(chained, payloads, are_alike, store))
+    return store(reduce(DataFrame.union, found))
 
 
 def _match_signatures(signatures: Signatures, rows: pa.RecordBatch) -> Callable:

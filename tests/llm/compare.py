@@ -1,6 +1,8 @@
 """Plain versions of what several operators are compared with."""
 
 import os
+import re
+from collections import Counter
 from collections.abc import Hashable, Iterable
 from types import ModuleType
 
@@ -8,6 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from penprint.llm.batches import GOLDEN
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import SCHEMAS
 
@@ -21,6 +24,13 @@ def smallest_reachable(links: Iterable[tuple[Hashable, Hashable]]) -> dict:
     return {node: min(component) for node, component in components.items()}
 
 
+def hashed_ngrams(text: str | None, word: bytes, sizes: Iterable[int], bits: int) -> Counter:
+    """How many byte n-grams of the space-padded words fall into each multiplicative hash bucket."""
+    padded = [b" %s " % found for found in re.findall(word, (text or "").encode().lower())]
+    grams = (each[i : i + n] for each in padded for n in sizes for i in range(len(each) - n + 1))
+    return Counter(int.from_bytes(g, "little") * int(GOLDEN) % 2**64 >> 64 - bits for g in grams)
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """The same column names, types and rows as a DuckDB statement gives."""
     with duckdb.connect() as connection:

@@ -12,7 +12,7 @@ from penprint.llm import groups, queries, queries_sql
 from penprint.llm.minhash import Signatures, shingle_sets
 from penprint.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tests.compare import rows_of
-from tests.llm.compare import assert_matches_sql, smallest_reachable
+from tests.llm.compare import assert_matches_sql, count_tile_rows, smallest_reachable
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, frame, prose
 
 
@@ -59,6 +59,25 @@ def test_groups_too_large_for_a_tile(spark, monkeypatch):
     assert 10 < len(set(assert_groups_like_all_pairs(spark, texts))) < 200
 
 
+def test_pages_of_one_template_take_linear_work(spark, monkeypatch):
+    n_rows, totals = count_tile_rows(monkeypatch, groups), []
+    for n_texts in (1_000, 2_000):
+        texts = [f"{numbered('t', 0, 150)} {numbered(f'own{i}x', 0, 45)}" for i in range(n_texts)]
+        found = find_near_duplicates(documents(spark, [*texts, f"{texts[7]} and more"]))
+        assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == [(n_texts, 7)]
+        totals.append(sum(n_rows) - sum(totals))
+    assert totals[1] <= 2.5 * totals[0]
+
+
+def test_partitioning_crowded_neighbourhoods_again_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(groups, "BLOCK_ROWS", 12)
+    draw = random.Random(8)
+    texts = [f"{numbered('t', 0, 150)} {numbered(f'own{i}x', 0, 20 + i % 40)}" for i in range(200)]
+    passages = [numbered(f"passage{i}x", 0, 20) for i in range(25)]
+    texts += [" ".join([numbered("u", 0, 90), *draw.sample(passages, 3)]) for _ in range(250)]
+    assert 200 < len(set(assert_groups_like_all_pairs(spark, texts))) < 400
+
+
 @pytest.mark.side_by_side
 def test_rows_with_null_or_repeated_ids_follow_their_own_texts(spark):
     a, b = prose(1, 40), prose(2, 40)
