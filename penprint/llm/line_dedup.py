@@ -1,56 +1,63 @@
-"""Removing lines that repeat across a corpus, exactly or up to a few edits.
+"""Removing lines that came earlier in a corpus, exactly or up to a few edits.
 
-Near copies are found by a segment-partition join (Li, Deng, Wang and Feng, Pass-Join, 2011):
-k edits cannot touch all of k + 1 disjoint segments, so one segment of the shorter line appears
-in the longer line, close to its own place. Only hashes of lines and segments are shuffled; a
-line's text is fetched only if it shares a segment with a different line of like length.
+Near copies are found by a segment-partition join. Only hashes of lines and segments are shuffled at
+first; a line's text is fetched only if it shares a segment with a different line of like length.
+
+A line is settled as soon as one earlier line is near it, so a huge group of near copies takes
+linear work. Where many lines share a segment without being alike, as in a sentence frame, the rest
+of each line is partitioned again.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from penprint.llm import groups, segments
 from penprint.llm.batches import GOLDEN, offsets_of
-from penprint.llm.copies import DIGEST, elect_survivors, fold_copies, keyed_texts, same_document
+from penprint.llm.components import files_for
+from penprint.llm.copies import DIGEST, fold_copies, keyed_texts, same_document
 from penprint.llm.edit_distance import within_edits
-from penprint.llm.groups import form_groups, link_groups
+from penprint.llm.hot_keys import join_counted
 from penprint.llm.rows import annotate, bind, unwrap, wrap
+from penprint.llm.tiles import block_among, in_tiles, loose_against_all, map_tiles, meetings
 from penprint.sources.workspace import Store, materialize, scratch_tables
 
-# Lines whose lengths lie in the same run of this many share one layout of segments.
-LENGTH_CLASS = 16
+MOST_EDITS = 8
 _LINES = r"split(text, '\n')"
 _HAS_CONTENT = r"rlike({}, r'\S')"
 
 
-def remove_repeated_lines(
-    documents: DataFrame, max_edits: int = 2, min_length: int = 32
-) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, max_edits: int = 2) -> DataFrame:
     """Rewrite the `text` of each row (doc_id, text, ...) and add n_lines and n_removed.
 
-    Lines end at line feeds. Two lines are linked if they are equal, or if both have at least
-    `min_length` code points and are within `max_edits` edits. Of all lines that links connect,
-    the first by doc_id and line number stays. Blank lines always stay and are not counted.
+    Lines end at line feeds, and are ordered by doc_id and line number. A line of any length goes if
+    an earlier one, whether that stays or not, is within `max_edits` insertions, deletions or
+    substitutions of code points. Blank lines always stay and are not counted.
 
     Null and empty texts are returned as they are, and texts of any length are read whole. A
     null doc_id comes first. Rows equal in doc_id and text are one document and get one result;
     different texts under one doc_id are ordered by their hashes. An empty table gives no rows.
     Other columns pass through, except those named like the two new ones.
     """
-    if not 0 <= max_edits < min_length:
-        raise ValueError("max_edits must be at least 0 and less than min_length")
+    if not 0 <= max_edits <= MOST_EDITS:
+        raise ValueError(f"max_edits must be between 0 and {MOST_EDITS}")
     texts = keyed_texts(documents)
-    lines = _occurrences(texts)
-    keys = bind("n", "length(line)", _segment_keys(max_edits, min_length))
+    lines, keys = _occurrences(texts), segments.line_keys("line", max_edits)
     keyed = lines.selectExpr("*", "octet_length(line) AS n_bytes", f"{keys} AS keys")
     with scratch_tables(documents.sparkSession, "repeated-lines") as store:
         nodes = store(fold_copies(keyed, "n_bytes", "keys"))
-        survivors = elect_survivors(nodes, _similar_lines(texts, nodes, max_edits, store), store)
-        later = lines.join(survivors.hint("shuffle_hash"), DIGEST).where("place > stays")
+        members = store(groups.form_groups(nodes.withColumn("key", F.explode("keys"))))
+        payloads = store(_fetch_lines(texts, nodes, members))
+        found = reduce(DataFrame.union, _find_echoes(members, payloads, max_edits, store))
+        echoes = found.distinct().withColumn("is_echo", F.lit(True)).hint("shuffle_hash")
+        repeated = nodes.join(echoes, "node", "left").where("n > 1 OR is_echo")
+        repeated = store(repeated.select(*DIGEST, "n", "first", "is_echo")).hint("shuffle_hash")
+        later = join_counted(lines, repeated, DIGEST, "inner").where("is_echo OR place > first")
         by_document = later.groupBy("place.doc_id", "place.text_hash")
         repeats = materialize(by_document.agg(F.collect_set("place.line_no").alias("line_nos")))
 
@@ -60,6 +67,20 @@ def remove_repeated_lines(
     return unwrap(annotate(marked.drop("doc_id"), F.expr(_without_lines()), results), *results)
 
 
+def texts_before_removal(documents: DataFrame, originals: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, text): the original text of each document that has lost lines since.
+
+    A row of `originals` counts only if it has the document's doc_id and all of its lines. The
+    text_hash is that of the document as it is now.
+    """
+    hashes = f"transform({_LINES}, line -> xxhash64(line))"
+    remains = keyed_texts(documents).selectExpr("doc_id", "text_hash", f"{hashes} AS remains")
+    remains = remains.distinct().hint("shuffle_hash")
+    paired = originals.select("doc_id", "text").join(remains, "doc_id")
+    is_cut = f"xxhash64(text) != text_hash AND array_size(array_except(remains, {hashes})) = 0"
+    return paired.where(is_cut).select("doc_id", "text_hash", "text")
+
+
 def _occurrences(texts: DataFrame) -> DataFrame:
     """Every line that is not blank, with its place and a 128-bit digest."""
     lines = texts.selectExpr("doc_id", "text_hash", f"posexplode({_LINES}) AS (line_no, line)")
@@ -71,47 +92,68 @@ def _occurrences(texts: DataFrame) -> DataFrame:
     )
 
 
-def _segment_keys(max_edits: int, min_length: int) -> str:
-    """SQL for the index keys of a `line` of `n` code points: similar lines share at least one.
-
-    There is one index per length class and segment number. A line enters its own segments, and
-    probes the classes that a similar shorter line can be in. Some intact segment number i has
-    at most i edits before it and `max_edits` - i behind it, so each segment is measured from
-    its nearer end of the line and probed at that many places to either side.
-    """
-    probes = []
-    for number in range(max_edits + 1):
-        slack = min(number, max_edits - number)
-        start = f"{number} * width" if slack == number else f"n - {slack + 1} * width"
-        probes += [
-            f"xxhash64(class, {number}, substr(line, {start} + {shift + 1}, width))"
-            for shift in range(-slack, slack + 1)
-        ]
-    width = f"int(greatest(class * {LENGTH_CLASS}, {min_length}) div {max_edits + 1})"
-    shortest = f"greatest(n - {max_edits}, {min_length})"
-    classes = f"sequence({shortest} div {LENGTH_CLASS}, n div {LENGTH_CLASS})"
-    per_class = bind("width", width, f"array({', '.join(probes)})")
-    keys = f"array_distinct(flatten(transform({classes}, class -> {per_class})))"
-    return f"if(n >= {min_length}, {keys}, array())"
-
-
-def _similar_lines(texts: DataFrame, nodes: DataFrame, max_edits: int, store: Store) -> DataFrame:
-    members = store(form_groups(nodes.selectExpr("node", "n_bytes", "explode(keys) AS key")))
+def _fetch_lines(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """(node, n_bytes, first, line) for the nodes that are members of some group."""
     candidates = nodes.join(members.hint("shuffle_hash"), "node", "left_semi")
     wanted = candidates.groupBy("first.doc_id", "first.text_hash").agg(
-        F.collect_list(F.struct("node", "n_bytes", "first.line_no")).alias("wanted")
+        F.collect_list(F.struct("node", "n_bytes", "first")).alias("wanted")
     )
-    picked = "transform(wanted, w -> struct(w.node, w.n_bytes, lines[w.line_no]))"
+    picked = "transform(wanted, w -> struct(w.node, w.n_bytes, w.first, lines[w.first.line_no]))"
     fetched = texts.join(wanted.hint("shuffle_hash"), same_document(texts, wanted)).selectExpr(
-        f"inline({bind('lines', _LINES, picked)}) AS (node, n_bytes, line)"
+        f"inline({bind('lines', _LINES, picked)}) AS (node, n_bytes, first, line)"
     )
-    verify = partial(_match_lines, limit=max_edits)
-    return link_groups(members, store(fetched.distinct()), verify, store)
-
-
-def _match_lines(rows: pa.RecordBatch, limit: int) -> Callable:
+    return fetched.distinct()
+
+
+def _find_echoes(
+    members: DataFrame, payloads: DataFrame, max_edits: int, store: Store
+) -> Iterator[DataFrame]:
+    """Stored tables that together list every node with an earlier one within `max_edits`."""
+    n_files = files_for(members)
+
+    def compare(placed: DataFrame) -> DataFrame:
+        found = map_tiles(placed, partial(_echoes_in_tiles, max_edits), "node long", "node")
+        return store(found.distinct().coalesce(n_files))
+
+    states = segments.uncut(payloads, max_edits)
+    while True:
+        members = members.drop("is_anchor")
+        own_block = f"array({block_among('n_blocks')})"
+        yield (echoes := compare(in_tiles(groups.with_payloads(members, payloads), own_block)))
+        split = members.where("n_blocks > 1")
+        if split.isEmpty():
+            return
+
+        marked = _mark_loose(split, echoes, store)
+        crowded = marked.where(F.col("n_loose_blocks") > groups.LOOSE_BLOCKS)
+        if not (is_last := crowded.isEmpty()):
+            # Lines that have no part left differ in a few letters, and are nearly all settled.
+            divisible = segments.cut(states, max_edits).where("size(parts) > 0")
+            states = store(divisible.join(crowded, ["node", "key"], "semi").distinct())
+            is_last, marked = states.isEmpty(), marked.join(states, ["node", "key"], "anti")
+        yield compare(loose_against_all(groups.with_payloads(marked, payloads)))
+        if is_last:
+            return
+        states = store(segments.trim(states, store))
+        keys = store(segments.cut(states, max_edits).drop("parts").distinct())
+        members = store(groups.form_groups(keys))
+
+
+def _mark_loose(members: DataFrame, echoes: DataFrame, store: Store) -> DataFrame:
+    """Tell each member whether it `is_loose`, not yet an echo, and its group's n_loose_blocks."""
+    settled = echoes.withColumn("is_loose", F.lit(False))
+    marked = members.join(settled, "node", "left").fillna(True, "is_loose")
+    n_loose_blocks = F.expr("int(ceil(max(n_blocks) * avg(int(is_loose)))) AS n_loose_blocks")
+    counts = marked.groupBy("key").agg(F.count("*").alias("n"), n_loose_blocks)
+    counts = store(counts.coalesce(files_for(echoes)))
+    return store(join_counted(marked, counts, ["key"], "inner").drop("n"))
+
+
+def _echoes_in_tiles(limit: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     lines = rows["line"].to_pylist()
     lengths = np.array([len(line) for line in lines])
+    order = [(field.name, "ascending") for field in rows["first"].type]
+    ranks = pc.sort_indices(rows["first"], order, null_placement="at_start").to_numpy().argsort()
     # One bit per hashed character pair tells whether it is there an odd number of times.
     # An edit removes at most two pairs and adds at most two.
     codes = np.frombuffer("\n".join(["", *lines, ""]).encode("utf-32-le"), np.uint32)
@@ -119,14 +161,16 @@ def _match_lines(rows: pa.RecordBatch, limit: int) -> Callable:
     bits = np.uint64(1) << (pairs * GOLDEN >> 58)
     parities = np.bitwise_xor.reduceat(bits, offsets_of(lengths + 1)[:-1])
 
-    def match(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        linked = np.abs(lengths[left] - lengths[right]) <= limit
-        linked &= np.bitwise_count(parities[left] ^ parities[right]) <= min(4 * limit, 64)
-        plausible = zip(left[linked].tolist(), right[linked].tolist())
-        linked[linked] = [within_edits(lines[a], lines[b], limit) for a, b in plausible]
-        return linked
-
-    return match
+    is_echo = np.zeros(len(rows), bool)
+    for left, right in meetings(rows):
+        plausible = np.abs(lengths[left] - lengths[right]) <= limit
+        plausible &= np.bitwise_count(parities[left] ^ parities[right]) <= 4 * limit
+        left, right = left[plausible], right[plausible]
+        earlier, later = np.where(ranks[left] < ranks[right], [left, right], [right, left])
+        is_open = ~is_echo[later]
+        for a, b in zip(earlier[is_open].tolist(), later[is_open].tolist()):
+            is_echo[b] = is_echo[b] or within_edits(lines[a], lines[b], limit)
+    return rows.select(["node"]).filter(is_echo)
 
 
 def _without_lines() -> str:
