@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from penprint.llm.decontamination import drop_contaminated
 from penprint.llm.language_id import fit_language_model
-from penprint.llm.line_dedup import remove_repeated_lines
+from penprint.llm.line_dedup import remove_repeated_lines, texts_before_removal
 from penprint.llm.near_dedup import drop_near_duplicates
 from penprint.llm.pieces import encode_documents, load_piece_model
 from penprint.llm.rows import unwrap, wrap
@@ -33,24 +33,42 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated lines, count n_chars anew, and drop documents that lose all their lines."""
+    """Cut out repeated lines, count n_chars anew, and drop documents that lose all their lines.
+
+    Null, empty and blank texts have no lines to lose, and stay. Rows that tie in doc_id are ordered
+    by the hashes of their texts.
+    """
     cleaned = remove_repeated_lines(wrap(docs, "doc_id", rewritten=["text"]))
     remaining = cleaned.where("n_removed = 0 OR n_removed < n_lines")
     return unwrap(remaining.withColumn("n_chars", F.length("text").cast("long")), "text", "n_chars")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the smallest doc_id. A null doc_id always stays."""
-    return drop_near_duplicates(docs)
+    """Of each group of near duplicates, keep the smallest doc_id.
+
+    The stage before has cut out the very lines that a near copy shared with its source. So a
+    document is judged both as it is and as the corpus has it, and goes if either text is a near
+    copy. Null and wordless texts stay, as do rows with a null doc_id or tied for the smallest.
+    """
+    originals = read_table(spark, sf_dir, "documents")
+    with scratch_tables(spark, "uncut-texts") as store:
+        return drop_near_duplicates(docs, store(texts_before_removal(docs, originals)))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item, or a shorter item."""
+    """Drop the documents that hold ten words in a row of a benchmark item, or a shorter item.
+
+    Each row is judged by its own text, whatever its doc_id. Null and wordless texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, which are decoded again as a check."""
+    """Replace each text by its SentencePiece ids, which are decoded again as a check.
+
+    Each row is encoded alone, whatever its doc_id. Null and empty texts get no ids. Columns named
+    token_ids, n_tokens or is_lossless are replaced.
+    """
     return encode_documents(docs, load_piece_model(spark)).drop("text")
 
 
