@@ -1,6 +1,7 @@
 """The pipeline on a corpus with one planted case for each stage, and on odd tables."""
 
 import os
+from functools import cache
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from penprint.llm.pieces import DEFAULT_MODEL
-from tests.compare import rows_of
+from tests.compare import in_order, rows_of
 from tests.llm.corpora import CLASHING_NAMES, LONG_TEXT, SOUTHERN, frame, prose, table
 
 pytestmark = pytest.mark.side_by_side
@@ -18,6 +19,11 @@ QUESTION, FOOTER = prose(700, 20), prose(701, 12)
 CLEAN = {i: f"{prose(i, 50)}\n{prose(100 + i, 50)}" for i in range(30)}
 
 
+@cache
+def library():
+    return SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+
+
 @pytest.fixture(scope="module")
 def write_corpus(tmp_path_factory):
     def write(rows):
@@ -43,13 +49,27 @@ def test_each_stage_removes_its_case_and_clean_documents_stay(spark, write_corpu
     rows.append((47, prose(47, 80, SOUTHERN), "south", None, None))
     result = corpus_pipeline.run(spark, write_corpus(rows))
 
-    library = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     expected = CLEAN | {42: texts[42], 43: prose(43, 50), 47: rows[-1][1]}
     assert rows_of(result, "doc_id", "token_ids", "n_chars", "is_lossless") == [
-        (i, library.encode(text), len(text), True) for i, text in expected.items()
+        (i, library().encode(text), len(text), True) for i, text in expected.items()
     ]
 
 
+def test_a_near_copy_goes_whole_although_its_shared_lines_were_cut(spark, write_corpus):
+    lines = [prose(200 + i, 20) for i in range(12)]
+    texts = CLEAN | {
+        50: "\n".join(lines),
+        51: "\n".join([*lines[:5], prose(51, 20), *lines[6:]]),
+        52: "\n".join([*lines[:4], prose(52, 150)]),
+    }
+    rows = [(i, text, "north", "web", len(text)) for i, text in texts.items()]
+    result = corpus_pipeline.run(spark, folder := write_corpus(rows)).where("doc_id >= 50")
+    assert rows_of(result, "doc_id", "n_chars") == [(50, len(texts[50])), (52, len(prose(52, 150)))]
+
+    unrelated = frame(spark, "documents", [(50, CLEAN[1]), (51, CLEAN[2])])
+    assert corpus_pipeline.remove_near_copies(spark, unrelated, folder).count() == 2
+
+
 def test_an_empty_corpus_stays_empty(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([])).isEmpty()
 
@@ -62,8 +82,13 @@ def test_a_stage_takes_odd_rows_and_passes_other_columns_on(spark, write_corpus,
     docs = frame(spark, "documents", rows).withColumns(extras)
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus([]))
 
-    ids = [1, 2, 2, None] if name == "language_id" else [1, 2, 2, 4, 5, None, None]
-    assert rows_of(result, "doc_id") == [(i,) for i in ids]
-    if name != "sentencepiece":
+    kept = in_order((*row, None, None)[:2] for row in (rows[:4] if name == "language_id" else rows))
+    passed = CLASHING_NAMES
+    if name == "sentencepiece":
+        expected = in_order((i, library().encode(text or "")) for i, text in kept)
+        assert rows_of(result, "doc_id", "token_ids") == expected
+        passed = sorted(set(passed) - {"token_ids", "n_tokens", "is_lossless"})
+    else:
+        assert rows_of(result, "doc_id", "text") == kept
         assert result.dtypes == docs.dtypes
-        assert set(rows_of(result, *CLASHING_NAMES)) == {tuple(CLASHING_NAMES)}
+    assert set(rows_of(result, *passed)) == {tuple(passed)}
