@@ -6,6 +6,8 @@ cell keeps a count, the XOR of its digests and the XOR of their checksums. Parag
 texts share cancel when the tables are subtracted. A cell that is left with one digest reveals
 it, and taking that digest out frees further cells.
 
+Widths are powers of two, so adding the two halves of each row gives the table of half the width.
+
 A paragraph is a non-empty run between line breaks; their order and repeats do not matter. Null
 and empty texts have none. All functions here are SQL expressions that read whole texts of any
 length inside their own row, so they apply to any table, whatever its rows and other columns.
@@ -17,8 +19,9 @@ from penprint.llm.rows import bind, evaluate
 
 ROWS = 3
 WIDTH = 4
-_DOUBLINGS = 24
+_WIDTH_BITS = 29
 _DIGITS_PER_CELL = 32
+_EMPTY_DIGITS = repr("0" * _DIGITS_PER_CELL)
 _LOW_HALF = (1 << 32) - 1
 _EMPTY_CELL = "struct(0 AS n, 0L AS digests, 0 AS checks)"
 _NO_DIGESTS = "cast(array() AS array<long>)"
@@ -29,23 +32,53 @@ def paragraph_digests(text: Column | str) -> Column:
     return evaluate(_digests("text"), text=text)
 
 
-def fingerprint(text: Column | str, width: int = WIDTH) -> Column:
-    """The table of a text, with `width` cells in a row, as 96 * `width` hexadecimal digits."""
+def fingerprint(text: Column | str) -> Column:
+    """The table of a text in hexadecimal digits, 32 for each cell.
+
+    It has at least three cells per paragraph, and is built twice as wide for as long as it cannot
+    be peeled on its own. Any two fingerprints can therefore be compared without their texts.
+    """
+    is_readable = f"size({_contents('built', 'size(held)')}) = size(held)"
+    peels = bind("built", _table("held", "width"), f"if({is_readable}, built, NULL)")
+    widths = _doublings(_power_of_two("size(held)"))
+    unbuilt = f"if(false, array({_EMPTY_CELL}), NULL)"
+    table = f"aggregate({widths}, {unbuilt}, (found, width) -> coalesce(found, {peels}))"
+
     fields = (("n", 8), ("digests", 16), ("checks", 8))
     digits = ", ".join(f"right(lpad(hex(cell.{name}), 16, '0'), {size})" for name, size in fields)
-    table = _table(_digests("text"), str(width))
-    return evaluate(f"array_join(transform({table}, cell -> concat({digits})), '')", text=text)
+    spelled = f"transform({table}, cell -> if(cell.n = 0, {_EMPTY_DIGITS}, concat({digits})))"
+    return evaluate(bind("held", _digests("text"), f"array_join({spelled}, '')"), text=text)
 
 
 def subtract_fingerprints(old: Column | str, new: Column | str) -> Column:
-    """(removed, added): the digests that only `old` and only `new` holds, without the texts.
+    """What `compare_versions` gives, from two fingerprints alone; null if either is null.
 
-    The fingerprints have the same width. The result is null if they differ in too many
-    paragraphs to tell, which becomes likely at about twice that width.
+    Their difference is folded to a width that suits its number of filled cells, and tried twice as
+    wide whenever peeling gets stuck. Beyond the narrower one's width, each is peeled at its own.
     """
-    peeled = _peel(_subtract(_parse("old"), _parse("new")))
-    changes = "if(peeled.is_complete, struct(peeled.removed, peeled.added), NULL)"
-    return evaluate(bind("peeled", peeled, changes), old=old, new=new)
+    filled = f"filter(slice(apart, 1, common), c -> NOT ({_is_empty('c')}))"
+    first = f"least({_power_of_two(f'size({filled})')}, common)"
+    widths = f"filter({_doublings(first)}, width -> width <= common)"
+    listed = f"array({_contents('ours', 'n_ours')}, {_contents('theirs', 'n_theirs')})"
+    sides = "array_except(lists[0], lists[1])", "array_except(lists[1], lists[0])"
+    widest = f"int(greatest(size(ours), size(theirs)) div {ROWS})"
+    one_by_one = bind("lists", listed, bind("width", widest, _outcome("true", *sides)))
+
+    tried = _retry(widths, _fold("apart", "width"))
+    changes = bind("tried", tried, f"if(tried.is_complete, tried, {one_by_one})")
+    compared = bind("last", changes, _summary())
+    for name, value in reversed(
+        [
+            ("ours", _parse("old")),
+            ("theirs", _parse("new")),
+            ("n_ours", _count("ours")),
+            ("n_theirs", _count("theirs")),
+            ("common", f"int(least(size(ours), size(theirs)) div {ROWS})"),
+            ("apart", _subtract(_fold("ours", "common"), _fold("theirs", "common"))),
+        ]
+    ):
+        compared = bind(name, value, compared)
+    return evaluate(f"if(old IS NULL OR new IS NULL, NULL, {compared})", old=old, new=new)
 
 
 def compare_versions(old: Column | str, new: Column | str, width: int = WIDTH) -> Column:
@@ -55,19 +88,53 @@ def compare_versions(old: Column | str, new: Column | str, width: int = WIDTH) -
     their size follows the number of changes and not that of the texts. likeness is the share of
     all paragraphs that both texts have, and 1 if neither has any.
     """
-    peeled = _peel(_subtract(_table("ours", "width"), _table("theirs", "width")))
+    difference = _subtract(_table("ours", "width"), _table("theirs", "width"))
+    compared = bind("last", _retry(_doublings(str(width)), difference), _summary())
+    counted = bind("n_ours", "size(ours)", bind("n_theirs", "size(theirs)", compared))
+    both = bind("ours", _digests("old"), bind("theirs", _digests("new"), counted))
+    return evaluate(both, old=old, new=new)
+
+
+def _retry(widths: str, difference: str) -> str:
+    """The outcome of peeling `difference` at one `width` after another, until that completes."""
     # A table cannot give up more digests than it has cells.
-    is_hopeless = f"abs(size(ours) - size(theirs)) > {ROWS} * width"
-    attempt = bind("found", peeled, _outcome("found.is_complete", "found.removed", "found.added"))
+    is_hopeless = f"abs(n_ours - n_theirs) > {ROWS} * width"
+    outcome = _outcome("found.is_complete", "found.removed", "found.added")
+    attempt = bind("found", _peel(difference), outcome)
     retry = f"if(last.is_complete OR {is_hopeless}, last, {attempt})"
-    widths = ", ".join(str(width << k) for k in range(_DOUBLINGS) if ROWS * width << k < 1 << 31)
     untried = bind("width", "0", _outcome("false", _NO_DIGESTS, _NO_DIGESTS))
+    return f"aggregate({widths}, {untried}, (last, width) -> {retry})"
 
-    share = "try_divide(size(ours) - size(last.removed), size(ours) + size(last.added))"
-    summary = f"struct(last.removed, last.added, coalesce({share}, 1D) AS likeness, last.width)"
-    compared = f"aggregate(array({widths}), {untried}, (last, width) -> {retry}, last -> {summary})"
-    both = bind("ours", _digests("old"), bind("theirs", _digests("new"), compared))
-    return evaluate(both, old=old, new=new)
+
+def _summary() -> str:
+    share = "try_divide(n_ours - size(last.removed), n_ours + size(last.added))"
+    return f"struct(last.removed, last.added, coalesce({share}, 1D) AS likeness, last.width)"
+
+
+def _power_of_two(least: str) -> str:
+    return f"shiftleft(1, length(bin(ceil(greatest({least}, {WIDTH})) - 1)))"
+
+
+def _doublings(first: str) -> str:
+    steps = f"sequence(0, {_WIDTH_BITS} - length(bin(start)))"
+    return bind("start", first, f"transform({steps}, k -> shiftleft(start, k))")
+
+
+def _count(cells: str) -> str:
+    return f"aggregate({cells}.n, 0L, (total, n) -> total + n) div {ROWS}"
+
+
+def _is_empty(cell: str) -> str:
+    return f"{cell}.n = 0 AND {cell}.digests = 0 AND {cell}.checks = 0"
+
+
+def _fold(cells: str, width: str) -> str:
+    """The table that the same digests would have at a smaller width."""
+    row = f"c div {width} * own"
+    alike = f"sequence({row} + c % {width}, {row} + own - 1, {width})"
+    total = f"aggregate({alike}, {_EMPTY_CELL}, (t, i) -> {_combine('t', '+', f'{cells}[i]')})"
+    folded = f"transform(sequence(0, {ROWS} * {width} - 1), c -> {total})"
+    return bind("own", f"size({cells}) div {ROWS}", f"if(own = {width}, {cells}, {folded})")
 
 
 def _outcome(is_complete: str, removed: str, added: str) -> str:
@@ -107,7 +174,8 @@ def _add(cells: str, entries: str) -> str:
     marks = f"filter(sequence(0, size(queue) - 1), i -> queue[i] & {_LOW_HALF}L = 0)"
     own = "slice(queue, marks[c] + 2, marks[c + 1] - marks[c] - 1)"
     plus = _combine("total", "+", f"entries[int(item & {_LOW_HALF}L) - 1]")
-    after = f"transform(before, (cell, c) -> aggregate({own}, cell, (total, item) -> {plus}))"
+    added = f"aggregate({own}, cell, (total, item) -> {plus})"
+    after = f"transform(before, (cell, c) -> if(marks[c + 1] = marks[c] + 1, cell, {added}))"
     sorted_in = bind("queue", queue, bind("marks", marks, after))
     return bind("before", cells, bind("entries", entries, sorted_in))
 
@@ -125,11 +193,17 @@ def _parse(digits: str) -> str:
         return f"bigint(conv(rpad(substr(cell, {start}, {length}), 16, '0'), 16, -10))"
 
     n, checks = (f"int(shiftright({number(start, 8)}, 32))" for start in (1, 25))
-    cell = f"struct({n} AS n, {number(9, 16)} AS digests, {checks} AS checks)"
+    filled = f"struct({n} AS n, {number(9, 16)} AS digests, {checks} AS checks)"
+    cell = f"if(cell = {_EMPTY_DIGITS}, {_EMPTY_CELL}, {filled})"
     return f"transform(regexp_extract_all({digits}, '.{{{_DIGITS_PER_CELL}}}', 0), cell -> {cell})"
 
 
-def _peel(difference: str) -> str:
+def _contents(table: str, n_digests: str) -> str:
+    """The digests that one text's table gives up. The last of them need not be taken out."""
+    return f"{_peel(table, f'size(state.removed) + size(lone.gone) = {n_digests}')}.removed"
+
+
+def _peel(difference: str, is_enough: str = "false") -> str:
     """(is_complete, removed, added): take all lone digests out until none is left."""
 
     def lone(count: int) -> str:
@@ -140,7 +214,7 @@ def _peel(difference: str) -> str:
         return f"struct({cells} cells, {removed} removed, {added} added, {is_stuck} is_stuck)"
 
     rest = _add("state.cells", f"concat({_entries('lone.gone', -1)}, {_entries('lone.come', 1)})")
-    is_stuck = "size(lone.gone) + size(lone.come) = 0"
+    is_stuck = f"(size(lone.gone) + size(lone.come) = 0 OR {is_enough})"
     advanced = state(
         f"if({is_stuck}, state.cells, {rest})",
         "concat(state.removed, lone.gone)",
@@ -149,7 +223,7 @@ def _peel(difference: str) -> str:
     )
     step = bind("lone", f"struct({lone(1)} AS gone, {lone(-1)} AS come)", advanced)
     start = state("difference", _NO_DIGESTS, _NO_DIGESTS, "false")
-    is_complete = "forall(state.cells, c -> c.n = 0 AND c.digests = 0 AND c.checks = 0)"
+    is_complete = f"forall(state.cells, c -> {_is_empty('c')})"
     found = "sort_array(state.removed) AS removed, sort_array(state.added) AS added"
     peeled = (
         f"aggregate(difference, {start}, (state, _) -> if(state.is_stuck, state, {step}), "

@@ -14,11 +14,17 @@ from penprint.llm.fingerprints import (
     paragraph_digests,
     subtract_fingerprints,
 )
-from tests.compare import rows_of
+from penprint.llm.versions import likeness_report, pair_with_next
+from penprint.sources.workspace import materialize
+from tests.compare import in_order, rows_of
 from tests.llm.corpora import LONG_TEXT, ODD_TEXTS, documents, frame, plan_of
 
 pytestmark = pytest.mark.side_by_side
 
+_DRAW = random.Random(3)
+DRAWN = ["\n".join(f"p{_DRAW.randrange(90)}" for _ in range(n)) for n in range(0, 100, 7)]
+PAIRS = [*product(DRAWN, DRAWN), *product(ODD_TEXTS, [None, "one two three", DRAWN[3]])]
+
 
 def digests(text):
     hashed = (xxhash.xxh64_digest(p.encode(), 42) for p in re.findall("[^\r\n]+", text or ""))
@@ -34,17 +40,22 @@ def changes(old, new):
     return sorted(digests(old) - digests(new)), sorted(digests(new) - digests(old))
 
 
+def likeness(old, new):
+    every, shared = digests(old) | digests(new), digests(old) & digests(new)
+    return len(shared) / len(every) if every else 1
+
+
+def assert_all_changes_found(pairs, rows):
+    for pair, (_, found) in zip(pairs, rows, strict=True):
+        assert (found["removed"], found["added"]) == changes(*pair)
+        assert found["likeness"] == likeness(*pair)
+
+
 def test_peeling_recovers_every_difference(spark):
-    draw = random.Random(3)
-    drawn = ["\n".join(f"p{draw.randrange(90)}" for _ in range(n)) for n in range(0, 100, 7)]
-    pairs = [*product(drawn, drawn), *product(ODD_TEXTS, [None, "one two three", drawn[3]])]
     # The columns have each other's names, which must not confuse the expression.
-    compared = versions(spark, pairs).select("doc_id", compare_versions("new", "old"))
+    compared = versions(spark, PAIRS).select("doc_id", compare_versions("new", "old"))
     assert not re.search("Python|Arrow|Exchange", plan_of(compared))
-    for (old, new), (_, found) in zip(pairs, rows_of(compared), strict=True):
-        every, shared = digests(old) | digests(new), digests(old) & digests(new)
-        assert (found["removed"], found["added"]) == changes(old, new)
-        assert found["likeness"] == (len(shared) / len(every) if every else 1)
+    assert_all_changes_found(PAIRS, rows_of(compared))
 
 
 def test_the_tables_grow_with_the_changes_and_not_with_the_texts(spark):
@@ -55,14 +66,38 @@ def test_the_tables_grow_with_the_changes_and_not_with_the_texts(spark):
     assert 800 <= many <= 2_048
 
 
-def test_fingerprints_alone_reveal_a_few_changes(spark):
-    pairs = [(LONG_TEXT, "new\n" + LONG_TEXT[:-9]), (None, "a\nb"), ("a", "a"), (LONG_TEXT, "")]
+def test_fingerprints_alone_reveal_any_changes(spark):
+    pairs = [(LONG_TEXT, "new\n" + LONG_TEXT[:-9]), (LONG_TEXT, LONG_TEXT.upper()), *PAIRS]
     printed = versions(spark, pairs).select(
         "doc_id", fingerprint("new").alias("a"), fingerprint("old").alias("b")
     )
-    found = [row[1] for row in rows_of(printed.select("doc_id", subtract_fingerprints("a", "b")))]
-    assert [tuple(each.values()) for each in found[:3]] == [changes(*pair) for pair in pairs[:3]]
-    assert found[3] is None
+    found = rows_of(materialize(printed).select("doc_id", subtract_fingerprints("a", "b")))
+    assert_all_changes_found(pairs, found)
+    assert found[0][1]["width"] <= 2 * WIDTH
+
+
+def test_the_report_follows_from_its_fingerprints(spark):
+    ids = [None, -(2**62), *range(0, 90, 3), 87, 2**62]
+    rows = [(i, DRAWN[k % len(DRAWN)] if k % 9 else None) for k, i in enumerate(ids)]
+    paired = pair_with_next(frame(spark, "documents", rows))
+    report = likeness_report(paired.selectExpr("*", "text || next_text AS edited", "0 AS added"))
+    assert not re.search("Python|Arrow|RDD", plan_of(report))
+
+    in_turn = sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1] or ""))
+    texts = [text or "" for _, text in in_turn]
+    expected = [
+        (doc_id, len(text), likeness(text, text + other), likeness(text, other))
+        for (doc_id, _), text, other in zip(in_turn, texts, texts[1:] + texts[:1])
+    ]
+    report = materialize(report)
+    assert rows_of(report, "doc_id", "n_chars", "near_edited", "near_next") == in_order(expected)
+    again = subtract_fingerprints("fingerprint", "edited_fingerprint")["likeness"]
+    assert report.where(again == report.near_edited).count() == len(rows)
+
+
+def test_an_empty_corpus_has_an_empty_report(spark):
+    paired = pair_with_next(frame(spark, "documents", []))
+    assert likeness_report(paired.selectExpr("*", "text AS edited")).collect() == []
 
 
 def test_fingerprints_are_equal_just_where_the_paragraphs_are(spark):
@@ -71,7 +106,7 @@ def test_fingerprints_are_equal_just_where_the_paragraphs_are(spark):
         "doc_id", fingerprint("text"), paragraph_digests("text")
     )
     _, prints, listed = zip(*rows_of(described))
-    assert {len(digits) for digits in prints} == {96 * WIDTH}
+    assert [len(digits) // 96 for digits in (prints[0], prints[len(ODD_TEXTS) - 1])] == [4, 2_048]
     assert [sorted(each) for each in listed] == [sorted(digests(text)) for text in texts]
     for a, b in product(range(len(texts)), repeat=2):
         assert (prints[a] == prints[b]) == (set(listed[a]) == set(listed[b]))
