@@ -1,7 +1,8 @@
 """Splitting run-together names such as `cheapflights` into words, by a unigram Viterbi search.
 
 The lexicon stays a table of any size: every short substring of every distinct name is joined
-to it, and the search then runs over each name's own matches.
+to it, and the search then runs over each name's own matches. Longer substrings are probed only
+where they begin like a longer word of the lexicon.
 """
 
 import math
@@ -11,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penprint.functions.numeric import total
+from penprint.llm.hot_keys import join_counted
 from penprint.llm.rows import bind
+from penprint.sources.workspace import materialize
 
-LONGEST_WORD = 24
+_ALWAYS_PROBED = 16
 # Each letter of a word that the lexicon lacks makes it ten times less likely.
 _UNKNOWN_LETTER = math.log(0.1)
 
@@ -26,7 +29,7 @@ def letter_runs(text: Column | str) -> Column:
 def count_words(texts: DataFrame) -> DataFrame:
     """A lexicon (word, n) of the `text` of all rows."""
     words = texts.select(F.explode(letter_runs("text")).alias("word"))
-    return words.where(F.length("word") <= LONGEST_WORD).groupBy("word").agg(F.expr("count(*) n"))
+    return words.groupBy("word").agg(F.expr("count(*) n"))
 
 
 def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -36,25 +39,16 @@ def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
     word wins. Letters that no word accounts for stay together.
     """
     unseen = -math.log(lexicon.agg(total("n")).first()[0] + 1)
-    stretch = f"array_join(slice(letters, i + 1, {LONGEST_WORD}), '')"
-    stretches = bind("letters", "split(name, '')", f"transform(letters, (_, i) -> {stretch})")
-    # A name may be long, so its substrings carry its hash, and only the first ones the name too.
-    substrings = (
-        names.select("name")
-        .distinct()
-        .withColumn("name_key", F.sha2("name", 256))
-        .selectExpr("*", f"posexplode({stretches}) AS (start, stretch)")
-        .withColumn("name", F.expr("if(start = 0, name, NULL)"))
-        .selectExpr("*", "explode(sequence(1, length(stretch))) AS n_letters")
-        .selectExpr("name_key", "name", "start", "left(stretch, n_letters) AS word")
-    )
+    distinct = names.select("name").dropna().distinct()
+    distinct = materialize(distinct.withColumn("number", F.monotonically_increasing_id()))
+    probes = _probes(distinct, lexicon)
+    scores = lexicon.where("n > 0").select("word", (F.ln("n") + unseen).alias("score"))
+    known = scores.join(probes.groupBy("word").agg(F.count("*").alias("n")), "word")
+    known = materialize(known.groupBy("word", "n").agg(F.max("score").alias("score")))
 
-    looked_up = substrings.join(lexicon.where("n > 0").select("word", "n"), "word", "left")
-    edge = f"struct(start + length(word) AS end, start, ln(n) + {unseen}D AS score)"
-    lattices = looked_up.groupBy("name_key").agg(
-        F.max("name").alias("name"),
-        F.expr(f"sort_array(collect_list(if(n > 0, {edge}, NULL))) AS edges"),
-    )
+    edges = F.expr("collect_list(struct(start + length(word) AS end, start, score)) AS edges")
+    matches = join_counted(probes, known, ["word"], "inner").groupBy("number").agg(edges)
+    lattices = distinct.join(matches, "number", "left")
 
     @F.arrow_udf("array<string>")
     def split(names: pa.Array, edges: pa.Array) -> pa.Array:
@@ -64,10 +58,33 @@ def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
     return lattices.select("name", split("name", "edges").alias("words"))
 
 
-def _best_split(name: str, edges: list[dict], unseen: float) -> list[str]:
-    """`edges` are the name's known words, by their ends; `unseen` is the cost of a new word."""
+def _probes(names: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(number, start, word) for the substrings of the numbered names that may be in the lexicon."""
+    stretch = f"array_join(slice(letters, i + 1, {_ALWAYS_PROBED}), '')"
+    stretches = bind("letters", "split(name, '')", f"transform(letters, (_, i) -> {stretch})")
+    starts = names.selectExpr("number", f"posexplode({stretches}) AS (start, stretch)")
+    short = starts.selectExpr("*", "explode(sequence(1, length(stretch))) AS n_letters")
+
+    long_words = lexicon.where(F.length("word") > _ALWAYS_PROBED)
+    openings = long_words.groupBy(F.substring("word", 1, _ALWAYS_PROBED).alias("stretch"))
+    openings = openings.agg(F.collect_set(F.length("word")).alias("lengths"))
+    promising = starts.where(F.length("stretch") == _ALWAYS_PROBED).join(openings, "stretch")
+    extended = (
+        promising.groupBy("number")
+        .agg(F.collect_list(F.struct("start", "lengths")).alias("places"))
+        .join(names, "number")
+        .selectExpr("number", "name", "inline(places)")
+        .selectExpr("*", "explode(lengths) AS n_letters")
+    )
+    return short.selectExpr("number", "start", "left(stretch, n_letters) AS word").union(
+        extended.selectExpr("number", "start", "substr(name, start + 1, n_letters)")
+    )
+
+
+def _best_split(name: str, edges: list[dict] | None, unseen: float) -> list[str]:
+    """`edges` are the name's known words, and `unseen` is the cost of a new word."""
     ending_at = [[] for _ in range(len(name) + 1)]
-    for edge in edges:
+    for edge in edges or []:
         ending_at[edge["end"]].append((edge["start"], edge["score"]))
 
     # Each state is a score and minus the start of the last word, so that maxima settle ties.

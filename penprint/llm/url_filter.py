@@ -2,15 +2,19 @@
 
 import math
 from collections.abc import Collection
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penprint.functions.arrays import literal_array
 from penprint.functions.numeric import logistic, stable_sum, total
+from penprint.llm.hot_keys import join_counted
 from penprint.llm.rows import lower_ascii, unwrap, wrap
 from penprint.llm.segmentation import letter_runs, segment_names
-from penprint.sources.workspace import Store, materialize, scratch_tables
+from penprint.sources.store import Table, write_table
+from penprint.sources.workspace import materialize, scratch_tables
 
 # Words that mark the addresses of gambling, drug, adult and piracy spam.
 BLOCK_WORDS = (
@@ -38,11 +42,104 @@ _ADDRESS = r"://([^/?#]*)([^?#]*)"
 _KEY = ["host", "path"]
 
 
+def split_addresses(
+    pages: DataFrame, lexicon: DataFrame, extra_words: Collection[str] = BLOCK_WORDS
+) -> DataFrame:
+    """The stored, distinct (host, path) of the urls, with their number of pages `n` and `words`.
+
+    The names in host and path are split by `lexicon` (word, n), which gains the `extra_words`.
+    """
+    counted = _locate(pages).groupBy(*_KEY).agg(F.count("*").alias("n"))
+    with scratch_tables(pages.sparkSession, "addresses") as store:
+        addresses = store(counted.withColumn("address", F.monotonically_increasing_id()))
+        runs = letter_runs(F.concat_ws("/", *_KEY))
+        names = addresses.select("address", F.posexplode(runs).alias("position", "name"))
+        counts = store(names.groupBy("name").agg(F.count("*").alias("n")))
+        splits = segment_names(counts, _seeded(store(lexicon), extra_words))
+        split = join_counted(names, store(splits.join(counts, "name")), ["name"], "inner")
+        in_order = F.expr("flatten(sort_array(collect_list(struct(position, words))).words) words")
+        worded = addresses.join(split.groupBy("address").agg(in_order), "address", "left")
+        return materialize(worded.withColumn("words", F.coalesce("words", F.array())))
+
+
+@dataclass(frozen=True)
+class UrlModel:
+    """Multinomial naive Bayes: a stored table (word, n, weight), and the `prior` log-odds of spam.
+
+    Its methods take the rows of `split_addresses`.
+    """
+
+    weights: DataFrame
+    prior: float
+
+    @classmethod
+    def fit(cls, addresses: DataFrame, labels: DataFrame, ignored: Collection[str] = ()) -> Self:
+        """Learn from the addresses that `labels` marks as is_spam or not, by host or host and path.
+
+        Null labels do not count, and of conflicting ones spam wins. Words that the labels were
+        derived from should be `ignored`, or the model would only repeat them.
+        """
+        key = [name for name in _KEY if name in labels.columns]
+        marked = labels.groupBy(key).agg(F.bool_or("is_spam").alias("is_spam"))
+        examples = materialize(addresses.join(marked, key).select("is_spam", "words").dropna())
+        tokens = examples.select("is_spam", F.explode("words").alias("word"))
+        by_class = [F.expr("count_if(is_spam) AS spam"), F.expr("count_if(NOT is_spam) AS other")]
+        counts = tokens.where(~F.col("word").isin(*ignored)).groupBy("word").agg(*by_class)
+        counts = materialize(counts.withColumn("n", F.col("spam") + F.col("other")))
+        n_addresses = examples.agg(*by_class).first()
+        n_words = counts.agg(total("spam").alias("spam"), total("other").alias("other")).first()
+
+        background = _SMOOTHING * F.col("n") / max(sum(n_words), 1)
+        in_spam, in_other = (
+            (F.col(name) + background) / (n_words[name] + _SMOOTHING) for name in ("spam", "other")
+        )
+        weights = counts.select("word", "n", F.log(in_spam / in_other).alias("weight"))
+        return cls(weights, math.log((n_addresses.spam + 1) / (n_addresses.other + 1)))
+
+    @classmethod
+    def bootstrap(cls, addresses: DataFrame, block_words: Collection[str] = BLOCK_WORDS) -> Self:
+        """Without labels, learn the company that `block_words` keep. They get no weight."""
+        is_spam = F.arrays_overlap("words", literal_array(block_words, "string"))
+        return cls.fit(addresses, addresses.select(*_KEY, is_spam.alias("is_spam")), block_words)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that `save` wrote."""
+        table = Table(spark, path)
+        return cls(table.read(), **table.properties())
+
+    def save(self, path: str) -> None:
+        """Write the model, to judge later crawls with it."""
+        write_table(self.weights, path, {"prior": self.prior})
+
+    def score(self, addresses: DataFrame) -> DataFrame:
+        """Add each address's `score`, its probability of being spam. Unknown words say nothing."""
+        tokens = addresses.select("address", F.explode_outer("words").alias("word"))
+        weighed = join_counted(tokens, self.weights, ["word"], "left").groupBy("address")
+        scores = weighed.agg(logistic(self.prior + stable_sum(F.col("weight"))).alias("score"))
+        return addresses.join(scores, "address")
+
+
+def label_by_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Labels (host, path, is_spam) for the addresses that a rule of `filter_urls` fits."""
+    ruled = addresses.join(_best_rules(addresses, rules), "address")
+    return ruled.select(*_KEY, (F.col("verdict") == "block").alias("is_spam"))
+
+
+def evaluate_on_new_hosts(addresses: DataFrame, labels: DataFrame, n_folds: int = 5) -> DataFrame:
+    """One row with the precision and recall on a fold of the hosts that the model never saw."""
+    is_held_out = F.pmod(F.xxhash64("host"), n_folds) == 0
+    scored = UrlModel.fit(addresses, labels.where(~is_held_out)).score(addresses.where(is_held_out))
+    judged = scored.join(labels, [name for name in _KEY if name in labels.columns])
+    return judged.dropna(subset="is_spam").selectExpr(
+        "count(*) AS n_addresses",
+        "try_divide(count_if(is_spam AND score > 0.5), count_if(score > 0.5)) AS precision",
+        "try_divide(count_if(is_spam AND score > 0.5), count_if(is_spam)) AS recall",
+    )
+
+
 def filter_urls(
-    pages: DataFrame,
-    rules: DataFrame,
-    lexicon: DataFrame,
-    block_words: Collection[str] = BLOCK_WORDS,
+    pages: DataFrame, rules: DataFrame, lexicon: DataFrame, model: UrlModel | None = None
 ) -> DataFrame:
     """Add host, path, rule, verdict, words and score to each row with a `url`.
 
@@ -51,53 +148,27 @@ def filter_urls(
     the path starts with its own. The longest fitting rule gives the verdict, `allow` or `block`;
     of equally long ones, a blocking rule wins.
 
-    Elsewhere multinomial naive Bayes decides. The names in host and path are split into `words`
-    by `lexicon` (word, n). The model learns from all distinct addresses, taking those with one of
-    `block_words` as spam, and so also picks up the words that keep them company. `score` is the
-    probability of spam, and above 0.5 blocks.
+    Elsewhere `model` decides, on the `words` that `lexicon` (word, n) splits the names in host and
+    path into. `score` is the probability of spam, and above 0.5 blocks. Without a model, one is
+    bootstrapped from these pages.
 
     A null url or one without `://` has an empty host and path, no words, and the score of the
     prior. Urls of any length are read whole. Repeated rows each get their result, and an empty
     table gives no rows. Other columns pass through, except those named like the new ones; leave
     large ones out, since the rows are shuffled once.
     """
-    located = wrap(pages, lower_ascii(_part_of_url(1)).alias("host"), _part_of_url(2).alias("path"))
-    with scratch_tables(pages.sparkSession, "url-filter") as store:
-        addresses = store(_number(located.select(*_KEY).distinct()))
-        worded = store(_with_words(addresses, _seeded(store(lexicon), block_words)))
-        is_spam = F.arrays_overlap("words", literal_array(block_words, "string"))
-        scores = naive_bayes_scores(worded.withColumn("is_spam", is_spam), store)
-        judged = addresses.join(scores, "address").join(worded, "address")
-        ruled = judged.join(_best_rules(addresses, rules), "address", "left")
-        guess = F.when(F.col("score") > 0.5, "block").otherwise("allow")
-        decided = materialize(ruled.withColumn("verdict", F.coalesce("verdict", guess)))
-    return unwrap(located.join(decided, _KEY), *_KEY, "rule", "verdict", "words", "score")
-
-
-def naive_bayes_scores(examples: DataFrame, store: Store) -> DataFrame:
-    """(address, score): fit to the rows (address, words, is_spam), and score those rows."""
-    tokens = examples.selectExpr("address", "is_spam", "explode_outer(words) AS word")
-    by_class = [F.expr("count_if(is_spam) AS spam"), F.expr("count_if(NOT is_spam) AS other")]
-    counts = store(tokens.dropna(subset="word").groupBy("word").agg(*by_class))
-    n_addresses = examples.agg(*by_class).first()
-    n_words = counts.agg(total("spam").alias("spam"), total("other").alias("other")).first()
-
-    background = _SMOOTHING * (F.col("spam") + F.col("other")) / max(sum(n_words), 1)
-    in_spam, in_other = (
-        (F.col(name) + background) / (n_words[name] + _SMOOTHING) for name in ("spam", "other")
-    )
-    weights = counts.select("word", F.log(in_spam / in_other).alias("weight"))
-    prior = math.log((n_addresses.spam + 1) / (n_addresses.other + 1))
-    weighed = tokens.join(weights, "word", "left").groupBy("address")
-    return weighed.agg(logistic(prior + stable_sum(F.col("weight"))).alias("score"))
-
+    addresses = split_addresses(pages, lexicon)
+    scored = (model or UrlModel.bootstrap(addresses)).score(addresses)
+    ruled = scored.join(_best_rules(addresses, rules), "address", "left")
+    guess = F.when(F.col("score") > 0.5, "block").otherwise("allow")
+    decided = materialize(ruled.withColumn("verdict", F.coalesce("verdict", guess)))
+    judged = join_counted(_locate(pages), decided, _KEY, "inner")
+    return unwrap(judged, *_KEY, "rule", "verdict", "words", "score")
 
-def _part_of_url(group: int) -> Column:
-    return F.regexp_extract(F.coalesce("url", F.lit("")), _ADDRESS, group)
 
-
-def _number(addresses: DataFrame) -> DataFrame:
-    return addresses.withColumn("address", F.monotonically_increasing_id())
+def _locate(pages: DataFrame) -> DataFrame:
+    host, path = (F.regexp_extract(F.nvl("url", F.lit("")), _ADDRESS, group) for group in (1, 2))
+    return wrap(pages, lower_ascii(host).alias("host"), path.alias("path"))
 
 
 def _seeded(lexicon: DataFrame, block_words: Collection[str]) -> DataFrame:
@@ -106,14 +177,6 @@ def _seeded(lexicon: DataFrame, block_words: Collection[str]) -> DataFrame:
     return lexicon.select("word", "n").union(seeds)
 
 
-def _with_words(addresses: DataFrame, lexicon: DataFrame) -> DataFrame:
-    runs = letter_runs(F.concat_ws("/", *_KEY))
-    names = addresses.select("address", F.posexplode_outer(runs).alias("position", "name"))
-    split = names.join(segment_names(names, lexicon), "name", "left")
-    in_order = "sort_array(collect_list(struct(position, coalesce(words, array()) AS words)))"
-    return split.groupBy("address").agg(F.expr(f"flatten({in_order}.words) AS words"))
-
-
 def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """(address, rule, verdict). Both joins are on equal keys, so rules may be of any number."""
     rules = rules.dropna(subset=["host", "verdict"]).select(

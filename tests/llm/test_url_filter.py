@@ -1,6 +1,7 @@
 """URL rules, name segmentation and the spam model. All addresses are made up for the tests."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise, product
@@ -9,7 +10,14 @@ import pytest
 
 from penprint.llm import queries
 from penprint.llm.segmentation import count_words, segment_names
-from penprint.llm.url_filter import BLOCK_WORDS, filter_urls
+from penprint.llm.url_filter import (
+    BLOCK_WORDS,
+    UrlModel,
+    evaluate_on_new_hosts,
+    filter_urls,
+    label_by_rules,
+    split_addresses,
+)
 from tests.compare import rows_of
 from tests.llm.corpora import documents, frame, stored
 
@@ -126,11 +134,12 @@ def test_the_model_is_naive_bayes_and_learns_the_company_of_block_words(spark):
 
     counts = {True: Counter(), False: Counter()}
     for _, words, _, _ in rows:
-        counts[not set(words).isdisjoint(BLOCK_WORDS)].update(words)
+        others = [word for word in words if word not in BLOCK_WORDS]
+        counts[others != words].update(others)
     both = counts[True] + counts[False]
 
     def joint(words, is_spam):
-        own = counts[is_spam]
+        own, words = counts[is_spam], [word for word in words if word in both]
         chances = [(own[w] + 10 * both[w] / both.total()) / (own.total() + 10) for w in words]
         return math.prod(chances) * (19 if is_spam else 43)
 
@@ -138,6 +147,44 @@ def test_the_model_is_naive_bayes_and_learns_the_company_of_block_words(spark):
     assert [row[2] for row in rows] == pytest.approx(expected)
 
 
-def test_counting_a_lexicon(spark):
-    counted = count_words(documents(spark, ["Café café-au 2lait", None, "x" * 25]))
-    assert rows_of(counted) == [("au", 1), ("café", 2), ("lait", 1)]
+def test_a_block_word_alone_does_not_decide(spark):
+    urls = [f"http://luckybonuscasino.biz/{i}" for i in range(20)]
+    urls += [*(f"http://gardennews.net/{i}" for i in range(40)), "http://gardennews.net/poker"]
+    verdicts = [verdict for _, verdict in rows_of(filtered(spark, urls, []), "page_id", "verdict")]
+    assert verdicts == ["block"] * 20 + ["allow"] * 41
+
+
+def test_a_model_of_labelled_hosts_judges_new_ones(spark, tmp_path_factory):
+    draw, hosts = random.Random(1), {}
+    words = {True: ["lucky", "bonus"] * 4 + ["best"], False: ["garden", "news"] * 4 + ["best"]}
+    for number in range(400):
+        is_spam = number % 4 == 0
+        hosts[f"{''.join(draw.choices(words[is_spam], k=3))}{number}.net"] = is_spam
+    pages = frame(spark, "pages", enumerate(f"http://{host}/" for host in hosts))
+    labels = spark.createDataFrame([*hosts.items(), ("odd", None)], "host string, is_spam boolean")
+    addresses = split_addresses(pages, lexicon(spark))
+    n_addresses, precision, recall = evaluate_on_new_hosts(addresses, labels).first()
+    assert 50 < n_addresses < 110 and min(precision, recall) > 0.95
+
+    UrlModel.fit(addresses, labels).save(path := str(tmp_path_factory.mktemp("urls")))
+    new = frame(spark, "pages", enumerate(["http://xxbonuslucky.io/", "http://qqgarden.io/"]))
+    no_rules = spark.createDataFrame([], "host string, path string, verdict string")
+    judged = filter_urls(new, no_rules, lexicon(spark), UrlModel.load(spark, path))
+    assert rows_of(judged, "page_id", "verdict") == [(0, "block"), (1, "allow")]
+
+
+def test_rules_give_labels_where_they_fit(spark):
+    pages = frame(spark, "pages", enumerate(["x://a.com/de/", "x://a.com/fr/", "x://a.com/en/"]))
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    labels = label_by_rules(split_addresses(pages, lexicon(spark)), rules)
+    assert rows_of(labels) == [("a.com", "/de/", True), ("a.com", "/fr/", False)]
+
+
+def test_words_of_any_length_are_counted_and_found(spark):
+    long, longer = "supercalifragilisticexpialidocious", "supercalifragilisticé" * 20
+    texts = ["Café café-au 2lait", None, f"{long} {longer} " * 50, "super cali fragilistic"]
+    counted = count_words(documents(spark, texts))
+    assert rows_of(counted.where("n > 1")) == [("café", 2), (long, 50), (longer, 50)]
+    names = spark.createDataFrame([(f"au{long}{longer}lait{long[:20]}",)], "name string")
+    expected = ["au", long, longer, "lait", "super", "cali", "fragilistic"]
+    assert segment_names(names, counted).first().words == expected
