@@ -3,7 +3,7 @@
 Every rolling word k-gram of a document is joined to the template positions that hold the same
 k-gram. A hit votes for its diagonal, the document position minus the template position. A true
 copy puts all its votes on one diagonal, and each inserted or missing word moves the rest to a
-neighbouring one. Only hits are shuffled, never the texts.
+neighbouring one. Unless the templates are very many, only hits are shuffled.
 """
 
 from collections.abc import Sequence
@@ -18,8 +18,8 @@ from penprint.llm.rows import lower_ascii
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Templates are broadcast, so their size is bounded.
-MAX_TEMPLATE_BYTES = 16 << 20
+# More templates than this are not broadcast, and meet the documents' k-grams in a shuffle.
+BROADCAST_BYTES = 2 << 20
 
 
 class Template(NamedTuple):
@@ -35,8 +35,15 @@ KEY_PHRASES = (
     Template("gpl", "general public license"),
     Template("reserved", "all rights reserved"),
 )
+# The SPDX identifiers of common licenses.
+_SPDX_IDS = """
+    AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 EPL-2.0
+    GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0 Unlicense Zlib
+""".split()
 # The names of common licenses, and the opening words of their standard notices.
 NOTICES = (
+    *(Template(name.lower(), f"SPDX-License-Identifier: {name}") for name in _SPDX_IDS),
+    Template("agpl", "Affero General Public License"),
     Template("apache-2.0", "Apache License, Version 2.0"),
     Template(
         "apache-2.0",
@@ -69,6 +76,7 @@ NOTICES = (
         "with or without fee is hereby granted",
         0.6,
     ),
+    Template("lgpl", "Lesser General Public License"),
     Template("mit", "the MIT License"),
     Template(
         "mit",
@@ -104,10 +112,10 @@ def find_licenses(
     and rows with a null or repeated doc_id each get the result for their own text. An empty
     table gives no rows, and other columns are ignored.
     """
-    if sum(len(each.text.encode()) for each in templates) > MAX_TEMPLATE_BYTES:
-        raise ValueError(f"scan for at most {MAX_TEMPLATE_BYTES} bytes of templates at a time")
+    grams = _template_grams(documents, templates, gram_words)
+    is_small = sum(len(each.text.encode()) for each in templates) <= BROADCAST_BYTES
     texts = keyed_texts(documents)
-    hits = _hits(texts, _template_grams(documents, templates, gram_words), gram_words)
+    hits = _hits(texts, grams.hint("broadcast" if is_small else "shuffle_hash"), gram_words)
     notices = _verify(_merge_diagonals(hits, max_drift))
 
     n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD_IN_ANY_CASE)), F.lit(0))
@@ -163,7 +171,7 @@ def _hits(texts: DataFrame, template_grams: DataFrame, length: int) -> DataFrame
     grams = _rolling_grams(worded, length, "position").selectExpr(
         "*", f"explode(array({hashes})) AS gram_hash"
     )
-    hits = grams.join(F.broadcast(template_grams), "gram_hash")
+    hits = grams.join(template_grams, "gram_hash")
     return hits.where(f"slice(array({_first_words(length)}), 1, gram_size) = spelling")
 
 
