@@ -31,8 +31,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side; texts of any length are read whole. An
     item without id hits words but is not listed. Repeated items count once, and repeated
-    documents each get their result. An empty benchmark hits nothing. Other columns pass
-    through, except those named like the new ones.
+    documents each get their result. An empty benchmark hits nothing, and an empty corpus gives no
+    rows. Other columns pass through, except those named like the new ones.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

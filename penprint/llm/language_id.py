@@ -44,8 +44,8 @@ class LanguageModel:
 
         A null text or one without a letter is `und`, with score 0, and is rejected. A model
         that learned nothing calls all other texts `und` too, but does not reject them. Texts of
-        any length are read whole, and each row is judged alone. Other columns pass through,
-        except those named like the new ones.
+        any length are read whole, and each row is judged alone. An empty table gives no rows. Other
+        columns pass through, except those named like the new ones.
         """
         judge = text_function(
             partial(self._judge, margin=margin),

@@ -45,7 +45,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
 
     Null and empty texts have no tokens and are lossless. Texts of any length are encoded
     whole, and each row alone. Of equally good paths the one with the longer last piece wins.
-    Other columns pass through, except those named like the new ones.
+    An empty table gives no rows. Other columns pass through, except those named like the new ones.
     """
 
     def encode_and_check(texts: pa.Array) -> pa.Array:

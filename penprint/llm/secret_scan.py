@@ -73,7 +73,7 @@ def find_secrets(
     ordered by start, and ties by the order of `shapes` and then `classes`.
 
     Null and empty texts have no secrets. Texts of any length are scanned whole, and each row
-    alone. Other columns pass through, except one named like the new one.
+    alone. An empty table gives no rows. Other columns pass through, except one named `secrets`.
     """
     found = [*map(_shaped, shapes), *(_random(each, allowed) for each in classes)]
     ranked = ", ".join(

@@ -54,7 +54,7 @@ class ToxicityModel:
 
         Nothing is shuffled. A null or wordless text has the zero vector, and gets the score of
         the bias alone. Texts of any length are read whole, and each row is scored alone, so equal
-        texts tie. Other columns pass through, except one named like the new one.
+        texts tie. An empty table gives no rows. Other columns pass through, except `score`.
         """
         # The layer is linear, so it can be applied to each vector before they are averaged.
         leanings = self.embeddings @ (self.output[:, 1] - self.output[:, 0])

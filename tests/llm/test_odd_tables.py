@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from penprint.llm.alignment import align_tokens
+from penprint.llm.byte_tokenizers import load_tokenizer
 from penprint.llm.decontamination import find_contamination
 from penprint.llm.fingerprints import compare_versions, fingerprint
 from penprint.llm.language_id import fit_language_model
@@ -10,8 +12,10 @@ from penprint.llm.license_scan import find_licenses
 from penprint.llm.line_dedup import remove_repeated_lines
 from penprint.llm.near_dedup import find_near_duplicates
 from penprint.llm.pieces import encode_documents, load_piece_model
+from penprint.llm.queries import ALIGNED_TOKENIZERS, audit_report
 from penprint.llm.secret_scan import find_secrets
 from penprint.llm.segmentation import count_words
+from penprint.llm.token_links import count_links, score_links
 from penprint.llm.toxicity import fit_toxicity_model
 from penprint.llm.url_filter import filter_urls
 from tests.llm.corpora import CLASHING_NAMES, frame, prose
@@ -37,6 +41,23 @@ def fingerprint_and_compare(rows):
     return rows.withColumns(results)
 
 
+def align_and_score(rows):
+    tokenizers = [load_tokenizer(rows.sparkSession, name) for name in ALIGNED_TOKENIZERS]
+    aligned = align_tokens(rows, *tokenizers, packed=True)
+    return score_links(aligned, count_links(aligned))
+
+
+# The clashing columns that each operator replaces. One that is not listed returns only its own.
+REPLACED = {
+    "pieces": {"token_ids", "n_tokens", "is_lossless"},
+    "urls": {"host", "path", "rule", "verdict", "words", "score"},
+    "fingerprints": set(),
+    "lines": {"n_lines", "n_removed"},
+    "secrets": {"secrets"},
+    "languages": {"lang_pred", "score", "rejected"},
+    "toxicity": {"score"},
+    "contamination": {"n_words", "hit_words", "item_ids"},
+}
 # Each operator with one of its results, and what that is for the first row and for a null text.
 OPERATORS = {
     "pieces": (
@@ -57,6 +78,8 @@ OPERATORS = {
         (["1"], []),
     ),
     "near duplicates": (find_near_duplicates, "component_id", (1, 3)),
+    "alignment": (align_and_score, "n_links >= n_a AND n_groups > 0", (True, False)),
+    "manifest": (lambda rows: audit_report(rows, rows), "verified", (True, True)),
 }
 
 
@@ -71,7 +94,8 @@ def test_every_row_gets_its_result_beside_columns_of_any_name(spark, name):
     first, second = (row for row in rows if row.doc_id == 1)
     assert first == second
     assert [first.probe, *(row.probe for row in rows if row.doc_id == 3)] == [for_text, for_null]
-    assert first.asDict().get("node", "extra") == "extra"
+    passed = {column for column, value in first.asDict().items() if value == "extra"}
+    assert passed == extras.keys() - REPLACED.get(name, extras)
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -3,14 +3,16 @@
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from penprint.llm import queries
-from penprint.llm.toxicity import draw_examples, fit_toxicity_model
+from penprint.llm.toxicity import BUCKET_BITS, DIMENSIONS, draw_examples, fit_toxicity_model
 from penprint.sources.workspace import materialize
 from tests import by_hand
 from tests.compare import rows_of
-from tests.llm.corpora import LONG_TEXT, documents, frame, plan_of, prose, stored
+from tests.llm.compare import hashed_ngrams
+from tests.llm.corpora import LONG_TEXT, documents, frame, plan_of, prose, stored, table
 
 pytestmark = pytest.mark.side_by_side
 
@@ -86,3 +88,50 @@ def test_the_sample_ends_with_the_first_text_that_exceeds_its_bytes(spark):
 
 def test_without_labels_every_text_gets_the_prior(spark):
     assert scores(spark, fit(spark, []), [None, TEXTS[0]]) == pytest.approx([0.1, 0.1])
+
+
+def bag(text):
+    counts = hashed_ngrams(text, rb"[a-z0-9\x80-\xff]+", [3, 4, 5], BUCKET_BITS)
+    return list(counts), np.array(list(counts.values())) / max(counts.total(), 1)
+
+
+def softmax(logits):
+    return np.exp(logits) / np.exp(logits).sum()
+
+
+def test_a_score_is_the_softmax_of_the_mean_embedding(spark, model):
+    texts = [*TEXTS[:8], "You BL0CKHEAD, é!", "a", "", None]
+    means = [shares @ model.embeddings[buckets] for buckets, shares in map(bag, texts)]
+    expected = [softmax(mean @ model.output + model.bias)[1] for mean in means]
+    assert scores(spark, model, texts) == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_training_step_follows_the_gradients_of_the_cross_entropy(spark):
+    first, second = (fit(spark, [(0, 1)], epochs=n) for n in (1, 2))
+    buckets, shares = bag(TEXTS[0])
+    states = [(np.zeros((len(buckets), DIMENSIONS)), np.log([0.45, 0.55]))]
+    states.append((first.embeddings[buckets], first.bias))
+    by_logit = [softmax(shares @ vectors @ first.output + b) - [0, 1] for vectors, b in states]
+    by_vector = [np.outer(shares, first.output @ each) for each in by_logit]
+    by_output = np.outer(shares @ states[1][0], by_logit[1])
+
+    def adagrad(rate, gradients, axis=None):
+        squares = sum(np.square(each).sum(axis=axis, keepdims=True) for each in gradients)
+        return pytest.approx(-rate * gradients[-1] / np.sqrt(1e-5 + squares), abs=1e-4)
+
+    assert first.bias - states[0][1] == adagrad(0.4, by_logit[:1])
+    assert first.embeddings[buckets] == adagrad(12, by_vector[:1], axis=1)
+    assert np.count_nonzero(first.embeddings.any(axis=1)) == len(buckets)
+    assert (second.embeddings - first.embeddings)[buckets] == adagrad(12, by_vector, axis=1)
+    assert second.output - first.output == adagrad(0.4, [by_output])
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path_factory):
+    def report(held_out_label):
+        folder = tmp_path_factory.mktemp("toxicity")
+        labels = [(i, held_out_label if zlib.crc32(b"%d" % i) % 4 == 2 else y) for i, y in LABELS]
+        pq.write_table(table("documents", enumerate(TEXTS)), folder / "documents.parquet")
+        pq.write_table(table("labels", labels), folder / "labels.parquet")
+        return rows_of(queries.toxicity_scores(spark, str(folder)))
+
+    assert report(0) == report(1)
