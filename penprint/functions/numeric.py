@@ -12,15 +12,22 @@ def logistic(log_odds: Column) -> Column:
     return F.when(probability < SMALLEST_PROBABILITY, 0.0).otherwise(probability)
 
 
-def stable_sum(value: Column) -> Column:
+def logistic_loss(label: Column, log_odds: Column) -> Column:
+    """Minus the natural logarithm of the probability that the log-odds give the label."""
+    against = F.when(label, -log_odds).otherwise(log_odds)
+    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+
+
+def stable_sum(value: Column, divisor: Column | int = 1) -> Column:
     """A sum of moderate doubles that is the same in any order of addition, and 0 over nulls.
 
     Each value is cut into a coarse and a fine part on binary grids, and both parts add up
     without error. Equal texts therefore get equal scores, however a shuffle orders their words.
+    The sum over several copies of a text, with their number as `divisor`, is exactly that of one.
     """
     coarse = F.rint(value * 2.0**24) / 2.0**24
     fine = F.rint((value - coarse) * 2.0**52) / 2.0**52
-    return F.coalesce(F.sum(coarse) + F.sum(fine), F.lit(0.0))
+    return F.coalesce(F.sum(coarse) / divisor + F.sum(fine) / divisor, F.lit(0.0))
 
 
 def total(count: Column | str) -> Column:

@@ -56,7 +56,11 @@ class TextModel(Explainable):
 
     @abstractmethod
     def predict(self, documents: DataFrame) -> DataFrame:
-        """Replace `text` by predict_label and scores. The other columns must tell rows apart."""
+        """Replace each row's `text` by predict_label and scores.
+
+        Other columns pass through whatever their names, except those named like a result. Equal
+        rows each get their own result.
+        """
 
     @abstractmethod
     def term_inputs(self, terms: DataFrame) -> DataFrame:
@@ -90,9 +94,12 @@ class Classifier(TextModel):
 
     threshold: ClassVar[float] = 0.0
 
-    @abstractmethod
     def margins(self, documents: DataFrame) -> DataFrame:
-        """Replace `text` by its `margin`. The other columns stay and must tell the rows apart."""
+        """Replace each row's `text` by its `margin`, and treat other columns as `predict` does."""
+        return under_plain_names(self._margins, documents)
+
+    @abstractmethod
+    def _margins(self, documents: DataFrame) -> DataFrame: ...
 
     @abstractmethod
     def combiner(self) -> Combiner:
@@ -110,7 +117,7 @@ class Classifier(TextModel):
         )
 
     def predict(self, documents: DataFrame) -> DataFrame:
-        return self.decide(self.margins(documents))
+        return under_plain_names(lambda rows: self.decide(self._margins(rows)), documents)
 
     def responder(self) -> Responder:
         combine, threshold = self.combiner(), self.threshold
@@ -135,3 +142,27 @@ def to_probabilities(log_odds: np.ndarray) -> np.ndarray:
 def other_columns(documents: DataFrame) -> list[str]:
     """The columns that scoring carries along."""
     return [name for name in documents.columns if name != "text"]
+
+
+def under_plain_names(score: Callable[[DataFrame], DataFrame], documents: DataFrame) -> DataFrame:
+    """Apply `score` while all columns but `text` go by names that clash with nothing."""
+    plain = {f"_column_{i}": name for i, name in enumerate(documents.columns)}
+    names = ("text" if name.lower() == "text" else alias for alias, name in plain.items())
+    scored = score(documents.toDF(*names))
+    kept = scored.drop(*(k for k, name in plain.items() if name.lower() in scored.columns))
+    return kept.toDF(*(plain.get(name, name) for name in kept.columns))
+
+
+def keyed_for_sums(documents: DataFrame) -> DataFrame:
+    """Add a key, so that only equal rows of one partition agree in all columns but the text.
+
+    Sums over the terms of such copies fall together, and `unfold_copies` parts them again. Unlike a
+    row number, the key stays the same when a lost task is run again.
+    """
+    return documents.withColumn("_copies", F.xxhash64("text", F.spark_partition_id()))
+
+
+def unfold_copies(scores: DataFrame) -> DataFrame:
+    """Repeat each row n_copies times, and drop the key of `keyed_for_sums`."""
+    repeats = F.explode(F.array_repeat(F.lit(True), F.col("n_copies").cast("int")))
+    return scores.withColumn("_copies", repeats).drop("_copies", "n_copies")

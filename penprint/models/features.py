@@ -1,11 +1,14 @@
 """Word-count vectors: the common input of the lasso, tree and support vector models."""
 
+import copy
 import threading
-from collections.abc import Mapping
+from fractions import Fraction
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from pyspark.sql.types import StructType
 from penprint.functions.arrays import run_lengths
 from penprint.functions.preparation import Preparation
 from penprint.operators import frequencies, matrix
+from penprint.operators.splits import TRAIN_SHARE, random_split
 from penprint.sources.workspace import materialize
 
 VECTOR = ["term_ids", "counts"]
@@ -52,8 +56,18 @@ class WordFeatures:
         bags = numbered.groupBy(*row).agg(F.sort_array(F.collect_list("term_id")).alias("bag"))
         term_ids, counts = F.array_distinct("bag"), run_lengths(F.col("bag"))
         vectors = bags.select(*row, term_ids.alias("term_ids"), counts.alias("counts"))
-        self.vectors = materialize(vectors)
+        self._hold(materialize(vectors))
+
+    def _hold(self, vectors: DataFrame) -> None:
+        self.vectors = vectors
         self._training, self._storing = None, threading.Lock()
+        vars(self).pop("sizes", None)
+
+    def for_validation(self, share: Fraction | float = TRAIN_SHARE) -> Self:
+        """The training side alone, split again into a side to fit and a side to validate on."""
+        inner = copy.copy(self)
+        inner._hold(random_split(self.vectors.where("is_train"), self.key, share))
+        return inner
 
     @cached_property
     def sizes(self) -> Row:
@@ -67,11 +81,15 @@ class WordFeatures:
             "sum(if(is_train, aggregate(counts, 0L, (a, b) -> a + b), 0)) AS n_occurrences",
         ).first()
 
+    def require_both_classes(self) -> None:
+        """Raise `NothingToLearn` unless each class has a training document."""
+        if not 0 < self.sizes.n_true < self.sizes.n_train:
+            raise NothingToLearn("training needs documents of both classes")
+
     @property
     def prior_log_odds(self) -> float:
         """The margin of the best model that looks at no word."""
-        if not 0 < self.sizes.n_true < self.sizes.n_train:
-            raise NothingToLearn("training needs documents of both classes")
+        self.require_both_classes()
         return float(np.log(self.sizes.n_true / (self.sizes.n_train - self.sizes.n_true)))
 
     @property
@@ -98,18 +116,9 @@ class WordFeatures:
         """The key, label and vector of the test side."""
         return self.vectors.where("NOT is_train").drop("is_train")
 
-    def with_weights(
-        self, leading: Mapping[str, np.ndarray], others: DataFrame | None = None
-    ) -> DataFrame:
-        """The stored vocabulary with fitted weights, which are 0 where none is given.
-
-        `leading` holds those of the most frequent terms, and `others` the rest by term_id.
-        """
-        used = np.flatnonzero(np.any(list(leading.values()), axis=0))
-        entries = pa.table({"term_id": used} | {name: w[used] for name, w in leading.items()})
-        fitted = self.vocabulary.sparkSession.createDataFrame(entries)
-        fitted = fitted if others is None else fitted.union(others)
-        return materialize(self.vocabulary.join(fitted, "term_id", "left").fillna(0.0, [*leading]))
+    def with_weights(self, weights: DataFrame) -> DataFrame:
+        """The vocabulary with the rows (term_id, weight) of a stored table, and 0 for the rest."""
+        return self.vocabulary.join(weights, "term_id", "left").fillna(0.0, "weight")
 
 
 def vector_cells(vectors: DataFrame) -> DataFrame:
@@ -118,20 +127,25 @@ def vector_cells(vectors: DataFrame) -> DataFrame:
     return vectors.select("*", cell).drop(*VECTOR)
 
 
-def to_ml_rows(vectors: DataFrame, n_terms: int) -> DataFrame:
-    """Vectors as MLlib's (label, features), cut to the `n_terms` most frequent terms.
+def to_ml_rows(vectors: DataFrame, term_ids: np.ndarray) -> DataFrame:
+    """Vectors as MLlib's (label, features), whose feature i is the ascending `term_ids[i]`.
 
-    JSON is the only way from arrays to a sparse vector that stays inside the JVM.
+    JSON is the only way from arrays to a sparse vector that needs no Python object per row.
     """
-    indices = F.filter("term_ids", lambda term_id: term_id < n_terms)
+
+    @F.arrow_udf("array<int>")
+    def compact(vectors: pa.Array) -> pa.Array:
+        places = pc.index_in(vectors.values, pa.array(term_ids))
+        return pa.ListArray.from_arrays(vectors.offsets, places)
+
     sparse = F.struct(
         F.lit(0).alias("type"),
-        F.lit(n_terms).alias("size"),
-        "indices",
-        F.slice("counts", 1, F.size("indices")).alias("values"),
+        F.lit(len(term_ids)).alias("size"),
+        F.array_compact("places").alias("indices"),
+        F.expr("filter(counts, (n, i) -> places[i] IS NOT NULL) AS values"),
     )
     schema = StructType().add("features", VectorUDT())
     features = F.from_json(F.to_json(F.struct(sparse.alias("features"))), schema)["features"]
-    return vectors.withColumn("indices", indices).select(
+    return vectors.withColumn("places", compact("term_ids")).select(
         F.col("label").cast("double"), features.alias("features")
     )

@@ -1,17 +1,20 @@
 """Models whose margin is an intercept plus a weight for every occurrence of a term."""
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
+from typing import Any, NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from penprint.functions.numeric import stable_sum
 from penprint.functions.preparation import Preparation
-from penprint.models.base import Classifier, Combiner, other_columns
-from penprint.models.features import VECTOR, vector_cells
+from penprint.models.base import Classifier, Combiner, keyed_for_sums, other_columns, unfold_copies
+from penprint.models.features import VECTOR, WordFeatures, vector_cells
+from penprint.models.passes import cells_of, look_up
 from penprint.operators.term_table import TermTable
 
 INTERCEPT_NAME = "(intercept)"
@@ -22,19 +25,6 @@ def occurrences(documents: DataFrame, preparation: Preparation, keep: Sequence[s
     return documents.select(*keep, F.explode_outer(preparation.terms()).alias("term"))
 
 
-def vector_margins(
-    vectors: DataFrame, weights: DataFrame, intercepts: Mapping[str, float]
-) -> DataFrame:
-    """Replace each vector by one margin per named column of `weights`, which has term_id and n."""
-    by_id = TermTable(weights.withColumn("term", F.col("term_id")))
-    cells = by_id.attach(vector_cells(vectors).withColumnRenamed("term_id", "term"), *intercepts)
-    margins = [
-        (stable_sum(F.col("n") * F.col(name)) + intercept).alias(name)
-        for name, intercept in intercepts.items()
-    ]
-    return cells.groupBy(*vectors.drop(*VECTOR).columns).agg(*margins)
-
-
 class AdditiveModel(Classifier):
     """Scores by joining terms to a table of weights, so the vocabulary can have any size."""
 
@@ -44,14 +34,18 @@ class AdditiveModel(Classifier):
     def weigh(self, terms: DataFrame) -> DataFrame:
         """Add the `weight` of each row's `term`, null if the model does not know it."""
 
-    def margins(self, documents: DataFrame) -> DataFrame:
+    def _margins(self, documents: DataFrame) -> DataFrame:
         """Besides the margin, n_known counts the occurrences of terms that the model knows."""
-        keep = other_columns(documents)
-        weighed = self.weigh(occurrences(documents, self.preparation, keep))
-        return weighed.groupBy(*keep).agg(
-            F.count("weight").alias("n_known"),
-            (stable_sum(F.col("weight")) + self.intercept).alias("margin"),
+        keyed = keyed_for_sums(documents)
+        terms = F.posexplode_outer(self.preparation.terms()).alias("pos", "term")
+        weighed = self.weigh(keyed.select(*other_columns(keyed), terms))
+        n_copies = F.count_if(F.nvl("pos", F.lit(0)) == 0)
+        sums = weighed.groupBy(*other_columns(keyed)).agg(
+            n_copies.alias("n_copies"),
+            (F.count("weight") / n_copies).cast("long").alias("n_known"),
+            (stable_sum(F.col("weight"), n_copies) + self.intercept).alias("margin"),
         )
+        return unfold_copies(sums)
 
     def term_inputs(self, terms: DataFrame) -> DataFrame:
         weighed = self.weigh(terms).where(F.col("weight") != 0)
@@ -77,8 +71,10 @@ class LinearModel(AdditiveModel):
 
     def predict_vectors(self, vectors: DataFrame) -> DataFrame:
         """`predict` for rows of the features that the model was fitted to."""
-        margins = vector_margins(vectors, self.weights.rows, {"weight": self.intercept})
-        return self.decide(margins.withColumnRenamed("weight", "margin"))
+        by_id = TermTable(self.weights.rows.withColumn("term", F.col("term_id")))
+        cells = by_id.attach(vector_cells(vectors).withColumnRenamed("term_id", "term"), "weight")
+        margin = (stable_sum(F.col("n") * F.col("weight")) + self.intercept).alias("margin")
+        return self.decide(cells.groupBy(*vectors.drop(*VECTOR).columns).agg(margin))
 
     def coefficients(self) -> DataFrame:
         """The `weight` of every `term`, and one more row for the intercept."""
@@ -88,3 +84,51 @@ class LinearModel(AdditiveModel):
 
     def contents(self) -> tuple[DataFrame, dict[str, Any]]:
         return self.weights.rows, {"intercept": self.intercept}
+
+
+class SparseWeights(NamedTuple):
+    """The ascending `term_ids` that have weight, their `values`, and an intercept."""
+
+    term_ids: np.ndarray
+    values: np.ndarray
+    intercept: float
+
+    @classmethod
+    def empty(cls, intercept: float) -> Self:
+        """No weight on any word."""
+        return cls(np.zeros(0, np.int64), np.zeros(0), float(intercept))
+
+    @classmethod
+    def of(cls, fitted: LinearSVCModel | LogisticRegressionModel, term_ids: np.ndarray) -> Self:
+        """The weights of a model that MLlib has fitted to these terms."""
+        values = fitted.coefficients.toArray()
+        return cls(term_ids[values != 0], values[values != 0], fitted.intercept)
+
+    def towards(self, other: Self, share: float) -> Self:
+        """The weights that lie `share` of the way to the other ones."""
+        term_ids, places = np.unique(np.append(self.term_ids, other.term_ids), return_inverse=True)
+        values = np.bincount(places, np.append((1 - share) * self.values, share * other.values))
+        return type(self)(term_ids, values, (1 - share) * self.intercept + share * other.intercept)
+
+    def to_model(self, features: WordFeatures) -> LinearModel:
+        """A model over the whole vocabulary, to be saved, scored or explained."""
+        listed = pa.table({"term_id": self.term_ids, "weight": self.values.astype(float)})
+        weights = features.with_weights(features.vectors.sparkSession.createDataFrame(listed))
+        return LinearModel(features.preparation, weights, self.intercept)
+
+
+def sparse_margins(models: Sequence[SparseWeights]) -> Column:
+    """The margins that the models give a row with term_ids and counts, without a shuffle."""
+    plain = [tuple(model) for model in models]
+
+    @F.arrow_udf("array<double>")
+    def margins(vectors: pa.Array, counts: pa.Array) -> pa.Array:
+        rows, term_ids, counts = cells_of(vectors, counts)
+        present, columns = np.unique(term_ids, return_inverse=True)
+        found = np.empty((len(vectors), len(plain)))
+        for number, (weighted, values, intercept) in enumerate(plain):
+            weights = look_up(weighted, values, present)
+            found[:, number] = intercept + np.bincount(rows, counts * weights[columns], len(found))
+        return pa.ListArray.from_arrays(np.arange(len(found) + 1) * len(plain), found.ravel())
+
+    return margins(*VECTOR)

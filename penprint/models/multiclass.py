@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 from penprint.functions.arrays import count_terms, literal_array
 from penprint.functions.numeric import stable_sum, total
 from penprint.functions.preparation import Preparation
-from penprint.models.base import SCORE_TIE, Inputs, Responder, TextModel, other_columns
+from penprint.models.base import (
+    SCORE_TIE,
+    Inputs,
+    Responder,
+    TextModel,
+    keyed_for_sums,
+    other_columns,
+    under_plain_names,
+    unfold_copies,
+)
 from penprint.models.bayes import SMOOTHING
 from penprint.models.linear import occurrences
 from penprint.operators.numbering import number_rows
@@ -85,28 +94,40 @@ class MulticlassBayes(TextModel):
 
     def predict(self, documents: DataFrame) -> DataFrame:
         """Replace `text` by predict_label and its `probability`. No classes give no rows."""
-        keep = other_columns(documents)
-        cells = documents.select(*keep, F.inline_outer(count_terms(self.preparation.terms())))
+        return under_plain_names(self._predict, documents)
+
+    def _predict(self, documents: DataFrame) -> DataFrame:
+        keyed = keyed_for_sums(documents)
+        keep, counted = other_columns(keyed), count_terms(self.preparation.terms())
+        cells = keyed.select(*keep, F.posexplode_outer(counted)).select(*keep, "pos", "col.*")
+        # A window sorts its rows, which it cannot do by a map.
+        types = dict(keyed.dtypes)
+        of_text = Window.partitionBy(*(F.to_json(k) if "map<" in types[k] else k for k in keep))
         sums = (
             self._terms.attach(cells, "place", "size", "bonus")
             .groupBy(*keep, F.coalesce("place", F.lit(_KNOWN)).alias("place"), "size")
-            .agg(stable_sum(F.col("n") * F.col("bonus")).alias("bonus"))
+            .agg(
+                stable_sum(F.col("n") * F.col("bonus")).alias("bonus"),
+                F.count_if(F.nvl("pos", F.lit(0)) == 0).alias("n_copies"),
+            )
+            .withColumn("n_copies", F.max("n_copies").over(of_text))
+            .withColumn("bonus", F.col("bonus") / F.col("n_copies"))
         )
-        of_text = Window.partitionBy(*keep)
         n_known = F.max(F.when(F.col("place") == _KNOWN, F.col("bonus"))).over(of_text)
         candidates = self._candidates(sums.withColumn("n_known", n_known))
         lead = F.col("score") - F.max("score").over(of_text)
         verdicts = (
             candidates.withColumn("lead", lead)
-            .groupBy(*keep)
+            .groupBy(*keep, "n_copies")
             .agg(
                 F.expr(f"min(if(lead >= -{SCORE_TIE}, struct(place, lead), NULL)) AS winner"),
                 stable_sum(F.col("share") * F.exp("lead")).alias("evidence"),
             )
-            .select(*keep, "winner.place", F.expr("exp(winner.lead) / evidence AS probability"))
+            .selectExpr("*", "winner.place", "exp(winner.lead) / evidence AS probability")
         )
         names = self.classes.select("place", F.col("label").alias("predict_label"))
-        return verdicts.join(names, "place").select(*keep, "predict_label", "probability")
+        named = verdicts.join(names, "place")
+        return unfold_copies(named.select(*keep, "n_copies", "predict_label", "probability"))
 
     def _candidates(self, sums: DataFrame) -> DataFrame:
         """Give each raised class its score, and let the row of known terms stand for all floors.

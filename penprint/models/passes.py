@@ -1,4 +1,4 @@
-"""Passes over training vectors, for the models that MLlib cannot fit on sparse text.
+"""Passes over training vectors, for what MLlib cannot compute on sparse text.
 
 In a pass, every task reduces its rows to sums by key, and those sums are added up.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many of the tasks' sums are collected as they are, which saves a shuffle in every pass.
-UNSHUFFLED_ROWS = 4_000_000
+UNSHUFFLED_ROWS = 6_000_000
 CELLS_PER_BLOCK = 1_000_000
 
 
@@ -19,11 +19,6 @@ class NotConverged(RuntimeError):
     """A fit has used up its passes without reaching its tolerance."""
 
 
-def run_starts(ordered: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
-    return np.flatnonzero(np.diff(ordered, prepend=ordered[:1] - 1))
-
-
 def on_grid(values: np.ndarray) -> np.ndarray:
     """Values cut to 28 binary places. They add up without error, so in any order alike."""
     return np.rint(values * 2.0**28) / 2.0**28
@@ -35,6 +30,12 @@ def cells_of(term_ids: pa.ListArray, counts: pa.ListArray) -> tuple[np.ndarray,
     return tuple(array.to_numpy() for array in cells)
 
 
+def look_up(term_ids: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted term, or 0 if the ascending `term_ids` lack it."""
+    places = term_ids.searchsorted(wanted)
+    return np.append(values, 0.0)[places] * (np.append(term_ids, -1)[places] == wanted)
+
+
 def partial_sums(
     vectors: DataFrame, summarize: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
@@ -54,11 +55,6 @@ def partial_sums(
     return vectors.mapInArrow(run, schema)
 
 
-def most_blocks(n_tasks: int, n_cells: int) -> int:
-    """A bound on the number of blocks in a pass."""
-    return n_tasks + n_cells // CELLS_PER_BLOCK
-
-
 def needs_shuffle(most_rows: int) -> bool:
     """Whether that many partial sums are too many to collect."""
     return most_rows > UNSHUFFLED_ROWS
@@ -68,11 +64,3 @@ def add_up(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with the totals of all other columns."""
     totals = [F.sum(name).alias(name) for name in sums.columns if name not in keys]
     return sums.groupBy(*keys).agg(*totals)
-
-
-def collect_totals(sums: DataFrame, keys: Sequence[str]) -> pa.Table:
-    """What `add_up` gives, for sums that are known to be few."""
-    table = sums.toArrow()
-    names = [name for name in table.column_names if name not in keys]
-    totals = table.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in names])
-    return totals.rename_columns([*keys, *names])

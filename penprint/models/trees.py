@@ -126,7 +126,7 @@ class BoostedTrees(Classifier):
         self.trees = [Tree(*tree) for tree in trees]
         self.term_ids = term_ids
 
-    def margins(self, documents: DataFrame) -> DataFrame:
+    def _margins(self, documents: DataFrame) -> DataFrame:
         trees, intercept, term_ids = self.trees, self.intercept, self.term_ids
 
         @F.arrow_udf("double")
