@@ -1,266 +1,96 @@
-"""A linear support vector machine on unscaled word counts, with one weight for every word.
+"""A linear support vector machine on unscaled word counts, with proof that the fit is good.
 
 It minimises half the squared weights plus `cost` times the summed hinge loss. MLlib's LinearSVC
-stalls on that kink, several percent above the minimum and with no way to tell. Here the kink is
-smoothed over a width that shrinks as needed, and every pass also yields a point of the dual
-problem. Weights are returned only when the gap between the two proves them good enough.
+does the same, but it may stall on the hinge's kink and cannot tell how far off it is. A duality
+certificate can, for weights from any source.
 """
 
-from collections import deque
-from functools import partial, reduce
-from operator import add
+from contextlib import closing
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.classification import LinearSVC
 
-from penprint.functions.numeric import stable_sum
-from penprint.models import passes
-from penprint.models.features import WordFeatures, vector_cells
-from penprint.models.linear import LinearModel
-from penprint.models.passes import NotConverged, cells_of, on_grid
-from penprint.models.word_vector import WordVector
-from penprint.sources.workspace import cached, materialize
+from penprint.models.features import WordFeatures, to_ml_rows
+from penprint.models.linear import LinearModel, SparseWeights
+from penprint.models.passes import NotConverged
+from penprint.models.svm_bounds import INTERCEPT, Bounds, narrow_bounds
+from penprint.sources.workspace import materialize
 
-# The weights of this many words, 8 MB, are broadcast in every pass. Rarer words' are joined.
-COMMON_WORDS = 1 << 20
+# MLlib keeps some dozens of dense vectors on the driver: 8 MB each for this many words.
+MLLIB_WORDS = 1 << 20
+MLLIB_ITERATIONS = 100
 
-# The intercept and the most frequent words occur together so often that their joint curvature
-# is measured. That saves most passes on a large corpus.
-_HEAD = 120
-_REMEMBERED_STEPS = 10
-_MIXING_STEPS = 200
-_FIRST_STEP = 0.3
-_SUFFICIENT_DECREASE = 1e-4
-_MEASURES = ["pull_true", "pull_false", "curvature"]
-_SUMS = "slot long, pull_true double, pull_false double, curvature double"
 
+class Certificate(NamedTuple):
+    """A model's objective, and two values between which the minimum is proven to lie."""
 
-class _Point(NamedTuple):
-    """Weights, with the intercept in slot 0 and each word in term_id + 1, and the loss there."""
+    objective: float
+    lower_bound: float
+    upper_bound: float
 
-    weights: WordVector
-    value: float
-    gradient: WordVector
-    curvature: WordVector
-    head_curvature: np.ndarray
-    smoothing_gap: float
 
-    def rescale(self, vector: WordVector) -> WordVector:
-        """Divide a vector by the curvature."""
-        scaled = vector.combine(self.curvature, lambda entry, bend: entry / (bend + 1))
-        joint = self.head_curvature + np.eye(_HEAD)
-        scaled.common[:_HEAD] = np.linalg.solve(joint, vector.common[:_HEAD])
-        return scaled
-
-
-def _hinge_sums(common: Broadcast, width: float, block: pa.RecordBatch) -> pa.RecordBatch:
-    """Per slot, the pull of each class and the curvature.
-
-    A row's pull is the slope of its smoothed loss: 0 well beyond the margin, 1 well short of it.
-    Negative slots carry three sums for the loss, followed by the joint curvature of the head.
-    """
-    labels, every_row = np.asarray(block["label"]), np.arange(len(block))
-    rows, term_ids, counts = cells_of(block["term_ids"], block["counts"])
-    rows, counts = np.append(every_row, rows), np.append(np.ones_like(every_row), counts)
-    slots = np.append(np.zeros_like(every_row), term_ids + 1)
-
-    weights = np.append(common.value, 0.0).take(slots, mode="clip")
-    margins = np.bincount(rows, weights * counts) + block["rare_margin"].to_numpy()
-    shortfall = 1 - np.where(labels, margins, -margins)
-    pull = on_grid(np.clip(shortfall / width + 0.5, 0, 1))
-    is_near = np.abs(shortfall) < width
-
-    per_row = np.array([pull * labels, pull * ~labels, is_near / (2 * width)])
-    per_cell = per_row.take(rows, axis=1) * counts
-    per_cell[2] *= counts
-    coded = pa.array(slots).dictionary_encode()
-    per_slot = [np.bincount(coded.indices, measure) for measure in per_cell]
-
-    cells = np.flatnonzero((slots < _HEAD) & is_near[rows])
-    head = np.zeros((is_near.sum(), _HEAD))
-    head[is_near.cumsum()[rows[cells]] - 1, slots[cells]] = counts[cells]
-    losses = np.array([np.maximum(shortfall, 0), pull * shortfall, width / 2 * pull * (1 - pull)])
-    extras = np.append(on_grid(losses).sum(axis=1), head.T @ head / (2 * width)).reshape(3, -1)
-    keys = np.append(np.arange(-extras.shape[1], 0), coded.dictionary)
-    return pa.record_batch([keys, *np.hstack([extras, per_slot])], names=["slot", *_MEASURES])
-
-
-def _with_rare_margins(features: WordFeatures, weights: DataFrame | None) -> DataFrame:
-    """The training vectors with their rare words' part of the margin. Only such rows are moved."""
-    rows, key = features.training_vectors, features.key
-    if weights is None:
-        return rows.withColumn("rare_margin", F.lit(0.0))
-    has_rare = F.array_max("term_ids") >= COMMON_WORDS
-    cells = vector_cells(rows).where(F.col("term_id") >= COMMON_WORDS).join(weights, "term_id")
-    margins = cells.groupBy(key).agg(stable_sum(F.col("n") * F.col("value")).alias("rare_margin"))
-    unmoved = rows.where(~has_rare).withColumn("rare_margin", F.lit(0.0))
-    return unmoved.unionByName(rows.where(has_rare).join(margins, key))
-
-
-def _make_pass(
-    features: WordFeatures, weights: WordVector, width: float
-) -> tuple[list[WordVector], np.ndarray]:
-    """The totals of `_hinge_sums`: one vector per measure, and what the negative slots carry."""
-    rows, n_cells = _with_rare_margins(features, weights.rare), features.sizes.n_cells
-    common = rows.sparkSession.sparkContext.broadcast(weights.common)
-    sums = passes.partial_sums(rows, partial(_hinge_sums, common, width), _SUMS)
-    rare = [None] * len(_MEASURES)
-    if weights.rare is not None:
-        sums = materialize(passes.add_up(sums, ["slot"]))
-        beyond, sums = sums.where(sums.slot > COMMON_WORDS), sums.where(sums.slot <= COMMON_WORDS)
-        rare = [beyond.selectExpr("slot - 1 AS term_id", f"{name} AS value") for name in _MEASURES]
-    elif passes.needs_shuffle(n_cells + _HEAD**2 * passes.most_blocks(features.n_tasks, n_cells)):
-        sums = passes.add_up(sums, ["slot"])
-    totals = passes.collect_totals(sums, ["slot"]).sort_by("slot")
-    common.destroy()
-
-    slots, measures = totals["slot"].to_numpy(), np.array([totals[name] for name in _MEASURES])
-    dense = np.zeros((len(_MEASURES), len(weights.common)))
-    dense[:, slots[slots >= 0]] = measures[:, slots >= 0]
-    return list(map(WordVector, dense, rare)), measures[:, slots < 0].ravel()
-
-
-class _LowerBound:
-    """The dual objective at the best mixture of the dual points seen lately.
-
-    A dual point is a pull on every row, equal in sum for both classes. Only its total and the
-    weights it implies are needed. Mixing points cancels their errors, which tightens the bound.
-    The first of the points is always the best mixture so far.
-    """
-
-    def __init__(self, zero: WordVector):
-        self._points, self._totals, self._products = [zero], np.zeros(1), np.zeros((1, 1))
-
-    @property
-    def value(self) -> float:
-        return self._totals[0] - self._products[0, 0] / 2
-
-    def add(self, pull_true: WordVector, pull_false: WordVector) -> None:
-        on_true, on_false = pull_true.common[0], pull_false.common[0]
-        if not (balanced := min(on_true, on_false)):
-            return
-        newest = balanced / on_true * pull_true - balanced / on_false * pull_false
-        kept = [0, *range(1, len(self._points))[1 - _REMEMBERED_STEPS :]]
-        points = [*(self._points[i] for i in kept), newest]
-        totals = np.append(self._totals[kept], 2 * balanced)
-        products = np.pad(self._products[np.ix_(kept, kept)], (0, 1))
-        products[-1] = products[:, -1] = [newest @ point for point in points]
-
-        shares = np.eye(len(totals))[0]
-        for _ in range(_MIXING_STEPS):
-            slopes = totals - products @ shares
-            up, down = slopes.argmax(), np.where(shares > 0, slopes, np.inf).argmin()
-            bend = products[up, up] - 2 * products[up, down] + products[down, down]
-            moved = min(shares[down], (slopes[up] - slopes[down]) / max(bend, 1e-12))
-            shares[up] += moved
-            shares[down] -= moved
-        points[0] = reduce(add, [share * point for share, point in zip(shares, points) if share])
-        mixing = np.vstack([shares, np.eye(len(totals))[1:]])
-        self._points, self._totals = points, mixing @ totals
-        self._products = mixing @ products @ mixing.T
-
-
-class _Solver:
-    """Limited-memory BFGS, scaled by the measured curvature. One evaluation is one pass."""
-
-    def __init__(self, features: WordFeatures, cost: float, tolerance: float, max_passes: int):
-        self.features, self.cost, self.tolerance = features, cost, tolerance
-        self.passes_left, self.width = max_passes, 1.0
-        self.steps = deque(maxlen=_REMEMBERED_STEPS)
-        self.best, self.upper_bound = _prior_weights(features), np.inf
-        self.lower_bound = _LowerBound(0 * self.best)
-
-    def solve(self) -> WordVector:
-        point = self._evaluate(self.best)
-        while not self._is_proven():
-            # The width halves once the smoothing costs far more than further steps would gain.
-            within_reach = point.gradient @ point.rescale(point.gradient) / 2
-            if point.smoothing_gap > max(10 * within_reach, self.tolerance * self.upper_bound / 2):
-                self.width /= 2
-                point = self._evaluate(point.weights)
-            else:
-                point = self._step(point)
-        return self.best
-
-    def _is_proven(self) -> bool:
-        return self.upper_bound <= (1 + self.tolerance) * self.lower_bound.value
-
-    def _evaluate(self, weights: WordVector) -> _Point:
-        if not self.passes_left:
-            raise NotConverged(
-                f"the objective is {self.upper_bound:.6g}, but its minimum may be as low as "
-                f"{self.lower_bound.value:.6g}; allow more passes or a larger tolerance"
-            )
-        self.passes_left -= 1
-        measures, extras = _make_pass(self.features, weights, self.width)
-        pull_true, pull_false, curvature = (self.cost * measure for measure in measures)
-        (hinge, linear, bend), head = np.split(self.cost * extras, [3])
-
-        penalised = WordVector(np.append(0.0, weights.common[1:]), weights.rare)
-        penalty = penalised @ penalised / 2
-        if penalty + hinge < self.upper_bound:
-            self.best, self.upper_bound = weights, penalty + hinge
-        self.lower_bound.add(pull_true, pull_false)
-        return _Point(
-            weights,
-            value=penalty + linear + bend,
-            gradient=penalised - pull_true + pull_false,
-            curvature=curvature,
-            head_curvature=head.reshape(_HEAD, _HEAD),
-            smoothing_gap=hinge - linear,
-        )
-
-    def _direction(self, point: _Point) -> WordVector:
-        direction, shares = -1 * point.gradient, []
-        for moved, turned, bend in reversed(self.steps):
-            shares.append(moved @ direction / bend)
-            direction -= shares[-1] * turned
-        scale = _FIRST_STEP
-        if self.steps:
-            _, turned, bend = self.steps[-1]
-            scale = bend / (turned @ point.rescale(turned))
-        direction = scale * point.rescale(direction)
-        for (moved, turned, bend), share in zip(self.steps, reversed(shares)):
-            direction += (share - turned @ direction / bend) * moved
-        return direction
-
-    def _step(self, point: _Point) -> _Point:
-        moved = self._direction(point)
-        while True:
-            reached = self._evaluate(point.weights + moved)
-            expected, actual = point.gradient @ moved, reached.value - point.value
-            if actual <= _SUFFICIENT_DECREASE * expected or self._is_proven():
-                break
-            moved = np.clip(expected / (expected - actual) / 2, 0.1, 0.5) * moved
-        turned = reached.gradient - point.gradient
-        if (bend := moved @ turned) > 0:
-            self.steps.append((moved, turned, bend))
-        return reached
-
-
-def _prior_weights(features: WordFeatures) -> WordVector:
-    """No weight on any word, and an intercept on the side of the larger class."""
-    n_words = features.sizes.n_features
-    common = np.zeros(max(1 + min(n_words, COMMON_WORDS), _HEAD))
-    common[0] = np.sign(features.prior_log_odds)
-    if n_words <= COMMON_WORDS:
-        return WordVector(common)
-    rare = features.vectors.sparkSession.range(COMMON_WORDS, n_words)
-    return WordVector(common, rare.selectExpr("id AS term_id", "0D AS value"))
+def fit_mllib_svm(
+    features: WordFeatures, cost: float = 1.0, max_iterations: int = MLLIB_ITERATIONS
+) -> LinearModel:
+    """Fit to the training side of `features` with LinearSVC, which promises nothing."""
+    if features.sizes.n_features > MLLIB_WORDS:
+        raise ValueError(f"{features.sizes.n_features} words are too many for MLlib's driver")
+    features.require_both_classes()
+    every_word = np.arange(features.sizes.n_features)
+    penalty = 1 / (cost * features.sizes.n_train)
+    estimator = LinearSVC(regParam=penalty, maxIter=max_iterations, standardization=False)
+    fitted = estimator.fit(materialize(to_ml_rows(features.training_vectors, every_word)))
+    return SparseWeights.of(fitted, every_word).to_model(features)
+
+
+def certify_svm(
+    features: WordFeatures,
+    model: LinearModel,
+    cost: float = 1.0,
+    tolerance: float = 0.08,
+    max_passes: int = 1_000,
+) -> Certificate:
+    """Measure any linear model of these features, and enclose the minimum within `tolerance`."""
+    first, best = _enclose_minimum(features, model, cost, tolerance, max_passes)
+    return Certificate(first.objective, best.lower_bound, best.objective)
 
 
 def fit_svm(
-    features: WordFeatures, cost: float = 1.0, tolerance: float = 0.08, max_passes: int = 10_000
+    features: WordFeatures,
+    cost: float = 1.0,
+    tolerance: float = 0.08,
+    max_passes: int = 1_000,
+    start: LinearModel | None = None,
 ) -> LinearModel:
     """Fit to the training side of `features`, to an objective within `tolerance` of the minimum.
 
     Raises `NotConverged` if that is not proven after `max_passes`.
     """
-    with cached(features.training_vectors):
-        weights = _Solver(features, cost, tolerance, max_passes).solve()
-    table = features.with_weights({"weight": weights.common[1:]}, weights.rare)
-    return LinearModel(features.preparation, table, float(weights.common[0]))
+    start = start or SparseWeights.empty(np.sign(features.prior_log_odds)).to_model(features)
+    weights = _enclose_minimum(features, start, cost, tolerance, max_passes)[1].weights
+    intercept = weights.where(weights.term_id == INTERCEPT).first().weight
+    return LinearModel(features.preparation, features.with_weights(weights), intercept)
+
+
+def _enclose_minimum(
+    features: WordFeatures, model: LinearModel, cost: float, tolerance: float, max_passes: int
+) -> tuple[Bounds, Bounds]:
+    """The model's own bounds, and the best weights with the highest lower bound."""
+    features.require_both_classes()
+    words = model.weights.rows.select("term_id", "weight")
+    one_row = words.sparkSession.range(INTERCEPT, 0, numPartitions=1)
+    start = words.union(one_row.selectExpr("id", f"{model.intercept!r}D"))
+    first = best = None
+    with closing(narrow_bounds(features, start, cost)) as narrowing:
+        for bounds in islice(narrowing, max_passes):
+            first, best = first or bounds, best or bounds
+            floor = max(best.lower_bound, bounds.lower_bound, 0.0)
+            best = min(best, bounds, key=lambda each: each.objective)._replace(lower_bound=floor)
+            if best.objective <= (1 + tolerance) * floor:
+                return first, best
+    raise NotConverged(
+        f"the objective is {best.objective:.6g}, but its minimum may be as low as "
+        f"{best.lower_bound:.6g}; allow more passes or a larger tolerance"
+    )
