@@ -2,41 +2,26 @@
 
 MLlib's trees expand every row to one bin per word, which a text vocabulary does not allow. Here
 each pass sums gradients over the non-zero cells only, and splits and leaf values follow Chen and
-Guestrin (2016). Every word competes for every split, at every count that it has in some row.
+Guestrin (2016). Trees grow strictly in sequence. Every word competes for every split, at every
+count that it has in some row.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penprint.models import passes
 from penprint.models.features import WordFeatures
-from penprint.models.passes import cells_of, on_grid, run_starts
-from penprint.models.trees import (
-    COUNT_RANGE,
-    BoostedTrees,
-    Tree,
-    add_outputs,
-    questions_of,
-    vector_outputs,
-)
-from penprint.sources.workspace import cached, materialize
+from penprint.models.guesses import ROOT, Guesser, Node
+from penprint.models.histograms import IndexedRows, Ranking, SplitRules
+from penprint.models.passes import on_grid
+from penprint.models.trees import COUNT_RANGE, BoostedTrees, Tree, questions_of
+from penprint.sources.workspace import cached
 
 # The rows' margins are stored after this many trees, so no pass evaluates more finished ones.
-TREES_PER_REFRESH = 25
-
-_SMALLEST_GAIN = 1e-6
-# Every row has the first word at least no times, so this question stands for a whole leaf.
-_EVERY_ROW = 0
-_KEY = ["leaf", "question"]
-_SUMS = "leaf long, question long, gradient double, hessian double"
+TREES_PER_REFRESH = 17
 
 
 @dataclass(frozen=True)
@@ -46,9 +31,9 @@ class BoostingSettings:
     A leaf's weight is the sum of its rows' p(1 - p), and must reach `min_leaf_weight`. `seed`
     settles ties between splits.
 
-    A pass over the data adds one level to each of up to `trees_at_once` trees. With 1, trees grow
-    strictly in sequence, at a pass per tree and level. With more, a tree's upper splits are chosen
-    a few trees early, but its leaf values still correct exactly the trees before it.
+    Besides the nodes that a tree is known to have, a pass over the data measures up to
+    `guessed_nodes` that it is likely to get. That saves passes and leaves the trees the same. With
+    0, every level takes a pass.
     """
 
     n_trees: int = 50
@@ -57,149 +42,60 @@ class BoostingSettings:
     seed: int = 1234
     l2_penalty: float = 1.0
     min_leaf_weight: float = 1.0
-    trees_at_once: int = 7
+    guessed_nodes: int = 80
 
     def __post_init__(self) -> None:
-        if min(self.n_trees, self.trees_at_once) < 1 or not 1 <= self.max_depth <= 15:
-            raise ValueError("numbers of trees must be positive, and max_depth between 1 and 15")
-
-
-def _yes_answers(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and the questions they say yes to, by question. A count of n answers n questions."""
-    rows, term_ids, counts = cells_of(block["term_ids"], block["counts"])
-    before = np.cumsum(counts) - counts
-    questions = np.repeat(term_ids * COUNT_RANGE + 1 - before, counts) + np.arange(counts.sum())
-    order = np.argsort(questions)
-    return np.repeat(rows, counts)[order], questions[order]
-
-
-def _gradient_sums(
-    recent: Sequence[Tree], growing: Sequence[Tree], block: pa.RecordBatch
-) -> pa.RecordBatch:
-    """The sums per leaf of the `growing` trees and question. Margins still lack `recent` trees."""
-    rows, questions = _yes_answers(block)
-    asked = questions_of([*recent, *growing])
-    bounds = zip(questions.searchsorted(asked), questions.searchsorted(asked, "right"))
-    answers = {question: rows[start:end] for question, (start, end) in zip(asked, bounds)}
-    margins = block["margin"].to_numpy() + add_outputs(recent, 0.0, answers, len(block))
-    p = 1 / (1 + np.exp(-margins))
-    gradients = on_grid(np.array([p - np.asarray(block["label"]), p * (1 - p)]))
-
-    parts, first_leaf = [], 0
-    for tree in growing:
-        leaves, every_leaf = tree.leaves(answers, len(block)), np.arange(len(tree.splits) + 1)
-        totals = [np.bincount(leaves, side, len(every_leaf)) for side in gradients]
-        parts.append((first_leaf + every_leaf, np.full_like(every_leaf, _EVERY_ROW), *totals))
-
-        order = np.argsort(leaves[rows], kind="stable")
-        cell_rows, cell_questions = rows[order], questions[order]
-        cell_leaves = leaves[cell_rows].astype(np.int64)
-        changes = np.diff(cell_leaves, prepend=-1) | np.diff(cell_questions, prepend=0)
-        starts = np.flatnonzero(changes)
-        sums = np.add.reduceat(gradients.take(cell_rows, axis=1), starts, axis=1)
-        parts.append((first_leaf + cell_leaves[starts], cell_questions[starts], *sums))
-        first_leaf += len(every_leaf)
-    columns = [np.concatenate(column) for column in zip(*parts)]
-    return pa.record_batch(columns, names=[*_KEY, "gradient", "hessian"])
-
-
-def _measures(sums: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.array([sums["gradient"].to_numpy(), sums["hessian"].to_numpy()])
-
-
-def _best_splits[Sums: (pa.Table, pa.RecordBatch)](
-    settings: BoostingSettings, totals: np.ndarray, sums: Sums
-) -> Sums:
-    """For each leaf, the question that lowers the loss most, if any may be asked."""
-
-    def quality(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (side[1] + settings.l2_penalty)
-
-    sums = sums.filter(pc.greater_equal(sums["hessian"], settings.min_leaf_weight))
-    leaves, questions, yes = sums["leaf"].to_numpy(), sums["question"].to_numpy(), _measures(sums)
-    whole = totals[:, leaves]
-    gains = quality(yes) + quality(whole - yes) - quality(whole)
-    is_allowed = (whole[1] - yes[1] >= settings.min_leaf_weight) & (gains > _SMALLEST_GAIN)
-    allowed = np.flatnonzero(is_allowed)
-    lots = questions * (np.random.default_rng(settings.seed).integers(1 << 62) | 1)
-    ranked = allowed[np.lexsort((lots[allowed], -gains[allowed], leaves[allowed]))]
-    return sums.take(ranked[run_starts(leaves[ranked])])
-
-
-@dataclass
-class _Grower:
-    """The state of a fit."""
-
-    features: WordFeatures
-    settings: BoostingSettings
-    n_passes: int = 0
-    finished: list[Tree] = field(default_factory=list)
-    growing: list[Tree] = field(default_factory=list)
-
-    def grow(self) -> list[Tree]:
-        start = F.lit(self.features.prior_log_odds).alias("margin")
-        rows = self.features.training_vectors.select("label", "term_ids", "counts", start)
-        while True:
-            n_stored = len(self.finished)
-            with cached(rows):
-                while len(self.finished) < n_stored + TREES_PER_REFRESH:
-                    self._make_pass(rows, self.finished[n_stored:])
-                    if len(self.finished) == self.settings.n_trees:
-                        return self.finished
-                margin = F.col("margin") + vector_outputs(self.finished[n_stored:])
-                rows = materialize(rows.withColumn("margin", margin))
-
-    def _make_pass(self, rows: DataFrame, recent: Sequence[Tree]) -> None:
-        settings = self.settings
-        stride = math.ceil(settings.max_depth / settings.trees_at_once)
-        if self.n_passes in range(0, stride * settings.n_trees, stride):
-            self.growing.append(Tree([]))
-        gradient, hessian = self._add_level(*self._scan(rows, recent))[0]
-        self.n_passes += 1
-        if self.n_passes == stride * len(self.finished) + settings.max_depth:
-            values = -settings.learning_rate * gradient / (hessian + settings.l2_penalty)
-            self.finished.append(Tree(self.growing.pop(0).splits, on_grid(values).tolist()))
-
-    def _scan(self, rows: DataFrame, recent: Sequence[Tree]) -> tuple[np.ndarray, pa.Table]:
-        """The sums of every open leaf, and those of the best splits, from one look at the rows."""
-        sums = passes.partial_sums(rows, partial(_gradient_sums, recent, self.growing), _SUMS)
-        sizes, settings = self.features.sizes, self.settings
-        n_totals = passes.most_blocks(self.features.n_tasks, sizes.n_cells) << settings.max_depth
-        if not passes.needs_shuffle(len(self.growing) * (sizes.n_occurrences + n_totals)):
-            found = passes.collect_totals(sums, _KEY)
-            totals = _measures(found.filter(pc.field("question") == _EVERY_ROW).sort_by("leaf"))
-            return totals, _best_splits(settings, totals, found)
-
-        with cached(passes.add_up(sums, _KEY)) as added:
-            totals = _measures(added.where(added.question == _EVERY_ROW).toArrow().sort_by("leaf"))
-
-            def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                if picked := [_best_splits(settings, totals, batch) for batch in batches]:
-                    yield _best_splits(settings, totals, pa.concat_batches(picked))
-
-            found = added.mapInArrow(shortlist, _SUMS).toArrow()
-        return totals, _best_splits(settings, totals, found)
-
-    def _add_level(self, totals: np.ndarray, splits: pa.Table) -> list[np.ndarray]:
-        """Split the leaves of all growing trees, and return each tree's new sums per leaf."""
-        leaves, questions = (splits[name].to_numpy() for name in _KEY)
-        yes = _measures(splits)
-        totals[:, leaves] -= yes
-        leaf_sums, first = [], 0
-        for tree in self.growing:
-            end = first + len(tree.splits) + 1
-            own = (first <= leaves) & (leaves < end)
-            tree.splits.extend(zip((leaves[own] - first).tolist(), questions[own].tolist()))
-            leaf_sums.append(np.hstack([totals[:, first:end], yes[:, own]]))
-            first = end
-        return leaf_sums
+        if self.n_trees < 1 or self.guessed_nodes < 0 or not 1 <= self.max_depth <= 15:
+            raise ValueError("need n_trees >= 1, guessed_nodes >= 0 and max_depth from 1 to 15")
+
+
+def _assemble(known: Mapping[Node, Ranking], settings: BoostingSettings) -> Tree:
+    """Take the best split of every measured node, level by level."""
+    leaves, splits = [(ROOT, *known[ROOT][:2])], []
+    for depth in range(settings.max_depth):
+        for leaf, (node, gradient, hessian) in enumerate(list(leaves)):
+            if len(node) == depth and node in known and known[node].splits:
+                _, question, *yes = known[node].splits[0]
+                splits.append((leaf, question))
+                leaves[leaf] = node | {-question}, gradient - yes[0], hessian - yes[1]
+                leaves.append((node | {question}, *yes))
+    gradients, hessians = np.array([sums for _, *sums in leaves]).T
+    values = -settings.learning_rate * gradients / (hessians + settings.l2_penalty)
+    return Tree(splits, on_grid(values).tolist())
+
+
+def _grow_tree(
+    rows: IndexedRows, recent: Sequence[Tree], guesser: Guesser, settings: BoostingSettings
+) -> Tree:
+    rules, known = SplitRules(settings.l2_penalty, settings.min_leaf_weight, settings.seed), {}
+    guesser.next_tree()
+    while True:
+        nodes, probe = guesser.plan(known)
+        if not nodes:
+            return _assemble(known, settings)
+        measured = dict(zip(nodes, rows.rank_splits(recent, probe, rules)))
+        guesser.remember(measured)
+        known |= measured
+
+
+def _grow(features: WordFeatures, settings: BoostingSettings) -> Iterator[Tree]:
+    rows, n_left = IndexedRows(features), settings.n_trees
+    guesser = Guesser(settings.max_depth, settings.min_leaf_weight, settings.guessed_nodes)
+    while n_left:
+        recent = []
+        with cached(rows.blocks):
+            while len(recent) < min(n_left, TREES_PER_REFRESH):
+                recent.append(_grow_tree(rows, recent, guesser, settings))
+            if n_left := n_left - len(recent):
+                rows.advance(recent)
+        yield from recent
 
 
 def fit_boosted_trees(
     features: WordFeatures, settings: BoostingSettings = BoostingSettings()
 ) -> BoostedTrees:
     """Fit to the training side of `features`."""
-    trees, vocabulary = _Grower(features, settings).grow(), features.vocabulary
+    trees, vocabulary = list(_grow(features, settings)), features.vocabulary
     asked = np.unique(np.array(questions_of(trees), np.int64) // COUNT_RANGE)
     one_row_per_split = vocabulary.sparkSession.createDataFrame(pa.table({"term_id": asked}))
     terms = vocabulary.join(F.broadcast(one_row_per_split), "term_id").select("term", "term_id")
