@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def save_models(models: Mapping[str, TextModel], spark: SparkSession, output_dir
 def save_lasso_path(path: LassoPath, output_dir: str) -> None:
     """Save each step of a lasso path as the model `lasso_<step>`."""
     models = {f"lasso_{step}": path.model(step) for step in path.steps}
-    save_models(models, path.weights.sparkSession, output_dir)
+    save_models(models, path.features.vectors.sparkSession, output_dir)
 
 
 def train_bayes(documents: DataFrame, stop_words: Sequence[str], output_dir: str) -> str:
@@ -72,6 +73,39 @@ def train_word_models(features: WordFeatures, output_dir: str) -> dict[str, str]
     return save_models(dict(zip(fits, run_together(spark, *fits.values()))), spark, output_dir)
 
 
+class ChosenLasso(NamedTuple):
+    """The saved model of the best step of a lasso path, and how well it does."""
+
+    model: LinearModel
+    step: int
+    penalty: float
+    validation_loss: float
+    test_accuracy: float | None
+
+
+def choose_lasso(
+    tweets: DataFrame, output_dir: str, target: str, stop_words: Sequence[str], n_steps: int = 100
+) -> ChosenLasso:
+    """Fit a lasso path to four fifths of the training tweets, and let the rest choose its step.
+
+    Writes every step's `validation` loss, and saves the model with the lowest as `lasso`. The test
+    tweets' labels serve only for the accuracy that is reported.
+    """
+    spark, preparation = tweets.sparkSession, Preparation.tweet_words(stop_words)
+    features = WordFeatures(label_and_split(tweets, target), "tweet_id", preparation)
+    inner = features.for_validation()
+    path = fit_lasso_path(inner, n_steps)
+
+    losses = path.losses(inner.test_vectors).withColumnRenamed("loss", "validation_loss")
+    validation = write_table(path.summary().join(losses, "step"), f"{output_dir}/validation")
+    best = validation.orderBy("validation_loss", "step").first()
+
+    saved = save_models({"lasso": path.model(best.step)}, spark, output_dir)
+    model = load_model(spark, saved["lasso"])
+    accuracy = evaluate(model.predict_vectors(features.test_vectors)).first().accuracy
+    return ChosenLasso(model, best.step, best.penalty, best.validation_loss, accuracy)
+
+
 def classify_exports(
     spark: SparkSession, input_dir: str, output_dir: str, target: str, stop_words: Sequence[str]
 ) -> DataFrame:

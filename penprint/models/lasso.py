@@ -1,55 +1,56 @@
-"""L1-penalised logistic regression over a path of penalties, fitted with MLlib."""
+"""L1-penalised logistic regression over a path of penalties, fitted with MLlib.
 
-from collections.abc import Sequence
+A fine path needs fits at only some of its steps. The minimum is a concave function of the penalty,
+so the line between two fits' lower bounds is a lower bound as well. A step takes a blend of its
+neighbours' weights where that line proves the blend good enough, and is fitted where it does not.
+"""
+
+import math
+from bisect import bisect
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penprint.functions.numeric import logistic
-from penprint.functions.preparation import Preparation
-from penprint.models.features import WordFeatures, to_ml_rows, vector_cells
-from penprint.models.linear import LinearModel, vector_margins
-from penprint.models.passes import NotConverged
+from penprint.functions.arrays import literal_array
+from penprint.functions.numeric import logistic, logistic_loss
+from penprint.models.features import VECTOR, WordFeatures
+from penprint.models.linear import LinearModel, SparseWeights, sparse_margins
+from penprint.models.screening import CheckedFit
 from penprint.operators.ranking import stack
 from penprint.session import run_together
-from penprint.sources.workspace import materialize
 
 N_STEPS = 5
 LAST_PENALTY_SHARE = 0.01
 
-_TOLERANCE = 1e-4
+# Penalties down to this share of the last fitted one are screened by it, and fitted side by side.
+_REACH = 0.09
+# Steps are blended between fits whose penalties lie about this factor apart.
+_WIDEST_BLEND = 1.33
 
 
 class Step(NamedTuple):
-    """One model of a path. Its weights are the column `weight_<number>` of the path's table."""
+    """One model of a path, with bounds on its objective and on the minimum at its penalty."""
 
     number: int
     penalty: float
-    intercept: float
-
-    @property
-    def column(self) -> str:
-        """The name of the step's weight column."""
-        return f"weight_{self.number}"
+    weights: SparseWeights
+    upper_bound: float
+    lower_bound: float
 
 
 class LassoPath:
-    """Fitted models that share one table of terms, so that they score a text together."""
+    """Fitted models of the same features. Each holds only the words that have weight."""
 
-    def __init__(self, preparation: Preparation, weights: DataFrame, steps: Sequence[Step]):
-        self.preparation = preparation
-        self.weights = weights
+    def __init__(self, features: WordFeatures, steps: Iterable[Step]):
+        self.features = features
         self.steps = {step.number: step for step in steps}
 
     def model(self, number: int) -> LinearModel:
         """The model at one step, to be saved, scored or explained on its own."""
-        step = self.steps[number]
-        weights = self.weights.select("term", "term_id", "n", F.col(step.column).alias("weight"))
-        return LinearModel(self.preparation, weights, step.intercept)
+        return self.steps[number].weights.to_model(self.features)
 
     def coefficients(self) -> DataFrame:
         """Per `step`, its penalty and the `weight` of every term and of the intercept."""
@@ -59,93 +60,89 @@ class LassoPath:
         }
         return stack("step", tables)
 
+    def summary(self) -> DataFrame:
+        """Per `step`: its penalty, the n_words with weight, and the bounds of its objective."""
+        rows = [
+            (number, penalty, len(weights.term_ids), *bounds)
+            for number, penalty, weights, *bounds in self.steps.values()
+        ]
+        schema = "step int, penalty double, n_words long, upper_bound double, lower_bound double"
+        return self.features.vectors.sparkSession.createDataFrame(rows, schema)
+
     def predict_vectors(self, vectors: DataFrame) -> DataFrame:
         """Replace each vector by one row per `step`, with its penalty, p_true and predict_label."""
-        intercepts = {step.column: step.intercept for step in self.steps.values()}
-        outcomes = [
-            F.struct(
-                F.lit(step.number).alias("step"),
-                F.lit(step.penalty).alias("penalty"),
-                F.col(step.column).alias("margin"),
-            )
-            for step in self.steps.values()
-        ]
+        margins = sparse_margins([step.weights for step in self.steps.values()])
+        named = ({"step": step.number, "penalty": step.penalty} for step in self.steps.values())
+        step = literal_array(named, "struct<step: int, penalty: double>")[F.col("place")]
         return (
-            vector_margins(vectors, self.weights, intercepts)
-            .select("*", F.inline(F.array(*outcomes)))
-            .drop(*intercepts)
+            vectors.select("*", F.posexplode_outer(margins).alias("place", "margin"))
+            .withColumns({"step": step["step"], "penalty": step["penalty"]})
+            .drop("place", *VECTOR)
             .withColumn("p_true", logistic(F.col("margin")))
             .withColumn("predict_label", F.col("p_true") > 0.5)
         )
 
-
-def _entry_penalties(features: WordFeatures) -> DataFrame:
-    """Per varying term, the penalties below which it enters an empty model, and could enter any.
-
-    A term enters when its summed counts times residuals exceed its penalty. Residuals lie within
-    one of zero, so its larger class's count bounds that sum in every model.
-    """
-    n_rows, n = features.sizes.n_train, F.col("n").cast("double")
-    sums = vector_cells(features.training_vectors).groupBy("term_id").agg(
-        F.sum(n).alias("all"),
-        F.sum(F.when(F.col("label"), n).otherwise(0.0)).alias("in_true"),
-        F.sum(n * n).alias("squares"),
-    )
-    in_all, in_true = F.col("all"), F.col("in_true")
-    variance = (F.col("squares") - in_all * (in_all / n_rows)) / (n_rows - 1)
-    scale = n_rows * F.sqrt(variance)
-    return sums.where(variance > 0).select(
-        "term_id",
-        (F.abs(in_true - in_all * features.sizes.n_true / n_rows) / scale).alias("enters_first"),
-        (F.greatest(in_true, in_all - in_true) / scale).alias("enters_at_most"),
-    )
-
-
-def _fit_step(rows: DataFrame, penalty: float, max_iterations: int) -> tuple[np.ndarray, float]:
-    estimator = LogisticRegression(
-        regParam=penalty, elasticNetParam=1.0, tol=_TOLERANCE, maxIter=max_iterations
-    )
-    model = estimator.fit(rows)
-    if model.summary.totalIterations >= max_iterations:
-        raise NotConverged(f"at penalty {penalty:.3g}, {max_iterations} iterations were too few")
-    return model.coefficients.toArray(), model.intercept
+    def losses(self, vectors: DataFrame) -> DataFrame:
+        """Per `step`, the mean logistic `loss` of labelled vectors."""
+        loss = F.avg(logistic_loss(F.col("label"), F.col("margin"))).alias("loss")
+        return self.predict_vectors(vectors).groupBy("step").agg(loss)
+
+
+def _blend(
+    features: WordFeatures, penalties: Mapping[int, float], fits: Mapping[int, CheckedFit]
+) -> list[Step]:
+    """The steps that have no fit of their own, each from the nearest fits on either side."""
+    fitted, steps = sorted(fits), []
+    for number in penalties.keys() - fits.keys():
+        above, below = (fits[fitted[bisect(fitted, number) + shift]] for shift in (-1, 0))
+        penalty = penalties[number]
+        share = (above.penalty - penalty) / (above.penalty - below.penalty)
+        weights = above.weights.towards(below.weights, share)
+        size = (1 - share) * above.size + share * below.size
+        lower_bound = (1 - share) * above.lower_bound + share * below.lower_bound
+        steps.append(Step(number, penalty, weights, penalty * size, lower_bound))
+    losses = steps and dict(LassoPath(features, steps).losses(features.training_vectors).collect())
+    return [step._replace(upper_bound=losses[step.number] + step.upper_bound) for step in steps]
 
 
 def fit_lasso_path(
     features: WordFeatures,
     n_steps: int = N_STEPS,
     only: Sequence[int] | None = None,
+    tolerance: float = 0.01,
     max_iterations: int = 10_000,
 ) -> LassoPath:
     """Fit to the training side of `features`, at all steps of the path or `only` at some.
 
     Penalties apply to standardised counts. They fall geometrically from the smallest at which no
-    word enters, at step 1, to a hundredth of that. The long tail of words that provably cannot
-    enter is left out of the fit, so MLlib's vectors do not grow with the vocabulary.
+    word enters, at step 1, to a hundredth of that. Every step's objective is proven to be within
+    `tolerance` of its minimum. MLlib's vectors follow the words with weight, not the vocabulary.
 
-    Raises `NotConverged` if a step's objective is still falling after `max_iterations`.
+    Raises `NotConverged` if a fit needs more than `max_iterations`.
     """
     if n_steps < 2:
         raise ValueError(f"a path has at least two steps: {n_steps}")
-    no_words = features.prior_log_odds
-    entries = materialize(_entry_penalties(features))
-    top = entries.agg(F.max("enters_first")).first()[0] or 0.0
-    penalties = {
-        number: top * LAST_PENALTY_SHARE ** ((number - 1) / (n_steps - 1))
-        for number in only or range(1, n_steps + 1)
-    }
-    candidates = entries.where(F.col("enters_at_most") >= min(penalties.values()))
-    n_terms = (candidates.agg(F.max("term_id")).first()[0] or 0) + 1
-
-    rows = materialize(to_ml_rows(features.training_vectors, n_terms))
-    fits = {
-        number: partial(_fit_step, rows, penalty, max_iterations)
-        for number, penalty in penalties.items()
-        if penalty < top
-    }
-    fitted = dict.fromkeys(penalties, (np.zeros(n_terms), no_words))
-    fitted.update(zip(fits, run_together(rows.sparkSession, *fits.values())))
-
-    steps = [Step(k, penalties[k], intercept) for k, (_, intercept) in fitted.items()]
-    weights = {step.column: fitted[step.number][0] for step in steps}
-    return LassoPath(features.preparation, features.with_weights(weights), steps)
+    fits, wanted = {1: CheckedFit.without_words(features)}, sorted(only or range(1, n_steps + 1))
+    top, fall = fits[1].penalty, math.log(LAST_PENALTY_SHARE) / (n_steps - 1)
+    penalties = {k: top * LAST_PENALTY_SHARE ** ((k - 1) / (n_steps - 1)) for k in wanted}
+    if not top:
+        fits = dict.fromkeys(wanted, fits[1])
+
+    def fit_together(numbers: Sequence[int], within: float) -> None:
+        def fit(number: int) -> CheckedFit:
+            above = fits[max(fitted for fitted in fits if fitted < number)]
+            return above.descend(features, penalties[number], within, max_iterations)
+
+        spark = features.vectors.sparkSession
+        fits.update(zip(numbers, run_together(spark, *(partial(fit, k) for k in numbers))))
+
+    stride = 1 if only else max(int(math.log(_WIDEST_BLEND) / -fall), 1)
+    while waiting := sorted({*wanted[::stride], wanted[-1]} - fits.keys()):
+        reached = [k for k in waiting if penalties[k] >= _REACH * fits[max(fits)].penalty]
+        fit_together(reached or waiting[:1], tolerance if stride == 1 else 0.6 * tolerance)
+
+    blends = _blend(features, penalties, fits)
+    steps = {s.number: s for s in blends if s.upper_bound <= (1 + tolerance) * s.lower_bound}
+    fit_together([step.number for step in blends if step.number not in steps], tolerance)
+    steps |= {k: Step(k, f.penalty, f.weights, f.objective, f.lower_bound) for k, f in fits.items()}
+    return LassoPath(features, (steps[number] for number in wanted))

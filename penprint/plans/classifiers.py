@@ -1,18 +1,22 @@
 """The lasso, boosted-tree and support vector models of the target author."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penprint.jobs import attribution, training
 from penprint.models.boosting import fit_boosted_trees
 from penprint.models.lasso import fit_lasso_path
-from penprint.models.svm import fit_svm
+from penprint.models.svm import certify_svm, fit_mllib_svm, fit_svm
 from penprint.plans import inputs
 from penprint.plans.inputs import empty_if_nothing_to_learn
 from penprint.session import run_together
 from penprint.sources.tables import read_table
 from penprint.sources.workspace import new_folder
 
+_CERTIFICATES = "model string, objective double, lower_bound double, upper_bound double"
+
 
 def _actual_label() -> Column:
     return F.col("label").alias("actual_label")
@@ -40,6 +44,30 @@ def lasso_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_if_nothing_to_learn(
+    "word string, coefficient double, step int, penalty double, validation_loss double, "
+    "test_accuracy double"
+)
+def choose_lasso_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved lasso model whose penalty, of a hundred, does best on held-back training tweets."""
+    chosen = training.choose_lasso(
+        read_table(spark, data_dir, "tweets"),
+        new_folder(spark, "chosen-lasso"),
+        inputs.TARGET_AUTHOR,
+        inputs.stop_words(spark, data_dir),
+    )
+    facts = {name: F.lit(value) for name, value in zip(chosen._fields[1:], chosen[1:])}
+    return chosen.model.coefficients().toDF("word", "coefficient").withColumns(facts)
+
+
+@empty_if_nothing_to_learn(
+    "step int, penalty double, n_words long, upper_bound double, lower_bound double"
+)
+def lasso_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each lasso step, its words in use, its objective, and a value that no model can beat."""
+    return fit_lasso_path(inputs.word_features(spark, data_dir)).summary()
+
+
 @empty_if_nothing_to_learn(
     "tweet_id long, actual_label boolean, p_true double, predict_label boolean"
 )
@@ -94,6 +122,16 @@ def svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.coefficients().withColumnRenamed("term", "word")
 
 
+@empty_if_nothing_to_learn(_CERTIFICATES)
+def svm_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far MLlib's support vector machine and its refinement lie above the proven minimum."""
+    features = inputs.word_features(spark, data_dir)
+    models = {"mllib": fit_mllib_svm(features)}
+    models["refined"] = fit_svm(features, start=models["mllib"])
+    found = run_together(spark, *[partial(certify_svm, features, m) for m in models.values()])
+    return spark.createDataFrame([(name, *c) for name, c in zip(models, found)], _CERTIFICATES)
+
+
 @empty_if_nothing_to_learn(
     "tweet_id long, actual_label boolean, margin double, predict_label boolean"
 )

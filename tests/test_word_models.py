@@ -1,6 +1,9 @@
 """The lasso, boosted trees and the support vector machine, against solvers on one machine."""
 
+import hashlib
+from dataclasses import replace
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -8,15 +11,22 @@ import pyarrow as pa
 import pytest
 
 from penprint.functions.preparation import Preparation
-from penprint.models import boosting, passes, svm
+from penprint.jobs.training import choose_lasso
+from penprint.models import boosting, passes, screening, svm
 from penprint.models.boosting import BoostingSettings, fit_boosted_trees
 from penprint.models.features import WordFeatures
+from penprint.models.histograms import IndexedRows
 from penprint.models.lasso import fit_lasso_path
+from penprint.models.saved import load_model
+from penprint.models.svm_bounds import narrow_bounds
 from penprint.models.trees import COUNT_RANGE
 from penprint.plans import bayes_sql, classifiers, explanations, inputs, matrices_sql
 from penprint.session import run_together
+from penprint.sources.store import Table
+from penprint.sources.tables import read_table
 from tests import archives, by_hand
 from tests.compare import rows_of, run_sql
+from tests.measure import measuring
 from tests.shapes import assert_shape, checked_rows
 
 
@@ -116,6 +126,95 @@ def test_lasso_reaches_the_minimum_at_every_step(spark, data_dirs, archive):
         assert step > 1 or not found[:-1].any()
 
 
+def lasso_objectives(counts, labels, penalty, weights) -> tuple[float, float, np.ndarray]:
+    """The objective of the weights, that of a slow solver, and the slow solver's weights."""
+    design, n = np.column_stack([counts, np.ones(len(counts))]), len(counts)
+    limits = penalty * design.std(axis=0, ddof=1)
+    used, best = design.any(axis=0), np.zeros(len(limits))
+    best[used] = accelerated_descent(
+        design[:, used],
+        lambda margins: (by_hand.logistic(margins) - labels) / n,
+        0.25 / n,
+        lambda w, size: np.sign(w) * np.maximum(np.abs(w) - size * limits[used], 0),
+    )
+    both = np.array([weights, best])
+    losses = np.logaddexp(0, np.where(labels, -1, 1) * (both @ design.T)).mean(axis=1)
+    return *(losses + np.abs(both) @ limits), best
+
+
+@pytest.mark.side_by_side
+def test_the_bounds_of_fitted_and_blended_steps_hold(spark):
+    features, (words, counts, labels) = noisy_problem(spark, copies=1)
+    path = fit_lasso_path(features, n_steps=40)
+    assert all(step.upper_bound <= 1.01 * step.lower_bound for step in path.steps.values())
+    for step in list(path.steps.values())[::3]:
+        found = as_weights(rows_of(path.model(step.number).coefficients()), words)
+        reached, minimum, _ = lasso_objectives(counts, labels, step.penalty, found)
+        assert step.lower_bound - 1e-9 <= minimum and reached <= step.upper_bound + 1e-9
+
+
+def test_the_working_set_follows_the_words_with_weight(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    counts = random.poisson(0.3, (3_000, 12))
+    labels = counts @ np.linspace(-2, 2, 12) + random.normal(size=len(counts)) > 0
+    words, noise = [f"w{i}" for i in range(12)], random.integers(300, size=(len(counts), 10))
+    texts = [" ".join([*np.repeat(words, a), *(f"n{k}" for k in b)]) for a, b in zip(counts, noise)]
+    to_ml_rows, lengths = screening.to_ml_rows, []
+
+    def measured(vectors, term_ids):
+        lengths.append(len(term_ids))
+        return to_ml_rows(vectors, term_ids)
+
+    monkeypatch.setattr(screening, "to_ml_rows", measured)
+    monkeypatch.setattr(screening, "ENTRANTS", 3)
+    (step,) = fit_lasso_path(features_of(spark, labels, texts), only=[2]).steps.values()
+    assert lengths[0] == 3 < len(step.weights.term_ids) <= max(lengths) <= 24
+    assert step.upper_bound <= 1.01 * step.lower_bound
+
+
+@pytest.mark.side_by_side
+def test_the_chosen_lasso_is_the_best_on_held_back_tweets(spark, sample_dir, tmp_path_factory):
+    folder, stop_words = tmp_path_factory.mktemp("chosen"), inputs.stop_words(spark, sample_dir)
+    tweets = read_table(spark, sample_dir, "tweets")
+    chosen = choose_lasso(tweets, str(folder), inputs.TARGET_AUTHOR, stop_words)
+    train, test = (dense_side(sample_dir, is_train) for is_train in (True, False))
+    order = np.argsort([hashlib.md5(f"32984:{i}".encode()).hexdigest() for i in train.ids])
+    fitting, held_back = np.split(order, [4 * len(order) // 5])
+    counts, labels = train.counts[fitting], train.labels[fitting]
+
+    def validation_loss(weights):
+        margins = train.counts[held_back] @ weights[:-1] + weights[-1]
+        return np.logaddexp(0, np.where(train.labels[held_back], -margins, margins)).mean()
+
+    spreads = counts.std(axis=0, ddof=1)
+    pulls = np.abs((labels - labels.mean()) @ counts)[spreads > 0] / spreads[spreads > 0]
+    top = pulls.max() / len(labels)
+    assert chosen.penalty == pytest.approx(top * 0.01 ** ((chosen.step - 1) / 99))
+    saved = load_model(spark, f"{folder}/models/lasso")
+    found = as_weights(rows_of(saved.coefficients()), train.words)
+    reached, minimum, best = lasso_objectives(counts, labels, chosen.penalty, found)
+    assert reached <= 1.01 * minimum and not found[:-1][spreads == 0].any()
+    assert chosen.validation_loss == pytest.approx(validation_loss(found))
+    assert chosen.validation_loss <= 1.03 * validation_loss(best)
+    is_right = (test.counts @ found[:-1] + found[-1] > 0) == test.labels
+    assert chosen.test_accuracy == pytest.approx(is_right.mean())
+
+    written = Table(spark, f"{folder}/validation").read().toPandas()
+    assert sorted(written.step) == list(range(1, 101))
+    assert written.validation_loss.min() == chosen.validation_loss
+    assert (written.upper_bound <= 1.01 * written.lower_bound).all()
+
+
+@pytest.mark.side_by_side
+def test_the_reports_of_choices_and_certificates(spark, awkward_dir):
+    words = dense_side(awkward_dir, is_train=True).words
+    assert len(checked_rows(classifiers.choose_lasso_model, spark, awkward_dir)) == len(words) + 1
+    steps = checked_rows(classifiers.lasso_certificates, spark, awkward_dir)
+    assert [step for step, *_, upper, lower in steps if upper <= 1.01 * lower] == [1, 2, 3, 4, 5]
+    mllib, refined = checked_rows(classifiers.svm_certificates, spark, awkward_dir)
+    assert mllib[2] <= refined[1] <= 1.08 * mllib[2] and refined[1] <= mllib[1] + 1e-6
+
+
 def svm_objectives(rows, words, counts, labels, copies=1) -> tuple[float, float]:
     """The objective of the (word, weight) rows, and a slow solver's, if each row has `copies`."""
     design, signs = np.column_stack([counts, np.ones(len(counts))]), np.where(labels, 1, -1)
@@ -163,6 +262,18 @@ def test_svm_keeps_its_tolerance_when_every_text_is_repeated(spark):
     assert reached <= 1.08 * best
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("n_iterations", [1, 100], ids=["poor", "good"])
+def test_a_certificate_measures_the_weights_of_mllib(spark, n_iterations):
+    features, problem = noisy_problem(spark, copies=2)
+    model = svm.fit_mllib_svm(features, max_iterations=n_iterations)
+    reached, best = svm_objectives(rows_of(model.coefficients()), *problem, 2)
+    objective, lower_bound, upper_bound = svm.certify_svm(features, model, tolerance=0.05)
+    assert objective == pytest.approx(reached)
+    assert lower_bound <= min(best, reached) and upper_bound <= 1.05 * lower_bound
+    assert (objective <= 1.1 * lower_bound) == (n_iterations == 100)
+
+
 @pytest.mark.side_by_side
 def test_unfinished_fits_raise(sample_features):
     with pytest.raises(passes.NotConverged, match="minimum may be as low as"):
@@ -284,9 +395,9 @@ def test_the_table_of_nodes_is_the_model(results, sample_dir):
 
 
 @pytest.mark.side_by_side
-def test_in_strict_sequence_every_split_is_the_best_for_the_trees_before(spark):
+def test_every_split_is_the_best_for_the_trees_before(spark):
     features, (words, counts, labels) = noisy_problem(spark, copies=3)
-    settings = BoostingSettings(n_trees=4, max_depth=3, learning_rate=1, trees_at_once=1)
+    settings = BoostingSettings(n_trees=4, max_depth=3, learning_rate=1)
     model = fit_boosted_trees(features, settings)
     column = {term_id: words.index(term) for term, term_id in model.term_ids.items()}
     questions = np.hstack([counts >= least for least in range(1, counts.max() + 1)])
@@ -314,54 +425,78 @@ def test_rare_words_win_splits_in_a_large_table(spark):
     assert all(word.startswith("rare") for word in model.term_ids)
 
 
-def test_shuffled_passes_and_stored_margins_give_the_same_trees(
-    sample_features, monkeypatch, configure
+@pytest.fixture
+def before_each_pass(monkeypatch):
+    """Have a function called with the unstored trees before every pass of boosting."""
+
+    def install(observe):
+        one_pass = IndexedRows.rank_splits
+
+        def observed(rows, recent, *arguments):
+            observe(recent)
+            return one_pass(rows, recent, *arguments)
+
+        monkeypatch.setattr(IndexedRows, "rank_splits", observed)
+
+    return install
+
+
+def test_guesses_save_half_the_passes_and_change_no_tree(
+    sample_features, sample_models, before_each_pass
 ):
-    settings = BoostingSettings(n_trees=4, max_depth=3)
-    expected = fit_boosted_trees(sample_features, settings).trees
-    one_pass, n_evaluated = passes.partial_sums, []
+    settings, seen = BoostingSettings(n_trees=12), []
+    before_each_pass(seen.append)
+    guessed = fit_boosted_trees(sample_features, settings).trees
+    assert len(seen) <= 12 * 7 // 2
+    seen.clear()
+    by_level = fit_boosted_trees(sample_features, replace(settings, guessed_nodes=0)).trees
+    assert len(seen) == 12 * 7 and guessed == by_level
+    saved = sample_models["boosted_trees"].trees
+    assert [(list(map(tuple, splits)), values) for splits, values in saved[:12]] == by_level
 
-    def count_finished_trees(rows, summarize, schema):
-        n_evaluated.append(len(summarize.args[0]))
-        return one_pass(rows, summarize, schema)
 
-    monkeypatch.setattr(passes, "partial_sums", count_finished_trees)
+def test_shuffled_passes_and_stored_margins_give_the_same_trees(
+    sample_features, monkeypatch, configure, before_each_pass
+):
+    settings, n_evaluated = BoostingSettings(n_trees=4, max_depth=3), set()
+    expected = fit_boosted_trees(sample_features, settings).trees
+    before_each_pass(lambda recent: n_evaluated.add(len(recent)))
     monkeypatch.setattr(passes, "UNSHUFFLED_ROWS", 0)
     monkeypatch.setattr(passes, "CELLS_PER_BLOCK", 4_000)
     monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 2)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "300")
     assert fit_boosted_trees(sample_features, settings).trees == expected
-    assert n_evaluated == [0, 0, 0, 1, 0, 1]
+    assert n_evaluated == {0, 1}
 
 
-def test_a_fit_survives_the_loss_of_its_cached_rows(spark, sample_features, monkeypatch):
-    settings = BoostingSettings(n_trees=2, max_depth=2)
-    one_pass, lost = passes.partial_sums, []
+def test_a_fit_survives_the_loss_of_its_cached_rows(spark, sample_features, before_each_pass):
+    settings, lost = BoostingSettings(n_trees=2, max_depth=2), []
     expected = fit_boosted_trees(sample_features, settings).trees
-
-    def lose_cache_first(*arguments):
-        cached = spark.sparkContext._jsc.getPersistentRDDs().values()
-        lost.extend(rdd.unpersist(True) for rdd in cached)
-        return one_pass(*arguments)
-
-    monkeypatch.setattr(passes, "partial_sums", lose_cache_first)
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before_each_pass(lambda _: lost.extend(rdd.unpersist(True) for rdd in cached().values()))
     assert fit_boosted_trees(sample_features, settings).trees == expected
     assert lost
 
 
-def test_shuffled_passes_give_the_same_svm(sample_features, monkeypatch):
-    expected = svm.fit_svm(sample_features, tolerance=3).intercept
-    monkeypatch.setattr(passes, "UNSHUFFLED_ROWS", 0)
-    assert svm.fit_svm(sample_features, tolerance=3).intercept == expected
+def test_a_pass_of_the_svm_takes_five_jobs_and_moves_no_training_row(spark, monkeypatch):
+    monkeypatch.setattr(passes, "CELLS_PER_BLOCK", 5_000)
+    features, _ = noisy_problem(spark, copies=100)
+    start = spark.createDataFrame([], "term_id long, weight double")
+    next(narrowing := narrow_bounds(features, start, cost=1.0))
+    with measuring(spark) as work:
+        assert len(list(islice(narrowing, 3))) == 3
+    narrowing.close()
+    assert work.n_jobs <= 3 * 5
+    assert work.shuffled_rows < features.sizes.n_train / 5
 
 
-def test_words_beyond_the_broadcast_get_the_same_weights(spark, monkeypatch):
+def test_rare_words_get_their_weights_without_any_vector_on_the_driver(spark, monkeypatch):
     texts = [f"w{i} w{i % 50} w{i % 7}" for i in range(300)]
     features = features_of(spark, [i % 3 == 0 for i in range(300)], texts)
-    expected = dict(rows_of(svm.fit_svm(features, tolerance=0.5).coefficients()))
-    monkeypatch.setattr(svm, "COMMON_WORDS", 150)
-    found = dict(rows_of(svm.fit_svm(features, tolerance=0.5).coefficients()))
-    assert found == pytest.approx(expected, abs=1e-5)
+    monkeypatch.setattr(svm, "MLLIB_WORDS", 150)
+    with pytest.raises(ValueError, match="too many for MLlib"):
+        svm.fit_mllib_svm(features)
+    found = dict(rows_of(svm.fit_svm(features).coefficients()))
     assert all((found[f"w{i}"] > 0) == (i % 3 == 0) for i in range(50, 300))
 
 
@@ -392,6 +527,8 @@ def test_words_that_tell_nothing_leave_the_prior(spark, tmp_path):
 def test_without_both_classes_there_are_no_rows(spark, tmp_path, results, handles):
     data_dir = small_archive(tmp_path, handles)
     analyses = [*results, classifiers.lasso_path, classifiers.svm_fit]
+    analyses += [classifiers.choose_lasso_model]
+    analyses += [classifiers.lasso_certificates, classifiers.svm_certificates]
     analyses += [explanations.explain_correct_boosted, explanations.explain_across_models]
     frames = run_together(spark, *[partial(analysis, spark, data_dir) for analysis in analyses])
     assert all(frame.isEmpty() for frame in frames)
