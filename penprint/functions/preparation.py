@@ -18,11 +18,26 @@ _OWN_TOKENIZER = "own"
 Tokenizer = Callable[[Column], Column]
 
 
+@dataclass(frozen=True)
+class SqlTokenizer:
+    """A tokenizer that is saved with its model: a SQL expression for the tokens of `text`.
+
+    An example is `split(lower(text), ';')`. Whoever loads the model runs the expression, and SQL
+    can call Java methods, so load only models that you trust.
+    """
+
+    expression: str
+
+    def __call__(self, text: Column) -> Column:
+        tokenize = F.expr(f"text -> ({self.expression}\n)")
+        return F.call_function("transform", F.array(text), tokenize)[0]
+
+
 @dataclass(frozen=True)
 class Preparation:
     """Tokenize, remove, stem, then form n-grams, in that order.
 
-    The tokenizer is one of `TOKENIZERS`, which all lower-case, or any function of the caller's.
+    The tokenizer is one of `TOKENIZERS`, which all lower-case, a `SqlTokenizer`, or any function.
     A model is saved with its preparation, so new texts are always read like the training texts.
     """
 
@@ -68,12 +83,16 @@ class Preparation:
     def from_dict(cls, saved: Mapping[str, Any], tokenizer: Tokenizer | None = None) -> Self:
         """The inverse of `to_dict`, also after a trip through JSON."""
         settings = {k: tuple(v) if isinstance(v, list) else v for k, v in saved.items()}
+        if isinstance(settings["tokenizer"], Mapping):
+            settings["tokenizer"] = SqlTokenizer(**settings["tokenizer"])
         if (settings["tokenizer"] == _OWN_TOKENIZER) != (tokenizer is not None):
             raise ValueError("pass a tokenizer if and only if the recipe was saved with your own")
         return cls(**settings | {"tokenizer": tokenizer or settings["tokenizer"]})
 
     def to_dict(self) -> dict[str, Any]:
-        """The recipe as plain values. Of a caller's own tokenizer only the fact is recorded."""
+        """The recipe as plain values. Of a Python function only the fact is recorded."""
+        if isinstance(self.tokenizer, SqlTokenizer):
+            return vars(self) | {"tokenizer": vars(self.tokenizer)}
         return vars(self) | ({"tokenizer": _OWN_TOKENIZER} if callable(self.tokenizer) else {})
 
     def with_ngrams(self, *sizes: int) -> Self:

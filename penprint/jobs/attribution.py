@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from penprint.explain.explainer import explain
 from penprint.explain.scorers import Scorer
-from penprint.functions.preparation import Preparation
+from penprint.functions.preparation import Preparation, Tokenizer
 from penprint.jobs.training import held_out, label_and_split, save_models
 from penprint.models import evaluation
 from penprint.models.bayes import NaiveBayes
@@ -22,9 +22,15 @@ from penprint.sources.store import write_table
 from penprint.sources.workspace import materialize
 
 
-def score_texts(model_path: str, texts: DataFrame, output_path: str) -> DataFrame:
-    """Score raw texts, which carry a unique key, with any saved model, and write the scores."""
-    return write_table(load_model(texts.sparkSession, model_path).predict(texts), output_path)
+def score_texts(
+    model_path: str, texts: DataFrame, output_path: str, tokenizer: Tokenizer | None = None
+) -> DataFrame:
+    """Score each row's `text` with any saved model, and write the scores with its other columns.
+
+    `tokenizer` is needed only for a model that was fitted with a Python function as its own.
+    """
+    model = load_model(texts.sparkSession, model_path, tokenizer)
+    return write_table(model.predict(texts), output_path)
 
 
 def score_with_all(
@@ -41,12 +47,19 @@ def score_with_all(
     return reduce(lambda left, right: left.join(right, key), tables).withColumn("votes", votes)
 
 
-def explain_texts(model: str | Scorer, texts: DataFrame, key: str, output_path: str) -> DataFrame:
+def explain_texts(
+    model: str | Scorer,
+    texts: DataFrame,
+    key: str,
+    output_path: str,
+    tokenizer: Tokenizer | None = None,
+) -> DataFrame:
     """Explain what a model predicts for each (key, text), and write the explanations.
 
     `model` is the path of any saved model, or a function that gives texts their probabilities.
+    `tokenizer` is as in `score_texts`.
     """
-    loaded = load_model(texts.sparkSession, model) if isinstance(model, str) else model
+    loaded = load_model(texts.sparkSession, model, tokenizer) if isinstance(model, str) else model
     return write_table(explain(loaded, texts, key), output_path)
 
 
@@ -87,6 +100,24 @@ def explain_bayes_successes(
     return TrialRun(predictions, accuracy, explanations)
 
 
+def attribute_from_saved(
+    model_path: str, test: DataFrame, new_texts: DataFrame, output_dir: str, n_cases: int = 6
+) -> DataFrame:
+    """Use a saved model by its path alone: write and return the `scores` of the new texts.
+
+    Also writes `explanations` of its first correct predictions on `test` (tweet_id, label, text).
+    """
+    spark = test.sparkSession
+
+    def explain_successes() -> None:
+        predictions = load_model(spark, model_path).predict(test)
+        cases = texts_of(evaluation.first_correct(predictions, "tweet_id", n_cases), test)
+        explain_texts(model_path, cases, "tweet_id", f"{output_dir}/explanations")
+
+    score = partial(score_texts, model_path, new_texts, f"{output_dir}/scores")
+    return run_together(spark, score, explain_successes)[0]
+
+
 def _checked_accuracy(predictions: DataFrame) -> float | None:
     """The accuracy, which must be the share of the rows that the cases are chosen from."""
     report = evaluation.evaluate(predictions).first()

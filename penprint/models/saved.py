@@ -16,7 +16,8 @@ KINDS = {model.kind: model for model in (NaiveBayes, MulticlassBayes, LinearMode
 def load_model(spark: SparkSession, path: str, tokenizer: Tokenizer | None = None) -> TextModel:
     """The model that `TextModel.save` wrote to `path`, with its own text preparation.
 
-    Code is not saved, so a model with a tokenizer of the caller's own needs it again here.
+    Python code is not saved, so a model whose tokenizer is a function needs it again here. A
+    `SqlTokenizer` is saved, and needs nothing.
     """
     table = Table(spark, path)
     saved = table.properties()

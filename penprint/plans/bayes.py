@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penprint.functions.arrays import ngrams
-from penprint.functions.preparation import Preparation
+from penprint.functions.preparation import Preparation, SqlTokenizer
 from penprint.functions.tokens import characters
-from penprint.jobs.attribution import explain_bayes_successes, score_texts
-from penprint.jobs.training import classify_exports, held_out
+from penprint.jobs.attribution import attribute_from_saved, explain_bayes_successes, score_texts
+from penprint.jobs.training import classify_exports, held_out, save_models
 from penprint.models.bayes import NaiveBayes
 from penprint.models.cross_validation import cross_validate
 from penprint.models.evaluation import correct_predictions, evaluate, threshold_curve
@@ -21,6 +21,11 @@ from penprint.sources.tables import read_table, spread
 from penprint.sources.workspace import new_folder
 
 N_FOLDS = 5
+CHARACTER_TRIPLES = SqlTokenizer(
+    """transform(array(split(text, '')), letters -> array_compact(
+        transform(letters, (letter, i) -> letter || get(letters, i + 1) || get(letters, i + 2))
+    ))[0]"""
+)
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +111,15 @@ def classify_with_own_preparation(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def attribute_with_saved_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new texts' scores under a model that was saved together with its custom tokenizer."""
+    documents, folder = inputs.split_tweets(spark, data_dir), new_folder(spark, "saved-preparation")
+    model = NaiveBayes.fit(documents.where("is_train"), Preparation(CHARACTER_TRIPLES))
+    path, test = save_models({"bayes": model}, spark, folder)["bayes"], held_out(documents)
+    scores = attribute_from_saved(path, test, inputs.new_texts(spark, data_dir), folder)
+    return scores.select("text_id", "n_known", "predict_label", "p_true", "p_false")
+
+
 def bayes_feature_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out accuracy under five ways of preparing the texts, on one and the same split."""
     tweets, clean = inputs.split_tweets(spark, data_dir), inputs.clean_terms(spark, data_dir)

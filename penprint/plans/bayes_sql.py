@@ -1,5 +1,7 @@
 """The Naive Bayes analyses in DuckDB's SQL."""
 
+from collections.abc import Callable
+
 from penprint.plans.corpus import CUT_OFF_DATE
 from penprint.plans.corpus_sql import DATE
 from penprint.plans.loading_sql import CLEAN_EXPORTED_TWEETS
@@ -10,24 +12,28 @@ from penprint.plans.matrices_sql import (
     clean_cells,
     split,
     split_order,
+    triple_cells,
 )
 
+# From a source and a key to the counts of the source's terms by that key.
+Cells = Callable[[str, str], str]
+
 
 def probability(log_odds: str) -> str:
     """The logistic function, with 0 for values below 1e-300."""
     return f"if({log_odds} < ln(1e-300), 0, 1 / (1 + exp(-greatest({log_odds}, -700))))"
 
 
-def fit(training: str) -> str:
+def fit(training: str, cells: Cells = clean_cells) -> str:
     """The model of the rows of `training`, which have a text and a label."""
     return f"""
 SELECT *, (n_true + 1) / sum(n_true + 1) OVER () AS p_given_true,
        (n_false + 1) / sum(n_false + 1) OVER () AS p_given_false
 FROM (SELECT term, sum(if(label, n, 0))::BIGINT AS n_true, sum(if(label, 0, n))::BIGINT AS n_false
-      FROM ({clean_cells(training, "label")}) GROUP BY term)"""
+      FROM ({cells(training, "label")}) GROUP BY term)"""
 
 
-def predict(model: str, texts: str, key: str) -> str:
+def predict(model: str, texts: str, key: str, cells: Cells = clean_cells) -> str:
     """The rows of `texts` with n_known, margin, predict_label, p_true and p_false."""
     return f"""(
 SELECT *, margin > 1e-9 AS predict_label, {probability("margin")} AS p_true,
@@ -36,7 +42,7 @@ FROM (SELECT texts.*, coalesce(known, 0)::BIGINT AS n_known, coalesce(lead, 0) A
       FROM {texts} texts
       LEFT JOIN (SELECT {key}, sum(n) AS known,
                         fsum(n * ln(p_given_true)) - fsum(n * ln(p_given_false)) AS lead
-                 FROM ({clean_cells(texts, key)}) JOIN ({model}) USING (term) GROUP BY {key})
+                 FROM ({cells(texts, key)}) JOIN ({model}) USING (term) GROUP BY {key})
       USING ({key})))"""
 
 
@@ -115,8 +121,12 @@ FROM (SELECT DISTINCT threshold,
 TELLING_TERMS = f"""
 {_telling("true", "true", "false")} UNION ALL {_telling("false", "false", "true")}"""
 
-SCORED_NEW_TEXTS = predict(MODEL, "(SELECT DISTINCT * FROM new_texts)", "text_id")
+_NEW_TEXTS = "(SELECT DISTINCT * FROM new_texts)"
+SCORED_NEW_TEXTS = predict(MODEL, _NEW_TEXTS, "text_id")
 NEW_TEXT_SCORES = f"SELECT text_id, n_known, predict_label, p_true, p_false FROM {SCORED_NEW_TEXTS}"
+NEW_TEXT_SCORES_BY_TRIPLES = f"""
+SELECT text_id, n_known, predict_label, p_true, p_false
+FROM {predict(fit(TRAINING_TWEETS, triple_cells), _NEW_TEXTS, "text_id", triple_cells)}"""
 
 CROSS_VALIDATION = f"""
 WITH folded AS (
