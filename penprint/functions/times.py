@@ -1,19 +1,40 @@
-"""Day and hour of a wall-clock time such as 2016-07-02T08:15:00. No time zone is applied."""
+"""Reading dates and times that are written like 2016-07-02T08:15:00."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DAY = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 _TIME_OF_DAY = r"^(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_SECONDS = r":[0-5]\d(?:\.\d+)?"
+# Group 1 is the wall-clock time, and group 2 its offset from UTC.
+_TIMESTAMP = (
+    rf"^((?!0000)\d{{4}}-\d\d-\d\d(?:\z|[T ]{_CLOCK}(?:{_SECONDS})?))(?:Z|([+-]{_CLOCK}))?\z"
+)
+
+
+def iso_date(text: Column) -> Column:
+    """A text as a date, or null unless it is a real day, written as yyyy-mm-dd."""
+    return F.when(text.rlike(_DAY), text.try_cast("date"))
+
+
+def iso_timestamp(text: Column) -> Column:
+    """A date, with or without a time of day and an offset, as a timestamp without zone; else null.
+
+    A time with an offset is converted to UTC, and one without stays as it is. A bare date means
+    midnight, and fractions of a second are cut to microseconds.
+    """
+    wall_clock, offset = (F.regexp_extract(text, _TIMESTAMP, group) for group in (1, 2))
+    ahead = F.when(offset == "", "00:00").otherwise(offset).cast("interval hour to minute")
+    return F.when(text.rlike(_TIMESTAMP), wall_clock.try_cast("timestamp_ntz") - ahead)
 
 
 def posting_date(time: Column | str) -> Column:
     """Characters 1 to 10 as a date, or null if they are not a real day."""
-    day = F.substring(time, 1, 10)
-    return F.when(day.rlike(_DAY), day.try_cast("date"))
+    return iso_date(F.substring(time, 1, 10))
 
 
 def posting_hour(time: Column | str) -> Column:
-    """The hour in characters 12 to 19, or null if they are not a time of day."""
+    """The wall-clock hour in characters 12 to 19, or null if they are not a time of day."""
     clock = F.substring(time, 12, 8)
     return F.when(clock.rlike(_TIME_OF_DAY), F.substring(clock, 1, 2).try_cast("int"))

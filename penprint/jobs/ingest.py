@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from penprint.operators.corpus import clean_tweets, number_records
 from penprint.session import run_together
 from penprint.sources import exports
+from penprint.sources.export_times import read_times, time_cells
 from penprint.sources.store import write_table
 from penprint.sources.workspace import scratch_tables
 
@@ -30,14 +31,20 @@ def load_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
 
 
 def load_all_columns(
-    spark: SparkSession, input_dir: str, output_dir: str
+    spark: SparkSession, input_dir: str, output_dir: str, infer_times: bool = False
 ) -> tuple[DataFrame, list[exports.ExportColumn]]:
     """Write `records`, with every column of any export in the type that all its values fit.
 
     Returns the table and its columns, which are also stored among the table's properties.
+
+    With `infer_times`, dates and timestamps are among the types. One bad value in any export still
+    makes a column a string, so the side table `times` holds what each file's own values allow.
     """
     records = exports.read_records(spark, input_dir)
-    columns = exports.infer_columns(records)
+    columns = exports.infer_columns(records, infer_times)
+    if infer_times:
+        with scratch_tables(spark, "export-times") as store:
+            write_table(time_cells(store(read_times(records))), f"{output_dir}/times")
     properties = {"columns": [column._asdict() for column in columns]}
     typed = exports.with_all_columns(records, columns)
     return write_table(typed, f"{output_dir}/records", properties), columns

@@ -7,7 +7,7 @@ from penprint.jobs.archive import Archive
 from penprint.jobs.ingest import load_all_columns, load_exports
 from penprint.plans import inputs
 from penprint.sources import exports
-from penprint.sources.store import write_table
+from penprint.sources.store import Table, write_table
 from penprint.sources.tables import read_table
 from penprint.sources.workspace import new_folder
 
@@ -65,6 +65,13 @@ def load_csv_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain.select("file_id", "record_num", F.inline(listed))
 
 
+def csv_dates_and_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written values of the columns that hold only dates or timestamps in their export."""
+    output = new_folder(spark, "typed-times")
+    load_all_columns(spark, inputs.export_folder(spark, data_dir), output, infer_times=True)
+    return Table(spark, f"{output}/times").read().drop("file_name")
+
+
 def merge_feed_into_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored archive after it has taken over the feed's new and corrected tweets."""
     archive = _stored_archive(spark, data_dir)

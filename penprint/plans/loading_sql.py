@@ -102,3 +102,29 @@ FROM (SELECT *, {_present("fields[list_position(header, column_name)]")} AS valu
              CASE inferred_type WHEN 'boolean' THEN 'boolean' WHEN 'integer' THEN 'bigint'
                  WHEN 'number' THEN 'double' ELSE 'string' END AS data_type
       FROM {_RECORDS}, ({EXPORT_COLUMN_TYPES}) WHERE record_num > 0)"""
+
+_CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
+_TIMESTAMP = rf"\d{{4}}-\d\d-\d\d([T ]{_CLOCK}(:[0-5]\d(\.\d+)?)?(Z|[+-]{_CLOCK})?)?"
+EXPORTED_TIMES = rf"""
+WITH cells AS (
+    SELECT file_id, record_num, header[place] AS column_name, {_present("fields[place]")} AS value
+    FROM (SELECT *, generate_subscripts(header, 1) AS place FROM {_RECORDS} WHERE record_num > 0)
+), parts AS (
+    SELECT *, regexp_extract(if(regexp_full_match(value, '{_TIMESTAMP}'), value, NULL),
+        '^(.{{10}}).?(\d*):?(\d*):?(\d*)\.?(\d*)([+-]?)(\d*):?(\d*)',
+        ['d', 'h', 'm', 's', 'fraction', 'sign', 'zone_h', 'zone_m']) AS p
+    FROM cells
+), times AS (
+    SELECT *, try_cast(p.d AS DATE) + to_microseconds(rpad(p.fraction, 6, '0')::BIGINT + 1000000 * (
+        3600 * ('0' || p.h)::BIGINT + 60 * ('0' || p.m)::BIGINT + ('0' || p.s)::BIGINT
+        - 3600 * (p.sign || '0' || p.zone_h)::BIGINT - 60 * (p.sign || '0' || p.zone_m)::BIGINT
+    )) AS moment
+    FROM parts
+), kinds AS (
+    SELECT file_id, column_name, if(max(length(value)) = 10, 'date', 'timestamp') AS data_type
+    FROM times GROUP BY ALL HAVING count(value) > 0 AND count(moment) = count(value)
+)
+SELECT file_id, record_num, column_name, data_type,
+       if(data_type = 'date', moment::DATE, NULL) AS as_date,
+       if(data_type = 'date', NULL, moment) AS as_timestamp
+FROM times JOIN kinds USING (file_id, column_name)"""

@@ -8,7 +8,6 @@ and fields are cut out by regular expressions in the JVM.
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,10 +15,11 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from penprint.operators.corpus import RECORDS_PER_BLOCK
-from penprint.operators.numbering import running_total_in_groups
+from penprint.functions.names import distinct_names
+from penprint.functions.times import iso_date, iso_timestamp
 from penprint.sources import files
-from penprint.sources.workspace import materialize
+from penprint.sources.csv_syntax import RECORD, fields_of, present, unquoted
+from penprint.sources.large_exports import records_of_lines
 
 # The declared schema: the header names of an export and their types.
 EXPORT_SCHEMA = {
@@ -36,21 +36,18 @@ EXPORT_SCHEMA = {
 }
 # Where a record is. Its key is the file's name and its number; not every name holds a file_id.
 PLACE = ["file_id", "file_name", "record_num"]
-MISSING_VALUES = ("", "NA")
 FILE_PATTERN = "*.[cC][sS][vV]"
 WHOLE_FILE_BYTES = 64 << 20
 
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 _FILE_NUMBER = r"(?:^|_)(-?\d+)\.(?i:csv)\z"
-# A record runs to a line end outside quotes. A field follows a comma; group 1 is its content.
-_RECORD = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n))++'
-_FIELD = r',"?+((?<=")(?:[^"]+|"")*+|[^,]*)[^,]*'
 _SPELLINGS = {
     "boolean": r"^(?i:true|false)\z",
     "long": r"^[+-]?\d+\z",
     "double": r"^[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z",
 }
-_INFERRED_TYPES = {"boolean": "boolean", "integer": "long", "number": "double"}
+_COLUMN_TYPES = {"unknown": "string", "integer": "long", "number": "double"}
+_TIME_READERS = {"date": iso_date, "timestamp_ntz": iso_timestamp}
 
 
 class ExportColumn(NamedTuple):
@@ -113,61 +110,24 @@ def _read(
     is_small = F.col("file_size") <= whole_file_bytes
     records = _records_of_whole_files(scan("binaryFile", paths).where(is_small))
     if large_paths:
-        records = records.unionByName(_records_of_lines(scan("text", large_paths).where(~is_small)))
+        records = records.unionByName(records_of_lines(scan("text", large_paths).where(~is_small)))
     return records.select(
         F.regexp_extract("file_name", _FILE_NUMBER, 1).try_cast("long").alias("file_id"),
         "file_name",
         F.col("record_num").cast("long"),
         "header",
-        _fields(F.col("record")).alias("fields"),
+        "fields",
     )
 
 
 def _records_of_whole_files(contents: DataFrame) -> DataFrame:
     content = F.regexp_replace(F.col("content").cast("string"), _BYTE_ORDER_MARK, "")
     headed = contents.select(
-        "file_name", "content", _fields(F.regexp_extract(content, _RECORD, 0)).alias("header")
+        "file_name", "content", fields_of(F.regexp_extract(content, RECORD, 0)).alias("header")
     )
-    records = F.regexp_extract_all(content, F.lit(_RECORD), 0)
-    return headed.select("file_name", "header", F.posexplode(records).alias("record_num", "record"))
-
-
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Put lines together again: a line continues a record if an odd number of quotes precede it."""
-    line, block = F.col("value"), F.col("file_block_start")
-
-    def running(rows: DataFrame, amount: Column, name: str) -> DataFrame:
-        return running_total_in_groups(rows, ["file_name"], block, ["line_id"], amount, name)
-
-    n_quotes = F.regexp_count(line, F.lit('"'))
-    lines = lines.select("file_name", block, F.monotonically_increasing_id().alias("line_id"), line)
-    lines = materialize(running(lines, n_quotes, "seen"))
-    continues = (F.col("seen") - n_quotes) % 2 == 1
-    lines = running(lines.where(continues | ~line.isin("", "\r")), (~continues).cast("int"), "nth")
-    in_order = F.sort_array(F.collect_list(F.struct(block, "line_id", line)))["value"]
-    record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
-    record_num = (F.col("nth") - 1).alias("record_num")
-    records = materialize(lines.groupBy("file_name", record_num).agg(record))
-    # Each block of a file's records gets its own copy of the header.
-    records = records.withColumn("block", F.floor(F.col("record_num") / RECORDS_PER_BLOCK))
-    headers = records.groupBy("file_name").agg(
-        _fields(F.expr("max(if(record_num = 0, record, NULL))")).alias("header"),
-        F.expr("explode(sequence(0, max(block))) AS block"),
-    )
-    return records.join(headers, ["file_name", "block"]).drop("block")
-
-
-def _fields(record: Column) -> Column:
-    """A record's fields without their enclosing quotes. Inner quotes are still doubled."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-
-
-def _unquoted(field: str) -> str:
-    return f"""replace({field}, '""', '"')"""
-
-
-def _present(field: str) -> str:
-    return f"if({field} IN {MISSING_VALUES}, NULL, {_unquoted(field)})"
+    records = F.regexp_extract_all(content, F.lit(RECORD), 0)
+    cut = headed.select("file_name", "header", F.posexplode(records).alias("record_num", "record"))
+    return cut.withColumn("fields", fields_of(F.col("record"))).drop("record")
 
 
 def _typed(text: str, kind: str) -> str:
@@ -200,7 +160,7 @@ def parse(records: DataFrame) -> DataFrame:
     field = "get(fields, int(array_position(header, '{}')) - 1)"
     return (
         records.withColumns({name: F.expr(field.format(name)) for name in EXPORT_SCHEMA})
-        .withColumns({name: F.expr(_present(name)) for name in EXPORT_SCHEMA})
+        .withColumns({name: F.expr(present(name)) for name in EXPORT_SCHEMA})
         .selectExpr(
             *PLACE,
             *[f"{_typed(name, kind)} AS {name}" for name, kind in EXPORT_SCHEMA.items()],
@@ -222,13 +182,17 @@ def problems_in(parsed: DataFrame) -> DataFrame:
     return listed.where("problem IS NOT NULL")
 
 
-def infer_column_types(records: DataFrame) -> DataFrame:
-    """Per header name, how many of all its values fit each type, and the narrowest that all fit."""
+def infer_column_types(records: DataFrame, infer_times: bool = False) -> DataFrame:
+    """Per header name, how many of all its values fit each type, and the narrowest that all fit.
+
+    Dates and timestamps count as strings unless `infer_times` is set.
+    """
+    times = _TIME_READERS if infer_times else {}
     cells = records.select("record_num", "fields", F.posexplode("header").alias("place", "name"))
     values = cells.selectExpr(
         "record_num",
-        f"{_unquoted('name')} AS column_name",
-        f"if(record_num > 0, {_present('get(fields, place)')}, NULL) AS value",
+        f"{unquoted('name')} AS column_name",
+        f"if(record_num > 0, {present('get(fields, place)')}, NULL) AS value",
     )
     counts = values.groupBy("column_name").agg(
         F.expr("count_if(record_num = 0) AS n_files"),
@@ -236,27 +200,18 @@ def infer_column_types(records: DataFrame) -> DataFrame:
         F.expr(f"count({_typed('value', 'boolean')}) AS n_boolean"),
         F.expr(f"count({_typed('value', 'long')}) AS n_integer"),
         F.expr(f"count_if(value RLIKE r'{_SPELLINGS['double']}') AS n_number"),
+        *(F.count(read(F.col("value"))).alias(f"n_{kind}") for kind, read in times.items()),
     )
-    narrowest = """
-        CASE n_values WHEN 0 THEN 'unknown' WHEN n_boolean THEN 'boolean'
-            WHEN n_integer THEN 'integer' WHEN n_number THEN 'number' ELSE 'string' END"""
+    fits = (f"WHEN n_{kind} THEN '{kind}'" for kind in ("boolean", "integer", "number", *times))
+    narrowest = f"CASE n_values WHEN 0 THEN 'unknown' {' '.join(fits)} ELSE 'string' END"
     return counts.withColumn("inferred_type", F.expr(narrowest))
 
 
-def infer_columns(records: DataFrame) -> list[ExportColumn]:
-    """One column per header name, in the narrowest type that all its values fit.
-
-    Spark tells columns apart regardless of case. A header name that is empty or taken in that
-    sense gets a number, as in `Text`, `text_2`.
-    """
-    inferred = infer_column_types(records).select("column_name", "inferred_type").collect()
-    columns, taken = [], {"", *PLACE}
-    for header, kind in sorted(inferred):
-        spellings = (f"{header}_{n}" if n > 1 else header for n in count(1))
-        name = next(name for name in spellings if name.casefold() not in taken)
-        taken.add(name.casefold())
-        columns.append(ExportColumn(header, name, _INFERRED_TYPES.get(kind, "string")))
-    return columns
+def infer_columns(records: DataFrame, infer_times: bool = False) -> list[ExportColumn]:
+    """One column per header name, in the narrowest type that all its values fit."""
+    inferred = infer_column_types(records, infer_times).select("column_name", "inferred_type")
+    kinds = {header: _COLUMN_TYPES.get(kind, kind) for header, kind in sorted(inferred.collect())}
+    return list(map(ExportColumn, kinds, distinct_names(kinds, PLACE), kinds.values()))
 
 
 def with_all_columns(records: DataFrame, columns: Sequence[ExportColumn]) -> DataFrame:
@@ -264,8 +219,9 @@ def with_all_columns(records: DataFrame, columns: Sequence[ExportColumn]) -> Dat
 
     def value(column: ExportColumn) -> Column:
         place = f"int(array_position(names, string(X'{column.header.encode().hex()}'))) - 1"
-        return F.expr(_present(f"get(fields, {place})")).try_cast(column.kind).alias(column.name)
+        text, read = F.expr(present(f"get(fields, {place})")), _TIME_READERS.get(column.kind)
+        return (read(text) if read else text.try_cast(column.kind)).alias(column.name)
 
-    names = F.expr(f"transform(header, name -> {_unquoted('name')})")
+    names = F.expr(f"transform(header, name -> {unquoted('name')})")
     named = records.where("record_num > 0").withColumn("names", names)
     return named.select(*PLACE, *map(value, columns))
