@@ -3,8 +3,9 @@
 A keyword matches whole tokens, ignoring case. In it, * stands for any run of characters and ?
 for exactly one.
 
-A table of keywords whose measured size allows it is broadcast, and no token is shuffled. A larger
-one is first matched against the corpus's distinct forms, and the tokens are joined by their form.
+Keywords are indexed by n-grams, so a token is tried only on the few that it might fit. An index
+whose measured size allows it is broadcast, and no token is shuffled. A larger one is first
+matched against the corpus's distinct forms, and the tokens are joined by their form.
 """
 
 from collections.abc import Sequence
@@ -12,57 +13,26 @@ from functools import reduce
 from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from penprint.functions.numeric import total
 from penprint.functions.preparation import Preparation
 from penprint.functions.tokens import full_tokens, lower_case
-from penprint.operators.numbering import running_totals
+from penprint.operators.patterns import PatternIndex, longest_literal
 from penprint.operators.ranking import top_per_group
 from penprint.operators.term_table import TermTable
 from penprint.sources.workspace import materialize
 
 CONTEXT_TOKENS = 5
-BROADCAST_BYTES = 32 << 20
-_BYTES_PER_KEYWORD = 64
-_ANY_INITIAL = ""
-
-
-def _longest_literal(pattern: Column, separators: str = "[*?]") -> Column:
-    parts = F.split(pattern, separators)
-    sized = F.transform(parts, lambda part: F.struct(F.length(part), part.alias("part")))
-    return F.array_max(sized)["part"]
-
-
-def _regex(pattern: Column) -> Column:
-    """Each part between two stars takes its first fit and keeps it, so matching cannot blow up."""
-    escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^*?]]", r"\\$0")
-    single = F.replace(escaped, F.lit("?"), F.lit("."))
-    inner = F.regexp_replace(single, r"\*([^*]*)(?=\*)", "(?>.{0,}?$1)")
-    return F.concat(F.lit("(?s)^"), F.replace(inner, F.lit("*"), F.lit(".*")), F.lit(r"\z"))
-
-
-def _row_bytes() -> Column:
-    return F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_KEYWORD
 
 
 class Watchlist:
-    """A table with a `keyword` column, measured once so that many batches can be searched."""
+    """A table with a `keyword` column, indexed once so that many batches can be searched."""
 
     def __init__(self, keywords: DataFrame):
-        pattern = lower_case("keyword")
         self._columns = keywords.columns
-        self._compiled = keywords.where(F.length("keyword") > 0).withColumns(
-            {
-                "_initial": F.regexp_replace(F.substring(pattern, 1, 1), "[*?]", _ANY_INITIAL),
-                "_literal": _longest_literal(pattern),
-                "_regex": F.when(pattern.rlike("[*?]"), _regex(pattern)),
-            }
-        )
-        is_open = F.bool_or(F.col("_initial") == _ANY_INITIAL)
-        size, self._has_open_start = self._compiled.agg(total(_row_bytes()), is_open).first()
-        self.is_broadcast = size <= BROADCAST_BYTES
+        self._index = PatternIndex(keywords, lower_case("keyword"))
+        self.is_broadcast = self._index.is_broadcast
 
     def find(self, documents: DataFrame, window: int = CONTEXT_TOKENS) -> DataFrame:
         """One row per token and keyword that it fits. A stream needs a list that `is_broadcast`.
@@ -82,34 +52,13 @@ class Watchlist:
             "post": F.array_join(F.slice("_tokens", pos + 1, window), " "),
         }
         tokens = tokens.withColumns(context).drop("_tokens")
-        if self.is_broadcast:
-            hits = self._match_in_place(tokens, self._compiled)
-        else:
-            hits = self._match_by_form(tokens)
+        hits = self._index.match(tokens, "form") if self.is_broadcast else self._by_form(tokens)
         return hits.select(*self._columns, *carried, "pos", "pre", "hit", "post", "form")
 
-    def _match_in_place(self, forms: DataFrame, compiled: DataFrame) -> DataFrame:
-        """Try each `form` on the broadcast keywords that begin like it, or with a wildcard."""
-        form, literal, regex = F.col("form"), F.col("_literal"), F.col("_regex")
-        initial = F.substring(form, 1, 1)
-        if self._has_open_start:
-            initial = F.explode(F.array(initial, F.lit(_ANY_INITIAL)))
-        fits_wildcards = form.contains(literal) & F.rlike(form, regex)
-        fits = F.when(regex.isNull(), form == literal).otherwise(fits_wildcards)
-        candidates = forms.withColumn("_initial", initial).join(F.broadcast(compiled), "_initial")
-        return candidates.where(fits)
-
-    def _match_by_form(self, tokens: DataFrame) -> DataFrame:
-        """Exact keywords are joined to the distinct forms; the others meet them part by part."""
+    def _by_form(self, tokens: DataFrame) -> DataFrame:
+        """Match each distinct form once, and shuffle only the tokens whose form fits a keyword."""
         forms = materialize(tokens.where("form IS NOT NULL").groupBy("form").count())
-        exact = self._compiled.where("_regex IS NULL").withColumnRenamed("_literal", "form")
-        matches = forms.join(exact, "form").select("form", *self._columns)
-        patterns = self._compiled.where("_regex IS NOT NULL").withColumn("_size", _row_bytes())
-        patterns = running_totals(patterns, ["keyword"], {"_end": F.col("_size")})
-        part = F.floor(F.col("_end") / BROADCAST_BYTES)
-        for (number,) in patterns.select(part).distinct().collect():
-            fitting = self._match_in_place(forms, patterns.where(part == number))
-            matches = matches.union(materialize(fitting.select(matches.columns)))
+        matches = materialize(self._index.match(forms.select("form"), "form"))
         matched = forms.join(matches, "form", "semi").toDF("term", "n")
         wanted = TermTable(materialize(matched)).restrict(tokens.withColumnRenamed("form", "term"))
         return wanted.withColumnRenamed("term", "form").join(matches, "form")
@@ -120,12 +69,12 @@ def keywords_in_context(
 ) -> DataFrame:
     """`Watchlist.find` for a short list. Texts without a keyword's letters are not tokenized."""
     # The lower case of a sigma depends on where its token ends, so the test leaves sigmas out.
-    literals = [_longest_literal(lower_case(F.lit(keyword)), "[*?σς]") for keyword in keywords]
+    literals = [longest_literal(lower_case(F.lit(keyword)), "[*?σς]") for keyword in keywords]
     table = documents.sparkSession.createDataFrame(pa.table({"keyword": list(keywords)}))
     needles = table.select(*literals).first()
     text = lower_case("text")
     may_match = reduce(or_, [text.contains(needle) for needle in needles])
-    return Watchlist(table).find(documents.where(may_match), window).drop("form")
+    return Watchlist(table.coalesce(1)).find(documents.where(may_match), window).drop("form")
 
 
 def count_hits(hits: DataFrame, groups: Sequence[str], key: str) -> DataFrame:

@@ -41,6 +41,16 @@ FROM ({cells}) GROUP BY term QUALIFY rank <= {k}"""
 EXACT_CONCORDANCE = _concordance(EXACT_KEYWORDS)
 WILDCARD_CONCORDANCE = _concordance(WILDCARD_KEYWORDS)
 
+HASHTAG_ECHOES = f"""
+WITH cells AS ({RAW_MATRIX}),
+terms AS (SELECT term, sum(n)::BIGINT AS total FROM cells GROUP BY term),
+echoes AS (SELECT tags.term AS tag, tags.total AS n_uses, terms.term
+           FROM terms tags JOIN terms ON contains(terms.term, tags.term[2:])
+           WHERE tags.term LIKE '#_%')
+SELECT tag, n_uses, sum(n)::BIGINT AS n_hits, count(DISTINCT tweet_id) AS n_tweets,
+       count(DISTINCT term) AS n_forms
+FROM echoes JOIN cells USING (term) GROUP BY ALL"""
+
 KEYWORD_CONTEXT_TERMS = f"""
 SELECT keyword,
        row_number() OVER (PARTITION BY keyword ORDER BY count(*) DESC, term)::INTEGER AS rank,

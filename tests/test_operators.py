@@ -9,7 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from penprint.functions.preparation import Preparation
-from penprint.operators import concordance, numbering, profile, sketches, splits, term_table
+from penprint.operators import (
+    concordance,
+    numbering,
+    patterns,
+    profile,
+    sketches,
+    splits,
+    term_table,
+)
 from penprint.operators.term_table import TermTable
 from penprint.plans import (
     bayes,
@@ -118,7 +126,7 @@ def test_results_hold_when_nothing_fits_a_broadcast(
     spark, sample_dir, configure, monkeypatch, analysis, statement
 ):
     monkeypatch.setattr(term_table, "BROADCAST_BYTES", 50_000)
-    monkeypatch.setattr(concordance, "BROADCAST_BYTES", 3_000)
+    monkeypatch.setattr(patterns, "BROADCAST_BYTES", 3_000)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(analysis(spark, sample_dir), statement, sample_dir)
 

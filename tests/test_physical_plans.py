@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from penprint.operators import concordance, term_table
+from penprint.operators import patterns, term_table
 from penprint.plans import bayes, corpus, explanations, loading, matrices, terms
 from penprint.sources import tables
 
@@ -75,9 +75,9 @@ def test_nothing_goes_through_one_task_or_a_cross_join(plan_of, analysis):
 
 
 def test_scoring_shuffles_only_its_sums(plan_of):
-    assert re.findall(r"\bExchange (\w+\(\w+)", plan_of(bayes.bayes_predict)) == [
-        "hashpartitioning(tweet_id"
-    ]
+    plan = plan_of(bayes.bayes_predict)
+    assert len(re.findall(r"\bExchange", plan)) == 1
+    assert re.search(r"\bExchange hashpartitioning.*\n.*HashAggregate.*partial_sum", plan)
 
 
 def test_rankings_per_group_are_cut_before_the_shuffle(plan_of):
@@ -103,8 +103,8 @@ def test_scoring_reads_the_texts_once_even_if_the_model_is_too_large_to_broadcas
 
 
 @pytest.mark.parametrize("limit", [1 << 20, 6_000], ids=["few keywords", "too many keywords"])
-def test_tokens_are_never_shuffled_by_their_first_letter(plan_of, configure, monkeypatch, limit):
-    monkeypatch.setattr(concordance, "BROADCAST_BYTES", limit)
+def test_tokens_are_never_shuffled_by_their_n_grams(plan_of, configure, monkeypatch, limit):
+    monkeypatch.setattr(patterns, "BROADCAST_BYTES", limit)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     keys = re.findall(r"hashpartitioning\((\w+)", plan_of(terms.watchlist_hits_by_author))
     assert set(keys) == ({"pattern_id", "form"} if limit == 6_000 else {"pattern_id"})
