@@ -9,6 +9,7 @@ from penprint.functions import tokens
 from penprint.functions.arrays import literal_array
 from penprint.functions.times import posting_date, posting_hour
 from penprint.operators.numbering import number_by_key, running_totals
+from penprint.operators.rank_index import RankIndex
 
 CORPUS_KEYS = ["tweet_id", "tweet_num", "doc_name"]
 CLEAN_COLUMNS = ["author", "text", "retweet_count", "favorite_count", "source_url", "date", "hour"]
@@ -44,13 +45,12 @@ def to_corpus(tweets: DataFrame) -> DataFrame:
     return clean_tweets(name_documents(tweets), CORPUS_KEYS)
 
 
-def fetch_documents(tweets: DataFrame, numbers: Collection[int]) -> DataFrame:
-    """The rows of `to_corpus` with the given tweet_num.
+def fetch_documents(index: RankIndex, numbers: Collection[int]) -> DataFrame:
+    """The rows of `to_corpus` with the given tweet_num, from an index of the tweets by their id.
 
-    Only the ids are numbered. The few that are wanted then become a filter on the scan.
+    The index finds the ids, which then become a filter on the scan. Nothing is sorted or shuffled.
     """
-    numbered = number_by_key(tweets.select("tweet_id"), "tweet_id", "tweet_num")
-    found = dict(numbered.where(F.col("tweet_num").isin(*numbers)).collect())
+    tweets, found = index.rows, {key: rank for rank, key in index.select(numbers).items()}
     ids, places = literal_array(found, "long"), literal_array(found.values(), "long")
     number = F.map_from_arrays(ids, places)[F.col("tweet_id")]
     wanted = tweets.where(F.col("tweet_id").isin(*found))
@@ -73,7 +73,7 @@ def number_records(records: DataFrame) -> DataFrame:
     return joined.withColumn("tweet_num", F.col("tweet_num") + place % RECORDS_PER_BLOCK)
 
 
-def look_up(corpus: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+def look_up(corpus: DataFrame, conditions: Mapping[str | int, Column]) -> DataFrame:
     """Answer several named lookups in one pass: one row per `lookup` and document it finds."""
     found = F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
     return corpus.select(F.explode(found).alias("lookup"), "*")

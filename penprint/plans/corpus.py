@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from penprint.functions import tokens
 from penprint.functions.arrays import ngrams
 from penprint.operators import corpus, profile
+from penprint.operators.rank_index import RankIndex
 from penprint.operators.ranking import stack
 from penprint.plans import inputs
 from penprint.sources.store import write_table
@@ -39,16 +40,9 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_look_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six ranked frequency tables of authors, retweeted accounts and languages."""
-    handle, lang, is_retweet = F.col("handle"), F.col("lang"), F.col("is_retweet")
-    reports = {
-        "original_author": [F.col("original_author")],
-        "handle": [handle],
-        "lang": [lang],
-        "handle_by_retweet": [handle, is_retweet],
-        "handle_by_lang": [handle, lang],
-        "retweet_by_missing_author": [is_retweet, F.col("original_author").isNull()],
-    }
-    return profile.frequency_tables(read_table(spark, data_dir, "tweets"), reports)
+    one_way = {name: [F.col(name)] for name in ("original_author", "handle", "lang")}
+    tweets = read_table(spark, data_dir, "tweets")
+    return profile.frequency_tables(tweets, one_way | inputs.cross_tabulations())
 
 
 def build_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +82,22 @@ def document_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         "head": number.isin(*head),
         "ranges": number.isin(*ranges),
     }
-    fetched = corpus.fetch_documents(read_table(spark, data_dir, "tweets"), [named, *head, *ranges])
-    found = corpus.look_up(fetched, lookups)
+    index = RankIndex.build(read_table(spark, data_dir, "tweets"), "tweet_id")
+    found = corpus.look_up(corpus.fetch_documents(index, [named, *head, *ranges]), lookups)
     return found.select("lookup", "tweet_num", "doc_name", "tweet_id", "author", "text")
 
 
+def corpus_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document at every tenth of the way through the corpus, found from a saved index."""
+    tweets, path = read_table(spark, data_dir, "tweets"), new_folder(spark, "rank-index")
+    RankIndex.build(tweets, "tweet_id").save(path)
+    index = RankIndex.load(tweets, path)
+    numbers = {percent: 1 + (index.n_rows - 1) * percent // 100 for percent in range(0, 101, 10)}
+    lookups = {percent: F.col("tweet_num") == number for percent, number in numbers.items()}
+    found = corpus.look_up(corpus.fetch_documents(index, numbers.values()), lookups)
+    return found.selectExpr("lookup AS percent", "tweet_num", "tweet_id", "author", "date", "text")
+
+
 def tokens_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token, with case, punctuation, links, tags and mentions kept."""
     return _token_table(spark, data_dir, tokens.full_tokens("text"), "token")

@@ -140,6 +140,11 @@ SELECT 'head', * FROM documents WHERE tweet_num <= 6
 UNION ALL
 SELECT 'ranges', * FROM documents WHERE tweet_num BETWEEN 9 AND 12 OR tweet_num BETWEEN 21 AND 24"""
 
+CORPUS_MILESTONES = f"""
+SELECT share::INTEGER AS percent, tweet_num, tweet_id, author, date, text
+FROM ({CORPUS}) JOIN range(0, 101, 10) shares(share)
+ON tweet_num = 1 + ((SELECT count(*) FROM tweets) - 1) * share // 100"""
+
 TOKEN_TABLE = _exploded(tokens(), "token")
 WORD_TABLE = _exploded(WORDS, "word")
 TWEET_WORD_TABLE = _exploded(TWEET_WORDS, "word")
