@@ -28,12 +28,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def frequency_tables(rows: DataFrame, reports: Mapping[str, Sequence[Column]]) -> DataFrame:
-    """Ranked counts (report, rank, value_a, value_b, n) for several reports from a single scan.
-
-    A report of one value counts the rows per level of it. A report of two is a cross-tabulation
-    with its empty cells. Rows where a value is null are not counted.
-    """
+def count_cells(rows: DataFrame, reports: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """The stored counts (report, value_a, value_b, n) that occur, nulls included, from one scan."""
 
     def cell(report: str, first: Column, second: Column | None = None) -> Column:
         return F.struct(
@@ -43,7 +39,16 @@ def frequency_tables(rows: DataFrame, reports: Mapping[str, Sequence[Column]]) -
         )
 
     cells = rows.select(F.inline(F.array(*[cell(name, *by) for name, by in reports.items()])))
-    counts = materialize(cells.groupBy(*_CELL).agg(F.count("*").alias("n")))
+    return materialize(cells.groupBy(*_CELL).agg(F.count("*").alias("n")))
+
+
+def frequency_tables(rows: DataFrame, reports: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """Ranked counts (report, rank, value_a, value_b, n) for several reports from a single scan.
+
+    A report of one value counts the rows per level of it. A report of two is a cross-tabulation
+    with its empty cells. Rows where a value is null are not counted.
+    """
+    counts = count_cells(rows, reports)
     is_one_way = F.col("report").isin([name for name, by in reports.items() if len(by) == 1])
     is_complete = F.col("value_a").isNotNull() & (is_one_way | F.col("value_b").isNotNull())
     table = counts.where(is_complete).unionByName(_empty_cells(counts))

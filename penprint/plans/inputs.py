@@ -41,6 +41,16 @@ def split_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_and_split(read_table(spark, data_dir, "tweets"), TARGET_AUTHOR)
 
 
+def cross_tabulations() -> dict[str, list[Column]]:
+    """The pairs of values of the raw tweets that a first look counts together."""
+    handle, is_retweet = F.col("handle"), F.col("is_retweet")
+    return {
+        "handle_by_retweet": [handle, is_retweet],
+        "handle_by_lang": [handle, F.col("lang")],
+        "retweet_by_missing_author": [is_retweet, F.col("original_author").isNull()],
+    }
+
+
 def new_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts of unknown authorship, each text_id once."""
     return spread(read_table(spark, data_dir, "new_texts").distinct(), "text_id")

@@ -1,10 +1,12 @@
 """Document-term matrices, train/test splits, and the vocabularies and vectors built on them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from penprint.functions.preparation import Preparation
-from penprint.operators import frequencies, matrix, splits
+from penprint.operators import frequencies, matrix, profile, splits, wide
 from penprint.operators.corpus import document_name
 from penprint.operators.ranking import stack
 from penprint.operators.term_table import TermTable
@@ -99,6 +101,30 @@ def dtm_block(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("matrix", {name: block.select(shown) for name, block in blocks.items()})
 
 
+def wide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the cross-tabulations and matrix corners, written with a column per label."""
+    folder, reports = new_folder(spark, "wide-tables"), inputs.cross_tabulations()
+    counts, blocks = run_together(
+        spark,
+        lambda: profile.count_cells(read_table(spark, data_dir, "tweets"), reports),
+        lambda: materialize(dtm_block(spark, data_dir)),
+    )
+
+    def write_report(name: str) -> list[DataFrame]:
+        cells = counts.where(F.col("report") == name)
+        return wide.write_wide(cells, f"{folder}/{name}", "value_a", "value_b")
+
+    def write_block(name: str) -> list[DataFrame]:
+        cells, path = blocks.where(F.col("matrix") == name), f"{folder}/{name}"
+        orders = {"row_order": "row_num", "column_order": "col_num"}
+        return wide.write_wide(cells, path, "row_name", "term", **orders)
+
+    writes = {name: partial(write_report, name) for name in reports}
+    writes |= {name: partial(write_block, name) for name in ("raw", "bigrams", "by_author")}
+    written = zip(writes, run_together(spark, *writes.values()))
+    return stack("table_name", {name: wide.as_lines(spark, pages) for name, pages in written})
+
+
 def dtm_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and density of each matrix."""
     clean = inputs.clean_terms(spark, data_dir)

@@ -1,7 +1,14 @@
 """The matrices, splits and vocabularies in DuckDB's SQL."""
 
 from penprint.operators.splits import SEED
-from penprint.plans.corpus_sql import TWEET_WORD_TABLE, is_link_or_punctuation, lower, pairs, tokens
+from penprint.plans.corpus_sql import (
+    FIRST_LOOK_REPORT,
+    TWEET_WORD_TABLE,
+    is_link_or_punctuation,
+    lower,
+    pairs,
+    tokens,
+)
 from penprint.plans.inputs import TARGET_AUTHOR
 
 STOP_WORDS = "(SELECT word FROM stop_words WHERE lexicon = 'english')"
@@ -24,6 +31,11 @@ def clean_cells(source: str, key: str) -> str:
     return f"SELECT * FROM ({_cells(source, key)}) WHERE {is_clean('term')}"
 
 
+def triple_cells(source: str, key: str) -> str:
+    """The counts of all runs of three code points of `source` by `key`."""
+    return _cells(source, key, "list_transform(range(3, length(text) + 1), lambda i: text[i-2:i])")
+
+
 def split_order(key: str) -> str:
     """The order in which splits deal out rows."""
     return f"ORDER BY md5('{SEED}:' || {key}), {key}"
@@ -136,6 +148,17 @@ MATRIX_BLOCKS = f"""
 UNION ALL {_block("bigrams", BIGRAM_MATRIX, "tweet_id", "tweets", "'text' || row_num", (10, 20))}
 UNION ALL {_block("by_author", AUTHOR_MATRIX, "author", _AUTHORS, "author", (2, 10))}"""
 
+WIDE_TABLES = f"""
+SELECT table_name, row_num::BIGINT AS row_num, row_name,
+       string_agg('"' || replace(term, '"', '""') || '"', ',' ORDER BY col_num) AS header,
+       string_agg(n, ',' ORDER BY col_num) AS cells
+FROM (SELECT matrix AS table_name, row_num, col_num, row_name, term, n FROM ({MATRIX_BLOCKS})
+      UNION ALL
+      SELECT report, dense_rank() OVER (PARTITION BY report ORDER BY value_a),
+             dense_rank() OVER (PARTITION BY report ORDER BY value_b), value_a, value_b, n
+      FROM ({FIRST_LOOK_REPORT}) WHERE value_b IS NOT NULL)
+GROUP BY ALL"""
+
 _SHARED_CELLS = f"SELECT tweet_id, word AS term, n FROM ({SHARED_WORD_MATRIX})"
 MATRIX_SHAPES = f"""
 {_shape("raw", RAW_MATRIX, "tweet_id", "tweets")}
