@@ -29,6 +29,7 @@ _ARGUMENTS = {
     "stop_words": "a Parquet table of (word, lexicon), in place of the built-in English list",
     "archive": "the folder of the stored archive",
     "output": "where to write the results",
+    "infer_times": "also recognise dates and timestamps",
     "interval": "keep running and look for files this often, such as '1 minute'",
 }
 
@@ -52,9 +53,9 @@ def load(spark: SparkSession, exports: str, output: str) -> DataFrame:
     return load_exports(spark, exports, output)
 
 
-def convert(spark: SparkSession, exports: str, output: str) -> DataFrame:
+def convert(spark: SparkSession, exports: str, output: str, infer_times: bool = False) -> DataFrame:
     """Turn CSV files of any layout into one table with all their columns, in inferred types."""
-    return load_all_columns(spark, exports, output)[0]
+    return load_all_columns(spark, exports, output, infer_times)[0]
 
 
 def watch(spark: SparkSession, exports: str, output: str, interval: str | None = None) -> DataFrame:
@@ -86,6 +87,15 @@ def compare(
     return training.compare_word_models(rows, output, target, _stop_words(spark, stop_words))
 
 
+def tune(
+    spark: SparkSession, tweets: str, output: str, target: str, stop_words: str | None = None
+) -> DataFrame:
+    """Choose the lasso's penalty on held-back tweets, and save that model."""
+    rows = read_parquet(spark, tweets, "tweets")
+    chosen = training.choose_lasso(rows, output, target, _stop_words(spark, stop_words))
+    return chosen.model.coefficients().where("weight != 0").orderBy("weight", ascending=False)
+
+
 def score(spark: SparkSession, model: str, texts: str, key: str, output: str) -> DataFrame:
     """Score texts with a saved model."""
     return attribution.score_texts(model, _texts(spark, texts, key), output)
@@ -102,13 +112,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--work-dir", help="a folder for intermediate results, shared by executors")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="Show the named analyses.").set_defaults(job=None)
-    for job in (run, load, convert, watch, merge, classify, compare, score, explain):
+    for job in (run, load, convert, watch, merge, classify, compare, tune, score, explain):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             is_required = parameter.default is parameter.empty
             spelling = name if is_required else f"--{name.replace('_', '-')}"
-            command.add_argument(spelling, help=_ARGUMENTS[name])
+            action = "store_true" if parameter.default is False else "store"
+            command.add_argument(spelling, action=action, help=_ARGUMENTS[name])
     return parser
 
 

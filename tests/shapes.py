@@ -29,6 +29,10 @@ SHAPES = {
         "*file_id bigint, *record_num bigint, *column_name string, data_type string, "
         "as_boolean boolean, as_bigint bigint, as_double double, as_string string"
     ),
+    "csv_dates_and_times": (
+        "*file_id bigint, *record_num bigint, *column_name string, data_type string, "
+        "as_date date, as_timestamp timestamp_ntz"
+    ),
     "merge_feed_into_tweets": (
         "*tweet_id bigint, handle string, text string, is_retweet boolean, "
         "original_author string, time string, lang string, retweet_count bigint, "
@@ -59,6 +63,9 @@ SHAPES = {
         "*lookup string, *tweet_num bigint, doc_name string, tweet_id bigint, author string, "
         "text string"
     ),
+    "corpus_milestones": (
+        "*percent int, tweet_num bigint, tweet_id bigint, author string, date date, text string"
+    ),
     "tokens_full": "*tweet_id bigint, *pos int, token string",
     "tokens_words": "*tweet_id bigint, *pos int, word string",
     "tokens_tweets": "*tweet_id bigint, *pos int, word string",
@@ -82,6 +89,7 @@ SHAPES = {
     "watchlist_hits_by_author": (
         "*pattern_id bigint, *author string, n_hits bigint, n_tweets bigint, n_forms bigint"
     ),
+    "hashtag_echoes": "*tag string, n_uses bigint, n_hits bigint, n_tweets bigint, n_forms bigint",
     "top_features_report": "*matrix string, *rank int, term string, n bigint",
     "content_words": "*tweet_id bigint, author string, date date, hour int, *pos int, word string",
     "frequent_words": "*word string, n bigint, rank bigint",
@@ -102,6 +110,9 @@ SHAPES = {
     "dtm_block": (
         "*matrix string, *row_num int, *col_num int, row_name string, term string, n bigint"
     ),
+    "wide_tables": (
+        "*table_name string, *row_num bigint, row_name string, header string, cells string"
+    ),
     "dtm_shapes": (
         "*matrix string, n_rows bigint, n_filled_rows bigint, n_terms bigint, n_cells bigint, "
         "total bigint, density double"
@@ -185,6 +196,17 @@ SHAPES = {
     "bayes_long_documents": (
         "*doc_id bigint, actual_lang string, predict_lang string, probability double"
     ),
+    "attribute_with_saved_preparation": (
+        "*text_id bigint, n_known bigint, predict_label boolean, p_true double, p_false double"
+    ),
+    "choose_lasso_model": (
+        "*word string, coefficient double, step int, penalty double, validation_loss double, "
+        "test_accuracy double"
+    ),
+    "lasso_certificates": (
+        "*step int, penalty double, n_words bigint, upper_bound double, lower_bound double"
+    ),
+    "svm_certificates": "*model string, objective double, lower_bound double, upper_bound double",
     "lasso_path": "*step int, *word string, penalty double, coefficient double",
     "lasso_predict": (
         "*tweet_id bigint, *step int, penalty double, actual_label boolean, p_true double, "

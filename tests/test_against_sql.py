@@ -27,6 +27,7 @@ STATEMENTS = {
     loading.csv_column_types: loading_sql.EXPORT_COLUMN_TYPES,
     loading.load_clean_tweets: loading_sql.CLEAN_EXPORTED_TWEETS,
     loading.load_csv_all_columns: loading_sql.EXPORTED_CELLS,
+    loading.csv_dates_and_times: loading_sql.EXPORTED_TIMES,
     loading.merge_feed_into_tweets: loading_sql.MERGED_TWEETS,
     loading.refresh_author_matrix: loading_sql.REFRESHED_AUTHOR_MATRIX,
     corpus.table_profile: corpus_sql.TABLE_PROFILE,
@@ -36,6 +37,7 @@ STATEMENTS = {
     corpus.corpus_summary: corpus_sql.CORPUS_SUMMARY,
     corpus.corpus_subset_summary: corpus_sql.CORPUS_SUBSET_SUMMARY,
     corpus.document_lookup: corpus_sql.DOCUMENT_LOOKUP,
+    corpus.corpus_milestones: corpus_sql.CORPUS_MILESTONES,
     corpus.tokens_full: corpus_sql.TOKEN_TABLE,
     corpus.tokens_words: corpus_sql.WORD_TABLE,
     corpus.tokens_tweets: corpus_sql.TWEET_WORD_TABLE,
@@ -49,6 +51,7 @@ STATEMENTS = {
     terms.kwic_glob: terms_sql.WILDCARD_CONCORDANCE,
     terms.keyword_context_terms: terms_sql.KEYWORD_CONTEXT_TERMS,
     terms.watchlist_hits_by_author: terms_sql.WATCHLIST_HITS_BY_AUTHOR,
+    terms.hashtag_echoes: terms_sql.HASHTAG_ECHOES,
     terms.top_features_report: terms_sql.TOP_FEATURES,
     terms.content_words: terms_sql.CONTENT_WORDS,
     terms.frequent_words: terms_sql.FREQUENT_WORDS,
@@ -64,6 +67,7 @@ STATEMENTS = {
     matrices.dtm_clean: matrices_sql.CLEAN_MATRIX,
     matrices.dtm_by_author: matrices_sql.AUTHOR_MATRIX,
     matrices.dtm_block: matrices_sql.MATRIX_BLOCKS,
+    matrices.wide_tables: matrices_sql.WIDE_TABLES,
     matrices.dtm_shapes: matrices_sql.MATRIX_SHAPES,
     matrices.train_test_split: matrices_sql.TRAIN_TEST_SPLIT,
     matrices.stratified_split: matrices_sql.STRATIFIED_SPLIT,
@@ -83,6 +87,7 @@ STATEMENTS = {
     bayes.bayes_threshold_curve: bayes_sql.THRESHOLD_CURVE,
     bayes.bayes_telling_terms: bayes_sql.TELLING_TERMS,
     bayes.score_new_texts: bayes_sql.NEW_TEXT_SCORES,
+    bayes.attribute_with_saved_preparation: bayes_sql.NEW_TEXT_SCORES_BY_TRIPLES,
     bayes.classify_authors_from_csv: bayes_sql.EXPORT_PREDICTIONS,
     bayes.bayes_cross_validation: bayes_sql.CROSS_VALIDATION,
     bayes.bayes_accuracy_over_time: bayes_sql.ACCURACY_OVER_TIME,
