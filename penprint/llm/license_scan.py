@@ -17,7 +17,8 @@ from penprint.llm.copies import keyed_texts
 from penprint.llm.rows import lower_ascii
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A mark behind the last word is found like a template, and its place is the number of words.
+_END_MARK, _END_TEMPLATE = ".", -1
 # More templates than this are not broadcast, and meet the documents' k-grams in a shuffle.
 BROADCAST_BYTES = 2 << 20
 
@@ -116,13 +117,16 @@ def find_licenses(
     is_small = sum(len(each.text.encode()) for each in templates) <= BROADCAST_BYTES
     texts = keyed_texts(documents)
     hits = _hits(texts, grams.hint("broadcast" if is_small else "shuffle_hash"), gram_words)
-    notices = _verify(_merge_diagonals(hits, max_drift))
+    spans = _verify(_merge_diagonals(hits, max_drift))
 
-    n_words = F.coalesce(F.regexp_count("text", F.lit(_WORD_IN_ANY_CASE)), F.lit(0))
-    counted = texts.select(F.struct("doc_id", "text_hash").alias("document"), n_words.alias("n"))
-    return counted.join(notices, "document", "left").selectExpr(
-        "document.doc_id", "bigint(n) AS n_words", "coalesce(notices, array()) AS notices"
+    is_end = F.col("wording.template") == _END_TEMPLATE
+    notice = F.struct("first_word", "wording.template", "wording.label", "n_words", "share")
+    found = spans.groupBy("document").agg(
+        F.max(F.when(is_end, F.col("first_word"))).cast("long").alias("n_words"),
+        F.sort_array(F.collect_list(F.when(~is_end, notice))).alias("notices"),
+        F.explode(F.sequence(F.lit(1), F.max(F.when(is_end, F.col("n_votes"))))).alias("copy"),
     )
+    return found.select("document.doc_id", "n_words", "notices")
 
 
 def _rolling_grams(worded: DataFrame, length: int, position: str) -> DataFrame:
@@ -144,7 +148,10 @@ def _template_grams(documents: DataFrame, templates: Sequence[Template], length:
     )
     rows = documents.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
     worded = rows.withColumn("words", F.regexp_extract_all(lower_ascii("text"), F.lit(WORD), 0))
-    described = worded.selectExpr(
+    end = documents.sparkSession.range(1, numPartitions=1).selectExpr(
+        f"{_END_TEMPLATE} AS template", "1D AS min_share", f"array('{_END_MARK}') AS words"
+    )
+    described = worded.unionByName(end, allowMissingColumns=True).selectExpr(
         "struct(template, label, min_share, size(words) AS n_words) AS wording",
         f"least(size(words), {length}) AS gram_size",
         "words",
@@ -162,24 +169,28 @@ def _template_grams(documents: DataFrame, templates: Sequence[Template], length:
 
 def _hits(texts: DataFrame, template_grams: DataFrame, length: int) -> DataFrame:
     """Join on the hashes of the grams, and confirm each hit on their words."""
-    sizes = [row.gram_size for row in template_grams.select("gram_size").distinct().collect()]
+    real = template_grams.where(F.col("wording.template") != _END_TEMPLATE)
+    sizes = sorted(row.gram_size for row in real.select("gram_size").distinct().collect()) or [1]
+    words = F.regexp_extract_all(lower_ascii(F.nvl("text", F.lit(""))), F.lit(WORD), 0)
     worded = texts.select(
         F.struct("doc_id", "text_hash").alias("document"),
-        F.regexp_extract_all(lower_ascii("text"), F.lit(WORD), 0).alias("words"),
+        F.array_append(words, _END_MARK).alias("words"),
     )
-    hashes = ", ".join(f"xxhash64({_first_words(size)})" for size in sizes or [length])
+    hashes = ", ".join(f"xxhash64({_first_words(size)})" for size in sizes)
     grams = _rolling_grams(worded, length, "position").selectExpr(
-        "*", f"explode(array({hashes})) AS gram_hash"
+        "*", f"posexplode(array({hashes})) AS (probe, gram_hash)"
     )
     hits = grams.join(template_grams, "gram_hash")
-    return hits.where(f"slice(array({_first_words(length)}), 1, gram_size) = spelling")
+    once = hits.where(f"probe = 0 OR wording.template != {_END_TEMPLATE}")
+    return once.where(f"slice(array({_first_words(length)}), 1, gram_size) = spelling")
 
 
 def _merge_diagonals(hits: DataFrame, max_drift: int) -> DataFrame:
     """One row per band of neighbouring diagonals, with the template words that each has hit."""
     diagonal = F.expr("position - place AS diagonal")
     voted = hits.groupBy("document", "wording", diagonal).agg(
-        F.expr("flatten(collect_set(sequence(place, place + gram_size - 1))) AS covered")
+        F.expr("flatten(collect_set(sequence(place, place + gram_size - 1))) AS covered"),
+        F.expr("count(*) AS n_votes"),
     )
     along = Window.partitionBy("document", "wording").orderBy("diagonal")
     drift = F.expr(f"least({max_drift}, floor(wording.n_words * (1 - wording.min_share)))")
@@ -188,6 +199,7 @@ def _merge_diagonals(hits: DataFrame, max_drift: int) -> DataFrame:
     return banded.groupBy("document", "wording", "band").agg(
         F.expr("array_distinct(flatten(collect_list(covered))) AS of_template"),
         F.expr("flatten(collect_list(transform(covered, at -> at + diagonal))) AS of_text"),
+        F.expr("sum(n_votes) AS n_votes"),
     )
 
 
@@ -196,11 +208,10 @@ def _verify(bands: DataFrame) -> DataFrame:
     spans = bands.selectExpr(
         "document",
         "wording",
+        "n_votes",
         "array_min(of_text) AS first_word",
         "array_max(of_text) - array_min(of_text) + 1 AS n_words",
         "least(size(of_template), size(array_distinct(of_text))) AS n_matched",
     )
     shared = spans.withColumn("share", F.expr("n_matched / greatest(n_words, wording.n_words)"))
-    notice = F.struct("first_word", "wording.template", "wording.label", "n_words", "share")
-    verified = shared.where("share >= wording.min_share").groupBy("document")
-    return verified.agg(F.sort_array(F.collect_list(notice)).alias("notices"))
+    return shared.where("share >= wording.min_share")
