@@ -15,8 +15,8 @@ from penprint.llm.batches import SPACE, cut_bytes, offsets_of, slices, to_lists
 from penprint.llm.tables import read_vocabulary
 
 _WORD_MARK = "▁"
-# The libraries return an object for every word, so they get few at a time.
-_WORD_BYTES_AT_ONCE = 1 << 16
+# The libraries spend more on a call than on a word, and return an object for every token.
+_WORDS_PER_CALL = 32
 _TEXT_BYTES_AT_ONCE = 1 << 18
 # Every white space character beyond ASCII begins with one of these bytes in UTF-8.
 _WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -37,7 +37,7 @@ class ByteTokenizer(ABC):
     def _spell_vocabulary(self) -> list[bytes]: ...
 
     @abstractmethod
-    def _encode(self, words: list[str]) -> list[list[int]]: ...
+    def _encode(self, texts: list[str]) -> list[list[int]]: ...
 
     @cached_property
     def spellings(self) -> pa.Array:
@@ -54,12 +54,24 @@ class ByteTokenizer(ABC):
         """Whether no token reaches across the space between two words."""
         return not any(map(_SPANS_WORDS.search, self.spellings.to_pylist()))
 
-    def encode(self, words: pa.Array) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of byte strings that each begin with a space. Special tokens are plain text."""
-        texts = (part.cast(pa.string()).to_pylist() for part in slices(words, _WORD_BYTES_AT_ONCE))
-        parts = [pa.array(self._encode(some), pa.list_(pa.int32())) for some in texts]
+        runs = (run.cast(pa.string()).to_pylist() for run in slices(texts, _TEXT_BYTES_AT_ONCE))
+        parts = [pa.array(self._encode(run), pa.list_(pa.int32())) for run in runs]
         return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """`encode` for many short words, which are joined for it and then parted again."""
+        data, offsets = _bytes_of(words)
+        is_cut = np.arange(len(offsets)) % _WORDS_PER_CALL == 0
+        is_cut |= ~_word_edges(data)[offsets] | (not self.stays_within_words)
+        joined = cut_bytes(pa.binary(), data, offsets[is_cut])
+        ids = self.encode(joined)
+        if not self.decode(ids).equals(joined):
+            return self.encode(words)
+        ends = offsets_of(self.lengths[ids.values.to_numpy()])
+        return to_lists(ends.searchsorted(offsets), ids.values)
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The joined bytes of each list of ids."""
         return pc.binary_join(to_lists(ids.offsets, self.spellings.take(ids.values)), b"")
@@ -87,8 +99,8 @@ class ByteLevelTokenizer(ByteTokenizer):
         entries = map(self._library.id_to_token, range(self._library.get_vocab_size()))
         return [(entry or "").translate(to_byte).encode("latin-1", "ignore") for entry in entries]
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        encodings = self._library.encode_batch_fast(words, add_special_tokens=False)
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
 
@@ -110,8 +122,8 @@ class PieceTokenizer(ByteTokenizer):
 
         return [spell(number) for number in range(len(self._library))]
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        return self._library.encode([word[1:] for word in words], num_threads=1)
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return self._library.encode([text[1:] for text in texts], num_threads=1)
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> ByteTokenizer:
@@ -129,7 +141,7 @@ def tokenize(texts: pa.Array, tokenizers: Sequence[ByteTokenizer]) -> Iterator[l
     into_words = all(tokenizer.stays_within_words for tokenizer in tokenizers)
     words, bounds = zip(*(_cut(run, into_words) for run in slices(texts, _TEXT_BYTES_AT_ONCE)))
     words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    encoded = [tokenizer.encode(words.dictionary) for tokenizer in tokenizers]
+    encoded = [tokenizer.encode_words(words.dictionary) for tokenizer in tokenizers]
     restored = (tokenizer.decode(ids) for tokenizer, ids in zip(tokenizers, encoded))
     is_changed = np.any([np.asarray(pc.not_equal(each, words.dictionary)) for each in restored], 0)
 
@@ -146,13 +158,20 @@ def _cut(texts: pa.Array, into_words: bool) -> tuple[pa.Array, np.ndarray]:
     """The parts of all texts, each with its leading space, and the offsets of each text's parts."""
     texts = texts.cast(pa.binary()).fill_null(b"")
     spaced = pc.if_else(pc.equal(texts, b""), b"", pc.binary_join_element_wise(b"", texts, b" "))
-    offsets = offsets_of(pc.binary_length(spaced).to_numpy())
-    data = np.frombuffer(spaced.buffers()[2] or b"", np.uint8, offsets[-1])
-
-    is_edge = np.zeros(len(data) + 1, bool)
-    if into_words:
-        spaces = np.flatnonzero(data[1:-1] == SPACE) + 1
-        is_edge[spaces] = (data[spaces - 1] > SPACE) & _OPENS_WORD[data[spaces + 1]]
+    data, offsets = _bytes_of(spaced)
+    is_edge = _word_edges(data) & into_words
     is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
     return cut_bytes(pa.binary(), data, edges), edges.searchsorted(offsets)
+
+
+def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    offsets = offsets_of(pc.binary_length(strings).to_numpy())
+    return np.frombuffer(strings.buffers()[2] or b"", np.uint8, offsets[-1]), offsets
+
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """For each offset up to the end, whether a single space between two words stands there."""
+    is_edge, spaces = np.zeros(len(data) + 1, bool), np.flatnonzero(data[1:-1] == SPACE) + 1
+    is_edge[spaces] = (data[spaces - 1] > SPACE) & _OPENS_WORD[data[spaces + 1]]
+    return is_edge
