@@ -26,8 +26,6 @@ from penprint.sources.workspace import Store
 
 BLOCK_ROWS = 128
 BLOCK_BYTES = 4 << 20
-# A group is crowded if its loose members fill more blocks than this.
-LOOSE_BLOCKS = 2
 ANCHORS = 8
 
 # Given the payload rows of some tiles, the test of whether rows `left[i]` and `right[i]` link.
@@ -35,12 +33,12 @@ ANCHORS = 8
 Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def form_groups(keys: DataFrame, anchor_smallest: bool = False) -> DataFrame:
+def form_groups(keys: DataFrame, work: int = 1, anchor_smallest: bool = False) -> DataFrame:
     """(key, group, node, n_blocks, is_anchor) for the nodes that share a key with another node.
 
     `keys` has node, key, and the size of the node's payload as n_bytes. Keys that are shared by
-    the very same nodes give the same group. Anchors are drawn at random, and with
-    `anchor_smallest` the member with the smallest payload is one too.
+    the very same nodes give the same group. A member takes the room of `work` rows in a block.
+    Anchors are drawn at random, and with `anchor_smallest` the smallest member is one too.
     """
     smallest = "min_by(node, shiftleft(bigint(n_bytes), 32) + hash(node))"
     totals = keys.groupBy("key").agg(
@@ -49,7 +47,7 @@ def form_groups(keys: DataFrame, anchor_smallest: bool = False) -> DataFrame:
         F.sum("n_bytes").alias("n_bytes"),
         F.expr(smallest if anchor_smallest else "bigint(NULL)").alias("smallest"),
     )
-    load = f"greatest(size / {BLOCK_ROWS}, n_bytes / {BLOCK_BYTES})"
+    load = f"greatest({work} * size / {BLOCK_ROWS}, n_bytes / {BLOCK_BYTES})"
     shared = totals.where("size > 1").selectExpr("*", f"int(least(ceil({load}), size)) n_blocks")
     # Dealing the aggregate out anew leaves adaptive execution free to split a hot key.
     joined = keys.select("key", "node").join(shared.hint("rebalance").hint("shuffle_hash"), "key")
@@ -73,11 +71,12 @@ def link_uncrowded(
     payloads: DataFrame,
     matcher: Matcher,
     store: Store,
-    loose_blocks: float = LOOSE_BLOCKS,
+    loose_blocks: float,
 ) -> tuple[DataFrame, DataFrame | None]:
     """`link_groups` in linear work. The links of crowded groups are incomplete.
 
-    Also returns the members (group, node) of those groups, or None if there are none.
+    A group is crowded if its loose members fill more than `loose_blocks`. Also returns the members
+    (group, node) of those groups, or None if there are none.
     """
     blocks = f"if(is_anchor, sequence(0, n_blocks - 1), array({block_among('n_blocks')}))"
     at_home = F.expr(f"if(a = {block_among('n_blocks')}, n_blocks, 0)")

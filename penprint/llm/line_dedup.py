@@ -28,6 +28,8 @@ from penprint.llm.tiles import block_among, in_tiles, loose_against_all, map_til
 from penprint.sources.workspace import Store, materialize, scratch_tables
 
 MOST_EDITS = 8
+# A group whose unsettled lines fill more blocks than this is partitioned again.
+_LOOSE_BLOCKS = 2
 _LINES = r"split(text, '\n')"
 _HAS_CONTENT = r"rlike({}, r'\S')"
 
@@ -125,7 +127,7 @@ def _find_echoes(
             return
 
         marked = _mark_loose(split, echoes, store)
-        crowded = marked.where(F.col("n_loose_blocks") > groups.LOOSE_BLOCKS)
+        crowded = marked.where(F.col("n_loose_blocks") > _LOOSE_BLOCKS)
         if not (is_last := crowded.isEmpty()):
             # Lines that have no part left differ in a few letters, and are nearly all settled.
             divisible = segments.cut(states, max_edits).where("size(parts) > 0")

@@ -28,8 +28,10 @@ from penprint.sources.workspace import Store, materialize, scratch_tables
 
 _IS_LINKABLE = "n_shingles > 0 AND doc_id IS NOT NULL"
 _FEWEST_SIGNATURES_PER_TASK = 5_000
-# Signatures are small, so more of them may be copied before a bucket counts as crowded.
-_LOOSE_SIGNATURE_BLOCKS = 4
+# Copying the members of a group this often costs about as much as partitioning it again.
+_LOOSE_BLOCKS = 8
+# Texts take longer to compare than signatures, so their tiles have fewer rows.
+_text_groups = partial(form_groups, work=2, anchor_smallest=True)
 
 
 def find_near_duplicates(
@@ -133,7 +135,7 @@ def _neighbourhoods(
     signed = nodes.select("node", "signature", n_bytes)
     buckets = form_groups(keys.select("node", "key", n_bytes))
     are_close = partial(_match_signatures, signatures)
-    close, crowded = link_uncrowded(buckets, signed, are_close, store, _LOOSE_SIGNATURE_BLOCKS)
+    close, crowded = link_uncrowded(buckets, signed, are_close, store, _LOOSE_BLOCKS)
     if crowded is not None:
         close = store(close.union(crowded.select("node", "group")))
     return connected_components(close, store).toDF("node", "key")
@@ -151,11 +153,12 @@ def _confirm(
     are_alike = partial(_match_sets, signatures, shingle_words, min_percent)
 
     def groups_of(keys: DataFrame) -> DataFrame:
-        sized = store(keys.join(payloads.select("node", "n_bytes"), "node"))
-        return form_groups(sized, anchor_smallest=True)
+        return _text_groups(store(keys.join(payloads.select("node", "n_bytes"), "node")))
 
-    members = form_groups(candidates, anchor_smallest=True)
-    links, crowded = link_uncrowded(members, payloads, are_alike, store)
+    def link(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        return link_uncrowded(members, payloads, are_alike, store, _LOOSE_BLOCKS)
+
+    links, crowded = link(_text_groups(candidates))
     if crowded is None:
         return links
     crowd = payloads.join(crowded, "node", "semi")
@@ -163,8 +166,7 @@ def _confirm(
     if keys.isEmpty():
         return links
 
-    parts = groups_of(_neighbourhoods(keys, payloads, signatures, store))
-    more, crowded = link_uncrowded(parts, payloads, are_alike, store)
+    more, crowded = link(groups_of(_neighbourhoods(keys, payloads, signatures, store)))
     found = [links, more]
     if crowded is not None:
         # Rare shingles can chain unlike texts too. Those are compared shingle by shingle.
