@@ -149,7 +149,8 @@ def under_plain_names(score: Callable[[DataFrame], DataFrame], documents: DataFr
     plain = {f"_column_{i}": name for i, name in enumerate(documents.columns)}
     names = ("text" if name.lower() == "text" else alias for alias, name in plain.items())
     scored = score(documents.toDF(*names))
-    kept = scored.drop(*(k for k, name in plain.items() if name.lower() in scored.columns))
+    results = set(scored.columns) - plain.keys()
+    kept = scored.drop(*(alias for alias, name in plain.items() if name.lower() in results))
     return kept.toDF(*(plain.get(name, name) for name in kept.columns))
 
 

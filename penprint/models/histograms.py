@@ -23,6 +23,8 @@ from penprint.sources.workspace import cached, materialize
 SPLITS_RANKED = 10
 
 _SMALLEST_GAIN = 1e-6
+# Keeps an empty side from dividing by zero.
+_LEAST_PENALTY = 1e-30
 _WORDS_PER_PART = 10_000
 # Every row has the first word at least no times, so this question stands for a whole node.
 _EVERY_ROW = 0
@@ -180,7 +182,7 @@ def _best_splits(rules: SplitRules, probe: Probe, totals: np.ndarray, sums: pa.T
     yes, whole = np.array([_by_node(probe, each) for each in dense]), totals[:, :, None]
 
     def quality(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (side[1] + rules.l2_penalty)
+        return side[0] ** 2 / (side[1] + max(rules.l2_penalty, _LEAST_PENALTY))
 
     no = whole - yes
     gains = quality(yes) + quality(no) - quality(whole)

@@ -31,6 +31,8 @@ from penprint.sources.workspace import materialize
 # A working set takes in at most this many words at a time, or as many as have weight already.
 ENTRANTS = 8_192
 
+# Below this share of a fit's penalty, its slopes only rank the words and rule none out.
+_NO_SCREENING = 0.1
 _FINEST_PRECISION = 1e-18
 _MOST_TRIMS = 12
 _TRIMMED_SLOPE = 0.998
@@ -91,11 +93,12 @@ class CheckedFit:
         self, features: WordFeatures, penalty: float, tolerance: float, max_iterations: int
     ) -> Self:
         """The fit at a lower penalty, proven to be within `tolerance` of the minimum."""
-        # The strong rule on a logarithmic scale, where it also holds for long steps.
-        likely = _steepest(self.slopes, penalty**2 / self.penalty, self.weights)["term_id"]
+        # For short steps this is the strong rule. Unlike that, it still screens at longer ones.
+        least = penalty * (penalty / self.penalty - _NO_SCREENING) / (1 - _NO_SCREENING)
+        likely = _steepest(self.slopes, least, self.weights)["term_id"]
         working = np.union1d(self.weights.term_ids, likely)
-        # MLlib's precision is that of the slopes, so it has to follow the penalty.
-        precision = tolerance * penalty
+        # MLlib's precision is that of the slopes, and trimming makes up for a little of it.
+        precision = 2.5 * tolerance * penalty
         while precision >= _FINEST_PRECISION:
             weights = _fit(features, working, penalty, precision, max_iterations)
             found = _measure(features, weights, trims=[])

@@ -2,7 +2,8 @@
 
 It minimises half the squared weights plus `cost` times the summed hinge loss. MLlib's LinearSVC
 does the same, but it may stall on the hinge's kink and cannot tell how far off it is. A duality
-certificate can, for weights from any source.
+certificate can, for weights from any source. The passes that find it improve the weights as well,
+and need no dense vector, so they also serve to fit a vocabulary of any size.
 """
 
 from contextlib import closing
@@ -66,7 +67,8 @@ def fit_svm(
 ) -> LinearModel:
     """Fit to the training side of `features`, to an objective within `tolerance` of the minimum.
 
-    Raises `NotConverged` if that is not proven after `max_passes`.
+    A `start`, such as MLlib's model, is kept unless better weights turn up. Raises
+    `NotConverged` if nothing is proven after `max_passes`.
     """
     start = start or SparseWeights.empty(np.sign(features.prior_log_odds)).to_model(features)
     weights = _enclose_minimum(features, start, cost, tolerance, max_passes)[1].weights
@@ -79,7 +81,7 @@ def _enclose_minimum(
 ) -> tuple[Bounds, Bounds]:
     """The model's own bounds, and the best weights with the highest lower bound."""
     features.require_both_classes()
-    words = model.weights.rows.select("term_id", "weight")
+    words = model.weights.rows.where("weight != 0").select("term_id", "weight")
     one_row = words.sparkSession.range(INTERCEPT, 0, numPartitions=1)
     start = words.union(one_row.selectExpr("id", f"{model.intercept!r}D"))
     first = best = None

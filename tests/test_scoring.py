@@ -22,7 +22,7 @@ from tests.compare import assert_same_rows, rows_of
 pytestmark = pytest.mark.side_by_side
 
 BAYES_KINDS = (NaiveBayes, MulticlassBayes)
-NAMES = "weight term n pos place size bonus label n_copies _copies _key _column_0 a.b`c".split()
+NAMES = "weight term n pos place size bonus label n_copies _copies _key _column_1 a.b`c".split()
 FROM_THE_PATH_ALONE = """
 import sys
 from penprint.jobs.attribution import explain_texts, score_texts
