@@ -29,6 +29,12 @@ def read_tweets_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.tweets_in(exports.parse(_records(spark, data_dir))).drop("file_name")
 
 
+def read_tweets_csv_by_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same typed tweets, read split by split so that no task has to hold a whole file."""
+    records = exports.read_records(spark, inputs.export_folder(spark, data_dir), whole_file_bytes=0)
+    return exports.tweets_in(exports.parse(records)).drop("file_name")
+
+
 def csv_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written list of the exports' missing columns, ragged records and unreadable values."""
     problems = exports.problems_in(exports.parse(_records(spark, data_dir)))

@@ -311,6 +311,7 @@ SHAPES = {
         "*term string, n_true bigint, n_false bigint, p_given_true double, p_given_false double"
     ),
 }
+SHAPES["read_tweets_csv_by_splits"] = SHAPES["read_tweets_csv"]
 
 
 def assert_shape(analysis: Analysis, result: DataFrame, rows: Sequence[tuple]) -> None:

@@ -23,6 +23,7 @@ from tests.shapes import assert_shape
 
 STATEMENTS = {
     loading.read_tweets_csv: loading_sql.EXPORTED_TWEETS,
+    loading.read_tweets_csv_by_splits: loading_sql.EXPORTED_TWEETS,
     loading.csv_problems: loading_sql.EXPORT_PROBLEMS,
     loading.csv_column_types: loading_sql.EXPORT_COLUMN_TYPES,
     loading.load_clean_tweets: loading_sql.CLEAN_EXPORTED_TWEETS,

@@ -144,6 +144,15 @@ EXPECTED = {
         (1, 2, "is_retweet", "boolean", *[None] * 4),
         *((1, 2, name, "string", *[None] * 4) for name in ("text", "time", "retweet_count")),
     ],
+    "csv_dates_and_times": [
+        (1, 1, "time", "timestamp", None, datetime(2016, 7, 2, 8, 15)),
+        (1, 2, "time", "timestamp", None, None),
+    ],
+    "corpus_milestones": [
+        (10 * tenth, i, i, TWEETS[i - 1][1], DATES[i - 1], TWEETS[i - 1][2])
+        for tenth, i in enumerate([1, *range(1, 11)])
+    ],
+    "hashtag_echoes": [("#jobs", 1, 1, 1, 1)],
     "merge_feed_into_tweets": [
         *((*tweet, None, None, None, "kept") for tweet in TWEETS if tweet[0] != 4),
         (4, OSSA, "wall", *[None] * 7, "updated"),
