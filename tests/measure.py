@@ -30,7 +30,10 @@ def measuring(spark: SparkSession) -> Iterator[Work]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = list(context._jsc.sc().statusTracker().getJobIdsForTag(tag))
     work.n_jobs = len(jobs)
-    for stage in {s for job in jobs for s in context.statusTracker().getJobInfo(job).stageIds}:
+    status = context.statusTracker()
+    stages = {stage for job in jobs for stage in status.getJobInfo(job).stageIds}
+    # Spark forgets skipped stages first, and they have done no work.
+    for stage in filter(status.getStageInfo, stages):
         data = context._jsc.sc().statusStore().lastStageAttempt(stage)
         work.read_rows += data.inputRecords()
         work.shuffled_rows += data.shuffleWriteRecords()

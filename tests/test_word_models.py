@@ -1,6 +1,7 @@
 """The lasso, boosted trees and the support vector machine, against solvers on one machine."""
 
 import hashlib
+from contextlib import closing
 from dataclasses import replace
 from functools import partial
 from itertools import islice
@@ -482,12 +483,12 @@ def test_a_pass_of_the_svm_takes_five_jobs_and_moves_no_training_row(spark, monk
     monkeypatch.setattr(passes, "CELLS_PER_BLOCK", 5_000)
     features, _ = noisy_problem(spark, copies=100)
     start = spark.createDataFrame([], "term_id long, weight double")
-    next(narrowing := narrow_bounds(features, start, cost=1.0))
-    with measuring(spark) as work:
-        assert len(list(islice(narrowing, 3))) == 3
-    narrowing.close()
+    with closing(narrow_bounds(features, start, cost=1.0)) as narrowing:
+        next(narrowing)
+        with measuring(spark) as work:
+            assert len(list(islice(narrowing, 3))) == 3
     assert work.n_jobs <= 3 * 5
-    assert work.shuffled_rows < features.sizes.n_train / 5
+    assert 0 < work.shuffled_rows < features.sizes.n_train / 5
 
 
 def test_rare_words_get_their_weights_without_any_vector_on_the_driver(spark, monkeypatch):
