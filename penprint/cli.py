@@ -134,4 +134,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = {SHARED_FOLDER_SETTING: work_dir} if work_dir else {}
         job(SparkSession.getActiveSession() or start_session(None, settings), **arguments).show()
     else:
-        print("\n".join(f"{name:30}{analysis.__doc__}" for name, analysis in ANALYSES.items()))
+        width = max(map(len, ANALYSES)) + 2
+        print("\n".join(name.ljust(width) + job.__doc__ for name, job in ANALYSES.items()))
