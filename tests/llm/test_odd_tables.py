@@ -47,6 +47,11 @@ def align_and_score(rows):
     return score_links(aligned, count_links(aligned))
 
 
+def audit(rows):
+    # Equal rows are two leaves, and each has its own siblings.
+    return audit_report(rows, rows).drop("proof_sha256")
+
+
 # The clashing columns that each operator replaces. One that is not listed returns only its own.
 REPLACED = {
     "pieces": {"token_ids", "n_tokens", "is_lossless"},
@@ -79,7 +84,7 @@ OPERATORS = {
     ),
     "near duplicates": (find_near_duplicates, "component_id", (1, 3)),
     "alignment": (align_and_score, "n_links >= n_a AND n_groups > 0", (True, False)),
-    "manifest": (lambda rows: audit_report(rows, rows), "verified", (True, True)),
+    "manifest": (audit, "verified", (True, True)),
 }
 
 
