@@ -25,7 +25,7 @@ ID_BITS = 21
 
 _PACKED_BYTES = 3
 # Large slices hold many repeats of each word.
-_SLICE_BYTES = 24 << 20
+_SLICE_BYTES = 10 << 20
 
 
 def align_tokens(

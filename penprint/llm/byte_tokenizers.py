@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from penprint.llm.batches import SPACE, cut_bytes, offsets_of, slices, to_lists
 from penprint.llm.tables import read_vocabulary
 
+_IDS = pa.list_(pa.int32())
 _WORD_MARK = "▁"
 # The libraries spend more on a call than on a word, and return an object for every token.
 _WORDS_PER_CALL = 32
@@ -56,9 +57,7 @@ class ByteTokenizer(ABC):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of byte strings that each begin with a space. Special tokens are plain text."""
-        runs = (run.cast(pa.string()).to_pylist() for run in slices(texts, _TEXT_BYTES_AT_ONCE))
-        parts = [pa.array(self._encode(run), pa.list_(pa.int32())) for run in runs]
-        return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+        return pa.array(self._encode(texts.cast(pa.string()).to_pylist()), _IDS)
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         """`encode` for many short words, which are joined for it and then parted again."""
@@ -141,9 +140,8 @@ def tokenize(texts: pa.Array, tokenizers: Sequence[ByteTokenizer]) -> Iterator[l
     into_words = all(tokenizer.stays_within_words for tokenizer in tokenizers)
     words, bounds = zip(*(_cut(run, into_words) for run in slices(texts, _TEXT_BYTES_AT_ONCE)))
     words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    encoded = [tokenizer.encode_words(words.dictionary) for tokenizer in tokenizers]
-    restored = (tokenizer.decode(ids) for tokenizer, ids in zip(tokenizers, encoded))
-    is_changed = np.any([np.asarray(pc.not_equal(each, words.dictionary)) for each in restored], 0)
+    encoded, changes = zip(*(_encode_and_check(words.dictionary, each) for each in tokenizers))
+    is_changed = np.any(changes, axis=0)
 
     runs = np.split(words.indices.to_numpy(), np.cumsum([offsets[-1] for offsets in bounds]))
     for numbers, offsets in zip(runs, bounds):
@@ -154,6 +152,15 @@ def tokenize(texts: pa.Array, tokenizers: Sequence[ByteTokenizer]) -> Iterator[l
         yield [to_lists(ids.offsets.take(starts), ids.values) for ids in by_word]
 
 
+def _encode_and_check(words: pa.Array, tokenizer: ByteTokenizer) -> tuple[pa.ListArray, np.ndarray]:
+    """The ids of the words, and which of them fail to give their bytes back."""
+    parts, changes = [pa.array([], _IDS)], [np.zeros(0, bool)]
+    for run in slices(words, _TEXT_BYTES_AT_ONCE):
+        parts.append(tokenizer.encode_words(run))
+        changes.append(np.asarray(pc.not_equal(tokenizer.decode(parts[-1]), run)))
+    return pa.concat_arrays(parts), np.concatenate(changes)
+
+
 def _cut(texts: pa.Array, into_words: bool) -> tuple[pa.Array, np.ndarray]:
     """The parts of all texts, each with its leading space, and the offsets of each text's parts."""
     texts = texts.cast(pa.binary()).fill_null(b"")
@@ -167,7 +174,8 @@ def _cut(texts: pa.Array, into_words: bool) -> tuple[pa.Array, np.ndarray]:
 
 def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = offsets_of(pc.binary_length(strings).to_numpy())
-    return np.frombuffer(strings.buffers()[2] or b"", np.uint8, offsets[-1]), offsets
+    data = pc.binary_join(to_lists([0, len(strings)], strings), b"")[0].as_buffer()
+    return np.frombuffer(data, np.uint8), offsets
 
 
 def _word_edges(data: np.ndarray) -> np.ndarray:

@@ -32,7 +32,7 @@ SITE_RULES = (
 )
 TOXIC_FROM = 0.3
 ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "23m"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "9m"}
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
