@@ -33,7 +33,7 @@ ANCHORS = 8
 Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def form_groups(keys: DataFrame, work: int = 1, anchor_smallest: bool = False) -> DataFrame:
+def form_groups(keys: DataFrame, work: float = 1, anchor_smallest: bool = False) -> DataFrame:
     """(key, group, node, n_blocks, is_anchor) for the nodes that share a key with another node.
 
     `keys` has node, key, and the size of the node's payload as n_bytes. Keys that are shared by

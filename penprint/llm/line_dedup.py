@@ -70,7 +70,7 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 2) -> DataFrame
 
 
 def texts_before_removal(documents: DataFrame, originals: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, text): the original text of each document that has lost lines since.
+    """(doc_id, text_hash, text): the text that each document had before it lost any lines.
 
     A row of `originals` counts only if it has the document's doc_id and all of its lines. The
     text_hash is that of the document as it is now.
@@ -79,8 +79,8 @@ def texts_before_removal(documents: DataFrame, originals: DataFrame) -> DataFram
     remains = keyed_texts(documents).selectExpr("doc_id", "text_hash", f"{hashes} AS remains")
     remains = remains.distinct().hint("shuffle_hash")
     paired = originals.select("doc_id", "text").join(remains, "doc_id")
-    is_cut = f"xxhash64(text) != text_hash AND array_size(array_except(remains, {hashes})) = 0"
-    return paired.where(is_cut).select("doc_id", "text_hash", "text")
+    has_all_lines = f"array_size(array_except(remains, {hashes})) = 0"
+    return paired.where(has_all_lines).select("doc_id", "text_hash", "text")
 
 
 def _occurrences(texts: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from penprint.functions.numeric import total
 from penprint.llm.batches import mix, offsets_of, ranges, slices, text_function, to_lists, to_struct
 from penprint.llm.components import connected_components
 from penprint.llm.copies import DIGEST, elect_survivors, fold_copies, keyed_texts, same_document
@@ -30,8 +31,9 @@ _IS_LINKABLE = "n_shingles > 0 AND doc_id IS NOT NULL"
 _FEWEST_SIGNATURES_PER_TASK = 5_000
 # Copying the members of a group this often costs about as much as partitioning it again.
 _LOOSE_BLOCKS = 8
-# Texts take longer to compare than signatures, so their tiles have fewer rows.
-_text_groups = partial(form_groups, work=2, anchor_smallest=True)
+# Texts take longer to compare than signatures, so their tiles have fewer rows. But where all
+# members have to meet, larger tiles mean fewer copies.
+_TEXT_WORK, _ALL_PAIRS_WORK = 2, 1 / 8
 
 
 def find_near_duplicates(
@@ -85,18 +87,28 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of `documents`, with all their columns, that `find_near_duplicates` keeps.
 
-    `earlier_versions` is a stored table of an earlier `text` of some documents, with the doc_id and
-    the text_hash that they have now. A document also goes if that version is a near copy.
+    `earlier_versions` has an earlier `text` of documents, with the doc_id and the text_hash that
+    they have now. Those that were near copies then go first, and the rest are judged as they are.
     """
-    versions = keyed_texts(documents)
-    if earlier_versions is not None:
-        versions = versions.unionByName(earlier_versions)
-    judged = find_near_duplicates(versions, **settings)
-    dropped = judged.where("NOT kept").select("doc_id", "text_hash")
-    if earlier_versions is not None:
-        was_dropped = same_document(earlier_versions, dropped)
-        dropped = dropped.union(earlier_versions.join(dropped, was_dropped, "semi").drop("text"))
-    dropped = materialize(dropped.distinct())
+    if earlier_versions is None:
+        return _without(documents, _near_copies(documents, **settings))
+    with scratch_tables(documents.sparkSession, "earlier-versions") as store:
+        earlier = store(earlier_versions)
+        hashes = earlier.selectExpr("doc_id", "text_hash AS now", "xxhash64(text) AS text_hash")
+        former = hashes.join(_near_copies(earlier, **settings), ["doc_id", "text_hash"], "semi")
+        former = materialize(former.selectExpr("doc_id", "now AS text_hash"))
+    with scratch_tables(documents.sparkSession, "remaining-texts") as store:
+        remaining = store(_without(documents.select("doc_id", "text"), former))
+        return _without(documents, former.union(_near_copies(remaining, **settings)))
+
+
+def _near_copies(documents: DataFrame, **settings) -> DataFrame:
+    judged = find_near_duplicates(documents, **settings)
+    return judged.where("NOT kept").select("doc_id", "text_hash")
+
+
+def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    dropped = dropped.distinct()
     return documents.join(dropped.hint("shuffle_hash"), same_document(documents, dropped), "anti")
 
 
@@ -152,13 +164,14 @@ def _confirm(
     payloads = candidates.drop("key")
     are_alike = partial(_match_sets, signatures, shingle_words, min_percent)
 
-    def groups_of(keys: DataFrame) -> DataFrame:
-        return _text_groups(store(keys.join(payloads.select("node", "n_bytes"), "node")))
+    def groups_of(keys: DataFrame, work: float = _TEXT_WORK) -> DataFrame:
+        sized = store(keys.join(payloads.select("node", "n_bytes"), "node"))
+        return form_groups(sized, work, anchor_smallest=True)
 
     def link(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         return link_uncrowded(members, payloads, are_alike, store, _LOOSE_BLOCKS)
 
-    links, crowded = link(_text_groups(candidates))
+    links, crowded = link(form_groups(candidates, _TEXT_WORK, anchor_smallest=True))
     if crowded is None:
         return links
     crowd = payloads.join(crowded, "node", "semi")
@@ -169,9 +182,12 @@ def _confirm(
     more, crowded = link(groups_of(_neighbourhoods(keys, payloads, signatures, store)))
     found = [links, more]
     if crowded is not None:
-        # Rare shingles can chain unlike texts too. Those are compared shingle by shingle.
-        chained = groups_of(keys.join(crowded, "node", "semi"))
-        found.append(link_groups(chained, payloads, are_alike, store))
+        # Rare shingles can chain unlike texts too. Those meet per shingle or else per part,
+        # whichever takes fewer copies.
+        ways = keys.join(crowded, "node", "semi"), crowded.withColumnRenamed("group", "key")
+        options = (groups_of(way, _ALL_PAIRS_WORK) for way in ways)
+        members = min(options, key=lambda option: option.agg(total("n_blocks")).first()[0])
+        found.append(link_groups(members, payloads, are_alike, store))
     return store(reduce(DataFrame.union, found))
 
 
