@@ -46,13 +46,12 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the smallest doc_id.
 
-    The stage before has cut out the very lines that a near copy shared with its source. So a
-    document is judged both as it is and as the corpus has it, and goes if either text is a near
-    copy. Null and wordless texts stay, as do rows with a null doc_id or tied for the smallest.
+    The stage before has cut out the very lines that a near copy shared with its source. So the
+    documents are first judged as the corpus has them, and those that remain as they are now. Null
+    and wordless texts stay, as do rows with a null doc_id or tied for the smallest.
     """
     originals = read_table(spark, sf_dir, "documents")
-    with scratch_tables(spark, "uncut-texts") as store:
-        return drop_near_duplicates(docs, store(texts_before_removal(docs, originals)))
+    return drop_near_duplicates(docs, earlier_versions=texts_before_removal(docs, originals))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
