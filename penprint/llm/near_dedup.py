@@ -31,6 +31,8 @@ _IS_LINKABLE = "n_shingles > 0 AND doc_id IS NOT NULL"
 _FEWEST_SIGNATURES_PER_TASK = 5_000
 # Copying the members of a group this often costs about as much as partitioning it again.
 _LOOSE_BLOCKS = 8
+# A signature is in dozens of buckets, so a bucket counts as crowded sooner.
+_LOOSE_SIGNATURE_BLOCKS = 4
 # Texts take longer to compare than signatures, so their tiles have fewer rows. But where all
 # members have to meet, larger tiles mean fewer copies.
 _TEXT_WORK, _ALL_PAIRS_WORK = 2, 1 / 8
@@ -147,7 +149,7 @@ def _neighbourhoods(
     signed = nodes.select("node", "signature", n_bytes)
     buckets = form_groups(keys.select("node", "key", n_bytes))
     are_close = partial(_match_signatures, signatures)
-    close, crowded = link_uncrowded(buckets, signed, are_close, store, _LOOSE_BLOCKS)
+    close, crowded = link_uncrowded(buckets, signed, are_close, store, _LOOSE_SIGNATURE_BLOCKS)
     if crowded is not None:
         close = store(close.union(crowded.select("node", "group")))
     return connected_components(close, store).toDF("node", "key")
