@@ -26,6 +26,8 @@ N_FEATURES = 6
 
 _FEATURES_PER_TASK = 100_000
 _SPELLED_PIECES_PER_TASK = 2_000_000
+# One task gathers the scores of this many that spell, which it can sort in memory.
+_SPELLERS_PER_TASK = 16
 _MANY_VALUES = (list, np.ndarray, pa.Array)
 _FRAGMENTS = pa.schema(
     {"case_id": pa.int64(), "stretch": pa.int32(), "fragment": pa.int32(), "text": pa.string()}
@@ -101,7 +103,8 @@ def _cases_with_inputs(
     work /= _SPELLED_PIECES_PER_TASK
     n_features, all_work = cases.agg(F.sum(F.size("features")), F.sum(work)).first()
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, (n_features or 0) // _FEATURES_PER_TASK)
+    spellers = int(all_work or 0)
+    tasks = max(cores, (n_features or 0) // _FEATURES_PER_TASK, spellers // _SPELLERS_PER_TASK)
 
     def list_fragments(case: Mapping) -> Iterator[dict]:
         for columns in Variants(case, sampling).fragments(case["share"], case["n_shares"]):
@@ -110,7 +113,7 @@ def _cases_with_inputs(
     shares = (
         cases.withColumn("n_shares", F.least(F.ceil(work), F.lit(sampling.n_variants)))
         .withColumn("share", F.expr("explode(sequence(0, n_shares - 1))"))
-        .repartition(max(tasks, int(all_work or 0)), "case_id", "share")
+        .repartition(max(tasks, spellers), "case_id", "share")
     )
     place, by_fragment = ["case_id", "stretch"], F.collect_list(F.struct("fragment", "value"))
     inputs = (

@@ -13,6 +13,8 @@ MOST_EXHAUSTIVE_FEATURES = 16
 # All stretches that have one fragment per variant are summed under this number.
 _PER_VARIANT = -1
 _BYTES_PER_BATCH = 4 << 20
+# A mask of up to this many features is one number. Longer masks hardly ever repeat.
+_MASK_BITS = 62
 
 
 def _all_subsets(n: int) -> np.ndarray:
@@ -80,6 +82,15 @@ class Variants:
         """One row per variant, true for the features it keeps."""
         return self.sampling.masks(self.case_id, len(self.features))
 
+    @cached_property
+    def _first_equals(self) -> np.ndarray:
+        """For each variant, the one that is spelled out in its place."""
+        if len(self.features) > _MASK_BITS:
+            return np.arange(len(self.masks))
+        subsets = self.masks @ (1 << np.arange(len(self.features)))
+        _, firsts, kinds = np.unique(subsets, return_index=True, return_inverse=True)
+        return firsts[kinds]
+
     @property
     def weights(self) -> np.ndarray:
         """Each variant's cosine similarity to the whole text."""
@@ -92,15 +103,17 @@ class Variants:
         """The columns stretch, fragment and text of every `n_shares`-th fragment, in batches.
 
         A stretch is spelled under every subset of its features or, if there are more subsets than
-        variants, under every variant.
+        variants, under every variant that does not repeat an earlier one.
         """
         batch, n_bytes = {"stretch": [], "fragment": [], "text": []}, 0
         for stretch, pieces in enumerate(self.stretches):
             columns = self._columns_in(stretch)
             is_enumerated = 2 ** len(columns) <= self.sampling.n_variants
             masks = _all_subsets(len(columns)) if is_enumerated else self.masks[:, columns]
-            numbers = iter(range(share, len(masks), n_shares))
-            for texts in spell(pieces, [self.features[i] for i in columns], masks[share::n_shares]):
+            needed = np.arange(len(masks)) if is_enumerated else np.unique(self._first_equals)
+            own = needed[share::n_shares]
+            numbers = iter(own.tolist())
+            for texts in spell(pieces, [self.features[i] for i in columns], masks[own]):
                 batch["stretch"] += [stretch if is_enumerated else _PER_VARIANT] * len(texts)
                 batch["fragment"] += islice(numbers, len(texts))
                 batch["text"] += texts.to_pylist()
@@ -112,7 +125,7 @@ class Variants:
     def choices(self, stretch: int) -> np.ndarray:
         """For each variant, which of the stretch's fragments it has."""
         if stretch == _PER_VARIANT:
-            return np.arange(len(self.masks))
+            return self._first_equals
         columns = self._columns_in(stretch)
         return self.masks[:, columns] @ (1 << np.arange(len(columns)))
 

@@ -1,5 +1,6 @@
 """Numeric expressions for scoring."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +31,13 @@ def stable_sum(value: Column, divisor: Column | int = 1) -> Column:
     return F.coalesce(F.sum(coarse) / divisor + F.sum(fine) / divisor, F.lit(0.0))
 
 
+def stable_sums(owners: np.ndarray, values: np.ndarray, n_owners: int) -> np.ndarray:
+    """`stable_sum` inside a task, of the values of each owner from 0 to `n_owners` - 1."""
+    coarse = np.rint(values * 2.0**24) / 2.0**24
+    fine = np.rint((values - coarse) * 2.0**52) / 2.0**52
+    return sum((np.bincount(owners, part, n_owners) for part in (coarse, fine)), 0.0)
+
+
 def total(count: Column | str) -> Column:
     """The sum of whole numbers, which is 0 instead of null when there are none."""
     return F.coalesce(F.sum(count), F.lit(0))

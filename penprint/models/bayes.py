@@ -95,6 +95,10 @@ class NaiveBayes(AdditiveModel):
             "label", {True: in_favour("n_true", "n_false"), False: in_favour("n_false", "n_true")}
         )
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self.counts.fits_broadcast()
+
     def weigh(self, terms: DataFrame) -> DataFrame:
         weight = F.log(self._given("n_true") / self._given("n_false"))
         return self.counts.attach(terms, weight.alias("weight"))

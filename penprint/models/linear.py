@@ -15,6 +15,7 @@ from penprint.functions.preparation import Preparation
 from penprint.models.base import Classifier, Combiner, keyed_for_sums, other_columns, unfold_copies
 from penprint.models.features import VECTOR, WordFeatures, vector_cells
 from penprint.models.passes import cells_of, look_up
+from penprint.operators.term_blocks import sum_weights
 from penprint.operators.term_table import TermTable
 
 INTERCEPT_NAME = "(intercept)"
@@ -30,12 +31,20 @@ class AdditiveModel(Classifier):
 
     intercept: float
 
+    @property
+    @abstractmethod
+    def is_broadcast(self) -> bool:
+        """Whether the weights are few enough for `weigh` to need no shuffle."""
+
     @abstractmethod
     def weigh(self, terms: DataFrame) -> DataFrame:
         """Add the `weight` of each row's `term`, null if the model does not know it."""
 
     def _margins(self, documents: DataFrame) -> DataFrame:
         """Besides the margin, n_known counts the occurrences of terms that the model knows."""
+        if not self.is_broadcast:
+            sums = sum_weights(documents, self.preparation.terms(), self.weigh)
+            return sums.withColumn("margin", F.col("total") + self.intercept).drop("total")
         keyed = keyed_for_sums(documents)
         terms = F.posexplode_outer(self.preparation.terms()).alias("pos", "term")
         weighed = self.weigh(keyed.select(*other_columns(keyed), terms))
@@ -66,6 +75,10 @@ class LinearModel(AdditiveModel):
         self.weights = TermTable(weights)
         self.intercept = intercept
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self.weights.fits_broadcast()
+
     def weigh(self, terms: DataFrame) -> DataFrame:
         return self.weights.attach(terms, "weight")
 

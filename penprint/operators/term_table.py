@@ -11,6 +11,10 @@ _BYTES_PER_NUMBER = 16
 _LONGEST_COMMON_TERM = 64
 
 
+def _row_bytes(n_values: int) -> int:
+    return _BYTES_PER_NUMBER * (n_values + 2)
+
+
 class TermTable:
     """A stored table of each `term`, its frequency `n`, and numbers about it.
 
@@ -29,6 +33,11 @@ class TermTable:
         sums = [f"coalesce(sum({addend}), 0) AS {name}" for name, addend in addends.items()]
         return self.rows.selectExpr(*sums).first()
 
+    def fits_broadcast(self, n_values: int = 1) -> bool:
+        """Whether the measured size with that many numbers per row fits `BROADCAST_BYTES`."""
+        size = self.totals.term_bytes + self.totals.n_terms * _row_bytes(n_values)
+        return size <= BROADCAST_BYTES
+
     def attach(self, occurrences: DataFrame, *values: Column | str) -> DataFrame:
         """Left-join `values`, numbers computed once per term, to `occurrences`, which is read once.
 
@@ -36,12 +45,11 @@ class TermTable:
         common terms are, which make up most occurrences and every hot key. The rare rest is
         joined by a shuffle, through which the settled rows pass under scattered keys.
         """
-        row_bytes = _BYTES_PER_NUMBER * (len(values) + 2)
-        if self.totals.term_bytes + self.totals.n_terms * row_bytes <= BROADCAST_BYTES:
+        if self.fits_broadcast(len(values)):
             return occurrences.join(F.broadcast(self.rows.select("term", *values)), "term", "left")
 
         # Fewer than `room` rows can each hold more than a `room`-th of all occurrences.
-        room = max(BROADCAST_BYTES // (row_bytes + _LONGEST_COMMON_TERM), 1)
+        room = max(BROADCAST_BYTES // (_row_bytes(len(values)) + _LONGEST_COMMON_TERM), 1)
         is_short = F.octet_length("term") <= _LONGEST_COMMON_TERM
         is_common = is_short & (F.col("n") > self.totals.n // room)
         term, packed = F.col("term"), F.struct(*values)
