@@ -104,7 +104,7 @@ class MulticlassBayes(TextModel):
         types = dict(keyed.dtypes)
         of_text = Window.partitionBy(*(F.to_json(k) if "map<" in types[k] else k for k in keep))
         sums = (
-            self._terms.attach(cells, "place", "size", "bonus")
+            self._terms.attach(cells, "place", "size", "bonus", together=["_copies"])
             .groupBy(*keep, F.coalesce("place", F.lit(_KNOWN)).alias("place"), "size")
             .agg(
                 stable_sum(F.col("n") * F.col("bonus")).alias("bonus"),

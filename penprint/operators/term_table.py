@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 64 << 20
 _BYTES_PER_NUMBER = 16
 _LONGEST_COMMON_TERM = 64
+_LANES = 1 << 16
 
 
 def _row_bytes(n_values: int) -> int:
@@ -38,12 +39,16 @@ class TermTable:
         size = self.totals.term_bytes + self.totals.n_terms * _row_bytes(n_values)
         return size <= BROADCAST_BYTES
 
-    def attach(self, occurrences: DataFrame, *values: Column | str) -> DataFrame:
+    def attach(
+        self, occurrences: DataFrame, *values: Column | str, together: Sequence[str] = ()
+    ) -> DataFrame:
         """Left-join `values`, numbers computed once per term, to `occurrences`, which is read once.
 
         A table whose measured size fits `BROADCAST_BYTES` is broadcast. Of a larger one only the
         common terms are, which make up most occurrences and every hot key. The rare rest is
-        joined by a shuffle, through which the settled rows pass under scattered keys.
+        joined by a shuffle. The other rows pass through that in lanes, and get their values
+        behind it. Those that agree in the columns `together`, such as a document's key, share a
+        lane, so that a sum per document shrinks them before it shuffles.
         """
         if self.fits_broadcast(len(values)):
             return occurrences.join(F.broadcast(self.rows.select("term", *values)), "term", "left")
@@ -54,15 +59,20 @@ class TermTable:
         is_common = is_short & (F.col("n") > self.totals.n // room)
         term, packed = F.col("term"), F.struct(*values)
         common = self.rows.where(is_common).select(term, packed.alias("_common"))
-        rare = self.rows.where(~is_common).select(term.alias("_key"), packed.alias("_rare"))
-
-        marked = occurrences.join(F.broadcast(common), "term", "left")
-        is_settled = F.col("_common").isNotNull() | term.isNull()
-        scattered = F.xxhash64(*occurrences.columns).cast(occurrences.schema["term"].dataType)
-        keyed = marked.withColumn("_key", F.when(is_settled, scattered).otherwise(term))
-        found = F.when(is_settled, F.col("_common")).otherwise(F.col("_rare"))
-        joined = keyed.join(rare, "_key", "left").withColumn("_found", found)
-        return joined.select(*marked.drop("_common").columns, "_found.*")
+        rare = self.rows.where(~is_common).select(term.alias("_rare_term"), packed.alias("_rare"))
+
+        marks = common.select(term).distinct().withColumn("_is_common", F.lit(True))
+        marked = occurrences.join(F.broadcast(marks), "term", "left")
+        is_settled = F.col("_is_common").isNotNull() | term.isNull()
+        lane = F.pmod(F.xxhash64(*(together or occurrences.columns)), _LANES)
+        key = F.when(is_settled, lane.cast(occurrences.schema["term"].dataType)).otherwise(term)
+        joined = (
+            marked.withColumn("_key", key)
+            .join(rare, (F.col("_key") == F.col("_rare_term")) & ~is_settled, "left")
+            .join(F.broadcast(common), "term", "left")
+            .withColumn("_found", F.coalesce("_common", "_rare"))
+        )
+        return joined.select(*marked.drop("_is_common").columns, "_found.*")
 
     def restrict(self, occurrences: DataFrame) -> DataFrame:
         """Keep the rows of `occurrences` whose `term` is in the table."""
