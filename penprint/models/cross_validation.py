@@ -51,7 +51,7 @@ def cross_validate(documents: DataFrame, preparation: Preparation, n_folds: int)
     own_weight = F.coalesce(*[F.when(F.col("fold") == k, F.col(f"weight_{k}")) for k in folds])
     terms = occurrences(documents, preparation, keep)
     predictions = (
-        models.attach(terms, *[_weight(models, k) for k in folds])
+        models.attach(terms, *[_weight(models, k) for k in folds], together=keep)
         .groupBy(*keep)
         .agg((stable_sum(own_weight) > SCORE_TIE).alias("predict_label"))
     )
