@@ -1,44 +1,51 @@
 """One pass of boosting: the best splits of many nodes of a tree, from one look at the rows.
 
-The rows are stored once, in blocks that are indexed by question. Few rows answer any question with
-yes, so tasks sum only the root and the yes side of each branch. A no side is its parent minus its
-sibling. All sums lie on a binary grid, so that subtraction is exact.
+The rows are stored once, in blocks that are indexed by question. Tasks sum only the topmost wanted
+nodes and the yes sides below them, since few rows answer any question with yes. A no side is its
+parent minus its sibling. All sums lie on a binary grid, so that subtraction is exact. They travel
+as one compressed parcel per block and part of the vocabulary.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from penprint.models import passes
 from penprint.models.features import WordFeatures
 from penprint.models.passes import cells_of, on_grid
 from penprint.models.trees import COUNT_RANGE, Answers, Tree, add_outputs, questions_of
-from penprint.sources.workspace import cached, materialize
+from penprint.sources.workspace import materialize
 
 SPLITS_RANKED = 10
 
 _SMALLEST_GAIN = 1e-6
 # Keeps an empty side from dividing by zero.
 _LEAST_PENALTY = 1e-30
-_WORDS_PER_PART = 10_000
+_WORDS_PER_PART = 50_000
+# From this share of a block's cells on, reading all of them is quicker than picking a node's own.
+_LARGE_SHARE = 0.25
+# Below this many cells per question, sorting them is quicker than a table of all questions.
+_FEW_CELLS = 0.1
+_CODEC = "zstd"
+_PARCELS = "part int, totals binary, n_sums long, sums binary"
 # Every row has the first word at least no times, so this question stands for a whole node.
 _EVERY_ROW = 0
-_SUMS = {"side": "int", "question": "long", "gradient": "double", "hessian": "double"}
 _SPLITS = "node long, gain double, question long, gradient double, hessian double"
-# The cells of a block are listed twice: their `rows` by question, and their `places` by row.
+# The cells of a block are listed twice: their `rows` by question, and their `places` by row. Each
+# array is stored as its bytes, which Spark hands over in one piece.
 _BLOCK = {
-    "labels": "boolean",
-    "margins": "double",
-    "questions": "long",
-    "question_starts": "int",
-    "rows": "int",
-    "row_starts": "int",
-    "places": "int",
+    "labels": np.bool_,
+    "margins": np.float64,
+    "questions": np.int64,
+    "question_starts": np.int32,
+    "rows": np.int32,
+    "row_starts": np.int32,
+    "places": np.int32,
 }
 
 
@@ -63,6 +70,15 @@ class Probe(NamedTuple):
     branches: Sequence[tuple[int, int]]
     wanted: Sequence[int]
 
+    def parent(self, node: int) -> int | None:
+        """The node above, if there is one."""
+        return self.branches[(node - 1) // 2][0] if node else None
+
+    def summed(self) -> list[int]:
+        """The nodes whose rows have to be read. The other wanted ones follow by subtraction."""
+        wanted = set(self.wanted)
+        return sorted({k - (k % 2 == 0 and self.parent(k) in wanted) for k in wanted})
+
 
 class Split(NamedTuple):
     """A question, by how much it lowers the loss, and the sums of the rows that say yes."""
@@ -81,13 +97,9 @@ class Ranking(NamedTuple):
     splits: list[Split]
 
 
-def _arrays(fields: dict[str, str]) -> str:
-    return ", ".join(f"{name} array<{kind}>" for name, kind in fields.items())
-
-
-def _one_row(names: Sequence[str], arrays: Sequence[np.ndarray]) -> pa.RecordBatch:
-    lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in arrays]
-    return pa.record_batch(lists, names=list(names))
+def _pack(arrays: Iterable[np.ndarray]) -> pa.RecordBatch:
+    packed = [[np.asarray(array, kind).tobytes()] for array, kind in zip(arrays, _BLOCK.values())]
+    return pa.record_batch(dict(zip(_BLOCK, packed)))
 
 
 def _index(margin: float, vectors: pa.RecordBatch) -> pa.RecordBatch:
@@ -99,14 +111,14 @@ def _index(margin: float, vectors: pa.RecordBatch) -> pa.RecordBatch:
     questions, places, sizes = np.unique(asked, return_inverse=True, return_counts=True)
     by_question = np.append(0, sizes.cumsum()), rows[places.argsort(kind="stable")]
     by_row = rows.searchsorted(np.arange(len(vectors) + 1)), places
-    cells = [each.astype(np.int32) for each in (*by_question, *by_row)]
-    return _one_row(_BLOCK, [vectors["label"], np.full(len(vectors), margin), questions, *cells])
+    margins = np.full(len(vectors), margin)
+    return _pack([np.asarray(vectors["label"]), margins, questions, *by_question, *by_row])
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
     for batch in batches:
         for row in range(len(batch)):
-            yield {name: np.asarray(batch[name][row].values) for name in _BLOCK}
+            yield {k: np.frombuffer(batch[k][row].as_buffer(), kind) for k, kind in _BLOCK.items()}
 
 
 def _answers(block: dict[str, np.ndarray], asked: Sequence[int]) -> Answers:
@@ -120,81 +132,130 @@ def _margins(block: dict[str, np.ndarray], trees: Sequence[Tree]) -> np.ndarray:
     return block["margins"] + add_outputs(trees, 0.0, answers, len(block["labels"]))
 
 
-def _yes_sides(block: dict[str, np.ndarray], probe: Probe) -> Iterator[np.ndarray]:
+def _members(block: dict[str, np.ndarray], probe: Probe) -> Iterator[np.ndarray]:
+    """The rows of each summed node."""
     answers = _answers(block, [question for _, question in probe.branches])
-    members = [np.ones(len(block["labels"]), bool)]
+    is_in, yes_sides = [np.ones(len(block["labels"]), bool)], []
     for parent, question in probe.branches:
-        rows = answers[question][members[parent][answers[question]]]
-        says_no = members[parent].copy()
-        says_no[rows] = False
-        members += [members[parent] ^ says_no, says_no]
-        yield rows
-
-
-def _sum_sides(
-    recent: Sequence[Tree], probe: Probe, batches: Iterator[pa.RecordBatch]
+        yes_sides.append(answers[question][is_in[parent].take(answers[question])])
+        says_no = is_in[parent].copy()
+        says_no[yes_sides[-1]] = False
+        is_in += [is_in[parent] ^ says_no, says_no]
+    for node in probe.summed():
+        yield yes_sides[node // 2] if node % 2 else np.flatnonzero(is_in[node])
+
+
+def _sum_node(
+    block: dict[str, np.ndarray], rows: np.ndarray, own: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """The places of the questions that `rows` answer, and the sums of both `own` measures."""
+    starts, n_questions = block["row_starts"].take(rows), len(block["questions"])
+    n_cells = block["row_starts"].take(rows + 1) - starts
+    if n_cells.sum() > _LARGE_SHARE * len(block["rows"]):
+        # As one complex number, both measures are fetched and added at once.
+        both = np.zeros(len(block["labels"]), complex)
+        both[rows] = own[0] + 1j * own[1]
+        sums = np.add.reduceat(both.take(block["rows"]), block["question_starts"][:-1])
+        used = np.flatnonzero(sums != 0)
+        return used, sums.real[used], sums.imag[used]
+    cells = np.repeat(starts - n_cells.cumsum() + n_cells, n_cells)
+    places = block["places"].take(cells + np.arange(len(cells))).astype(np.intp)
+    if len(places) < _FEW_CELLS * n_questions:
+        ordered = np.sort(places)
+        used = ordered[np.diff(ordered, prepend=-1) > 0]
+    else:
+        is_used = np.zeros(n_questions, bool)
+        is_used[places] = True
+        used = np.flatnonzero(is_used)
+    numbers = np.empty(n_questions, np.intp)
+    numbers[used] = np.arange(len(used))
+    codes = numbers.take(places)
+    return used, *(np.bincount(codes, each.repeat(n_cells)) for each in own)
+
+
+def _sum_blocks(
+    recent: Sequence[Tree], probe: Probe, n_parts: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per block, the sums by question of side 0, the root, and side i + 1, branch i's yes side."""
+    """Per block and part of the questions, a parcel of the summed nodes' totals and sums."""
     for block in _unpack(batches):
         p = 1 / (1 + np.exp(-_margins(block, recent)))
         gradients = on_grid(np.array([p - block["labels"], p * (1 - p)]))
-        starts, lengths, parts = block["row_starts"], np.diff(block["row_starts"]), []
-        for side, rows in enumerate([np.arange(len(p)), *_yes_sides(block, probe)]):
-            n_cells, own = lengths[rows], gradients[:, rows]
-            cells = np.repeat(starts[rows] - n_cells.cumsum() + n_cells, n_cells)
-            places = block["places"][cells + np.arange(len(cells))].astype(np.intp)
-            sums = [np.bincount(places, each) for each in own.repeat(n_cells, axis=1)]
-            used = np.flatnonzero(np.logical_or(*sums))
-            parts.append(([side], [_EVERY_ROW], *own.sum(axis=1, keepdims=True)))
-            by_question = (each[used] for each in (block["questions"], *sums))
-            parts.append((np.full(len(used), side), *by_question))
-        sides, *others = (np.concatenate(column) for column in zip(*parts))
-        yield _one_row(_SUMS, [sides.astype(np.int32), *others])
-
-
-def _by_node(probe: Probe, by_side: np.ndarray) -> np.ndarray:
-    """The sums of the wanted nodes, from those of the root and the yes sides."""
-    nodes = [by_side[0]]
-    for (parent, _), yes in zip(probe.branches, by_side[1:]):
-        nodes += [yes, nodes[parent] - yes]
-    return np.array([nodes[number] for number in probe.wanted])
-
-
-def _node_totals(probe: Probe, sums: pa.Table) -> np.ndarray:
-    sides, questions, *measures = (sums[name].to_numpy() for name in _SUMS)
-    whole = np.flatnonzero(questions == _EVERY_ROW)
-    return np.array([_by_node(probe, np.bincount(sides[whole], each[whole])) for each in measures])
-
-
-def _best_splits(rules: SplitRules, probe: Probe, totals: np.ndarray, sums: pa.Table) -> pa.Table:
-    """The best allowed splits of each wanted node, among questions whose sums are all here."""
-    sides, asked, *measures = (sums[name].to_numpy() for name in _SUMS)
+        totals, found = [], []
+        for rows in _members(block, probe):
+            own = gradients.take(rows, axis=1)
+            totals.append(own.sum(axis=1))
+            found.append(_sum_node(block, rows, own))
+        sides = np.repeat(np.arange(len(found)), [len(used) for used, *_ in found])
+        places, *measures = (np.concatenate(column) for column in zip(*found))
+        measures = [np.asarray(each, float).view(np.int64) for each in measures]
+
+        parts = (block["questions"] // COUNT_RANGE % n_parts).astype(np.min_scalar_type(n_parts))
+        parts = parts.take(places)
+        sizes, parcels = np.bincount(parts, minlength=n_parts), []
+        for own in np.split(parts.argsort(kind="stable"), sizes.cumsum()[:-1]):
+            steps = np.diff(block["questions"].take(places.take(own)), prepend=0)
+            table = np.concatenate([steps, *(each.take(own) for each in (sides, *measures))])
+            parcels.append(pa.compress(table.view(np.uint8), _CODEC, asbytes=True))
+        yield pa.record_batch(
+            {
+                "part": np.arange(n_parts, dtype=np.int32),
+                "totals": [np.array(totals).tobytes()] * n_parts,
+                "n_sums": sizes,
+                "sums": parcels,
+            }
+        )
+
+
+def _open(parcels: pa.Table) -> tuple[np.ndarray, ...]:
+    """The question, the number of the summed node, the gradient and the hessian of every sum."""
+    table, first = np.empty((4, parcels["n_sums"].to_numpy().sum()), np.int64), 0
+    for n, parcel in zip(parcels["n_sums"].to_pylist(), parcels["sums"]):
+        own, first = table[:, first : first + n], first + n
+        content = pa.decompress(parcel.as_buffer(), own.nbytes, _CODEC)
+        own[:] = np.frombuffer(content, np.int64).reshape(own.shape)
+        own[0] = own[0].cumsum()
+    return table[0], table[1], table[2].view(float), table[3].view(float)
+
+
+def _by_node(probe: Probe, by_side: np.ndarray) -> list[np.ndarray]:
+    """The sums of the wanted nodes, from those of the summed ones."""
+    nodes = dict(zip(probe.summed(), by_side))
+    for node in sorted(set(probe.wanted) - nodes.keys()):
+        nodes[node] = nodes[probe.parent(node)] - nodes[node - 1]
+    return [nodes[node] for node in probe.wanted]
+
+
+def _best_splits(rules: SplitRules, probe: Probe, parcels: pa.Table) -> pa.Table:
+    """Each wanted node's totals, and its best allowed splits among the questions of one part."""
+    totals = sum(np.frombuffer(each) for each in parcels["totals"].to_pylist()).reshape(-1, 2)
+    asked, sides, *measures = _open(parcels)
     coded = pa.array(asked).dictionary_encode()
-    questions, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-    # A question that is too light in the root is so everywhere. All those share one last column.
-    heavy = np.flatnonzero(np.bincount(codes, measures[1] * (sides == 0)) >= rules.min_leaf_weight)
+    questions, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+    # A question that is too light in all nodes together is so in each. Those share a last column.
+    heavy = np.flatnonzero(np.bincount(codes, measures[1]) >= rules.min_leaf_weight)
     heavy = heavy[rules.lots(questions[heavy]).argsort()]
     columns = np.full(len(questions), len(heavy))
     columns[heavy] = np.arange(len(heavy))
-    shape = len(probe.branches) + 1, len(heavy) + 1
-    cells = sides * shape[1] + columns[codes]
-    dense = (np.bincount(cells, each, np.prod(shape)).reshape(shape) for each in measures)
-    yes, whole = np.array([_by_node(probe, each) for each in dense]), totals[:, :, None]
+    shape = len(totals), len(heavy) + 1
+    cells = sides * shape[1] + columns.take(codes)
+    dense = (np.bincount(cells, each, np.prod(shape)).reshape(shape)[:, :-1] for each in measures)
 
     def quality(side: np.ndarray) -> np.ndarray:
         return side[0] ** 2 / (side[1] + max(rules.l2_penalty, _LEAST_PENALTY))
 
-    no = whole - yes
-    gains = quality(yes) + quality(no) - quality(whole)
-    gains *= np.minimum(yes[1], no[1]) >= rules.min_leaf_weight
-    gains[:, -1] = 0
-    found = []
-    for _ in range(SPLITS_RANKED):
-        best = gains.argmax(axis=1)
-        nodes = np.flatnonzero(gains[np.arange(len(best)), best] > _SMALLEST_GAIN)
-        best = best[nodes]
-        found.append((nodes, gains[nodes, best], questions[heavy[best]], *yes[:, nodes, best]))
-        gains[nodes, best] = 0
+    found, nodes = [], zip(*(_by_node(probe, each) for each in (totals[:, :, None], *dense)))
+    for node, (whole, gradients, hessians) in enumerate(nodes):
+        allowed = np.flatnonzero(hessians >= rules.min_leaf_weight)
+        yes = np.array([gradients.take(allowed), hessians.take(allowed)])
+        no = whole - yes
+        gains = (quality(yes) + quality(no) - quality(whole)) * (no[1] >= rules.min_leaf_weight)
+        best = np.flatnonzero(gains > _SMALLEST_GAIN)
+        if len(best) > SPLITS_RANKED:
+            best = np.flatnonzero(gains >= np.partition(gains, -SPLITS_RANKED)[-SPLITS_RANKED])
+        best = best[np.argsort(-gains[best], kind="stable")[:SPLITS_RANKED]]
+        chosen = questions[heavy[allowed[best]]]
+        found.append(([node], [0.0], [_EVERY_ROW], *whole))
+        found.append((np.full(len(best), node), gains[best], chosen, *yes[:, best]))
     return pa.table([np.concatenate(each) for each in zip(*found)], ["node", *Split._fields])
 
 
@@ -203,49 +264,46 @@ class IndexedRows:
 
     def __init__(self, features: WordFeatures):
         index = partial(_index, features.prior_log_odds)
-        self.blocks = materialize(
-            passes.partial_sums(features.training_vectors, index, _arrays(_BLOCK))
-        )
-        self._sums_per_side = self.blocks.agg(F.sum(F.size("questions") + 1)).first()[0]
-        self._n_parts = max(features.n_tasks, features.sizes.n_features // _WORDS_PER_PART)
+        schema = ", ".join(f"{name} binary" for name in _BLOCK)
+        self.blocks = materialize(passes.partial_sums(features.training_vectors, index, schema))
+        self._sums_per_side = self.blocks.agg(F.expr("sum(length(questions) div 8)")).first()[0]
+        self._n_tasks = features.n_tasks
+        words_per_task = features.sizes.n_features / self._n_tasks
+        self._n_parts = self._n_tasks * math.ceil(words_per_task / _WORDS_PER_PART)
 
     def advance(self, trees: Sequence[Tree]) -> None:
         """Store the blocks anew, with the outputs of `trees` added to the margins."""
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _unpack(batches):
-                yield _one_row(_BLOCK, (block | {"margins": _margins(block, trees)}).values())
+                yield _pack((block | {"margins": _margins(block, trees)}).values())
 
         self.blocks = materialize(self.blocks.mapInArrow(add, self.blocks.schema))
 
     def rank_splits(self, recent: Sequence[Tree], probe: Probe, rules: SplitRules) -> list[Ranking]:
-        """One pass, for the wanted nodes. The stored margins still lack the `recent` trees."""
-        sums = self.blocks.mapInArrow(partial(_sum_sides, recent, probe), _arrays(_SUMS))
-        if passes.needs_shuffle((len(probe.branches) + 1) * self._sums_per_side):
-            totals, found = self._rank_in_parts(sums, probe, rules)
+        """One pass, for the wanted nodes. The stored margins still lack the `recent` trees.
+
+        Many sums are dealt out to tasks by question, which each return only their best splits.
+        """
+
+        def shortlist(part: pa.Table) -> pa.Table:
+            return _best_splits(rules, probe, part)
+
+        is_shuffled = passes.needs_shuffle(len(probe.summed()) * self._sums_per_side)
+        add_up = partial(_sum_blocks, recent, probe, self._n_parts if is_shuffled else 1)
+        parcels = self.blocks.mapInArrow(add_up, _PARCELS)
+        if is_shuffled:
+            parts = parcels.repartitionById(self._n_tasks, "part").groupBy("part")
+            found = parts.applyInArrow(shortlist, _SPLITS).toArrow()
         else:
-            listed = (column.combine_chunks().flatten() for column in sums.toArrow().columns)
-            collected = pa.table(dict(zip(_SUMS, listed)))
-            totals = _node_totals(probe, collected)
-            found = _best_splits(rules, probe, totals, collected)
+            found = shortlist(parcels.toArrow())
 
-        rankings = [Ranking(*whole, []) for whole in totals.T.tolist()]
+        totals, splits = {}, [[] for _ in probe.wanted]
         order = np.lexsort((rules.lots(found["question"].to_numpy()), -found["gain"].to_numpy()))
-        for node, *split in zip(*(column.to_numpy()[order].tolist() for column in found.columns)):
-            if len(rankings[node].splits) < SPLITS_RANKED:
-                rankings[node].splits.append(Split(*split))
-        return rankings
-
-    def _rank_in_parts(
-        self, sums: DataFrame, probe: Probe, rules: SplitRules
-    ) -> tuple[np.ndarray, pa.Table]:
-        """Deal the questions out to tasks, which each return only their best splits."""
-        entries = sums.select(F.inline(F.arrays_zip(*_SUMS)))
-        with cached(passes.add_up(entries, ["side", "question"])) as added:
-            totals = _node_totals(probe, added.where(added.question == _EVERY_ROW).toArrow())
-
-            def shortlist(part: pa.Table) -> pa.Table:
-                return _best_splits(rules, probe, totals, part)
-
-            parts = added.groupBy(F.pmod(F.hash("question"), self._n_parts))
-            return totals, parts.applyInArrow(shortlist, _SPLITS).toArrow()
+        for node, *values in zip(*(column.to_numpy()[order].tolist() for column in found.columns)):
+            split = Split(*values)
+            if split.question == _EVERY_ROW:
+                totals[node] = split.gradient, split.hessian
+            elif len(splits[node]) < SPLITS_RANKED:
+                splits[node].append(split)
+        return [Ranking(*totals[node], best) for node, best in enumerate(splits)]
