@@ -6,6 +6,10 @@ pattern is filed under the n-gram that is likely to bring up the fewest false ca
 looks up only its own n-grams. Words hold no spaces, so a space marks their two ends.
 """
 
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cached_property, lru_cache
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +19,10 @@ from penprint.sources.workspace import materialize
 
 GRAM_LENGTH = 4
 BROADCAST_BYTES = 32 << 20
+# From this many patterns that may fit anywhere in a word, remembering words repays a Python step.
+MANY_OPEN_PATTERNS = 500
 
+_WORDS_REMEMBERED = 1 << 16
 _BYTES_PER_ROW = 64
 # One more letter makes an n-gram about this many times rarer among words.
 _RARITY_PER_LETTER = 12
@@ -59,11 +66,36 @@ def _choose_grams(patterns: DataFrame) -> DataFrame:
     return shared.groupBy("_pattern").agg(F.min(cost)["_gram"].alias("_gram"))
 
 
+def _sieve(literals: Mapping[str, Sequence[str]]) -> Callable[[Column], Column]:
+    """The function from a word to those of its n-grams under which it holds one of `literals`.
+
+    A task works that out once for a word that it meets often.
+    """
+    lengths = {len(gram) for gram in literals if len(gram) <= GRAM_LENGTH}
+
+    @F.arrow_udf("array<string>")
+    def promising_grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(_WORDS_REMEMBERED)
+        def sift(word: str) -> list[str]:
+            marked = f" {word} "
+            grams = {marked[i : i + n] for n in lengths for i in range(len(marked) - n + 1)}
+            filed = literals.keys() & {marked, *grams}
+            return [gram for gram in filed if any(map(word.__contains__, literals[gram]))]
+
+        for words in batches:
+            coded = words.dictionary_encode()
+            found = [sift(word) for word in coded.dictionary.to_pylist()]
+            yield pa.array(found, pa.list_(pa.string())).take(coded.indices)
+
+    return promising_grams
+
+
 class PatternIndex:
     """The rows of a table, stored under one n-gram of their `pattern` each, and measured."""
 
     def __init__(self, rows: DataFrame, pattern: Column):
-        rows = rows.withColumn("_pattern", pattern).where("_pattern RLIKE '^[^ ]+$'")
+        # Stored first, so that neither the filter nor the join below repeats the work behind them.
+        rows = materialize(rows.withColumn("_pattern", pattern)).where("_pattern RLIKE '^[^ ]+$'")
         pattern, gram = F.col("_pattern"), F.col("_gram")
         tests = {
             "_literal": longest_literal(pattern),
@@ -74,17 +106,25 @@ class PatternIndex:
 
         length = F.when(~gram.rlike(r"(?s)^ .* \z"), F.length(gram))
         shapes = self._entries.groupBy(gram.startswith(" "), gram.endswith(" "), length)
-        sizes = shapes.agg(total(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ROW))
-        self._shapes = sizes.collect()
+        size = total(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ROW)
+        self._shapes = shapes.agg(F.count("*"), size).collect()
         self.is_broadcast = sum(shape[-1] for shape in self._shapes) <= BROADCAST_BYTES
 
+    @cached_property
+    def _sift(self) -> Callable[[Column], Column] | None:
+        """The `_sieve` of an index that has many open patterns and is small enough to broadcast."""
+        n_open = sum(n for at_start, at_end, _, n, _ in self._shapes if not (at_start or at_end))
+        if n_open < MANY_OPEN_PATTERNS or not self.is_broadcast:
+            return None
+        return _sieve(dict(self._entries.groupBy("_gram").agg(F.collect_set("_literal")).collect()))
+
     def candidates(self, words: DataFrame, column: str) -> DataFrame:
         """Each row of `words` beside the entries that are filed under an n-gram of its word."""
 
         def probes(marked: Column) -> Column:
             """Only the kinds of n-gram that the index has are looked up."""
             found = [F.array().cast("array<string>")]
-            for at_start, at_end, length, _ in self._shapes:
+            for at_start, at_end, length, *_ in self._shapes:
                 if length is None:
                     found.append(F.array(marked))
                 elif at_start or at_end:
@@ -93,7 +133,9 @@ class PatternIndex:
                     found.append(_grams(marked, length))
             return F.array_distinct(F.concat(*found))
 
-        probing = words.withColumn("_gram", F.explode_outer(let(_marked(F.col(column)), probes)))
+        word = F.col(column)
+        grams = self._sift(word) if self._sift else let(_marked(word), probes)
+        probing = words.withColumn("_gram", F.explode_outer(grams))
         entries = F.broadcast(self._entries) if self.is_broadcast else self._entries
         return probing.join(entries, "_gram").drop("_gram")
 

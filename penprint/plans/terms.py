@@ -64,7 +64,7 @@ def hashtag_echoes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hashtag, the tokens that hold its word anywhere: other tags, handles and words."""
     tweets = inputs.tweets(spark, data_dir).select("tweet_id", "text")
     terms = frequencies.term_counts(tweets, Preparation.raw())
-    tags = terms.where("term LIKE '#_%'").selectExpr("term AS tag", "n AS n_uses")
+    tags = terms.where("term LIKE '#%' AND term != '#'").selectExpr("term AS tag", "n AS n_uses")
     watchlist = concordance.Watchlist(tags.selectExpr("*", "'*' || substr(tag, 2) || '*' keyword"))
     echoes = concordance.count_hits(watchlist.find(tweets), tags.columns, "tweet_id")
     return echoes.withColumnRenamed("n_documents", "n_tweets")
