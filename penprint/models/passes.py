@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 UNSHUFFLED_ROWS = 6_000_000
 CELLS_PER_BLOCK = 1_000_000
 
+_LONGEST_SHORT_SUM = 24
+
 
 class NotConverged(RuntimeError):
     """A fit has used up its passes without reaching its tolerance."""
@@ -30,6 +32,36 @@ def cells_of(term_ids: pa.ListArray, counts: pa.ListArray) -> tuple[np.ndarray,
     return tuple(array.to_numpy() for array in cells)
 
 
+class Adder:
+    """Gives owner `owners[i]` the value at `sources[i]`, summed, for one vector after another.
+
+    Most sums are short. Those of one length form a table whose lines are added as whole arrays,
+    which is quicker than `np.bincount` and needs no temporary array of all cells.
+    """
+
+    def __init__(self, owners: np.ndarray, sources: np.ndarray):
+        sizes = np.bincount(owners)
+        ordered = owners.astype(np.int64)
+        ordered <<= 32
+        ordered |= sources
+        ordered.sort()
+        ordered &= (1 << 32) - 1
+        starts, is_long = sizes.cumsum() - sizes, sizes > _LONGEST_SHORT_SUM
+        self._is_long, self._tables = is_long, []
+        for size in np.flatnonzero(np.bincount(sizes[~is_long])):
+            alike = np.flatnonzero(sizes == size)
+            self._tables.append((alike, ordered.take(starts[alike] + np.arange(size)[:, None])))
+        self._long_sources = ordered[is_long.repeat(sizes)]
+        self._long_starts = sizes[is_long].cumsum() - sizes[is_long]
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        sums = np.empty(len(self._is_long))
+        for owners, sources in self._tables:
+            sums[owners] = values.take(sources).sum(axis=0)
+        sums[self._is_long] = np.add.reduceat(values.take(self._long_sources), self._long_starts)
+        return sums
+
+
 def look_up(term_ids: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The value of each wanted term, or 0 if the ascending `term_ids` lack it."""
     places = term_ids.searchsorted(wanted)

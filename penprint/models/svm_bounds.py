@@ -16,12 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from penprint.models import passes
 from penprint.models.features import WordFeatures
-from penprint.models.passes import cells_of, on_grid
+from penprint.models.passes import Adder, on_grid
 from penprint.sources.workspace import cached, materialize
 
 # The term_id under which the intercept stands among the weights.
@@ -89,27 +90,40 @@ def _solve_blocks(rows: DataFrame, state: DataFrame, cost: float, stiffness: flo
     return rows.groupBy("block").cogroup(state.groupBy("block")).applyInArrow(solve, _STATE)
 
 
+def _adders(block: pa.Table, term_ids: pa.ChunkedArray) -> tuple[Adder, Adder, np.ndarray]:
+    """Sums over each row's words and over each word's rows, and the lengths of the columns.
+
+    A cell is added as often as it counts, and every row has the intercept once.
+    """
+    rows = pc.list_parent_indices(block["counts"]).cast(pa.int32()).to_numpy()
+    columns = pc.index_in(pc.list_flatten(block["term_ids"]), term_ids.combine_chunks()).to_numpy()
+    counts = pc.list_flatten(block["counts"]).to_numpy()
+    squares = np.bincount(columns, np.square(counts, dtype=float))
+    squares[0], every_row = len(block), np.arange(len(block), dtype=np.int32)
+    rows = np.append(every_row, rows.repeat(counts))
+    columns = np.append(0 * every_row, columns.repeat(counts))
+    return Adder(rows, columns), Adder(columns, rows), np.sqrt(squares)
+
+
 def _solve_block(block: pa.Table, words: pa.Table, cost: float, stiffness: float) -> pa.Table:
     """Improve a block's pulls, and make its `offer` for the weight of each of its `words`.
 
     The first of those is the intercept. Its row carries the pulls from pass to pass, and reports
     the block's hinge loss under the agreed weights.
     """
-    labels, every_row = np.asarray(block["label"]), np.arange(len(block))
-    rows, term_ids, counts = cells_of(*(block[k].combine_chunks() for k in ("term_ids", "counts")))
-    rows, counts = np.append(every_row, rows), np.append(np.ones(len(block)), counts)
-    columns = np.append(0 * every_row, words["term_id"].to_numpy().searchsorted(term_ids))
-    signed = np.where(labels[rows], counts, -counts)
+    labels = np.asarray(block["label"])
+    signs = np.where(labels, 1.0, -1.0)
+    over_words, over_rows, lengths = _adders(block, words["term_id"])
 
-    def by_row(per_word: np.ndarray, cells: np.ndarray = signed) -> np.ndarray:
-        return np.bincount(rows, cells * per_word[columns])
+    def by_row(per_word: np.ndarray) -> np.ndarray:
+        return signs * over_words(per_word)
 
-    def by_word(per_row: np.ndarray, cells: np.ndarray = signed) -> np.ndarray:
-        return np.bincount(columns, cells * per_row[rows])
+    def by_word(per_row: np.ndarray) -> np.ndarray:
+        return over_rows(signs * per_row)
 
-    agreed, hold = words["weight"].to_numpy(), stiffness * np.sqrt(np.bincount(columns, counts**2))
+    agreed, hold = words["weight"].to_numpy(), stiffness * lengths
     centre = agreed - words["price"].to_numpy() / hold
-    step = 1 / by_row(np.bincount(columns, counts) / hold, counts)
+    step = 1 / over_words(over_rows(np.ones(len(block))) / hold)
     pulls = ahead = np.array(words["pulls"][0].values or np.zeros(len(block)))
     for k in range(_STEPS_PER_PASS):
         moved = np.clip(ahead + step * (1 - by_row(centre + by_word(ahead) / hold)), 0, cost)
@@ -120,8 +134,8 @@ def _solve_block(block: pa.Table, words: pa.Table, cost: float, stiffness: float
     sums = {
         "hold": hold,
         "offer": hold * (agreed + _OVERSHOOT * (own - agreed) + agreed - centre),
-        "on_true": by_word(pulls * labels, counts),
-        "on_false": by_word(pulls * ~labels, counts),
+        "on_true": over_rows(pulls * labels),
+        "on_false": over_rows(pulls * ~labels),
         "hinge": is_intercept * np.maximum(1 - by_row(agreed), 0).sum(),
     }
     carried = pa.ListArray.from_arrays(np.append(0, np.full(len(words), len(pulls))), pulls)
