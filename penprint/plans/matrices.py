@@ -13,7 +13,7 @@ from penprint.operators.term_table import TermTable
 from penprint.plans import inputs
 from penprint.session import run_together
 from penprint.sources.store import write_table
-from penprint.sources.tables import read_table
+from penprint.sources.tables import counting_tasks, read_table
 from penprint.sources.workspace import materialize, new_folder
 
 _SHARED_MATRICES = ["shared_train", "shared_test"]
@@ -127,11 +127,18 @@ def wide_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dtm_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and density of each matrix."""
+    with counting_tasks(read_table(spark, data_dir, "tweets")) as n_tasks:
+        return materialize(_shapes(spark, data_dir, n_tasks))
+
+
+def _shapes(spark: SparkSession, data_dir: str, n_tasks: int) -> DataFrame:
+    tweets = inputs.tweets(spark, data_dir).repartition(n_tasks, "tweet_id")
     clean = inputs.clean_terms(spark, data_dir)
     preparations = {"raw": Preparation.raw(), "bigrams": Preparation.bigrams(), "clean": clean}
-    prepared = matrix.prepare_each(inputs.tweets(spark, data_dir), preparations, "matrix")
+    prepared = matrix.prepare_each(tweets, preparations, "matrix")
     rows = prepared.selectExpr("matrix", "if(matrix = 'clean', author, NULL) AS author", "terms")
-    documents, words = inputs.split_tweets(spark, data_dir), inputs.model_words(spark, data_dir)
+    documents = inputs.split_tweets(spark, data_dir).repartition(n_tasks, "tweet_id")
+    words = inputs.model_words(spark, data_dir)
     by_tweet, cells = run_together(
         spark,
         lambda: materialize(matrix.sums_of_rows(rows)),

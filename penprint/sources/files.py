@@ -38,6 +38,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def bytes_read(rows: DataFrame) -> int:
+    """The size of the files that a DataFrame reads."""
+    return sum(size_in_bytes(rows.sparkSession, unquote(path)) for path in rows.inputFiles())
+
+
 def reads_little(rows: DataFrame, max_files: int, max_bytes: int) -> bool:
     """Whether a DataFrame reads files at all, and fewer files and bytes than the given numbers."""
     paths = rows.inputFiles()

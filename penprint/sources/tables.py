@@ -1,9 +1,14 @@
 """The input tables and their declared schemas."""
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from penprint.session import overriding
 from penprint.sources import files
 
 _TWEET_FIELDS = {
@@ -32,7 +37,11 @@ SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
 }
 
+# Counting the distinct terms and pairs of some texts takes about thirty times their stored size.
+COUNTED_BYTES_PER_TASK = 6 << 20
+
 _ROW_GROUP_BYTES = 128 << 20
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -56,6 +65,19 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if is_small else rows
 
 
+@contextmanager
+def counting_tasks(rows: DataFrame) -> Iterator[int]:
+    """Provide the number of tasks that count the terms of an input in bounded memory each.
+
+    The shuffles that run inside the block have at least as many.
+    """
+    spark = rows.sparkSession
+    needed = math.ceil(files.bytes_read(rows) / COUNTED_BYTES_PER_TASK)
+    has_enough = needed <= int(spark.conf.get(_SHUFFLE_TASKS))
+    with overriding(spark, {} if has_enough else {_SHUFFLE_TASKS: str(needed)}):
+        yield max(needed, spark.sparkContext.defaultParallelism)
+
+
 def default_stop_list() -> tuple[str, ...]:
     """The Snowball list of English stop words, taken from MLlib's slightly longer one."""
     words = set(StopWordsRemover.loadDefaultStopWords("english"))
