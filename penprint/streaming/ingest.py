@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from penprint.operators.corpus import clean_tweets
-from penprint.session import run_together
+from penprint.session import overriding, run_together
 from penprint.sources import exports
 from penprint.sources.store import Table
 from penprint.sources.workspace import cached
 from penprint.streaming.batches import FILES_PER_BATCH, run_batches
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _clean(parsed: DataFrame) -> DataFrame:
@@ -46,7 +47,10 @@ def load_arriving_exports(
         .load(inbox)
         .select("path", "length")
     )
-    run_batches(arrivals, output_dir, load, interval)
+    # By default Spark looks up each file of a batch in a task of its own, whose report to the
+    # driver is far larger than the file's entry.
+    with overriding(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        run_batches(arrivals, output_dir, load, interval)
     if not tweets.exists():
         return _clean(exports.parse(exports.read_files(spark, {})))
     return tweets.read()

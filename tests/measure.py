@@ -13,6 +13,7 @@ class Work:
     """Totals over all jobs of a block. They are filled in when it ends."""
 
     n_jobs: int = 0
+    n_tasks: int = 0
     read_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
@@ -35,6 +36,7 @@ def measuring(spark: SparkSession) -> Iterator[Work]:
     # Spark forgets skipped stages first, and they have done no work.
     for stage in filter(status.getStageInfo, stages):
         data = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        work.n_tasks += data.numCompleteTasks()
         work.read_rows += data.inputRecords()
         work.shuffled_rows += data.shuffleWriteRecords()
         work.shuffled_bytes += data.shuffleWriteBytes()
