@@ -2,8 +2,8 @@
 
 The rows are stored once, in blocks that are indexed by question. Tasks sum only the topmost wanted
 nodes and the yes sides below them, since few rows answer any question with yes. A no side is its
-parent minus its sibling. All sums lie on a binary grid, so that subtraction is exact. They travel
-as one compressed parcel per block and part of the vocabulary.
+parent minus its sibling. All sums lie on a binary grid, so that subtraction is exact. A task adds
+up those of its blocks, and they travel as compressed parcels, one per part of the vocabulary.
 """
 
 import math
@@ -19,6 +19,7 @@ from penprint.models import passes
 from penprint.models.features import WordFeatures
 from penprint.models.passes import cells_of, on_grid
 from penprint.models.trees import COUNT_RANGE, Answers, Tree, add_outputs, questions_of
+from penprint.session import with_settings
 from penprint.sources.workspace import materialize
 
 SPLITS_RANKED = 10
@@ -27,27 +28,34 @@ _SMALLEST_GAIN = 1e-6
 # Keeps an empty side from dividing by zero.
 _LEAST_PENALTY = 1e-30
 _WORDS_PER_PART = 50_000
-# From this share of a block's cells on, reading all of them is quicker than picking a node's own.
-_LARGE_SHARE = 0.25
-# Below this many cells per question, sorting them is quicker than a table of all questions.
-_FEW_CELLS = 0.1
+# From this share of the rows on, reading all their cells is quicker than picking a node's own.
+_LARGE_SHARE = 0.6
+# A task sends its sums on once it holds this many, which bounds its memory.
+_SUMS_HELD = 2_000_000
 _CODEC = "zstd"
 _PARCELS = "part int, totals binary, n_sums long, sums binary"
 # Every row has the first word at least no times, so this question stands for a whole node.
 _EVERY_ROW = 0
 _SPLITS = "node long, gain double, question long, gradient double, hessian double"
-# The cells of a block are listed twice: their `rows` by question, and their `places` by row. Each
-# array is stored as its bytes, which Spark hands over in one piece.
-_BLOCK = {
-    "labels": np.bool_,
-    "margins": np.float64,
-    "questions": np.int64,
-    "question_starts": np.int32,
-    "rows": np.int32,
-    "row_starts": np.int32,
-    "places": np.int32,
+# Every pass hands all blocks to Python, so they are kept small. A cell is the two-byte number of
+# its row, listed by question. The other arrays are compressed.
+_ROW = np.uint16
+_ROWS_PER_BLOCK = np.iinfo(_ROW).max + 1
+_COMPRESSED = {"labels": np.bool_, "margins": np.float64, "steps": np.int64, "sizes": np.int32}
+_BLOCKS = (
+    "n_rows long, n_questions long, rows binary, "
+    "labels binary, margins binary, steps binary, sizes binary"
+)
+_PASS_SETTINGS = {
+    # Python works on one block while the next is sent, and no buffer grows with the partition.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20),
+    # The tasks of a pass are fixed, so planning it again between its stages only takes time.
+    "spark.sql.adaptive.enabled": "false",
 }
 
+# Ascending questions, and for each the gradient and hessian as the parts of one complex number.
+_Sums = tuple[np.ndarray, np.ndarray]
+
 
 class SplitRules(NamedTuple):
     """What makes a split good or allowed. `seed` settles ties."""
@@ -97,45 +105,76 @@ class Ranking(NamedTuple):
     splits: list[Split]
 
 
-def _pack(arrays: Iterable[np.ndarray]) -> pa.RecordBatch:
-    packed = [[np.asarray(array, kind).tobytes()] for array, kind in zip(arrays, _BLOCK.values())]
-    return pa.record_batch(dict(zip(_BLOCK, packed)))
+class _Block(NamedTuple):
+    """Some rows. Those in `rows[starts[i]:starts[i + 1]]` answer `questions[i]` with yes."""
 
+    labels: np.ndarray
+    margins: np.ndarray
+    questions: np.ndarray
+    starts: np.ndarray
+    rows: np.ndarray
+
+
+def _pack(block: _Block) -> pa.RecordBatch:
+    arrays = block.labels, block.margins, np.diff(block.questions, prepend=0), np.diff(block.starts)
+    packed = {
+        name: [pa.compress(np.asarray(array, kind).tobytes(), _CODEC, asbytes=True)]
+        for (name, kind), array in zip(_COMPRESSED.items(), arrays)
+    }
+    sizes = {"n_rows": [len(block.labels)], "n_questions": [len(block.questions)]}
+    return pa.record_batch(sizes | {"rows": [block.rows.astype(_ROW).tobytes()]} | packed)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    def read(stored: dict, name: str, length: str) -> np.ndarray:
+        kind = np.dtype(_COMPRESSED[name])
+        size = stored[length] * kind.itemsize
+        return np.frombuffer(pa.decompress(stored[name], size, _CODEC), kind)
 
-def _index(margin: float, vectors: pa.RecordBatch) -> pa.RecordBatch:
-    """A block. A word's count of n answers n questions with yes."""
-    rows, term_ids, counts = cells_of(vectors["term_ids"], vectors["counts"])
-    before = np.cumsum(counts) - counts
-    asked = np.repeat(term_ids * COUNT_RANGE + 1 - before, counts) + np.arange(counts.sum())
-    rows = np.repeat(rows, counts)
-    questions, places, sizes = np.unique(asked, return_inverse=True, return_counts=True)
-    by_question = np.append(0, sizes.cumsum()), rows[places.argsort(kind="stable")]
-    by_row = rows.searchsorted(np.arange(len(vectors) + 1)), places
-    margins = np.full(len(vectors), margin)
-    return _pack([np.asarray(vectors["label"]), margins, questions, *by_question, *by_row])
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
     for batch in batches:
-        for row in range(len(batch)):
-            yield {k: np.frombuffer(batch[k][row].as_buffer(), kind) for k, kind in _BLOCK.items()}
+        for stored in batch.to_pylist():
+            labels, margins = (read(stored, name, "n_rows") for name in ("labels", "margins"))
+            steps, sizes = (read(stored, name, "n_questions") for name in ("steps", "sizes"))
+            rows = np.frombuffer(stored["rows"], _ROW).astype(np.intp)
+            yield _Block(labels, margins, steps.cumsum(), np.append(0, sizes.cumsum()), rows)
 
 
-def _answers(block: dict[str, np.ndarray], asked: Sequence[int]) -> Answers:
-    questions, starts = block["questions"], block["question_starts"]
-    bounds = (starts[questions.searchsorted(asked, side)].tolist() for side in ("left", "right"))
-    return {question: block["rows"][start:end] for question, start, end in zip(asked, *bounds)}
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    is_first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    return is_first.nonzero()[0]
 
 
-def _margins(block: dict[str, np.ndarray], trees: Sequence[Tree]) -> np.ndarray:
+def _index(margin: float, vectors: pa.RecordBatch) -> pa.RecordBatch:
+    """The vectors as blocks. A word's count of n answers n questions with yes."""
+    blocks = []
+    for first in range(0, len(vectors), _ROWS_PER_BLOCK):
+        own = vectors.slice(first, _ROWS_PER_BLOCK)
+        rows, term_ids, counts = cells_of(own["term_ids"], own["counts"])
+        before = np.cumsum(counts) - counts
+        asked = np.repeat(term_ids * COUNT_RANGE + 1 - before, counts) + np.arange(counts.sum())
+        order = asked.argsort()
+        asked, rows = asked[order], np.repeat(rows, counts)[order]
+        starts, by_row = _run_starts(asked), (np.asarray(own["label"]), np.full(len(own), margin))
+        blocks.append(_pack(_Block(*by_row, asked[starts], np.append(starts, len(rows)), rows)))
+    return pa.concat_batches(blocks)
+
+
+def _answers(block: _Block, asked: Sequence[int]) -> Answers:
+    places = (block.questions.searchsorted(asked, side) for side in ("left", "right"))
+    bounds = (block.starts[each].tolist() for each in places)
+    return {question: block.rows[start:end] for question, start, end in zip(asked, *bounds)}
+
+
+def _margins(block: _Block, trees: Sequence[Tree]) -> np.ndarray:
     answers = _answers(block, questions_of(trees))
-    return block["margins"] + add_outputs(trees, 0.0, answers, len(block["labels"]))
+    return block.margins + add_outputs(trees, 0.0, answers, len(block.labels))
 
 
-def _members(block: dict[str, np.ndarray], probe: Probe) -> Iterator[np.ndarray]:
+def _members(block: _Block, probe: Probe) -> Iterator[np.ndarray]:
     """The rows of each summed node."""
     answers = _answers(block, [question for _, question in probe.branches])
-    is_in, yes_sides = [np.ones(len(block["labels"]), bool)], []
+    is_in, yes_sides = [np.ones(len(block.labels), bool)], []
     for parent, question in probe.branches:
         yes_sides.append(answers[question][is_in[parent].take(answers[question])])
         says_no = is_in[parent].copy()
@@ -145,65 +184,86 @@ def _members(block: dict[str, np.ndarray], probe: Probe) -> Iterator[np.ndarray]
         yield yes_sides[node // 2] if node % 2 else np.flatnonzero(is_in[node])
 
 
-def _sum_node(
-    block: dict[str, np.ndarray], rows: np.ndarray, own: np.ndarray
-) -> tuple[np.ndarray, ...]:
-    """The places of the questions that `rows` answer, and the sums of both `own` measures."""
-    starts, n_questions = block["row_starts"].take(rows), len(block["questions"])
-    n_cells = block["row_starts"].take(rows + 1) - starts
-    if n_cells.sum() > _LARGE_SHARE * len(block["rows"]):
-        # As one complex number, both measures are fetched and added at once.
-        both = np.zeros(len(block["labels"]), complex)
-        both[rows] = own[0] + 1j * own[1]
-        sums = np.add.reduceat(both.take(block["rows"]), block["question_starts"][:-1])
-        used = np.flatnonzero(sums != 0)
-        return used, sums.real[used], sums.imag[used]
-    cells = np.repeat(starts - n_cells.cumsum() + n_cells, n_cells)
-    places = block["places"].take(cells + np.arange(len(cells))).astype(np.intp)
-    if len(places) < _FEW_CELLS * n_questions:
-        ordered = np.sort(places)
-        used = ordered[np.diff(ordered, prepend=-1) > 0]
-    else:
-        is_used = np.zeros(n_questions, bool)
-        is_used[places] = True
-        used = np.flatnonzero(is_used)
-    numbers = np.empty(n_questions, np.intp)
-    numbers[used] = np.arange(len(used))
-    codes = numbers.take(places)
-    return used, *(np.bincount(codes, each.repeat(n_cells)) for each in own)
+def _sum_nodes(block: _Block, members: Sequence[np.ndarray], both: np.ndarray) -> list[_Sums]:
+    """For each list of rows, the sums of `both` measures by question.
+
+    The largest node comes first. Cells that none of the smaller ones has are put aside on the way,
+    so a node is looked for among few cells besides its own.
+    """
+
+    def select(*nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_in = np.zeros(len(both), bool)
+        for node in nodes:
+            is_in[node] = True
+        found = is_in.take(rows).nonzero()[0]
+        if asked is None:
+            return rows[found], block.questions.repeat(np.diff(found.searchsorted(block.starts)))
+        return rows[found], asked[found]
+
+    rows, asked, n_held, sums = block.rows, None, len(both), {}
+    waiting = sorted(range(len(members)), key=lambda node: len(members[node]))
+    n_left = sum(map(len, members))
+    while waiting:
+        if n_left < _LARGE_SHARE * n_held:
+            (rows, asked), n_held = select(*(members[node] for node in waiting)), n_left
+        own = members[node := waiting.pop()]
+        n_left -= len(own)
+        if len(own) > _LARGE_SHARE * len(both):
+            masked = np.zeros_like(both)
+            masked[own] = both[own]
+            sums[node] = block.questions, np.add.reduceat(masked[block.rows], block.starts[:-1])
+        else:
+            own_rows, questions = select(own)
+            starts = _run_starts(questions)
+            sums[node] = questions[starts], np.add.reduceat(both[own_rows], starts)
+    return [sums[node] for node in range(len(members))]
+
+
+def _merge(by_block: Iterable[_Sums]) -> _Sums:
+    questions, sums = (np.concatenate(column) for column in zip(*by_block))
+    order = questions.argsort(kind="stable")
+    starts = _run_starts(questions := questions[order])
+    return questions[starts], np.add.reduceat(sums[order], starts)
+
+
+def _parcels(totals: np.ndarray, held: Sequence[Sequence[_Sums]], n_parts: int) -> pa.RecordBatch:
+    """Per part of the questions, the nodes' totals and their sums over some blocks."""
+    by_node = [_merge(by_block) for by_block in zip(*held)]
+    sides = np.repeat(np.arange(len(by_node)), [len(asked) for asked, _ in by_node])
+    questions, sums = (np.concatenate(column) for column in zip(*by_node))
+    parts = (questions // COUNT_RANGE % n_parts).astype(np.min_scalar_type(n_parts))
+    sizes, parcels = np.bincount(parts, minlength=n_parts), []
+    for own in np.split(parts.argsort(kind="stable"), sizes.cumsum()[:-1]):
+        measures = sums[own].view(np.int64).reshape(-1, 2).T
+        table = np.concatenate([np.diff(questions[own], prepend=0), sides[own], *measures])
+        parcels.append(pa.compress(table.view(np.uint8), _CODEC, asbytes=True))
+    return pa.record_batch(
+        {
+            "part": np.arange(n_parts, dtype=np.int32),
+            "totals": [totals.tobytes()] * n_parts,
+            "n_sums": sizes,
+            "sums": parcels,
+        }
+    )
 
 
 def _sum_blocks(
     recent: Sequence[Tree], probe: Probe, n_parts: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per block and part of the questions, a parcel of the summed nodes' totals and sums."""
+    """The parcels of the summed nodes, for as many blocks at a time as a task may hold."""
+    totals, held, n_held = [], [], 0
     for block in _unpack(batches):
         p = 1 / (1 + np.exp(-_margins(block, recent)))
-        gradients = on_grid(np.array([p - block["labels"], p * (1 - p)]))
-        totals, found = [], []
-        for rows in _members(block, probe):
-            own = gradients.take(rows, axis=1)
-            totals.append(own.sum(axis=1))
-            found.append(_sum_node(block, rows, own))
-        sides = np.repeat(np.arange(len(found)), [len(used) for used, *_ in found])
-        places, *measures = (np.concatenate(column) for column in zip(*found))
-        measures = [np.asarray(each, float).view(np.int64) for each in measures]
-
-        parts = (block["questions"] // COUNT_RANGE % n_parts).astype(np.min_scalar_type(n_parts))
-        parts = parts.take(places)
-        sizes, parcels = np.bincount(parts, minlength=n_parts), []
-        for own in np.split(parts.argsort(kind="stable"), sizes.cumsum()[:-1]):
-            steps = np.diff(block["questions"].take(places.take(own)), prepend=0)
-            table = np.concatenate([steps, *(each.take(own) for each in (sides, *measures))])
-            parcels.append(pa.compress(table.view(np.uint8), _CODEC, asbytes=True))
-        yield pa.record_batch(
-            {
-                "part": np.arange(n_parts, dtype=np.int32),
-                "totals": [np.array(totals).tobytes()] * n_parts,
-                "n_sums": sizes,
-                "sums": parcels,
-            }
-        )
+        both, members = np.empty(len(p), complex), list(_members(block, probe))
+        both.real, both.imag = on_grid(p - block.labels), on_grid(p * (1 - p))
+        totals.append([both[rows].sum() for rows in members])
+        held.append(_sum_nodes(block, members, both))
+        n_held += sum(len(questions) for questions, _ in held[-1])
+        if n_held >= _SUMS_HELD:
+            yield _parcels(np.sum(totals, axis=0), held, n_parts)
+            totals, held, n_held = [], [], 0
+    if held:
+        yield _parcels(np.sum(totals, axis=0), held, n_parts)
 
 
 def _open(parcels: pa.Table) -> tuple[np.ndarray, ...]:
@@ -264,9 +324,9 @@ class IndexedRows:
 
     def __init__(self, features: WordFeatures):
         index = partial(_index, features.prior_log_odds)
-        schema = ", ".join(f"{name} binary" for name in _BLOCK)
-        self.blocks = materialize(passes.partial_sums(features.training_vectors, index, schema))
-        self._sums_per_side = self.blocks.agg(F.expr("sum(length(questions) div 8)")).first()[0]
+        blocks = passes.partial_sums(features.training_vectors, index, _BLOCKS, _ROWS_PER_BLOCK)
+        self.blocks = with_settings(materialize(blocks), _PASS_SETTINGS)
+        self._sums_per_side = self.blocks.agg(F.sum("n_questions")).first()[0]
         self._n_tasks = features.n_tasks
         words_per_task = features.sizes.n_features / self._n_tasks
         self._n_parts = self._n_tasks * math.ceil(words_per_task / _WORDS_PER_PART)
@@ -276,7 +336,7 @@ class IndexedRows:
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _unpack(batches):
-                yield _pack((block | {"margins": _margins(block, trees)}).values())
+                yield _pack(block._replace(margins=_margins(block, trees)))
 
         self.blocks = materialize(self.blocks.mapInArrow(add, self.blocks.schema))
 

@@ -3,6 +3,7 @@
 In a pass, every task reduces its rows to sums by key, and those sums are added up.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -69,18 +70,25 @@ def look_up(term_ids: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.
 
 
 def partial_sums(
-    vectors: DataFrame, summarize: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    vectors: DataFrame,
+    summarize: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    most_rows: float = math.inf,
 ) -> DataFrame:
-    """Apply `summarize` to blocks of rows with about `CELLS_PER_BLOCK` cells."""
+    """Apply `summarize` to blocks of rows with about `CELLS_PER_BLOCK` cells.
+
+    Batches are not put together into a block of more than `most_rows`.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, n_cells = [], 0
+        waiting, n_cells, n_rows = [], 0, 0
         for batch in batches:
+            if waiting and (n_cells >= CELLS_PER_BLOCK or n_rows + len(batch) > most_rows):
+                yield summarize(pa.concat_batches(waiting))
+                waiting, n_cells, n_rows = [], 0, 0
             waiting.append(batch)
             n_cells += len(batch["counts"].values)
-            if n_cells >= CELLS_PER_BLOCK:
-                yield summarize(pa.concat_batches(waiting))
-                waiting, n_cells = [], 0
+            n_rows += len(batch)
         if waiting:
             yield summarize(pa.concat_batches(waiting))
 

@@ -3,6 +3,7 @@
 import os
 import tempfile
 import threading
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +11,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 JOBS_AT_ONCE = 8
 SETTINGS = {
@@ -78,6 +79,20 @@ def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                         spark.conf.set(name, value)
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a session of their own, whose settings reach no job that runs beside."""
+    spark, view = rows.sparkSession, f"penprint_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if name in settings or own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent jobs at once, so that each fills the cores that the others leave idle."""
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:

@@ -1,8 +1,15 @@
 """How much a pass of boosting reads and shuffles."""
 
+from collections import Counter
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
 from penprint.functions.preparation import Preparation
 from penprint.models import histograms, passes
-from penprint.models.features import WordFeatures
+from penprint.models.features import VECTOR, WordFeatures
 from penprint.models.histograms import IndexedRows, Probe, SplitRules
 from penprint.models.trees import COUNT_RANGE
 from tests.measure import measuring
@@ -38,3 +45,48 @@ def test_parts_without_words_and_nodes_without_rows_do_no_harm(spark, monkeypatc
     monkeypatch.setattr(passes, "UNSHUFFLED_ROWS", 0)
     assert rows.rank_splits([], probe, RULES) == expected
     assert expected[2] == (0, 0, [])
+
+
+def numbered_features(spark, n_rows: int, moduli: list[int]) -> WordFeatures:
+    words = ", ".join(f"concat('w{modulus}x', id % {modulus})" for modulus in moduli)
+    columns = "id", "true is_train", "id % 10 < 3 label", f"concat_ws(' ', {words}) text"
+    rows = spark.range(n_rows).selectExpr(*columns)
+    return WordFeatures(rows, "id", Preparation.tweet_words(), shared_only=False)
+
+
+def test_a_pass_reads_under_three_bytes_per_cell(spark):
+    features = numbered_features(spark, 6_000, list(range(2, 14)))
+    assert IndexedRows(features).blocks.toArrow().nbytes < 3 * features.sizes.n_cells
+
+
+def test_the_settings_of_a_pass_reach_no_other_job(spark, configure):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure("spark.sql.shuffle.partitions", "5")
+    before, own = spark.conf.get(name), indexed(spark, "'same'").blocks.sparkSession
+    assert spark.conf.get(name) == before != own.conf.get(name)
+    assert own.conf.get("spark.sql.shuffle.partitions") == "5"
+    assert not spark.catalog.listTables("global_temp", "penprint_*")
+
+
+@pytest.mark.parametrize(("sums_held", "n_parcels"), [(1_000_000, 1), (1, 3)])
+def test_a_task_adds_up_its_blocks_exactly(monkeypatch, sums_held, n_parcels):
+    monkeypatch.setattr(histograms, "_SUMS_HELD", sums_held)
+    random = np.random.default_rng(0)
+    counts = random.poisson([1.5, 0.5, 0.01, 0.3, 0.1], (140_000, 5))
+    labels, (rows, term_ids) = random.random(len(counts)) < 0.3, counts.nonzero()
+    offsets = rows.searchsorted(np.arange(len(counts) + 1))
+    cells = [pa.ListArray.from_arrays(offsets, each) for each in (term_ids, counts[counts > 0])]
+    blocks = histograms._index(0.0, pa.record_batch([labels, *cells], ["label", *VECTOR]))
+    sent = histograms._sum_blocks([], Probe(BRANCHES, range(7)), 1, iter([blocks]))
+    parcels, found = pa.Table.from_batches(sent), Counter()
+    for question, side, gradient, hessian in zip(*histograms._open(parcels)):
+        found[side, question] += complex(gradient, hessian)
+
+    has, expected = counts.T > 0, {}
+    for side, is_in in enumerate([True, has[0], has[0] & has[3], has[0] & ~has[3] & has[4]]):
+        for term_id, least in product(range(5), range(1, counts.max() + 1)):
+            if len(own := labels[is_in & (counts[:, term_id] >= least)]):
+                sums = complex((0.5 - own).sum(), len(own) / 4)
+                expected[side, term_id * COUNT_RANGE + least] = sums
+    assert dict(found) == expected
+    assert len(parcels) == n_parcels
