@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +18,7 @@ from penprint.functions.arrays import run_lengths
 from penprint.functions.preparation import Preparation
 from penprint.operators import frequencies, matrix
 from penprint.operators.splits import TRAIN_SHARE, random_split
-from penprint.sources.workspace import materialize
+from penprint.sources.workspace import materialize, scratch_tables
 
 VECTOR = ["term_ids", "counts"]
 
@@ -31,6 +31,13 @@ class NothingToLearn(ValueError):
     """One of the two classes has no training document."""
 
 
+class _Prepared(Preparation):
+    """The recipe for a text that is an array of terms already."""
+
+    def terms(self, text: Column | str = "text") -> Column:
+        return F.col(text) if isinstance(text, str) else text
+
+
 class WordFeatures:
     """Split documents (key, is_train, label, text) as stored sparse vectors over one vocabulary.
 
@@ -45,18 +52,21 @@ class WordFeatures:
     ):
         self.key = key
         self.preparation = preparation
-        if shared_only:
-            terms = matrix.shared_terms(documents, preparation)
-        else:
-            terms = frequencies.term_counts(documents.where("is_train"), preparation)
-        self.vocabulary = matrix.number_terms(terms)
-        row = [key, "is_train", "label"]
-        occurrences = documents.select(*row, F.explode(preparation.terms()).alias("term"))
-        numbered = matrix.align(occurrences, self.vocabulary).cells
-        bags = numbered.groupBy(*row).agg(F.sort_array(F.collect_list("term_id")).alias("bag"))
-        term_ids, counts = F.array_distinct("bag"), run_lengths(F.col("bag"))
-        vectors = bags.select(*row, term_ids.alias("term_ids"), counts.alias("counts"))
-        self._hold(materialize(vectors))
+        row, spark = [key, "is_train", "label"], documents.sparkSession
+        with scratch_tables(spark, "terms", release_shuffles=False) as store:
+            # Tokenizing costs far more than reading the terms back, and they are needed twice.
+            prepared = store(documents.select(*row, preparation.terms().alias("text")))
+            if shared_only:
+                terms = matrix.shared_terms(prepared, _Prepared())
+            else:
+                terms = frequencies.term_counts(prepared.where("is_train"), _Prepared())
+            self.vocabulary = matrix.number_terms(terms)
+            occurrences = prepared.select(*row, F.explode("text").alias("term"))
+            numbered = matrix.align(occurrences, self.vocabulary).cells
+            bags = numbered.groupBy(*row).agg(F.sort_array(F.collect_list("term_id")).alias("bag"))
+            term_ids, counts = F.array_distinct("bag"), run_lengths(F.col("bag"))
+            vectors = bags.select(*row, term_ids.alias("term_ids"), counts.alias("counts"))
+            self._hold(materialize(vectors))
 
     def _hold(self, vectors: DataFrame) -> None:
         self.vectors = vectors

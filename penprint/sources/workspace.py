@@ -64,17 +64,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+def scratch_tables(
+    spark: SparkSession, purpose: str, release_shuffles: bool = True
+) -> Iterator[Store]:
     """Provide a function that writes rows to the shared folder and reads them back.
 
     A stored table survives the loss of executors, so the shuffles that led to it are released
-    at once. The tables last until the block ends: `materialize` whatever must outlive it.
+    at once. That takes a setting of the whole session: turn off `release_shuffles` where other jobs
+    run beside. The tables last until the block ends: `materialize` whatever must outlive it.
     """
     with files.temporary_subfolder(spark, shared_folder(spark), purpose) as folder:
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
-            with overriding(rows.sparkSession, _RELEASE_SHUFFLES):
+            with overriding(rows.sparkSession, _RELEASE_SHUFFLES if release_shuffles else {}):
                 rows.write.parquet(path)
             return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
