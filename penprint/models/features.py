@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from penprint.functions.arrays import run_lengths
 from penprint.functions.preparation import Preparation
@@ -25,6 +24,8 @@ VECTOR = ["term_ids", "counts"]
 _FEWEST_TASKS = 4
 _FEWEST_CELLS_PER_TASK = 100_000
 _MOST_CELLS_PER_TASK = 20_000_000
+# The `type` that marks an MLlib vector as sparse.
+_SPARSE = 0
 
 
 class NothingToLearn(ValueError):
@@ -138,24 +139,17 @@ def vector_cells(vectors: DataFrame) -> DataFrame:
 
 
 def to_ml_rows(vectors: DataFrame, term_ids: np.ndarray) -> DataFrame:
-    """Vectors as MLlib's (label, features), whose feature i is the ascending `term_ids[i]`.
-
-    JSON is the only way from arrays to a sparse vector that needs no Python object per row.
-    """
-
-    @F.arrow_udf("array<int>")
-    def compact(vectors: pa.Array) -> pa.Array:
-        places = pc.index_in(vectors.values, pa.array(term_ids))
-        return pa.ListArray.from_arrays(vectors.offsets, places)
-
-    sparse = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(len(term_ids)).alias("size"),
-        F.array_compact("places").alias("indices"),
-        F.expr("filter(counts, (n, i) -> places[i] IS NOT NULL) AS values"),
-    )
-    schema = StructType().add("features", VectorUDT())
-    features = F.from_json(F.to_json(F.struct(sparse.alias("features"))), schema)["features"]
-    return vectors.withColumn("places", compact("term_ids")).select(
-        F.col("label").cast("double"), features.alias("features")
-    )
+    """Vectors as MLlib's (label, features), whose feature i is the ascending `term_ids[i]`."""
+    names = VectorUDT.sqlType().names
+
+    @F.arrow_udf(VectorUDT())
+    def compact(vectors: pa.Array, counts: pa.Array) -> pa.Array:
+        places = pc.index_in(vectors.flatten(), pa.array(term_ids))
+        rows, n = vectors.value_parent_indices().filter(places.is_valid()).to_numpy(), len(vectors)
+        offsets = np.append(0, np.bincount(rows, minlength=n).cumsum())
+        cells = places.drop_null(), counts.flatten().filter(places.is_valid()).cast(pa.float64())
+        heads = np.full(n, _SPARSE, np.int8), np.full(n, len(term_ids), np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, each) for each in cells)
+        return pa.StructArray.from_arrays([*heads, *lists], names)
+
+    return vectors.select(F.col("label").cast("double"), compact(*VECTOR).alias("features"))

@@ -33,6 +33,12 @@ def cells_of(term_ids: pa.ListArray, counts: pa.ListArray) -> tuple[np.ndarray,
     return tuple(array.to_numpy() for array in cells)
 
 
+def columns_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, which are found without sorting, and each key's place among them."""
+    coded = pa.array(keys).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+
+
 class Adder:
     """Gives owner `owners[i]` the value at `sources[i]`, summed, for one vector after another.
 

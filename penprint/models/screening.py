@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from penprint.models.features import WordFeatures, to_ml_rows
 from penprint.models.linear import SparseWeights
-from penprint.models.passes import NotConverged, add_up, cells_of, look_up, partial_sums
+from penprint.models.passes import NotConverged, add_up, cells_of, columns_of, look_up, partial_sums
 from penprint.sources.workspace import materialize
 
 # A working set takes in at most this many words at a time, or as many as have weight already.
@@ -178,7 +178,7 @@ def _residual_sums(
 ) -> pa.RecordBatch:
     labels = np.asarray(block["label"])
     rows, term_ids, counts = cells_of(block["term_ids"], block["counts"])
-    present, columns = np.unique(term_ids, return_inverse=True)
+    present, columns = columns_of(term_ids)
     margins = intercept + np.bincount(rows, counts * look_up(weighted, values, present)[columns])
     losses = np.logaddexp(0, np.where(labels, -margins, margins))
     misses = -np.expm1(-losses)

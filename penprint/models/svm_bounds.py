@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from penprint.functions.packing import pack, unpack
 from penprint.models import passes
-from penprint.models.features import WordFeatures
+from penprint.models.features import VECTOR, WordFeatures
 from penprint.models.passes import Adder, on_grid
 from penprint.sources.workspace import cached, materialize
 
@@ -33,6 +34,7 @@ _OVERSHOOT = 1.7
 # A block is held to a word's agreed weight by this times the length of its column of counts.
 _FIRST_STIFFNESS = 0.7
 _SETTLING_PASSES = 3
+_BLOCKS = "block int, term_ids array<long>, rows binary, cells binary"
 _STATE = (
     "block int, term_id long, hold double, offer double, on_true double, on_false double, "
     "hinge double, pulls array<double>"
@@ -61,15 +63,16 @@ def narrow_bounds(features: WordFeatures, start: DataFrame, cost: float) -> Iter
     def dealt(table: DataFrame) -> DataFrame:
         return table.repartitionById(features.n_tasks, "block")
 
-    held = rows.select("block", F.explode(F.array_append("term_ids", INTERCEPT)).alias("term_id"))
-    state = held.distinct().join(start, "term_id", "left").fillna(0.0, "weight")
+    blocks = materialize(dealt(rows).groupBy("block").applyInArrow(_pack_block, _BLOCKS))
+    held = blocks.select("block", F.explode("term_ids").alias("term_id"))
+    state = held.join(start, "term_id", "left").fillna(0.0, "weight")
     state = state.selectExpr("*", "0D AS price", "NULL::array<double> AS pulls")
     # Under names of its own, the state is no self-join of the rows that it came from.
     state = state.select(*(F.col(name).alias(name) for name in state.columns))
     squares = start.where(F.col("term_id") != INTERCEPT).agg(F.sum(F.col("weight") ** 2)).first()
     weights, penalty, stiffness = start, (squares[0] or 0.0) / 2, _FIRST_STIFFNESS
 
-    with cached(dealt(rows).sortWithinPartitions("block", "key")) as rows:
+    with cached(dealt(blocks.drop("term_ids")).sortWithinPartitions("block")) as rows:
         for n_passes in count(1):
             given = dealt(state.select("block", "term_id", "weight", "price", "pulls"))
             state = materialize(_agree(_solve_blocks(rows, given, cost, stiffness)))
@@ -83,21 +86,35 @@ def narrow_bounds(features: WordFeatures, start: DataFrame, cost: float) -> Iter
                 stiffness *= _rebalancing(bounds, disagreement)
 
 
+def _pack_block(block: pa.Table) -> pa.Table:
+    """A block as one row: its ascending term_ids, and its rows and cells in the order of the key.
+
+    A cell names its word by the `column` that it has among these term_ids.
+    """
+    block = block.sort_by("key")
+    term_ids, counts = (pc.list_flatten(block[name]) for name in VECTOR)
+    held = pa.array(np.append(INTERCEPT, term_ids.unique().sort()))
+    rows = pa.table({"label": block["label"], "size": pc.list_value_length(block["counts"])})
+    cells = pa.table({"column": pc.index_in(term_ids, held), "count": counts})
+    packed = {"term_ids": [held.to_numpy()], "rows": [pack(rows)], "cells": [pack(cells)]}
+    return pa.table({"block": block["block"][:1]} | packed)
+
+
 def _solve_blocks(rows: DataFrame, state: DataFrame, cost: float, stiffness: float) -> DataFrame:
     def solve(block: pa.Table, words: pa.Table) -> pa.Table:
-        return _solve_block(block.sort_by("key"), words.sort_by("term_id"), cost, stiffness)
+        own, cells = (unpack(block[name][0].as_buffer()) for name in ("rows", "cells"))
+        return _solve_block(own, cells, words.sort_by("term_id"), cost, stiffness)
 
     return rows.groupBy("block").cogroup(state.groupBy("block")).applyInArrow(solve, _STATE)
 
 
-def _adders(block: pa.Table, term_ids: pa.ChunkedArray) -> tuple[Adder, Adder, np.ndarray]:
+def _adders(block: pa.Table, cells: pa.Table) -> tuple[Adder, Adder, np.ndarray]:
     """Sums over each row's words and over each word's rows, and the lengths of the columns.
 
     A cell is added as often as it counts, and every row has the intercept once.
     """
-    rows = pc.list_parent_indices(block["counts"]).cast(pa.int32()).to_numpy()
-    columns = pc.index_in(pc.list_flatten(block["term_ids"]), term_ids.combine_chunks()).to_numpy()
-    counts = pc.list_flatten(block["counts"]).to_numpy()
+    rows = np.arange(len(block), dtype=np.int32).repeat(block["size"].to_numpy())
+    columns, counts = cells["column"].to_numpy(), cells["count"].to_numpy()
     squares = np.bincount(columns, np.square(counts, dtype=float))
     squares[0], every_row = len(block), np.arange(len(block), dtype=np.int32)
     rows = np.append(every_row, rows.repeat(counts))
@@ -105,7 +122,9 @@ def _adders(block: pa.Table, term_ids: pa.ChunkedArray) -> tuple[Adder, Adder, n
     return Adder(rows, columns), Adder(columns, rows), np.sqrt(squares)
 
 
-def _solve_block(block: pa.Table, words: pa.Table, cost: float, stiffness: float) -> pa.Table:
+def _solve_block(
+    block: pa.Table, cells: pa.Table, words: pa.Table, cost: float, stiffness: float
+) -> pa.Table:
     """Improve a block's pulls, and make its `offer` for the weight of each of its `words`.
 
     The first of those is the intercept. Its row carries the pulls from pass to pass, and reports
@@ -113,7 +132,7 @@ def _solve_block(block: pa.Table, words: pa.Table, cost: float, stiffness: float
     """
     labels = np.asarray(block["label"])
     signs = np.where(labels, 1.0, -1.0)
-    over_words, over_rows, lengths = _adders(block, words["term_id"])
+    over_words, over_rows, lengths = _adders(block, cells)
 
     def by_row(per_word: np.ndarray) -> np.ndarray:
         return signs * over_words(per_word)

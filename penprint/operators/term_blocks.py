@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from penprint.functions.numeric import stable_sums
+from penprint.functions.packing import pack, unpack
 from penprint.operators.numbering import range_count
 
 # A block is one entry with its packed `rows` and `places`, and one per `term` with its `place`.
@@ -62,7 +63,7 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = batch["text"].value_lengths().fill_null(0)
         rows = batch.drop_columns("text").append_column("text", lengths)
         places = coded.indices.to_numpy().astype(np.min_scalar_type(n_terms))
-        yield _entries(block, rows=[_pack(rows)], places=[_pack(pa.record_batch({"at": places}))])
+        yield _entries(block, rows=[pack(rows)], places=[pack(pa.record_batch({"at": places}))])
         yield _entries(block, term=coded.dictionary, place=np.arange(n_terms))
 
 
@@ -72,17 +73,9 @@ def _entries(block: int, **columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(nulls | columns | {"block": np.full(n, block)}, _ENTRIES)
 
 
-def _pack(rows: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-        writer.write_batch(rows)
-    return sink.getvalue().to_pybytes()
-
-
 def _unpack(column: pa.ChunkedArray) -> pa.Table:
     (packed,) = column.drop_null().to_pylist()
-    return pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    return unpack(packed)
 
 
 def _add_up(entries: pa.Table) -> pa.Table:
