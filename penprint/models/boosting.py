@@ -14,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from penprint.models.features import WordFeatures
-from penprint.models.guesses import ROOT, Guesser, Node
-from penprint.models.histograms import IndexedRows, Ranking, SplitRules
+from penprint.models.gains import ROOT, Node, Ranking, SplitRules
+from penprint.models.guesses import Guesser
+from penprint.models.histograms import IndexedRows
 from penprint.models.passes import on_grid
+from penprint.models.subtrees import name_nodes
 from penprint.models.trees import COUNT_RANGE, BoostedTrees, Tree, questions_of
 from penprint.sources.workspace import cached
 
@@ -32,8 +34,8 @@ class BoostingSettings:
     settles ties between splits.
 
     Besides the nodes that a tree is known to have, a pass over the data measures up to
-    `guessed_nodes` that it is likely to get. That saves passes and leaves the trees the same. With
-    0, every level takes a pass.
+    `guessed_nodes` that it is likely to get, and grows the small ones to their full depth. That
+    saves passes and leaves the trees the same. With 0, every level takes a pass.
     """
 
     n_trees: int = 50
@@ -48,6 +50,11 @@ class BoostingSettings:
         if self.n_trees < 1 or self.guessed_nodes < 0 or not 1 <= self.max_depth <= 15:
             raise ValueError("need n_trees >= 1, guessed_nodes >= 0 and max_depth from 1 to 15")
 
+    @property
+    def rules(self) -> SplitRules:
+        """The settings that judge a single split."""
+        return SplitRules(self.l2_penalty, self.min_leaf_weight, self.seed)
+
 
 def _assemble(known: Mapping[Node, Ranking], settings: BoostingSettings) -> Tree:
     """Take the best split of every measured node, level by level."""
@@ -67,20 +74,21 @@ def _assemble(known: Mapping[Node, Ranking], settings: BoostingSettings) -> Tree
 def _grow_tree(
     rows: IndexedRows, recent: Sequence[Tree], guesser: Guesser, settings: BoostingSettings
 ) -> Tree:
-    rules, known = SplitRules(settings.l2_penalty, settings.min_leaf_weight, settings.seed), {}
+    known = {}
     guesser.next_tree()
     while True:
-        nodes, probe = guesser.plan(known)
-        if not nodes:
+        large, small, probe = guesser.plan(recent, known)
+        if not (large or small):
             return _assemble(known, settings)
-        measured = dict(zip(nodes, rows.rank_splits(recent, probe, rules)))
+        rankings = iter(rows.rank_splits(recent, probe, settings.rules))
+        measured = {node: next(rankings) for node in large}
         guesser.remember(measured)
-        known |= measured
+        known |= measured | dict(name_nodes(small, rankings, settings.max_depth))
 
 
 def _grow(features: WordFeatures, settings: BoostingSettings) -> Iterator[Tree]:
     rows, n_left = IndexedRows(features), settings.n_trees
-    guesser = Guesser(settings.max_depth, settings.min_leaf_weight, settings.guessed_nodes)
+    guesser = Guesser(rows, settings.rules, settings.max_depth, settings.guessed_nodes)
     while n_left:
         recent = []
         with cached(rows.blocks):

@@ -1,97 +1,101 @@
-"""Guessing the next levels of a tree, so that one pass can verify several of them.
+"""Guessing the large nodes of a tree, so that one pass can verify all of their levels.
 
 Nodes that said yes to the same questions hold nearly the same rows, and gradients change little
-from tree to tree. So the ranking of the most similar node seen lately tells which questions an
-unknown node is likely to ask. A guess only decides which nodes are measured: a wrong one costs a
-pass, and never changes a tree.
+from tree to tree. So recent rankings tell which few questions are likely to be asked below a node,
+though not in which order. A light pass sums the rows by their answers to just those candidates,
+and a draft of the tree is grown from these sums. A guess only decides which nodes are measured
+against all words: a wrong one costs passes, and never changes a tree.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from itertools import count
+from collections import Counter, defaultdict, deque
+from collections.abc import Mapping, Sequence
 
-from penprint.models.histograms import Probe, Ranking, Split
+import numpy as np
 
-# The questions on the way to a node: positive if its rows said yes, negative if they said no.
-Node = frozenset[int]
-ROOT: Node = frozenset()
-
-# By what share gains are expected to move: at least, per differing question, and per tree.
-_DRIFT = (0.01, 0.02, 0.08)
-_SURPRISE = 0.05
-_LEAST_CHANCE = 0.002
+from penprint.models import subtrees
+from penprint.models.gains import ROOT, Node, Ranking, SplitRules, children
+from penprint.models.histograms import N_CANDIDATES, IndexedRows, Probe
+from penprint.models.trees import Tree
 
 
 class Guesser:
     """Remembers the rankings of recent nodes, by the questions that they said yes to."""
 
-    def __init__(self, max_depth: int, min_leaf_weight: float, n_guesses: int):
-        self._max_depth, self._least_weight = max_depth, 2 * min_leaf_weight
+    def __init__(self, rows: IndexedRows, rules: SplitRules, max_depth: int, n_guesses: int):
+        self._rows, self._rules, self._max_depth = rows, rules, max_depth
         self._n_guesses, self._tree = n_guesses, 0
-        self._seen: dict[Node, dict[Node, tuple[int, Ranking]]] = defaultdict(dict)
+        self._seen: dict[Node, list[tuple[int, Ranking]]] = defaultdict(list)
 
     def remember(self, rankings: Mapping[Node, Ranking]) -> None:
-        """Take note of measured nodes of the current tree."""
+        """Take note of measured nodes. They replace those of their kind from earlier trees."""
         for node, ranking in rankings.items():
-            self._seen[_said_yes(node)][node] = self._tree, ranking
+            alike = self._seen[_said_yes(node)]
+            alike[:] = [seen for seen in alike if seen[0] == self._tree] + [(self._tree, ranking)]
 
     def next_tree(self) -> None:
-        """Keep of each kind of node only what the last two trees that met it have measured."""
+        """Begin a new tree."""
         self._tree += 1
-        for kind, alike in self._seen.items():
-            latest = max(tree for tree, _ in alike.values())
-            self._seen[kind] = {node: seen for node, seen in alike.items() if seen[0] >= latest - 1}
-
-    def plan(self, known: Mapping[Node, Ranking]) -> tuple[list[Node], Probe]:
-        """The unknown nodes that the tree certainly has, and the likeliest of those it may have."""
-        branches: dict[tuple[int, int], int] = {}
-        numbers, wanted, arrivals = {}, [], count()
-        waiting, n_left = [(-1.0, next(arrivals), ROOT, None)], self._n_guesses
+
+    def plan(
+        self, recent: Sequence[Tree], known: Mapping[Node, Ranking]
+    ) -> tuple[list[Node], list[Node], Probe]:
+        """The unknown large and small nodes that the tree has or is likely to have."""
+        large, _, probe = self._unknown(known, {})
+        drafts = self._draft(recent, large, probe) if self._n_guesses else {}
+        return self._unknown(known, drafts)
+
+    def _is_small(self, node: Node) -> bool:
+        return self._n_guesses > 0 and not _said_yes(node) <= self._rows.common_questions
+
+    def _unknown(
+        self, known: Mapping[Node, Ranking], drafts: Mapping[Node, Ranking]
+    ) -> tuple[list[Node], list[Node], Probe]:
+        branches, large, small = [], {}, {}
+        waiting, n_left = deque([(ROOT, 0)]), self._n_guesses
         while waiting:
-            priority, _, node, origin = heapq.heappop(waiting)
-            if node in numbers:
-                continue
-            if (n_left := n_left - (priority > -1)) < 0:
-                break
-            numbers[node] = 0
-            if origin:
-                parent, answer = origin
-                branch = branches.setdefault((parent, abs(answer)), len(branches))
-                numbers[node] = 2 * branch + 1 + (answer < 0)
+            node, number = waiting.popleft()
             if node not in known:
-                wanted.append(node)
-            for answer, chance in self._answers(node, known):
-                child, origin = node | {answer}, (numbers[node], answer)
-                heapq.heappush(waiting, (priority * chance, next(arrivals), child, origin))
-        return wanted, Probe(list(branches), [numbers[node] for node in wanted])
-
-    def _answers(self, node: Node, known: Mapping[Node, Ranking]) -> Iterator[tuple[int, float]]:
-        """The answers that may lead to a child that can be split in turn, with their chances."""
-        if len(node) + 1 >= self._max_depth:
-            return
-        if ranking := known.get(node):
-            chances = dict.fromkeys(ranking.splits[:1], 1.0)
-        else:
-            ranking, chances = self._guess(node)
-        for split, chance in chances.items():
-            for sign, weight in ((1, split.hessian), (-1, ranking.hessian - split.hessian)):
-                if weight >= self._least_weight and chance >= _LEAST_CHANCE:
-                    yield sign * split.question, chance
-
-    def _guess(self, node: Node) -> tuple[Ranking | None, dict[Split, float]]:
-        if not (alike := self._seen.get(_said_yes(node))):
-            return None, {}
-
-        def distance(other: Node) -> float:
-            return len(other - node) + len(node - other) / 2 - alike[other][0]
-
-        tree, ranking = alike[nearest := min(alike, key=distance)]
-        changes = 1, min(len(nearest ^ node), 3), min(self._tree - tree, 3)
-        sharpness = 1 / sum(drift * n for drift, n in zip(_DRIFT, changes))
-        splits = [split for split in ranking.splits if -split.question not in node]
-        odds = [(split.gain / splits[0].gain) ** sharpness for split in splits]
-        return ranking, {s: (1 - _SURPRISE) * own / sum(odds) for s, own in zip(splits, odds)}
+                (small if self._is_small(node) else large)[node] = number
+            ranking = known.get(node) or drafts.get(node)
+            if not (ranking and ranking.splits and len(node) + 1 < self._max_depth):
+                continue
+            branches.append((number, ranking.splits[0].question))
+            numbers = 2 * len(branches) - 1, 2 * len(branches)
+            weights = ranking.splits[0].hessian, ranking.hessian - ranking.splits[0].hessian
+            for child, number, weight in zip(children(node, ranking), numbers, weights):
+                if weight >= 2 * self._rules.min_leaf_weight and (node in known or n_left):
+                    waiting.append((child, number))
+                    n_left -= node not in known
+        gathered = [(number, self._max_depth - len(node)) for node, number in small.items()]
+        return list(large), list(small), Probe(branches, list(large.values()), gathered)
+
+    def _draft(
+        self, recent: Sequence[Tree], nodes: Sequence[Node], probe: Probe
+    ) -> dict[Node, Ranking]:
+        """The large nodes from these down, as they would be if only candidates could be asked."""
+
+        def is_open(node: Node) -> bool:
+            return len(node) + 1 < self._max_depth and not self._is_small(node)
+
+        candidates = [self._candidates(node) if is_open(node) else [] for node in nodes]
+        if not any(candidates):
+            return {}
+        drafts, found = {}, self._rows.sum_answers(recent, probe, candidates)
+        for node, asked, (answers, sums) in zip(nodes, candidates, found):
+            says_yes = answers >> np.arange(len(asked))[:, None] & 1 > 0
+            lists = says_yes.sum(axis=1), says_yes.nonzero()[1]
+            piece = subtrees.Piece(sums, np.array(asked, np.int64), *lists)
+            drafts.update(subtrees.grow(piece, self._rules, node, is_open))
+        return drafts
+
+    def _candidates(self, node: Node) -> list[int]:
+        """The questions that came nearest to winning in nodes of this kind, or else above it."""
+        above = [kind for kind in self._seen if kind <= node]
+        nearness = Counter()
+        for _, ranking in self._seen[max(above, key=len, default=ROOT)]:
+            splits = [split for split in ranking.splits if -split.question not in node]
+            nearness |= Counter({split.question: split.gain / splits[0].gain for split in splits})
+        return [question for question, _ in nearness.most_common(N_CANDIDATES)]
 
 
 def _said_yes(node: Node) -> Node:

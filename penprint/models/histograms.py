@@ -4,39 +4,61 @@ The rows are stored once, in blocks that are indexed by question. Tasks sum only
 nodes and the yes sides below them, since few rows answer any question with yes. A no side is its
 parent minus its sibling. All sums lie on a binary grid, so that subtraction is exact. A task adds
 up those of its blocks, and they travel as compressed parcels, one per part of the vocabulary.
+The rows of a small node travel too, as a part of their own, and its whole subtree comes back.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from penprint.models import passes
+from penprint.models import passes, subtrees
 from penprint.models.features import WordFeatures
-from penprint.models.passes import cells_of, on_grid
+from penprint.models.gains import ROOT, Ranking, Split, SplitRules
+from penprint.models.passes import cells_of, columns_of, on_grid
 from penprint.models.trees import COUNT_RANGE, Answers, Tree, add_outputs, questions_of
 from penprint.session import with_settings
 from penprint.sources.workspace import materialize
 
-SPLITS_RANKED = 10
-
-_SMALLEST_GAIN = 1e-6
-# Keeps an empty side from dividing by zero.
-_LEAST_PENALTY = 1e-30
+SPLITS_RANKED = 40
+# A row's answers to so many questions are the bits of one number.
+N_CANDIDATES = 40
+
+# A node is small if its rows hold no more cells than this, and no more than this share of all.
+_SMALL_CELLS = 12_000_000
+_SMALL_SHARE = 1 / 8
+# A draft is only a guess. So the tasks together report no more than their heaviest combinations of
+# answers, and round the sums to multiples of a step that compresses well.
+_COMBINATIONS_REPORTED = 2_000_000
+_DRAFT_STEP = 2.0**-10
 _WORDS_PER_PART = 50_000
 # From this share of the rows on, reading all their cells is quicker than picking a node's own.
 _LARGE_SHARE = 0.6
 # A task sends its sums on once it holds this many, which bounds its memory.
 _SUMS_HELD = 2_000_000
 _CODEC = "zstd"
-_PARCELS = "part int, totals binary, n_sums long, sums binary"
+# A parcel has either sums, or a piece of a small node and the number of levels to grow there.
+_PARCELS = pa.schema(
+    {
+        "part": pa.int32(),
+        "totals": pa.binary(),
+        "n_sums": pa.int64(),
+        "sums": pa.binary(),
+        "levels": pa.int32(),
+        "piece": pa.binary(),
+    }
+)
 # Every row has the first word at least no times, so this question stands for a whole node.
 _EVERY_ROW = 0
 _SPLITS = "node long, gain double, question long, gradient double, hessian double"
+# The nodes of a subtree are numbered from a multiple of this.
+_NODES_PER_PART = 1 << 32
 # Every pass hands all blocks to Python, so they are kept small. A cell is the two-byte number of
 # its row, listed by question. The other arrays are compressed.
 _ROW = np.uint16
@@ -57,26 +79,16 @@ _PASS_SETTINGS = {
 _Sums = tuple[np.ndarray, np.ndarray]
 
 
-class SplitRules(NamedTuple):
-    """What makes a split good or allowed. `seed` settles ties."""
-
-    l2_penalty: float
-    min_leaf_weight: float
-    seed: int
-
-    def lots(self, questions: np.ndarray) -> np.ndarray:
-        """Of equally good questions, the one with the lower lot wins."""
-        return questions * (np.random.default_rng(self.seed).integers(1 << 62) | 1)
-
-
 class Probe(NamedTuple):
     """The nodes whose splits are `wanted`. The root is node 0.
 
-    Branch i, a (node, question), leads to node 2i + 1 for yes and 2i + 2 for no.
+    Branch i, a (node, question), leads to node 2i + 1 for yes and 2i + 2 for no. Each of the
+    `gathered` is a small node, with the number of levels to be grown from it.
     """
 
     branches: Sequence[tuple[int, int]]
     wanted: Sequence[int]
+    gathered: Sequence[tuple[int, int]] = ()
 
     def parent(self, node: int) -> int | None:
         """The node above, if there is one."""
@@ -88,23 +100,6 @@ class Probe(NamedTuple):
         return sorted({k - (k % 2 == 0 and self.parent(k) in wanted) for k in wanted})
 
 
-class Split(NamedTuple):
-    """A question, by how much it lowers the loss, and the sums of the rows that say yes."""
-
-    gain: float
-    question: int
-    gradient: float
-    hessian: float
-
-
-class Ranking(NamedTuple):
-    """The sums of a node, and its best allowed splits in order."""
-
-    gradient: float
-    hessian: float
-    splits: list[Split]
-
-
 class _Block(NamedTuple):
     """Some rows. Those in `rows[starts[i]:starts[i + 1]]` answer `questions[i]` with yes."""
 
@@ -135,7 +130,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
         for stored in batch.to_pylist():
             labels, margins = (read(stored, name, "n_rows") for name in ("labels", "margins"))
             steps, sizes = (read(stored, name, "n_questions") for name in ("steps", "sizes"))
-            rows = np.frombuffer(stored["rows"], _ROW).astype(np.intp)
+            rows = np.frombuffer(stored["rows"], _ROW)
             yield _Block(labels, margins, steps.cumsum(), np.append(0, sizes.cumsum()), rows)
 
 
@@ -163,7 +158,7 @@ def _index(margin: float, vectors: pa.RecordBatch) -> pa.RecordBatch:
 def _answers(block: _Block, asked: Sequence[int]) -> Answers:
     places = (block.questions.searchsorted(asked, side) for side in ("left", "right"))
     bounds = (block.starts[each].tolist() for each in places)
-    return {question: block.rows[start:end] for question, start, end in zip(asked, *bounds)}
+    return dict(zip(asked, (block.rows[start:end].astype(np.intp) for start, end in zip(*bounds))))
 
 
 def _margins(block: _Block, trees: Sequence[Tree]) -> np.ndarray:
@@ -171,8 +166,16 @@ def _margins(block: _Block, trees: Sequence[Tree]) -> np.ndarray:
     return block.margins + add_outputs(trees, 0.0, answers, len(block.labels))
 
 
-def _members(block: _Block, probe: Probe) -> Iterator[np.ndarray]:
-    """The rows of each summed node."""
+def _measures(block: _Block, recent: Sequence[Tree]) -> np.ndarray:
+    """The gradient and hessian of every row."""
+    p = 1 / (1 + np.exp(-_margins(block, recent)))
+    both = np.empty(len(p), complex)
+    both.real, both.imag = on_grid(p - block.labels), on_grid(p * (1 - p))
+    return both
+
+
+def _members(block: _Block, probe: Probe, nodes: Iterable[int]) -> dict[int, np.ndarray]:
+    """The rows of each node."""
     answers = _answers(block, [question for _, question in probe.branches])
     is_in, yes_sides = [np.ones(len(block.labels), bool)], []
     for parent, question in probe.branches:
@@ -180,43 +183,69 @@ def _members(block: _Block, probe: Probe) -> Iterator[np.ndarray]:
         says_no = is_in[parent].copy()
         says_no[yes_sides[-1]] = False
         is_in += [is_in[parent] ^ says_no, says_no]
-    for node in probe.summed():
-        yield yes_sides[node // 2] if node % 2 else np.flatnonzero(is_in[node])
+    return {k: yes_sides[k // 2] if k % 2 else np.flatnonzero(is_in[k]) for k in nodes}
 
 
-def _sum_nodes(block: _Block, members: Sequence[np.ndarray], both: np.ndarray) -> list[_Sums]:
-    """For each list of rows, the sums of `both` measures by question.
+def _narrow(block: _Block, members: Mapping[int, np.ndarray]) -> dict[int, _Block]:
+    """For each node, the block with only the cells of its rows.
 
     The largest node comes first. Cells that none of the smaller ones has are put aside on the way,
     so a node is looked for among few cells besides its own.
     """
 
-    def select(*nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        is_in = np.zeros(len(both), bool)
+    def select(*nodes: int) -> tuple[np.ndarray, np.ndarray]:
+        is_in = np.zeros(len(block.labels), bool)
         for node in nodes:
-            is_in[node] = True
+            is_in[members[node]] = True
         found = is_in.take(rows).nonzero()[0]
         if asked is None:
-            return rows[found], block.questions.repeat(np.diff(found.searchsorted(block.starts)))
-        return rows[found], asked[found]
+            sizes = np.diff(found.searchsorted(block.starts))
+            return rows.take(found), block.questions.repeat(sizes)
+        return rows.take(found), asked.take(found)
 
-    rows, asked, n_held, sums = block.rows, None, len(both), {}
-    waiting = sorted(range(len(members)), key=lambda node: len(members[node]))
-    n_left = sum(map(len, members))
+    rows, asked, n_held, narrowed = block.rows, None, len(block.labels), {}
+    waiting = sorted(members, key=lambda node: len(members[node]))
+    n_left = sum(map(len, members.values()))
     while waiting:
         if n_left < _LARGE_SHARE * n_held:
-            (rows, asked), n_held = select(*(members[node] for node in waiting)), n_left
-        own = members[node := waiting.pop()]
-        n_left -= len(own)
-        if len(own) > _LARGE_SHARE * len(both):
-            masked = np.zeros_like(both)
-            masked[own] = both[own]
-            sums[node] = block.questions, np.add.reduceat(masked[block.rows], block.starts[:-1])
-        else:
-            own_rows, questions = select(own)
-            starts = _run_starts(questions)
-            sums[node] = questions[starts], np.add.reduceat(both[own_rows], starts)
-    return [sums[node] for node in range(len(members))]
+            (rows, asked), n_held = select(*waiting), n_left
+        n_left -= len(members[node := waiting.pop()])
+        own_rows, questions = select(node)
+        starts = _run_starts(questions)
+        lists = questions.take(starts), np.append(starts, len(own_rows)), own_rows
+        narrowed[node] = _Block(block.labels, block.margins, *lists)
+    return narrowed
+
+
+def _by_question(block: _Block, by_row: np.ndarray) -> _Sums:
+    return block.questions, np.add.reduceat(by_row.take(block.rows), block.starts[:-1])
+
+
+def _read_block(
+    block: _Block, recent: Sequence[Tree], probe: Probe
+) -> tuple[list[complex], list[_Sums], list[subtrees.Piece]]:
+    """The totals and the sums of the summed nodes, and the rows of the gathered ones."""
+    block = block._replace(rows=block.rows.astype(np.intp))
+    summed, gathered = probe.summed(), [node for node, _ in probe.gathered]
+    both, members = _measures(block, recent), _members(block, probe, {*summed, *gathered})
+    few = [node for node in summed if len(members[node]) <= _LARGE_SHARE * len(both)]
+    narrowed = _narrow(block, {node: members[node] for node in few + gathered})
+
+    def sums(node: int) -> _Sums:
+        if node in narrowed or len(members[node]) == len(both):
+            return _by_question(narrowed.get(node, block), both)
+        masked = np.zeros_like(both)
+        masked[members[node]] = both.take(members[node])
+        return _by_question(block, masked)
+
+    def piece(node: int) -> subtrees.Piece:
+        own, numbers = narrowed[node], np.empty(len(both), _ROW)
+        numbers[members[node]] = np.arange(len(members[node]))
+        lists = own.questions, np.diff(own.starts), numbers.take(own.rows)
+        return subtrees.Piece(both.take(members[node]), *lists)
+
+    totals = [both.take(members[node]).sum() for node in summed]
+    return totals, list(map(sums, summed)), list(map(piece, gathered))
 
 
 def _merge(by_block: Iterable[_Sums]) -> _Sums:
@@ -226,6 +255,11 @@ def _merge(by_block: Iterable[_Sums]) -> _Sums:
     return questions[starts], np.add.reduceat(sums[order], starts)
 
 
+def _parcel_rows(**columns: Sequence) -> pa.RecordBatch:
+    nulls = {field.name: pa.nulls(len(columns["part"]), field.type) for field in _PARCELS}
+    return pa.RecordBatch.from_pydict(nulls | columns, _PARCELS)
+
+
 def _parcels(totals: np.ndarray, held: Sequence[Sequence[_Sums]], n_parts: int) -> pa.RecordBatch:
     """Per part of the questions, the nodes' totals and their sums over some blocks."""
     by_node = [_merge(by_block) for by_block in zip(*held)]
@@ -237,33 +271,68 @@ def _parcels(totals: np.ndarray, held: Sequence[Sequence[_Sums]], n_parts: int)
         measures = sums[own].view(np.int64).reshape(-1, 2).T
         table = np.concatenate([np.diff(questions[own], prepend=0), sides[own], *measures])
         parcels.append(pa.compress(table.view(np.uint8), _CODEC, asbytes=True))
-    return pa.record_batch(
-        {
-            "part": np.arange(n_parts, dtype=np.int32),
-            "totals": [totals.tobytes()] * n_parts,
-            "n_sums": sizes,
-            "sums": parcels,
-        }
-    )
+    shared = [totals.tobytes()] * n_parts
+    return _parcel_rows(part=range(n_parts), totals=shared, n_sums=sizes, sums=parcels)
 
 
 def _sum_blocks(
     recent: Sequence[Tree], probe: Probe, n_parts: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The parcels of the summed nodes, for as many blocks at a time as a task may hold."""
-    totals, held, n_held = [], [], 0
+    """The parcels of all nodes, for as many blocks at a time as a task may hold."""
+
+    def send() -> Iterator[pa.RecordBatch]:
+        totals, sums, pieces = zip(*held)
+        if probe.wanted:
+            yield _parcels(np.sum(totals, axis=0), sums, n_parts)
+        for part, ((_, levels), own) in enumerate(zip(probe.gathered, zip(*pieces)), n_parts):
+            packed = subtrees.pack(subtrees.join(own))
+            yield _parcel_rows(part=[part], levels=[levels], piece=[packed])
+
+    held, n_held = [], 0
     for block in _unpack(batches):
-        p = 1 / (1 + np.exp(-_margins(block, recent)))
-        both, members = np.empty(len(p), complex), list(_members(block, probe))
-        both.real, both.imag = on_grid(p - block.labels), on_grid(p * (1 - p))
-        totals.append([both[rows].sum() for rows in members])
-        held.append(_sum_nodes(block, members, both))
-        n_held += sum(len(questions) for questions, _ in held[-1])
+        held.append(_read_block(block, recent, probe))
+        _, sums, pieces = held[-1]
+        n_held += sum(len(asked) for asked, _ in sums) + sum(len(piece.rows) for piece in pieces)
         if n_held >= _SUMS_HELD:
-            yield _parcels(np.sum(totals, axis=0), held, n_parts)
-            totals, held, n_held = [], [], 0
+            yield from send()
+            held, n_held = [], 0
     if held:
-        yield _parcels(np.sum(totals, axis=0), held, n_parts)
+        yield from send()
+
+
+def _sum_answers(
+    recent: Sequence[Tree],
+    probe: Probe,
+    candidates: Sequence[Sequence[int]],
+    n_reported: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Sums by `key`: the place of a wanted node, and below it a bit for each of its candidates."""
+    keys, sums = np.zeros(0, np.int64), np.zeros(0, complex)
+    for block in _unpack(batches):
+        both, held = _measures(block, recent), [(keys, sums)]
+        for place, rows in enumerate(_members(block, probe, probe.wanted).values()):
+            bits = np.zeros(len(both), np.int64)
+            for bit, says_yes in enumerate(_answers(block, candidates[place]).values()):
+                bits[says_yes] |= 1 << bit
+            combinations, codes = columns_of(bits.take(rows))
+            own = np.zeros(len(combinations), complex)
+            np.add.at(own, codes, both.take(rows))
+            held.append((place << N_CANDIDATES | combinations, own))
+        keys, sums = _merge(held)
+    heaviest = np.sort(np.argsort(-np.abs(sums))[:n_reported])
+    steps = np.rint(sums[heaviest] / _DRAFT_STEP)
+    columns = np.diff(keys[heaviest], prepend=0), steps.real, steps.imag
+    table = np.concatenate([column.astype(np.int64) for column in columns])
+    packed = pa.compress(table.view(np.uint8).reshape(-1, 8).T.tobytes(), _CODEC, asbytes=True)
+    yield pa.record_batch({"n_sums": [len(heaviest)], "sums": [packed]})
+
+
+def _open_report(n_sums: int, sums: bytes) -> _Sums:
+    """What one task of `_sum_answers` has found."""
+    planes = np.frombuffer(pa.decompress(sums, 3 * 8 * n_sums, _CODEC), np.uint8)
+    table = np.frombuffer(planes.reshape(8, 3 * n_sums).T.tobytes(), np.int64).reshape(3, n_sums)
+    return table[0].cumsum(), (table[1] + 1j * table[2]) * _DRAFT_STEP
 
 
 def _open(parcels: pa.Table) -> tuple[np.ndarray, ...]:
@@ -285,38 +354,37 @@ def _by_node(probe: Probe, by_side: np.ndarray) -> list[np.ndarray]:
     return [nodes[node] for node in probe.wanted]
 
 
-def _best_splits(rules: SplitRules, probe: Probe, parcels: pa.Table) -> pa.Table:
+def _best_splits(rules: SplitRules, probe: Probe, parcels: pa.Table) -> list[Ranking]:
     """Each wanted node's totals, and its best allowed splits among the questions of one part."""
-    totals = sum(np.frombuffer(each) for each in parcels["totals"].to_pylist()).reshape(-1, 2)
+    totals = sum(np.frombuffer(each, complex) for each in parcels["totals"].to_pylist())
     asked, sides, *measures = _open(parcels)
-    coded = pa.array(asked).dictionary_encode()
-    questions, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+    questions, codes = columns_of(asked)
     # A question that is too light in all nodes together is so in each. Those share a last column.
     heavy = np.flatnonzero(np.bincount(codes, measures[1]) >= rules.min_leaf_weight)
-    heavy = heavy[rules.lots(questions[heavy]).argsort()]
     columns = np.full(len(questions), len(heavy))
     columns[heavy] = np.arange(len(heavy))
-    shape = len(totals), len(heavy) + 1
-    cells = sides * shape[1] + columns.take(codes)
-    dense = (np.bincount(cells, each, np.prod(shape)).reshape(shape)[:, :-1] for each in measures)
-
-    def quality(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (side[1] + max(rules.l2_penalty, _LEAST_PENALTY))
-
-    found, nodes = [], zip(*(_by_node(probe, each) for each in (totals[:, :, None], *dense)))
-    for node, (whole, gradients, hessians) in enumerate(nodes):
-        allowed = np.flatnonzero(hessians >= rules.min_leaf_weight)
-        yes = np.array([gradients.take(allowed), hessians.take(allowed)])
-        no = whole - yes
-        gains = (quality(yes) + quality(no) - quality(whole)) * (no[1] >= rules.min_leaf_weight)
-        best = np.flatnonzero(gains > _SMALLEST_GAIN)
-        if len(best) > SPLITS_RANKED:
-            best = np.flatnonzero(gains >= np.partition(gains, -SPLITS_RANKED)[-SPLITS_RANKED])
-        best = best[np.argsort(-gains[best], kind="stable")[:SPLITS_RANKED]]
-        chosen = questions[heavy[allowed[best]]]
-        found.append(([node], [0.0], [_EVERY_ROW], *whole))
-        found.append((np.full(len(best), node), gains[best], chosen, *yes[:, best]))
-    return pa.table([np.concatenate(each) for each in zip(*found)], ["node", *Split._fields])
+    dense = np.empty((len(totals), len(heavy) + 1), complex)
+    cells = sides * dense.shape[1] + columns.take(codes)
+    for part, measure in zip((dense.real, dense.imag), measures):
+        part[:] = np.bincount(cells, measure, dense.size).reshape(dense.shape)
+    nodes, asked = zip(_by_node(probe, totals), _by_node(probe, dense[:, :-1])), questions[heavy]
+    return [rules.rank(whole, asked, sums, SPLITS_RANKED) for whole, sums in nodes]
+
+
+def _shortlist(rules: SplitRules, probe: Probe, parcels: pa.Table) -> pa.Table:
+    """The totals and the best splits of the nodes that the parcels of one part are about."""
+    if (levels := parcels["levels"][0].as_py()) is None:
+        first, rankings = 0, _best_splits(rules, probe, parcels)
+    else:
+        piece = subtrees.join([subtrees.unpack(each.as_buffer()) for each in parcels["piece"]])
+        grown = dict(subtrees.grow(piece, rules, ROOT, lambda node: len(node) < levels))
+        first, rankings = parcels["part"][0].as_py() * _NODES_PER_PART, grown.values()
+    found = [
+        (node, *split)
+        for node, (*totals, splits) in enumerate(rankings, first)
+        for split in [Split(0.0, _EVERY_ROW, *totals), *splits]
+    ]
+    return pa.table(list(map(pa.array, zip(*found))), ["node", *Split._fields])
 
 
 class IndexedRows:
@@ -330,6 +398,20 @@ class IndexedRows:
         self._n_tasks = features.n_tasks
         words_per_task = features.sizes.n_features / self._n_tasks
         self._n_parts = self._n_tasks * math.ceil(words_per_task / _WORDS_PER_PART)
+        self._small_cells = min(_SMALL_CELLS, _SMALL_SHARE * features.sizes.n_occurrences)
+
+    @cached_property
+    def common_questions(self) -> set[int]:
+        """The few questions whose yes sides need not be small."""
+
+        def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpack(batches):
+                sizes = _by_question(block, np.bincount(block.rows))
+                yield pa.record_batch(list(sizes), ["question", "n_cells"])
+
+        sizes = self.blocks.mapInArrow(count_cells, "question long, n_cells long")
+        common = passes.add_up(sizes, ["question"]).where(F.col("n_cells") > self._small_cells)
+        return {row.question for row in common.coalesce(self._n_tasks).collect()}
 
     def advance(self, trees: Sequence[Tree]) -> None:
         """Store the blocks anew, with the outputs of `trees` added to the margins."""
@@ -340,25 +422,41 @@ class IndexedRows:
 
         self.blocks = materialize(self.blocks.mapInArrow(add, self.blocks.schema))
 
+    def sum_answers(
+        self, recent: Sequence[Tree], probe: Probe, candidates: Sequence[Sequence[int]]
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """A light pass: per wanted node, combinations of answers to its candidates, and their sums.
+
+        Bit i of a combination is the answer to candidate i. Light combinations may be missing.
+        """
+        n_reported = _COMBINATIONS_REPORTED // self._n_tasks
+        add_up = partial(_sum_answers, recent, probe, candidates, n_reported)
+        reports = self.blocks.mapInArrow(add_up, "n_sums long, sums binary").toArrow()
+        keys, sums = _merge(_open_report(**report) for report in reports.to_pylist())
+        places, answers = np.divmod(keys, 1 << N_CANDIDATES)
+        return [(answers[places == k], sums[places == k]) for k in range(len(candidates))]
+
     def rank_splits(self, recent: Sequence[Tree], probe: Probe, rules: SplitRules) -> list[Ranking]:
-        """One pass, for the wanted nodes. The stored margins still lack the `recent` trees.
+        """One pass, for the wanted nodes and then, in the order of `grow`, the gathered subtrees.
 
-        Many sums are dealt out to tasks by question, which each return only their best splits.
+        The stored margins still lack the `recent` trees. Many sums are dealt out to tasks by
+        question, and gathered rows by node. The tasks return only their best splits.
         """
 
         def shortlist(part: pa.Table) -> pa.Table:
-            return _best_splits(rules, probe, part)
+            return _shortlist(rules, probe, part)
 
-        is_shuffled = passes.needs_shuffle(len(probe.summed()) * self._sums_per_side)
+        n_sums = len(probe.summed()) * self._sums_per_side
+        is_shuffled = bool(probe.gathered) or passes.needs_shuffle(n_sums)
         add_up = partial(_sum_blocks, recent, probe, self._n_parts if is_shuffled else 1)
-        parcels = self.blocks.mapInArrow(add_up, _PARCELS)
+        parcels = self.blocks.mapInArrow(add_up, from_arrow_schema(_PARCELS))
         if is_shuffled:
             parts = parcels.repartitionById(self._n_tasks, "part").groupBy("part")
             found = parts.applyInArrow(shortlist, _SPLITS).toArrow()
         else:
             found = shortlist(parcels.toArrow())
 
-        totals, splits = {}, [[] for _ in probe.wanted]
+        totals, splits = {}, defaultdict(list)
         order = np.lexsort((rules.lots(found["question"].to_numpy()), -found["gain"].to_numpy()))
         for node, *values in zip(*(column.to_numpy()[order].tolist() for column in found.columns)):
             split = Split(*values)
@@ -366,4 +464,4 @@ class IndexedRows:
                 totals[node] = split.gradient, split.hessian
             elif len(splits[node]) < SPLITS_RANKED:
                 splits[node].append(split)
-        return [Ranking(*totals[node], best) for node, best in enumerate(splits)]
+        return [Ranking(*totals[node], splits[node]) for node in sorted(totals)]
