@@ -43,15 +43,18 @@ class Tree(NamedTuple):
 
     def leaves(self, answers: Answers, n_rows: int) -> np.ndarray:
         """The leaf of every row."""
-        leaves = np.zeros(n_rows, np.uint16)
+        leaves, reached = np.zeros(n_rows, np.uint16), {0}
         for new_leaf, (leaf, question) in enumerate(self.splits, start=1):
-            if (rows := answers.get(question)) is not None:
-                leaves[rows[leaves[rows] == leaf]] = new_leaf
+            if leaf in reached and (rows := answers.get(question)) is not None:
+                leaves[rows[leaves.take(rows) == leaf]] = new_leaf
+                reached.add(new_leaf)
         return leaves
 
     def outputs(self, answers: Answers, n_rows: int) -> np.ndarray:
         """What the tree adds to the margin of every row."""
-        return np.take(self.values, self.leaves(answers, n_rows))
+        if not any(question in answers for leaf, question in self.splits if not leaf):
+            return np.full(n_rows, self.values[0])
+        return np.array(self.values).take(self.leaves(answers, n_rows))
 
     def nodes(self) -> tuple[list[int], list[int]]:
         """The node of each split and each leaf. The root is 1; at k, no is 2k and yes 2k + 1."""
