@@ -1,6 +1,6 @@
 """Which words each variant of a text keeps. These helpers run inside tasks, on one text each."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import islice
@@ -15,6 +15,9 @@ _PER_VARIANT = -1
 _BYTES_PER_BATCH = 4 << 20
 # A mask of up to this many features is one number. Longer masks hardly ever repeat.
 _MASK_BITS = 62
+_SHUFFLED_AT_ONCE = 1 << 15
+# Up to this many characters in all its subsets, a stretch is spelled quicker without arrays.
+_FEW_CHARACTERS = 512
 
 
 def _all_subsets(n: int) -> np.ndarray:
@@ -43,7 +46,12 @@ class Sampling:
         random = np.random.default_rng([self.seed, case_id % 2**64])
         n_kept = random.integers(1, n_features, self.n_variants, endpoint=True)
         n_kept[0] = n_features
-        return random.permuted(np.arange(n_features) < n_kept[:, None], axis=1)
+        masks = np.arange(n_features) < n_kept[:, None]
+        # Numpy shuffles machine words quicker than bytes, with the same draws.
+        for some in np.array_split(masks, masks.size // _SHUFFLED_AT_ONCE + 1):
+            words = some.astype(np.intp)
+            some[:] = random.permuted(words, axis=1, out=words)
+        return masks
 
 
 def spell(pieces: Sequence[str], features: Sequence[str], masks: np.ndarray) -> Iterator[pa.Array]:
@@ -65,6 +73,12 @@ def spell(pieces: Sequence[str], features: Sequence[str], masks: np.ndarray) ->
         yield pa.StringArray.from_buffers(len(batch), pa.py_buffer(offsets), pa.py_buffer(written))
 
 
+def _spell_subsets(pieces: Sequence[str], features: Sequence[str], subsets: range) -> list[str]:
+    """`spell` for some rows of `_all_subsets`."""
+    bits = {feature: 1 << i for i, feature in enumerate(features)}
+    return ["".join([" " if bits.get(p, 0) & ~kept else p for p in pieces]) for kept in subsets]
+
+
 class Variants:
     """The variants of one text, as choices among the few fragments that each stretch can become.
 
@@ -106,22 +120,31 @@ class Variants:
         variants, under every variant that does not repeat an earlier one.
         """
         batch, n_bytes = {"stretch": [], "fragment": [], "text": []}, 0
-        for stretch, pieces in enumerate(self.stretches):
-            columns = self._columns_in(stretch)
-            is_enumerated = 2 ** len(columns) <= self.sampling.n_variants
-            masks = _all_subsets(len(columns)) if is_enumerated else self.masks[:, columns]
-            needed = np.arange(len(masks)) if is_enumerated else np.unique(self._first_equals)
-            own = needed[share::n_shares]
-            numbers = iter(own.tolist())
-            for texts in spell(pieces, [self.features[i] for i in columns], masks[own]):
-                batch["stretch"] += [stretch if is_enumerated else _PER_VARIANT] * len(texts)
-                batch["fragment"] += islice(numbers, len(texts))
-                batch["text"] += texts.to_pylist()
-                if (n_bytes := n_bytes + texts.nbytes) >= _BYTES_PER_BATCH:
+        for stretch in range(len(self.stretches)):
+            for owner, numbers, texts, size in self._spell(stretch, slice(share, None, n_shares)):
+                batch["stretch"] += [owner] * len(texts)
+                batch["fragment"] += numbers
+                batch["text"] += texts
+                if (n_bytes := n_bytes + size) >= _BYTES_PER_BATCH:
                     yield batch
                     batch, n_bytes = {name: [] for name in batch}, 0
         yield batch
 
+    def _spell(self, stretch: int, share: slice) -> Iterator[tuple[int, Iterable, list[str], int]]:
+        """Some fragments at a time: what they are summed under, their numbers, texts and bytes."""
+        pieces, columns = self.stretches[stretch], self._columns_in(stretch)
+        features, n_subsets = [self.features[i] for i in columns], 2 ** len(columns)
+        is_enumerated = n_subsets <= self.sampling.n_variants
+        if is_enumerated and n_subsets * sum(map(len, pieces)) <= _FEW_CHARACTERS:
+            texts = _spell_subsets(pieces, features, own := range(n_subsets)[share])
+            yield stretch, own, texts, len("".join(texts).encode())
+            return
+        masks = _all_subsets(len(columns)) if is_enumerated else self.masks[:, columns]
+        own = (np.arange(len(masks)) if is_enumerated else np.unique(self._first_equals))[share]
+        owner, numbers = stretch if is_enumerated else _PER_VARIANT, iter(own.tolist())
+        for texts in spell(pieces, features, masks[own]):
+            yield owner, list(islice(numbers, len(texts))), texts.to_pylist(), texts.nbytes
+
     def choices(self, stretch: int) -> np.ndarray:
         """For each variant, which of the stretch's fragments it has."""
         if stretch == _PER_VARIANT:
