@@ -79,7 +79,8 @@ def add_outputs(trees: Iterable[Tree], start: float, answers: Answers, n_rows: i
 def _answer(
     questions: Sequence[int], rows: np.ndarray, term_ids: np.ndarray, counts: np.ndarray
 ) -> Answers:
-    order = np.argsort(term_ids)
+    asked = np.flatnonzero(np.isin(term_ids, np.array(questions, np.int64) // COUNT_RANGE))
+    order = asked[term_ids[asked].argsort()]
     rows, term_ids, counts = rows[order], term_ids[order], counts[order]
     answers = {}
     for question in questions:

@@ -1,8 +1,11 @@
 """How much work it takes to score texts with trees."""
 
+import tracemalloc
+
 import numpy as np
 
-from penprint.models.trees import Tree
+from penprint.models import trees
+from penprint.models.trees import COUNT_RANGE, Tree
 
 TREE = Tree([(0, 1), (1, 2), (0, 3), (2, 4)], [0.5, 1.0, 2.0, 3.0, 4.0])
 
@@ -26,3 +29,19 @@ def test_splits_below_an_absent_word_are_not_evaluated():
     assert TREE.outputs(RecordedAnswers({2: [0], 4: [0]}), 2).tolist() == [0.5, 0.5]
     answers = RecordedAnswers({1: [0, 1, 2], 2: [0, 1, 3], 4: [0]})
     assert TREE.outputs(answers, 4).tolist() == [4.0, 2.0, 1.0, 0.5]
+
+
+def test_cells_that_no_tree_asks_about_are_not_sorted():
+    n_cells = 500_000
+    rows, term_ids, counts = np.arange(n_cells), np.arange(n_cells) % 1_000, np.arange(n_cells) % 3
+    questions = [7 * COUNT_RANGE + 1, 7 * COUNT_RANGE + 2, 2_000 * COUNT_RANGE + 1]
+    tracemalloc.start()
+    try:
+        answers = trees._answer(questions, rows, term_ids, counts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    for question in questions:
+        term_id, least = divmod(question, COUNT_RANGE)
+        assert sorted(answers[question]) == rows[(term_ids == term_id) & (counts >= least)].tolist()
+    assert peak < rows.nbytes + term_ids.nbytes + counts.nbytes
